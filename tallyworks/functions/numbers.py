@@ -43,6 +43,11 @@ def percent_to_hundredths(part: Column, whole: Column) -> Column:
     return ((hundredths + goes_up.cast("long")).cast("decimal(5,0)") / 100).cast("decimal(5,2)")
 
 
+def variance(value: Column | str) -> Column:
+    """The population variance, and exactly 0 for a constant. Spark's own is left with noise from merging tasks."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
 def nan_as_null(df: DataFrame, column: str) -> Column:
     """The column with NaN read as missing, the way files written by dataframe libraries mean it."""
     data_type = df.schema[column].dataType

@@ -8,6 +8,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import ratio, variance
 from tallyworks.operators.sizing import local_frame
 
 
@@ -66,7 +67,7 @@ def _correlate(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
         .groupBy("pair")
         .agg(
             F.count("*").alias("n_pairs"),
-            F.expr("try_divide(covar_pop(x, y), sqrt(var_pop(x) * var_pop(y))) AS r"),
+            ratio(F.covar_pop("x", "y"), F.sqrt(variance("x") * variance("y"))).alias("r"),
         )
         .withColumn("r", F.expr("IF(abs(r) > 1, sign(r), r)"))
     )

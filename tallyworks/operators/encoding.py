@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,10 @@ from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.profiling import column_mode, columns_by_type
 from tallyworks.operators.quantiles import value_counts
-from tallyworks.operators.sizing import SMALL_ROWS_SETTING, collect_if_small, local_frame
+from tallyworks.operators.sizing import collect_if_small, local_frame
+
+# Levels that become features are part of every row and every plan, so their number has to be bounded.
+MAX_LEVELS = 50_000
 
 
 class TooManyLevelsError(ValueError):
@@ -24,9 +28,9 @@ class TooManyLevelsError(ValueError):
 
 def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
     """How often each level of each text column occurs."""
-    rows = collect_if_small(value_counts(df, columns)) if columns else []
-    if rows is None:
-        raise TooManyLevelsError(f"{', '.join(columns)} have more levels than {SMALL_ROWS_SETTING} allows")
+    rows = value_counts(df, columns).take(MAX_LEVELS + 1) if columns else []
+    if len(rows) > MAX_LEVELS:
+        raise TooManyLevelsError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels between them")
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
     for column, level, n in sorted(rows):
         counts[column][level] = n
@@ -67,12 +71,13 @@ def ordinal_encode(df: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFr
 
 def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)``: each column's levels numbered from 0 alphabetically, however many."""
-    try:
-        levels = level_counts(df, columns)
-    except TooManyLevelsError:
-        numbered = row_numbers(value_counts(df, columns), ["value"], by=["column_name"])
-        return numbered.selectExpr("column_name", "value AS level", "int(row_no - 1) AS code")
-    rows = [(column, level, code) for column in columns for code, level in enumerate(levels[column])]
+    levels = value_counts(df, columns).selectExpr("column_name", "value AS level")
+    few = collect_if_small(levels)
+    if few is None:
+        numbered = row_numbers(levels, ["level"], by=["column_name"])
+        return numbered.selectExpr("column_name", "level", "int(row_no - 1) AS code")
+    by_column = groupby(sorted(few), key=lambda row: row.column_name)
+    rows = [(*row, code) for _, own in by_column for code, row in enumerate(own)]
     return local_frame(df.sparkSession, rows, "column_name string, level string, code int")
 
 

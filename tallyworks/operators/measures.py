@@ -123,7 +123,7 @@ def decomposition_tree(fact: DataFrame, levels: Sequence[str], measure: Measure)
         (len(levels) - F.bit_count(F.grouping_id())).alias("depth"), F.sum(measure.name).alias(measure.name)
     )
     parent_path = [F.when(F.col("depth") > depth, F.col(level)) for depth, level in enumerate(levels, 1)]
-    parent_pct = share(measure.name, within=["depth", *parent_path])
+    parent_pct = F.when(F.col("depth") > 0, share(measure.name, within=["depth", *parent_path]))
     return nodes.select("depth", *levels, measure.name, parent_pct.alias("parent_pct"))
 
 

@@ -10,6 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.models import LinearModel, Model, predict, prediction, term_moments
 from tallyworks.operators.regression.terms import count_terms
@@ -42,7 +43,7 @@ def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[s
             F.expr("avg(_error) AS mean_error"),
             F.expr("avg(abs(_error)) AS mae"),
             F.expr("avg(_error * _error) AS mse"),
-            F.expr(f"var_pop(IF(_error IS NULL, NULL, {label})) AS _variance"),
+            variance(F.expr(f"IF(_error IS NULL, NULL, {label})")).alias("_variance"),
         )
         .selectExpr("* EXCEPT (_variance)", "sqrt(mse) AS rmse", "1 - try_divide(mse, _variance) AS r2")
     )

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import nan_as_null
+from tallyworks.functions.numbers import nan_as_null, variance
 
 
 @dataclass(frozen=True)
@@ -24,8 +25,8 @@ class StandardScaler:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str]) -> StandardScaler:
         values = [nan_as_null(df, column).cast("double") for column in columns]
-        means, deviations = df.agg(F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))).first()
-        return cls(dict(zip(columns, means)), {c: deviation or 1.0 for c, deviation in zip(columns, deviations)})
+        means, variances = df.agg(F.array(*map(F.avg, values)), F.array(*map(variance, values))).first()
+        return cls(dict(zip(columns, means)), {c: math.sqrt(v or 1) for c, v in zip(columns, variances)})
 
     def transform(self, df: DataFrame) -> DataFrame:
         return df.withColumns({c: (nan_as_null(df, c) - mean) / self.deviations[c] for c, mean in self.means.items()})

@@ -160,7 +160,8 @@ def model_error_by_group(spark: SparkSession, source: str) -> DataFrame:
     models = Predictor.train(preparation, table).models
     errors = evaluation.residuals(models, table.filter("split = 'test'"), "label", keep=["answers"])
     by_answer = errors.select("*", F.explode("answers").alias("column_name", "level_name"))
-    return evaluation.regression_metrics(by_answer, "actual", "predicted", ["model", "column_name", "level_name"])
+    groups = ["model", "column_name", "level_name"]
+    return evaluation.regression_metrics(by_answer, "actual", "predicted", groups).drop("mse")
 
 
 def variance_inflation(spark: SparkSession, source: str) -> DataFrame:
