@@ -1,7 +1,13 @@
-"""Strict reading of single CSV records."""
+"""Strict reading of single CSV records.
+
+Spark's own parser repairs misplaced quotes, which would let damaged records through.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,19 +15,26 @@ from pyspark.sql import functions as F
 MISSING = ("", "NA", "N/A", "null", "None")
 
 # An RFC 4180 field. The quantifiers never give characters back, so a line of any length is matched in one go.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+
+
+def field_of(value: str) -> str:
+    """The pattern of a field, quoted or not, that is missing or matches the pattern ``value``."""
+    content = "|".join([value, *map(re.escape, MISSING)])
+    return f'(?:{content}|"(?:{content})")'
+
 
+def is_record(line: Column, fields: Sequence[str]) -> Column:
+    """Whether the line is exactly one field for each of the patterns."""
+    return line.rlike(rf"\A{','.join(fields)}\z")
 
-def record_fields(line: Column, width: int) -> Column:
-    """The unquoted fields of a line, or null unless it is exactly ``width`` well-formed fields.
 
-    Spark's own CSV parser repairs misplaced quotes, which would let damaged records through.
-    """
+def record_fields(line: Column) -> Column:
+    """The unquoted fields of a line that :func:`is_record` accepts."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    with_quotes = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")), unquote)
-    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
-    return F.when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}+\z"), fields)
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))

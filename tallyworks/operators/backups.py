@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.snapshots import latest_per_key
+from tallyworks.operators.snapshots import latest_per_key, snapshot_diff
 
 BOOKKEEPING = ("backup_no", "backup_level", "taken_at", "is_deleted")
 
@@ -41,6 +41,13 @@ def restore(chain: DataFrame, key: str) -> DataFrame:
     return winners.filter("NOT is_deleted").drop("is_deleted")
 
 
+def unrecorded_changes(chain: DataFrame, key: str) -> DataFrame:
+    """How the last full backup differs from a restore of the night before, as by :func:`snapshot_diff`."""
+    (last,) = newest_full_backups(chain, 1)
+    night_before = restore(chain.filter(F.col("backup_no") < last), key).drop("backup_no")
+    return snapshot_diff(night_before, full_copy(chain, last), [key])
+
+
 def version_history(chain: DataFrame, key: str) -> DataFrame:
     """Every version of every row, from the backup that first holds it to the first that no longer does.
 

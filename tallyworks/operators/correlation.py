@@ -22,8 +22,9 @@ def corr_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     def in_heatmap(value: Column) -> Column:
         return F.when(F.col("is_lower"), value)
 
+    correlations = _correlate(df, [(f"`{a}`", f"`{b}`") for a, b in pairs])
     return (
-        layout.join(_correlate(df, [(f"`{a}`", f"`{b}`") for a, b in pairs]), "pair", "left")
+        layout.join(F.broadcast(correlations), "pair", "left")
         .fillna({"n_pairs": 0})
         .select(
             "column_a",
@@ -49,7 +50,7 @@ def target_correlation(df: DataFrame, features: Mapping[str, str], target: str)
     correlations = _correlate(df, [(feature, target) for feature in features.values()])
     # Correlations that differ only by floating-point noise count as tied.
     strongest_first = Window.orderBy(F.round("r", 12).desc_nulls_last(), "feature")
-    return names.join(correlations, "pair", "left").select(
+    return names.join(F.broadcast(correlations), "pair", "left").select(
         "feature", "r", F.row_number().over(strongest_first).alias("rank_no")
     )
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, NumericType, StructType
 
-from tallyworks.functions.csv import MISSING, record_fields
+from tallyworks.functions.csv import ANY_FIELD, MISSING, field_of, is_record, record_fields
 from tallyworks.operators.columns import with_costly_column
 
+# The spellings of numbers: whole ones that any integer column accepts, those that fit a bigint, and decimals.
 _WHOLE_NUMBER = "-?[0-9]{1,9}"
 _LONG_NUMBER = "-?[0-9]{1,18}"
 _DECIMAL_NUMBER = r"-?[0-9]+\.[0-9]+"
@@ -20,19 +21,16 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     ``bad_shape`` means a wrong number of fields or broken quoting, and ``bad_number`` a numeric field that is
     neither a number of its type nor missing. Only ``ok`` records have values. Nothing is trimmed.
     """
-    records = lines.filter("line_no <> 1 AND raw_line <> ''")
-    records = with_costly_column(records, "_fields", record_fields(F.col("raw_line"), len(schema)))
-    texts = [(field, f"IF(_fields[{i}] IN {MISSING}, NULL, _fields[{i}])") for i, field in enumerate(schema)]
-    faults = [f"NOT {_is_number(text, field)}" for field, text in texts if isinstance(field.dataType, NumericType)]
-    status = f"""
-        CASE WHEN _fields IS NULL THEN 'bad_shape'
-             WHEN {" OR ".join(faults) or "false"} THEN 'bad_number'
-             ELSE 'ok' END"""
-    values = (
-        f"CAST(IF(status = 'ok', {text}, NULL) AS {field.dataType.simpleString()}) AS `{field.name}`"
-        for field, text in texts
+    line = F.col("raw_line")
+    status = (
+        F.when(is_record(line, [_field_pattern(field.dataType) for field in schema]), "ok")
+        .when(is_record(line, [ANY_FIELD] * len(schema)), "bad_number")
+        .otherwise("bad_shape")
     )
-    return with_costly_column(records, "status", F.expr(status)).selectExpr("* EXCEPT (_fields)", *values)
+    records = with_costly_column(lines.filter("line_no <> 1 AND raw_line <> ''"), "status", status)
+    texts = F.transform(record_fields(line), lambda text: F.when(~text.isin(list(MISSING)), text))
+    values = (f"CAST(get(_texts, {i}) AS {f.dataType.simpleString()}) AS `{f.name}`" for i, f in enumerate(schema))
+    return records.withColumn("_texts", F.when(F.col("status") == "ok", texts)).selectExpr("* EXCEPT (_texts)", *values)
 
 
 def infer_columns(lines: DataFrame, width: int, line_id: str) -> DataFrame:
@@ -40,16 +38,17 @@ def infer_columns(lines: DataFrame, width: int, line_id: str) -> DataFrame:
 
     Like a dataframe library, it takes a column without any value for ``double``.
     """
-    cells = lines.select(
-        line_id, "line_no", F.posexplode(record_fields(F.col("raw_line"), width)).alias("position", "field")
-    )
-    kind = f"""
+    line = F.col("raw_line")
+    kind = rf"""
         CASE WHEN line_no = 1 THEN 'header'
              WHEN field IN {MISSING} THEN 'missing'
-             WHEN {_matches("field", _LONG_NUMBER)} THEN 'integer'
-             WHEN {_matches("field", _DECIMAL_NUMBER)} THEN 'decimal'
+             WHEN field RLIKE r'\A{_LONG_NUMBER}\z' THEN 'integer'
+             WHEN field RLIKE r'\A{_DECIMAL_NUMBER}\z' THEN 'decimal'
              ELSE 'text' END"""
     kinds = ("missing", "integer", "decimal", "text")
+    cells = lines.filter(is_record(line, [ANY_FIELD] * width)).select(
+        line_id, "line_no", F.posexplode(record_fields(line)).alias("position", "field")
+    )
     every_column = lines.sparkSession.range(width, numPartitions=1).selectExpr("int(id) AS position")
     names = cells.filter("line_no = 1").groupBy("position").agg(F.min_by("field", line_id).alias("column_name"))
     counts = (
@@ -58,8 +57,8 @@ def infer_columns(lines: DataFrame, width: int, line_id: str) -> DataFrame:
         .agg(*(F.expr(f"count_if(kind = '{name}') AS n_{name}") for name in kinds))
     )
     return (
-        every_column.join(names, "position", "left")
-        .join(counts, "position", "left")
+        every_column.join(F.broadcast(names), "position", "left")
+        .join(F.broadcast(counts), "position", "left")
         .fillna(0)
         .selectExpr(
             "position + 1 AS column_no",
@@ -70,10 +69,7 @@ def infer_columns(lines: DataFrame, width: int, line_id: str) -> DataFrame:
     )
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A(?:{pattern})\z'"
-
-
-def _is_number(text: str, field: StructField) -> str:
-    is_whole = isinstance(field.dataType, IntegralType)
-    return _matches(text, _WHOLE_NUMBER if is_whole else f"{_LONG_NUMBER}|{_DECIMAL_NUMBER}")
+def _field_pattern(data_type: DataType) -> str:
+    if isinstance(data_type, IntegralType):
+        return field_of(_WHOLE_NUMBER)
+    return field_of(f"{_LONG_NUMBER}|{_DECIMAL_NUMBER}") if isinstance(data_type, NumericType) else ANY_FIELD

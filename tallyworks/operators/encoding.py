@@ -112,6 +112,14 @@ class OneHotEncoder:
         tests = [F.equal_null(column, F.lit(level)) for column, levels in self.levels.items() for level in levels]
         return F.array(*(test.cast("int") for test in tests)).cast("array<int>")
 
+    def active(self) -> Column:
+        """The names of the indicators that are 1."""
+        names = (
+            F.when(F.col(column).isin(list(levels)), F.concat(F.lit(f"{column}_"), column))
+            for column, levels in self.levels.items()
+        )
+        return F.array_compact(F.array(*names).cast("array<string>"))
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one column per indicator."""
         indicators = self.indicators()

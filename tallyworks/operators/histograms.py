@@ -85,7 +85,7 @@ def kde(df: DataFrame, columns: Sequence[str], grid: int = 200) -> DataFrame:
     )
     return (
         curves.selectExpr("*", f"explode(sequence(0, {grid - 1})) AS point")
-        .join(weights, ["column_name", "point"], "left")
+        .join(F.broadcast(weights), ["column_name", "point"], "left")
         .withColumn("density", F.expr("coalesce(weight, 0) / (size * h * sqrt(2 * pi()))"))
         .selectExpr(
             "column_name",

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import fits_broadcast, freeze
+from tallyworks.operators.sizing import fits_broadcast, local_frame
 from tallyworks.session import shuffle_partitions
 
 
@@ -18,34 +18,37 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """The keys that would overfill a task, each with the number of pieces (``_pieces``) to split it into.
+def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
+    """The keys that would overfill a task, each with the number of ``_pieces`` to split it into; None if none.
 
-    A key is hot above a quarter of one shuffle partition's fair share. So the result has fewer rows than
-    four times the number of partitions, however large ``df`` is.
+    A key is hot above a quarter of one shuffle partition's fair share. So there are fewer hot keys than four
+    times the number of partitions, however large ``df`` is.
     """
     counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
     piece_size = counts.agg(F.sum("_rows") / (4 * shuffle_partitions(df.sparkSession))).scalar()
-    pieces = counts.select(key, F.ceil(F.col("_rows") / piece_size).alias("_pieces"))
-    return freeze(pieces.filter("_pieces > 1"))
+    hot = counts.select(key, F.ceil(F.col("_rows") / piece_size).alias("_pieces")).filter("_pieces > 1")
+    rows = hot.collect()
+    return local_frame(df.sparkSession, rows, hot.schema) if rows else None
 
 
 def salted_join(
-    fact: DataFrame, dimension: DataFrame, key: str, row_key: Sequence[str], hot: DataFrame, how: str
+    fact: DataFrame, dimension: DataFrame, key: str, row_key: Sequence[str], hot: DataFrame | None, how: str
 ) -> DataFrame:
     """An inner or left shuffle join that splits each of the :func:`hot_keys` over several tasks.
 
     Only the dimension rows of hot keys are repeated. The salt is a hash of the fact's ``row_key``, so a
     retried task sends every row where its first attempt did.
     """
+    if hot is None:
+        return fact.join(dimension, key, how)
 
-    def with_pieces(df: DataFrame) -> DataFrame:
-        return join_null_safe(df, F.broadcast(hot), [key], "left")
+    def with_salt(df: DataFrame, salt: Column) -> DataFrame:
+        return join_null_safe(df, F.broadcast(hot), [key], "left").withColumn("_salt", salt).drop("_pieces")
 
     pieces = F.coalesce("_pieces", F.lit(1))
-    fact = with_pieces(fact).withColumn("_salt", F.pmod(F.xxhash64(*row_key), pieces))
-    dimension = with_pieces(dimension).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return fact.drop("_pieces").join(dimension.drop("_pieces"), [key, "_salt"], how).drop("_salt")
+    fact = with_salt(fact, F.pmod(F.xxhash64(*row_key), pieces))
+    dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return fact.join(dimension, [key, "_salt"], how).drop("_salt")
 
 
 def lookup(

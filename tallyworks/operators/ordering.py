@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.joins import join_null_safe
-from tallyworks.operators.sizing import fits_broadcast, freeze
+from tallyworks.operators.sizing import broadcast_if_fits, freeze
 from tallyworks.workspace import materialize
 
 
@@ -32,8 +32,7 @@ def row_numbers(
         (or_zero(F.sum("_rows").over(_earlier_slices(by))) - F.col("_first") + 1).alias("_shift"),
         F.sum("_rows").over(Window.partitionBy(*by)).alias("n_rows"),
     )
-    offsets = freeze(offsets)
-    numbered = join_null_safe(sliced, F.broadcast(offsets) if fits_broadcast(offsets) else offsets, ["_slice", *by])
+    numbered = join_null_safe(sliced, broadcast_if_fits(freeze(offsets)), ["_slice", *by])
     return numbered.select(*df.columns, (F.col("_place") + F.col("_shift")).alias(name), "n_rows")
 
 

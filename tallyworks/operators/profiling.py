@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import nan_as_null, or_zero, percent_to_hundredths
 from tallyworks.operators.columns import select_numeric
 from tallyworks.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from tallyworks.operators.sizing import freeze, local_frame
+from tallyworks.session import concurrently
 
 # Sketches with 2**14 registers count distinct values with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -117,17 +118,18 @@ def profile(df: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     """The first and last ``n`` rows by a unique column, with their position (``row_no``) counted from 0.
 
-    Two top-``n`` selections and a count stand in for sorting the table.
+    Only that column is read in full. The ends that it gives reach the scan of the others as a filter.
     """
-    size = df.count()
-
-    def end(order: Column, rows: int) -> DataFrame:
-        return df.orderBy(order).limit(rows).withColumn("row_no", F.row_number().over(Window.orderBy(order)) - 1)
-
-    head = end(F.asc(order_by), n)
-    tail = end(F.desc(order_by), max(min(n, size - n), 0)).withColumn("row_no", size - 1 - F.col("row_no"))
-    others = [column for column in df.columns if column != order_by]
-    return head.unionByName(tail).select(order_by, F.col("row_no").cast("long"), *others)
+    keys = df.select(order_by)
+    size, first, last = concurrently(
+        df.sparkSession,
+        keys.count,
+        lambda: keys.orderBy(F.asc(order_by)).take(n),
+        lambda: keys.orderBy(F.desc(order_by)).take(n),
+    )
+    places = {key: i for i, (key,) in enumerate(first)} | {key: size - 1 - i for i, (key,) in enumerate(last)}
+    numbers = local_frame(df.sparkSession, places.items(), f"{keys.schema.toDDL()}, row_no bigint")
+    return F.broadcast(numbers).join(df.filter(F.col(order_by).isin(list(places))), order_by)
 
 
 def columns_by_type(df: DataFrame, columns: Sequence[str]) -> list[list[str]]:

@@ -19,7 +19,7 @@ from tallyworks.operators.histograms import equal_width_bins
 from tallyworks.operators.ordering import previous_value, row_numbers
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.evaluation import regression_metrics, residuals
-from tallyworks.operators.regression.models import LinearModel, prediction, term_moments
+from tallyworks.operators.regression.models import LinearModel, predict, term_moments
 from tallyworks.operators.regression.moments import Moments
 from tallyworks.operators.regression.normality import shapiro_wilk
 from tallyworks.operators.regression.terms import count_terms
@@ -99,13 +99,12 @@ def breusch_pagan(df: DataFrame, features: Sequence[str], label: str, degrees: M
     if first is None:
         rows = [(name, 0, None, width, None, None, 0, -1, None) for name, width in widths.items()]
     else:
-        squares = {}
-        for i, (name, degree) in enumerate(degrees.items()):
-            own = first.select(range(widths[name]))
-            slopes = solvers.least_squares(own).slopes
-            model = LinearModel(features, degree, own.intercept(slopes), slopes.tolist())
-            squares[f"_square_{i}"] = (F.expr(label) - prediction(model)) ** 2
-        second = term_moments(df.withColumns(squares), features, list(squares), highest)[0]
+        refits = {
+            f"_refit_{i}": LinearModel.least_squares(first.select(range(widths[name])), features, degree)
+            for i, (name, degree) in enumerate(degrees.items())
+        }
+        squares = [f"pow(({label}) - {refit}, 2)" for refit in refits]
+        second = term_moments(predict(refits, df), features, squares, highest)[0]
         label_variance = first.scatter[-1, -1] / first.n
         rows = [
             (name, *_koenker_test(second.select(range(width), label=i - len(widths)), label_variance))
@@ -135,7 +134,7 @@ def assumption_report(models: Mapping[str, LinearModel], df: DataFrame, label: s
         variance.select("model", "lm", "lm_p"),
         normality.select("model", "w", "p_value", "likely_normal"),
     ]
-    return reduce(lambda a, b: a.join(b, "model", "left"), tests).selectExpr(
+    return reduce(lambda a, b: a.join(F.broadcast(b), "model", "left"), tests).selectExpr(
         "model",
         f"""stack(4,
             'linearity', r2, NULL, NULL,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
-from tallyworks.operators.regression.models import LinearModel, Model, predict, prediction, term_moments
+from tallyworks.operators.regression.models import LinearModel, Model, predict, term_moments
 from tallyworks.operators.regression.terms import count_terms
 from tallyworks.operators.regression.wide import WidePolynomialModel, fit_polynomial
 from tallyworks.operators.sizing import local_frame, spread
@@ -25,10 +25,11 @@ DEGREES = (2, 3, 4, 5)
 
 def residuals(models: Mapping[str, Model], df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
     """One row per model and input row: ``model``, the kept columns, ``actual``, ``predicted``, ``residual``."""
-    predictions = F.map_from_arrays(F.lit(list(models)), F.array(*map(prediction, models.values())))
+    columns = {f"_predicted_{i}": model for i, model in enumerate(models.values())}
+    by_model = F.explode(F.map_from_arrays(F.lit(list(models)), F.array(*columns)))
     return (
-        df.select(*keep, F.expr(label).alias("actual"), predictions.alias("_predictions"))
-        .select("*", F.explode("_predictions").alias("model", "predicted"))
+        predict(columns, df)
+        .select(*keep, F.expr(label).alias("actual"), by_model.alias("model", "predicted"))
         .select("model", *keep, "actual", "predicted", F.expr("actual - predicted AS residual"))
     )
 
@@ -62,7 +63,7 @@ def compare_models(
     held_out = df.filter(F.col("split").isin(["valid", "test"] if tested else ["valid"]))
     by = ["model", "split"]
     scores = regression_metrics(residuals(models, held_out, label, ["split"]), "actual", "predicted", by)
-    return board.join(scores.drop("mean_error"), by, "left").fillna({"n_rows": 0})
+    return board.join(F.broadcast(scores.drop("mean_error")), by, "left").fillna({"n_rows": 0})
 
 
 def holdout_eval(models: Mapping[str, Model], df: DataFrame, label: str) -> DataFrame:
@@ -84,7 +85,7 @@ def degree_sweep(df: DataFrame, features: Sequence[str], label: str, degrees: Se
         model = fit_polynomial(train, features, label, degree)
         seconds = time.perf_counter() - began
         effort = (model.passes, model.converged) if isinstance(model, WidePolynomialModel) else (1, True)
-        scores = regression_metrics(predict(model, valid), label, "predicted").first()
+        scores = regression_metrics(predict({"predicted": model}, valid), label, "predicted").first()
         rows.append((degree, count_terms(len(features), degree), seconds, *effort, scores.rmse, scores.r2))
     return _ranked_degrees(df, rows, "train_seconds double, n_passes int, converged boolean")
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.blocks import Blocks, to_block, vector
 from tallyworks.operators.regression.moments import Moments, grouped_moments
@@ -39,6 +41,12 @@ class LinearModel:
     slopes: Sequence[float]
     alpha: float | None = None
 
+    @classmethod
+    def least_squares(cls, moments: Moments, features: Sequence[str], degree: int) -> LinearModel:
+        """The fit to the moments of the terms; where the slopes are not unique, those with the smallest norm."""
+        slopes = solvers.least_squares(moments).slopes
+        return cls(list(features), degree, moments.intercept(slopes), slopes.tolist())
+
     def predict_block(self, features: np.ndarray) -> np.ndarray:
         return self.intercept + np.asarray(self.slopes) @ expand(features, self.degree)
 
@@ -89,18 +97,16 @@ class Design:
         return [(functools.reduce(operator.add, rest), fold) for rest, fold in zip(others, folds) if rest]
 
     def ols(self, degree: int = 1) -> LinearModel:
-        """Least squares; where the slopes are not unique, those with the smallest norm."""
-        return self._model(solvers.least_squares(self.moments(degree)).slopes, degree)
+        return LinearModel.least_squares(self.moments(degree), self.features, degree)
 
     def ridge(self, alpha: float) -> LinearModel:
-        return self._model(solvers.ridge(self.moments(), alpha), alpha=alpha)
+        return self._penalised(solvers.ridge(self.moments(), alpha), alpha)
 
     def lasso_path(self, alphas: Sequence[float]) -> list[LinearModel]:
-        path = solvers.lasso_path(self.moments(), alphas)
-        return [self._model(slopes, alpha=alpha) for slopes, alpha in zip(path, alphas)]
+        return list(map(self._penalised, solvers.lasso_path(self.moments(), alphas), alphas))
 
-    def _model(self, slopes: np.ndarray, degree: int = 1, alpha: float | None = None) -> LinearModel:
-        return LinearModel(self.features, degree, self.moments(degree).intercept(slopes), slopes.tolist(), alpha)
+    def _penalised(self, slopes: np.ndarray, alpha: float) -> LinearModel:
+        return LinearModel(self.features, 1, self.moments().intercept(slopes), slopes.tolist(), alpha)
 
 
 def fit_ols(df: DataFrame, features: Sequence[str], label: str) -> LinearModel:
@@ -117,19 +123,19 @@ def fit_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float)
     return Design(df, features, label).lasso_path([alpha])[0]
 
 
-def prediction(model: Model) -> Column:
-    """The model's prediction, which is null where a feature is."""
-    if isinstance(model, LinearModel) and model.degree == 1:
-        products = (f"{slope!r}D * ({feature})" for slope, feature in zip(model.slopes, model.features))
-        return F.expr(" + ".join([f"{model.intercept!r}D", *products]))
-
-    # Hundreds of products make a method too long for the JVM to compile, so these run as matrix arithmetic.
-    @F.arrow_udf("double")
-    def predict_batch(vectors: pa.Array) -> pa.Array:
-        return pa.array(model.predict_block(to_block(vectors, len(model.features))), from_pandas=True)
+def predict(models: Mapping[str, Model], df: DataFrame) -> DataFrame:
+    """Add a column for each named model, all of the same features. A prediction is null where a feature is.
 
-    return predict_batch(vector(model.features))
+    Hundreds of products make a method too long for the JVM to compile, so they run as matrix arithmetic.
+    """
+    (features,) = {tuple(model.features) for model in models.values()}
 
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in models]))
+    def predict_batch(vectors: pa.Array) -> pa.Array:
+        block = to_block(vectors, len(features))
+        incomplete = np.isnan(block).any(axis=0)
+        predictions = [pa.array(model.predict_block(block), mask=incomplete) for model in models.values()]
+        return pa.StructArray.from_arrays(predictions, list(models))
 
-def predict(model: Model, df: DataFrame, name: str = "predicted") -> DataFrame:
-    return df.withColumn(name, prediction(model))
+    rows = with_costly_column(df, "_features", vector(features))
+    return rows.withColumn("_predictions", predict_batch("_features")).select(*df.columns, "_predictions.*")

@@ -19,7 +19,8 @@ DEFAULT_SMALL_ROWS = 50_000
 BROADCAST_BYTES_SETTING = "spark.tallyworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 2**20
 
-_SPREAD_BELOW_BYTES_PER_SLOT = 16 * 2**20
+# By default Spark divides files no more finely than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def estimated_bytes(df: DataFrame) -> int:
@@ -32,9 +33,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= limit
 
 
+def broadcast_if_fits(df: DataFrame) -> DataFrame:
+    """For joins that are balanced anyway, where a broadcast only saves a shuffle."""
+    return df.hint("broadcast") if fits_broadcast(df) else df
+
+
 def leaves_slots_idle(df: DataFrame) -> bool:
-    """Whether the frame is so small that a scan may divide it into fewer tasks than the cluster can run."""
-    return estimated_bytes(df) < task_slots(df.sparkSession) * _SPREAD_BELOW_BYTES_PER_SLOT
+    """Whether the frame's input is so small that scanning it keeps under half of the cluster busy."""
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(int(str(inputs.apply(i).stats().sizeInBytes())) for i in range(inputs.size()))
+    return input_bytes / _SMALLEST_SPLIT_BYTES < task_slots(df.sparkSession) / 2
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -44,7 +52,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def collect_if_small(df: DataFrame) -> list[Row] | None:
     """All rows, or None if there are too many, in which case the caller carries on in the cluster."""
-    limit = int(df.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))
+    limit = _small_rows(df)
     rows = df.take(limit + 1)
     return rows if len(rows) <= limit else None
 
@@ -59,5 +67,10 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 def freeze(df: DataFrame) -> DataFrame:
     """Compute a summary for repeated use: as a local frame if it is small, and else as a checkpoint."""
-    rows = collect_if_small(df)
-    return materialize(df) if rows is None else local_frame(df.sparkSession, rows, df.schema)
+    limit = _small_rows(df)
+    rows = df.limit(limit + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= limit else materialize(df)
+
+
+def _small_rows(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(SMALL_ROWS_SETTING, str(DEFAULT_SMALL_ROWS)))

@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import money
 from tallyworks.operators import rfm
 from tallyworks.operators.measures import QUANTITY, SALES, evaluate, share
 from tallyworks.operators.ordering import row_numbers
-from tallyworks.operators.outliers import approx_fences_by_group
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_table
@@ -37,12 +34,10 @@ def rfm_segment_summary(spark: SparkSession, source: str) -> DataFrame:
     return rfm.rfm_summary(rfm.segment_customers(read_order_totals(spark, source)))
 
 
-def rfm_segment_migration(
-    spark: SparkSession, source: str, since: datetime.date = datetime.date(2025, 8, 1)
-) -> DataFrame:
+def rfm_segment_migration(spark: SparkSession, source: str, since: str = "2025-08-01") -> DataFrame:
     """How customers moved from the segments that the orders before ``since`` give to today's."""
     orders = materialize(read_order_totals(spark, source).select("order_id", "customer_id", "order_date", "sales"))
-    periods = (orders.filter(F.col("order_date") < F.lit(since)), orders)
+    periods = (orders.filter(F.col("order_date") < F.lit(since).cast("date")), orders)
     earlier, later = concurrently(spark, *(partial(rfm.segment_customers, period) for period in periods))
     return rfm.segment_migration(earlier, later)
 
@@ -77,9 +72,3 @@ def tier_upsell_candidates(spark: SparkSession, source: str) -> DataFrame:
         .select("customer_id", "customer_name", "segment", "monetary", "last_payment_at")
     )
     return row_numbers(candidates, [F.desc("monetary"), "customer_id"], name="priority_no").drop("n_rows")
-
-
-def approx_order_value_fences(spark: SparkSession, source: str) -> DataFrame:
-    """Each channel's approximate quartiles of order value, and how many orders are unusually large or small."""
-    orders = read_order_totals(spark, source).select("order_id", "channel", money("sales").alias("value"))
-    return approx_fences_by_group(orders, "channel", "value", "order_id").withColumnRenamed("n_rows", "n_orders")

@@ -13,16 +13,16 @@ def read_conformed(spark: SparkSession, source: str, table: str) -> DataFrame:
     return conform_labels(read_table(spark, source, f"cafe_{table}"))
 
 
-def load_tables(spark: SparkSession, source: str, *tables: str) -> dict[str, DataFrame]:
+def read_tables(spark: SparkSession, source: str, *tables: str) -> dict[str, DataFrame]:
     return {table: read_conformed(spark, source, table) for table in tables}
 
 
 def read_order_totals(spark: SparkSession, source: str) -> DataFrame:
     """One row per order with lines. Reports that need nothing of the single lines start here."""
-    return order_totals(*load_tables(spark, source, "orders", "order_details").values())
+    return order_totals(*read_tables(spark, source, "orders", "order_details").values())
 
 
 def read_sales_fact(spark: SparkSession, source: str, *dimensions: str) -> DataFrame:
     """One row per line, joined only to the named dimensions: ``customers``, ``products`` or ``stores``."""
-    orders, details = load_tables(spark, source, "orders", "order_details").values()
-    return sales_fact(orders, details, **load_tables(spark, source, *dimensions))
+    orders, details = read_tables(spark, source, "orders", "order_details").values()
+    return sales_fact(orders, details, **read_tables(spark, source, *dimensions))

@@ -14,7 +14,7 @@ from tallyworks.operators.checks import require_unique
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, Measure, evaluate
 from tallyworks.operators.sales import conform_labels, near_orders, order_totals, sales_fact
-from tallyworks.plans.cafe.inputs import load_tables
+from tallyworks.plans.cafe.inputs import read_tables
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_checked_table, read_table
 from tallyworks.sources.store import Release, latest_release, publish
@@ -56,8 +56,8 @@ def sales_fact_build(spark: SparkSession, source: str, output: str | None = None
 
     The table is partitioned by month. A repeated dimension key would multiply lines, so it stops the job.
     """
-    orders, details = load_tables(spark, source, "orders", "order_details").values()
-    dimensions = load_tables(spark, source, "customers", "products", "stores")
+    orders, details = read_tables(spark, source, "orders", "order_details").values()
+    dimensions = read_tables(spark, source, "customers", "products", "stores")
     concurrently(
         spark, *(partial(require_unique, df, [KEYS[f"cafe_{name}"]], name) for name, df in dimensions.items())
     )

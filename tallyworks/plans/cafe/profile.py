@@ -1,4 +1,4 @@
-"""A cheap health check of the raw business tables."""
+"""Health checks of the business tables: what they hold, and which orders look wrong."""
 
 from __future__ import annotations
 
@@ -8,8 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.profiling import column_info
+from tallyworks.functions.numbers import money
+from tallyworks.operators.outliers import approx_fences_by_group, outlier_rows
+from tallyworks.operators.profiling import column_info, describe
+from tallyworks.plans.cafe.inputs import read_order_totals
 from tallyworks.sources.catalog import read_table
+from tallyworks.workspace import materialize
 
 LARGEST_TABLES = ("cafe_orders", "cafe_order_details", "app_events")
 
@@ -23,3 +27,20 @@ def approx_column_profile(spark: SparkSession, source: str, tables: Sequence[str
         for table in tables
     )
     return reduce(DataFrame.unionByName, profiles)
+
+
+def approx_order_value_fences(spark: SparkSession, source: str) -> DataFrame:
+    """Each channel's approximate quartiles of order value, and how many orders are unusually large or small."""
+    orders = read_order_totals(spark, source).withColumn("sales", money("sales"))
+    return approx_fences_by_group(orders, "channel", "sales", "order_id").withColumnRenamed("n_rows", "n_orders")
+
+
+def order_size_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Mean, deviation, extremes and exact quartiles of the quantity and the value of an order."""
+    return describe(read_order_totals(spark, source), ["quantity", "sales"])
+
+
+def unusual_orders(spark: SparkSession, source: str, k: float = 3.0) -> DataFrame:
+    """The orders whose value is over ``k`` interquartile ranges beyond a quartile, to check for till errors."""
+    columns = ("order_id", "store_id", "ordered_at", "channel", "quantity", money("sales").alias("sales"))
+    return outlier_rows(materialize(read_order_totals(spark, source).select(*columns)), "sales", k)

@@ -13,7 +13,7 @@ from tallyworks.operators import measures
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import CUSTOMERS, ORDERS, PROFIT, QUANTITY, SALES, STORES, Between, Filters
 from tallyworks.operators.sales import sales_fact
-from tallyworks.plans.cafe.inputs import load_tables, read_conformed, read_order_totals, read_sales_fact
+from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact, read_tables
 from tallyworks.sources.store import publish
 
 TREE_LEVELS = ("store_name", "gender", "payment_method", "category", "product_name")
@@ -84,7 +84,7 @@ def sales_slice(spark: SparkSession, source: str, filters: Filters = AUTUMN_TOP_
     # Spark cannot move a filter below the removal of copies, but exact copies pass or fail together.
     orders = measures.apply_filters(orders, {name: filters[name] for name in filters if name in orders.columns})
     details = read_conformed(spark, source, "order_details")
-    fact = sales_fact(orders, details, **load_tables(spark, source, "customers", "products"))
+    fact = sales_fact(orders, details, **read_tables(spark, source, "customers", "products"))
     by = ["store_id", "payment_method"]
     return measures.slice_measures(fact, filters, by, [ORDERS, CUSTOMERS, QUANTITY, SALES, PROFIT])
 

@@ -50,6 +50,14 @@ def gold_item_history(spark: SparkSession, source: str) -> DataFrame:
     return backups.version_history(read_table(spark, source, "gold_backups"), KEY)
 
 
+def gold_backup_drift(spark: SparkSession, source: str) -> DataFrame:
+    """The changes that only the last full backup holds, and that would be lost with it.
+
+    Many more than a day's worth mean that the incremental backups are missing writes.
+    """
+    return backups.unrecorded_changes(read_table(spark, source, "gold_backups"), KEY)
+
+
 def _store_restored(chain: DataFrame, output: str | None) -> DataFrame:
     with publish(chain.sparkSession, output) as release:
         catalogue = release.write("catalogue", backups.restore(chain, KEY))

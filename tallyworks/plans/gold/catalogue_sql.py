@@ -37,15 +37,28 @@ SELECT item_id, min(as_of) AS from_backup, last(next_backup ORDER BY night) AS t
 FROM runs GROUP BY item_id, run, {_ATTRIBUTES}
 """
 
-BACKUP_INCREMENT = f"""
-WITH full_rows AS (
+_NEWER = f"""
+full_rows AS (
     SELECT DISTINCT item_id, is_deleted, {_ATTRIBUTES}, dense_rank() OVER (ORDER BY backup_no DESC) AS age
     FROM gold_backups WHERE backup_level = 0
 ),
-newer AS (SELECT item_id, {_ATTRIBUTES} FROM full_rows WHERE age = 1 AND NOT is_deleted),
-older AS (SELECT item_id, {_ATTRIBUTES} FROM full_rows WHERE age = 2 AND NOT is_deleted)
+newer AS (SELECT item_id, {_ATTRIBUTES} FROM full_rows WHERE age = 1 AND NOT is_deleted)"""
+
+_FROM_OLDER_TO_NEWER = f"""
 SELECT item_id, IF(item_id IN (SELECT item_id FROM older), 'update', 'insert') AS change_type, {_ATTRIBUTES}
 FROM (FROM newer EXCEPT FROM older)
 UNION ALL BY NAME
 SELECT item_id, 'delete' AS change_type FROM older ANTI JOIN newer USING (item_id)
 """
+
+BACKUP_INCREMENT = f"""
+WITH {_NEWER},
+older AS (SELECT item_id, {_ATTRIBUTES} FROM full_rows WHERE age = 2 AND NOT is_deleted)
+{_FROM_OLDER_TO_NEWER}"""
+
+BACKUP_DRIFT = f"""
+WITH {_NEWER},
+chain AS (FROM gold_backups WHERE backup_no < (SELECT max(backup_no) FROM gold_backups WHERE backup_level = 0)),
+{_STATES},
+older AS (SELECT item_id, {_ATTRIBUTES} FROM states WHERE next_backup IS NULL)
+{_FROM_OLDER_TO_NEWER}"""

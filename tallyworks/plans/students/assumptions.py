@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.operators.regression import diagnostics, normality
 from tallyworks.operators.regression.evaluation import residuals
@@ -76,4 +77,4 @@ def _residuals(spark: SparkSession, source: str) -> DataFrame:
 def _for_both_models(results: DataFrame) -> DataFrame:
     """A model keeps its row even when there are no validation students."""
     models = local_frame(results.sparkSession, [(name,) for name in MAIN_MODELS], "model string")
-    return models.join(results, "model", "left").fillna({"n_rows": 0})
+    return models.join(F.broadcast(results), "model", "left").fillna({"n_rows": 0})

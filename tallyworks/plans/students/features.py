@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +47,10 @@ def impute_modes(spark: SparkSession, source: str) -> DataFrame:
     return filled
 
 
-def cap_outliers(spark: SparkSession, source: str) -> DataFrame:
-    """Every student's study hours, tutoring sessions and exam score, clamped to their fences."""
-    return outliers.cap_outliers(read_students(spark, source), ROLES.capped).select(ROLES.key, *ROLES.capped, "n_capped")
+def cap_outliers(spark: SparkSession, source: str, columns: Sequence[str] = ROLES.capped) -> DataFrame:
+    """Every student's values clamped to their fences. A column that the table lacks is skipped with a warning."""
+    capped = outliers.cap_outliers(read_students(spark, source), columns)
+    return capped.select(ROLES.key, *(column for column in columns if column in capped.columns), "n_capped")
 
 
 def capping_report(spark: SparkSession, source: str) -> DataFrame:
@@ -69,15 +71,15 @@ def ordinal_encode(spark: SparkSession, source: str) -> DataFrame:
     return encoding.ordinal_encode(read_students(spark, source).select(ROLES.key, *ROLES.ordinal), TRUE_ORDERS)
 
 
-def one_hot_encode(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, source: str, output: str | None = None, columns: Sequence[str] = ROLES.nominal
+) -> DataFrame:
     """The nominal answers as 0/1 indicators, with the names of those that are set. The encoder is stored."""
     students = read_students(spark, source)
-    encoder = encoding.OneHotEncoder.fit(students, ROLES.nominal)
+    encoder = encoding.OneHotEncoder.fit(students, columns)
     with publish(spark, output) as release:
         release.state.update(one_hot=asdict(encoder), indicator_names=encoder.names)
-    names = F.zip_with("indicators", F.lit(encoder.names).cast("array<string>"), lambda on, name: F.when(on == 1, name))
-    encoded = students.select(ROLES.key, encoder.indicators().alias("indicators"))
-    return encoded.withColumn("active_names", F.array_compact(names))
+    return students.select(ROLES.key, encoder.indicators().alias("indicators"), encoder.active().alias("active_names"))
 
 
 def exact_split_and_folds(spark: SparkSession, source: str) -> DataFrame:

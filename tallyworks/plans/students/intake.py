@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.csv_records import infer_columns, parse_records
+from tallyworks.operators.sizing import spread
 from tallyworks.plans.students.inputs import ROLES
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import SCHEMAS, read_table
@@ -17,6 +18,10 @@ def answer_schema() -> StructType:
     return StructType([field for field in StructType.fromDDL(SCHEMAS["students"]) if field.name != ROLES.key])
 
 
+def read_records(spark: SparkSession, source: str) -> DataFrame:
+    return parse_records(spread(read_table(spark, source, "student_csv_lines")), answer_schema())
+
+
 def rejected_lines(records: DataFrame) -> DataFrame:
     """What someone needs in order to find and mend each line that was not accepted."""
     return records.filter("status <> 'ok'").selectExpr("line_id", "file_name", "line_no", "raw_line", "status AS reason")
@@ -27,19 +32,20 @@ def student_csv_ingest(spark: SparkSession, source: str, output: str | None = No
 
     Each run replaces both tables, so no line is ever loaded twice.
     """
-    schema = answer_schema()
-    records = parse_records(read_table(spark, source, "student_csv_lines"), schema)
+    answers = answer_schema().names
+    records = read_records(spark, source)
     with publish(spark, output) as release:
         accepted, rejected = concurrently(
             spark,
-            lambda: release.write("new_students", records.filter("status = 'ok'").select("line_id", *schema.names)),
+            lambda: release.write("new_students", records.filter("status = 'ok'").select("line_id", *answers)),
             lambda: release.write("quarantine", rejected_lines(records)),
         )
-    return accepted.selectExpr("line_id", "'ok' AS status", *schema.names).unionByName(
+    return accepted.selectExpr("line_id", "'ok' AS status", *answers).unionByName(
         rejected.selectExpr("line_id", "reason AS status"), allowMissingColumns=True
     )
 
 
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """The names and types that the uploaded files themselves suggest, to compare with the declared ones."""
-    return infer_columns(read_table(spark, source, "student_csv_lines"), len(answer_schema()), "line_id")
+    lines = spread(read_table(spark, source, "student_csv_lines"))
+    return infer_columns(lines, len(answer_schema()), "line_id")

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from tallyworks.operators.preparation import Preparation, prepare_features, usable_rows
 from tallyworks.operators.regression import evaluation, tuning
 from tallyworks.operators.regression.diagnostics import vif
-from tallyworks.operators.regression.models import Design, LinearModel, prediction
+from tallyworks.operators.regression.models import Design, LinearModel, predict
 from tallyworks.operators.sizing import local_frame
 from tallyworks.operators.splitting import IS_TRAIN, assign_folds
-from tallyworks.operators.csv_records import parse_records
 from tallyworks.plans.students.inputs import ROLES, read_prepared, read_students
-from tallyworks.plans.students.intake import answer_schema
-from tallyworks.sources.catalog import read_checked_table, read_table
+from tallyworks.plans.students.intake import read_records
+from tallyworks.sources.catalog import read_checked_table
 from tallyworks.sources.store import Release, latest_release, publish
 
 # The two models that are tested, diagnosed and used for scoring, with their degrees.
@@ -60,8 +59,8 @@ class Predictor:
                  WHEN {" + ".join(roles.numeric)} IS NULL THEN 'missing_number'
                  WHEN {" + ".join(roles.ordinal)} IS NULL THEN 'unknown_level'
                  ELSE 'scored' END"""
-        scores = {f"{name}_score": prediction(self.models[name]) for name in names}
-        return self.preparation.transform(records).withColumns({"status": F.expr(status), **scores})
+        prepared = self.preparation.transform(records).withColumn("status", F.expr(status))
+        return predict({f"{name}_score": self.models[name] for name in names}, prepared)
 
 
 def exam_score_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -94,12 +93,21 @@ def exam_score_batch_scoring(
         with publish(spark, output) as release:
             Predictor.train(*read_prepared(spark, source)).save(release)
         models = output = release.location
-    records = parse_records(read_table(spark, source, "student_csv_lines"), answer_schema()).filter("status = 'ok'")
+    records = read_records(spark, source).filter("status = 'ok'")
     scored = Predictor.load(spark, models).score(records, MAIN_MODELS)
     with publish(spark, output) as release:
         return release.write("predictions", scored.select("line_id", "status", "linear_score", "polynomial_score"))
 
 
+def leakage_free_test_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The main models' errors on the test students' real, uncapped scores, with nothing learned from them.
+
+    The study caps the score in every split, which hides the largest errors. These are the ones to expect in use.
+    """
+    preparation, table = prepare_features(read_students(spark, source), ROLES, fit_on="train")
+    return evaluation.holdout_eval(Predictor.train(preparation, table).models, table, "label")
+
+
 def linear_coefficients(spark: SparkSession, source: str) -> DataFrame:
     """The intercept and each feature's effect in the plain linear model."""
     preparation, table = read_prepared(spark, source)

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 
 from tallyworks.functions.csv import MISSING
 
+_WHOLE_NUMBER = r"\A *[-+]?[0-9]{1,18} *\z"
+_NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, na_values: Sequence[str] = MISSING
@@ -28,12 +31,8 @@ def read_csv(
 
 
 def _narrowest_types(text: DataFrame) -> dict[str, str]:
-    types = ("bigint", "double", "string")
-    needed = (
-        f"""max(CASE WHEN try_cast(`{name}` AS bigint) IS NOT NULL THEN 0
-                     WHEN try_cast(`{name}` AS double) IS NOT NULL THEN 1
-                     WHEN `{name}` IS NOT NULL THEN 2 END)"""
-        for name in text.columns
-    )
-    widest = text.selectExpr(*needed).first()
-    return {name: "double" if place is None else types[place] for name, place in zip(text.columns, widest)}
+    """Values are judged by their spelling. A failed ``try_cast`` costs an exception, a hundred times as much."""
+    cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).dropna()
+    needed = F.when(F.col("value").rlike(_WHOLE_NUMBER), 0).when(F.col("value").rlike(_NUMBER), 1).otherwise(2)
+    widest = dict(cells.groupBy("position").agg(F.max(needed)).collect())
+    return {name: ("bigint", "double", "string")[widest.get(i, 1)] for i, name in enumerate(text.columns)}

@@ -34,7 +34,7 @@ def stream_legal_annotation(
 def _newer_than_stored(pages: DataFrame, release: Release) -> DataFrame:
     if "documents" not in release.tables:
         return current_pages(pages)
-    stored = release.read("documents", matching=pages.select("url").distinct(), without=["tokens", "tags"])
+    stored = release.read("documents", matching=pages.select("url"), without=["tokens", "tags"])
     version = F.struct(*FETCH_ORDER)
     return (
         current_pages(pages)

@@ -2,7 +2,18 @@
 
 import pytest
 
-from tallyworks.plans.cafe import app, app_sql, customers, customers_sql, loading, loading_sql, sales, sales_sql
+from tallyworks.plans.cafe import (
+    app,
+    app_sql,
+    customers,
+    customers_sql,
+    loading,
+    loading_sql,
+    profile,
+    profile_sql,
+    sales,
+    sales_sql,
+)
 from tallyworks.plans.gold import catalogue, catalogue_sql, stock, stock_sql
 from tallyworks.plans.students import exploration, exploration_sql, features, features_sql, intake, intake_sql
 from tests.support.compare import assert_matches_sql
@@ -35,6 +46,8 @@ CASES = {
     loading.retail_tables_load: loading_sql.LOAD_AUDIT,
     loading.sales_fact_build: loading_sql.SALES_FACT,
     loading.sales_incremental_refresh: loading_sql.DAILY_STORE_SALES,
+    profile.order_size_summary: profile_sql.ORDER_SIZE_SUMMARY,
+    profile.unusual_orders: profile_sql.UNUSUAL_ORDERS,
     sales.sales_dashboard_refresh: sales_sql.OVERVIEW_PANELS,
     sales.city_sales_kpis: sales_sql.CITY_KPIS,
     sales.product_performance: sales_sql.PRODUCT_PERFORMANCE,
@@ -61,6 +74,7 @@ CASES = {
     catalogue.gold_backup_restore: catalogue_sql.RESTORED_CATALOGUE,
     catalogue.gold_point_in_time_restore: catalogue_sql.CATALOGUE_ON_20_NOVEMBER,
     catalogue.gold_item_history: catalogue_sql.ITEM_HISTORY,
+    catalogue.gold_backup_drift: catalogue_sql.BACKUP_DRIFT,
     stock.gold_daily_stock_balance: stock_sql.DAILY_STOCK_BALANCE,
     stock.gold_oversold_sales: stock_sql.OVERSOLD_SALES,
     stock.gold_stock_valuation: stock_sql.STOCK_VALUATION,

@@ -50,7 +50,7 @@ def test_order_value_fences(spark, source):
             SELECT channel, list(value ORDER BY value) AS values
             FROM (SELECT order_id, channel, sum(sales) AS value FROM lines GROUP BY ALL) GROUP BY channel""",
     )
-    reported = {row.channel: row for row in customers.approx_order_value_fences(spark, source).collect()}
+    reported = {row.channel: row for row in profile.approx_order_value_fences(spark, source).collect()}
 
     assert len(reported) == len(by_channel)
     for channel in by_channel:

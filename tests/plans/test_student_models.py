@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tallyworks.plans.students import models
+from tallyworks.plans.students.features_sql import TRAIN_ONLY_FEATURE_TABLE
 from tallyworks.plans.students.inputs import ROLES
 from tallyworks.plans.students.intake_sql import INGESTED_LINES
 from tests.support.compare import assert_rows
@@ -116,6 +117,19 @@ def test_leaderboard(spark, source, study):
     assert_rows(models.exam_score_study(spark, source), expected)
 
 
+def test_leakage_free_test_scores(spark, source):
+    inputs = [*ROLES.numeric, *ROLES.ordinal]
+    rows = [row for row in run_sql(source, TRAIN_ONLY_FEATURE_TABLE) if None not in row.values()]
+    features = np.array([[row[column] for column in inputs] + row["dummies"] for row in rows])
+    y, split = np.array([float(row["label"]) for row in rows]), np.array([row["split"] for row in rows])
+    expected = []
+    for model, degree in DEGREES.items():
+        x, train, test = monomials(features, degree), split == "train", split == "test"
+        e = errors(least_squares(x[train], y[train]), x[test], y[test])
+        expected.append((model, len(e), e.mean(), abs(e).mean(), np.mean(e**2), np.mean(e**2) ** 0.5, r2(e, y[test])))
+    assert_rows(models.leakage_free_test_scores(spark, source), expected)
+
+
 def test_batch_scoring(spark, source, study):
     assert_rows(models.exam_score_batch_scoring(spark, source), study.score(accepted_records(source)), 1e-7)
 
