@@ -42,24 +42,24 @@ def step_progress(events: DataFrame, keys: Sequence[str], steps: Sequence[str] =
 
 
 def ordered_progress(events: DataFrame, user: str, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
-    """``steps_done`` of each user who began, where a step counts only strictly after the step before.
+    """Each user's ``steps_done``, where a step counts only if it comes strictly after the step before.
 
     No user's events are ever gathered in one place. Each step's events are joined to the time at which the
     step before was reached, with very active users salted, and reduced to the earliest that follows it.
     """
-    events = events.filter(F.col("event_name").isin(list(steps))).select(user, "event_name", "event_ts")
     hot = hot_keys(events, user)
-    starters = events.filter(F.col("event_name") == steps[0]).groupBy(user).agg(F.min("event_ts").alias("_at"))
-    progress = starters.withColumn("steps_done", F.lit(1))
-    # A user's starting time never follows any step, so adding it keeps users who have no further event.
-    stand_ins = starters.withColumnRenamed("_at", "event_ts")
+    start = F.min(F.when(F.col("event_name") == steps[0], F.col("event_ts")))
+    progress = events.groupBy(user).agg(start.alias("_at"), start.isNotNull().cast("int").alias("steps_done"))
+    # A user's starting time never follows any step, so adding it keeps those who have no further event.
+    stand_ins = progress.select(user, F.col("_at").alias("event_ts"))
+    reached_at = F.min(F.when(F.col("event_ts") > F.col("_at"), F.col("event_ts")))
+    steps_done = F.max("steps_done") + reached_at.isNotNull().cast("int")
     for step in steps[1:]:
-        attempts = events.filter(F.col("event_name") == step).drop("event_name").distinct().unionByName(stand_ins)
-        reached_at = F.expr("min(IF(event_ts > _at, event_ts, NULL))")
+        attempts = events.filter(F.col("event_name") == step).select(user, "event_ts").distinct()
         progress = (
-            salted_join(attempts, progress, user, ["event_ts"], hot, "inner")
+            salted_join(attempts.unionByName(stand_ins), progress, user, ["event_ts"], hot, "inner")
             .groupBy(user)
-            .agg(reached_at.alias("_at"), (F.max("steps_done") + reached_at.isNotNull().cast("int")).alias("steps_done"))
+            .agg(reached_at.alias("_at"), steps_done.alias("steps_done"))
         )
     return progress.select(user, "steps_done")
 

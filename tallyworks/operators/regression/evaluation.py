@@ -14,7 +14,7 @@ from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.models import LinearModel, Model, predict, term_moments
 from tallyworks.operators.regression.terms import count_terms
-from tallyworks.operators.regression.wide import WidePolynomialModel, fit_polynomial
+from tallyworks.operators.regression.wide import MAX_PASSES, WidePolynomialModel, fit_polynomial
 from tallyworks.operators.sizing import local_frame, spread
 from tallyworks.operators.splitting import IS_TRAIN
 
@@ -72,7 +72,9 @@ def holdout_eval(models: Mapping[str, Model], df: DataFrame, label: str) -> Data
     return regression_metrics(errors, "actual", "predicted", ["model"])
 
 
-def degree_sweep(df: DataFrame, features: Sequence[str], label: str, degrees: Sequence[int] = DEGREES) -> DataFrame:
+def degree_sweep(
+    df: DataFrame, features: Sequence[str], label: str, degrees: Sequence[int] = DEGREES, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Train a polynomial of each degree on its own, however wide, and compare cost and validation error.
 
     ``n_passes`` counts the solver's passes over the training rows. ``converged`` is false where it ran out of
@@ -82,7 +84,7 @@ def degree_sweep(df: DataFrame, features: Sequence[str], label: str, degrees: Se
     rows = []
     for degree in degrees:
         began = time.perf_counter()
-        model = fit_polynomial(train, features, label, degree)
+        model = fit_polynomial(train, features, label, degree, max_passes)
         seconds = time.perf_counter() - began
         effort = (model.passes, model.converged) if isinstance(model, WidePolynomialModel) else (1, True)
         scores = regression_metrics(predict({"predicted": model}, valid), label, "predicted").first()

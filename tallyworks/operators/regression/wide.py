@@ -36,13 +36,50 @@ MAX_PASSES = 100
 # A power is redundant if less than this fraction of its variance is new.
 _DEPENDENCE_TOLERANCE = 1e-9
 # Rows are expanded so many at a time, which keeps the products in the processor's cache.
-_CHUNK_ROWS = 256
+_CHUNK_ROWS = 512
 
 # The orthonormal polynomials of one feature or one group of indicators: each one's degree and its row in
 # ProductBasis.recipes. A term takes at most one polynomial from a factor.
 Factor = list[tuple[int, int]]
 
 
+@dataclass(frozen=True)
+class _Products:
+    """How to multiply out some factors into a block whose row 0 is all ones.
+
+    Each step multiplies earlier rows by one polynomial. The products of degree ``d`` end up in ``by_degree[d]``.
+    """
+
+    steps: list[tuple[slice, int, slice]]
+    by_degree: list[slice]
+
+    @classmethod
+    def of(cls, factors: list[Factor], degree: int) -> _Products:
+        # Products are ordered by their first factor, so those of degree d that have only factors after f lie
+        # together, from row after[d][f] on.
+        steps, by_degree, after, filled = [], [slice(0, 1)], [[0] * len(factors)], 1
+        for d in range(1, degree + 1):
+            after.append([])
+            for f, factor in enumerate(factors):
+                for own, polynomial in (entry for entry in factor if entry[0] <= d):
+                    lower = slice(after[d - own][f], by_degree[d - own].stop)
+                    steps.append((lower, polynomial, slice(filled, filled + lower.stop - lower.start)))
+                    filled += lower.stop - lower.start
+                after[d].append(filled)
+            by_degree.append(slice(by_degree[-1].stop, filled))
+        return cls(steps, by_degree)
+
+    def chunks(self, polynomials: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each chunk of records, their products by degree. The next chunk reuses the same memory."""
+        buffer = np.ones((self.by_degree[-1].stop, _CHUNK_ROWS), "f4")
+        for start in range(0, polynomials.shape[1], _CHUNK_ROWS):
+            chunk = polynomials[:, start : start + _CHUNK_ROWS]
+            block = buffer[:, : chunk.shape[1]]
+            for lower, polynomial, target in self.steps:
+                np.multiply(block[lower], chunk[polynomial], out=block[target])
+            yield [block[rows] for rows in self.by_degree]
+
+
 @dataclass(frozen=True)
 class ProductBasis:
     """All products of the factors' polynomials up to a total degree, in single precision."""
@@ -51,7 +88,7 @@ class ProductBasis:
     centre: np.ndarray
     power_means: np.ndarray
     recipes: np.ndarray
-    factors: list[Factor]
+    halves: list[_Products]
 
     @classmethod
     def fit(cls, blocks: Blocks, linear: Moments, degree: int) -> ProductBasis:
@@ -71,7 +108,8 @@ class ProductBasis:
                     factor.append((power // width + 1, len(recipes)))
                     recipes.append(recipe / np.sqrt(variance))
             factors.append(factor)
-        return cls(degree, centre, powers.mean, np.reshape(recipes, (-1, len(covariance))), factors)
+        halves = [_Products.of(factors[half::2], degree) for half in (0, 1)]
+        return cls(degree, centre, powers.mean, np.reshape(recipes, (-1, len(covariance))), halves)
 
     @property
     def size(self) -> int:
@@ -97,10 +135,9 @@ class ProductBasis:
         """Per chunk of records, tiles: two blocks of products, each of the one times each of the other a term."""
         powers = _powers(features, self.centre, self.degree) - self.power_means[:, None]
         polynomials = (self.recipes @ powers).astype("f4")
-        for start in range(0, features.shape[1], _CHUNK_ROWS):
-            rows = slice(start, start + _CHUNK_ROWS)
-            left, right = (_products(polynomials[:, rows], self.factors[half::2], self.degree) for half in (0, 1))
-            degrees = ((i, j) for i in range(self.degree + 1) for j in range(self.degree + 1 - i))
+        degrees = [(i, j) for i in range(self.degree + 1) for j in range(self.degree + 1 - i)]
+        for number, (left, right) in enumerate(zip(*(half.chunks(polynomials) for half in self.halves))):
+            rows = slice(number * _CHUNK_ROWS, (number + 1) * _CHUNK_ROWS)
             yield rows, [sorted((left[i], right[j]), key=len) for i, j in degrees]
 
 
@@ -121,12 +158,12 @@ class WidePolynomialModel:
 
 
 def fit_polynomial(
-    df: DataFrame, features: Sequence[str], label: str, degree: int = 2
+    df: DataFrame, features: Sequence[str], label: str, degree: int = 2, max_passes: int = MAX_PASSES
 ) -> LinearModel | WidePolynomialModel:
     """Least squares on all terms up to the degree: exactly if they are few, and else by iteration."""
     if degree == 1 or count_terms(len(features), degree) <= EXACT_TERMS:
         return Design(df, features, label, degree).ols(degree)
-    return fit_wide_polynomial(df, features, label, degree)
+    return fit_wide_polynomial(df, features, label, degree, max_passes=max_passes)
 
 
 def fit_wide_polynomial(
@@ -200,23 +237,6 @@ def _powers(features: np.ndarray, centre: np.ndarray, degree: int) -> np.ndarray
     return np.concatenate(np.cumprod([features - centre[:, None]] * degree, axis=0))
 
 
-def _products(polynomials: np.ndarray, factors: list[Factor], degree: int) -> list[np.ndarray]:
-    """For each total degree from 0, the block of all products of the factors' polynomials.
-
-    Products are ordered by their first factor. ``after[d][f]`` is where those of degree ``d`` begin that use
-    only the factors after ``f``.
-    """
-    blocks, after = [np.ones((1, polynomials.shape[1]), "f4")], [[0] * len(factors)]
-    for d in range(1, degree + 1):
-        parts, ends = [blocks[0][:0]], []
-        for f, factor in enumerate(factors):
-            parts += [blocks[d - own][after[d - own][f] :] * polynomials[row] for own, row in factor if own <= d]
-            ends.append(sum(map(len, parts)))
-        blocks.append(np.concatenate(parts))
-        after.append(ends)
-    return blocks
-
-
 def _combine(tiles: list[list[np.ndarray]], weights: np.ndarray) -> np.ndarray:
     values, used = 0, 0
     for narrow, broad in tiles:

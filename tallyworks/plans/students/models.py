@@ -12,6 +12,7 @@ from tallyworks.operators.preparation import Preparation, prepare_features, usab
 from tallyworks.operators.regression import evaluation, tuning
 from tallyworks.operators.regression.diagnostics import vif
 from tallyworks.operators.regression.models import Design, LinearModel, predict
+from tallyworks.operators.regression.wide import MAX_PASSES
 from tallyworks.operators.sizing import local_frame
 from tallyworks.operators.splitting import IS_TRAIN, assign_folds
 from tallyworks.plans.students.inputs import ROLES, read_prepared, read_students
@@ -143,11 +144,11 @@ def lasso_cross_validation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def polynomial_degree_sweep(
-    spark: SparkSession, source: str, degrees: Sequence[int] = evaluation.DEGREES
+    spark: SparkSession, source: str, degrees: Sequence[int] = evaluation.DEGREES, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Polynomials of degree 2 to 5 in all features, compared by width, training time and validation error."""
     preparation, table = read_prepared(spark, source)
-    return evaluation.degree_sweep(table, preparation.features, "label", degrees)
+    return evaluation.degree_sweep(table, preparation.features, "label", degrees, max_passes)
 
 
 def numeric_degree_sweep(spark: SparkSession, source: str) -> DataFrame:

@@ -3,9 +3,10 @@
 import os
 from pathlib import Path
 
+import hypothesis
 import pytest
 
-from tallyworks.operators.sizing import BROADCAST_BYTES_SETTING, SMALL_ROWS_SETTING
+from tallyworks.operators.sizing import BROADCAST_BYTES_SETTING, SMALL_ROWS_SETTING, local_frame
 from tallyworks.session import build_session, session_settings
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_source
@@ -18,6 +19,12 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Every example is a Spark job, and the fixtures hold no state between examples.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(hypothesis.HealthCheck)
+)
+hypothesis.settings.load_profile("spark")
+
 
 def pytest_addoption(parser):
     parser.addoption("--source", action="append", help="check the jobs on this folder of tables instead")
@@ -67,3 +74,9 @@ def source(request):
         return str(request.getfixturevalue("data_dir") / request.param)
     request.getfixturevalue("as_if_large")
     return request.getfixturevalue("awkward_source")
+
+
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame in several partitions from a DDL schema and tuples, or bare values for one column."""
+    return lambda schema, rows: local_frame(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
