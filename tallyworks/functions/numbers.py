@@ -1,4 +1,4 @@
-"""Ratios, money and missing numbers."""
+"""Ratios, money, robust aggregates and missing numbers."""
 
 from __future__ import annotations
 
@@ -48,6 +48,14 @@ def variance(value: Column | str) -> Column:
     return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
 
 
+def distinct_sketch(value: Column) -> Column:
+    """A HyperLogLog sketch of the non-null values. Its 2**14 registers give a standard error of 0.8%.
+
+    Sketching a hash serves every type, and also counts the empty text, which a sketch would skip.
+    """
+    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), 14)
+
+
 def nan_as_null(df: DataFrame, column: str) -> Column:
     """The column with NaN read as missing, the way files written by dataframe libraries mean it."""
     data_type = df.schema[column].dataType

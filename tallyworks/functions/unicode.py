@@ -15,7 +15,7 @@ _TOKEN = r"(?:[\p{L}\p{M}\p{N}]++|[^ ])"
 def collapse_white_space(text: Column | str) -> Column:
     """Make each run of Unicode white space one space, and trim the ends."""
     # A lone space, by far the commonest case, is not even matched.
-    return F.trim(F.regexp_replace(text, r"(?: \p{IsWhite_Space}|[\p{IsWhite_Space}&&[^ ]])\p{IsWhite_Space}*+", " "))
+    return F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}(?:\p{IsWhite_Space}++|(?<! ))", " "))
 
 
 def drop_invisible(text: Column | str) -> Column:

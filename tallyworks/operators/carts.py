@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import lookup
+
 GRACE_PERIOD = "30 minutes"
 SLOT_KEY = ("customer_id", "slot")
 
@@ -37,9 +39,10 @@ def judge_carts(open_carts: DataFrame, slots: DataFrame, now: Column) -> DataFra
     """Add ``deadline`` and ``status``: ``cleared``, ``abandoned``, or ``undecided`` until the deadline is past."""
     status = F.when(F.expr("last_in_slot >= added_at OR first_in_next <= deadline"), "cleared")
     status = status.when(F.col("deadline") < now, "abandoned").otherwise("undecided")
+    key = {"_key": F.struct(*SLOT_KEY)}
     return (
-        open_carts.withColumn("deadline", F.expr(f"added_at + INTERVAL {GRACE_PERIOD}"))
-        .join(slots, list(SLOT_KEY), "left")
+        lookup(open_carts.withColumns(key), slots.withColumns(key).drop(*SLOT_KEY), "_key", ["added_at"])
+        .withColumn("deadline", F.expr(f"added_at + INTERVAL {GRACE_PERIOD}"))
         .select(*open_carts.columns, "deadline", status.alias("status"))
     )
 

@@ -19,6 +19,8 @@ from tallyworks.workspace import materialize
 Patterns = Mapping[str, Sequence[str]]
 
 _ENTITIES = "array<struct<first_token: int, n_tokens: int, label: string>>"
+# While entity ``i`` is being transformed: the number of tokens up to the end of the entity before.
+_END_OF_PREVIOUS = "coalesce(get(entities, i - 1).first_token + get(entities, i - 1).n_tokens, 0)"
 
 
 @dataclass(frozen=True)
@@ -59,14 +61,13 @@ def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
 
     ``advance`` is how far an entity ends after the one before, so each token is measured just once.
     """
-    end_of_previous = "coalesce(get(entities, i - 1).first_token + get(entities, i - 1).n_tokens, 0)"
     spans = f"""
         inline(transform(entities, (entity, i) -> named_struct(
             'first_token', entity.first_token,
             'entity_label', entity.label,
             'entity_text', ltrim(array_join(slice(spaced, entity.first_token + 1, entity.n_tokens), '')),
             'advance', length(array_join(slice(
-                spaced, {end_of_previous} + 1, entity.first_token + entity.n_tokens - {end_of_previous}), '')))))"""
+                spaced, {_END_OF_PREVIOUS} + 1, entity.first_token + entity.n_tokens - {_END_OF_PREVIOUS}), '')))))"""
     so_far = Window.partitionBy(key).orderBy("first_token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         with_costly_column(annotated, "spaced", unicode.spaced_tokens("clean_text"))
@@ -79,10 +80,9 @@ def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
 
 def bio_tags(annotated: DataFrame) -> DataFrame:
     """Replace the text and entities of :func:`find_entities` by ``tokens``, their ``tags`` and ``n_entities``."""
-    through_last_entity = """
+    through_last_entity = f"""
         flatten(transform(entities, (entity, i) -> concat(
-            array_repeat('O', entity.first_token
-                              - coalesce(get(entities, i - 1).first_token + get(entities, i - 1).n_tokens, 0)),
+            array_repeat('O', entity.first_token - {_END_OF_PREVIOUS}),
             array('B-' || entity.label),
             array_repeat('I-' || entity.label, entity.n_tokens - 1))))"""
     return (
@@ -103,26 +103,37 @@ def malformed_bio_records(dataset: DataFrame) -> DataFrame:
 
 
 def _matches(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
-    """Every run of tokens that a pattern or a phrase matches, overlapping or not.
+    """Every run of tokens that a pattern or a phrase matches, overlapping or not, with its smallest label."""
+    pattern_labels = (
+        F.when((F.col("n_tokens") == len(parts)) & _wholly_matches("text", *parts), label)
+        for label, parts in patterns.items()
+    )
+    runs = _promising_runs(docs, key, patterns, gazetteer)
+    labelled = lookup(runs, gazetteer.phrases.drop("n_tokens"), "phrase", [key, "first_token"])
+    smallest_label = F.array_min(F.array("phrase_label", *pattern_labels))
+    return with_costly_column(labelled, "label", smallest_label).filter("label IS NOT NULL")
+
+
+def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
+    """The runs that begin like a phrase or pattern of their length, as ``text`` and in the form of a ``phrase``.
 
-    A first join tells for each token the lengths of the phrases that begin with it. Most tokens begin nothing
-    and end there. Only the runs of those lengths are spelled out and joined to the phrases themselves.
+    Most tokens begin nothing, so they are dropped before any run is spelled out.
     """
     reach = max(gazetteer.longest, 1, *map(len, patterns.values()))
-    phrase_lengths = gazetteer.phrases.groupBy(F.substring_index("phrase", " ", 1).alias("opener")).agg(
-        F.collect_set("n_tokens").alias("phrase_lengths")
-    )
-    starts = (
+    tokens = (
         with_costly_column(docs, "spaced", unicode.spaced_tokens("clean_text"))
         .select(key, "spaced", F.posexplode("spaced").alias("first_token", "token"))
-        .select(key, "first_token", F.ltrim("token").alias("token"), F.expr(f"slice(spaced, first_token + 1, {reach}) AS ahead"))
+        .withColumns({"token": F.ltrim("token"), "ahead": F.slice("spaced", F.col("first_token") + 1, reach)})
         .withColumn("opener", F.lower("token"))
+        .drop("spaced")
     )
-    opens_pattern = _wholly_matches(F.col("token"), "|".join(parts[0] for parts in patterns.values()))
+    openers = gazetteer.phrases.groupBy(F.substring_index("phrase", " ", 1).alias("opener"))
+    opens_pattern = _wholly_matches("token", "|".join(parts[0] for parts in patterns.values()))
     pattern_lengths = F.when(opens_pattern, F.lit([len(parts) for parts in patterns.values()])).otherwise(F.array())
-    runs = (
-        lookup(starts, phrase_lengths, "opener", [key, "first_token"])
-        .withColumn("n_tokens", F.explode(F.concat(F.coalesce("phrase_lengths", F.array()), pattern_lengths)))
+    return (
+        lookup(tokens, openers.agg(F.collect_set("n_tokens").alias("lengths")), "opener", [key, "first_token"])
+        .filter(F.isnotnull("lengths") | opens_pattern)
+        .withColumn("n_tokens", F.explode(F.concat(F.coalesce("lengths", F.array()), pattern_lengths)))
         .filter("n_tokens <= size(ahead)")
         .select(
             key,
@@ -132,17 +143,10 @@ def _matches(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer
             F.expr("lower(replace(ltrim(array_join(slice(ahead, 1, n_tokens), ' ')), '  ', ' ')) AS phrase"),
         )
     )
-    pattern_labels = (
-        F.when((F.col("n_tokens") == len(parts)) & _wholly_matches(F.col("text"), *parts), label)
-        for label, parts in patterns.items()
-    )
-    labelled = lookup(runs, gazetteer.phrases.drop("n_tokens"), "phrase", [key, "first_token"])
-    smallest_label = F.array_min(F.array("phrase_label", *pattern_labels))
-    return with_costly_column(labelled, "label", smallest_label).filter("label IS NOT NULL")
 
 
-def _wholly_matches(text: Column, *parts: str) -> Column:
-    return text.rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
+def _wholly_matches(column: str, *parts: str) -> Column:
+    return F.col(column).rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
 
 
 def _disjoint(matches: str) -> Column:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import percent
+from tallyworks.functions.numbers import distinct_sketch, percent
 from tallyworks.operators.joins import hot_keys, salted_join
 from tallyworks.operators.measures import Measure, evaluate, share
 
@@ -21,9 +21,6 @@ BUYERS = Measure("buyers", "count_if(is_buyer)")
 CONVERSION = Measure("conversion_pct", "100 * try_divide(count_if(is_buyer), count(steps_done))")
 APP_KPIS = (APP_USERS, ACTIVE_USERS, BUYERS, CONVERSION)
 
-# Sketches with 2**14 registers count distinct users with a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 
 def step_progress(events: DataFrame, keys: Sequence[str], steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
     """One row per key, from a table or a stream.
@@ -145,7 +142,7 @@ def rolling_active_users(events: DataFrame, user: str, days: int = 30, buy_step:
     daily = (
         events.filter(F.col(user).isNotNull())
         .groupBy(F.to_date("event_ts").alias("_date"))
-        .agg(F.hll_sketch_agg(user, _SKETCH_BITS).alias("_users"), F.hll_sketch_agg(buyer, _SKETCH_BITS).alias("_buyers"))
+        .agg(distinct_sketch(F.col(user)).alias("_users"), distinct_sketch(buyer).alias("_buyers"))
     )
     active, buyers = f"active_{days}d", f"buyers_{days}d"
     return (

@@ -8,15 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import nan_as_null, or_zero, percent_to_hundredths
+from tallyworks.functions.numbers import distinct_sketch, nan_as_null, or_zero, percent_to_hundredths
 from tallyworks.operators.columns import select_numeric
 from tallyworks.operators.quantiles import QUARTILES, quantiles_of_counts, value_counts
 from tallyworks.operators.sizing import freeze, local_frame
 from tallyworks.session import concurrently
 
-# Sketches with 2**14 registers count distinct values with a standard error of 0.8%.
-_SKETCH_BITS = 14
-
 _STATISTICS = ("mean", "std", "min_value", "q1", "median", "q3", "max_value")
 
 
@@ -29,9 +26,7 @@ def column_info(df: DataFrame, approx_distinct: bool = False) -> DataFrame:
 
     def facts(column: str) -> list[Column]:
         value = nan_as_null(df, column)
-        # Sketching a hash serves every type, and also counts the empty text, which a sketch would skip.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        estimate = [F.hll_sketch_estimate(sketch).alias("approx_distinct")] if approx_distinct else []
+        estimate = [F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct")] if approx_distinct else []
         return [F.count(value).alias("n_filled"), *estimate]
 
     return _per_column(df, facts).withColumn("n_null", F.expr("n_rows - n_filled"))

@@ -94,11 +94,12 @@ WHERE column_name IN {CAPPED} AND v NOT BETWEEN lower_fence AND upper_fence
 """
 
 CORRELATION_MATRIX = f"""{WITH_CELLS},
+with_blank_row AS (FROM capped UNION ALL BY NAME SELECT unnest({ROLES.numbers}) AS column_name),
 cells AS (
     SELECT a.column_name AS column_a, b.column_name AS column_b, count(a.v + b.v) AS n_pairs,
            nullif(corr(a.v, b.v), 'NaN') AS r,
            list_position({ROLES.numbers}, column_a) > list_position({ROLES.numbers}, column_b) AS is_lower
-    FROM capped a JOIN capped b USING (student_id) GROUP BY 1, 2
+    FROM with_blank_row a JOIN with_blank_row b ON a.student_id IS NOT DISTINCT FROM b.student_id GROUP BY 1, 2
 )
 SELECT column_a, column_b, n_pairs, r, IF(is_lower, upper(column_a), NULL) AS heatmap_row,
        IF(is_lower, upper(column_b), NULL) AS heatmap_column,
@@ -111,10 +112,11 @@ features AS (
     SELECT student_id, column_name AS feature, v FROM whole_numbers
     UNION ALL SELECT student_id, column_name, code FROM coded WHERE column_name IN {ROLES.ordinal}
     UNION ALL SELECT student_id, name, is_set FROM indicators
+    UNION ALL SELECT NULL, unnest({[*ROLES.numbers, *ROLES.ordinal]}), NULL
 ),
 correlations AS (
     SELECT feature, nullif(corr(v, label), 'NaN') AS r
-    FROM features JOIN feature_table USING (student_id) GROUP BY feature
+    FROM features LEFT JOIN feature_table USING (student_id) GROUP BY feature
 )
 SELECT *, (row_number() OVER (ORDER BY round(r, 12) DESC NULLS LAST, feature))::INT AS rank_no FROM correlations
 """

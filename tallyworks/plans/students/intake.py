@@ -24,7 +24,8 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
 
 def rejected_lines(records: DataFrame) -> DataFrame:
     """What someone needs in order to find and mend each line that was not accepted."""
-    return records.filter("status <> 'ok'").selectExpr("line_id", "file_name", "line_no", "raw_line", "status AS reason")
+    rejected = records.filter("status <> 'ok'")
+    return rejected.selectExpr("line_id", "file_name", "line_no", "raw_line", "status AS reason")
 
 
 def student_csv_ingest(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

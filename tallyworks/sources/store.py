@@ -65,7 +65,9 @@ class Release:
             rows = latest_per_key(rows, table["key"], [_WRITTEN_IN])
         return rows.drop(_WRITTEN_IN)
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet") -> DataFrame:
+    def write(
+        self, name: str, df: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
+    ) -> DataFrame:
         """Replace the table, and return the rows as stored."""
         return self._add_folder(name, df, keep=[], partition_by=partition_by, file_format=file_format)
 

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators.entities import bio_tags, find_entities
-from tallyworks.plans.legal.annotation import FETCH_ORDER, LEGAL_PATTERNS, clean_documents, current_pages, read_gazetteer
+from tallyworks.plans.legal.annotation import (
+    FETCH_ORDER,
+    LEGAL_PATTERNS,
+    clean_documents,
+    current_pages,
+    read_gazetteer,
+)
 from tallyworks.sources.catalog import read_stream
 from tallyworks.sources.store import Release
 from tallyworks.streaming.runner import run_stream
@@ -25,7 +31,8 @@ def stream_legal_annotation(
     def annotate_batch(pages: DataFrame, release: Release) -> None:
         documents = clean_documents(_newer_than_stored(pages, release), keep_empty=True)
         tagged = bio_tags(find_entities(documents, "page_id", LEGAL_PATTERNS, gazetteer))
-        release.upsert("documents", tagged.select("url", "page_id", "fetched_at", "tokens", "tags", "n_entities"), ["url"])
+        records = tagged.select("url", "page_id", "fetched_at", "tokens", "tags", "n_entities")
+        release.upsert("documents", records, ["url"])
 
     pages = read_stream(spark, source, "legal_pages", files_per_batch)
     return run_stream(pages, output, annotate_batch).read("documents").filter("size(tokens) > 0")

@@ -75,17 +75,16 @@ def _count_each_order_once(
 ) -> Release:
     """Call ``add`` with the totals of each batch's orders that no earlier batch had.
 
-    A copy may come at any time, so no id can ever be forgotten. Rather than in streaming state, which would
-    grow without end, the ids are kept in a table, of which a batch reads only its own range.
+    A copy may come at any time, so no order can ever be forgotten. Rather than in streaming state, which would
+    grow without end, they are kept in a table, of which a batch reads only its own range of ids.
     """
 
-    def apply_batch(orders: DataFrame, release: Release) -> None:
-        narrow = near_orders(orders)
+    def apply_batch(batch: DataFrame, release: Release) -> None:
+        narrow = near_orders(batch)
+        orders = conform_labels(batch.select("order_id", "customer_id", "ordered_at", "channel").distinct())
         if "counted_orders" in release.tables:
-            counted = narrow(release.read("counted_orders"))
-            orders = materialize(orders.dropDuplicates(["order_id"]).join(counted, "order_id", "left_anti"))
-        release.append("counted_orders", orders.select("order_id"))
-        add(order_totals(orders, narrow(read_table(release.spark, source, "cafe_order_details"))), release)
+            orders = orders.join(narrow(release.read("counted_orders")), "order_id", "left_anti")
+        details = narrow(read_table(release.spark, source, "cafe_order_details"))
+        add(order_totals(release.append("counted_orders", orders), details), release)
 
-    arriving = read_stream(spark, source, "cafe_orders", files_per_batch)
-    return run_stream(conform_labels(arriving.select("order_id", "customer_id", "ordered_at", "channel")), output, apply_batch)
+    return run_stream(read_stream(spark, source, "cafe_orders", files_per_batch), output, apply_batch)

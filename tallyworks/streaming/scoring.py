@@ -34,7 +34,8 @@ def stream_exam_scoring(
 
     def score_batch(records: DataFrame, release: Release) -> None:
         scored = predictor.score(records.filter("status = 'ok'"), ["polynomial"])
-        release.append("predictions", scored.selectExpr("line_id", "file_name", "status", "polynomial_score AS predicted_score"))
+        predictions = scored.selectExpr("line_id", "file_name", "status", "polynomial_score AS predicted_score")
+        release.append("predictions", predictions)
         release.append("quarantine", rejected_lines(records))
 
     lines = read_stream(spark, source, "student_csv_lines", files_per_batch)

@@ -32,7 +32,8 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "source" in metafunc.fixturenames:
-        metafunc.parametrize("source", metafunc.config.getoption("source", None) or ["sf0.01", "awkward"], indirect=True)
+        folders = metafunc.config.getoption("source", None) or ["sf0.01", "awkward"]
+        metafunc.parametrize("source", folders, indirect=True)
 
 
 @pytest.fixture(scope="session")

@@ -54,7 +54,8 @@ def test_five_points_by_hand(points):
 
 
 def test_durbin_watson_verdicts(errors_of):
-    tested = diagnostics.durbin_watson(errors_of(drift=[1, 1, -1, -1], zigzag=[1, -1, 1, -1], one=[1], zero=[0, 0]), "id")
+    errors = errors_of(drift=[1, 1, -1, -1], zigzag=[1, -1, 1, -1], one=[1], zero=[0, 0])
+    tested = diagnostics.durbin_watson(errors, "id")
     expected = [("drift", 4, 1.0, "positive_autocorrelation"), ("zigzag", 4, 3.0, "negative_autocorrelation")]
     assert_rows(tested, [*expected, ("one", 1, None, None), ("zero", 2, None, None)])
 
@@ -62,7 +63,8 @@ def test_durbin_watson_verdicts(errors_of):
 def test_breusch_pagan_is_undefined_for_residuals_of_one_size(spark):
     df = spark.range(40).selectExpr("id div 2 * 0.1D AS x", "x / 3 AS exact", "x / 3 + id % 2 AS even")
     for label in ("exact", "even"):
-        assert_rows(diagnostics.breusch_pagan(df, ["x"], label, {"m": 1}), [("m", 40, None, 1, None, None, 1, 38, None)])
+        tested = diagnostics.breusch_pagan(df, ["x"], label, {"m": 1})
+        assert_rows(tested, [("m", 40, None, 1, None, None, 1, 38, None)])
 
 
 def test_shapiro_wilk_on_known_samples(errors_of):

@@ -14,11 +14,12 @@ ROLES = ColumnRoles("id", "y", numeric=["x"], ordinal=["grade"], nominal=["kind"
 
 @pytest.fixture
 def raw(spark):
-    return spark.range(200).selectExpr("id", "id * id AS x", "string(id % 3) AS grade", "string(id % 4) AS kind", "id AS y")
+    columns = ("id", "id * id AS x", "string(id % 3) AS grade", "string(id % 4) AS kind", "id AS y")
+    return spark.range(200).selectExpr(*columns)
 
 
 def test_the_smallest_of_tied_modes_fills_and_an_empty_column_stays_null(frame):
-    df = frame("text string, number int, empty string", [(t, n, None) for t, n in zip([*"baba", None], [10, 9, 10, 9, None])])
+    df = frame("text string, number int, empty string", [("b", 10, None), ("a", 9, None)] * 2 + [(None, None, None)])
     assert_rows(encoding.impute_mode(df, df.columns).filter("n_imputed > 0"), [("a", 9, None, 2)])
 
 
@@ -57,7 +58,8 @@ def test_exact_sizes(spark, n, sizes):
 
 @pytest.mark.parametrize("exact", [False, True])
 def test_membership_does_not_depend_on_partitioning(spark, exact):
-    first, second = (assign_folds(split_dataset(spark.range(300).repartition(n), "id", exact=exact), "id") for n in (1, 7))
+    layouts = (spark.range(300).repartition(n) for n in (1, 7))
+    first, second = (assign_folds(split_dataset(rows, "id", exact=exact), "id") for rows in layouts)
     assert_rows(first, second.collect())
 
 

@@ -68,10 +68,11 @@ def test_rfm_scores(spark, source):
     scored = customers.approx_rfm_scores(spark, source).collect()
 
     assert sorted(row[:4] for row in scored) == sorted(tuple(row.values())[:4] for row in exact)
-    for score, measure, sign in (("r_score", "recency_days", -1), ("f_score", "frequency", 1), ("m_score", "monetary", 1)):
+    for score, measure in (("r_score", "recency_days"), ("f_score", "frequency"), ("m_score", "monetary")):
+        sign = -1 if measure == "recency_days" else 1
         ranked = sorted((sign * row[measure], row[score]) for row in scored)
-        merits, scores = zip(*ranked)
-        assert list(scores) == sorted(scores)
+        merits, scores = [merit for merit, _ in ranked], [given for _, given in ranked]
+        assert scores == sorted(scores)
         assert len(set(ranked)) == len(set(merits))
         for merit, given in set(ranked):
             worse = bisect_left(merits, merit) / len(merits)

@@ -6,6 +6,7 @@ import pytest
 
 from tallyworks.operators.backups import restore
 from tallyworks.plans.cafe import sales
+from tallyworks.plans.cafe.inputs import read_order_totals
 from tallyworks.plans.legal import annotation
 from tallyworks.plans.students.inputs import read_prepared
 from tallyworks.sources.catalog import read_table
@@ -32,7 +33,7 @@ def test_dashboard_filters_and_column_choices_reach_the_scan(spark, tables):
 
 
 def test_order_totals_join_without_a_shuffle_of_their_own(spark, tables, as_if_large):
-    plan = physical_plan(sales.read_order_totals(spark, tables))
+    plan = physical_plan(read_order_totals(spark, tables))
     assert (steps(plan, "SortMergeJoin"), steps(plan, "Exchange")) == (1, 3)
 
 

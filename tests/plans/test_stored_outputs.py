@@ -82,7 +82,7 @@ def test_the_daily_summary_takes_each_order_once_over_several_runs(spark, tmp_pa
 
 
 def test_a_chain_without_a_full_backup_restores_from_its_increments(spark, tmp_path):
-    chain = [backup_row(1, 1, 1, "Ring"), backup_row(1, 2, 1, None), backup_row(2, 2, 1, "Bar"), backup_row(3, 2, 1, None)]
+    chain = [backup_row(*row) for row in ((1, 1, 1, "Ring"), (1, 2, 1, None), (2, 2, 1, "Bar"), (3, 2, 1, None))]
     source = write_source(tmp_path, {"gold_backups": chain})
     assert_rows(catalogue.gold_backup_restore(spark, source).select("item_id", "item_name"), [(2, "Bar")])
     assert catalogue.gold_backup_increment(spark, source).isEmpty()

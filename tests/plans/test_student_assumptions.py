@@ -47,10 +47,11 @@ def breusch_pagan(study, model):
 
 
 def test_validation_residuals(spark, source, study, residuals):
+    ids, labels = study.ids[study.valid].tolist(), study.y[study.valid]
     expected = [
         (model, student_id, number, int(y), y - e, e)
         for model in DEGREES
-        for number, (student_id, y, e) in enumerate(zip(study.ids[study.valid].tolist(), study.y[study.valid], residuals[model]))
+        for number, (student_id, y, e) in enumerate(zip(ids, labels, residuals[model]))
     ]
     assert_rows(assumptions.validation_residuals(spark, source), expected, TOLERANCE)
 

@@ -84,7 +84,8 @@ def test_lasso_path_meets_the_conditions_of_a_minimum(spark, source, study):
 
 def test_ridge_leave_one_out(spark, source, study):
     mses, variance = leave_one_out_errors(study), study.y[study.train].var()
-    expected = [(i + 1, RIDGE_ALPHAS[i], mse, 1 - mse / variance, bool(i == np.argmin(mses))) for i, mse in enumerate(mses)]
+    best = int(np.argmin(mses))
+    expected = [(i + 1, RIDGE_ALPHAS[i], mse, 1 - mse / variance, i == best) for i, mse in enumerate(mses)]
     assert_rows(models.ridge_leave_one_out(spark, source), expected)
 
 

@@ -25,7 +25,8 @@ def test_a_csv_schema_picks_columns_by_name(spark, tmp_path):
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT '1' AS store_id, 'Lake' AS store_name").write.parquet(str(tmp_path / "cafe_stores.parquet"))
-    with pytest.raises(SchemaError, match="store_id should be bigint but is string; city should be string but is missing"):
+    faults = "store_id should be bigint but is string; city should be string but is missing"
+    with pytest.raises(SchemaError, match=faults):
         read_checked_table(spark, str(tmp_path), "cafe_stores")
 
 

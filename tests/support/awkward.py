@@ -18,18 +18,19 @@ MARKUP = [
     *("<style>p>b{}</STYLE>", "<title> T&amp;\n<b>1</b> </title>", "<title></title>"),
     *("&amp;", "&amp;lt;", "&lt;b&gt;", "&quot;", "&nbsp;", "&AMP;", "&sect;", "&", "&#;", "&am<b>p;", "&#38;gt;"),
     *("&#7873;", "&#x1EC1;", "&#X1f4ce;", "&#00000000065;", "&#xD800;", "&#1114112;", "&#xFEFF;", "&#99999999999;"),
-    *("\n", "\t", "\r\n", "\x85", "\x1c", "\x07", " ", "​", "\xad", "́", "_", "m²", "📎", "𠀧", "$1", "\\"),
+    *("\n", "\t", "\r\n", "\x85", "\x1c", "\x07", "\u2003", "\u200b", "\xad", "\u0301", "_", "m²", "📎", "𠀧", "$1", "\\"),
 ]
 CUT_ENDINGS = ["", "", "", "<p cla", "<!-- cut", "<script>x=", "<title>cut", "<b", "<nav"]
 WORDS = [
-    *("an", "AN", "Bộ", "bộ", "Luật", "luật", "đất", "Hà", "Nội", "ΟΔΟΣ", "İl", "Điều", "điều", "12", "7a", "-", "/", ","),
+    *("an", "AN", "Bộ", "bộ", "Luật", "luật", "đất", "Hà", "Nội", "ΟΔΟΣ", "İl"),
+    *("Điều", "điều", "12", "7a", "-", "/", ","),
     *("Điều 5", "Điều 5/6/2020", "1/2/2020", "123/2/2020", "1/2/20201", "1 / 2/2020", "15/2020/NĐ-CP"),
     *("1/2/2020/QĐ-AB", "15/2020/NĐ-CPx", "Hà-Nội", "Hà - Nội", "Bộ Luật đất", "an an an"),
     unicodedata.normalize("NFD", "Điều 9 Hà Nội"),
 ]
 PHRASES = [
     *(("an an", "ORG"), ("Bộ Luật", "ORG"), ("bộ  luật", "LAW"), ("Luật đất", "LAW"), ("Bộ Luật đất an", "LAW")),
-    *((unicodedata.normalize("NFD", "HÀ NỘI"), "LOC"), ("Hà -Nội", "LOC"), ("οδος", "LOC"), ("İL", "LOC")),
+    *((unicodedata.normalize("NFD", "HÀ NỘI"), "LOC"), ("Hà\u00a0-Nội", "LOC"), ("οδος", "LOC"), ("İL", "LOC")),
     *(("Điều 5", "AAA"), ("điều 12", "ORG"), ("an an", "ORG"), ("đất", None), (" ", "ORG"), (None, "ORG")),
 ]
 
@@ -95,8 +96,9 @@ def _students(rng):
 
 def _csv_lines(rng, students):
     """Records with deliberately damaged fields, made up for the tests."""
-    fields = ["NA", "N/A", "null", "None", "NULL", '""', '"NA"', '"7"', '"a,""b"""', '""""', 'a"b', '"a', '"a"b', ' "a"']
-    fields += ["85%", "6.5", "-0", "+1", " 5", "1234567890", "1" * 19, "٣", "Doctorate", "a,b", "5 ", "x" * 20_000]
+    fields = ["NA", "N/A", "null", "None", "NULL", '""', '"NA"', '"7"', '"a,""b"""', '""""']
+    fields += ['a"b', '"a', '"a"b', ' "a"']
+    fields += ["85%", "6.5", "-0", "+1", " 5", "1234567890", "1" * 19, "٣", "Doctorate", "a,b", "5\u2028", "x" * 20_000]
     header = ",".join([*ROLES.numeric, *ROLES.categorical, f'"{ROLES.target}"'])
     lines = []
     for number, student in enumerate(students[:240]):
@@ -105,8 +107,9 @@ def _csv_lines(rng, students):
             record[rng.randrange(20)] = rng.choice(fields)
         line = rng.choice([",".join(record)] * 12 + ["", " ", ";".join(record), ",".join(record[:-1]), "," * 19])
         line_no = number % 60 + 1
-        first_line = {0: header.upper(), 60: header}.get(number, "cut,header")
-        lines.append((1000 - number, f"{number // 60}.csv", line_no, NIGHT_OF_CLOCK_CHANGE, line if line_no > 1 else first_line))
+        if line_no == 1:
+            line = {0: header.upper(), 60: header}.get(number, "cut,header")
+        lines.append((1000 - number, f"{number // 60}.csv", line_no, NIGHT_OF_CLOCK_CHANGE, line))
     return lines
 
 
@@ -120,7 +123,8 @@ def _cafe(rng):
         placed = NIGHT_OF_CLOCK_CHANGE + datetime.timedelta(days=day, minutes=rng.choice([-120, 0, 59, 60, 1319]))
         loaded = placed + datetime.timedelta(days=rng.choice([0, 0, 0, 200]), microseconds=rng.randrange(3))
         labels = label("Delivery", "Take-away", "In-store"), label("Cash", "Card")
-        orders.append((order_id, _maybe(rng, _hot(rng, 70)), _maybe(rng, _hot(rng, 6)), placed, *labels, loaded, label("Hot")))
+        customer, store = _maybe(rng, _hot(rng, 70)), _maybe(rng, _hot(rng, 6))
+        orders.append((order_id, customer, store, placed, *labels, loaded, label("Hot")))
     details = [
         (number, _hot(rng, 310), _maybe(rng, _hot(rng, 9)), label("Tea", "Cà phê"))
         + (_maybe(rng, rng.choice([1, 1, 2, 0, -1])), _maybe(rng, _amount(rng)))
@@ -145,7 +149,8 @@ def _app_events(rng):
     for number in range(1500):
         gap = datetime.timedelta(days=rng.choice([0, 0, 0, 1, 29, 30, 70]), minutes=10 * rng.randint(-14, 14))
         at = NIGHT_OF_CLOCK_CHANGE + gap + datetime.timedelta(microseconds=rng.choice([0, 0, 0, 1, -1]))
-        events.append((number // 2, _maybe(rng, _hot(rng, 75)), rng.choice(names), at, rng.choice(["web", "phone", None]), at))
+        customer = _maybe(rng, _hot(rng, 75))
+        events.append((number // 2, customer, rng.choice(names), at, rng.choice(["web", "phone", None]), at))
     return _with_copies(rng, events)
 
 
@@ -162,7 +167,8 @@ def _movements(rng):
 def _backups(rng):
     """The chain starts without a full backup, skips numbers, and once mixes both levels under one number."""
     rows = []
-    for number, levels in {1: [1], 2: [1], 4: [0], 5: [1], 6: [1], 9: [0, 1], 10: [1], 11: [2], 12: [1], 13: [0], 15: [1], 16: [1]}.items():
+    for number in (1, 2, 4, 5, 6, 9, 10, 11, 12, 13, 15, 16):
+        levels = {4: [0], 9: [0, 1], 11: [2], 13: [0]}.get(number, [1])
         taken = datetime.datetime(2025, 11, 10 + number, 12)
         for item_id in range(10, 60):
             level = rng.choice(levels)
@@ -178,7 +184,8 @@ def _backups(rng):
 def _pages(rng):
     pages = []
     for page_id in range(260):
-        parts = [rng.choice(rng.choice([MARKUP, WORDS, WORDS])) + rng.choice(["", " ", " "]) for _ in range(rng.choice([0, 2, 40, 90]))]
+        size = rng.choice([0, 2, 40, 90])
+        parts = [rng.choice(rng.choice([MARKUP, WORDS, WORDS])) + rng.choice(["", " ", " "]) for _ in range(size)]
         html = _maybe(rng, "".join(parts) + rng.choice(CUT_ENDINGS))
         at = NIGHT_OF_CLOCK_CHANGE + datetime.timedelta(minutes=rng.choice([0, 30, 60]))
         pages.append((page_id, f"https://example.org/{_hot(rng, 130)}", at, rng.choice([200] * 8 + [404, None]), html))

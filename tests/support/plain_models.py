@@ -76,7 +76,8 @@ class PlainStudy:
         features = self.encode(students)
         self.names, self.x = list(features), features.to_numpy(float)
         self.y = self._capped(students, "exam_score").to_numpy()
-        self.fits = {name: least_squares(monomials(self.x[self.train], d), self.y[self.train]) for name, d in DEGREES.items()}
+        x, y = self.x[self.train], self.y[self.train]
+        self.fits = {name: least_squares(monomials(x, degree), y) for name, degree in DEGREES.items()}
 
     def encode(self, answers):
         features = {}

@@ -6,7 +6,7 @@ from itertools import groupby
 
 from tests.support.tables import read_rows
 
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0     　" + "".join(map(chr, range(0x2000, 0x200B)))
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0     \u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 NAMED = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0"}
 PATTERNS = {
     "DATE": "[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}",
@@ -49,7 +49,8 @@ def title_and_body(html):
     visible, text, at = "".join(visible), [], 0
     while at < len(visible):
         if re.match("<[A-Za-z/!]", visible[at : at + 2]):
-            text.append("" if _tag_name(visible, at).removeprefix("/") in ("a", "b", "i", "em", "strong", "span") else " ")
+            name = _tag_name(visible, at).removeprefix("/")
+            text.append("" if name in ("a", "b", "i", "em", "strong", "span") else " ")
             at = _past(visible, ">", at)
         else:
             text.append(visible[at])
@@ -99,12 +100,14 @@ def spans(text, phrases):
 
 
 def fetched_pages(source):
-    return [page for page in read_rows(source, "legal_pages") if page["http_status"] == 200 and page["html"] is not None]
+    pages = read_rows(source, "legal_pages")
+    return [page for page in pages if page["http_status"] == 200 and page["html"] is not None]
 
 
 def documents(source):
     """``(page, clean text)`` of each URL's newest page, unless it is empty."""
-    newest = {page["url"]: page for page in sorted(fetched_pages(source), key=lambda p: (p["fetched_at"], p["page_id"]))}
+    in_order = sorted(fetched_pages(source), key=lambda page: (page["fetched_at"], page["page_id"]))
+    newest = {page["url"]: page for page in in_order}
     return [(page, text) for page in newest.values() if (text := cleaned(title_and_body(page["html"])[1]))]
 
 
@@ -113,7 +116,8 @@ def tagged_documents(source):
     phrases = phrase_labels(source)
     for page, text in documents(source):
         entities, found = spans(text, phrases), tokens(text)
-        tags = {at: f"{'B' if at == start else 'I'}-{label}" for start, end, label in entities for at in range(start, end)}
+        tags = {at: f"I-{label}" for start, end, label in entities for at in range(start, end)}
+        tags |= {start: f"B-{label}" for start, _, label in entities}
         yield page, [token for token, _, _ in found], [tags.get(start, "O") for _, start, _ in found], len(entities)
 
 
