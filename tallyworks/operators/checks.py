@@ -24,4 +24,4 @@ def require_unique(df: DataFrame, key: Sequence[str], table: str) -> None:
 
 
 def require_filled(df: DataFrame, table: str) -> None:
-    require_none(df.filter(" OR ".join(f"`{column}` IS NULL" for column in df.columns)), f"{table} has nulls")
+    require_none(df.filter(" OR ".join(f"`{column}` IS NULL" for column in df.columns)), f"Nulls remain in {table}")

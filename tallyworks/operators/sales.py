@@ -6,15 +6,12 @@ and a known order. Refunds are lines with a negative quantity.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import clean_label
-from tallyworks.operators.joins import lookup, star_join
-
-_MAX_BROADCAST_IDS = 1_000_000
+from tallyworks.operators.joins import hot_keys, salted_join, star_join
+from tallyworks.operators.sizing import fits_broadcast
 
 
 def conform_labels(df: DataFrame) -> DataFrame:
@@ -27,12 +24,13 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
 
 
 def priced_lines(details: DataFrame) -> DataFrame:
-    lines = details.filter("quantity IS NOT NULL AND unit_price IS NOT NULL").dropDuplicates(["detail_id"])
-    return lines.withColumn("sales", F.expr("quantity * unit_price"))
+    priced = details.filter("quantity IS NOT NULL AND unit_price IS NOT NULL")
+    # Copies agree in every column. Naming the order too lets Spark use a partitioning by order, if there is one.
+    return priced.dropDuplicates(["detail_id", "order_id"])
 
 
 def line_totals(details: DataFrame) -> DataFrame:
-    sums = (F.sum(column).alias(column) for column in ("quantity", "sales"))
+    sums = (F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS sales"))
     return priced_lines(details).groupBy("order_id").agg(*sums)
 
 
@@ -53,27 +51,25 @@ def sales_fact(
 ) -> DataFrame:
     """One row per line, with the columns of its order and of the dimensions that are given.
 
-    Products add ``cost`` and ``profit``, which are null where the unit cost is unknown.
-    """
-    by_order = {"store_id": stores, "customer_id": customers}
-    heads = star_join(distinct_orders(orders.drop("note")), by_order, ["order_id"], key_source=orders)
-    lines = star_join(priced_lines(details), {"product_id": products}, ["detail_id"], key_source=details)
-    if products is not None:
-        lines = lines.selectExpr("*", "quantity * unit_cost AS cost", "sales - quantity * unit_cost AS profit")
-    return lookup(lines, heads, "order_id", ["detail_id"], "inner", key_source=details)
-
-
-def near_orders(batch: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A cheap filter that narrows any table with an ``order_id`` to little more than a batch of orders.
-
-    The range of ids reaches the Parquet scan, which skips the row groups of older orders. The ids of a small
-    batch are broadcast as well, so that only its own rows are shuffled.
+    Products add ``cost`` and ``profit``, which are null where the unit cost is unknown. To keep shuffles small,
+    a large dimension is joined once per order, while broadcast ones and the amounts are added last.
     """
-    ids = batch.select("order_id")
-    lowest, highest, size = ids.agg(F.min("order_id"), F.max("order_id"), F.count("*")).first()
-
-    def narrow(table: DataFrame) -> DataFrame:
-        table = table.filter(F.col("order_id").between(lowest, highest))
-        return table.join(F.broadcast(ids), "order_id", "left_semi") if size <= _MAX_BROADCAST_IDS else table
-
-    return narrow
+    by_order = {"customer_id": customers, "store_id": stores}
+    large = {key: table for key, table in by_order.items() if table is not None and not fits_broadcast(table)}
+    last = {key: table for key, table in by_order.items() if key not in large} | {"product_id": products}
+    heads = star_join(distinct_orders(orders.drop("note")), large, ["order_id"], key_source=orders)
+    fact = star_join(_lines_with_orders(details, heads), last, ["detail_id"], key_source=details)
+    fact = fact.withColumn("sales", F.expr("quantity * unit_price"))
+    if products is None:
+        return fact
+    return fact.selectExpr("*", "quantity * unit_cost AS cost", "quantity * (unit_price - unit_cost) AS profit")
+
+
+def _lines_with_orders(details: DataFrame, heads: DataFrame) -> DataFrame:
+    if fits_broadcast(heads):
+        return priced_lines(details).join(F.broadcast(heads), "order_id")
+    hot = hot_keys(details, "order_id")
+    if hot is None:
+        # Without a hot order there is no hot group of copies either, so one shuffle can drop copies and join.
+        return priced_lines(details.repartition("order_id")).join(heads, "order_id")
+    return salted_join(priced_lines(details), heads, "order_id", ["detail_id"], hot, "inner")

@@ -14,7 +14,7 @@ from tallyworks.workspace import materialize
 
 # The session setting for the most rows of an intermediate result that are brought out of the cluster.
 SMALL_ROWS_SETTING = "spark.tallyworks.smallResultRows"
-DEFAULT_SMALL_ROWS = 50_000
+DEFAULT_SMALL_ROWS = 10_000
 # The session setting for the largest estimated size of a frame that is broadcast.
 BROADCAST_BYTES_SETTING = "spark.tallyworks.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 10 * 2**20
@@ -28,9 +28,12 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
-    limit = int(df.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return estimated_bytes(df) <= limit
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 def broadcast_if_fits(df: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import clean_label
 from tallyworks.functions.numbers import money
+from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.checks import require_unique
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, Measure, evaluate
-from tallyworks.operators.sales import conform_labels, near_orders, order_totals, sales_fact
+from tallyworks.operators.sales import conform_labels, order_totals, sales_fact
 from tallyworks.plans.cafe.inputs import read_tables
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_checked_table, read_table
@@ -161,7 +162,7 @@ def _not_yet_merged(orders: DataFrame, release: Release) -> DataFrame:
 
 
 def _daily_sales(orders: DataFrame, details: DataFrame) -> DataFrame:
-    totals = order_totals(orders, near_orders(orders)(details))
+    totals = order_totals(orders, BatchKeys(orders.select("order_id")).near(details))
     return evaluate(totals, ["order_date", "store_id"], [ORDERS, QUANTITY, SALES, LAST_LOADED])
 
 

@@ -113,17 +113,20 @@ def _overview_panels(fact: DataFrame) -> DataFrame:
     """All four panels from one pass over the lines.
 
     Distinct counts for every panel would multiply each line twelvefold. But an order has one store, month and
-    channel, so its count adds up along those. Lines are counted just twice, per order and per product in the
-    order, and the panels are taken from the small per-store summary of both.
+    channel, so there it can be counted by marking one of its products. The panels then follow from a small
+    summary per store. Up to that summary, lines that are partitioned by order stay where they are.
     """
     sums = [F.sum(column).alias(column) for column in ("quantity", "sales", "profit")]
-    order, facets = ["order_id", "store_id"], ["month", "channel", "product_id"]
+    facets = ["store_id", "month", "channel", "product_id"]
+    is_product = F.grouping("product_id") == 0
+    n_orders = F.when(is_product, F.count("*")).otherwise(F.count_if("is_first"))
     per_store = (
         fact.withColumn("month", F.trunc("order_date", "month"))
-        .groupingSets([[*order, "month", "channel"], [*order, "product_id"]], *order, *facets)
-        .agg((F.grouping("product_id") == 0).alias("is_product"), *sums)
-        .groupBy("is_product", "store_id", *facets)
-        .agg(F.count("*").alias("n_orders"), *sums)
+        .groupBy("order_id", *facets)
+        .agg(*sums)
+        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("product_id")) == 1)
+        .groupingSets([["store_id", "month", "channel"], ["store_id", "product_id"]], *facets)
+        .agg(is_product.alias("is_product"), n_orders.alias("n_orders"), *sums)
     )
     memberships = """
         explode(IF(

@@ -105,7 +105,7 @@ def polynomial_features(spark: SparkSession, source: str, degree: int = 2) -> Da
 def _store_features(spark: SparkSession, source: str, output: str | None, fit_on: FitOn) -> DataFrame:
     rows = usable_rows(read_students(spark, source), ROLES)
     preparation = Preparation.fit(rows, ROLES, fit_on)
-    require_filled(preparation.imputer.transform(rows), "students")
+    require_filled(preparation.imputer.transform(rows).select(*ROLES.categorical), "the filled answers")
     with publish(spark, output) as release:
         release.state["preparation"] = preparation.to_json()
         return release.write("student_features", preparation.feature_table(rows), partition_by=["split"])

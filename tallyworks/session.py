@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more generated classes than the hundred that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The library adds no classes of its own, and without a class loader per session streams reuse compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -24,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.operators.joins import join_null_safe
-from tallyworks.operators.sizing import broadcast_if_fits, freeze
+from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.snapshots import latest_per_key
 from tallyworks.sources.files import Folder
 from tallyworks.workspace import materialize, output_location
@@ -59,8 +58,7 @@ class Release:
         table = self.tables[name]
         rows = self._scan(table, table["folders"]).drop(*without)
         if matching is not None:
-            wanted = broadcast_if_fits(freeze(matching.distinct()))
-            rows = join_null_safe(rows, wanted, wanted.columns, "left_semi")
+            rows = BatchKeys(matching).matching(rows)
         if table["key"] and len(table["folders"]) > 1:
             rows = latest_per_key(rows, table["key"], [_WRITTEN_IN])
         return rows.drop(_WRITTEN_IN)

@@ -7,9 +7,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, evaluate
 from tallyworks.operators.rfm import purchase_history
-from tallyworks.operators.sales import conform_labels, line_totals, near_orders, order_totals
+from tallyworks.operators.sales import conform_labels, line_totals, order_totals
 from tallyworks.sources.catalog import read_stream, read_table
 from tallyworks.sources.store import Release
 from tallyworks.streaming.runner import run_stream
@@ -80,11 +81,11 @@ def _count_each_order_once(
     """
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
-        narrow = near_orders(batch)
+        ids = BatchKeys(batch.select("order_id"))
         orders = conform_labels(batch.select("order_id", "customer_id", "ordered_at", "channel").distinct())
         if "counted_orders" in release.tables:
-            orders = orders.join(narrow(release.read("counted_orders")), "order_id", "left_anti")
-        details = narrow(read_table(release.spark, source, "cafe_order_details"))
+            orders = orders.join(ids.near(release.read("counted_orders")), "order_id", "left_anti")
+        details = ids.near(read_table(release.spark, source, "cafe_order_details"))
         add(order_totals(release.append("counted_orders", orders), details), release)
 
     return run_stream(read_stream(spark, source, "cafe_orders", files_per_batch), output, apply_batch)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyworks.session import session_settings
+from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Release, latest_release, publish
 from tallyworks.workspace import output_location
 
@@ -27,6 +28,9 @@ def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[Dat
     """
     spark = stream.sparkSession
     output = output_location(spark, output)
+    checkpoint = f"{output}/_checkpoint"
+    if "batch" in latest_release(spark, output).state and not Folder(spark, checkpoint).last_name("offsets"):
+        raise RuntimeError(f"{checkpoint} is gone, so it is unknown which files the tables already include")
 
     def publish_batch(batch: DataFrame, number: int) -> None:
         if number <= latest_release(spark, output).state.get("batch", -1):
@@ -39,7 +43,7 @@ def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[Dat
 
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(availableNow=True)
     with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
-        query = writer.start(checkpointLocation=f"{output}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:

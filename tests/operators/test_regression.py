@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from tallyworks.operators.regression import tuning
 from tallyworks.operators.regression.evaluation import regression_metrics
@@ -56,6 +58,13 @@ def test_penalised_fits(rows_of):
     assert fit_lasso(rows_of(x, y), FEATURES, "y", 0.2).slopes == pytest.approx(lasso(x, y, 0.2)[1])
 
 
+def test_lasso_agrees_with_mllib(rows_of):
+    df = rows_of(*sample(80))
+    estimator = LinearRegression(labelCol="y", regParam=0.2, elasticNetParam=1, standardization=False, tol=1e-12)
+    theirs = estimator.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(df))
+    assert fit_lasso(df, FEATURES, "y", 0.2).slopes == pytest.approx(theirs.coefficients.toArray(), abs=1e-5)
+
+
 def test_leave_one_out_equals_refitting_without_each_row(rows_of):
     x, y = sample(25)
     for row in tuning.ridge_loo_select(Design(rows_of(x, y), FEATURES, "y")).collect():

@@ -5,11 +5,14 @@ import re
 import pytest
 
 from tallyworks.operators.backups import restore
+from tallyworks.operators.batches import BatchKeys
 from tallyworks.plans.cafe import sales
-from tallyworks.plans.cafe.inputs import read_order_totals
+from tallyworks.plans.cafe.inputs import read_order_totals, read_sales_fact
+from tallyworks.plans.cafe.sales_sql import OVERVIEW_PANELS
 from tallyworks.plans.legal import annotation
 from tallyworks.plans.students.inputs import read_prepared
 from tallyworks.sources.catalog import read_table
+from tests.support.compare import assert_matches_sql
 from tests.support.plans import physical_plan
 
 
@@ -37,6 +40,17 @@ def test_order_totals_join_without_a_shuffle_of_their_own(spark, tables, as_if_l
     assert (steps(plan, "SortMergeJoin"), steps(plan, "Exchange")) == (1, 3)
 
 
+def test_lines_of_even_orders_are_shuffled_once(spark, tables, as_if_large):
+    assert steps(physical_plan(read_sales_fact(spark, tables)), "Exchange") == 2
+    assert_matches_sql(sales.sales_dashboard_refresh(spark, tables), tables, OVERVIEW_PANELS)
+
+
+def test_a_batch_reads_only_its_range_of_order_lines(spark, tables):
+    batch = BatchKeys(spark.range(100, 200).toDF("order_id"))
+    plan = physical_plan(batch.near(read_table(spark, tables, "cafe_order_details")))
+    assert "GreaterThanOrEqual(order_id,100),LessThanOrEqual(order_id,199)" in scans(plan, "PushedFilters")
+
+
 def test_a_restore_skips_the_backups_before_the_last_full_one(spark, tables):
     plan = physical_plan(restore(read_table(spark, tables, "gold_backups"), "item_id"))
     assert "GreaterThan(backup_no," in scans(plan, "PushedFilters")

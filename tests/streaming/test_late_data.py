@@ -1,6 +1,9 @@
 import datetime
 from decimal import Decimal
 
+import pytest
+
+from tallyworks.sources.store import publish
 from tallyworks.streaming.app import stream_abandoned_carts
 from tallyworks.streaming.orders import stream_store_sales
 from tests.support.compare import assert_rows
@@ -23,6 +26,13 @@ def test_a_cart_is_undecided_then_abandoned_then_withdrawn(spark, tmp_path):
     assert abandoned_after(7, "Checkout", after(minutes=40)).isEmpty()
 
 
+def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward_source, tmp_path):
+    with publish(spark, tmp_path) as release:
+        release.state["batch"] = 3
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        stream_abandoned_carts(spark, awkward_source, tmp_path)
+
+
 def test_a_closed_day_no_longer_changes(spark, tmp_path):
     def sales_after(*orders):
         rows = [(order_id, None, 1, after(days=day), None, None, MIDNIGHT, None) for order_id, day in orders]

@@ -18,7 +18,8 @@ MARKUP = [
     *("<style>p>b{}</STYLE>", "<title> T&amp;\n<b>1</b> </title>", "<title></title>"),
     *("&amp;", "&amp;lt;", "&lt;b&gt;", "&quot;", "&nbsp;", "&AMP;", "&sect;", "&", "&#;", "&am<b>p;", "&#38;gt;"),
     *("&#7873;", "&#x1EC1;", "&#X1f4ce;", "&#00000000065;", "&#xD800;", "&#1114112;", "&#xFEFF;", "&#99999999999;"),
-    *("\n", "\t", "\r\n", "\x85", "\x1c", "\x07", "\u2003", "\u200b", "\xad", "\u0301", "_", "m²", "📎", "𠀧", "$1", "\\"),
+    *("\n", "\t", "\r\n", "\x85", "\x1c", "\x07", "\u2003", "\u200b", "\xad", "\u0301", "_"),
+    *("m²", "📎", "𠀧", "$1", "\\"),
 ]
 CUT_ENDINGS = ["", "", "", "<p cla", "<!-- cut", "<script>x=", "<title>cut", "<b", "<nav"]
 WORDS = [
