@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import distinct_sketch, percent
-from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.operators.joins import hot_keys
 from tallyworks.operators.measures import Measure, evaluate, share
+from tallyworks.operators.sizing import freeze
 
 # The app's steps from opening it to paying.
 PURCHASE_STEPS = ("Login", "ViewProduct", "AddToCart", "Checkout", "Payment")
@@ -41,24 +42,15 @@ def step_progress(events: DataFrame, keys: Sequence[str], steps: Sequence[str] =
 def ordered_progress(events: DataFrame, user: str, steps: Sequence[str] = PURCHASE_STEPS) -> DataFrame:
     """Each user's ``steps_done``, where a step counts only if it comes strictly after the step before.
 
-    No user's events are ever gathered in one place. Each step's events are joined to the time at which the
-    step before was reached, with very active users salted, and reduced to the earliest that follows it.
+    Ordinary users' events are shuffled once. Those of the few users who would overfill a task are not shuffled
+    at all.
     """
+    events = events.select(user, "event_name", "event_ts")
     hot = hot_keys(events, user)
-    start = F.min(F.when(F.col("event_name") == steps[0], F.col("event_ts")))
-    progress = events.groupBy(user).agg(start.alias("_at"), start.isNotNull().cast("int").alias("steps_done"))
-    # A user's starting time never follows any step, so adding it keeps those who have no further event.
-    stand_ins = progress.select(user, F.col("_at").alias("event_ts"))
-    reached_at = F.min(F.when(F.col("event_ts") > F.col("_at"), F.col("event_ts")))
-    steps_done = F.max("steps_done") + reached_at.isNotNull().cast("int")
-    for step in steps[1:]:
-        attempts = events.filter(F.col("event_name") == step).select(user, "event_ts").distinct()
-        progress = (
-            salted_join(attempts.unionByName(stand_ins), progress, user, ["event_ts"], hot, "inner")
-            .groupBy(user)
-            .agg(reached_at.alias("_at"), steps_done.alias("steps_done"))
-        )
-    return progress.select(user, "steps_done")
+    if hot is None:
+        return _progress_in_windows(events, user, steps)
+    ordinary = _progress_in_windows(events.join(F.broadcast(hot), user, "left_anti"), user, steps)
+    return ordinary.unionByName(_progress_in_passes(events, hot.select(user), steps))
 
 
 def funnel_counts(
@@ -156,3 +148,27 @@ def rolling_active_users(events: DataFrame, user: str, days: int = 30, buy_step:
         .filter("active_1d IS NOT NULL")
         .withColumn(f"conversion_{days}d_pct", percent(buyers, active))
     )
+
+
+def _progress_in_windows(events: DataFrame, user: str, steps: Sequence[str]) -> DataFrame:
+    """Step by step, mark all of a user's events with the time ``_at`` which that step was reached."""
+    events = events.withColumn("steps_done", F.lit(0))
+    in_time = F.lit(True)
+    for step in steps:
+        reached_at = F.min(F.when((F.col("event_name") == step) & in_time, F.col("event_ts")))
+        events = events.withColumn("_at", reached_at.over(Window.partitionBy(user)))
+        events = events.withColumn("steps_done", F.expr("steps_done + int(_at IS NOT NULL)"))
+        in_time = F.expr("event_ts > _at")
+    return events.select(user, "steps_done").distinct()
+
+
+def _progress_in_passes(events: DataFrame, few_users: DataFrame, steps: Sequence[str]) -> DataFrame:
+    """Step by step, broadcast when the users reached the step before, and scan for their next event."""
+    (user,) = few_users.columns
+    reached, in_time = few_users, "true"
+    progress = few_users.withColumn("steps_done", F.lit(0))
+    for number, step in enumerate(steps, 1):
+        attempts = events.filter(F.col("event_name") == step).join(F.broadcast(reached), user).filter(in_time)
+        reached, in_time = freeze(attempts.groupBy(user).agg(F.min("event_ts").alias("_at"))), "event_ts > _at"
+        progress = progress.union(reached.select(user, F.lit(number)))
+    return progress.groupBy(user).agg(F.max("steps_done").alias("steps_done"))

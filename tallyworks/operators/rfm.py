@@ -34,13 +34,19 @@ def purchase_history(fact: DataFrame, customer: str = "customer_id") -> DataFram
     )
 
 
-def rfm_metrics(fact: DataFrame, customer: str = "customer_id", as_of: datetime.date | None = None) -> DataFrame:
-    """Per customer: ``recency_days``, ``frequency`` and ``monetary``.
+def merged_history() -> list[Column]:
+    """Aggregates that add up a customer's partial histories, which have no order in common."""
+    sums = (F.sum(total).alias(total) for total in ("frequency", "monetary"))
+    return [F.max("last_order_date").alias("last_order_date"), *sums]
+
+
+def rfm_metrics(history: DataFrame, customer: str = "customer_id", as_of: datetime.date | None = None) -> DataFrame:
+    """From a :func:`purchase_history`, each customer's ``recency_days``, ``frequency`` and ``monetary``.
 
     Recency is counted to ``as_of``, by default the day after the latest order, a guest's included. The
     result is checkpointed, because scoring reads it twice.
     """
-    history = materialize(purchase_history(fact, customer))
+    history = materialize(history)
     today = F.lit(as_of) if as_of else history.agg(F.date_add(F.max("last_order_date"), 1)).scalar()
     return history.filter(F.col(customer).isNotNull()).select(
         customer, F.datediff(today, "last_order_date").alias("recency_days"), "frequency", "monetary"
@@ -72,7 +78,7 @@ def rfm_segments(scores: DataFrame, rules: Mapping[str, str] = SEGMENT_RULES) ->
 
 def segment_customers(fact: DataFrame, approx: bool = False) -> DataFrame:
     """Metrics, scores and segment of every customer in an order or line fact."""
-    return rfm_segments(rfm_scores(rfm_metrics(fact), approx=approx))
+    return rfm_segments(rfm_scores(rfm_metrics(purchase_history(fact)), approx=approx))
 
 
 def rfm_summary(segments: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ and a known order. Refunds are lines with a negative quantity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import clean_label
@@ -29,17 +31,13 @@ def priced_lines(details: DataFrame) -> DataFrame:
     return priced.dropDuplicates(["detail_id", "order_id"])
 
 
-def line_totals(details: DataFrame) -> DataFrame:
-    sums = (F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS sales"))
-    return priced_lines(details).groupBy("order_id").agg(*sums)
-
-
 def order_totals(orders: DataFrame, details: DataFrame) -> DataFrame:
     """One row per order with lines: the order's columns, ``order_date``, ``quantity`` and ``sales``.
 
     Lines are summed before they meet their order, so the join is one to one however long an order is.
     """
-    return distinct_orders(orders).join(line_totals(details), "order_id")
+    sums = (F.expr("sum(quantity) AS quantity"), F.expr("sum(quantity * unit_price) AS sales"))
+    return distinct_orders(orders).join(priced_lines(details).groupBy("order_id").agg(*sums), "order_id")
 
 
 def sales_fact(
@@ -65,6 +63,16 @@ def sales_fact(
     return fact.selectExpr("*", "quantity * unit_cost AS cost", "quantity * (unit_price - unit_cost) AS profit")
 
 
+def order_parts(fact: DataFrame, part: str, order_columns: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """The amounts per order and value of the line column ``part``. ``is_first`` marks one row of each order.
+
+    Orders can then be counted both per part and overall without a distinct count. Lines that are already
+    partitioned by order stay where they are.
+    """
+    parts = fact.groupBy("order_id", *order_columns, part).agg(*(F.sum(amount).alias(amount) for amount in amounts))
+    return parts.withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy(part)) == 1)
+
+
 def _lines_with_orders(details: DataFrame, heads: DataFrame) -> DataFrame:
     if fits_broadcast(heads):
         return priced_lines(details).join(F.broadcast(heads), "order_id")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import rfm
-from tallyworks.operators.measures import QUANTITY, SALES, evaluate, share
+from tallyworks.operators.measures import QUANTITY, SALES, share
 from tallyworks.operators.ordering import row_numbers
+from tallyworks.operators.sales import order_parts
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_table
@@ -43,12 +44,24 @@ def rfm_segment_migration(spark: SparkSession, source: str, since: str = "2025-0
 
 
 def rfm_segment_category_mix(spark: SparkSession, source: str) -> DataFrame:
-    """What each segment buys: customers, quantity, sales and share of the segment's sales, per category."""
-    segments = rfm.segment_customers(read_order_totals(spark, source)).select("customer_id", "segment")
-    lines = read_sales_fact(spark, source).filter("customer_id IS NOT NULL")
-    purchases = evaluate(lines, ["customer_id", "category"], [QUANTITY, SALES])
+    """What each segment buys: customers, quantity, sales and share of the segment's sales, per category.
+
+    The lines are reduced once, to each customer's purchases per category. The segments come from those too.
+    """
+    fact = read_sales_fact(spark, source)
+    parts = order_parts(fact, "category", ["customer_id", "order_date"], ["quantity", "sales"])
+    purchases = materialize(
+        parts.groupBy("customer_id", "category").agg(
+            F.max("order_date").alias("last_order_date"),
+            F.count_if("is_first").alias("frequency"),
+            QUANTITY.column,
+            SALES.column,
+        )
+    )
+    history = purchases.withColumnRenamed("sales", "monetary").groupBy("customer_id").agg(*rfm.merged_history())
+    segments = rfm.rfm_segments(rfm.rfm_scores(rfm.rfm_metrics(history)))
     return (
-        purchases.join(segments, "customer_id")
+        purchases.join(segments.select("customer_id", "segment"), "customer_id")
         .groupBy("segment", "category")
         .agg(F.count("*").alias("n_customers"), QUANTITY.column, SALES.column)
         .withColumn("segment_pct", share("sales", within=["segment"]))

@@ -12,7 +12,7 @@ from tallyworks.functions.numbers import or_zero, percent
 from tallyworks.operators import measures
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import CUSTOMERS, ORDERS, PROFIT, QUANTITY, SALES, STORES, Between, Filters
-from tallyworks.operators.sales import sales_fact
+from tallyworks.operators.sales import order_parts, sales_fact
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact, read_tables
 from tallyworks.sources.store import publish
 
@@ -113,19 +113,16 @@ def _overview_panels(fact: DataFrame) -> DataFrame:
     """All four panels from one pass over the lines.
 
     Distinct counts for every panel would multiply each line twelvefold. But an order has one store, month and
-    channel, so there it can be counted by marking one of its products. The panels then follow from a small
-    summary per store. Up to that summary, lines that are partitioned by order stay where they are.
+    channel, so order counts add up along those, and the panels follow from a small summary per store.
     """
-    sums = [F.sum(column).alias(column) for column in ("quantity", "sales", "profit")]
-    facets = ["store_id", "month", "channel", "product_id"]
+    amounts = ("quantity", "sales", "profit")
+    sums = [F.sum(amount).alias(amount) for amount in amounts]
+    of_order = ["store_id", "month", "channel"]
     is_product = F.grouping("product_id") == 0
     n_orders = F.when(is_product, F.count("*")).otherwise(F.count_if("is_first"))
     per_store = (
-        fact.withColumn("month", F.trunc("order_date", "month"))
-        .groupBy("order_id", *facets)
-        .agg(*sums)
-        .withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy("product_id")) == 1)
-        .groupingSets([["store_id", "month", "channel"], ["store_id", "product_id"]], *facets)
+        order_parts(fact.withColumn("month", F.trunc("order_date", "month")), "product_id", of_order, amounts)
+        .groupingSets([of_order, ["store_id", "product_id"]], *of_order, "product_id")
         .agg(is_product.alias("is_product"), n_orders.alias("n_orders"), *sums)
     )
     memberships = """

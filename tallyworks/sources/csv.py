@@ -15,13 +15,19 @@ _NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, na_values: Sequence[str] = MISSING
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    na_values: Sequence[str] = MISSING,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files in which a missing value has several spellings; Spark's own reader takes only one.
 
     Without a schema, one more pass makes each column ``bigint`` or ``double`` if all its values allow it.
+    ``multi_line`` allows line breaks in quoted fields, at the price that each file is read by a single task.
     """
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST").replace(list(na_values), None)
+    raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", multiLine=multi_line)
+    text = raw.replace(list(na_values), None)
     if schema is None:
         types = _narrowest_types(text)
     else:

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, evaluate
-from tallyworks.operators.rfm import purchase_history
-from tallyworks.operators.sales import conform_labels, line_totals, order_totals
+from tallyworks.operators.rfm import merged_history, purchase_history
+from tallyworks.operators.sales import conform_labels, order_totals
 from tallyworks.sources.catalog import read_stream, read_table
 from tallyworks.sources.store import Release
 from tallyworks.streaming.runner import run_stream
-from tallyworks.streaming.windows import stream_sales
+from tallyworks.streaming.windows import EVENT_TIME, with_watermark
 from tallyworks.workspace import materialize
 
 
@@ -24,10 +24,7 @@ def stream_hourly_sales(
     """Keep orders, quantity and sales per clock hour and channel current, however late an order arrives."""
 
     def add_to_hours(orders: DataFrame, release: Release) -> None:
-        key = ["window_start", "channel"]
-        hourly = orders.withColumn("window_start", F.window("ordered_at", "1 hour").start)
-        sums = [F.sum("n_orders").alias("n_orders"), QUANTITY.column, SALES.column]
-        release.accumulate("hourly_sales", evaluate(hourly, key, [ORDERS, QUANTITY, SALES]), key, sums)
+        _add_to_windows(release, "hourly_sales", orders, "1 hour", "channel")
 
     return _count_each_order_once(spark, source, output, files_per_batch, add_to_hours).read("hourly_sales")
 
@@ -39,9 +36,7 @@ def stream_rfm_metrics(
 
     def add_to_customers(orders: DataFrame, release: Release) -> None:
         history = purchase_history(orders.filter("customer_id IS NOT NULL"))
-        combine = [F.max("last_order_date").alias("last_order_date")]
-        combine += [F.sum(total).alias(total) for total in ("frequency", "monetary")]
-        release.accumulate("customer_metrics", history, ["customer_id"], combine)
+        release.accumulate("customer_metrics", history, ["customer_id"], merged_history())
 
     return _count_each_order_once(spark, source, output, files_per_batch, add_to_customers).read("customer_metrics")
 
@@ -53,18 +48,29 @@ def stream_store_sales(
     files_per_batch: int | None = None,
     delay: str = "31 days",
 ) -> DataFrame:
-    """Keep each store's daily sales current, and close a day for good once it is ``delay`` old.
+    """Keep each store's daily sales current, ignoring orders that are over ``delay`` older than the newest.
 
-    This suits figures that must stop changing, such as those behind a monthly close.
+    This suits figures that must stop changing, such as those behind a monthly close. It also means that order
+    ids need to be remembered no longer than that.
     """
-    totals = materialize(line_totals(read_table(spark, source, "cafe_order_details")))
-    orders = read_stream(spark, source, "cafe_orders", files_per_batch).join(totals, "order_id")
-    daily = stream_sales(orders, "ordered_at", "1 day", delay, by=["store_id"])
 
-    def upsert_days(changed: DataFrame, release: Release) -> None:
-        release.upsert("store_sales", changed, ["window_start", "store_id"])
+    def add_to_days(batch: DataFrame, release: Release) -> None:
+        orders = materialize(batch.drop(EVENT_TIME))
+        if "store_sales" in release.tables and orders.isEmpty():
+            return
+        details = BatchKeys(orders.select("order_id")).near(read_table(spark, source, "cafe_order_details"))
+        _add_to_windows(release, "store_sales", order_totals(orders, details), "1 day", "store_id")
 
-    return run_stream(daily, output, upsert_days).read("store_sales")
+    arriving = read_stream(spark, source, "cafe_orders", files_per_batch).select("order_id", "store_id", "ordered_at")
+    first_arrivals = with_watermark(arriving, "ordered_at", delay).dropDuplicates(["order_id", EVENT_TIME])
+    return run_stream(first_arrivals, output, add_to_days).read("store_sales")
+
+
+def _add_to_windows(release: Release, table: str, orders: DataFrame, window: str, by: str) -> None:
+    key = ["window_start", by]
+    windowed = orders.withColumn("window_start", F.window("ordered_at", window).start)
+    sums = [F.sum("n_orders").alias("n_orders"), QUANTITY.column, SALES.column]
+    release.accumulate(table, evaluate(windowed, key, [ORDERS, QUANTITY, SALES]), key, sums)
 
 
 def _count_each_order_once(

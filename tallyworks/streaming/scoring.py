@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.csv_records import parse_records
+from tallyworks.operators.sizing import spread
 from tallyworks.plans.students.inputs import read_prepared
 from tallyworks.plans.students.intake import answer_schema, rejected_lines
 from tallyworks.plans.students.models import Predictor
@@ -32,13 +33,13 @@ def stream_exam_scoring(
             Predictor.train(*read_prepared(spark, source)).save(release)
     predictor = Predictor.load(spark, models or output)
 
-    def score_batch(records: DataFrame, release: Release) -> None:
+    def score_batch(lines: DataFrame, release: Release) -> None:
+        records = parse_records(spread(lines), answer_schema())
         scored = predictor.score(records.filter("status = 'ok'"), ["polynomial"])
         predictions = scored.selectExpr("line_id", "file_name", "status", "polynomial_score AS predicted_score")
         release.append("predictions", predictions)
         release.append("quarantine", rejected_lines(records))
 
-    lines = read_stream(spark, source, "student_csv_lines", files_per_batch)
-    stored = run_stream(parse_records(lines, answer_schema()), output, score_batch)
+    stored = run_stream(read_stream(spark, source, "student_csv_lines", files_per_batch), output, score_batch)
     rejected = stored.read("quarantine").selectExpr("line_id", "file_name", "reason AS status")
     return stored.read("predictions").unionByName(rejected, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""Posting the gold shop's movements to its stock table."""
+"""Stock and sales that follow the gold shop's ledger as movements are booked."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.inventory import stock_totals
 from tallyworks.sources.catalog import read_stream
+from tallyworks.sources.store import Release
 from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.windows import stream_sales
 
 
 def gold_stock_posting(
@@ -18,3 +20,20 @@ def gold_stock_posting(
     """
     totals = stock_totals(read_stream(spark, source, "gold_movements", files_per_batch))
     return run_stream(totals, output, lambda moved, release: release.upsert("stock", moved, ["item_id"])).read("stock")
+
+
+def stream_gold_sales(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    delay: str = "31 days",
+) -> DataFrame:
+    """Keep the shop's daily number, pieces and value of sales current. A day closes once it is ``delay`` old."""
+    ledger = read_stream(spark, source, "gold_movements", files_per_batch).filter("kind = 'sale'")
+    sales = ledger.selectExpr("moved_at", "-bigint(qty) AS quantity", "-(qty * unit_price) AS sales")
+
+    def upsert_days(changed: DataFrame, release: Release) -> None:
+        release.upsert("daily_sales", changed, ["window_start"])
+
+    return run_stream(stream_sales(sales, "moved_at", "1 day", delay), output, upsert_days).read("daily_sales")

@@ -1,4 +1,4 @@
-"""The final table of :mod:`.stock` in DuckDB SQL."""
+"""The final tables of :mod:`.stock` in DuckDB SQL."""
 
 POSTED_STOCK = """
 SELECT item_id, coalesce(sum(qty) FILTER (qty > 0), 0)::BIGINT AS qty_in,
@@ -7,3 +7,10 @@ SELECT item_id, coalesce(sum(qty) FILTER (qty > 0), 0)::BIGINT AS qty_in,
        count(*) AS n_movements, max(moved_at) AS last_moved_at
 FROM gold_movements GROUP BY item_id
 """
+
+# Holds as long as no sale is booked after its day was closed.
+DAILY_GOLD_SALES = """
+SELECT moved_at::DATE::TIMESTAMP AS window_start, count(*) AS n_sales, -sum(qty)::BIGINT AS quantity,
+       -sum(qty::BIGINT * unit_price) AS sales
+FROM gold_movements WHERE kind = 'sale' GROUP BY 1
+"""

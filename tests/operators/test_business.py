@@ -55,7 +55,8 @@ def test_scores_count_the_customers_who_are_strictly_worse(frame, values):
 def test_recency_runs_to_the_given_date(frame):
     day = datetime.date(2025, 5, 1)
     fact = frame("customer_id int, order_id int, order_date date, sales int", [(1, 1, day, 5), (1, 1, day, 2)])
-    assert_rows(rfm.rfm_metrics(fact, as_of=datetime.date(2025, 5, 31)), [(1, 30, 1, Decimal(7))])
+    metrics = rfm.rfm_metrics(rfm.purchase_history(fact), as_of=datetime.date(2025, 5, 31))
+    assert_rows(metrics, [(1, 30, 1, Decimal(7))])
 
 
 def test_idle_months_count_as_zero(frame):

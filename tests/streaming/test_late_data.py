@@ -6,6 +6,7 @@ import pytest
 from tallyworks.sources.store import publish
 from tallyworks.streaming.app import stream_abandoned_carts
 from tallyworks.streaming.orders import stream_store_sales
+from tallyworks.streaming.stock import stream_gold_sales
 from tests.support.compare import assert_rows
 from tests.support.tables import add_file
 
@@ -43,3 +44,14 @@ def test_a_closed_day_no_longer_changes(spark, tmp_path):
     sales_after((0, 0), (1, 10))
     days = sales_after((2, 0), (3, 9), (1, 10)).select("window_start", "n_orders")
     assert_rows(days, [(after(days=0), 1), (after(days=9), 1), (after(days=10), 1)])
+
+
+def test_a_late_booking_counts_only_while_its_day_is_open(spark, tmp_path):
+    def sales_after(*days):
+        rows = [(0, 1, "sale", -2, None, after(days=day), MIDNIGHT, None) for day in days]
+        add_file(tmp_path, "gold_movements", rows)
+        return stream_gold_sales(spark, str(tmp_path), tmp_path / "sales", delay="3 days")
+
+    sales_after(0, 8, 10)
+    days = sales_after(0, 8).select("window_start", "quantity")
+    assert_rows(days, [(after(days=0), 2), (after(days=8), 4), (after(days=10), 2)])
