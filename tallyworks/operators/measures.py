@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,8 +28,7 @@ class Measure:
         return F.expr(self.aggregate).alias(self.name)
 
 
-@dataclass(frozen=True)
-class Between:
+class Between(TypedDict):
     """A filter on a range, both ends included."""
 
     low: Any
@@ -59,8 +58,8 @@ def apply_filters(df: DataFrame, filters: Filters) -> DataFrame:
     """Keep the rows that have one of the listed values, or one in the range, in every filtered column."""
     for name, allowed in filters.items():
         column = F.col(name)
-        is_range = isinstance(allowed, Between)
-        df = df.filter(column.between(allowed.low, allowed.high) if is_range else column.isin(list(allowed)))
+        is_range = isinstance(allowed, Mapping)
+        df = df.filter(column.between(allowed["low"], allowed["high"]) if is_range else column.isin(list(allowed)))
     return df
 
 

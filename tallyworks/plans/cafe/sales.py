@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +19,7 @@ TREE_LEVELS = ("store_name", "gender", "payment_method", "category", "product_na
 CHANNEL_HEADINGS = {"Delivery": "delivery", "In-store": "in_store", "Take-away": "take_away"}
 DELIVERED_TEA = "category = 'Tea' AND channel = 'Delivery'"
 AUTUMN_TOP_TIERS_TO_GO = {
-    "order_date": Between(datetime.date(2025, 8, 1), datetime.date(2025, 10, 31)),
+    "order_date": Between(low="2025-08-01", high="2025-10-31"),
     "channel": ("Delivery", "Take-away"),
     "tier": ("Gold", "Platinum"),
 }
