@@ -31,6 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -1,14 +1,18 @@
-"""CSV files with a header row."""
+"""CSV files with a header row, as spreadsheets and other systems export them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.csv import MISSING
+from tallyworks.functions.labels import clean_label
+from tallyworks.operators.ordering import row_numbers
+from tallyworks.sources.catalog import SchemaError
 
 _WHOLE_NUMBER = r"\A *[-+]?[0-9]{1,18} *\z"
 _NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
@@ -26,8 +30,7 @@ def read_csv(
     Without a schema, one more pass makes each column ``bigint`` or ``double`` if all its values allow it.
     ``multi_line`` allows line breaks in quoted fields, at the price that each file is read by a single task.
     """
-    raw = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", multiLine=multi_line)
-    text = raw.replace(list(na_values), None)
+    text = _read_as_text(spark, path, na_values, multi_line)
     if schema is None:
         types = _narrowest_types(text)
     else:
@@ -36,6 +39,52 @@ def read_csv(
     return text.select(*(F.col(f"`{name}`").cast(data_type) for name, data_type in types.items()))
 
 
+def load_tables(
+    spark: SparkSession, folder: str, schemas: Mapping[str, str], multi_line: bool = False
+) -> dict[str, DataFrame]:
+    """Read ``<name>.csv`` for each named schema, and conform it: rename, trim and cast.
+
+    Headings match whatever their case and separators, so ``Store Name`` and ``StoreName`` give ``store_name``.
+    """
+    tables = {}
+    for name, schema in schemas.items():
+        text = _read_as_text(spark, f"{folder}/{name}.csv", MISSING, multi_line)
+        headings = {_plain(heading): f"`{heading}`" for heading in text.columns}
+        fields = StructType.fromDDL(schema)
+        absent = [column for column in fields.names if _plain(column) not in headings]
+        if absent:
+            raise SchemaError(f"{name}.csv has no heading for {', '.join(absent)}")
+        columns = (clean_label(headings[_plain(field.name)]).cast(field.dataType) for field in fields)
+        tables[name] = text.select(*columns).toDF(*fields.names)
+    return tables
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Uploaded files line by line, in the shape of ``student_csv_lines``, so that even damaged lines are kept.
+
+    ``line_id`` is a hash of the file and the line's number, so it stays the same as files are added.
+    """
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_name",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
+        "value AS raw_line",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+    )
+    return row_numbers(lines, ["block", "place"], by=["file_name"]).selectExpr(
+        "xxhash64(file_name, row_no) AS line_id", "file_name", "int(row_no) AS line_no", "received_at", "raw_line"
+    )
+
+
+def _read_as_text(spark: SparkSession, path: str, na_values: Sequence[str], multi_line: bool) -> DataFrame:
+    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", multiLine=multi_line)
+    return text.replace(list(na_values), None)
+
+
+def _plain(name: str) -> str:
+    return re.sub(r"[\W_]", "", name).lower()
+
+
 def _narrowest_types(text: DataFrame) -> dict[str, str]:
     """Values are judged by their spelling. A failed ``try_cast`` costs an exception, a hundred times as much."""
     cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).dropna()

@@ -4,20 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.session import session_settings
+from tallyworks.session import runs_on_one_machine, session_settings, task_slots
 from tallyworks.sources.files import Folder
 from tallyworks.sources.store import Release, latest_release, publish
 from tallyworks.workspace import output_location
 
-# Unless the session says otherwise, state lives on the executors' disks and is checkpointed as a change log.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[DataFrame, Release], None]) -> Release:
@@ -42,10 +36,22 @@ def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[Dat
             release.state["batch"] = number
 
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(availableNow=True)
-    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}):
+    with session_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
     return latest_release(spark, output)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Unless the session says otherwise, state lives on the executors' disks and is saved as a log of changes."""
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if runs_on_one_machine(spark):
+        # Spark never merges partitions of state, and its default of 200 is far too many for one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(task_slots(spark))
+    return {name: spark.conf.get(name, value) for name, value in defaults.items()}

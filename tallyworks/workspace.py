@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import runs_on_one_machine
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not runs_on_one_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tallyworks-")
     if not in_use:

@@ -40,7 +40,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     # A zone with daylight saving time shows up any job that treats wall-clock times as instants.
     settings = {"spark.sql.shuffle.partitions": "4", "spark.sql.session.timeZone": "America/St_Johns"}
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -1,11 +1,12 @@
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 
 from tallyworks import workspace
 from tallyworks.session import session_settings
-from tallyworks.sources.catalog import SchemaError, read_checked_table
-from tallyworks.sources.csv import read_csv
+from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_checked_table
+from tallyworks.sources.csv import load_tables, read_csv, read_lines
 from tests.support.compare import assert_rows
 
 CSV = 'whole,real,the text,empty\n1,6.5,"a, ""b""",NA\nN/A,2,85%,\n-3,null,None,""\n'
@@ -23,6 +24,27 @@ def test_a_csv_schema_picks_columns_by_name(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), "real string, whole int"), [("6.5", 1), ("2", None), (None, -3)])
 
 
+def test_exported_tables_are_renamed_trimmed_and_cast(spark, tmp_path):
+    (tmp_path / "cafe_products.csv").write_text("Unit Cost,Extra,ProductID,Product_Name\n 1.5,x,1, Sen \nNA,x,2, \n")
+    tables = load_tables(spark, str(tmp_path), {"cafe_products": SCHEMAS["cafe_products"]})
+    assert_rows(tables["cafe_products"], [(1, "Sen", Decimal("1.50")), (2, None, None)])
+    with pytest.raises(SchemaError, match="no heading for store_id, store_name, city"):
+        load_tables(spark, str(tmp_path), {"cafe_products": SCHEMAS["cafe_stores"]})
+
+
+def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path, as_if_large):
+    files = {"long.csv": [f"{-n},x" for n in range(300)], "short.csv": ["a,b", "", '"cut']}
+    (tmp_path / "uploads").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "uploads" / name).write_text("\r\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        read_lines(spark, str(tmp_path / "uploads")).write.parquet(str(tmp_path / "student_csv_lines.parquet"))
+
+    landed = read_checked_table(spark, str(tmp_path), "student_csv_lines")
+    expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    assert_rows(landed.selectExpr("substring_index(file_name, '/', -1)", "line_no", "raw_line"), expected)
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT '1' AS store_id, 'Lake' AS store_name").write.parquet(str(tmp_path / "cafe_stores.parquet"))
     faults = "store_id should be bigint but is string; city should be string but is missing"
