@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -17,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.blocks import Blocks, to_block, vector
-from tallyworks.operators.regression.moments import Moments, grouped_moments
+from tallyworks.operators.regression.moments import Moments, grouped_moments, pooled
 from tallyworks.operators.regression.terms import count_terms, expand
 
 # The moments of this many terms take 128 MB in every task.
@@ -61,7 +59,8 @@ def term_moments(
 ) -> dict[int, Moments]:
     """The moments of the features' terms followed by the labels, per ``group`` from 0 to ``groups - 1``.
 
-    Terms exist only inside the tasks, one batch at a time. They are never stored or shuffled.
+    Terms exist only inside the tasks, one batch at a time. They are never stored or shuffled. It takes one
+    pass, and a more exact second one only if the first shows that it is needed.
     """
     width, n_terms = len(features), count_terms(len(features), degree)
     if n_terms > MAX_MOMENT_TERMS:
@@ -71,7 +70,11 @@ def term_moments(
         return np.vstack([expand(block[:width], degree), block[width:]])
 
     blocks = Blocks.of(df, [*features, *labels, *([group] if groups > 1 else [])])
-    return grouped_moments(blocks.spread() if degree > 1 else blocks, variables, n_terms + len(labels), groups)
+    job = (blocks.spread() if degree > 1 else blocks, variables, n_terms + len(labels), groups)
+    moments = grouped_moments(*job)
+    if moments and solvers.is_ill_conditioned(pooled(moments.values()).select(range(n_terms))):
+        return grouped_moments(*job, as_root=True)
+    return moments
 
 
 class Design:
@@ -85,7 +88,7 @@ class Design:
         self.folds = list(term_moments(df, features, [label], degree, "fold", folds).values())
         if not self.folds:
             raise ValueError("There are no complete rows to fit a model to")
-        self.total = functools.reduce(operator.add, self.folds)
+        self.total = pooled(self.folds)
 
     def moments(self, degree: int = 1) -> Moments:
         return self.total.select(range(count_terms(len(self.features), degree)))
@@ -94,7 +97,7 @@ class Design:
         """For each fold that has rows, the linear moments of all other folds and its own."""
         folds = [fold.select(range(len(self.features))) for fold in self.folds]
         others = (folds[:i] + folds[i + 1 :] for i in range(len(folds)))
-        return [(functools.reduce(operator.add, rest), fold) for rest, fold in zip(others, folds) if rest]
+        return [(pooled(rest), fold) for rest, fold in zip(others, folds) if rest]
 
     def ols(self, degree: int = 1) -> LinearModel:
         return LinearModel.least_squares(self.moments(degree), self.features, degree)

@@ -1,9 +1,15 @@
-"""Count, means and centred cross-products: all that least squares needs to know about the rows."""
+"""Count, means and centred cross-products: all that least squares needs to know about the rows.
+
+Cross-products are fast, but square the condition number. Where that would cost too many digits, tasks
+return a square root of them instead, from a QR decomposition of their rows. That is several times slower.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -17,19 +23,25 @@ _Partial = tuple[int, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Moments:
-    """Moments of some variables. Where they describe a regression, the last variable is the label."""
+    """Moments of some variables. Where they describe a regression, the last variable is the label.
+
+    ``matrix`` holds the centred cross-products, or if ``is_root``, an ``R`` such that they are ``R.T @ R``.
+    """
 
     n: int
     mean: np.ndarray
-    scatter: np.ndarray
-
-    def __add__(self, other: Moments) -> Moments:
-        return Moments(*_pool((self.n, self.mean, self.scatter), (other.n, other.mean, other.scatter)))
+    matrix: np.ndarray
+    is_root: bool
 
     def select(self, inputs: Sequence[int], label: int = -1) -> Moments:
         """The moments for regressing one of the variables on some others."""
         kept = [*inputs, label]
-        return Moments(self.n, self.mean[kept], self.scatter[np.ix_(kept, kept)])
+        columns = self.matrix[:, kept]
+        return replace(self, mean=self.mean[kept], matrix=columns if self.is_root else columns[kept])
+
+    @cached_property
+    def scatter(self) -> np.ndarray:
+        return self.matrix.T @ self.matrix if self.is_root else self.matrix
 
     @property
     def varies(self) -> np.ndarray:
@@ -42,7 +54,8 @@ class Moments:
     def mse(self, intercept: float, slopes: Sequence[float]) -> float:
         """The mean squared error of a linear model on these rows, without another pass over them."""
         residual = np.append(np.negative(slopes), 1.0)
-        variance = max(residual @ self.scatter @ residual / self.n, 0.0)
+        image = self.matrix @ residual
+        variance = max(image @ (image if self.is_root else residual) / self.n, 0.0)
         return float(variance + (residual @ self.mean - intercept) ** 2)
 
     def r2(self, intercept: float, slopes: Sequence[float]) -> float | None:
@@ -50,8 +63,17 @@ class Moments:
         return float(1 - self.n * self.mse(intercept, slopes) / self.scatter[-1, -1]) if self.varies[-1] else None
 
 
+def pooled(groups: Iterable[Moments]) -> Moments:
+    """The moments of the rows of all the groups together."""
+    first, *others = groups
+    total = (first.n, first.mean, first.matrix)
+    for other in others:
+        total = _pool(total, (other.n, other.mean, other.matrix), first.is_root)
+    return Moments(*total, first.is_root)
+
+
 def grouped_moments(
-    blocks: Blocks, variables: Callable[[np.ndarray], np.ndarray], size: int, groups: int = 1
+    blocks: Blocks, variables: Callable[[np.ndarray], np.ndarray], size: int, groups: int = 1, as_root: bool = False
 ) -> dict[int, Moments]:
     """The moments of ``size`` variables, which tasks compute from each block, for the groups that have rows.
 
@@ -60,24 +82,29 @@ def grouped_moments(
 
     def summarise(block: np.ndarray) -> dict[int, _Partial]:
         if groups == 1:
-            return {0: _centre(variables(block))}
-        return {int(g): _centre(variables(block[:-1, block[-1] == g])) for g in np.unique(block[-1])}
+            return {0: _centre(variables(block), as_root)}
+        return {int(g): _centre(variables(block[:-1, block[-1] == g]), as_root) for g in np.unique(block[-1])}
 
     def merge(a: dict[int, _Partial], b: dict[int, _Partial]) -> dict[int, _Partial]:
-        return a | b | {group: _pool(a[group], b[group]) for group in a.keys() & b.keys()}
+        return a | b | {group: _pool(a[group], b[group], as_root) for group in a.keys() & b.keys()}
 
     partials = blocks.reduce(summarise, merge, groups * size**2) or {}
-    return {group: Moments(*partials[group]) for group in sorted(partials)}
+    return {group: Moments(*partials[group], as_root) for group in sorted(partials)}
 
 
-def _centre(block: np.ndarray) -> _Partial:
+def _centre(block: np.ndarray, as_root: bool) -> _Partial:
     mean = block.mean(axis=1)
     centred = block - mean[:, None]
-    return block.shape[1], mean, centred @ centred.T
+    return block.shape[1], mean, np.linalg.qr(centred.T, mode="r") if as_root else centred @ centred.T
 
 
-def _pool(a: _Partial, b: _Partial) -> _Partial:
+def _pool(a: _Partial, b: _Partial, as_root: bool) -> _Partial:
     """The pairwise update of Chan, Golub and LeVeque (1979), which stays accurate when means are large."""
-    (n_a, mean_a, scatter_a), (n_b, mean_b, scatter_b) = a, b
+    (n_a, mean_a, matrix_a), (n_b, mean_b, matrix_b) = a, b
     n, gap = n_a + n_b, mean_b - mean_a
-    return n, mean_a + gap * (n_b / n), scatter_a + scatter_b + np.outer(gap, gap * (n_a * n_b / n))
+    between = gap * math.sqrt(n_a * n_b / n)
+    if as_root:
+        matrix = np.linalg.qr(np.vstack([matrix_a, matrix_b, between]), mode="r")
+    else:
+        matrix = matrix_a + matrix_b + np.outer(between, between)
+    return n, mean_a + gap * (n_b / n), matrix

@@ -12,8 +12,12 @@ from tallyworks.operators.regression.moments import Moments
 
 log = logging.getLogger(__name__)
 
-# Eigenvalues of the features' correlation matrix below this fraction of the largest mark exact dependence.
-_RANK_TOLERANCE = 1e-13
+# The features are exactly dependent in the directions where their spread is below this fraction of the largest,
+# as judged from cross-products and from their root.
+_RANK_TOLERANCE = 3e-7
+_ROOT_RANK_TOLERANCE = 1e-12
+# In a direction with less than this fraction, cross-products give slopes to fewer than eight digits.
+_WEAK_DIRECTION = 1e-4
 # Coordinate descent stops once no step moves the predictions by more than this fraction of the label's spread.
 _LASSO_TOLERANCE = 1e-12
 _LASSO_MAX_SWEEPS = 100_000
@@ -33,18 +37,19 @@ class LeastSquares(NamedTuple):
 def least_squares(moments: Moments) -> LeastSquares:
     """Minimise the squared error.
 
-    Dependence is judged on the correlation matrix, so that a feature's unit cannot make it look redundant.
+    Dependence is judged on standardised features, so that a feature's unit cannot make it look redundant.
     The norm is then minimised in the features' own units.
     """
-    varies = moments.varies[:-1]
-    spread = np.where(varies, np.sqrt(np.diag(moments.scatter)[:-1]), 1.0)
-    unit = varies / spread
-    strengths, directions = np.linalg.eigh(moments.scatter[:-1, :-1] * np.outer(unit, unit))
-    real = strengths > _RANK_TOLERANCE * strengths.max(initial=0)
-    along = directions[:, real].T @ (unit * moments.scatter[:-1, -1]) / strengths[real]
-    slopes = directions[:, real] @ along / spread
-    idle = np.linalg.qr(directions[:, ~real] / spread[:, None]).Q
-    return LeastSquares((slopes - idle @ (idle.T @ slopes)) * varies, idle)
+    units, spreads, directions, label_parts = _principal_directions(moments)
+    real, idle = np.hsplit(directions / units[:, None], [len(spreads)])
+    slopes, idle = real @ (label_parts / spreads), np.linalg.qr(idle).Q
+    return LeastSquares((slopes - idle @ (idle.T @ slopes)) * moments.varies[:-1], idle)
+
+
+def is_ill_conditioned(moments: Moments) -> bool:
+    """Whether some features are nearly but not exactly dependent, as the powers of a far outlier are."""
+    _, spreads, _, _ = _principal_directions(moments)
+    return bool(len(spreads) and spreads[-1] < _WEAK_DIRECTION * spreads[0])
 
 
 def ridge_inverse(moments: Moments, alpha: float) -> np.ndarray:
@@ -84,3 +89,22 @@ def lasso_path(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
     else:
         log.warning("Lasso did not settle in %d sweeps; the features are nearly collinear", _LASSO_MAX_SWEEPS)
     return slopes.T
+
+
+def _principal_directions(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The singular value decomposition of the centred features, each divided by its unit.
+
+    Gives the units, the spreads that are not zero from the largest down, all directions in that order, and
+    how far the label reaches along each direction that has a spread.
+    """
+    varies = moments.varies[:-1]
+    units = np.where(varies, np.sqrt(np.diag(moments.scatter)[:-1]), 1.0)
+    scale = varies / units
+    if moments.is_root:
+        left, spreads, right = np.linalg.svd(moments.matrix[:, :-1] * scale)
+        rank = np.count_nonzero(spreads > _ROOT_RANK_TOLERANCE * spreads.max(initial=0))
+        return units, spreads[:rank], right.T, left[:, :rank].T @ moments.matrix[:, -1]
+    squares, directions = np.linalg.eigh(moments.scatter[:-1, :-1] * np.outer(scale, scale))
+    spreads, directions = np.sqrt(squares.clip(0))[::-1], directions[:, ::-1]
+    spreads = spreads[spreads > _RANK_TOLERANCE * spreads.max(initial=0)]
+    return units, spreads, directions, directions[:, : len(spreads)].T @ (scale * moments.scatter[:-1, -1]) / spreads

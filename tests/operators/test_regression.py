@@ -113,3 +113,20 @@ def test_running_out_of_passes_is_reported(rows_of, caplog):
     model = fit_wide_polynomial(rows_of(*sample(100)), FEATURES, "y", 4, max_passes=2)
     assert (model.passes, model.converged) == (2, False)
     assert "still improved" in caplog.text
+
+
+@pytest.mark.parametrize("degree, typo", [(2, 1e7), (5, 100)])
+def test_one_mistyped_value_does_not_spoil_the_fit_of_the_other_rows(rows_of, degree, typo):
+    x, y = sample(2000)
+    x[0, 0] = typo
+    x[:, 0] = (x[:, 0] - x[:, 0].mean()) / x[:, 0].std()
+    terms = monomials(x, degree)
+    terms /= np.maximum(terms.std(axis=0), 1e-300)
+    rows = rows_of(x, y).selectExpr("*", "pmod(hash(b), 3) AS fold")
+
+    design = Design(rows, FEATURES, "y", degree, folds=3)
+    model = design.ols(degree)
+
+    expected = errors(least_squares(terms, y), terms, y)
+    assert y - model.predict_block(x.T) == pytest.approx(expected, abs=1e-5)
+    assert design.total.mse(model.intercept, model.slopes) == pytest.approx(np.mean(expected**2), rel=1e-7)
