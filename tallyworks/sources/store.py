@@ -31,8 +31,8 @@ from tallyworks.workspace import materialize, output_location
 
 log = logging.getLogger(__name__)
 
-# An upsert writes only the changed rows; after this many the table is rewritten as one folder.
-MAX_UPSERT_FOLDERS = 16
+# Appends and upserts write only their own rows. Once this many such folders have piled up, they are merged.
+FOLDERS_PER_MERGE = 16
 
 _WRITTEN_IN = "_release_no"
 
@@ -70,14 +70,25 @@ class Release:
         return self._add_folder(name, df, keep=[], partition_by=partition_by, file_format=file_format)
 
     def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the table, and return just those rows as stored."""
-        return self._add_folder(name, df, keep=self._folders(name))
+        """Add rows to the table, and return just those rows as stored.
+
+        Folders are merged the way a counter carries its digits, so a row is rewritten only a few times ever.
+        """
+        appends = self.tables.get(name, {}).get("appends", 0) + 1
+        added = self._add_folder(name, df, keep=self._folders(name))
+        carries = appends
+        while carries % FOLDERS_PER_MERGE == 0:
+            older, newest = self._folders(name)[:-FOLDERS_PER_MERGE], self._folders(name)[-FOLDERS_PER_MERGE:]
+            self._add_folder(name, self._scan(self.tables[name], newest), keep=older)
+            carries //= FOLDERS_PER_MERGE
+        self.tables[name]["appends"] = appends
+        return added
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by key. ``df`` holds one row per key; a release upserts a table once."""
         keep = self._folders(name)
         self._add_folder(name, df, keep=keep, key=key)
-        if len(keep) >= MAX_UPSERT_FOLDERS:
+        if len(keep) >= FOLDERS_PER_MERGE:
             self._add_folder(name, self.read(name), keep=[], key=key)
 
     def accumulate(self, name: str, df: DataFrame, key: Sequence[str], combine: Sequence[Column]) -> None:

@@ -37,7 +37,7 @@ def test_the_second_of_two_simultaneous_jobs_fails(spark, tmp_path):
 
 
 def test_upserts_keep_each_keys_last_row_through_compaction(spark, frame, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     expected = {}
     for changes in ({1: "a", None: "b"}, {1: None, 2: "c"}, {None: "d"}, {}, {2: "e"}):
         with publish(spark, tmp_path) as release:
@@ -47,6 +47,15 @@ def test_upserts_keep_each_keys_last_row_through_compaction(spark, frame, tmp_pa
         assert len(release.tables["table"]["folders"]) <= 2
 
 
+def test_appended_folders_are_merged_without_losing_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    for number, folders in enumerate((1, 1, 2, 1, 2)):
+        with publish(spark, tmp_path) as release:
+            assert_rows(release.append("log", spark.range(number, number + 1)), [(number,)])
+        assert len(release.tables["log"]["folders"]) == folders
+    assert_rows(latest_release(spark, tmp_path).read("log"), spark.range(5).collect())
+
+
 def test_reading_what_was_never_published(spark, tmp_path):
     with pytest.raises(LookupError, match="numbers"):
         latest_release(spark, tmp_path).read("numbers")
