@@ -58,7 +58,5 @@ def distinct_sketch(value: Column) -> Column:
 
 def nan_as_null(df: DataFrame, column: str) -> Column:
     """The column with NaN read as missing, the way files written by dataframe libraries mean it."""
-    data_type = df.schema[column].dataType
-    if isinstance(data_type, (DoubleType, FloatType)):
-        return F.nanvl(column, F.lit(None).cast(data_type))
-    return F.col(column)
+    is_floating = isinstance(df.schema[column].dataType, (DoubleType, FloatType))
+    return F.expr(f"IF(isnan(`{column}`), NULL, `{column}`)" if is_floating else f"`{column}`")

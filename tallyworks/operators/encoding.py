@@ -110,7 +110,7 @@ class OneHotEncoder:
     def indicators(self) -> Column:
         """All indicators as one array. Unlike column names, its places keep ``Low`` and ``low`` apart."""
         tests = [F.equal_null(column, F.lit(level)) for column, levels in self.levels.items() for level in levels]
-        return F.array(*(test.cast("int") for test in tests)).cast("array<int>")
+        return F.array(*tests).cast("array<int>")
 
     def active(self) -> Column:
         """The names of the indicators that are 1."""

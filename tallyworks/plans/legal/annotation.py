@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.functions.html import body_text
 from tallyworks.operators.entities import Gazetteer, bio_tags, entity_spans, find_entities
 from tallyworks.operators.sizing import spread
 from tallyworks.operators.snapshots import latest_per_key
@@ -61,7 +62,8 @@ def current_pages(pages: DataFrame) -> DataFrame:
 
 
 def clean_documents(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
-    return normalize_text(html_to_text(spread(pages)).drop("title"), "body_text", keep_empty=keep_empty)
+    texts = spread(pages).withColumn("text", body_text("html")).drop("html")
+    return normalize_text(texts, "text", keep_empty=keep_empty)
 
 
 def read_gazetteer(spark: SparkSession, source: str) -> Gazetteer:
