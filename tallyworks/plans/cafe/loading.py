@@ -44,6 +44,7 @@ def retail_tables_load(spark: SparkSession, source: str, output: str | None = No
 
     Order lines without a quantity, a price or a known order go to ``rejected_lines`` with the reason. Every
     stored row says how often it was read (``n_copies``) and whether its labels changed (``was_cleaned``).
+    Rows that share a key without being exact copies stop the job.
     """
     reads = (partial(read_checked_table, spark, source, table) for table in KEYS)
     raw = dict(zip(KEYS, concurrently(spark, *reads)))
@@ -93,7 +94,7 @@ def sales_incremental_refresh(
 
 
 def _load_table(release: Release, table: str, raw: dict[str, DataFrame]) -> None:
-    rows = _distinct_conformed(raw[table], KEYS[table])
+    rows = _distinct_conformed(raw[table])
     if table == "cafe_order_details":
         rows = materialize(_with_reject_reason(rows, raw))
         release.write("rejected_lines", rows.filter("reject_reason IS NOT NULL"))
@@ -101,9 +102,8 @@ def _load_table(release: Release, table: str, raw: dict[str, DataFrame]) -> None
     require_unique(release.write(table, rows), [KEYS[table]], table)
 
 
-def _distinct_conformed(raw: DataFrame, key: str) -> DataFrame:
-    values = [F.first(column).alias(column) for column in raw.columns if column != key]
-    rows = raw.groupBy(key).agg(*values, F.count("*").alias("n_copies"))
+def _distinct_conformed(raw: DataFrame) -> DataFrame:
+    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("n_copies"))
     labels = [name for name, kind in raw.dtypes if kind == "string"]
     was_cleaned = F.array(*labels) != F.array(*map(clean_label, labels))
     return conform_labels(rows.withColumn("was_cleaned", was_cleaned))

@@ -66,7 +66,8 @@ def read_checked_table(spark: SparkSession, source: str, name: str) -> DataFrame
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream with its declared schema, the oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark silently skips a file that arrives with a date over a week before the newest file's.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if a pattern names it; the braces make a pattern of the exact name.

@@ -9,7 +9,7 @@ from tallyworks.operators.carts import GRACE_PERIOD, SLOT_KEY, carts, checkout_s
 from tallyworks.operators.funnel import step_progress
 from tallyworks.sources.catalog import read_stream
 from tallyworks.sources.store import Release
-from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.runner import advance_clock, run_stream
 from tallyworks.workspace import materialize
 
 
@@ -42,9 +42,7 @@ def stream_abandoned_carts(
 
 
 def _update_carts(events: DataFrame, release: Release) -> None:
-    before = F.lit(release.state.get("newest_event")).cast("timestamp_ntz")
-    release.state["newest_event"] = events.agg(F.greatest(F.max("event_ts"), before).cast("string")).first()[0]
-    now = F.lit(release.state["newest_event"]).cast("timestamp_ntz")
+    before, now = advance_clock(release, events, "event_ts")
 
     new_checkouts = checkout_slots(events)
     release.accumulate("checkout_slots", new_checkouts, SLOT_KEY, deciding_checkouts())

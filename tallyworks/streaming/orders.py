@@ -13,8 +13,7 @@ from tallyworks.operators.rfm import merged_history, purchase_history
 from tallyworks.operators.sales import conform_labels, order_totals
 from tallyworks.sources.catalog import read_stream, read_table
 from tallyworks.sources.store import Release
-from tallyworks.streaming.runner import run_stream
-from tallyworks.streaming.windows import EVENT_TIME, with_watermark
+from tallyworks.streaming.runner import advance_clock, run_stream
 from tallyworks.workspace import materialize
 
 
@@ -48,22 +47,21 @@ def stream_store_sales(
     files_per_batch: int | None = None,
     delay: str = "31 days",
 ) -> DataFrame:
-    """Keep each store's daily sales current, ignoring orders that are over ``delay`` older than the newest.
+    """Keep each store's daily sales current, until a day closes ``delay`` after its end.
 
-    This suits figures that must stop changing, such as those behind a monthly close. It also means that order
-    ids need to be remembered no longer than that.
+    This suits figures that must stop changing, such as those behind a monthly close. Time is that of the newest
+    order of earlier batches. Orders for a closed day go to the table ``late_orders``.
     """
 
-    def add_to_days(batch: DataFrame, release: Release) -> None:
-        orders = materialize(batch.drop(EVENT_TIME))
-        if "store_sales" in release.tables and orders.isEmpty():
-            return
-        details = BatchKeys(orders.select("order_id")).near(read_table(spark, source, "cafe_order_details"))
-        _add_to_windows(release, "store_sales", order_totals(orders, details), "1 day", "store_id")
+    def add_to_open_days(orders: DataFrame, release: Release) -> None:
+        orders = materialize(orders)
+        before, _ = advance_clock(release, orders, "ordered_at")
+        closes_at = F.expr(f"CAST(order_date + 1 AS TIMESTAMP_NTZ) + INTERVAL '{delay}'")
+        is_late = F.coalesce(closes_at <= before, F.lit(False))
+        release.append("late_orders", orders.filter(is_late))
+        _add_to_windows(release, "store_sales", orders.filter(~is_late), "1 day", "store_id")
 
-    arriving = read_stream(spark, source, "cafe_orders", files_per_batch).select("order_id", "store_id", "ordered_at")
-    first_arrivals = with_watermark(arriving, "ordered_at", delay).dropDuplicates(["order_id", EVENT_TIME])
-    return run_stream(first_arrivals, output, add_to_days).read("store_sales")
+    return _count_each_order_once(spark, source, output, files_per_batch, add_to_open_days).read("store_sales")
 
 
 def _add_to_windows(release: Release, table: str, orders: DataFrame, window: str, by: str) -> None:
@@ -88,7 +86,7 @@ def _count_each_order_once(
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
         ids = BatchKeys(batch.select("order_id"))
-        orders = conform_labels(batch.select("order_id", "customer_id", "ordered_at", "channel").distinct())
+        orders = conform_labels(batch.select("order_id", "customer_id", "store_id", "ordered_at", "channel").distinct())
         if "counted_orders" in release.tables:
             orders = orders.join(ids.near(release.read("counted_orders")), "order_id", "left_anti")
         details = ids.near(read_table(release.spark, source, "cafe_order_details"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.session import runs_on_one_machine, session_settings, task_slots
 from tallyworks.sources.files import Folder
@@ -45,6 +46,13 @@ def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[Dat
     return latest_release(spark, output)
 
 
+def advance_clock(release: Release, batch: DataFrame, time: str) -> tuple[Column, Column]:
+    """The newest wall-clock time that the stream had seen before this batch, and has seen with it; null if none."""
+    before = F.lit(release.state.get("clock")).cast("timestamp_ntz")
+    release.state["clock"] = batch.agg(F.greatest(F.max(time), before).cast("string")).first()[0]
+    return before, F.lit(release.state["clock"]).cast("timestamp_ntz")
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Unless the session says otherwise, state lives on the executors' disks and is saved as a log of changes."""
     defaults = {

@@ -1,4 +1,4 @@
-"""Event time for streams whose state a watermark keeps bounded."""
+"""Sales per window of event time, with state that a watermark keeps bounded."""
 
 from __future__ import annotations
 
@@ -9,26 +9,21 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.measures import QUANTITY, SALES
 
-EVENT_TIME = "event_time"
-
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def with_watermark(stream: DataFrame, ts: str, delay: str) -> DataFrame:
-    """Add ``EVENT_TIME`` for a wall-clock column. Rows more than ``delay`` behind the newest may be dropped.
+def stream_sales(sales: DataFrame, ts: str, window: str, delay: str, by: Sequence[str] = ()) -> DataFrame:
+    """The number, quantity and value of sales per tumbling window of the wall-clock time ``ts``.
 
-    A watermark needs an instant. Counting from the epoch, unlike a cast, doesn't involve the session's zone.
+    A window closes once a sale is ``delay`` past its end. Sales that arrive for it after that may be left out.
     """
+    # A watermark needs an instant. Counting from the epoch, unlike a cast, doesn't involve the session's zone.
     instant = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`))")
-    return stream.withColumn(EVENT_TIME, instant).withWatermark(EVENT_TIME, delay)
-
-
-def stream_sales(sales: DataFrame, ts: str, window: str, delay: str, by: Sequence[str] = ()) -> DataFrame:
-    """The number, quantity and value of sales per tumbling window. A window closes ``delay`` after its end."""
     window_start = F.expr(f"{_EPOCH} + unix_micros(window.start) * INTERVAL 1 MICROSECOND AS window_start")
     return (
-        with_watermark(sales, ts, delay)
-        .groupBy(F.window(EVENT_TIME, window), *by)
+        sales.withColumn("_instant", instant)
+        .withWatermark("_instant", delay)
+        .groupBy(F.window("_instant", window), *by)
         .agg(F.count("*").alias("n_sales"), QUANTITY.column, SALES.column)
         .select(window_start, *by, "n_sales", "quantity", "sales")
     )

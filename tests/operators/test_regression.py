@@ -109,6 +109,12 @@ def test_iteration_reaches_the_exact_fit_on_held_out_rows(rows_of, degree):
     assert model.predict_block(held_out.T) == pytest.approx(intercept + monomials(held_out, degree) @ slopes, abs=1e-3)
 
 
+def test_iteration_with_more_terms_than_rows_fits_them_exactly(rows_of):
+    x, y = sample(30)
+    model = fit_wide_polynomial(rows_of(x, y), FEATURES, "y", 5, tolerance=1e-12)
+    assert model.predict_block(x.T) == pytest.approx(y, abs=1e-3)
+
+
 def test_running_out_of_passes_is_reported(rows_of, caplog):
     model = fit_wide_polynomial(rows_of(*sample(100)), FEATURES, "y", 4, max_passes=2)
     assert (model.passes, model.converged) == (2, False)

@@ -60,11 +60,12 @@ def test_loading_conforms_labels_and_gives_each_rejected_line_its_reason(spark,
     assert_rows(stored.read("rejected_lines").select("detail_id", "reject_reason"), reasons)
 
 
-def test_a_repeated_store_stops_the_fact_build(spark, tmp_path):
+@pytest.mark.parametrize("job", [loading.retail_tables_load, loading.sales_fact_build])
+def test_two_stores_with_one_id_stop_the_job_before_it_publishes(spark, tmp_path, job):
     source = write_source(tmp_path / "source", {"cafe_stores": [(1, "Lake", None), (1, "Centre", None)]})
     with pytest.raises(DataQualityError, match="store_id"):
-        loading.sales_fact_build(spark, source, tmp_path / "fact")
-    assert not latest_release(spark, tmp_path / "fact").tables
+        job(spark, source, tmp_path / "output")
+    assert not latest_release(spark, tmp_path / "output").tables
 
 
 def test_the_daily_summary_takes_each_order_once_over_several_runs(spark, tmp_path):

@@ -1,6 +1,7 @@
 """The model jobs against whole-matrix NumPy."""
 
 import logging
+import math
 
 import numpy as np
 import pytest
@@ -173,6 +174,16 @@ def test_degree_sweep_on_all_features_is_close_to_the_exact_fits(spark, data_dir
         assert row.valid_r2 == pytest.approx(r2(e, study.y[study.valid]), abs=0.002)
 
 
+def test_degree_sweep_on_awkward_students(spark, awkward_source, as_if_large):
+    study = plain_study(awkward_source)
+    swept = models.polynomial_degree_sweep(spark, awkward_source, max_passes=4).collect()
+
+    assert [row.n_features for row in swept] == [math.comb(len(study.names) + d, d) - 1 for d in range(2, 6)]
+    assert [(row.n_passes, row.converged) for row in swept] == [(1, True), (4, False), (4, False), (4, False)]
+    assert swept[0].valid_rmse == pytest.approx(np.mean(study.residuals("polynomial", study.valid) ** 2) ** 0.5)
+    assert [row for row in swept if row.is_best] == [max(swept, key=lambda row: row.valid_r2)]
+
+
 def test_errors_by_group(spark, source, study):
     expected = []
     for model in DEGREES:

@@ -1,12 +1,13 @@
 import datetime
+import os
 from decimal import Decimal
 
 import pytest
 
-from tallyworks.sources.store import publish
+from tallyworks.sources.store import latest_release, publish
 from tallyworks.streaming.app import stream_abandoned_carts
 from tallyworks.streaming.orders import stream_store_sales
-from tallyworks.streaming.stock import stream_gold_sales
+from tallyworks.streaming.stock import gold_stock_posting, stream_gold_sales
 from tests.support.compare import assert_rows
 from tests.support.tables import add_file
 
@@ -27,6 +28,15 @@ def test_a_cart_is_undecided_then_abandoned_then_withdrawn(spark, tmp_path):
     assert abandoned_after(7, "Checkout", after(minutes=40)).isEmpty()
 
 
+def test_a_file_that_arrives_with_an_old_date_is_posted(spark, tmp_path):
+    for number in range(2):
+        add_file(tmp_path, "gold_movements", [(number, 1, "purchase", 5, None, MIDNIGHT, MIDNIGHT, None)])
+        modified = after(days=-100 * number).timestamp()
+        os.utime(tmp_path / "gold_movements.parquet" / f"{number:03d}.parquet", (modified, modified))
+        stock = gold_stock_posting(spark, str(tmp_path), tmp_path / "stock")
+    assert stock.first().on_hand == 10
+
+
 def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward_source, tmp_path):
     with publish(spark, tmp_path) as release:
         release.state["batch"] = 3
@@ -44,6 +54,7 @@ def test_a_closed_day_no_longer_changes(spark, tmp_path):
     sales_after((0, 0), (1, 10))
     days = sales_after((2, 0), (3, 9), (1, 10)).select("window_start", "n_orders")
     assert_rows(days, [(after(days=0), 1), (after(days=9), 1), (after(days=10), 1)])
+    assert_rows(latest_release(spark, tmp_path / "sales").read("late_orders").select("order_id"), [(2,)])
 
 
 def test_a_late_booking_counts_only_while_its_day_is_open(spark, tmp_path):
