@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import fits_broadcast, local_frame
+from tallyworks.operators.sizing import fits_broadcast
 from tallyworks.session import shuffle_partitions
 
+_SKETCHES_PER_MERGE = 256
+# This bounds a sketch's size. Rarer keys are left to Spark's own splitting of skewed partitions.
+_MOST_HOT_KEYS = 8_192
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal columns, where null is a value that matches itself. The left side's keys are kept."""
@@ -18,17 +23,38 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def frequent_keys(df: DataFrame, key: str, k: int) -> DataFrame:
+    """The number of ``rows``, if any, and the ``top`` k keys with counts that are off by under ``rows / k``.
+
+    Every task summarises all of its rows in a frequent-items sketch, and only the sketches are shuffled.
+    """
+    counters = 8 * k
+    sketch = F.expr(f"approx_top_k_accumulate(`{key}`, {counters})").alias("sketch")
+    keys = df.select(key, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge"))
+    sketches = keys.groupBy("_merge").agg(sketch, F.count("*").alias("rows"))
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})").alias("top")
+    # All sketches form one group. A global aggregate would also combine the none of an empty partition, and fail.
+    return sketches.groupBy(F.col("_merge") >= 0).agg(F.sum("rows").alias("rows"), top).select("rows", "top")
+
+
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
     """The keys that would overfill a task, each with the number of ``_pieces`` to split it into; None if none.
 
     A key is hot above a quarter of one shuffle partition's fair share. So there are fewer hot keys than four
     times the number of partitions, however large ``df`` is.
     """
-    counts = df.groupBy(key).agg(F.count("*").alias("_rows"))
-    piece_size = counts.agg(F.sum("_rows") / (4 * shuffle_partitions(df.sparkSession))).scalar()
-    hot = counts.select(key, F.ceil(F.col("_rows") / piece_size).alias("_pieces")).filter("_pieces > 1")
-    rows = hot.collect()
-    return local_frame(df.sparkSession, rows, hot.schema) if rows else None
+    shares = min(4 * shuffle_partitions(df.sparkSession), _MOST_HOT_KEYS)
+    hot = [
+        {"key": value, "pieces": -(-count * shares // rows)}
+        for rows, top in frequent_keys(df, key, shares).collect()
+        for value, count in top
+        if count > max(rows / shares, 1)
+    ]
+    if not hot:
+        return None
+    schema = f"array<struct<key: {df.schema[key].dataType.simpleString()}, pieces: bigint>>"
+    listed = F.from_json(F.lit(json.dumps(hot, default=str)), schema)
+    return df.sparkSession.range(1, numPartitions=1).select(F.inline(listed)).toDF(key, "_pieces")
 
 
 def salted_join(
