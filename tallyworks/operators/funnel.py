@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import distinct_sketch, percent
-from tallyworks.operators.joins import hot_keys
+from tallyworks.operators.joins import hot_keys, with_pieces
 from tallyworks.operators.measures import Measure, evaluate, share
 from tallyworks.operators.sizing import freeze
 
@@ -49,8 +49,10 @@ def ordered_progress(events: DataFrame, user: str, steps: Sequence[str] = PURCHA
     hot = hot_keys(events, user)
     if hot is None:
         return _progress_in_windows(events, user, steps)
-    ordinary = _progress_in_windows(events.join(F.broadcast(hot), user, "left_anti"), user, steps)
-    return ordinary.unionByName(_progress_in_passes(events, hot.select(user), steps))
+    marked = with_pieces(events, user, hot)
+    ordinary, busy = marked.filter("_pieces IS NULL"), marked.filter("_pieces IS NOT NULL")
+    few_users = freeze(busy.select(user).distinct())
+    return _progress_in_windows(ordinary, user, steps).unionByName(_progress_in_passes(events, few_users, steps))
 
 
 def funnel_counts(
@@ -91,7 +93,7 @@ def funnel(
         visits = events.withColumn("_visit", F.struct(*by, user))
         progress = ordered_progress(visits, "_visit", steps).select("_visit.*", "steps_done")
     else:
-        progress = ordered_progress(events, user, steps)
+        progress = ordered_progress(events.filter(F.col("event_name").isin(list(steps))), user, steps)
     return funnel_counts(progress, steps, by)
 
 
@@ -116,7 +118,8 @@ def app_kpis(users: DataFrame, events: DataFrame, user: str, by: Sequence[str] =
 
 def buyers_by_tier(users: DataFrame, events: DataFrame, user: str, tier: str = "tier") -> DataFrame:
     """Each tier's users and buyers, its share of all buyers, and the share of its users who buy."""
-    return app_kpis(users, events, user, by=[tier]).select(
+    payments = events.filter(F.col("event_name") == PURCHASE_STEPS[-1])
+    return app_kpis(users, payments, user, by=[tier]).select(
         tier,
         "app_users",
         "buyers",

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -24,37 +23,39 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 
 def frequent_keys(df: DataFrame, key: str, k: int) -> DataFrame:
-    """The number of ``rows``, if any, and the ``top`` k keys with counts that are off by under ``rows / k``.
+    """The number of ``rows``, if any, and the hashes of the ``top`` k keys with counts off by under ``rows / k``.
 
     Every task summarises all of its rows in a frequent-items sketch, and only the sketches are shuffled.
     """
     counters = 8 * k
-    sketch = F.expr(f"approx_top_k_accumulate(`{key}`, {counters})").alias("sketch")
-    keys = df.select(key, F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge"))
-    sketches = keys.groupBy("_merge").agg(sketch, F.count("*").alias("rows"))
+    sketch = F.expr(f"approx_top_k_accumulate(_hash, {counters})").alias("sketch")
+    merge = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    hashes = df.select(F.xxhash64(key).alias("_hash"), merge.alias("_merge"))
+    sketches = hashes.groupBy("_merge").agg(sketch, F.count("*").alias("rows"))
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {k})").alias("top")
     # All sketches form one group. A global aggregate would also combine the none of an empty partition, and fail.
     return sketches.groupBy(F.col("_merge") >= 0).agg(F.sum("rows").alias("rows"), top).select("rows", "top")
 
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame | None:
-    """The keys that would overfill a task, each with the number of ``_pieces`` to split it into; None if none.
+    """The ``_key_hash`` of each key that would overfill a task, and the ``_pieces`` to split it into; None if none.
 
     A key is hot above a quarter of one shuffle partition's fair share. So there are fewer hot keys than four
     times the number of partitions, however large ``df`` is.
     """
     shares = min(4 * shuffle_partitions(df.sparkSession), _MOST_HOT_KEYS)
     hot = [
-        {"key": value, "pieces": -(-count * shares // rows)}
+        f"({key_hash}L, {-(-count * shares // rows)}L)"
         for rows, top in frequent_keys(df, key, shares).collect()
-        for value, count in top
+        for key_hash, count in top
         if count > max(rows / shares, 1)
     ]
-    if not hot:
-        return None
-    schema = f"array<struct<key: {df.schema[key].dataType.simpleString()}, pieces: bigint>>"
-    listed = F.from_json(F.lit(json.dumps(hot, default=str)), schema)
-    return df.sparkSession.range(1, numPartitions=1).select(F.inline(listed)).toDF(key, "_pieces")
+    return df.sparkSession.sql(f"VALUES {', '.join(hot)}").toDF("_key_hash", "_pieces") if hot else None
+
+
+def with_pieces(df: DataFrame, key: Column | str, hot: DataFrame) -> DataFrame:
+    """Add the ``_pieces`` of each row's key, which is null unless it is one of the :func:`hot_keys`."""
+    return df.join(F.broadcast(hot), F.xxhash64(key) == F.col("_key_hash"), "left").drop("_key_hash")
 
 
 def salted_join(
@@ -69,9 +70,10 @@ def salted_join(
         return fact.join(dimension, key, how)
 
     def with_salt(df: DataFrame, salt: Column) -> DataFrame:
-        return join_null_safe(df, F.broadcast(hot), [key], "left").withColumn("_salt", salt).drop("_pieces")
+        as_in_fact = F.col(key).try_cast(key_type)
+        return with_pieces(df, as_in_fact, hot).withColumn("_salt", salt).drop("_pieces")
 
-    pieces = F.coalesce("_pieces", F.lit(1))
+    key_type, pieces = fact.schema[key].dataType, F.coalesce("_pieces", F.lit(1))
     fact = with_salt(fact, F.pmod(F.xxhash64(*row_key), pieces))
     dimension = with_salt(dimension, F.explode(F.sequence(F.lit(0), pieces - 1)))
     return fact.join(dimension, [key, "_salt"], how).drop("_salt")

@@ -1,6 +1,8 @@
+import re
+
 import pytest
 
-from tallyworks.operators.joins import hot_keys, lookup, star_join
+from tallyworks.operators.joins import frequent_keys, hot_keys, lookup, star_join, with_pieces
 from tallyworks.session import session_settings
 from tests.support.compare import assert_rows
 from tests.support.plans import largest_partition_share, physical_plan
@@ -35,8 +37,20 @@ def test_hot_and_null_keys_are_spread_over_the_tasks(spark, fact, dimension, as_
 
 
 def test_only_frequent_keys_are_hot(fact):
-    assert {row.key for row in hot_keys(fact, "key").collect()} == {1, None}
+    hot = with_pieces(fact, "key", hot_keys(fact, "key")).filter("_pieces > 1")
+    assert {row.key for row in hot.collect()} == {1, None}
     assert hot_keys(fact, "id") is None
+    assert hot_keys(fact.filter("id < 0"), "key") is None
+
+
+def test_finding_hot_keys_shuffles_sketches_and_no_keys(fact):
+    shuffled_by = re.findall(r"hashpartitioning\((\w+)#\d+L?, \d+\)", physical_plan(frequent_keys(fact, "key", 16)))
+    assert shuffled_by == ["_merge", "_groupingexpression"]
+
+
+def test_hot_keys_of_another_integer_type_still_match(fact, dimension, as_if_large):
+    fact = fact.withColumn("key", fact.key.cast("int"))
+    assert_rows(lookup(fact, dimension, "key", ["id"], "inner"), fact.join(dimension, "key").collect())
 
 
 def test_star_join_neither_adds_nor_loses_a_row(frame):
