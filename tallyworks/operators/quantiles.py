@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import nan_as_null
 from tallyworks.operators.ordering import running_total
-from tallyworks.operators.sizing import collect_if_small, local_frame
-from tallyworks.workspace import materialize
+from tallyworks.operators.sizing import collect_if_small, freeze, local_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 
@@ -44,6 +43,7 @@ def order_statistics(counts: DataFrame, positions: Positions) -> OrderStatistics
 
     Positions count from 0 in ascending order. A column without values is left out.
     """
+    counts = freeze(counts)
     rows = collect_if_small(counts)
     return _search_in_cluster(counts, positions) if rows is None else _search_rows(rows, positions)
 
@@ -89,7 +89,6 @@ def _search_rows(counts: list[Row], positions: Positions) -> OrderStatistics:
 
 
 def _search_in_cluster(counts: DataFrame, positions: Positions) -> OrderStatistics:
-    counts = materialize(counts)
     sizes = dict(counts.groupBy("column_name").agg(F.sum("n")).collect())
     wanted = local_frame(
         counts.sparkSession,

@@ -48,15 +48,20 @@ def leaves_slots_idle(df: DataFrame) -> bool:
     return input_bytes / _SMALLEST_SPLIT_BYTES < task_slots(df.sparkSession) / 2
 
 
+def checkpoint_partitions(df: DataFrame) -> int:
+    """The number of partitions of a materialized frame. It runs no job."""
+    return df._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Deal a small input out to all task slots before work that is costly per row. A large one stays put."""
     return df.repartition(task_slots(df.sparkSession)) if leaves_slots_idle(df) else df
 
 
-def collect_if_small(df: DataFrame) -> list[Row] | None:
-    """All rows, or None if there are too many, in which case the caller carries on in the cluster."""
-    limit = _small_rows(df)
-    rows = df.take(limit + 1)
+def collect_if_small(frozen: DataFrame) -> list[Row] | None:
+    """All rows of a frame from :func:`freeze`, or None if the caller has to carry on in the cluster."""
+    limit = _small_rows(frozen)
+    rows = frozen.take(limit + 1)
     return rows if len(rows) <= limit else None
 
 
@@ -69,10 +74,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Compute a summary for repeated use: as a local frame if it is small, and else as a checkpoint."""
-    limit = _small_rows(df)
-    rows = df.limit(limit + 1).toArrow()
-    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= limit else materialize(df)
+    """Compute a summary once, for repeated use: as a local frame if it is small, and else as a checkpoint."""
+    if df._jdf.queryExecution().optimizedPlan().nodeName() in ("LocalRelation", "LogicalRDD"):
+        return df
+    computed, limit = materialize(df), _small_rows(df)
+    rows = computed.limit(limit + 1).toArrow()
+    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= limit else computed
 
 
 def _small_rows(df: DataFrame) -> int:

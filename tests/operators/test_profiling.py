@@ -57,6 +57,20 @@ def test_describe_keeps_its_digits_far_from_zero(frame):
     assert (summary.mean, summary.std) == (10**15 + 2, 1)
 
 
+@pytest.mark.parametrize("distinct_values", [5_000, 30_000])
+def test_describe_reads_its_input_once(spark, distinct_values):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    described = profiling.describe(spark.range(distinct_values).mapInArrow(count_rows, "id long"), ["id"])
+    assert described.first()["median"] == (distinct_values - 1) / 2
+    assert rows_read.value == distinct_values
+
+
 def test_missing_percentages_go_to_the_even_digit(spark):
     missing = {"a": 1, "b": 3, "c": 25, "d": 340, "e": 20_000}
     df = spark.range(20_000).selectExpr(*(f"IF(id < {n}, NULL, id) AS {name}" for name, n in missing.items()), "id")
