@@ -5,38 +5,50 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.csv import MISSING
-from tallyworks.functions.labels import clean_label
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.sources.catalog import SchemaError
 
-_WHOLE_NUMBER = r"\A *[-+]?[0-9]{1,18} *\z"
-_NUMBER = r"\A *[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
+# The spellings of a missing value that spreadsheets and dataframe libraries write.
+NA_VALUES = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+_WHOLE_NUMBER = r"\A *[-+]?[0-9]+ *\z"
+_NUMBER = r"\A *[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?|(?i:inf|infinity)) *\z"
+_BOOLEAN = r"\A(?i:true|false)\z"
+# Catches the first field that a row has beyond the headings.
+_SURPLUS = "_surplus_field"
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    na_values: Sequence[str] = MISSING,
+    na_values: Sequence[str] = NA_VALUES,
     multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files in which a missing value has several spellings; Spark's own reader takes only one.
 
-    Without a schema, one more pass makes each column ``bigint`` or ``double`` if all its values allow it.
-    ``multi_line`` allows line breaks in quoted fields, at the price that each file is read by a single task.
+    Short rows are padded with nulls, while a row with more values than headings is an error. Without a schema,
+    one more pass makes each column ``boolean``, ``bigint`` or ``double`` if all its values allow it. Whole numbers
+    too long for a ``bigint`` stay text, so that no id loses digits. ``multi_line`` allows line breaks in quoted
+    fields, at the price that each file is read by a single task.
     """
-    text = _read_as_text(spark, path, na_values, multi_line)
+    text = _read_as_text(spark, path, multi_line)
+    fits = F.assert_true(F.isnull(_SURPLUS), F.concat(F.lit("A row has a value beyond its last heading: "), _SURPLUS))
+    text = text.filter(fits.isNull()).drop(_SURPLUS)
+    text = text.select(*(_or_missing(_column(name), na_values).alias(name) for name in text.columns))
     if schema is None:
         types = _narrowest_types(text)
     else:
         fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         types = {field.name: field.dataType for field in fields}
-    return text.select(*(F.col(f"`{name}`").cast(data_type) for name, data_type in types.items()))
+    return text.select(*(_column(name).cast(data_type) for name, data_type in types.items()))
 
 
 def load_tables(
@@ -45,17 +57,27 @@ def load_tables(
     """Read ``<name>.csv`` for each named schema, and conform it: rename, trim and cast.
 
     Headings match whatever their case and separators, so ``Store Name`` and ``StoreName`` give ``store_name``.
+    A row with a value that is not of its type, or with too many values, goes to ``<name>_rejected``, as text and
+    with the ``reject_reason``.
     """
     tables = {}
     for name, schema in schemas.items():
-        text = _read_as_text(spark, f"{folder}/{name}.csv", MISSING, multi_line)
-        headings = {_plain(heading): f"`{heading}`" for heading in text.columns}
+        text = _read_as_text(spark, f"{folder}/{name}.csv", multi_line)
+        headings = {_plain(heading): _column(heading) for heading in text.columns}
         fields = StructType.fromDDL(schema)
         absent = [column for column in fields.names if _plain(column) not in headings]
         if absent:
             raise SchemaError(f"{name}.csv has no heading for {', '.join(absent)}")
-        columns = (clean_label(headings[_plain(field.name)]).cast(field.dataType) for field in fields)
-        tables[name] = text.select(*columns).toDF(*fields.names)
+        cells = [_or_missing(F.trim(headings[_plain(column)]), NA_VALUES) for column in fields.names]
+        values = [cell.try_cast(field.dataType) for cell, field in zip(cells, fields)]
+        faults = (
+            F.when(cell.isNotNull() & value.isNull(), f"{field.name} is not a valid {field.dataType.simpleString()}")
+            for cell, value, field in zip(cells, values, fields)
+        )
+        reason = F.coalesce(F.when(F.isnotnull(_SURPLUS), "too many values"), *faults)
+        tables[name] = text.filter(reason.isNull()).select(*values).toDF(*fields.names)
+        rejected = text.filter(reason.isNotNull()).select(*cells, reason)
+        tables[f"{name}_rejected"] = rejected.toDF(*fields.names, "reject_reason")
     return tables
 
 
@@ -76,9 +98,18 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_as_text(spark: SparkSession, path: str, na_values: Sequence[str], multi_line: bool) -> DataFrame:
-    text = spark.read.csv(path, header=True, escape='"', mode="FAILFAST", multiLine=multi_line)
-    return text.replace(list(na_values), None)
+def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    options = {"header": True, "escape": '"', "multiLine": multi_line}
+    headings = spark.read.csv(path, **options).schema
+    return spark.read.csv(path, headings.add(_SURPLUS, "string"), **options)
+
+
+def _column(heading: str) -> Column:
+    return F.col(f"`{heading.replace('`', '``')}`")
+
+
+def _or_missing(cell: Column, na_values: Sequence[str]) -> Column:
+    return F.when(~cell.isin(list(na_values)), cell)
 
 
 def _plain(name: str) -> str:
@@ -88,6 +119,17 @@ def _plain(name: str) -> str:
 def _narrowest_types(text: DataFrame) -> dict[str, str]:
     """Values are judged by their spelling. A failed ``try_cast`` costs an exception, a hundred times as much."""
     cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).dropna()
-    needed = F.when(F.col("value").rlike(_WHOLE_NUMBER), 0).when(F.col("value").rlike(_NUMBER), 1).otherwise(2)
-    widest = dict(cells.groupBy("position").agg(F.max(needed)).collect())
-    return {name: ("bigint", "double", "string")[widest.get(i, 1)] for i, name in enumerate(text.columns)}
+    kind = f"""
+        CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN
+                  IF(length(value) <= 18 OR try_cast(value AS BIGINT) IS NOT NULL, 'bigint', 'overlong')
+             WHEN value RLIKE r'{_NUMBER}' THEN 'double'
+             WHEN value RLIKE r'{_BOOLEAN}' THEN 'boolean'
+             ELSE 'string' END"""
+    kinds = dict(cells.groupBy("position").agg(F.collect_set(F.expr(kind))).collect())
+    return {name: _common_type(set(kinds.get(i, ["double"]))) for i, name in enumerate(text.columns)}
+
+
+def _common_type(kinds: set[str]) -> str:
+    if kinds in ({"bigint"}, {"boolean"}):
+        return kinds.pop()
+    return "double" if "double" in kinds and kinds <= {"bigint", "overlong", "double"} else "string"
