@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.batches import BatchKeys
+from tallyworks.operators.sizing import estimated_bytes
 from tallyworks.operators.snapshots import latest_per_key
 from tallyworks.sources.files import Folder
 from tallyworks.workspace import materialize, output_location
@@ -85,11 +86,19 @@ class Release:
         return added
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by key. ``df`` holds one row per key; a release upserts a table once."""
-        keep = self._folders(name)
-        self._add_folder(name, df, keep=keep, key=key)
-        if len(keep) >= FOLDERS_PER_MERGE:
-            self._add_folder(name, self.read(name), keep=[], key=key)
+        """Insert or replace rows by key. ``df`` holds one row per key; a release upserts a table once.
+
+        A folder is merged only once the newer ones have grown to half its size, so the cost follows the batches.
+        """
+        self._add_folder(name, df, keep=self._folders(name), key=key)
+        table, folders = self.tables[name], self._folders(name)
+        if len(folders) <= FOLDERS_PER_MERGE:
+            return
+        sizes = [estimated_bytes(self._scan(table, [folder])) for folder in folders]
+        first = next((i for i, size in enumerate(sizes) if size <= 2 * sum(sizes[i + 1 :])), None)
+        if first is not None:
+            newest = latest_per_key(self._scan(table, folders[first:]), key, [_WRITTEN_IN])
+            self._add_folder(name, newest, keep=folders[:first], key=key)
 
     def accumulate(self, name: str, df: DataFrame, key: Sequence[str], combine: Sequence[Column]) -> None:
         """Upsert running totals: the aggregates in ``combine`` fold a new row into the stored one."""

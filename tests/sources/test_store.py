@@ -47,6 +47,17 @@ def test_upserts_keep_each_keys_last_row_through_compaction(spark, frame, tmp_pa
         assert len(release.tables["table"]["folders"]) <= 2
 
 
+def test_small_upserts_never_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
+    oldest_folders = set()
+    for number, size in enumerate((20_000, 1, 2, 3, 4)):
+        with publish(spark, tmp_path) as release:
+            release.upsert("table", spark.range(size).selectExpr("id", f"{number} AS value"), ["id"])
+        oldest_folders.add(release.tables["table"]["folders"][0])
+    assert (len(oldest_folders), len(release.tables["table"]["folders"])) == (1, 2)
+    assert_rows(release.read("table").groupBy("value").count(), [(0, 19_996), (4, 4)])
+
+
 def test_appended_folders_are_merged_without_losing_a_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "FOLDERS_PER_MERGE", 2)
     for number, folders in enumerate((1, 1, 2, 1, 2)):
