@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +13,13 @@ from pyspark.sql import functions as F
 from tallyworks.functions import unicode
 from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.joins import lookup
-from tallyworks.operators.sizing import freeze
+from tallyworks.operators.sizing import fits_broadcast, freeze
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 # For each label, one regular expression per token. A part begins with a space if the token must follow one.
 Patterns = Mapping[str, Sequence[str]]
 
-_ENTITIES = "array<struct<first_token: int, n_tokens: int, label: string>>"
 # While entity ``i`` is being transformed: the number of tokens up to the end of the entity before.
 _END_OF_PREVIOUS = "coalesce(get(entities, i - 1).first_token + get(entities, i - 1).n_tokens, 0)"
 
@@ -44,16 +45,26 @@ class Gazetteer:
 
 
 def find_entities(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
-    """Add ``entities`` to documents with a ``clean_text``: runs of tokens with a label, in order and disjoint.
+    """Replace ``clean_text`` by its ``spaced`` tokens and their ``entities``: labelled runs, in order and disjoint.
 
-    Where matches overlap, the earliest wins, then the longest, then the smallest label. The only rows that
-    are gathered are one document's matches, which are no larger than the document.
+    Where matches overlap, the earliest wins, then the longest, then the smallest label. Documents are partitioned
+    by key and tokenised once. Each travels on with its first token, so it meets its matches without a join.
     """
-    docs = materialize(docs)
-    matches = _matches(docs, key, patterns, gazetteer)
-    gathered = F.collect_list(F.struct("first_token", "n_tokens", "label"))
-    entities = matches.groupBy(key).agg(gathered.alias("matches")).select(key, _disjoint("matches").alias("entities"))
-    return docs.join(entities, key, "left").withColumn("entities", F.coalesce("entities", F.array()))
+    docs = docs.repartition(shuffle_partitions(docs.sparkSession), key)
+    # A gazetteer too large to broadcast is joined with salt, for which the tokens are counted first.
+    docs = docs if fits_broadcast(gazetteer.phrases) else materialize(docs)
+    docs = with_costly_column(docs, "spaced", unicode.spaced_tokens("clean_text")).drop("clean_text")
+    match = "IF(label IS NULL, NULL, struct(first_token, -n_tokens AS shortness, label))"
+    gathered = F.any_value("document", True).alias("document"), F.expr(f"sort_array(collect_list({match})) AS matches")
+    entities = """transform(chosen, i -> named_struct(
+        'first_token', matches[i].first_token, 'n_tokens', -matches[i].shortness, 'label', matches[i].label))"""
+    return (
+        _matches(docs, key, patterns, gazetteer)
+        .groupBy(key)
+        .agg(*gathered)
+        .withColumn("chosen", F.arrow_udf(_choose_disjoint, "array<int>")("matches.first_token", "matches.shortness"))
+        .select(key, "document.*", F.expr(entities).alias("entities"))
+    )
 
 
 def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
@@ -70,8 +81,7 @@ def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
                 spaced, {_END_OF_PREVIOUS} + 1, entity.first_token + entity.n_tokens - {_END_OF_PREVIOUS}), '')))))"""
     so_far = Window.partitionBy(key).orderBy("first_token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        with_costly_column(annotated, "spaced", unicode.spaced_tokens("clean_text"))
-        .select(key, F.expr(spans))
+        annotated.select(key, F.expr(spans))
         .withColumn("end_offset", F.sum("advance").over(so_far).cast("int"))
         .withColumn("start_offset", F.expr("end_offset - length(entity_text)"))
         .select(key, "start_offset", "end_offset", "entity_label", "entity_text")
@@ -79,17 +89,18 @@ def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
 
 
 def bio_tags(annotated: DataFrame) -> DataFrame:
-    """Replace the text and entities of :func:`find_entities` by ``tokens``, their ``tags`` and ``n_entities``."""
+    """Replace what :func:`find_entities` adds by ``tokens``, their ``tags`` and ``n_entities``."""
     through_last_entity = f"""
         flatten(transform(entities, (entity, i) -> concat(
             array_repeat('O', entity.first_token - {_END_OF_PREVIOUS}),
             array('B-' || entity.label),
             array_repeat('I-' || entity.label, entity.n_tokens - 1))))"""
     return (
-        annotated.withColumns({"tokens": unicode.tokens("clean_text"), "tags": F.expr(through_last_entity)})
+        annotated.withColumn("tokens", F.expr("transform(spaced, token -> ltrim(token))"))
+        .withColumn("tags", F.expr(through_last_entity))
         .withColumn("tags", F.expr("concat(tags, array_repeat('O', size(tokens) - size(tags)))"))
         .withColumn("n_entities", F.size("entities"))
-        .drop("clean_text", "entities")
+        .drop("spaced", "entities")
     )
 
 
@@ -103,7 +114,10 @@ def malformed_bio_records(dataset: DataFrame) -> DataFrame:
 
 
 def _matches(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
-    """Every run of tokens that a pattern or a phrase matches, overlapping or not, with its smallest label."""
+    """Every run of tokens that a pattern or a phrase matches, overlapping or not, with its smallest label.
+
+    Each document also has one empty run without a label, which carries the ``document`` itself.
+    """
     pattern_labels = (
         F.when((F.col("n_tokens") == len(parts)) & _wholly_matches("text", *parts), label)
         for label, parts in patterns.items()
@@ -111,7 +125,7 @@ def _matches(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer
     runs = _promising_runs(docs, key, patterns, gazetteer)
     labelled = lookup(runs, gazetteer.phrases.drop("n_tokens"), "phrase", [key, "first_token"])
     smallest_label = F.array_min(F.array("phrase_label", *pattern_labels))
-    return with_costly_column(labelled, "label", smallest_label).filter("label IS NOT NULL")
+    return with_costly_column(labelled, "label", smallest_label).filter("label IS NOT NULL OR n_tokens = 0")
 
 
 def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
@@ -120,9 +134,11 @@ def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Ga
     Most tokens begin nothing, so they are dropped before any run is spelled out.
     """
     reach = max(gazetteer.longest, 1, *map(len, patterns.values()))
+    is_first, document = F.col("first_token") == 0, F.struct(*docs.drop(key).columns)
     tokens = (
-        with_costly_column(docs, "spaced", unicode.spaced_tokens("clean_text"))
-        .select(key, "spaced", F.posexplode("spaced").alias("first_token", "token"))
+        docs.select("*", F.posexplode_outer("spaced").alias("_place", "token"))
+        .withColumn("first_token", F.coalesce("_place", F.lit(0)))
+        .select(key, "spaced", "first_token", "token", F.when(is_first, document).alias("document"))
         .withColumns({"token": F.ltrim("token"), "ahead": F.slice("spaced", F.col("first_token") + 1, reach)})
         .withColumn("opener", F.lower("token"))
         .drop("spaced")
@@ -130,15 +146,17 @@ def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Ga
     openers = gazetteer.phrases.groupBy(F.substring_index("phrase", " ", 1).alias("opener"))
     opens_pattern = _wholly_matches("token", "|".join(parts[0] for parts in patterns.values()))
     pattern_lengths = F.when(opens_pattern, F.lit([len(parts) for parts in patterns.values()])).otherwise(F.array())
+    empty_run = F.when(is_first, F.lit([0])).otherwise(F.array())
     return (
         lookup(tokens, openers.agg(F.collect_set("n_tokens").alias("lengths")), "opener", [key, "first_token"])
-        .filter(F.isnotnull("lengths") | opens_pattern)
-        .withColumn("n_tokens", F.explode(F.concat(F.coalesce("lengths", F.array()), pattern_lengths)))
+        .filter(F.isnotnull("lengths") | opens_pattern | is_first)
+        .withColumn("n_tokens", F.explode(F.concat(F.coalesce("lengths", F.array()), pattern_lengths, empty_run)))
         .filter("n_tokens <= size(ahead)")
         .select(
             key,
             "first_token",
             "n_tokens",
+            F.expr("IF(n_tokens = 0, document, NULL) AS document"),
             F.expr("ltrim(array_join(slice(ahead, 1, n_tokens), '')) AS text"),
             F.expr("lower(replace(ltrim(array_join(slice(ahead, 1, n_tokens), ' ')), '  ', ' ')) AS phrase"),
         )
@@ -149,19 +167,19 @@ def _wholly_matches(column: str, *parts: str) -> Column:
     return F.col(column).rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
 
 
-def _disjoint(matches: str) -> Column:
-    """Whether a match stays depends on all choices before it, which no built-in does in linear time."""
+def _choose_disjoint(first_tokens: pa.Array, shortness: pa.Array) -> pa.Array:
+    """The places, among each document's sorted matches, of those that stay.
 
-    def choose(candidates: list[dict]) -> list[dict]:
-        kept, free_from = [], 0
-        for match in sorted(candidates, key=lambda match: (match["first_token"], -match["n_tokens"])):
-            if match["first_token"] >= free_from:
-                kept.append(match)
-                free_from = match["first_token"] + match["n_tokens"]
-        return kept
-
-    @F.arrow_udf(_ENTITIES)
-    def disjoint(documents: pa.Array) -> pa.Array:
-        return pa.array(map(choose, documents.to_pylist()), documents.type)
-
-    return disjoint(matches)
+    Whether a match stays depends on all choices before it, which no built-in does in linear time. But a match that
+    overlaps no earlier one is safe, so only the others are gone through in turn.
+    """
+    document = first_tokens.value_parent_indices().to_numpy()
+    starts = (document << 32) + first_tokens.flatten().to_numpy()
+    ends = starts - shortness.flatten().to_numpy()
+    stays, free_from = np.ones(len(starts), bool), 0
+    for i in np.flatnonzero(starts[1:] < np.maximum.accumulate(ends)[:-1]) + 1:
+        free_from = ends[i - 1] if stays[i - 1] else free_from
+        stays[i] = starts[i] >= free_from
+    places = np.flatnonzero(stays) - np.searchsorted(document, document[stays])
+    offsets = np.searchsorted(document[stays], np.arange(len(first_tokens) + 1))
+    return pa.ListArray.from_arrays(offsets, places.astype(np.int32))
