@@ -53,7 +53,7 @@ _CUES = {
     "iban": ["IBAN: ", "transfer it to "],
     "secret": ["password=", 'token = "', "api_key: ", "Authorization: Bearer "],
 }
-_NEUTRAL = ["", "????? ??? ", "??? ??, ????. ", "??????: "]
+_NEUTRAL = ["", "????? ??? ", "??? ??, ????. ", "??????: ", "???? %#, ", "??? %-%# "]
 _IMPERSONAL_CUES = ["Order no. ", "invoice ", "serial: ", "commit ", "checksum=", "version "]
 _ENDINGS = ["", ".", " ???? ??", ", ???", '" ???', " %###############"]
 

@@ -21,15 +21,12 @@ from tallyworks.llm.tasks import share, text_portions
 
 _DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard int, shard_start long"
+# The finest row index that ORC allows, because a row here is a whole document.
+_ROWS_PER_INDEX_ENTRY = 1_000
 
 
 def write_token_shards(
-    docs: DataFrame,
-    location: str,
-    encoder: SubwordEncoder,
-    end_id: int,
-    stripe_bytes: int = 16 * 2**20,
-    rows_per_index_entry: int = 1_000,
+    docs: DataFrame, location: str, encoder: SubwordEncoder, end_id: int, stripe_bytes: int = 16 * 2**20
 ) -> None:
     """Encode every row, append ``end_id``, and write one file per range of ids to a new ``location``.
 
@@ -56,8 +53,8 @@ def write_token_shards(
     layout = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
-        "orc.rows.between.memory.checks": rows_per_index_entry,
-        "orc.row.index.stride": rows_per_index_entry,
+        "orc.rows.between.memory.checks": _ROWS_PER_INDEX_ENTRY,
+        "orc.row.index.stride": _ROWS_PER_INDEX_ENTRY,
         "orc.bloom.filter.columns": "doc_id",
     }
     encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _DOCUMENTS)
