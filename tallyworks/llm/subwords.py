@@ -11,14 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyworks.llm.arrays import Ragged, offsets_of
+from tallyworks.llm.arrays import Ragged, offsets_of, ranges
 from tallyworks.llm.words import Words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
-# Texts are best encoded this many bytes at a time, because each call indexes the remembered words anew.
-ENCODING_BYTES = 6 * 2**20
 
-_REMEMBERED_WORDS = 800_000
+# A worker remembers words in a table with this many slots, and starts afresh once they have this many ids.
+_SLOTS, _REMEMBERED_IDS = 2**22, 2**24
+_SLOT_SEED = 2**64 - 1
 _WORDS_PER_CALL = 500
 _SPACING_PROBE = " It's  two\twords,\n\nor 12 3 ' s . . \r\n"
 
@@ -39,8 +39,7 @@ class SubwordEncoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
         self._drops_spaces = self._ids(_SPACING_PROBE) == by_word
-        self._words = pa.array([], pa.string())
-        self._word_ids = Ragged.of_lengths(np.zeros(0, np.int32), np.zeros(0, np.int64))
+        self._memory: _WordMemory | None = None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The 32-bit ids of each text, followed by ``end_id``."""
@@ -55,17 +54,22 @@ class SubwordEncoder:
         return Ragged.of_lengths(np.concatenate(ids), np.array([len(row) for row in ids]))
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
-        words, known = Words.between_spaces(texts), len(self._words)
-        # A dictionary lists values in order of first appearance, so the remembered words keep their numbers.
-        coded = pa.concat_arrays([self._words, words.strings()]).dictionary_encode()
-        parts = [self._word_ids]
-        for start in range(known, len(coded.dictionary), _WORDS_PER_CALL):
-            parts.append(self._encode_words(coded.dictionary[start : start + _WORDS_PER_CALL]))
-        ids, lengths = zip(*((part.values, part.lengths) for part in parts))
-        word_ids = Ragged.of_lengths(np.concatenate(ids), np.concatenate(lengths))
-        self._remember(coded.dictionary, word_ids)
-        in_order = word_ids.take(coded.indices.to_numpy()[known:])
-        return Ragged(in_order.values, in_order.offsets[words.offsets])
+        if self._memory is None or self._memory.used > _REMEMBERED_IDS:
+            self._memory = _WordMemory()
+        words, memory = Words.between_spaces(texts), self._memory
+        # Two independent hashes choose the slot and confirm the word, which makes 86 bits.
+        slots, checks = (words.hashes(seed=_SLOT_SEED).values & (_SLOTS - 1)).view(np.int64), words.hashes().values
+        entries = memory.table.take(slots)
+        unknown = np.flatnonzero(entries["check"] != checks)
+        coded = words.only(unknown).strings().dictionary_encode()
+        bounds = [np.array([memory.used])]
+        for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
+            bounds.append(memory.append(self._encode_words(coded.dictionary[start : start + _WORDS_PER_CALL])))
+        offsets, word = np.concatenate(bounds), coded.indices.to_numpy()
+        learned = np.rec.fromarrays([checks[unknown], offsets[word], np.diff(offsets)[word]], dtype=entries.dtype)
+        memory.table[slots[unknown]] = entries[unknown] = learned
+        ids = memory.ids[ranges(entries["start"], entries["length"])]
+        return Ragged(ids, offsets_of(entries["length"])[words.offsets])
 
     def _encode_words(self, words: pa.Array) -> Ragged:
         """Encode words in one call, and tell their tokens apart by where they start."""
@@ -74,8 +78,18 @@ class SubwordEncoder:
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         return Ragged(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, word_starts))
 
-    def _remember(self, words: pa.Array, ids: Ragged) -> None:
-        """Keep the words that were met first, among which are all the frequent ones."""
-        self._words = words[:_REMEMBERED_WORDS]
-        offsets = ids.offsets[: len(self._words) + 1]
-        self._word_ids = Ragged(ids.values[: offsets[-1]], offsets)
+
+class _WordMemory:
+    """A hash table in which a new word takes the slot of an old one, and the ids that its entries point into."""
+
+    def __init__(self) -> None:
+        self.table = np.zeros(_SLOTS, [("check", np.uint64), ("start", np.int32), ("length", np.int32)])
+        self.ids, self.used = np.zeros(0, np.int32), 0
+
+    def append(self, words: Ragged) -> np.ndarray:
+        """Store the words' ids, and return where those of each word end."""
+        start, self.used = self.used, self.used + len(words.values)
+        if self.used > len(self.ids):
+            self.ids = np.pad(self.ids, (0, self.used + 2**20 - len(self.ids)))
+        self.ids[start : self.used] = words.values
+        return start + words.offsets[1:]

@@ -20,7 +20,6 @@ class Words:
     """The words of several texts as byte ranges. Text ``i`` has the words ``offsets[i]`` to ``offsets[i + 1]``."""
 
     texts: Ragged
-    inside: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray
     offsets: np.ndarray
@@ -42,28 +41,38 @@ class Words:
     def _of_mask(cls, texts: Ragged, inside: np.ndarray) -> Words:
         edges = np.flatnonzero(np.diff(inside, prepend=False))
         starts = edges[::2].copy()
-        return cls(texts, inside, starts, edges[1::2] - starts, np.searchsorted(starts, texts.offsets))
+        return cls(texts, starts, edges[1::2] - starts, np.searchsorted(starts, texts.offsets))
 
     def per_text(self, values: np.ndarray) -> Ragged:
         """Group one value per word by text."""
         return Ragged(values, self.offsets)
 
+    def only(self, chosen: np.ndarray) -> Words:
+        """The words with the chosen numbers, which must rise."""
+        return Words(self.texts, self.starts[chosen], self.lengths[chosen], np.searchsorted(chosen, self.offsets))
+
+    def without_repeats(self) -> Words:
+        """Each word once per text."""
+        hashes = self.hashes()
+        return self.only(np.sort(np.unique(hashes.values + hashes.rows().view(np.uint64), return_index=True)[1]))
+
     def strings(self) -> pa.Array:
-        return Ragged.of_lengths(self.texts.values[self.inside], self.lengths).to_bytes().view(pa.string())
+        utf8 = Ragged.of_lengths(self.texts.values[ranges(self.starts, self.lengths)], self.lengths)
+        return utf8.to_bytes().view(pa.string())
 
-    def hashes(self, max_bytes: int | None = None) -> Ragged:
+    def hashes(self, max_bytes: int | None = None, seed: int = 0) -> Ragged:
         """A 64-bit hash of each word, or of its first ``max_bytes`` bytes."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
         padded = np.concatenate([self.texts.values, np.zeros(8, np.uint8)])
         eight_bytes_at = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
-        hashes = mix(eight_bytes_at[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)])
+        hashes = mix((eight_bytes_at[self.starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) ^ seed)
         hashes += lengths.view(np.uint64) * _GOLDEN
 
         long = np.flatnonzero(lengths > 8)
         pieces = (lengths[long] - 1) // 8
         word, skipped = np.repeat(long, pieces), 8 * ranges(1, pieces)
         piece = eight_bytes_at[self.starts[word] + skipped] & _FIRST_BYTES[np.minimum(lengths[word] - skipped, 8)]
-        hashes[long] += np.add.reduceat(mix(mix(piece) + skipped.view(np.uint64)), offsets_of(pieces)[:-1])
+        hashes[long] += np.add.reduceat(mix(mix(piece ^ seed) + skipped.view(np.uint64)), offsets_of(pieces)[:-1])
         return self.per_text(hashes)
 
 

@@ -25,7 +25,8 @@ def vocabulary(name=subwords.DEFAULT_VOCABULARY):
 
 @pytest.mark.parametrize("name", [subwords.DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_agrees_with_the_library_even_when_it_forgets_words(monkeypatch, name):
-    monkeypatch.setattr(subwords, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(subwords, "_SLOTS", 256)
+    monkeypatch.setattr(subwords, "_REMEMBERED_IDS", 5_000)
     encoder, tokenizer = subwords.SubwordEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
     texts = [text[:5_000] for _, text in ODD_DOCUMENTS if text is not None] + ["Ok. ok, OK.. 'll. x.'s 7. é, é. ,"]
     for batch in (texts, texts[::-1], *([text] for text in texts)):
