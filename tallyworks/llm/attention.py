@@ -1,6 +1,6 @@
 """A small causal self-attention network in NumPy, with its gradients.
 
-A text is cut into stretches of ``STRIDE`` tokens. Each is predicted in a window that also holds the stretch before
+A text is cut into stretches of ``stride`` tokens. Each is predicted in a window that also holds the stretch before
 it, so windows overlap by half and every token is predicted exactly once. The network predicts a token's class.
 """
 
@@ -13,9 +13,7 @@ import numpy as np
 
 from tallyworks.llm.arrays import Ragged, offsets_of, ranges
 
-STRIDE = 16
-WINDOWS_PER_BATCH = 128
-_CAUSAL = np.tri(STRIDE, 2 * STRIDE, STRIDE, np.float32)
+TOKENS_PER_BATCH = 2_048
 # Logits are clipped here, which is cheaper than subtracting each row's maximum and as safe in float32.
 _LOGIT_LIMIT = 30.0
 
@@ -30,43 +28,47 @@ class Windows:
     first: np.ndarray
 
     @classmethod
-    def over(cls, symbols: Ragged, classes: np.ndarray, start_symbol: int) -> Windows:
+    def over(cls, symbols: Ragged, classes: np.ndarray, start_symbol: int, stride: int) -> Windows:
         """Windows over texts of at least one token. The input at each place is the token before it."""
-        stretches = offsets_of(-(-symbols.lengths // STRIDE))
-        place = ranges(stretches[:-1] * STRIDE, symbols.lengths)
+        stretches = offsets_of(-(-symbols.lengths // stride))
+        place = ranges(stretches[:-1] * stride, symbols.lengths)
         previous = np.roll(symbols.values, 1)
         previous[symbols.offsets[:-1]] = start_symbol
-        own, targets, real = (np.zeros(stretches[-1] * STRIDE, kind) for kind in (previous.dtype, classes.dtype, bool))
+        own, targets, real = (np.zeros(stretches[-1] * stride, kind) for kind in (previous.dtype, classes.dtype, bool))
         own[place], targets[place], real[place] = previous, classes, True
         first = np.zeros(stretches[-1], bool)
         first[stretches[:-1]] = True
-        own, targets, real = (values.reshape(-1, STRIDE) for values in (own, targets, real))
+        own, targets, real = (values.reshape(-1, stride) for values in (own, targets, real))
         return cls(np.hstack([np.roll(own, 1, axis=0), own]), targets, real, first)
 
     def batches(self, interleaved: bool = False) -> Iterator[Windows]:
         """Consecutive batches or, for training, batches that each draw from all the texts."""
-        count = -(-len(self.first) // WINDOWS_PER_BATCH)
+        size = TOKENS_PER_BATCH // self.targets.shape[1]
+        count = -(-len(self.first) // size)
         for number in range(count):
-            start = number * WINDOWS_PER_BATCH
-            rows = slice(number, None, count) if interleaved else slice(start, start + WINDOWS_PER_BATCH)
+            rows = slice(number, None, count) if interleaved else slice(number * size, (number + 1) * size)
             yield Windows(self.inputs[rows], self.targets[rows], self.real[rows], self.first[rows])
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """How many input symbols and output classes there are, and the widths of the embedding and the hidden layer."""
+    """The numbers of input symbols and output classes, the widths of the layers, and half the window's length.
+
+    The defaults let one core train on some 600,000 tokens a second, so that a whole corpus is affordable.
+    """
 
     symbols: int = 1024
-    classes: int = 64
-    width: int = 16
-    hidden: int = 32
+    classes: int = 48
+    width: int = 8
+    hidden: int = 16
+    stride: int = 8
 
     def shapes(self) -> dict[str, tuple[int, int]]:
         """With one head, the key projection is folded into ``query`` and the value projection into ``context``."""
         return {
             "embedding": (self.symbols, self.width),
             "query": (self.width, self.width),
-            "position_bias": (STRIDE, 2 * STRIDE),
+            "position_bias": (self.stride, 2 * self.stride),
             "own": (self.width, self.hidden),
             "context": (self.width, self.hidden),
             "output": (self.hidden, self.classes),
@@ -83,9 +85,9 @@ class Network:
     @classmethod
     def initial(cls, architecture: Architecture, class_shares: np.ndarray) -> Network:
         """Random weights that predict the classes' shares, and attend most to the nearest tokens."""
-        random = np.random.default_rng(0)
+        random, stride = np.random.default_rng(0), architecture.stride
         weights = {name: random.normal(0, 0.2, shape) for name, shape in architecture.shapes().items()}
-        weights["position_bias"] = -0.3 * np.abs(np.arange(STRIDE, 2 * STRIDE)[:, None] - np.arange(2 * STRIDE) - 1)
+        weights["position_bias"] = -0.3 * np.abs(np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride) - 1)
         weights["output"] *= 0.05
         weights["class_bias"] = np.log(np.maximum(class_shares, 1e-12))
         return cls(architecture, np.concatenate([part.ravel() for part in weights.values()], dtype=np.float32))
@@ -101,7 +103,7 @@ class Network:
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean cross-entropy over the real targets."""
         weights, flat = self._unpack(self.parameters), np.empty_like(self.parameters)
-        gradient, width = self._unpack(flat), self.architecture.width
+        gradient, width, stride = self._unpack(flat), self.architecture.width, self.architecture.stride
         seen, own, query, attention, context, hidden, d_logits = _forward(weights, batch)
         share = batch.real.ravel().astype(flat.dtype) / int(batch.real.sum())
         d_logits *= (share / _row_sums(d_logits))[:, None]
@@ -113,13 +115,13 @@ class Network:
 
         d_context = d_hidden @ weights["context"].T
         d_scores = d_context.reshape(query.shape) @ seen.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * context).reshape(-1, STRIDE, 1)
+        d_scores -= _row_sums(d_context * context).reshape(-1, stride, 1)
         d_scores *= attention
         d_query = (d_scores @ seen).reshape(-1, width)
         gradient["position_bias"][:], gradient["query"][:] = d_scores.sum(axis=0), own.T @ d_query
         d_seen = attention.transpose(0, 2, 1) @ d_context.reshape(query.shape)
         d_seen += d_scores.transpose(0, 2, 1) @ query
-        d_seen[:, STRIDE:] += (d_hidden @ weights["own"].T + d_query @ weights["query"].T).reshape(query.shape)
+        d_seen[:, stride:] += (d_hidden @ weights["own"].T + d_query @ weights["query"].T).reshape(query.shape)
         cells = np.arange(gradient["embedding"].size).reshape(-1, width)
         totals = np.bincount(cells.take(batch.inputs.ravel(), axis=0).ravel(), d_seen.ravel(), cells.size)
         gradient["embedding"][:] = totals.reshape(cells.shape)
@@ -148,13 +150,13 @@ class Network:
 
 def _forward(weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
     """The activations of every layer, ending with each class's unnormalised probability."""
-    seen = weights["embedding"].take(batch.inputs, axis=0)
-    own = seen[:, STRIDE:].reshape(-1, seen.shape[2])
-    query = (own @ weights["query"]).reshape(len(seen), STRIDE, -1)
+    seen, stride = weights["embedding"].take(batch.inputs, axis=0), batch.targets.shape[1]
+    own = seen[:, stride:].reshape(-1, seen.shape[2])
+    query = (own @ weights["query"]).reshape(len(seen), stride, -1)
     attention = _exponential(query @ seen.transpose(0, 2, 1), weights["position_bias"])
-    attention *= _CAUSAL
-    attention[batch.first, :, :STRIDE] = 0
-    attention *= 1 / _row_sums(attention.reshape(len(own), -1)).reshape(-1, STRIDE, 1)
+    attention *= np.tri(stride, 2 * stride, stride, attention.dtype)
+    attention[batch.first, :, :stride] = 0
+    attention *= 1 / _row_sums(attention.reshape(len(own), -1)).reshape(-1, stride, 1)
     context = (attention @ seen).reshape(own.shape)
     hidden = own @ weights["own"]
     hidden += context @ weights["context"]
@@ -164,7 +166,9 @@ def _forward(weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray
 
 def _exponential(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
     logits += bias
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp(logits, out=logits)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.attention import Architecture, Network, Windows
 from tallyworks.llm.corpus import KEY, document_key, stored
-from tallyworks.llm.subwords import ENCODING_BYTES, SubwordEncoder
+from tallyworks.llm.subwords import SubwordEncoder
 from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
 
 # Each phase of training has this many times the shards of the phase before.
@@ -41,7 +41,7 @@ class EncodedCorpus:
             ids = shared.value.encode(texts, end_id)
             return ids.with_values(ids.values.astype(np.min_scalar_type(end_id))).to_bytes()
 
-        ids = map_texts(packed, "binary", limit=ENCODING_BYTES).alias("ids")
+        ids = map_texts(packed, "binary").alias("ids")
         return cls(stored(docs.select("doc_id", *document_key(), ids)), end_id)
 
     def where(self, condition: Column) -> EncodedCorpus:
@@ -80,8 +80,8 @@ class LanguageModel:
 
     def windows(self, ids: Ragged) -> Windows:
         """The end of a text also stands before its first token."""
-        symbols = ids.with_values(self.symbol.take(ids.values))
-        return Windows.over(symbols, self.token_class.take(ids.values), self.symbol[-1])
+        symbols, stride = ids.with_values(self.symbol.take(ids.values)), self.network.architecture.stride
+        return Windows.over(symbols, self.token_class.take(ids.values), self.symbol[-1], stride)
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
         per_token = self.network.log_probabilities(self.windows(ids)) + self.log_share.take(ids.values)

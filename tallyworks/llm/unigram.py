@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.corpus import KEY, balanced_join, document_key, stored
 from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
 from tallyworks.llm.words import Words
@@ -59,15 +60,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, in which the empty word is the end token."""
     for batch in batches:
         for texts in text_portions(batch["text"], _PORTION_BYTES):
-            yield pa.record_batch(_words(texts).strings().value_counts().flatten(), ["word", "n"])
+            yield pa.record_batch(_words(texts).flatten().value_counts().flatten(), ["word", "n"])
             yield pa.record_batch({"word": [""], "n": [len(texts)]})
 
 
 def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
     words = _words(texts)
-    strings = words.strings()
+    strings, offsets = words.flatten(), words.offsets.to_numpy().astype(np.int64)
     number = pc.index_in(strings, frequent["word"].combine_chunks()).fill_null(-1).to_numpy()
-    log_counts = words.per_text(np.append(np.log10(frequent["n"].to_numpy() + 1), 0)[number])
+    log_counts = Ragged(np.append(np.log10(frequent["n"].to_numpy() + 1), 0)[number], offsets)
     rare = log_counts.keep(number < 0)
     return struct_of(
         n_words=log_counts.lengths,
@@ -77,5 +78,6 @@ def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
     )
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.between_spaces(pc.ascii_lower(texts))
+def _words(texts: pa.Array) -> pa.ListArray:
+    parts = (Words.between_spaces(pc.ascii_lower(part)) for part in text_portions(texts))
+    return pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, words.strings()) for words in parts])

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tallyworks.llm.arrays import Ragged
-from tallyworks.llm.attention import STRIDE, Architecture, Network
+from tallyworks.llm.attention import Architecture, Network
 from tallyworks.llm.corpus import KEY, document_key
 from tallyworks.llm.language_model import EncodedCorpus, LanguageModel, fit_language_model, score_texts
 from tallyworks.llm.queries import language_model_scores
@@ -43,11 +43,12 @@ def test_a_token_depends_only_on_earlier_tokens_of_its_own_window_and_text(rando
     def per_token(*texts):
         return random_model.network.log_probabilities(random_model.windows(ids_of(*texts)))
 
-    text = np.random.default_rng(1).integers(0, 15, 5 * STRIDE + 3)
-    changed, place = text.copy(), STRIDE + 4
+    stride = random_model.network.architecture.stride
+    text = np.random.default_rng(1).integers(0, 15, 5 * stride + 3)
+    changed, place = text.copy(), stride + 4
     changed[place] = np.flatnonzero(random_model.token_class != random_model.token_class[text[place]])[0]
 
-    assert np.flatnonzero(per_token(text) != per_token(changed))[[0, -1]].tolist() == [place, 3 * STRIDE - 1]
+    assert np.flatnonzero(per_token(text) != per_token(changed))[[0, -1]].tolist() == [place, 3 * stride - 1]
     assert per_token(changed, text)[len(text) :] == pytest.approx(per_token(text))
 
 
