@@ -20,14 +20,14 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SLOTS, _REMEMBERED_IDS = 2**22, 2**24
 _SLOT_SEED = 2**64 - 1
 _WORDS_PER_CALL = 500
-_SPACING_PROBE = " It's  two\twords,\n\nor 12 3 ' s . . \r\n"
+_PROBE = " It's  TWO\twords,\n\nor 12 3 ' s . . We'll. end.\r\n"
 
 
 class SubwordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)`` for batches of texts.
 
-    Under a vocabulary that drops white space, a text's ids are those of its words. The library then sees only
-    the words that this worker does not remember, which is about a tenth of the work. Other vocabularies get
+    Under a vocabulary that drops case and white space, a text's ids are those of its words and stops. The library
+    then sees only the words that this worker does not remember, about one in twenty. Other vocabularies get
     whole texts. The file is read where the job is submitted; by default it is looked up in ``$TOKENIZER_DIR``.
     """
 
@@ -37,13 +37,14 @@ class SubwordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary_size = self._tokenizer.get_vocab_size()
-        by_word = [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
-        self._drops_spaces = self._ids(_SPACING_PROBE) == by_word
+        self._special_tokens = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
+        pieces = _pieces(pc.ascii_lower(pa.array([_PROBE]))).strings().to_pylist()
+        self._by_word = self._ids(_PROBE) == [token for piece in pieces for token in self._ids(piece)]
         self._memory: _WordMemory | None = None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The 32-bit ids of each text, followed by ``end_id``."""
-        ids = self._encode_by_word(texts) if self._drops_spaces else self._encode_whole(texts)
+        ids = self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
         return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
     def _ids(self, text: str) -> list[int]:
@@ -56,7 +57,11 @@ class SubwordEncoder:
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         if self._memory is None or self._memory.used > _REMEMBERED_IDS:
             self._memory = _WordMemory()
-        words, memory = Words.between_spaces(texts), self._memory
+        # Special tokens are recognised before the case is dropped.
+        folded = pc.ascii_lower(texts)
+        utf8 = Ragged.from_bytes(folded, np.uint8).values.tobytes()
+        has_special = any(token.encode() in utf8 for token in self._special_tokens)
+        words, memory = _pieces(texts if has_special else folded), self._memory
         # Two independent hashes choose the slot and confirm the word, which makes 86 bits.
         slots, checks = (words.hashes(seed=_SLOT_SEED).values & (_SLOTS - 1)).view(np.int64), words.hashes().values
         entries = memory.table.take(slots)
@@ -79,6 +84,10 @@ class SubwordEncoder:
         return Ragged(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, word_starts))
 
 
+def _pieces(texts: pa.Array) -> Words:
+    return Words.between_spaces(texts).with_stops_apart()
+
+
 class _WordMemory:
     """A hash table in which a new word takes the slot of an old one, and the ids that its entries point into."""
 

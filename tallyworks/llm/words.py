@@ -56,6 +56,15 @@ class Words:
         hashes = self.hashes()
         return self.only(np.sort(np.unique(hashes.values + hashes.rows().view(np.uint64), return_index=True)[1]))
 
+    def with_stops_apart(self) -> Words:
+        """A full stop or comma that ends a word after a small letter becomes a word of its own."""
+        last = self.starts + self.lengths - 1
+        mark, before = self.texts.values[last], self.texts.values[last - 1]
+        stops = ((mark == ord(".")) | (mark == ord(","))) & _between(before, "a", "z")
+        after = np.flatnonzero(stops) + 1
+        starts, lengths = np.insert(self.starts, after, last[stops]), np.insert(self.lengths - stops, after, 1)
+        return Words(self.texts, starts, lengths, np.searchsorted(starts, self.texts.offsets))
+
     def strings(self) -> pa.Array:
         utf8 = Ragged.of_lengths(self.texts.values[ranges(self.starts, self.lengths)], self.lengths)
         return utf8.to_bytes().view(pa.string())
