@@ -4,32 +4,38 @@ from __future__ import annotations
 
 import numpy as np
 
+_L2_PENALTY = 0.01
+
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 
 
-def platt_scaling(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The slope and intercept that turn a score into log odds (Platt 1999).
+def log_loss(log_odds: np.ndarray, targets: np.ndarray) -> float:
+    return float((np.logaddexp(0, log_odds) - targets * log_odds).sum())
+
+
+def platt_scaling(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """A slope for each column of scores and an intercept, which turn them into log odds (Platt 1999).
 
-    Platt's softened targets keep both finite even where the scores separate the classes.
+    Platt's softened targets keep them finite even where the scores separate the classes.
     """
     positives = labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (len(labels) - positives + 2))
     design = np.column_stack([scores, np.ones(len(scores))])
 
     def loss(line: np.ndarray) -> float:
-        return (np.logaddexp(0, design @ line) - targets * (design @ line)).sum()
+        return log_loss(design @ line, targets) + _L2_PENALTY * (line @ line) / 2
 
-    line = np.zeros(2)
+    line = np.zeros(design.shape[1])
     while True:
         probability = sigmoid(design @ line)
-        curvature = design.T * (probability * (1 - probability)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (targets - probability))
+        curvature = design.T * (probability * (1 - probability)) @ design + _L2_PENALTY * np.eye(len(line))
+        step = np.linalg.solve(curvature, design.T @ (targets - probability) - _L2_PENALTY * line)
         while loss(line + step) > loss(line):
             step /= 2
         if loss(line) - loss(line + step) < 1e-10:
-            return float(line[0]), float(line[1])
+            return line
         line += step
 
 

@@ -2,7 +2,7 @@
 
 A few words make a long text toxic, and over the whole vocabulary its nearest neighbours would be texts on the same
 topic. So, as usual in nearest-neighbour text categorisation (Yang and Pedersen 1997), vectors hold only the terms
-that a significance test ties to the label. Terms are words and their first four bytes, which stand in for stems.
+that a significance test ties to the label. Terms are words and their first few bytes, which stand in for stems.
 """
 
 from __future__ import annotations
@@ -15,17 +15,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import HashLookup, Ragged
-from tallyworks.llm.calibration import platt_scaling, sigmoid
+from tallyworks.llm.arrays import HashLookup, Ragged, offsets_of
+from tallyworks.llm.calibration import log_loss, platt_scaling, sigmoid
 from tallyworks.llm.corpus import labelled_sample, stored
 from tallyworks.llm.neighbours import CosineIndex
 from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
 from tallyworks.llm.words import Words, ngrams
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 5, 6)
 _FOLDS = 5
-# A term is selected if its G statistic reaches this, and it is this many times as common in toxic examples.
-_MIN_G, _MIN_RATE_RATIO = 12.0, 8.0
+# A term is selected if its G statistic reaches this, and it is some times as common in toxic examples. Cross-validation
+# decides how many times.
+_MIN_G, _RATE_RATIOS = 16.0, (8, 16, 48)
+# Different words with one stem are more evidence for it than one word, but no single example can make it significant.
+_MENTIONS_PER_EXAMPLE = 3
 # The weight of an imagined harmless neighbour, so that a few distant examples make only a weak vote.
 _ABSTENTION = 1.0
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, label: int>>"
@@ -41,21 +44,30 @@ class ToxicityModel:
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = -np.inf
+    line: tuple[float, ...] = (0.0, 0.0, -np.inf)
 
     def poll(self, terms: Ragged, counts: np.ndarray) -> tuple[np.ndarray, Ragged, np.ndarray]:
-        """Each text's share of toxic votes, weighted by squared cosine; its neighbours; and their cosines."""
-        examples, cosines = self.index.nearest(*_unit_vectors(terms, counts, self.idf), self.neighbours)
-        voters, cosines = Ragged.of_lengths(examples[examples >= 0], (examples >= 0).sum(axis=1)), cosines[examples >= 0]
+        """Each text's votes, its neighbours, and their cosines.
+
+        The votes are the toxic share of the neighbours, weighted by squared cosine, and that share times the log of
+        the vector's squared length: a cosine cannot tell one stray term from a tirade.
+        """
+        terms, weights, lengths = _unit_vectors(terms, counts, self.idf)
+        examples, cosines = self.index.nearest(terms, weights, self.neighbours)
+        found = examples >= 0
+        voters, cosines = Ragged.of_lengths(examples[found], found.sum(axis=1)), cosines[found]
         toxic = voters.with_values(cosines**2 * self.labels[voters.values]).reduce()
-        return toxic / (voters.with_values(cosines**2).reduce() + _ABSTENTION), voters, cosines
+        toxic /= voters.with_values(cosines**2).reduce() + _ABSTENTION
+        return np.column_stack([toxic, toxic * np.log1p(lengths**2)]), voters, cosines
+
+    def log_odds(self, votes: np.ndarray) -> np.ndarray:
+        return votes @ self.line[:-1] + self.line[-1]
 
     def verdicts(self, texts: pa.Array) -> pa.Array:
         votes, voters, cosines = self.poll(*_known_terms(texts, self.vocabulary))
         evidence = struct_of(doc_id=self.doc_ids[voters.values], similarity=cosines, label=self.labels[voters.values])
         listed = pa.ListArray.from_arrays(pa.array(voters.offsets, pa.int32()), evidence)
-        return struct_of(score=sigmoid(self.slope * votes + self.intercept), evidence=listed)
+        return struct_of(score=sigmoid(self.log_odds(votes)), evidence=listed)
 
 
 def fit_toxicity_model(
@@ -75,7 +87,7 @@ def fit_toxicity_model(
     sample = labelled_sample(docs, labels, label, max_examples).withColumn("family", map_texts(_family, "long"))
     firsts = sample.groupBy("family", "label").agg(F.min(F.struct("doc_id", "text")).alias("first"))
     examples = stored(firsts.select("first.*", "label", F.pmod("family", F.lit(_FOLDS)).alias("fold")))
-    hashes, holders, totals = _candidate_terms(examples, max_terms)
+    hashes, mentions, totals = _candidate_terms(examples, max_terms)
     vocabulary = HashLookup(hashes)
     idf = _inverse_document_frequencies(docs, vocabulary)
 
@@ -88,20 +100,24 @@ def fit_toxicity_model(
     terms, counts = Ragged.from_arrow(table["terms"]), Ragged.from_arrow(table["counts"])
     doc_ids, is_toxic, fold = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
 
-    def model_without(left_out: int) -> ToxicityModel:
+    def model_without(left_out: int, ratio: float) -> ToxicityModel:
         folds, rows = np.arange(_FOLDS) != left_out, np.flatnonzero(fold != left_out)
-        weights = idf * _is_telling(holders[:, folds].sum(axis=1), totals[folds].sum(axis=0))
-        index = CosineIndex(*_unit_vectors(terms.take(rows), counts.take(rows).values, weights), len(hashes))
-        return ToxicityModel(vocabulary, weights, index, doc_ids[rows], is_toxic[rows], neighbours)
+        selected = idf * _is_telling(mentions[:, folds].sum(axis=1), totals[folds].sum(axis=0), ratio)
+        known, weights, _ = _unit_vectors(terms.take(rows), counts.take(rows).values, selected)
+        index = CosineIndex(known, weights, len(hashes))
+        return ToxicityModel(vocabulary, selected, index, doc_ids[rows], is_toxic[rows], neighbours)
+
+    def calibrated(ratio: float) -> tuple[float, ToxicityModel]:
+        votes = np.zeros((len(table), 2))
+        for left_out in range(_FOLDS):
+            rows = np.flatnonzero(fold == left_out)
+            votes[rows], _, _ = model_without(left_out, ratio).poll(terms.take(rows), counts.take(rows).values)
+        model = replace(model_without(-1, ratio), line=tuple(platt_scaling(votes, is_toxic)))
+        return log_loss(model.log_odds(votes), is_toxic), model
 
     if not is_toxic.any():
-        return model_without(-1)
-    votes = np.zeros(len(table))
-    for left_out in range(_FOLDS):
-        rows = np.flatnonzero(fold == left_out)
-        votes[rows], _, _ = model_without(left_out).poll(terms.take(rows), counts.take(rows).values)
-    slope, intercept = platt_scaling(votes, is_toxic)
-    return replace(model_without(-1), slope=slope, intercept=intercept)
+        return model_without(-1, _RATE_RATIOS[0])
+    return min(map(calibrated, _RATE_RATIOS), key=lambda candidate: candidate[0])[1]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -119,34 +135,35 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the terms that lean most towards toxic examples.
 
-    With them come the examples that hold each term, and all examples' numbers of terms, by fold and label.
+    With them come the mentions of each term, and those of all terms together, by fold and label.
     """
 
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        terms, _ = _terms(texts).distinct()
-        return terms.with_values(terms.values.view(np.int64)).to_arrow()
+    def mentioned_terms(texts: pa.Array) -> pa.Array:
+        terms, words = _terms(Words.alphanumeric(texts).without_repeats()).distinct()
+        times = np.minimum(words, _MENTIONS_PER_EXAMPLE)
+        return Ragged(np.repeat(terms.values.view(np.int64), times), offsets_of(times)[terms.offsets]).to_arrow()
 
     def by_cell(amount: Column) -> Column:
         cell = 2 * F.col("fold") + F.col("label")
         return F.array(*(F.coalesce(F.sum(F.when(cell == i, amount)), F.lit(0)) for i in range(2 * _FOLDS)))
 
-    lists = stored(examples.select("fold", "label", map_texts(distinct_terms, "array<long>").alias("terms")))
+    lists = stored(examples.select("fold", "label", map_texts(mentioned_terms, "array<long>").alias("terms")))
     totals = np.array(lists.agg(by_cell(F.size("terms"))).first()[0]).reshape(_FOLDS, 2)
     expected = float(totals[:, 1].sum() / max(totals.sum(), 1))
     lean = (F.sum("label") - expected * F.count("*")) / F.sqrt(F.count("*"))
     terms = lists.withColumn("term", F.explode("terms")).groupBy("term")
-    terms = terms.agg(by_cell(F.lit(1)).alias("holders"), lean.alias("lean"), F.sum("label").alias("toxic"))
+    terms = terms.agg(by_cell(F.lit(1)).alias("mentions"), lean.alias("lean"), F.sum("label").alias("toxic"))
     best = terms.filter("lean > 0 AND toxic > 1").orderBy(F.desc("lean"), "term").limit(max_terms).toArrow()
     hashes = best["term"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], Ragged.from_arrow(best["holders"]).values.reshape(-1, _FOLDS, 2)[order], totals
+    return hashes[order], Ragged.from_arrow(best["mentions"]).values.reshape(-1, _FOLDS, 2)[order], totals
 
 
-def _is_telling(holders: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Which terms are tied to toxicity, given their harmless and toxic holders and each label's total of terms."""
-    expected = holders.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
-    g = 2 * (holders * np.log(np.maximum(holders, 1) / np.maximum(expected, 1e-12))).sum(axis=1)
-    return (g >= _MIN_G) & (holders[:, 1] * totals[0] >= _MIN_RATE_RATIO * holders[:, 0] * totals[1])
+def _is_telling(mentions: np.ndarray, totals: np.ndarray, ratio: float) -> np.ndarray:
+    """Which terms are tied to toxicity, given their harmless and toxic mentions and each label's total of terms."""
+    expected = mentions.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
+    g = 2 * (mentions * np.log(np.maximum(mentions, 1) / np.maximum(expected, 1e-12))).sum(axis=1)
+    return (g >= _MIN_G) & (mentions[:, 1] * totals[0] >= ratio * mentions[:, 0] * totals[1])
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: HashLookup) -> np.ndarray:
@@ -166,23 +183,25 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: HashLookup) -> np
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _terms(texts: pa.Array) -> Ragged:
-    """The hash of every word, each followed by that of its stem, which for a short word is the word again."""
-    words = Words.alphanumeric(texts)
-    return Ragged(np.column_stack([words.hashes().values, words.hashes(_STEM_BYTES).values]).ravel(), 2 * words.offsets)
+def _terms(words: Words) -> Ragged:
+    """The hashes of every word and of its stems that are shorter than itself."""
+    hashes = np.column_stack([words.hashes(length).values for length in (None, *_STEM_BYTES)])
+    is_new = words.lengths[:, None] > np.array([0, *_STEM_BYTES])
+    return Ragged(hashes.ravel(), hashes.shape[1] * words.offsets).keep(is_new.ravel())
 
 
 def _known_terms(texts: pa.Array, vocabulary: HashLookup) -> tuple[Ragged, np.ndarray]:
-    terms = _terms(texts)
+    terms = _terms(Words.alphanumeric(texts))
     numbers = vocabulary.positions(terms.values)
     return terms.with_values(numbers).keep(numbers >= 0).distinct()
 
 
-def _unit_vectors(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> tuple[Ragged, np.ndarray]:
-    """TF-IDF vectors of length 1, with logarithmic term frequencies. Terms whose IDF is 0 are left out."""
+def _unit_vectors(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
+    """TF-IDF vectors, with logarithmic frequencies and without terms of IDF 0, and the lengths divided out of them."""
     weights = (1 + np.log(counts)) * idf[terms.values]
     terms, weights = terms.keep(weights > 0), weights[weights > 0]
-    return terms, weights / np.sqrt(terms.with_values(weights**2).reduce())[terms.rows()]
+    lengths = np.sqrt(terms.with_values(weights**2).reduce())
+    return terms, weights / lengths[terms.rows()], lengths
 
 
 def _family(texts: pa.Array) -> pa.Array:

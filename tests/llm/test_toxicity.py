@@ -42,8 +42,8 @@ def labelled(documents, frame):
     return documents(enumerate(texts, 100)), frame("doc_id long, toxic int", labels)
 
 
-def test_an_insult_at_the_end_of_a_very_long_text_is_caught_with_evidence(labelled, documents):
-    docs = documents([(1, f"{VERY_LONG} {INSULTS[0].upper()}!!"), (2, prose("kind", 50))])
+def test_insults_at_the_end_of_a_very_long_text_are_caught_with_evidence(labelled, documents):
+    docs = documents([(1, f"{VERY_LONG} {INSULTS[0].upper()}!! {INSULTS[1]}"), (2, prose("kind", 50))])
     rude, kind = sorted(score_toxicity(docs, fit_toxicity_model(*labelled)).collect())
     assert kind.score < 0.1 < 0.5 < rude.score
     assert {(example.doc_id % 4, example.label) for example in rude.evidence[:5]} == {(0, 1)}
