@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.operators import funnel
 from tallyworks.operators.rfm import segment_customers
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals
-from tallyworks.sources.catalog import read_checked_table, read_table
+from tallyworks.sources.catalog import read_table
 from tallyworks.sources.store import publish
 
 HAS_APP = "app_joined_on IS NOT NULL"
@@ -16,8 +16,8 @@ HAS_APP = "app_joined_on IS NOT NULL"
 
 def app_behavior_dashboard(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the app users' funnel with its ranked drop-offs. Users, buyers and conversion repeat on each row."""
-    users = read_checked_table(spark, source, "cafe_customers").filter(HAS_APP)
-    activity = funnel.user_activity(users, read_checked_table(spark, source, "app_events"), "customer_id")
+    users = read_table(spark, source, "cafe_customers").filter(HAS_APP)
+    activity = funnel.user_activity(users, read_table(spark, source, "app_events"), "customer_id")
     steps = funnel.funnel_dropoff(funnel.funnel_counts(activity, measures=funnel.APP_KPIS))
     kpis = [kpi.name for kpi in funnel.APP_KPIS]
     with publish(spark, output) as release:

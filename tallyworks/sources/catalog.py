@@ -5,7 +5,9 @@ A source is a folder that holds each table as ``<name>.parquet``, either one fil
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "students": """
@@ -45,30 +47,39 @@ class SchemaError(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read a table with its declared schema. No file is opened until the result is used."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+def read_table(spark: SparkSession, source: str, name: str, allow_missing: bool = False) -> DataFrame:
+    """Read a table's declared columns, failing at once where one is mistyped or would silently read as null.
 
-
-def read_checked_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, but fail at once where a missing column would otherwise read as null."""
-    table = read_table(spark, source, name)
-    stored = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
-    faults = [
-        f"{column} should be {declared} but is {stored.get(column, 'missing')}"
-        for column, declared in table.dtypes
-        if stored.get(column) != declared
-    ]
-    if faults:
-        raise SchemaError(f"Table {name} does not match its schema: {'; '.join(faults)}")
-    return table
+    With ``allow_missing``, a column that the files lack is left out, for jobs that can do without it.
+    """
+    return spark.read.schema(_checked_schema(spark, source, name, allow_missing)).parquet(f"{source}/{name}.parquet")
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table's files as a stream with its declared schema, the oldest files first."""
     # By default Spark silently skips a file that arrives with a date over a week before the newest file's.
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(_checked_schema(spark, source, name)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if a pattern names it; the braces make a pattern of the exact name.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
+
+
+def _checked_schema(spark: SparkSession, source: str, name: str, allow_missing: bool = False) -> StructType:
+    declared = StructType.fromDDL(SCHEMAS[name])
+    try:
+        stored = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # The folder has no files yet.
+        return declared
+    wanted = [field for field in declared if field.name in stored or not allow_missing]
+    faults = [
+        f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
+        for field in wanted
+        if stored.get(field.name) != field.dataType.simpleString()
+    ]
+    if faults:
+        raise SchemaError(f"Table {name} does not match its schema: {'; '.join(faults)}")
+    return StructType(wanted)

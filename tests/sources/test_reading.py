@@ -1,11 +1,13 @@
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from tallyworks import workspace
 from tallyworks.session import session_settings
-from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_checked_table
+from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_table
 from tallyworks.sources.csv import load_tables, read_csv, read_lines
 from tests.support.compare import assert_rows
 
@@ -19,6 +21,31 @@ def test_csv_types_are_inferred_around_missing_values(spark, tmp_path):
     assert_rows(df, [(1, 6.5, 'a, "b"', None), (None, 2.0, "85%", None), (-3, None, None, None)])
 
 
+def test_an_untidy_file_reads_as_pandas_reads_it(spark, tmp_path):
+    lines = ["id,passed,score,note", "1234567890123456789,True,NaN,NULL", "1234567890123456788,false,2.5,x", "7,TRUE"]
+    (tmp_path / "marks.csv").write_text("\n".join(lines))
+    theirs = pd.read_csv(tmp_path / "marks.csv")
+    ours = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in ours.dtypes] == ["bigint", "boolean", "double", "string"]
+    assert_rows(ours, theirs.astype(object).where(theirs.notna(), None).to_numpy().tolist())
+
+
+def test_no_digit_and_no_value_is_lost_silently(spark, tmp_path):
+    (tmp_path / "long_ids.csv").write_text("id\n9223372036854775808\n1\n")
+    (tmp_path / "long_row.csv").write_text("a,b\n1,2\n3,4,5\n")
+    assert_rows(read_csv(spark, str(tmp_path / "long_ids.csv")), [("9223372036854775808",), ("1",)])
+    with pytest.raises(SparkRuntimeException, match="beyond its last heading: 5"):
+        read_csv(spark, str(tmp_path / "long_row.csv"))
+
+
+def test_rows_that_do_not_fit_their_schema_are_set_aside_with_a_reason(spark, tmp_path):
+    (tmp_path / "marks.csv").write_text("id,attendance\n1, NA\n2,85%\n3, 85 \n4\n5,1,2\n")
+    tables = load_tables(spark, str(tmp_path), {"marks": "id bigint, attendance int"})
+    assert_rows(tables["marks"], [(1, None), (3, 85), (4, None)])
+    rejected = [("2", "85%", "attendance is not a valid int"), ("5", "1", "too many values")]
+    assert_rows(tables["marks_rejected"], rejected)
+
+
 def test_a_csv_schema_picks_columns_by_name(spark, tmp_path):
     (tmp_path / "answers.csv").write_text(CSV)
     assert_rows(read_csv(spark, str(tmp_path), "real string, whole int"), [("6.5", 1), ("2", None), (None, -3)])
@@ -40,7 +67,7 @@ def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
         read_lines(spark, str(tmp_path / "uploads")).write.parquet(str(tmp_path / "student_csv_lines.parquet"))
 
-    landed = read_checked_table(spark, str(tmp_path), "student_csv_lines")
+    landed = read_table(spark, str(tmp_path), "student_csv_lines")
     expected = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
     assert_rows(landed.selectExpr("substring_index(file_name, '/', -1)", "line_no", "raw_line"), expected)
 
@@ -49,7 +76,7 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT '1' AS store_id, 'Lake' AS store_name").write.parquet(str(tmp_path / "cafe_stores.parquet"))
     faults = "store_id should be bigint but is string; city should be string but is missing"
     with pytest.raises(SchemaError, match=faults):
-        read_checked_table(spark, str(tmp_path), "cafe_stores")
+        read_table(spark, str(tmp_path), "cafe_stores")
 
 
 def test_scratch_output_goes_to_the_sessions_shared_folder(spark, tmp_path):
