@@ -13,8 +13,7 @@ from tallyworks.operators.rfm import merged_history, purchase_history
 from tallyworks.operators.sales import conform_labels, order_totals
 from tallyworks.sources.catalog import read_stream, read_table
 from tallyworks.sources.store import Release
-from tallyworks.streaming.runner import advance_clock, run_stream
-from tallyworks.workspace import materialize
+from tallyworks.streaming.runner import run_stream
 
 
 def stream_hourly_sales(
@@ -41,27 +40,14 @@ def stream_rfm_metrics(
 
 
 def stream_store_sales(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    delay: str = "31 days",
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep each store's daily sales current, until a day closes ``delay`` after its end.
-
-    This suits figures that must stop changing, such as those behind a monthly close. Time is that of the newest
-    order of earlier batches. Orders for a closed day go to the table ``late_orders``.
-    """
+    """Keep each store's daily orders, quantity and sales current. A late order amends the day it was placed on."""
 
-    def add_to_open_days(orders: DataFrame, release: Release) -> None:
-        orders = materialize(orders)
-        before, _ = advance_clock(release, orders, "ordered_at")
-        closes_at = F.expr(f"CAST(order_date + 1 AS TIMESTAMP_NTZ) + INTERVAL '{delay}'")
-        is_late = F.coalesce(closes_at <= before, F.lit(False))
-        release.append("late_orders", orders.filter(is_late))
-        _add_to_windows(release, "store_sales", orders.filter(~is_late), "1 day", "store_id")
+    def add_to_days(orders: DataFrame, release: Release) -> None:
+        _add_to_windows(release, "store_sales", orders, "1 day", "store_id")
 
-    return _count_each_order_once(spark, source, output, files_per_batch, add_to_open_days).read("store_sales")
+    return _count_each_order_once(spark, source, output, files_per_batch, add_to_days).read("store_sales")
 
 
 def _add_to_windows(release: Release, table: str, orders: DataFrame, window: str, by: str) -> None:

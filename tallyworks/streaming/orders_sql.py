@@ -14,7 +14,6 @@ SELECT customer_id, max(order_date) AS last_order_date, count(DISTINCT order_id)
 FROM lines WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
 
-# Holds as long as no order arrives after its day was closed.
 DAILY_WINDOW_SALES = f"""{WITH_LINES}
 SELECT order_date::TIMESTAMP AS window_start, store_id, count(DISTINCT order_id) AS n_orders,
        sum(quantity)::BIGINT AS quantity, sum(sales) AS sales

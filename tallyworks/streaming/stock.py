@@ -23,17 +23,16 @@ def gold_stock_posting(
 
 
 def stream_gold_sales(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    files_per_batch: int | None = None,
-    delay: str = "31 days",
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the shop's daily number, pieces and value of sales current. A day closes once it is ``delay`` old."""
+    """Keep the shop's daily number, pieces and value of sales current. A late booking amends its day.
+
+    The state is one row per day, so no day ever has to be closed.
+    """
     ledger = read_stream(spark, source, "gold_movements", files_per_batch).filter("kind = 'sale'")
     sales = ledger.selectExpr("moved_at", "-bigint(qty) AS quantity", "-(qty * unit_price) AS sales")
 
     def upsert_days(changed: DataFrame, release: Release) -> None:
         release.upsert("daily_sales", changed, ["window_start"])
 
-    return run_stream(stream_sales(sales, "moved_at", "1 day", delay), output, upsert_days).read("daily_sales")
+    return run_stream(stream_sales(sales, "moved_at", "1 day"), output, upsert_days).read("daily_sales")

@@ -8,7 +8,6 @@ SELECT item_id, coalesce(sum(qty) FILTER (qty > 0), 0)::BIGINT AS qty_in,
 FROM gold_movements GROUP BY item_id
 """
 
-# Holds as long as no sale is booked after its day was closed.
 DAILY_GOLD_SALES = """
 SELECT moved_at::DATE::TIMESTAMP AS window_start, count(*) AS n_sales, -sum(qty)::BIGINT AS quantity,
        -sum(qty::BIGINT * unit_price) AS sales

@@ -1,4 +1,4 @@
-"""Sales per window of event time, with state that a watermark keeps bounded."""
+"""Sales per window of event time."""
 
 from __future__ import annotations
 
@@ -12,17 +12,18 @@ from tallyworks.operators.measures import QUANTITY, SALES
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def stream_sales(sales: DataFrame, ts: str, window: str, delay: str, by: Sequence[str] = ()) -> DataFrame:
+def stream_sales(sales: DataFrame, ts: str, window: str, delay: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """The number, quantity and value of sales per tumbling window of the wall-clock time ``ts``.
 
-    A window closes once a sale is ``delay`` past its end. Sales that arrive for it after that may be left out.
+    Every sale counts, however late. Only where the windows are too many to keep, give a ``delay``: a window then
+    closes once any sale is that far past its end, and Spark discards what arrives for it afterwards.
     """
     # A watermark needs an instant. Counting from the epoch, unlike a cast, doesn't involve the session's zone.
     instant = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`))")
     window_start = F.expr(f"{_EPOCH} + unix_micros(window.start) * INTERVAL 1 MICROSECOND AS window_start")
+    timed = sales.withColumn("_instant", instant)
     return (
-        sales.withColumn("_instant", instant)
-        .withWatermark("_instant", delay)
+        (timed.withWatermark("_instant", delay) if delay else timed)
         .groupBy(F.window("_instant", window), *by)
         .agg(F.count("*").alias("n_sales"), QUANTITY.column, SALES.column)
         .select(window_start, *by, "n_sales", "quantity", "sales")

@@ -4,10 +4,13 @@ from decimal import Decimal
 
 import pytest
 
-from tallyworks.sources.store import latest_release, publish
+from tallyworks.sources.catalog import read_stream
+from tallyworks.sources.store import publish
 from tallyworks.streaming.app import stream_abandoned_carts
 from tallyworks.streaming.orders import stream_store_sales
+from tallyworks.streaming.runner import run_stream
 from tallyworks.streaming.stock import gold_stock_posting, stream_gold_sales
+from tallyworks.streaming.windows import stream_sales
 from tests.support.compare import assert_rows
 from tests.support.tables import add_file
 
@@ -44,25 +47,35 @@ def test_tables_without_their_checkpoint_are_not_resumed(spark, awkward_source,
         stream_abandoned_carts(spark, awkward_source, tmp_path)
 
 
-def test_a_closed_day_no_longer_changes(spark, tmp_path):
+def test_an_order_dated_decades_ahead_shuts_out_no_other(spark, tmp_path):
     def sales_after(*orders):
         rows = [(order_id, None, 1, after(days=day), None, None, MIDNIGHT, None) for order_id, day in orders]
         add_file(tmp_path, "cafe_orders", rows)
-        return stream_store_sales(spark, str(tmp_path), tmp_path / "sales", delay="3 days")
+        return stream_store_sales(spark, str(tmp_path), tmp_path / "sales")
 
     add_file(tmp_path, "cafe_order_details", [(i, i, 1, "Tea", 1, Decimal(5)) for i in range(4)])
-    sales_after((0, 0), (1, 10))
-    days = sales_after((2, 0), (3, 9), (1, 10)).select("window_start", "n_orders")
-    assert_rows(days, [(after(days=0), 1), (after(days=9), 1), (after(days=10), 1)])
-    assert_rows(latest_release(spark, tmp_path / "sales").read("late_orders").select("order_id"), [(2,)])
+    sales_after((0, 0), (1, 9_900))
+    days = sales_after((2, 0), (3, 9), (1, 9_900)).select("window_start", "n_orders")
+    assert_rows(days, [(after(days=0), 2), (after(days=9), 1), (after(days=9_900), 1)])
 
 
-def test_a_late_booking_counts_only_while_its_day_is_open(spark, tmp_path):
-    def sales_after(*days):
-        rows = [(0, 1, "sale", -2, None, after(days=day), MIDNIGHT, None) for day in days]
-        add_file(tmp_path, "gold_movements", rows)
-        return stream_gold_sales(spark, str(tmp_path), tmp_path / "sales", delay="3 days")
+def book_sales(source, *days):
+    add_file(source, "gold_movements", [(0, 1, "sale", -2, None, after(days=day), MIDNIGHT, None) for day in days])
 
-    sales_after(0, 8, 10)
-    days = sales_after(0, 8).select("window_start", "quantity")
-    assert_rows(days, [(after(days=0), 2), (after(days=8), 4), (after(days=10), 2)])
+
+def test_a_sale_dated_decades_ahead_shuts_out_no_other(spark, tmp_path):
+    for days in ((0, 8, 9_900), (0, 8), (9,)):
+        book_sales(tmp_path, *days)
+        sales = stream_gold_sales(spark, str(tmp_path), tmp_path / "sales")
+    expected = [(after(days=day), quantity) for day, quantity in ((0, 4), (8, 4), (9, 2), (9_900, 2))]
+    assert_rows(sales.select("window_start", "quantity"), expected)
+
+
+def test_windows_close_only_where_a_delay_is_asked_for(spark, tmp_path):
+    for days in ((0, 8, 10), (0, 8)):
+        book_sales(tmp_path, *days)
+        ledger = read_stream(spark, str(tmp_path), "gold_movements").selectExpr("*", "-qty AS quantity", "0 AS sales")
+        windows = stream_sales(ledger, "moved_at", "1 day", delay="3 days")
+        stored = run_stream(windows, tmp_path / "sales", lambda rows, to: to.upsert("days", rows, ["window_start"]))
+    expected = [(after(days=0), 2), (after(days=8), 4), (after(days=10), 2)]
+    assert_rows(stored.read("days").select("window_start", "quantity"), expected)

@@ -34,21 +34,13 @@ def tagged_pages(source):
     return [(page["url"], page["page_id"], page["fetched_at"], *tagged) for page, *tagged in documents]
 
 
-def store_sales_that_never_close(spark, source, *options):
-    return orders.stream_store_sales(spark, source, *options, delay="1000 days")
-
-
-def gold_sales_that_never_close(spark, source, *options):
-    return stock.stream_gold_sales(spark, source, *options, delay="1000 days")
-
-
 # Each job, the table that it follows, and its result computed at once.
 STREAMS = {
     stock.gold_stock_posting: ("gold_movements", by_sql(stock_sql.POSTED_STOCK)),
-    gold_sales_that_never_close: ("gold_movements", by_sql(stock_sql.DAILY_GOLD_SALES)),
+    stock.stream_gold_sales: ("gold_movements", by_sql(stock_sql.DAILY_GOLD_SALES)),
     orders.stream_hourly_sales: ("cafe_orders", by_sql(orders_sql.HOURLY_CHANNEL_SALES)),
     orders.stream_rfm_metrics: ("cafe_orders", by_sql(orders_sql.CUSTOMER_METRICS)),
-    store_sales_that_never_close: ("cafe_orders", by_sql(orders_sql.DAILY_WINDOW_SALES)),
+    orders.stream_store_sales: ("cafe_orders", by_sql(orders_sql.DAILY_WINDOW_SALES)),
     app.stream_funnel_progress: ("app_events", by_sql(app_sql.FUNNEL_PROGRESS)),
     app.stream_abandoned_carts: ("app_events", by_sql(app_sql.ABANDONED_CARTS)),
     scoring.stream_exam_scoring: ("student_csv_lines", scored_lines),
