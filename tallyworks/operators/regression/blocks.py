@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import leaves_slots_idle
+from tallyworks.operators.sizing import checkpoint_partitions, leaves_slots_idle
 from tallyworks.session import task_slots
 from tallyworks.workspace import materialize
 
@@ -21,8 +21,8 @@ Summary = TypeVar("Summary")
 
 # At most this many numbers, 256 MB, come back from the cluster in one reduction.
 _MAX_COLLECTED_NUMBERS = 2**25
-# One process merges the summaries of about this many task slots.
-_FAN_IN = 32
+# No process merges more summaries than this.
+FAN_IN = 32
 
 
 def vector(expressions: Sequence[str]) -> Column:
@@ -54,15 +54,16 @@ class Blocks:
         return replace(self, vectors=self.vectors.repartition(slots), partitions=slots)
 
     def materialized(self) -> Blocks:
-        return replace(self, vectors=materialize(self.vectors))
+        vectors = materialize(self.vectors)
+        return replace(self, vectors=vectors, partitions=checkpoint_partitions(vectors))
 
     def reduce(
         self, summarise: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary], size: int
     ) -> Summary | None:
         """Summarise the records that have no missing number, in one pass; None if there are none.
 
-        ``size`` is about how many numbers a summary holds. Every task returns one. Unless those are known to
-        be few, a second stage merges them first, so what is collected never grows with the table.
+        ``size`` is about how many numbers a summary holds. Every task returns one, and they are merged in a tree,
+        so neither what a task reads nor what is collected grows with the table.
         """
         width = self.width
 
@@ -74,10 +75,14 @@ class Blocks:
             return _merged((pickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0)), merge)
 
         summaries = self.vectors.mapInArrow(summarise_task, "summary binary")
-        affordable = max(_MAX_COLLECTED_NUMBERS // size, 1)
-        if self.partitions is None or self.partitions > min(affordable, _FAN_IN):
-            mergers = min(task_slots(summaries.sparkSession) // _FAN_IN + 1, affordable)
-            summaries = summaries.repartition(mergers).mapInArrow(merge_task, "summary binary")
+        count = self.partitions
+        if count is None:
+            summaries = materialize(summaries)
+            count = checkpoint_partitions(summaries)
+        while count > min(max(_MAX_COLLECTED_NUMBERS // size, 1), FAN_IN):
+            count = -(-count // FAN_IN)
+            addressed = summaries.withColumn("merger", F.spark_partition_id() % count)
+            summaries = addressed.repartitionById(count, "merger").mapInArrow(merge_task, "summary binary")
         collected = [pickle.loads(row.summary) for row in summaries.collect()]
         return functools.reduce(merge, collected) if collected else None
 

@@ -19,10 +19,10 @@ from tallyworks.operators.histograms import equal_width_bins
 from tallyworks.operators.ordering import previous_value, row_numbers
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.evaluation import regression_metrics, residuals
-from tallyworks.operators.regression.models import LinearModel, predict, term_moments
+from tallyworks.operators.regression.models import LinearModel, design_terms, predict, term_moments
 from tallyworks.operators.regression.moments import Moments
 from tallyworks.operators.regression.normality import shapiro_wilk
-from tallyworks.operators.regression.terms import count_terms
+from tallyworks.operators.regression.terms import Terms, count_terms
 from tallyworks.operators.sizing import freeze, local_frame
 from tallyworks.session import concurrently
 from tallyworks.workspace import materialize
@@ -94,22 +94,21 @@ def breusch_pagan(df: DataFrame, features: Sequence[str], label: str, degrees: M
     every term, redundant or not, while the F test uses their rank.
     """
     widths = {name: count_terms(len(features), degree) for name, degree in degrees.items()}
-    highest = max(degrees.values())
-    first = term_moments(df, features, [label], highest).get(0)
+    terms = design_terms(df, features, max(degrees.values()))
+    first = term_moments(df, features, [label], terms).get(0)
     if first is None:
         rows = [(name, 0, None, width, None, None, 0, -1, None) for name, width in widths.items()]
     else:
         refits = {
-            f"_refit_{i}": LinearModel.least_squares(first.select(range(widths[name])), features, degree)
-            for i, (name, degree) in enumerate(degrees.items())
+            f"_refit_{i}": LinearModel.least_squares(first, features, degree, terms)
+            for i, degree in enumerate(degrees.values())
         }
         squares = [f"pow(({label}) - {refit}, 2)" for refit in refits]
-        second = term_moments(predict(refits, df), features, squares, highest)[0]
-        label_variance = first.scatter[-1, -1] / first.n
-        rows = [
-            (name, *_koenker_test(second.select(range(width), label=i - len(widths)), label_variance))
-            for i, (name, width) in enumerate(widths.items())
-        ]
+        second = term_moments(predict(refits, df), features, squares, terms)[0]
+        label_variance, rows = first.scatter[-1, -1] / first.n, []
+        for i, (name, degree) in enumerate(degrees.items()):
+            moments = second.select(range(len(terms.up_to(degree))), label=i - len(degrees))
+            rows.append((name, *_koenker_test(moments, widths[name], label_variance)))
     columns = "lm double, lm_df int, lm_p double, f_value double, f_df1 int, f_df2 bigint, f_p double"
     return local_frame(df.sparkSession, rows, f"model string, n_rows bigint, {columns}")
 
@@ -150,7 +149,7 @@ def vif(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
 
     A constant feature has no R². One that the others explain fully has no variance inflation factor.
     """
-    moments = term_moments(df, list(features.values()), []).get(0)
+    moments = term_moments(df, list(features.values()), [], Terms.all(len(features), 1)).get(0)
     rows = []
     for i, name in enumerate(features):
         others = [j for j in range(len(features)) if j != i]
@@ -166,9 +165,8 @@ def _explained(moments: Moments) -> tuple[float | None, int]:
     return None if r2 is None else max(r2, 0.0), fit.rank
 
 
-def _koenker_test(moments: Moments, label_variance: float) -> tuple:
-    n, width = moments.n, len(moments.mean) - 1
-    r2, rank = _explained(moments)
+def _koenker_test(moments: Moments, width: int, label_variance: float) -> tuple:
+    n, (r2, rank) = moments.n, _explained(moments)
     spare = n - rank - 1
     is_noise = np.sqrt(moments.scatter[-1, -1] / n) <= _PERFECT_FIT * (moments.mean[-1] + _PERFECT_FIT * label_variance)
     if r2 is None or is_noise or rank < 1 or spare < 1:

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
-from tallyworks.operators.regression.models import LinearModel, Model, predict, term_moments
-from tallyworks.operators.regression.terms import count_terms
-from tallyworks.operators.regression.wide import MAX_PASSES, WidePolynomialModel, fit_polynomial
+from tallyworks.operators.regression.models import LinearModel, Model, fit_polynomials, predict, term_moments
+from tallyworks.operators.regression.terms import Terms, count_terms
+from tallyworks.operators.regression.wide import WidePolynomialModel
 from tallyworks.operators.sizing import local_frame, spread
 from tallyworks.operators.splitting import IS_TRAIN
 
 log = logging.getLogger(__name__)
 
 DEGREES = (2, 3, 4, 5)
+# The relative gradient at which fits are compared. A model that is put to use gets the stricter default of its fit.
+SWEEP_TOLERANCE = 1e-3
 
 
 def residuals(models: Mapping[str, Model], df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -34,8 +36,10 @@ def residuals(models: Mapping[str, Model], df: DataFrame, label: str, keep: Sequ
     )
 
 
-def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[str] = ()) -> DataFrame:
-    """Mean error, MAE, MSE, RMSE and R². R² is about each group's own mean, so it may be negative."""
+def regression_metrics(
+    df: DataFrame, label: str, predicted: str, by: Sequence[str] = (), also: Sequence[str] = ()
+) -> DataFrame:
+    """Mean error, MAE, MSE, any SQL aggregates in ``also``, RMSE, and R² about each group's own mean."""
     return (
         df.selectExpr("*", f"({label}) - ({predicted}) AS _error")
         .groupBy(*by)
@@ -44,6 +48,7 @@ def regression_metrics(df: DataFrame, label: str, predicted: str, by: Sequence[s
             F.expr("avg(_error) AS mean_error"),
             F.expr("avg(abs(_error)) AS mae"),
             F.expr("avg(_error * _error) AS mse"),
+            *map(F.expr, also),
             variance(F.expr(f"IF(_error IS NULL, NULL, {label})")).alias("_variance"),
         )
         .selectExpr("* EXCEPT (_variance)", "sqrt(mse) AS rmse", "1 - try_divide(mse, _variance) AS r2")
@@ -67,29 +72,36 @@ def compare_models(
 
 
 def holdout_eval(models: Mapping[str, Model], df: DataFrame, label: str) -> DataFrame:
-    """Each model's final measures on the test rows."""
+    """Each model's final measures on the test rows. ``n_unscored`` counts those that lack a feature."""
     errors = residuals(models, df.filter("split = 'test'"), label)
-    return regression_metrics(errors, "actual", "predicted", ["model"])
+    return regression_metrics(errors, "actual", "predicted", ["model"], ["count_if(predicted IS NULL) AS n_unscored"])
 
 
 def degree_sweep(
-    df: DataFrame, features: Sequence[str], label: str, degrees: Sequence[int] = DEGREES, max_passes: int = MAX_PASSES
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    degrees: Sequence[int] = DEGREES,
+    tolerance: float = SWEEP_TOLERANCE,
 ) -> DataFrame:
-    """Train a polynomial of each degree on its own, however wide, and compare cost and validation error.
+    """Train a polynomial of each degree, however wide, and compare cost and validation error.
 
-    ``n_passes`` counts the solver's passes over the training rows. ``converged`` is false where it ran out of
-    them, which happens when there are about as many independent terms as rows.
+    ``train_seconds`` covers the degree's fit and all of the one pass that scores every degree. ``n_passes`` counts
+    the solver's passes over the training rows, and ``gradient`` is the relative gradient that it left.
     """
-    train, valid = df.filter(IS_TRAIN), spread(df.filter("split = 'valid'"))
-    rows = []
-    for degree in degrees:
+    models, seconds, began = {}, {}, time.perf_counter()
+    for model in fit_polynomials(df.filter(IS_TRAIN), features, label, degrees, tolerance):
+        models[str(model.degree)], seconds[model.degree] = model, time.perf_counter() - began
         began = time.perf_counter()
-        model = fit_polynomial(train, features, label, degree, max_passes)
-        seconds = time.perf_counter() - began
-        effort = (model.passes, model.converged) if isinstance(model, WidePolynomialModel) else (1, True)
-        scores = regression_metrics(predict({"predicted": model}, valid), label, "predicted").first()
-        rows.append((degree, count_terms(len(features), degree), seconds, *effort, scores.rmse, scores.r2))
-    return _ranked_degrees(df, rows, "train_seconds double, n_passes int, converged boolean")
+    errors = residuals(models, spread(df.filter("split = 'valid'")), label)
+    scores = regression_metrics(errors, "actual", "predicted", ["model"]).collect()
+    validation, scoring_seconds = {row.model: (row.rmse, row.r2) for row in scores}, time.perf_counter() - began
+    rows = []
+    for name, model in models.items():
+        effort = (model.passes, model.gradient) if isinstance(model, WidePolynomialModel) else (1, 0.0)
+        cost = (count_terms(len(features), model.degree), seconds[model.degree] + scoring_seconds, *effort)
+        rows.append((model.degree, *cost, *validation.get(name, (None, None))))
+    return _ranked_degrees(df, rows, "train_seconds double, n_passes int, gradient double")
 
 
 def exact_degree_sweep(
@@ -102,7 +114,8 @@ def exact_degree_sweep(
     """
     began = time.perf_counter()
     both = df.filter("split IN ('train', 'valid')")
-    moments = term_moments(both, features, [label], max(degrees), group="split = 'valid'", groups=2)
+    all_terms = Terms.all(len(features), max(degrees))
+    moments = term_moments(both, features, [label], all_terms, group="split = 'valid'", groups=2)
     if 0 not in moments:
         raise ValueError("There are no complete rows to fit a model to")
     shared_seconds = time.perf_counter() - began
@@ -115,8 +128,9 @@ def exact_degree_sweep(
         fit = (train.intercept(slopes), slopes)
         validation = (math.sqrt(valid.mse(*fit)), valid.r2(*fit)) if valid else (None, None)
         rows.append((degree, len(terms), math.sqrt(train.mse(*fit)), *validation))
-        seconds = time.perf_counter() - began
-        log.info("Degree %d took %.3f s after a shared pass of %.3f s", degree, seconds, shared_seconds)
+        # The work of the pass grows with the square of the number of terms.
+        seconds = time.perf_counter() - began + shared_seconds * (len(terms) / len(all_terms)) ** 2
+        log.info("Degree %d took %.3f s with its part of a shared pass of %.3f s", degree, seconds, shared_seconds)
     return _ranked_degrees(df, rows, "train_rmse double")
 
 

@@ -14,12 +14,17 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.regression import solvers
+from tallyworks.operators.regression.bases import ListedBasis, combine
 from tallyworks.operators.regression.blocks import Blocks, to_block, vector
 from tallyworks.operators.regression.moments import Moments, grouped_moments, pooled
-from tallyworks.operators.regression.terms import count_terms, expand
+from tallyworks.operators.regression.terms import Terms, count_terms, expand
+from tallyworks.operators.regression.wide import GRADIENT_TOLERANCE, WideDesign, WidePolynomialModel
 
-# The moments of this many terms take 128 MB in every task.
-MAX_MOMENT_TERMS = 4_096
+# Up to this many terms, it does not pay to look for those that are zero in every row.
+_FEW_TERMS = 1_000
+# With more terms than this, iterating is cheaper than their moments. Both give the smallest-norm fit.
+_MOMENT_TERMS = 2_048
+_AS_EXACT_AS_MOMENTS = 1e-8
 
 
 class Model(Protocol):
@@ -40,20 +45,40 @@ class LinearModel:
     alpha: float | None = None
 
     @classmethod
-    def least_squares(cls, moments: Moments, features: Sequence[str], degree: int) -> LinearModel:
-        """The fit to the moments of the terms; where the slopes are not unique, those with the smallest norm."""
+    def on_terms(
+        cls, features: Sequence[str], degree: int, terms: Terms, intercept: float, slopes: np.ndarray
+    ) -> LinearModel:
+        """The model with these slopes on the given terms, and 0 on the others."""
+        all_slopes = np.zeros(count_terms(len(features), degree))
+        all_slopes[terms.places] = slopes
+        return cls(list(features), degree, intercept, all_slopes.tolist())
+
+    @classmethod
+    def least_squares(cls, moments: Moments, features: Sequence[str], degree: int, terms: Terms) -> LinearModel:
+        """The fit up to ``degree`` to the moments of ``terms``; where slopes are not unique, the smallest in norm."""
+        terms = terms.up_to(degree)
+        moments = moments.select(range(len(terms)))
         slopes = solvers.least_squares(moments).slopes
-        return cls(list(features), degree, moments.intercept(slopes), slopes.tolist())
+        return cls.on_terms(features, degree, terms, moments.intercept(slopes), slopes)
 
     def predict_block(self, features: np.ndarray) -> np.ndarray:
-        return self.intercept + np.asarray(self.slopes) @ expand(features, self.degree)
+        slopes = np.asarray(self.slopes)
+        used = Terms.all(len(features), self.degree).where(slopes != 0)
+        return self.intercept + combine(ListedBasis(used), features, slopes[used.places])
+
+
+def design_terms(df: DataFrame, features: Sequence[str], degree: int) -> Terms:
+    """The terms that a fit has to consider. Rare levels make many products of which most are zero in every row."""
+    if degree == 1 or count_terms(len(features), degree) <= _FEW_TERMS:
+        return Terms.all(len(features), degree)
+    return Terms.occurring(Blocks.of(df, features), degree)
 
 
 def term_moments(
     df: DataFrame,
     features: Sequence[str],
     labels: Sequence[str],
-    degree: int = 1,
+    terms: Terms,
     group: str | None = None,
     groups: int = 1,
 ) -> dict[int, Moments]:
@@ -62,17 +87,16 @@ def term_moments(
     Terms exist only inside the tasks, one batch at a time. They are never stored or shuffled. It takes one
     pass, and a more exact second one only if the first shows that it is needed.
     """
-    width, n_terms = len(features), count_terms(len(features), degree)
-    if n_terms > MAX_MOMENT_TERMS:
-        raise ValueError(f"{n_terms} terms are too many for an exact fit; fit_polynomial handles wider models")
+    width, degree = len(features), terms.factors.shape[1]
+    are_all = len(terms) == count_terms(width, degree)
 
     def variables(block: np.ndarray) -> np.ndarray:
-        return np.vstack([expand(block[:width], degree), block[width:]])
+        return np.vstack([expand(block[:width], degree) if are_all else terms.of(block[:width]), block[width:]])
 
     blocks = Blocks.of(df, [*features, *labels, *([group] if groups > 1 else [])])
-    job = (blocks.spread() if degree > 1 else blocks, variables, n_terms + len(labels), groups)
+    job = (blocks.spread() if degree > 1 else blocks, variables, len(terms) + len(labels), groups)
     moments = grouped_moments(*job)
-    if moments and solvers.is_ill_conditioned(pooled(moments.values()).select(range(n_terms))):
+    if moments and solvers.is_ill_conditioned(pooled(moments.values()).select(range(len(terms)))):
         return grouped_moments(*job, as_root=True)
     return moments
 
@@ -80,18 +104,22 @@ def term_moments(
 class Design:
     """Training rows and their moments up to a degree, from which any number of models follow without Spark.
 
-    With ``folds``, the rows have a ``fold`` column and the moments are also kept for each fold.
+    With ``folds``, the rows have a ``fold`` column and the moments are also kept for each fold. If the terms are
+    too many for moments, only the linear ones are kept, and a polynomial is fitted by further passes.
     """
 
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, degree: int = 1, folds: int = 1):
         self.rows, self.features, self.label = df, list(features), label
-        self.folds = list(term_moments(df, features, [label], degree, "fold", folds).values())
+        self._terms = design_terms(df, features, degree)
+        self._in_moments = self._terms if len(self._terms) <= _MOMENT_TERMS else Terms.all(len(features), 1)
+        self.folds = list(term_moments(df, features, [label], self._in_moments, "fold", folds).values())
         if not self.folds:
             raise ValueError("There are no complete rows to fit a model to")
         self.total = pooled(self.folds)
 
-    def moments(self, degree: int = 1) -> Moments:
-        return self.total.select(range(count_terms(len(self.features), degree)))
+    def moments(self) -> Moments:
+        """Those of the features themselves and the label."""
+        return self.total.select(range(len(self.features)))
 
     def cross_validation_pairs(self) -> list[tuple[Moments, Moments]]:
         """For each fold that has rows, the linear moments of all other folds and its own."""
@@ -100,7 +128,14 @@ class Design:
         return [(pooled(rest), fold) for rest, fold in zip(others, folds) if rest]
 
     def ols(self, degree: int = 1) -> LinearModel:
-        return LinearModel.least_squares(self.moments(degree), self.features, degree)
+        terms = self._terms.up_to(degree)
+        if len(terms) <= len(self._in_moments):
+            return LinearModel.least_squares(self.total, self.features, degree, terms)
+        fit = self.widened(degree).smallest_norm_fit(ListedBasis(terms), degree, _AS_EXACT_AS_MOMENTS)
+        return LinearModel.on_terms(self.features, degree, terms, fit.intercept, fit.weights)
+
+    def widened(self, max_degree: int) -> WideDesign:
+        return WideDesign(self.rows, self.features, self.label, self.moments(), max_degree)
 
     def ridge(self, alpha: float) -> LinearModel:
         return self._penalised(solvers.ridge(self.moments(), alpha), alpha)
@@ -126,6 +161,27 @@ def fit_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float)
     return Design(df, features, label).lasso_path([alpha])[0]
 
 
+def fit_polynomial(
+    df: DataFrame, features: Sequence[str], label: str, degree: int = 2, tolerance: float = GRADIENT_TOLERANCE
+) -> LinearModel | WidePolynomialModel:
+    """Least squares on all terms up to the degree, with the smallest slopes if the rows are too few to fix them."""
+    return next(fit_polynomials(df, features, label, [degree], tolerance))
+
+
+def fit_polynomials(
+    df: DataFrame, features: Sequence[str], label: str, degrees: Sequence[int], tolerance: float = GRADIENT_TOLERANCE
+) -> Iterator[LinearModel | WidePolynomialModel]:
+    """:func:`fit_polynomial` for each degree in turn, sharing the moments and the checkpoint of the rows."""
+    direct = [degree for degree in degrees if degree <= 2 or count_terms(len(features), degree) <= _FEW_TERMS]
+    design, wide = Design(df, features, label, max(direct, default=1)), None
+    for degree in degrees:
+        if degree in direct:
+            yield design.ols(degree)
+        else:
+            wide = wide or design.widened(max(degrees))
+            yield wide.fit(degree, tolerance)
+
+
 def predict(models: Mapping[str, Model], df: DataFrame) -> DataFrame:
     """Add a column for each named model, all of the same features. A prediction is null where a feature is.
 

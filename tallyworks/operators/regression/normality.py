@@ -27,6 +27,7 @@ _MANY_MEAN = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _MANY_LOG_DEVIATION = (-0.4803, -0.082676, 0.0030302)
 # The approximation was calibrated up to this many values.
 _CALIBRATED_ROWS = 5_000
+_MAX_GROUPS = 100_000
 
 # Filliben's (1975) estimate of the median of each uniform order statistic.
 _FILLIBEN_POSITION = """
@@ -66,8 +67,10 @@ def shapiro_wilk(df: DataFrame, value: str, by: str, key: str, alpha: float = 0.
             F.expr("max(IF(rank_no < n_rows, _value, NULL)) - min(IF(rank_no > 1, _value, NULL)) AS inner_gap"),
         )
     )
-    rows = []
-    for group in sums.collect():
+    groups, rows = sums.limit(_MAX_GROUPS + 1).collect(), []
+    if len(groups) > _MAX_GROUPS:
+        raise ValueError(f"The test is meant for a few groups, but {by} has more than {_MAX_GROUPS}")
+    for group in groups:
         w = _statistic(group) if group.n >= 3 and group.outer_gap > 0 else None
         p = None if w is None else _p_value(w, group.n)
         rows.append((group[by], group.n, w, p, None if p is None else p > alpha, group.n > _CALIBRATED_ROWS))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import itertools
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -10,17 +10,15 @@ import numpy as np
 
 from tallyworks.operators.regression.moments import Moments
 
-log = logging.getLogger(__name__)
-
 # The features are exactly dependent in the directions where their spread is below this fraction of the largest,
 # as judged from cross-products and from their root.
 _RANK_TOLERANCE = 3e-7
 _ROOT_RANK_TOLERANCE = 1e-12
 # In a direction with less than this fraction, cross-products give slopes to fewer than eight digits.
 _WEAK_DIRECTION = 1e-4
-# Coordinate descent stops once no step moves the predictions by more than this fraction of the label's spread.
+# The lasso is solved once the conditions of a minimum hold to this fraction of the numbers that enter them.
 _LASSO_TOLERANCE = 1e-12
-_LASSO_MAX_SWEEPS = 100_000
+_SWEEPS_PER_NEWTON_STEP = 25
 
 
 class LeastSquares(NamedTuple):
@@ -71,24 +69,46 @@ def ridge(moments: Moments, alpha: float) -> np.ndarray:
 def lasso_path(moments: Moments, alphas: Sequence[float]) -> np.ndarray:
     """Minimise ``SSE / 2n + alpha * sum(|w|)``, giving one row of slopes per alpha.
 
-    Coordinate descent with covariance updates (Friedman, Hastie and Tibshirani 2010), on all alphas at once.
+    Coordinate descent with covariance updates (Friedman, Hastie and Tibshirani 2010), on all alphas at once, until
+    the conditions of a minimum hold. Among nearly collinear features it would crawl, so Newton steps help it on.
     """
-    covariance = moments.scatter / moments.n
-    penalties = np.asarray(alphas)
-    slopes = np.zeros((len(covariance) - 1, len(penalties)))
-    spread = np.sqrt(np.diag(covariance))
-    varying = np.flatnonzero(moments.varies[:-1])
-    for _ in range(_LASSO_MAX_SWEEPS):
-        before = slopes.copy()
-        for j in varying:
+    varying, penalties = np.flatnonzero(moments.varies[:-1]), np.asarray(alphas)
+    covariance = moments.select(varying).scatter / moments.n
+    if not np.isfinite(covariance).all():
+        raise ValueError("The lasso needs finite features and labels")
+    among, with_label, spread = covariance[:-1, :-1], covariance[:-1, -1], np.sqrt(np.diag(covariance))
+    slopes = np.zeros((len(varying), len(penalties)))
+    for sweep in itertools.count(1):
+        for j in range(len(varying)):
             slopes[j] = 0
-            pull = covariance[j, -1] - covariance[j, :-1] @ slopes
-            slopes[j] = (pull - pull.clip(-penalties, penalties)) / covariance[j, j]
-        if (np.abs(slopes - before) * spread[:-1, None]).max() <= _LASSO_TOLERANCE * spread[-1]:
+            pull = with_label[j] - among[j] @ slopes
+            slopes[j] = (pull - pull.clip(-penalties, penalties)) / among[j, j]
+        pulls = with_label[:, None] - among @ slopes
+        excess = np.where(slopes == 0, np.abs(pulls) - penalties, np.abs(pulls - penalties * np.sign(slopes)))
+        allowed = _LASSO_TOLERANCE * np.outer(spread[:-1], spread[-1] + spread[:-1] @ np.abs(slopes))
+        unsolved = np.flatnonzero((excess > allowed).any(axis=0))
+        if not len(unsolved):
             break
-    else:
-        log.warning("Lasso did not settle in %d sweeps; the features are nearly collinear", _LASSO_MAX_SWEEPS)
-    return slopes.T
+        if sweep % _SWEEPS_PER_NEWTON_STEP == 0:
+            for i in unsolved:
+                _minimise_with_same_signs(among, with_label, penalties[i], slopes[:, i])
+    path = np.zeros((len(penalties), len(moments.mean) - 1))
+    path[:, varying] = slopes.T
+    return path
+
+
+def _minimise_with_same_signs(among: np.ndarray, with_label: np.ndarray, alpha: float, slopes: np.ndarray) -> None:
+    """Move the slopes that are not zero to their joint minimum. One that would change its sign stays at zero."""
+    while len(active := np.flatnonzero(slopes)):
+        own, curvature = slopes[active], among[np.ix_(active, active)]
+        downhill = with_label[active] - curvature @ own - alpha * np.sign(own)
+        step = np.linalg.solve(curvature + 1e-13 * np.diag(np.diag(curvature)), downhill)
+        towards_zero = -step / own
+        first = towards_zero.argmax()
+        slopes[active] += step / max(towards_zero[first], 1)
+        if towards_zero[first] < 1:
+            return
+        slopes[active[first]] = 0
 
 
 def _principal_directions(moments: Moments) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:

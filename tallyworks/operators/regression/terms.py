@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -14,7 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.regression.blocks import to_block, vector
+from tallyworks.operators.regression.blocks import Blocks, to_block, vector
+
+# Records are expanded into at most this many numbers at a time, and at most this many records.
+_CHUNK_NUMBERS, _CHUNK_RECORDS = 2**22, 512
 
 
 def count_terms(n_features: int, degree: int) -> int:
@@ -44,6 +48,60 @@ def expand(features: np.ndarray, degree: int) -> np.ndarray:
     return terms
 
 
+@dataclass(frozen=True)
+class Terms:
+    """Some of the terms: their ``places`` among all, and each one's ``factors``, padded with -1 in front."""
+
+    places: np.ndarray
+    factors: np.ndarray
+
+    @classmethod
+    def all(cls, n_features: int, degree: int) -> Terms:
+        factors = np.arange(-1, n_features)[:, None]
+        for _ in range(1, degree):
+            starts = np.searchsorted(factors[:, 0], np.arange(-1, n_features))
+            factors = np.vstack([np.insert(factors[start:], 0, i, axis=1) for i, start in enumerate(starts, -1)])
+        return cls(np.arange(len(factors) - 1), factors[1:])
+
+    @classmethod
+    def occurring(cls, features: Blocks, degree: int) -> Terms:
+        """Without the products that have two factors of which one is zero in every record. It takes one pass."""
+
+        def set_together(block: np.ndarray) -> np.ndarray:
+            is_set = (block != 0).astype(np.float32)
+            return is_set @ is_set.T > 0
+
+        terms = cls.all(features.width, degree)
+        together = features.reduce(set_together, np.logical_or, features.width**2)
+        possible = np.ones((features.width + 1, features.width + 1), bool)
+        possible[:-1, :-1] = False if together is None else together
+        occurs = possible[terms.factors[:, :, None], terms.factors[:, None, :]].all(axis=(1, 2))
+        return terms.where(occurs | (terms.places < features.width))
+
+    def __len__(self) -> int:
+        return len(self.places)
+
+    def where(self, mask: np.ndarray) -> Terms:
+        return Terms(self.places[mask], self.factors[mask])
+
+    def up_to(self, degree: int) -> Terms:
+        return self.where((self.factors >= 0).sum(axis=1) <= degree)
+
+    def of(self, features: np.ndarray) -> np.ndarray:
+        """These terms of a block of features."""
+        padded = np.vstack([features, np.ones(features.shape[1])])
+        values = padded[self.factors[:, 0]]
+        for factor in self.factors.T[1:]:
+            values *= padded[factor]
+        return values
+
+
+def record_chunks(n_records: int, numbers_per_record: int) -> list[slice]:
+    """Slices of records whose expansion stays near the processor's cache."""
+    step = min(_CHUNK_NUMBERS // max(numbers_per_record, 1) + 1, _CHUNK_RECORDS)
+    return [slice(start, min(start + step, n_records)) for start in range(0, n_records, step)]
+
+
 def polynomial_features(df: DataFrame, features: Sequence[str], degree: int = 2) -> DataFrame:
     """Add ``n_terms`` and the array ``terms``. Redundant terms, such as an indicator's square, stay."""
     width, n_terms = len(features), count_terms(len(features), degree)

@@ -1,249 +1,128 @@
 """Polynomial least squares with more terms than a matrix of moments can hold.
 
-Conjugate gradients need only one product with that matrix per pass, which tasks compute from their rows
-without ever forming it. Two choices keep the passes few and cheap:
-
-* The terms are products of polynomials that are orthonormal on each feature's own values. They span the same
-  functions as the monomials, without the redundant ones, and are nearly uncorrelated. So the more rows
-  there are per term, the fewer passes it takes.
-* The features are dealt into two halves. Every term is a product from one half times a product from the
-  other, so a row expands into thousands of numbers where its terms would be hundreds of thousands, and the
-  rest is matrix multiplication.
+Preconditioned conjugate gradients need only one product with that matrix per pass, which tasks compute from their
+rows. There is no limit on the passes: a fit is returned once its gradient, taken anew from all rows in double
+precision, has shrunk to ``tolerance`` times that of the empty model.
 """
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 
+from tallyworks.operators.regression.bases import Basis, ProductBasis, centred_powers, combine, correlate
 from tallyworks.operators.regression.blocks import Blocks
-from tallyworks.operators.regression.models import Design, LinearModel
 from tallyworks.operators.regression.moments import Moments, grouped_moments
-from tallyworks.operators.regression.terms import count_terms
+from tallyworks.operators.regression.preconditioner import RowPreconditioner
 
-log = logging.getLogger(__name__)
+GRADIENT_TOLERANCE = 1e-6
+# The preconditioner's triangular factor for this many rows takes 256 MB.
+PRECONDITIONER_ROWS = 8_192
 
-# Up to this many terms, one pass of moments is cheaper than iterating.
-EXACT_TERMS = 1_000
-# Iteration stops once a pass raises the training R² by less than this.
-R2_TOLERANCE = 1e-5
-MAX_PASSES = 100
-
-# A power is redundant if less than this fraction of its variance is new.
-_DEPENDENCE_TOLERANCE = 1e-9
-# Rows are expanded so many at a time, which keeps the products in the processor's cache.
-_CHUNK_ROWS = 512
-
-# The orthonormal polynomials of one feature or one group of indicators: each one's degree and its row in
-# ProductBasis.recipes. A term takes at most one polynomial from a factor.
-Factor = list[tuple[int, int]]
-
-
-@dataclass(frozen=True)
-class _Products:
-    """How to multiply out some factors into a block whose row 0 is all ones.
-
-    Each step multiplies earlier rows by one polynomial. The products of degree ``d`` end up in ``by_degree[d]``.
-    """
-
-    steps: list[tuple[slice, int, slice]]
-    by_degree: list[slice]
-
-    @classmethod
-    def of(cls, factors: list[Factor], degree: int) -> _Products:
-        # Products are ordered by their first factor, so those of degree d that have only factors after f lie
-        # together, from row after[d][f] on.
-        steps, by_degree, after, filled = [], [slice(0, 1)], [[0] * len(factors)], 1
-        for d in range(1, degree + 1):
-            after.append([])
-            for f, factor in enumerate(factors):
-                for own, polynomial in (entry for entry in factor if entry[0] <= d):
-                    lower = slice(after[d - own][f], by_degree[d - own].stop)
-                    steps.append((lower, polynomial, slice(filled, filled + lower.stop - lower.start)))
-                    filled += lower.stop - lower.start
-                after[d].append(filled)
-            by_degree.append(slice(by_degree[-1].stop, filled))
-        return cls(steps, by_degree)
-
-    def chunks(self, polynomials: np.ndarray) -> Iterator[list[np.ndarray]]:
-        """For each chunk of records, their products by degree. The next chunk reuses the same memory."""
-        buffer = np.ones((self.by_degree[-1].stop, _CHUNK_ROWS), "f4")
-        for start in range(0, polynomials.shape[1], _CHUNK_ROWS):
-            chunk = polynomials[:, start : start + _CHUNK_ROWS]
-            block = buffer[:, : chunk.shape[1]]
-            for lower, polynomial, target in self.steps:
-                np.multiply(block[lower], chunk[polynomial], out=block[target])
-            yield [block[rows] for rows in self.by_degree]
-
-
-@dataclass(frozen=True)
-class ProductBasis:
-    """All products of the factors' polynomials up to a total degree, in single precision."""
-
-    degree: int
-    centre: np.ndarray
-    power_means: np.ndarray
-    recipes: np.ndarray
-    halves: list[_Products]
-
-    @classmethod
-    def fit(cls, blocks: Blocks, linear: Moments, degree: int) -> ProductBasis:
-        """Orthonormalise the powers of each feature by Gram-Schmidt on their moments, from one pass."""
-        centre, width = linear.mean[:-1], len(linear.mean) - 1
-        powers = grouped_moments(blocks, lambda block: _powers(block[:-1], centre, degree), width * degree)[0]
-        covariance, varies = powers.scatter / powers.n, powers.varies
-        recipes, factors = [], []
-        for group in _exclusive_groups(linear):
-            factor: Factor = []
-            for power in (k * width + feature for k in range(degree) for feature in group):
-                recipe = np.eye(1, len(covariance), power)[0]
-                for _, row in factor:
-                    recipe -= (recipes[row] @ covariance @ recipe) * recipes[row]
-                variance = recipe @ covariance @ recipe
-                if varies[power] and variance > _DEPENDENCE_TOLERANCE * covariance[power, power]:
-                    factor.append((power // width + 1, len(recipes)))
-                    recipes.append(recipe / np.sqrt(variance))
-            factors.append(factor)
-        halves = [_Products.of(factors[half::2], degree) for half in (0, 1)]
-        return cls(degree, centre, powers.mean, np.reshape(recipes, (-1, len(covariance))), halves)
-
-    @property
-    def size(self) -> int:
-        _, tiles = next(self._chunks(self.centre[:, None]))
-        return sum(len(narrow) * len(broad) for narrow, broad in tiles)
-
-    def predict(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``X @ weights``, where ``X`` has a row per record and a column per term."""
-        predicted = np.empty(features.shape[1])
-        for rows, tiles in self._chunks(features):
-            predicted[rows] = _combine(tiles, weights)
-        return predicted
-
-    def correlate(self, features: np.ndarray, values: np.ndarray) -> np.ndarray:
-        """``X.T @ values``."""
-        return sum(_project(tiles, values[rows].astype("f4")) for rows, tiles in self._chunks(features))
-
-    def gram_product(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """``X.T @ X @ weights``."""
-        return sum(_project(tiles, _combine(tiles, weights)) for _, tiles in self._chunks(features))
-
-    def _chunks(self, features: np.ndarray) -> Iterator[tuple[slice, list[list[np.ndarray]]]]:
-        """Per chunk of records, tiles: two blocks of products, each of the one times each of the other a term."""
-        powers = _powers(features, self.centre, self.degree) - self.power_means[:, None]
-        polynomials = (self.recipes @ powers).astype("f4")
-        degrees = [(i, j) for i in range(self.degree + 1) for j in range(self.degree + 1 - i)]
-        for number, (left, right) in enumerate(zip(*(half.chunks(polynomials) for half in self.halves))):
-            rows = slice(number * _CHUNK_ROWS, (number + 1) * _CHUNK_ROWS)
-            yield rows, [sorted((left[i], right[j]), key=len) for i, j in degrees]
+# Single-precision products can shrink the gradient about this far before it has to be taken anew.
+_GAIN_PER_RESTART = 1e-5
 
 
 @dataclass(frozen=True)
 class WidePolynomialModel:
-    """An exact fit of lower degree plus a weighted sum of basis terms, and how the iteration went."""
+    """A weighted sum of basis terms, the passes that it took, and the relative ``gradient`` that is left."""
 
     features: Sequence[str]
     degree: int
-    start: LinearModel
-    basis: ProductBasis
+    basis: Basis
+    intercept: float
     weights: np.ndarray
     passes: int
-    converged: bool
+    gradient: float
 
     def predict_block(self, features: np.ndarray) -> np.ndarray:
-        return self.start.predict_block(features) + self.basis.predict(features, self.weights)
-
+        return self.intercept + combine(self.basis, features, self.weights)
 
-def fit_polynomial(
-    df: DataFrame, features: Sequence[str], label: str, degree: int = 2, max_passes: int = MAX_PASSES
-) -> LinearModel | WidePolynomialModel:
-    """Least squares on all terms up to the degree: exactly if they are few, and else by iteration."""
-    if degree == 1 or count_terms(len(features), degree) <= EXACT_TERMS:
-        return Design(df, features, label, degree).ols(degree)
-    return fit_wide_polynomial(df, features, label, degree, max_passes=max_passes)
 
+class WideDesign:
+    """Training rows that are checkpointed once, for fits of any degree up to ``max_degree``.
 
-def fit_wide_polynomial(
-    df: DataFrame,
-    features: Sequence[str],
-    label: str,
-    degree: int,
-    tolerance: float = R2_TOLERANCE,
-    max_passes: int = MAX_PASSES,
-) -> WidePolynomialModel:
-    """Iterate from the exact quadratic fit, or from the linear one if even that has too many terms.
-
-    Where the rows are too few to single out one solution, this finds the one nearest to that start.
+    ``linear`` holds the moments of the features and the label.
     """
-    start_degree = 2 if degree > 2 and count_terms(len(features), 2) <= EXACT_TERMS else 1
-    design = Design(df, features, label, start_degree)
-    start = design.ols(start_degree)
-    blocks = Blocks.of(df, [*features, label]).spread().materialized()
-    basis = ProductBasis.fit(blocks, design.moments(), degree)
-    size = basis.size
-
-    def total(per_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        return blocks.reduce(lambda block: per_block(block).astype("f8"), np.add, size)
-
-    def gram_product(direction: np.ndarray) -> np.ndarray:
-        weights = direction.astype("f4")
-        return total(lambda block: basis.gram_product(block[:-1], weights))
-
-    gradient = total(lambda block: basis.correlate(block[:-1], block[-1] - start.predict_block(block[:-1])))
-    least_gain = tolerance * design.total.scatter[-1, -1]
-    weights, passes, converged = _conjugate_gradients(gram_product, gradient, least_gain, max_passes)
-    if not converged:
-        log.warning("Degree %d still improved after %d passes over %d rows", degree, passes, design.total.n)
-    return WidePolynomialModel(list(features), degree, start, basis, weights.astype("f4"), passes, converged)
-
-
-def _conjugate_gradients(
-    gram_product: Callable[[np.ndarray], np.ndarray], gradient: np.ndarray, least_gain: float, max_passes: int
-) -> tuple[np.ndarray, int, bool]:
-    """The weights, the passes taken, and whether the last lowered the squared error by under ``least_gain``."""
-    weights, direction, steepness = np.zeros_like(gradient), gradient, gradient @ gradient
-    for passes in range(1, max_passes + 1):
-        response = gram_product(direction)
-        curvature = direction @ response
-        step = steepness / curvature if curvature > 0 else 0.0
-        weights += step * direction
-        if step * steepness <= least_gain:
-            return weights, passes, True
-        gradient = gradient - step * response
-        earlier, steepness = steepness, gradient @ gradient
-        direction = gradient + steepness / earlier * direction
-    return weights, max_passes, False
-
-
-def _exclusive_groups(linear: Moments) -> list[list[int]]:
-    """Neighbouring 0/1 features that are never 1 together form a group. Every other feature stands alone."""
-    mean = linear.mean
-    products = linear.scatter / linear.n + np.outer(mean, mean)
-    noise = min(0.25 / linear.n, 1e-9)
-    is_indicator = (mean > 0) & (np.abs(np.diag(products) - mean) < noise)
-    groups: list[list[int]] = []
-    for i in np.flatnonzero(linear.varies[:-1]):
-        if groups and is_indicator[[i, *groups[-1]]].all() and (np.abs(products[i, groups[-1]]) < noise).all():
-            groups[-1].append(i)
-        else:
-            groups.append([i])
-    return groups
-
-
-def _powers(features: np.ndarray, centre: np.ndarray, degree: int) -> np.ndarray:
-    return np.concatenate(np.cumprod([features - centre[:, None]] * degree, axis=0))
-
-
-def _combine(tiles: list[list[np.ndarray]], weights: np.ndarray) -> np.ndarray:
-    values, used = 0, 0
-    for narrow, broad in tiles:
-        tile = weights[used : used + len(narrow) * len(broad)].reshape(len(narrow), len(broad))
-        values, used = values + np.einsum("ij,ij->j", narrow, tile @ broad), used + tile.size
-    return values
-
-
-def _project(tiles: list[list[np.ndarray]], values: np.ndarray) -> np.ndarray:
-    return np.concatenate([((narrow * values) @ broad.T).ravel() for narrow, broad in tiles])
+
+    def __init__(
+        self,
+        df: DataFrame,
+        features: Sequence[str],
+        label: str,
+        linear: Moments,
+        max_degree: int,
+        preconditioner_rows: int = PRECONDITIONER_ROWS,
+    ):
+        self._features, self._linear, self._max_degree = list(features), linear, max_degree
+        self._preconditioner_rows = preconditioner_rows
+        self._blocks = Blocks.of(df, [*features, label]).spread().materialized()
+        self._powers: Moments | None = None
+
+    def fit(self, degree: int, tolerance: float = GRADIENT_TOLERANCE) -> WidePolynomialModel:
+        """Least squares on all terms up to the degree.
+
+        With fewer rows than independent terms many polynomials fit, and that of the smallest slopes is chosen. With
+        more, the basis may be any, and an orthonormal one is the best preconditioner: the more rows, the fewer passes.
+        """
+        centre, highest = self._linear.mean[:-1], self._max_degree
+        if self._powers is None:
+            size = len(centre) * highest
+            self._powers = grouped_moments(self._blocks, lambda b: centred_powers(b[:-1], centre, highest), size)[0]
+        orthonormal = ProductBasis.orthonormal(self._linear, self._powers, degree)
+        if self._linear.n < orthonormal.size:
+            return self.smallest_norm_fit(ProductBasis.monomials(len(centre), degree), degree, tolerance)
+        return self._solve(orthonormal, degree, lambda gradient: gradient, np.float32, tolerance)
+
+    def smallest_norm_fit(self, monomials: Basis, degree: int, tolerance: float) -> WidePolynomialModel:
+        """Least squares on monomials, of which only those that are zero in every row may be left out."""
+        precondition = RowPreconditioner(self._blocks, monomials, degree, self._preconditioner_rows)
+        return self._solve(monomials, degree, precondition, np.float64, tolerance)
+
+    def _solve(
+        self, basis: Basis, degree: int, precondition: Callable[[np.ndarray], np.ndarray], dtype: type, tolerance: float
+    ) -> WidePolynomialModel:
+        """Search directions are multiplied in ``dtype``. The intercept drops out by centring the terms and label."""
+        mean_label, passes = self._linear.mean[-1], 0
+
+        def total(per_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+            nonlocal passes
+            passes += 1
+            return self._blocks.reduce(per_block, np.add, 2 * basis.size)
+
+        def gram_product(direction: np.ndarray) -> np.ndarray:
+            length = np.linalg.norm(direction)
+            unit, offset = (direction / length).astype(dtype), dtype(means @ direction / length)
+            return length * total(lambda block: correlate(basis, block[:-1], np.full(block.shape[1], -offset), unit))
+
+        def exact_gradient(weights: np.ndarray) -> np.ndarray:
+            intercept = mean_label - means @ weights
+            return total(lambda block: correlate(basis, block[:-1], block[-1] - intercept, -weights))
+
+        def sums_and_gradient(block: np.ndarray) -> np.ndarray:
+            by = np.ones(block.shape[1]), block[-1] - mean_label
+            return np.array([correlate(basis, block[:-1], values) for values in by])
+
+        sums, gradient = total(sums_and_gradient)
+        means, weights, direction = sums / self._linear.n, np.zeros(basis.size), precondition(gradient)
+        first = steepness = gradient @ direction if self._linear.varies[-1] and self._linear.varies[:-1].any() else 0.0
+        while steepness > tolerance**2 * first:
+            confirmed, goal = steepness, max(tolerance**2 * first, _GAIN_PER_RESTART**2 * steepness)
+            while steepness > goal:
+                response = gram_product(direction)
+                step = steepness / (direction @ response)
+                weights, gradient = weights + step * direction, gradient - step * response
+                downhill = precondition(gradient)
+                earlier, steepness = steepness, gradient @ downhill
+                direction = downhill + steepness / earlier * direction
+            gradient = exact_gradient(weights)
+            direction = precondition(gradient)
+            steepness = abs(gradient @ direction)
+            if not steepness < confirmed:
+                raise ArithmeticError(f"Rounding keeps the fit of degree {degree} from the tolerance {tolerance}")
+        intercept, left = float(mean_label - means @ weights), math.sqrt(steepness / first) if first else 0.0
+        return WidePolynomialModel(self._features, degree, basis, intercept, weights, passes, left)

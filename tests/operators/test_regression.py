@@ -1,13 +1,14 @@
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 
-from tallyworks.operators.regression import tuning
+from tallyworks.operators.regression import blocks, models, tuning
 from tallyworks.operators.regression.evaluation import regression_metrics
 from tallyworks.operators.regression.models import Design, fit_lasso, fit_ols, fit_ridge, predict
-from tallyworks.operators.regression.terms import count_terms, polynomial_features, term_names
-from tallyworks.operators.regression.wide import fit_wide_polynomial
+from tallyworks.operators.regression.terms import Terms, count_terms, polynomial_features, term_names
+from tallyworks.operators.regression.wide import WideDesign
 from tests.support.compare import assert_rows
 from tests.support.plain_models import errors, lasso, least_squares, monomials
 
@@ -101,24 +102,67 @@ def test_polynomial_terms(frame):
 @pytest.mark.parametrize("degree", [2, 5])
 def test_iteration_reaches_the_exact_fit_on_held_out_rows(rows_of, degree):
     (x, y), (held_out, _) = sample(3000), sample(200, seed=1)
-    model = fit_wide_polynomial(rows_of(x, y), FEATURES, "y", degree, tolerance=1e-12)
+    model = Design(rows_of(x, y), FEATURES, "y").widened(degree).fit(degree, tolerance=1e-10)
     intercept, slopes, rank = least_squares(monomials(x, degree), y)
 
-    assert model.converged
+    assert model.gradient <= 1e-10
     assert model.basis.size == rank + 1
-    assert model.predict_block(held_out.T) == pytest.approx(intercept + monomials(held_out, degree) @ slopes, abs=1e-3)
+    assert model.predict_block(held_out.T) == pytest.approx(intercept + monomials(held_out, degree) @ slopes, abs=1e-7)
 
 
-def test_iteration_with_more_terms_than_rows_fits_them_exactly(rows_of):
-    x, y = sample(30)
-    model = fit_wide_polynomial(rows_of(x, y), FEATURES, "y", 5, tolerance=1e-12)
-    assert model.predict_block(x.T) == pytest.approx(y, abs=1e-3)
+@pytest.mark.parametrize("preconditioner_rows", [100, 24])
+def test_iteration_with_more_terms_than_rows_finds_the_smallest_slopes(rows_of, preconditioner_rows):
+    (x, y), (held_out, _) = sample(30), sample(50, seed=1)
+    x[1] = x[0]
+    rows = rows_of(x, y)
+    design = WideDesign(rows, FEATURES, "y", Design(rows, FEATURES, "y").moments(), 5, preconditioner_rows)
+    intercept, slopes, _ = least_squares(monomials(x, 5), y)
 
+    predicted = design.fit(5, tolerance=1e-9).predict_block(held_out.T)
 
-def test_running_out_of_passes_is_reported(rows_of, caplog):
-    model = fit_wide_polynomial(rows_of(*sample(100)), FEATURES, "y", 4, max_passes=2)
-    assert (model.passes, model.converged) == (2, False)
-    assert "still improved" in caplog.text
+    assert predicted == pytest.approx(intercept + monomials(held_out, 5) @ slopes, rel=1e-3, abs=1e-3)
+
+
+@pytest.mark.parametrize("moment_terms", [2_048, 100])
+def test_many_rare_levels_give_the_same_fit_by_moments_and_by_iteration(frame, monkeypatch, moment_terms):
+    monkeypatch.setattr(models, "_MOMENT_TERMS", moment_terms)
+    x, y = sample(400)
+    x = np.hstack([x, np.eye(400, 95, k=2)])
+    rows = frame("x array<double>, y double", zip(x.tolist(), y.tolist()))
+    intercept, slopes, _ = least_squares(monomials(x, 2), y)
+
+    model = Design(rows, [f"x[{i}]" for i in range(100)], "y", degree=2).ols(2)
+
+    assert (model.intercept, *model.slopes) == pytest.approx((intercept, *slopes), abs=1e-5)
+
+
+def test_listed_terms_are_in_the_usual_order():
+    x, _ = sample(3)
+    assert Terms.all(5, 3).of(x.T).T == pytest.approx(monomials(x, 3))
+
+
+def test_the_lasso_reaches_its_minimum_among_nearly_equal_features(rows_of):
+    x, y = sample(200)
+    x[:, 1] = x[:, 0] + 1e-4 * x[:, 1]
+    y += 1e4 * (x[:, 1] - x[:, 0])
+    model = fit_lasso(rows_of(x, y), FEATURES, "y", 1e-8)
+    pull = x.T @ errors((model.intercept, np.array(model.slopes)), x, y) / len(y)
+    assert pull == pytest.approx(1e-8 * np.sign(model.slopes), abs=1e-9)
+
+
+def test_no_process_merges_more_than_a_fixed_number_of_summaries(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "FAN_IN", 4)
+
+    def merge(total, other):
+        context = TaskContext.get()
+        process = context and context.taskAttemptId()
+        merged = total["merged"] + 1 if total.get("process", "none") == process else 2
+        most = max(total["most"], other["most"], merged)
+        return {"rows": total["rows"] + other["rows"], "process": process, "merged": merged, "most": most}
+
+    records = blocks.Blocks.of(spark.range(50, numPartitions=50), ["id"])
+    total = records.reduce(lambda block: {"rows": block.shape[1], "most": 1}, merge, size=4)
+    assert (total["rows"], total["most"]) == (50, 4)
 
 
 @pytest.mark.parametrize("degree, typo", [(2, 1e7), (5, 100)])
