@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -11,26 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import nan_as_null
-from tallyworks.operators.columns import select_existing
+from tallyworks.operators.columns import select_existing, select_numeric
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.profiling import column_mode, columns_by_type
 from tallyworks.operators.quantiles import value_counts
-from tallyworks.operators.sizing import collect_if_small, local_frame
+from tallyworks.operators.sizing import collect_if_small, freeze, local_frame
 
-# Levels that become features are part of every row and every plan, so their number has to be bounded.
-MAX_LEVELS = 50_000
 
-
-class TooManyLevelsError(ValueError):
-    """The columns have more levels than can sensibly become features."""
-
-
-def level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """How often each level of each text column occurs."""
-    rows = value_counts(df, columns).take(MAX_LEVELS + 1) if columns else []
-    if len(rows) > MAX_LEVELS:
-        raise TooManyLevelsError(f"{', '.join(columns)} have more than {MAX_LEVELS} levels between them")
+def level_counts(counted: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The counted levels of the columns, sorted. As indicators, they would all be part of every single row."""
+    rows = counted.filter(F.col("column_name").isin(list(columns))).collect()
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
     for column, level, n in sorted(rows):
         counts[column][level] = n
@@ -63,15 +55,14 @@ def ordinal_encode(df: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFr
     """Replace levels by their position from 0 in the given order. Any other value becomes null."""
 
     def code(column: str, levels: Sequence[str]) -> Column:
-        codes = F.map_from_arrays(F.lit(list(levels)), F.sequence(F.lit(0), F.lit(len(levels) - 1)))
-        return F.try_element_at(codes, F.col(column))
+        return F.nullifzero(_position(column, levels)) - 1
 
     return df.withColumns({column: code(column, levels) for column, levels in orders.items()})
 
 
 def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``(column_name, level, code)``: each column's levels numbered from 0 alphabetically, however many."""
-    levels = value_counts(df, columns).selectExpr("column_name", "value AS level")
+    levels = freeze(value_counts(df, columns).selectExpr("column_name", "value AS level"))
     few = collect_if_small(levels)
     if few is None:
         numbered = row_numbers(levels, ["level"], by=["column_name"])
@@ -81,13 +72,17 @@ def label_codes(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return local_frame(df.sparkSession, rows, "column_name string, level string, code int")
 
 
-def label_encode(df: DataFrame, columns: Sequence[str], key: str, codes: DataFrame | None = None) -> DataFrame:
-    """Replace levels by their :func:`label_codes`, learned from ``df`` unless given. Unknown ones become null."""
+def label_encode(df: DataFrame, columns: Sequence[str], key: str | None, codes: DataFrame | None = None) -> DataFrame:
+    """Replace levels by their :func:`label_codes`, learned from ``df`` unless given. Unknown ones become null.
+
+    The rows of a frequent level are spread over the tasks by ``key``, or without one by all their numbers.
+    """
+    row_key = [key] if key else select_numeric(df).columns
     codes = label_codes(df, columns) if codes is None else codes
     encoded = df
     for column in columns:
         own = codes.filter(F.col("column_name") == column).selectExpr(f"level AS `{column}`", "code AS _code")
-        encoded = lookup(encoded, own, column, [key], key_source=df).drop(column).withColumnRenamed("_code", column)
+        encoded = lookup(encoded, own, column, row_key, key_source=df).drop(column).withColumnRenamed("_code", column)
     return encoded.select(*df.columns)
 
 
@@ -100,7 +95,8 @@ class OneHotEncoder:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> OneHotEncoder:
         """Learn the sorted levels. A column that the table lacks is skipped with a warning."""
-        counts = level_counts(df, select_existing(df, columns).columns)
+        columns = select_existing(df, columns).columns
+        counts = level_counts(value_counts(df, columns), columns) if columns else {}
         return cls({column: list(levels)[int(drop_first) :] for column, levels in counts.items()})
 
     @property
@@ -108,25 +104,38 @@ class OneHotEncoder:
         return [f"{column}_{level}" for column, levels in self.levels.items() for level in levels]
 
     def indicators(self) -> Column:
-        """All indicators as one array. Unlike column names, its places keep ``Low`` and ``low`` apart."""
-        tests = [F.equal_null(column, F.lit(level)) for column, levels in self.levels.items() for level in levels]
-        return F.array(*tests).cast("array<int>")
+        """All indicators as one array. Unlike column names, its places keep ``Low`` and ``low`` apart.
+
+        A column's indicators are a window on one constant array, moved so that its only 1 falls on the level.
+        """
+        windows = []
+        for column, levels in self.levels.items():
+            one_amid_zeros = F.expr(f"concat(array_repeat(0, {len(levels)}), array(1), array_repeat(0, {len(levels)}))")
+            windows.append(F.slice(one_amid_zeros, len(levels) + 2 - _position(column, levels), len(levels)))
+        return F.concat(F.array().cast("array<int>"), *windows)
 
     def active(self) -> Column:
         """The names of the indicators that are 1."""
         names = (
-            F.when(F.col(column).isin(list(levels)), F.concat(F.lit(f"{column}_"), column))
+            F.when(_position(column, levels) > 0, F.concat(F.lit(f"{column}_"), column))
             for column, levels in self.levels.items()
         )
         return F.array_compact(F.array(*names).cast("array<string>"))
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one column per indicator."""
-        indicators = self.indicators()
+        indicators = F.col("_indicators")
         kept = [column for column in df.columns if column not in self.levels]
-        return df.select(*kept, *(indicators[i].alias(name) for i, name in enumerate(self.names)))
+        encoded = df.withColumn("_indicators", self.indicators())
+        return encoded.select(*kept, *(indicators[i].alias(name) for i, name in enumerate(self.names)))
 
 
 def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> DataFrame:
     """Replace each column by 0/1 columns named ``<column>_<level>``."""
     return OneHotEncoder.fit(df, columns, drop_first).transform(df)
+
+
+def _position(column: str, levels: Sequence[str]) -> Column:
+    """The value's place among the levels, from 1, or else 0. However many they are, the plan holds one literal."""
+    listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")
+    return F.coalesce(F.array_position(listed, F.col(column).cast("string")).cast("int"), F.lit(0))

@@ -3,20 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tallyworks.operators import encoding
 from tallyworks.operators.columns import cast_to_int, split_target
-from tallyworks.operators.encoding import ModeImputer, OneHotEncoder, level_counts, ordinal_encode
+from tallyworks.operators.encoding import ModeImputer, OneHotEncoder
 from tallyworks.operators.outliers import OutlierCapper
+from tallyworks.operators.quantiles import value_counts
 from tallyworks.operators.scaling import StandardScaler
 from tallyworks.operators.splitting import IS_TRAIN, split_dataset
 from tallyworks.session import concurrently
+from tallyworks.workspace import materialize
 
 FitOn = Literal["all", "train"]
 
+# Up to this many ordinal levels are searched in a list. More stay in the cluster, as a table that is joined.
+_LISTED_LEVELS = 256
+
 
 @dataclass(frozen=True)
 class ColumnRoles:
@@ -42,7 +49,8 @@ class ColumnRoles:
 class Preparation:
     """Everything that was learned from a table in order to prepare it, or new rows like it.
 
-    Applying it is a plain projection: no shuffle, no join, and no row depends on another.
+    No row depends on another. Applying it is a plain projection, unless the ordinal levels are so many that they
+    are in the table ``ordinal_codes`` instead of ``ordinal_levels``.
     """
 
     roles: ColumnRoles
@@ -51,6 +59,7 @@ class Preparation:
     ordinal_levels: Mapping[str, Sequence[str]]
     one_hot: OneHotEncoder
     scaler: StandardScaler
+    ordinal_codes: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
     def fit(cls, rows: DataFrame, roles: ColumnRoles, fit_on: FitOn = "all") -> Preparation:
@@ -67,18 +76,26 @@ class Preparation:
             capper = OutlierCapper.fit(seen, capped)
             return capper, StandardScaler.fit(_cap_to_whole_numbers(train, capper), roles.numeric)
 
-        (capper, scaler), counts = concurrently(
-            rows.sparkSession, fit_numbers, lambda: level_counts(seen, roles.categorical)
-        )
+        def fit_levels() -> dict[str, dict[str, int]]:
+            counted = materialize(value_counts(seen, roles.categorical))
+            ordinal = counted.filter(F.col("column_name").isin(list(roles.ordinal))).take(_LISTED_LEVELS + 1)
+            return encoding.level_counts(counted, roles.nominal if len(ordinal) > _LISTED_LEVELS else roles.categorical)
+
+        (capper, scaler), counts = concurrently(rows.sparkSession, fit_numbers, fit_levels)
         # A column without values is filled with the empty text. Levels are sorted, so ties take the smallest.
         counts = {column: levels or {"": 0} for column, levels in counts.items()}
+        modes, codes = {column: max(levels, key=levels.get) for column, levels in counts.items()}, None
+        if len(counts) < len(roles.categorical):
+            modes |= dict.fromkeys(roles.ordinal, "") | ModeImputer.fit(seen, roles.ordinal).modes
+            codes = encoding.label_codes(ModeImputer(modes).transform(seen), roles.ordinal)
         return cls(
             roles,
-            ModeImputer({column: max(levels, key=levels.get) for column, levels in counts.items()}),
+            ModeImputer(modes),
             capper,
-            {column: list(counts[column]) for column in roles.ordinal},
+            {column: list(counts[column]) for column in roles.ordinal if column in counts},
             OneHotEncoder({column: list(counts[column])[1:] for column in roles.nominal}),
             scaler,
+            codes,
         )
 
     @property
@@ -94,7 +111,9 @@ class Preparation:
     def transform(self, df: DataFrame) -> DataFrame:
         """Prepare the columns in place; the nominal ones become the array ``dummies``. Others pass through."""
         df = _cap_to_whole_numbers(self.imputer.transform(df), self.capper)
-        df = ordinal_encode(df, self.ordinal_levels).withColumn("dummies", self.one_hot.indicators())
+        if self.ordinal_codes is not None:
+            df = encoding.label_encode(df, self.roles.ordinal, None, self.ordinal_codes)
+        df = encoding.ordinal_encode(df, self.ordinal_levels).withColumn("dummies", self.one_hot.indicators())
         return self.scaler.transform(df.drop(*self.roles.nominal))
 
     def feature_table(self, rows: DataFrame) -> DataFrame:
@@ -102,10 +121,11 @@ class Preparation:
         return split_target(self.transform(rows), self.roles.target, [self.roles.key, "split"])
 
     def to_json(self) -> dict[str, Any]:
-        return asdict(self) | {"feature_names": self.feature_names}
+        """All but ``ordinal_codes``."""
+        return asdict(replace(self, ordinal_codes=None)) | {"feature_names": self.feature_names}
 
     @classmethod
-    def from_json(cls, saved: Mapping[str, Any]) -> Preparation:
+    def from_json(cls, saved: Mapping[str, Any], ordinal_codes: DataFrame | None = None) -> Preparation:
         return cls(
             ColumnRoles(**saved["roles"]),
             ModeImputer(**saved["imputer"]),
@@ -113,6 +133,7 @@ class Preparation:
             saved["ordinal_levels"],
             OneHotEncoder(**saved["one_hot"]),
             StandardScaler(**saved["scaler"]),
+            ordinal_codes,
         )
 
 

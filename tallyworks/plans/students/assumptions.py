@@ -1,14 +1,19 @@
-"""Whether the linear and the polynomial model meet the assumptions of regression, on the validation students."""
+"""Whether the linear and the polynomial model meet the assumptions of regression, on the validation students.
+
+``models`` is the output location of a study, whose stored preparation and models are then examined. Without it,
+they are fitted first. Students with an ordinal level that the study never saw have no prediction to examine.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.preparation import usable_rows
 from tallyworks.operators.regression import diagnostics, normality
 from tallyworks.operators.regression.evaluation import residuals
 from tallyworks.operators.sizing import local_frame
-from tallyworks.plans.students.inputs import ROLES, read_prepared
+from tallyworks.plans.students.inputs import ROLES, read_prepared, read_students
 from tallyworks.plans.students.models import MAIN_MODELS, Predictor
 from tallyworks.sources.store import publish
 from tallyworks.workspace import materialize
@@ -16,62 +21,72 @@ from tallyworks.workspace import materialize
 IS_VALID = "split = 'valid'"
 
 
-def regression_assumption_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def regression_assumption_report(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
     """Store each model's verdict on linearity, independence, constant variance and normality, passed or not."""
-    preparation, table = read_prepared(spark, source)
-    models = Predictor.train(preparation, table).models
-    report = diagnostics.assumption_report(models, table.filter(IS_VALID), "label", ROLES.key)
+    predictor, valid = _validation_rows(spark, source, models)
+    report = diagnostics.assumption_report(predictor.models, valid, "label", ROLES.key)
     with publish(spark, output) as release:
         return release.write("assumption_report", report)
 
 
-def validation_residuals(spark: SparkSession, source: str) -> DataFrame:
+def validation_residuals(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Each model's prediction and residual for every validation student, numbered by student id."""
-    numbered = diagnostics.residual_sequence(_residuals(spark, source), ROLES.key)
+    numbered = diagnostics.residual_sequence(_residuals(spark, source, models), ROLES.key)
     return numbered.select("model", ROLES.key, "sequence_no", "actual", "predicted", "residual")
 
 
-def actual_vs_predicted(spark: SparkSession, source: str) -> DataFrame:
+def actual_vs_predicted(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """What each model predicts for the students who got each score."""
-    return diagnostics.actual_vs_predicted(_residuals(spark, source))
+    return diagnostics.actual_vs_predicted(_residuals(spark, source, models))
 
 
-def residual_spread_by_fit(spark: SparkSession, source: str) -> DataFrame:
+def residual_spread_by_fit(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """The mean and spread of the residuals from low to high predictions, in twenty bins."""
-    return diagnostics.residual_vs_fitted(_residuals(spark, source))
+    return diagnostics.residual_vs_fitted(_residuals(spark, source, models))
 
 
-def residual_histogram(spark: SparkSession, source: str) -> DataFrame:
+def residual_histogram(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Each model's residuals counted in thirty bins."""
-    return diagnostics.residual_histogram(_residuals(spark, source))
+    return diagnostics.residual_histogram(_residuals(spark, source, models))
 
 
-def residual_qq_points(spark: SparkSession, source: str) -> DataFrame:
+def residual_qq_points(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """The points and line of each model's normal Q-Q plot."""
-    return normality.qq_points(_residuals(spark, source), "residual", "model", ROLES.key)
+    return normality.qq_points(_residuals(spark, source, models), "residual", "model", ROLES.key)
 
 
-def durbin_watson_test(spark: SparkSession, source: str) -> DataFrame:
+def durbin_watson_test(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Whether the residuals of students with neighbouring ids are independent."""
-    return _for_both_models(diagnostics.durbin_watson(_residuals(spark, source), ROLES.key))
+    return _for_both_models(diagnostics.durbin_watson(_residuals(spark, source, models), ROLES.key))
 
 
-def shapiro_wilk_test(spark: SparkSession, source: str) -> DataFrame:
+def shapiro_wilk_test(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Whether each model's residuals are normally distributed."""
-    tested = normality.shapiro_wilk(_residuals(spark, source), "residual", "model", ROLES.key)
+    tested = normality.shapiro_wilk(_residuals(spark, source, models), "residual", "model", ROLES.key)
     return _for_both_models(tested).fillna({"p_is_rough": False})
 
 
-def breusch_pagan_test(spark: SparkSession, source: str) -> DataFrame:
+def breusch_pagan_test(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Whether the size of each model's errors depends on its features."""
-    preparation, table = read_prepared(spark, source)
-    return diagnostics.breusch_pagan(table.filter(IS_VALID), preparation.features, "label", MAIN_MODELS)
+    if models is None:
+        preparation, table = read_prepared(spark, source)
+        return diagnostics.breusch_pagan(table.filter(IS_VALID), preparation.features, "label", MAIN_MODELS)
+    predictor, valid = _validation_rows(spark, source, models)
+    return diagnostics.breusch_pagan(valid, predictor.preparation.features, "label", MAIN_MODELS)
+
+
+def _validation_rows(spark: SparkSession, source: str, models: str | None) -> tuple[Predictor, DataFrame]:
+    rows = usable_rows(read_students(spark, source), ROLES)
+    predictor = Predictor.main_models(rows, models)
+    valid = predictor.preparation.feature_table(rows.filter(IS_VALID))
+    return predictor, valid if models is None else valid.dropna(subset=ROLES.ordinal)
 
 
-def _residuals(spark: SparkSession, source: str) -> DataFrame:
-    preparation, table = read_prepared(spark, source)
-    models = Predictor.train(preparation, table).models
-    return materialize(residuals(models, table.filter(IS_VALID), "label", keep=[ROLES.key]))
+def _residuals(spark: SparkSession, source: str, models: str | None) -> DataFrame:
+    predictor, valid = _validation_rows(spark, source, models)
+    return materialize(residuals(predictor.models, valid, "label", keep=[ROLES.key]))
 
 
 def _for_both_models(results: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tallyworks.operators.profiling import null_counts
 from tallyworks.operators.regression import terms
 from tallyworks.operators.scaling import StandardScaler
 from tallyworks.operators.sizing import spread
-from tallyworks.plans.students.inputs import OFTEN_MISSING, ROLES, read_prepared, read_students
+from tallyworks.plans.students.inputs import OFTEN_MISSING, ROLES, read_prepared, read_students, save_preparation
 from tallyworks.sources.store import publish
 
 log = logging.getLogger(__name__)
@@ -48,7 +48,7 @@ def impute_modes(spark: SparkSession, source: str) -> DataFrame:
 
 def cap_outliers(spark: SparkSession, source: str, columns: Sequence[str] = ROLES.capped) -> DataFrame:
     """Every student's values clamped to their fences. A column that the table lacks is skipped with a warning."""
-    capped = outliers.cap_outliers(read_students(spark, source), columns)
+    capped = outliers.cap_outliers(read_students(spark, source, allow_missing=True), columns)
     return capped.select(ROLES.key, *(column for column in columns if column in capped.columns), "n_capped")
 
 
@@ -74,7 +74,7 @@ def one_hot_encode(
     spark: SparkSession, source: str, output: str | None = None, columns: Sequence[str] = ROLES.nominal
 ) -> DataFrame:
     """The nominal answers as 0/1 indicators, with the names of those that are set. The encoder is stored."""
-    students = read_students(spark, source)
+    students = read_students(spark, source, allow_missing=True)
     encoder = encoding.OneHotEncoder.fit(students, columns)
     with publish(spark, output) as release:
         release.state.update(one_hot=asdict(encoder), indicator_names=encoder.names)
@@ -107,5 +107,5 @@ def _store_features(spark: SparkSession, source: str, output: str | None, fit_on
     preparation = Preparation.fit(rows, ROLES, fit_on)
     require_filled(preparation.imputer.transform(rows).select(*ROLES.categorical), "the filled answers")
     with publish(spark, output) as release:
-        release.state["preparation"] = preparation.to_json()
+        save_preparation(release, preparation)
         return release.write("student_features", preparation.feature_table(rows), partition_by=["split"])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.preparation import ColumnRoles, Preparation, prepare_features
 from tallyworks.sources.catalog import read_table
+from tallyworks.sources.store import Release
 
 ROLES = ColumnRoles(
     key="student_id",
@@ -38,10 +39,21 @@ ROLES = ColumnRoles(
 OFTEN_MISSING = ("teacher_quality", "parental_education_level", "distance_from_home")
 
 
-def read_students(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "students")
+def read_students(spark: SparkSession, source: str, allow_missing: bool = False) -> DataFrame:
+    return read_table(spark, source, "students", allow_missing)
 
 
 def read_prepared(spark: SparkSession, source: str) -> tuple[Preparation, DataFrame]:
     """The fitted preparation and the feature table, which is a projection of the scan and cheap to reread."""
     return prepare_features(read_students(spark, source), ROLES)
+
+
+def save_preparation(release: Release, preparation: Preparation) -> None:
+    release.state["preparation"] = preparation.to_json()
+    if preparation.ordinal_codes is not None:
+        release.write("ordinal_codes", preparation.ordinal_codes)
+
+
+def load_preparation(release: Release) -> Preparation:
+    saved = release.state["preparation"]
+    return Preparation.from_json(saved, None if saved["ordinal_levels"] else release.read("ordinal_codes"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.csv_records import infer_columns, parse_records
@@ -11,6 +12,7 @@ from tallyworks.plans.students.inputs import ROLES
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import SCHEMAS, read_table
 from tallyworks.sources.store import publish
+from tallyworks.workspace import materialize
 
 
 def answer_schema() -> StructType:
@@ -22,6 +24,11 @@ def read_records(spark: SparkSession, source: str) -> DataFrame:
     return parse_records(spread(read_table(spark, source, "student_csv_lines")), answer_schema())
 
 
+def validated_once(records: DataFrame) -> DataFrame:
+    """Parsed records for more than one output. Only the rejected keep their ``raw_line``."""
+    return materialize(records.withColumn("raw_line", F.expr("IF(status = 'ok', NULL, raw_line)")))
+
+
 def rejected_lines(records: DataFrame) -> DataFrame:
     """What someone needs in order to find and mend each line that was not accepted."""
     rejected = records.filter("status <> 'ok'")
@@ -34,7 +41,7 @@ def student_csv_ingest(spark: SparkSession, source: str, output: str | None = No
     Each run replaces both tables, so no line is ever loaded twice.
     """
     answers = answer_schema().names
-    records = read_records(spark, source)
+    records = validated_once(read_records(spark, source))
     with publish(spark, output) as release:
         accepted, rejected = concurrently(
             spark,

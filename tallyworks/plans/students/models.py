@@ -12,12 +12,10 @@ from tallyworks.operators.preparation import Preparation, prepare_features, usab
 from tallyworks.operators.regression import evaluation, tuning
 from tallyworks.operators.regression.diagnostics import vif
 from tallyworks.operators.regression.models import Design, LinearModel, predict
-from tallyworks.operators.regression.wide import MAX_PASSES
 from tallyworks.operators.sizing import local_frame
 from tallyworks.operators.splitting import IS_TRAIN, assign_folds
-from tallyworks.plans.students.inputs import ROLES, read_prepared, read_students
+from tallyworks.plans.students.inputs import ROLES, load_preparation, read_prepared, read_students, save_preparation
 from tallyworks.plans.students.intake import read_records
-from tallyworks.sources.catalog import read_checked_table
 from tallyworks.sources.store import Release, latest_release, publish
 
 # The two models that are tested, diagnosed and used for scoring, with their degrees.
@@ -39,14 +37,23 @@ class Predictor:
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> Predictor:
-        saved = latest_release(spark, location).state
-        if "models" not in saved:
+        release = latest_release(spark, location)
+        if "models" not in release.state:
             raise LookupError(f"No models have been published at {location}")
-        models = {name: LinearModel(**model) for name, model in saved["models"].items()}
-        return cls(Preparation.from_json(saved["preparation"]), models)
+        models = {name: LinearModel(**model) for name, model in release.state["models"].items()}
+        return cls(load_preparation(release), models)
+
+    @classmethod
+    def main_models(cls, rows: DataFrame, location: str | None) -> Predictor:
+        """The main models of the study stored at ``location``, or else trained anew on the usable ``rows``."""
+        if location is None:
+            preparation = Preparation.fit(rows, ROLES)
+            return cls.train(preparation, preparation.feature_table(rows))
+        study = cls.load(rows.sparkSession, location)
+        return cls(study.preparation, {name: study.models[name] for name in MAIN_MODELS})
 
     def save(self, release: Release) -> None:
-        release.state["preparation"] = self.preparation.to_json()
+        save_preparation(release, self.preparation)
         release.state["models"] = {name: asdict(model) for name, model in self.models.items()}
 
     def score(self, records: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -70,7 +77,7 @@ def exam_score_study(spark: SparkSession, source: str, output: str | None = None
     One pass gives all four fits and the lasso's cross-validation, a second chooses the ridge penalty, and a
     third scores the held-out rows. Only the main models see the test rows.
     """
-    preparation, table = prepare_features(read_checked_table(spark, source, "students"), ROLES)
+    preparation, table = prepare_features(read_students(spark, source), ROLES)
     design = _folded_design(preparation, table, degree=MAIN_MODELS["polynomial"])
     models = {
         "linear": design.ols(),
@@ -144,11 +151,14 @@ def lasso_cross_validation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def polynomial_degree_sweep(
-    spark: SparkSession, source: str, degrees: Sequence[int] = evaluation.DEGREES, max_passes: int = MAX_PASSES
+    spark: SparkSession,
+    source: str,
+    degrees: Sequence[int] = evaluation.DEGREES,
+    tolerance: float = evaluation.SWEEP_TOLERANCE,
 ) -> DataFrame:
     """Polynomials of degree 2 to 5 in all features, compared by width, training time and validation error."""
     preparation, table = read_prepared(spark, source)
-    return evaluation.degree_sweep(table, preparation.features, "label", degrees, max_passes)
+    return evaluation.degree_sweep(table, preparation.features, "label", degrees, tolerance)
 
 
 def numeric_degree_sweep(spark: SparkSession, source: str) -> DataFrame:
@@ -157,17 +167,17 @@ def numeric_degree_sweep(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.exact_degree_sweep(table, ROLES.numeric, "label")
 
 
-def model_error_by_group(spark: SparkSession, source: str) -> DataFrame:
+def model_error_by_group(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """The main models' test errors for each answer to each question, to find students whom they serve badly.
 
-    Groups follow the answers as given, so a missing answer is a group of its own.
+    Groups follow the answers as given, so a missing answer is a group of its own. ``models`` is the output
+    location of a study; without it, the models are trained first.
     """
     rows = usable_rows(read_students(spark, source), ROLES)
-    preparation = Preparation.fit(rows, ROLES)
+    predictor = Predictor.main_models(rows, models)
     answers = F.map_from_arrays(F.lit(ROLES.categorical), F.array(*ROLES.categorical))
-    table = preparation.feature_table(rows.withColumn("answers", answers))
-    models = Predictor.train(preparation, table).models
-    errors = evaluation.residuals(models, table.filter("split = 'test'"), "label", keep=["answers"])
+    table = predictor.preparation.feature_table(rows.withColumn("answers", answers))
+    errors = evaluation.residuals(predictor.models, table.filter("split = 'test'"), "label", keep=["answers"])
     by_answer = errors.select("*", F.explode("answers").alias("column_name", "level_name"))
     groups = ["model", "column_name", "level_name"]
     return evaluation.regression_metrics(by_answer, "actual", "predicted", groups).drop("mse")

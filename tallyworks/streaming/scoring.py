@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyworks.operators.csv_records import parse_records
 from tallyworks.operators.sizing import spread
 from tallyworks.plans.students.inputs import read_prepared
-from tallyworks.plans.students.intake import answer_schema, rejected_lines
+from tallyworks.plans.students.intake import answer_schema, rejected_lines, validated_once
 from tallyworks.plans.students.models import Predictor
 from tallyworks.sources.catalog import read_stream
 from tallyworks.sources.store import Release, latest_release, publish
@@ -34,7 +34,7 @@ def stream_exam_scoring(
     predictor = Predictor.load(spark, models or output)
 
     def score_batch(lines: DataFrame, release: Release) -> None:
-        records = parse_records(spread(lines), answer_schema())
+        records = validated_once(parse_records(spread(lines), answer_schema()))
         scored = predictor.score(records.filter("status = 'ok'"), ["polynomial"])
         predictions = scored.selectExpr("line_id", "file_name", "status", "polynomial_score AS predicted_score")
         release.append("predictions", predictions)

@@ -7,7 +7,10 @@ from tallyworks.operators import encoding
 from tallyworks.operators.preparation import ColumnRoles, Preparation, prepare_features
 from tallyworks.operators.scaling import standard_scale
 from tallyworks.operators.splitting import assign_folds, exact_split_and_folds, split_dataset
+from tallyworks.plans.students.inputs import load_preparation, save_preparation
+from tallyworks.sources.store import latest_release, publish
 from tests.support.compare import assert_rows
+from tests.support.plans import physical_plan
 
 ROLES = ColumnRoles("id", "y", numeric=["x"], ordinal=["grade"], nominal=["kind"], capped=["x", "y"])
 
@@ -29,11 +32,25 @@ def test_one_hot_drops_the_first_level_and_gives_null_only_zeros(frame):
     assert_rows(encoded, [(0, 1, 0), (1, 0, 0), (2, 0, 1), (3, 0, 0)])
 
 
-def test_too_many_levels_for_indicators_can_still_be_label_encoded(spark):
-    df = spark.range(encoding.MAX_LEVELS + 1).selectExpr("id", "format_string('%09d', id) AS x")
-    with pytest.raises(encoding.TooManyLevelsError):
-        encoding.one_hot(df, ["x"])
-    assert encoding.label_encode(df, ["x"], "id").filter("x = id").count() == encoding.MAX_LEVELS + 1
+def test_very_many_levels_can_be_label_encoded(spark):
+    df = spark.range(50_001).selectExpr("id", "format_string('%09d', id) AS x")
+    assert encoding.label_encode(df, ["x"], "id").filter("x = id").count() == 50_001
+
+
+def test_indicators_take_no_expression_per_level(spark):
+    df = spark.range(2_000).selectExpr("id", "format_string('%04d', id) AS x")
+    encoded = df.select("id", encoding.OneHotEncoder.fit(df, ["x"]).indicators().alias("set"))
+    assert physical_plan(encoded).count("(") < 50
+    assert encoded.filter("size(set) = 1999 AND array_position(set, 1) = id").count() == 2_000
+
+
+def test_sixty_thousand_ordinal_levels_are_prepared_saved_and_loaded(spark, tmp_path):
+    columns = ("id", "id AS x", "IF(id < 60000, format_string('%05d', id), NULL) AS grade", "'a' AS kind", "id AS y")
+    raw = spark.range(60_010).selectExpr(*columns)
+    with publish(spark, tmp_path) as release:
+        save_preparation(release, prepare_features(raw, ROLES)[0])
+    prepared = load_preparation(latest_release(spark, tmp_path)).transform(raw)
+    assert prepared.filter("grade = IF(id < 60000, id, 0)").count() == 60_010
 
 
 def test_learned_codes_apply_to_other_rows(frame):

@@ -6,7 +6,7 @@ import math
 import numpy as np
 import pytest
 
-from tallyworks.plans.students import models
+from tallyworks.plans.students import assumptions, models
 from tallyworks.plans.students.features_sql import TRAIN_ONLY_FEATURE_TABLE
 from tallyworks.plans.students.inputs import ROLES
 from tallyworks.plans.students.intake_sql import INGESTED_LINES
@@ -121,14 +121,16 @@ def test_leaderboard(spark, source, study):
 
 def test_leakage_free_test_scores(spark, source):
     inputs = [*ROLES.numeric, *ROLES.ordinal]
-    rows = [row for row in run_sql(source, TRAIN_ONLY_FEATURE_TABLE) if None not in row.values()]
+    table = run_sql(source, TRAIN_ONLY_FEATURE_TABLE)
+    rows = [row for row in table if None not in row.values()]
     features = np.array([[row[column] for column in inputs] + row["dummies"] for row in rows])
     y, split = np.array([float(row["label"]) for row in rows]), np.array([row["split"] for row in rows])
     expected = []
     for model, degree in DEGREES.items():
         x, train, test = monomials(features, degree), split == "train", split == "test"
         e = errors(least_squares(x[train], y[train]), x[test], y[test])
-        expected.append((model, len(e), e.mean(), abs(e).mean(), np.mean(e**2), np.mean(e**2) ** 0.5, r2(e, y[test])))
+        mse, unscored = np.mean(e**2), sum(row["split"] == "test" for row in table) - len(e)
+        expected.append((model, len(e), e.mean(), abs(e).mean(), mse, unscored, mse**0.5, r2(e, y[test])))
     assert_rows(models.leakage_free_test_scores(spark, source), expected)
 
 
@@ -147,6 +149,16 @@ def test_scoring_with_a_saved_study_needs_no_students(spark, awkward_source, tmp
     assert_rows(scored, plain_study(awkward_source).score(accepted_records(uploads)), 1e-7)
 
 
+def test_a_saved_study_is_diagnosed_without_training(spark, awkward_source, tmp_path, monkeypatch):
+    reports = (assumptions.validation_residuals, models.model_error_by_group)
+    trained_anew = [report(spark, awkward_source).collect() for report in reports]
+    models.exam_score_study(spark, awkward_source, tmp_path)
+
+    monkeypatch.delattr(models.Preparation, "fit")
+    for report, expected in zip(reports, trained_anew):
+        assert_rows(report(spark, awkward_source, models=tmp_path), expected, 1e-7)
+
+
 def test_numeric_degree_sweep(spark, source, study, caplog):
     rows = []
     for degree in range(2, 6):
@@ -166,7 +178,7 @@ def test_degree_sweep_on_all_features_is_close_to_the_exact_fits(spark, data_dir
     study = plain_study(source)
     swept = models.polynomial_degree_sweep(spark, source, degrees=(2, 3)).collect()
 
-    assert [(row.n_features, row.converged, row.is_best) for row in swept] == [(324, True, True), (2924, True, False)]
+    assert [(row.n_features, row.is_best) for row in swept] == [(324, True), (2924, False)]
     for row in swept:
         x = monomials(study.x, row.degree)
         e = errors(least_squares(x[study.train], study.y[study.train]), x[study.valid], study.y[study.valid])
@@ -174,12 +186,41 @@ def test_degree_sweep_on_all_features_is_close_to_the_exact_fits(spark, data_dir
         assert row.valid_r2 == pytest.approx(r2(e, study.y[study.valid]), abs=0.002)
 
 
+def test_degree_sweep_on_few_students_gives_the_smallest_norm_fits(spark, data_dir):
+    source = str(data_dir / "sf0.001")
+    study = plain_study(source)
+    swept = models.polynomial_degree_sweep(spark, source).collect()
+
+    assert [(row.degree, row.is_best) for row in swept] == [(2, True), (3, False), (4, False), (5, False)]
+    for row in swept:
+        x = monomials(study.x, row.degree)
+        x -= x[study.train].mean(axis=0)
+        y, products = study.y - study.y[study.train].mean(), x @ x[study.train].T
+        e = y - products @ np.linalg.lstsq(products[study.train], y[study.train], rcond=1e-13)[0]
+        assert row.valid_rmse == pytest.approx(np.mean(e[study.valid] ** 2) ** 0.5, rel=1e-5)
+
+
+def test_the_study_copes_with_seventy_stray_spellings(spark, data_dir, tmp_path):
+    students = read_rows(data_dir / "sf0.001", "students")
+    for number, student in enumerate(students[:70]):
+        student["gender"] = f"spelling {number}"
+    source = write_source(tmp_path, {"students": [tuple(student.values()) for student in students]})
+    study = plain_study(source)
+
+    board = models.exam_score_study(spark, source).filter("model = 'polynomial'").select("split", "n_features", "mse")
+
+    terms = len(study.fits["polynomial"][1])
+    mse = {split: np.mean(study.residuals("polynomial", study.split == split) ** 2) for split in ("valid", "test")}
+    assert terms > 4_096
+    assert_rows(board, [(split, terms, value) for split, value in mse.items()], 1e-7)
+
+
 def test_degree_sweep_on_awkward_students(spark, awkward_source, as_if_large):
     study = plain_study(awkward_source)
-    swept = models.polynomial_degree_sweep(spark, awkward_source, max_passes=4).collect()
+    swept = models.polynomial_degree_sweep(spark, awkward_source).collect()
 
     assert [row.n_features for row in swept] == [math.comb(len(study.names) + d, d) - 1 for d in range(2, 6)]
-    assert [(row.n_passes, row.converged) for row in swept] == [(1, True), (4, False), (4, False), (4, False)]
+    assert all(row.gradient <= 1e-3 for row in swept)
     assert swept[0].valid_rmse == pytest.approx(np.mean(study.residuals("polynomial", study.valid) ** 2) ** 0.5)
     assert [row for row in swept if row.is_best] == [max(swept, key=lambda row: row.valid_r2)]
 
