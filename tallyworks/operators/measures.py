@@ -69,8 +69,15 @@ def slice_measures(fact: DataFrame, filters: Filters, by: Sequence[str], measure
 
 
 def sales_kpis(fact: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Stores, orders, quantity, sales and profit."""
-    return evaluate(fact, by, [STORES, ORDERS, QUANTITY, SALES, PROFIT])
+    """Stores, orders, quantity, sales and profit.
+
+    Two distinct counts would triple the lines. An order has one store, so they are summed per order and then per store.
+    """
+    amounts, store = [QUANTITY, SALES, PROFIT], list(dict.fromkeys([*by, "store_id"]))
+    orders = evaluate(fact, [*store, "order_id"], amounts)
+    stores = evaluate(orders, store, [Measure("n_orders", "count(order_id)"), *amounts])
+    counts = [Measure("n_stores", "count(store_id)"), Measure("n_orders", "coalesce(sum(n_orders), 0)")]
+    return evaluate(stores, by, [*counts, *amounts])
 
 
 def monthly_trend(fact: DataFrame, date: str, by: Sequence[str] = ()) -> DataFrame:

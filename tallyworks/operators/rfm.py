@@ -76,9 +76,9 @@ def rfm_segments(scores: DataFrame, rules: Mapping[str, str] = SEGMENT_RULES) ->
     return scores.withColumn("segment", F.coalesce(*matches, F.lit("other")))
 
 
-def segment_customers(fact: DataFrame, approx: bool = False) -> DataFrame:
+def segment_customers(fact: DataFrame, approx: bool = False, as_of: datetime.date | None = None) -> DataFrame:
     """Metrics, scores and segment of every customer in an order or line fact."""
-    return rfm_segments(rfm_scores(rfm_metrics(purchase_history(fact)), approx=approx))
+    return rfm_segments(rfm_scores(rfm_metrics(purchase_history(fact), as_of=as_of), approx=approx))
 
 
 def rfm_summary(segments: DataFrame) -> DataFrame:

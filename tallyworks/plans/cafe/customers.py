@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import rfm
-from tallyworks.operators.measures import QUANTITY, SALES, share
+from tallyworks.operators.measures import QUANTITY, SALES, Between, share
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.sales import order_parts
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
@@ -18,9 +19,15 @@ from tallyworks.sources.store import publish
 from tallyworks.workspace import materialize
 
 
-def rfm_segmentation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Score every buying customer from 1 to 5 on recency, frequency and spend, and store their segment."""
-    segments = rfm.segment_customers(read_order_totals(spark, source))
+def rfm_segmentation(
+    spark: SparkSession, source: str, output: str | None = None, since: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """Score every buying customer from 1 to 5 on recency, frequency and spend, and store their segment.
+
+    Only orders from the date ``since`` on and before the date ``as_of`` count, and recency runs to ``as_of``. By
+    default all orders count, and recency runs to the day after the last.
+    """
+    segments = _segments(spark, source, since, as_of)
     with publish(spark, output) as release:
         return release.write("customer_segments", segments)
 
@@ -30,9 +37,11 @@ def approx_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     return rfm.segment_customers(read_order_totals(spark, source), approx=True)
 
 
-def rfm_segment_summary(spark: SparkSession, source: str) -> DataFrame:
-    """How many customers and how much revenue each segment holds."""
-    return rfm.rfm_summary(rfm.segment_customers(read_order_totals(spark, source)))
+def rfm_segment_summary(
+    spark: SparkSession, source: str, since: str | None = None, as_of: str | None = None
+) -> DataFrame:
+    """How many customers and how much revenue each segment holds, over the period of ``rfm_segmentation``."""
+    return rfm.rfm_summary(_segments(spark, source, since, as_of))
 
 
 def rfm_segment_migration(spark: SparkSession, source: str, since: str = "2025-08-01") -> DataFrame:
@@ -85,3 +94,10 @@ def tier_upsell_candidates(spark: SparkSession, source: str) -> DataFrame:
         .select("customer_id", "customer_name", "segment", "monetary", "last_payment_at")
     )
     return row_numbers(candidates, [F.desc("monetary"), "customer_id"], name="priority_no").drop("n_rows")
+
+
+def _segments(spark: SparkSession, source: str, since: str | None, as_of: str | None) -> DataFrame:
+    today = datetime.date.fromisoformat(as_of) if as_of else None
+    last_day = today - datetime.timedelta(days=1) if today else datetime.date.max
+    period = {"order_date": Between(low=since or str(datetime.date.min), high=str(last_day))}
+    return rfm.segment_customers(read_order_totals(spark, source, period if since or as_of else None), as_of=today)

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.operators.measures import QUANTITY, SALES, Filters, apply_filters, evaluate
 from tallyworks.operators.sales import conform_labels, order_totals, sales_fact
+from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_table
+from tallyworks.sources.store import latest_release
+
+_OF_ORDER = ("order_id", "order_date", "customer_id", "store_id", "channel", "payment_method")
+_DIMENSION_OF = {
+    "tier": "customers",
+    "gender": "customers",
+    "store_name": "stores",
+    "city": "stores",
+    "product_name": "products",
+}
 
 
 def read_conformed(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -14,15 +30,41 @@ def read_conformed(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> dict[str, DataFrame]:
-    return {table: read_conformed(spark, source, table) for table in tables}
+    return dict(zip(tables, concurrently(spark, *(partial(read_conformed, spark, source, name) for name in tables))))
 
 
-def read_order_totals(spark: SparkSession, source: str) -> DataFrame:
-    """One row per order with lines. Reports that need nothing of the single lines start here."""
-    return order_totals(*read_tables(spark, source, "orders", "order_details").values())
+def read_order_totals(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
+    """One row per order with lines that pass the filters. Reports that need nothing of the single lines start here."""
+    if fact or set(filters or ()) - set(_OF_ORDER):
+        return evaluate(read_sales_fact(spark, source, filters=filters, fact=fact), _OF_ORDER, [QUANTITY, SALES])
+    orders, details = read_tables(spark, source, "orders", "order_details").values()
+    return order_totals(_filtered_early(orders, filters), details)
 
 
-def read_sales_fact(spark: SparkSession, source: str, *dimensions: str) -> DataFrame:
-    """One row per line, joined only to the named dimensions: ``customers``, ``products`` or ``stores``."""
-    orders, details = read_tables(spark, source, "orders", "order_details").values()
-    return sales_fact(orders, details, **read_tables(spark, source, *dimensions))
+def read_sales_fact(
+    spark: SparkSession, source: str, *dimensions: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
+    """One row per line that passes the filters, with at least the named ``customers``, ``products`` or ``stores``.
+
+    ``fact`` is the output location of ``sales_fact_build``. Its table is then read, and nothing is joined.
+    """
+    filters = filters or {}
+    if fact:
+        lines = latest_release(spark, fact).read("sales_fact")
+        period = filters.get("order_date")
+        if isinstance(period, Mapping):
+            lines = lines.filter(F.col("order_month").between(F.trunc(F.lit(period["low"]), "month"), period["high"]))
+        return apply_filters(lines, filters)
+    needed = {*dimensions, *(_DIMENSION_OF[name] for name in filters if name in _DIMENSION_OF)}
+    tables = read_tables(spark, source, "orders", "order_details", *needed)
+    orders, details = (_filtered_early(tables.pop(name), filters) for name in ("orders", "order_details"))
+    return apply_filters(sales_fact(orders, details, **tables), filters)
+
+
+def _filtered_early(table: DataFrame, filters: Filters | None) -> DataFrame:
+    """Spark cannot move a filter below the removal of copies, but exact copies pass or fail together."""
+    if filters and "ordered_at" in table.columns:
+        table = table.withColumn("order_date", F.to_date("ordered_at"))
+    return apply_filters(table, {name: filters[name] for name in filters or () if name in table.columns})

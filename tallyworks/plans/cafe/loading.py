@@ -17,7 +17,7 @@ from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, Measure, eval
 from tallyworks.operators.sales import conform_labels, order_totals, sales_fact
 from tallyworks.plans.cafe.inputs import read_tables
 from tallyworks.session import concurrently
-from tallyworks.sources.catalog import read_checked_table, read_table
+from tallyworks.sources.catalog import read_table
 from tallyworks.sources.store import Release, latest_release, publish
 from tallyworks.workspace import materialize, output_location
 
@@ -46,7 +46,7 @@ def retail_tables_load(spark: SparkSession, source: str, output: str | None = No
     stored row says how often it was read (``n_copies``) and whether its labels changed (``was_cleaned``).
     Rows that share a key without being exact copies stop the job.
     """
-    reads = (partial(read_checked_table, spark, source, table) for table in KEYS)
+    reads = (partial(read_table, spark, source, table) for table in KEYS)
     raw = dict(zip(KEYS, concurrently(spark, *reads)))
     with publish(spark, output) as release:
         concurrently(spark, *(partial(_load_table, release, table, raw) for table in KEYS))
@@ -56,7 +56,8 @@ def retail_tables_load(spark: SparkSession, source: str, output: str | None = No
 def sales_fact_build(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store one row per order line with its order, customer, store and product, and its sales, cost and profit.
 
-    The table is partitioned by month. A repeated dimension key would multiply lines, so it stops the job.
+    The stored table also has the store's ``city``, and is partitioned by month. The sales reports can read it
+    instead of the raw tables. A repeated dimension key would multiply lines, so it stops the job.
     """
     orders, details = read_tables(spark, source, "orders", "order_details").values()
     dimensions = read_tables(spark, source, "customers", "products", "stores")
@@ -66,10 +67,11 @@ def sales_fact_build(spark: SparkSession, source: str, output: str | None = None
     fact = sales_fact(orders, details, **dimensions).select(
         *FACT_ATTRIBUTES,
         *(money(amount).alias(amount) for amount in ("sales", "cost", "profit")),
+        "city",
         F.trunc("order_date", "month").alias("order_month"),
     )
     with publish(spark, output) as release:
-        return release.write("sales_fact", fact, partition_by=["order_month"]).drop("order_month")
+        return release.write("sales_fact", fact, partition_by=["order_month"]).drop("city", "order_month")
 
 
 def sales_incremental_refresh(
@@ -157,8 +159,15 @@ def _loaded_tallies(release: Release, table: str) -> DataFrame:
 
 
 def _not_yet_merged(orders: DataFrame, release: Release) -> DataFrame:
-    done = release.state.get("loaded_until")
-    return orders.filter(F.col("loaded_at") > F.lit(done).cast("timestamp_ntz")) if done else orders
+    """Orders can land after a run with the same load time as its last, so those of that instant are known by id."""
+    if "loaded_until" not in release.state:
+        return orders
+    done = F.lit(release.state["loaded_until"]).cast("timestamp_ntz")
+    later = orders.filter(F.col("loaded_at") > done)
+    if "last_merged_orders" not in release.tables:
+        return later
+    tied = orders.filter(F.col("loaded_at") == done).distinct()
+    return later.union(tied.join(release.read("last_merged_orders"), "order_id", "left_anti"))
 
 
 def _daily_sales(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -167,9 +176,14 @@ def _daily_sales(orders: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def _merge_orders(release: Release, orders: DataFrame, details: DataFrame, loaded_until: datetime.datetime) -> None:
-    until = loaded_until.isoformat()
-    batch = _not_yet_merged(orders, release).filter(F.col("loaded_at") <= F.lit(until).cast("timestamp_ntz"))
+    until = F.lit(loaded_until.isoformat()).cast("timestamp_ntz")
+    batch = _not_yet_merged(orders, release).filter(F.col("loaded_at") <= until)
+    last_merged = orders.filter(F.col("loaded_at") == until).select("order_id").distinct()
     combine = [F.sum(total).alias(total) for total in ("n_orders", "quantity", "sales")]
     combine.append(F.max("last_loaded_at").alias("last_loaded_at"))
-    release.accumulate("daily_sales", _daily_sales(batch, details), ["order_date", "store_id"], combine)
-    release.state["loaded_until"] = until
+    concurrently(
+        release.spark,
+        lambda: release.accumulate("daily_sales", _daily_sales(batch, details), ["order_date", "store_id"], combine),
+        lambda: release.write("last_merged_orders", last_merged),
+    )
+    release.state["loaded_until"] = loaded_until.isoformat()

@@ -1,4 +1,8 @@
-"""The sales dashboard and the reports that drill into it."""
+"""The sales dashboard and the reports that drill into it.
+
+All take the dashboard's ``filters``: for columns of the sales fact, the allowed values or a range. With ``fact``, the
+output location of ``sales_fact_build``, they read its stored table instead of joining the raw ones.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,8 @@ from tallyworks.functions.numbers import or_zero, percent
 from tallyworks.operators import measures
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import CUSTOMERS, ORDERS, PROFIT, QUANTITY, SALES, STORES, Between, Filters
-from tallyworks.operators.sales import order_parts, sales_fact
-from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact, read_tables
+from tallyworks.operators.sales import order_parts
+from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
 from tallyworks.sources.store import publish
 
 TREE_LEVELS = ("store_name", "gender", "payment_method", "category", "product_name")
@@ -25,77 +29,105 @@ AUTUMN_TOP_TIERS_TO_GO = {
 }
 
 
-def sales_dashboard_refresh(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def sales_dashboard_refresh(
+    spark: SparkSession, source: str, output: str | None = None, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Store the overview's panels: the sales KPIs in total and by month, channel and product.
 
     The earlier panels stay readable until the new ones are complete.
     """
-    fact = read_sales_fact(spark, source, "products")
+    lines = read_sales_fact(spark, source, "products", filters=filters, fact=fact)
     with publish(spark, output) as release:
-        return release.write("sales_panels", _overview_panels(fact))
+        return release.write("sales_panels", _overview_panels(lines))
 
 
-def city_sales_kpis(spark: SparkSession, source: str) -> DataFrame:
+def city_sales_kpis(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Stores, orders, quantity, sales and profit in each city, to compare the chain's markets."""
-    return measures.sales_kpis(read_sales_fact(spark, source, "stores", "products"), by=["city"])
+    lines = read_sales_fact(spark, source, "stores", "products", filters=filters, fact=fact)
+    return measures.sales_kpis(lines, by=["city"])
 
 
-def product_performance(spark: SparkSession, source: str) -> DataFrame:
+def product_performance(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Quantity, sales, profit and margin of each product by name, to tell best sellers from best earners."""
-    return measures.product_performance(read_sales_fact(spark, source, "products"))
+    lines = read_sales_fact(spark, source, "products", filters=filters, fact=fact)
+    return measures.product_performance(lines)
 
 
-def payment_method_shares(spark: SparkSession, source: str) -> DataFrame:
+def payment_method_shares(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Each payment method's sales and its share of all sales."""
-    return measures.share_of_total(read_order_totals(spark, source), ["payment_method"], SALES)
+    return measures.share_of_total(read_order_totals(spark, source, filters, fact), ["payment_method"], SALES)
 
 
-def monthly_sales_change(spark: SparkSession, source: str) -> DataFrame:
+def monthly_sales_change(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Monthly sales and their change, per store and for the chain (``is_total``). Idle months count as zero."""
-    stores = measures.monthly_trend(read_order_totals(spark, source), "order_date", by=["store_id"])
+    orders = read_order_totals(spark, source, filters, fact)
+    stores = measures.monthly_trend(orders, "order_date", by=["store_id"])
     series = stores.groupingSets([["store_id", "month_start"], ["month_start"]], "store_id", "month_start").agg(
         (F.grouping("store_id") == 1).alias("is_total"), QUANTITY.column, SALES.column
     )
     return measures.period_change(series, "month_start", "sales", by=["is_total", "store_id"])
 
 
-def sales_decomposition_tree(spark: SparkSession, source: str) -> DataFrame:
+def sales_decomposition_tree(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Sales drilled down by store, gender, payment method, category and product."""
-    fact = read_sales_fact(spark, source, "customers", "stores", "products")
-    return measures.decomposition_tree(fact, TREE_LEVELS, SALES)
+    lines = read_sales_fact(spark, source, "customers", "stores", "products", filters=filters, fact=fact)
+    return measures.decomposition_tree(lines, TREE_LEVELS, SALES)
 
 
-def channel_category_crosstab(spark: SparkSession, source: str) -> DataFrame:
+def channel_category_crosstab(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Sales of each category through each channel, with totals both ways."""
-    fact = read_sales_fact(spark, source)
-    return measures.crosstab(fact, "category", "channel", SALES, CHANNEL_HEADINGS, "other_channel", "all_channels")
+    lines = read_sales_fact(spark, source, filters=filters, fact=fact)
+    return measures.crosstab(lines, "category", "channel", SALES, CHANNEL_HEADINGS, "other_channel", "all_channels")
 
 
-def sales_kpi_gauges(spark: SparkSession, source: str, selection: str = DELIVERED_TEA) -> DataFrame:
+def sales_kpi_gauges(
+    spark: SparkSession,
+    source: str,
+    selection: str = DELIVERED_TEA,
+    filters: Filters | None = None,
+    fact: str | None = None,
+) -> DataFrame:
     """How much of all orders, quantity, sales and profit falls to the lines that meet a SQL condition."""
     gauges = [replace(ORDERS, name="orders"), QUANTITY, SALES, PROFIT]
-    return measures.kpi_gauges(read_sales_fact(spark, source, "products"), F.expr(selection), gauges)
+    lines = read_sales_fact(spark, source, "products", filters=filters, fact=fact)
+    return measures.kpi_gauges(lines, F.expr(selection), gauges)
 
 
-def sales_slice(spark: SparkSession, source: str, filters: Filters = AUTUMN_TOP_TIERS_TO_GO) -> DataFrame:
+def sales_slice(
+    spark: SparkSession, source: str, filters: Filters = AUTUMN_TOP_TIERS_TO_GO, fact: str | None = None
+) -> DataFrame:
     """The sales measures by store and payment method, under a dashboard's filters."""
-    orders = read_conformed(spark, source, "orders").withColumn("order_date", F.to_date("ordered_at"))
-    # Spark cannot move a filter below the removal of copies, but exact copies pass or fail together.
-    orders = measures.apply_filters(orders, {name: filters[name] for name in filters if name in orders.columns})
-    details = read_conformed(spark, source, "order_details")
-    fact = sales_fact(orders, details, **read_tables(spark, source, "customers", "products"))
+    lines = read_sales_fact(spark, source, "products", filters=filters, fact=fact)
     by = ["store_id", "payment_method"]
-    return measures.slice_measures(fact, filters, by, [ORDERS, CUSTOMERS, QUANTITY, SALES, PROFIT])
+    return measures.slice_measures(lines, filters, by, [ORDERS, CUSTOMERS, QUANTITY, SALES, PROFIT])
 
 
-def top_categories(spark: SparkSession, source: str) -> DataFrame:
+def top_categories(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """The category with the highest sales, and the one with the highest profit margin."""
-    return measures.top_groups(read_sales_fact(spark, source, "products"), "category", [SALES, measures.MARGIN])
+    lines = read_sales_fact(spark, source, "products", filters=filters, fact=fact)
+    return measures.top_groups(lines, "category", [SALES, measures.MARGIN])
 
 
-def store_channel_shares(spark: SparkSession, source: str) -> DataFrame:
+def store_channel_shares(
+    spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
+) -> DataFrame:
     """Each channel's share of a store's sales, beside its share of the whole chain's."""
-    cells = measures.evaluate(read_order_totals(spark, source), ["store_id", "channel"], [ORDERS, SALES])
+    orders = read_order_totals(spark, source, filters, fact)
+    cells = measures.evaluate(orders, ["store_id", "channel"], [ORDERS, SALES])
     channel_sales, all_sales = (F.sum("sales").over(Window.partitionBy(*by)) for by in (["channel"], []))
     return lookup(cells, read_conformed(spark, source, "stores"), "store_id", ["channel"]).select(
         "store_id",

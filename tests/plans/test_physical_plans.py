@@ -6,7 +6,8 @@ import pytest
 
 from tallyworks.operators.backups import restore
 from tallyworks.operators.batches import BatchKeys
-from tallyworks.plans.cafe import sales
+from tallyworks.operators.entities import bio_tags, find_entities
+from tallyworks.plans.cafe import app, sales
 from tallyworks.plans.cafe.inputs import read_order_totals, read_sales_fact
 from tallyworks.plans.cafe.sales_sql import OVERVIEW_PANELS
 from tallyworks.plans.legal import annotation
@@ -66,3 +67,19 @@ def test_pages_are_parsed_once_and_their_tokens_never_shuffled(spark, tables):
     plan = physical_plan(annotation.legal_tokens(spark, tables))
     assert (steps(plan, "Scan"), steps(plan, "ArrowEvalPython")) == (1, 1)
     assert steps(plan[plan.index("posexplode") :], "Exchange") == 0
+
+
+def test_documents_are_tokenised_and_shuffled_once_for_their_entities(spark, tables):
+    documents, gazetteer = annotation.legal_clean_documents(spark, tables), annotation.read_gazetteer(spark, tables)
+    plan = physical_plan(bio_tags(find_entities(documents, "page_id", annotation.LEGAL_PATTERNS, gazetteer)))
+    assert plan.count("regexp_extract_all(clean_text") == 1
+    assert (steps(plan, "SortMergeJoin"), plan.count("hashpartitioning(page_id")) == (0, 1)
+
+
+@pytest.mark.parametrize("job", [app.buyers_by_tier, app.ordered_funnel])
+def test_only_the_needed_events_are_read(spark, tables, job):
+    assert re.search(r"(EqualTo|In)\(event_name", scans(physical_plan(job(spark, tables)), "PushedFilters"))
+
+
+def test_counting_stores_and_orders_does_not_multiply_the_lines(spark, tables):
+    assert steps(physical_plan(sales.city_sales_kpis(spark, tables)), "Expand") == 0

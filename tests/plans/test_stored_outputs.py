@@ -3,18 +3,20 @@
 import datetime
 from collections import Counter
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyworks.operators.checks import DataQualityError
 from tallyworks.operators.preparation import Preparation
-from tallyworks.plans.cafe import loading, loading_sql
+from tallyworks.plans.cafe import customers, customers_sql, loading, loading_sql, sales, sales_sql
 from tallyworks.plans.gold import catalogue
 from tallyworks.plans.students import features, intake
+from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_table
 from tallyworks.sources.store import latest_release
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import add_file, read_rows, write_source
+from tests.support.tables import add_file, read_rows, run_sql, write_source
 
 NOON = datetime.datetime(2025, 11, 1, 12)
 
@@ -82,6 +84,77 @@ def test_the_daily_summary_takes_each_order_once_over_several_runs(spark, tmp_pa
     assert latest_release(spark, tmp_path / "summary").number == 3
 
 
+def test_an_order_that_ties_with_the_last_load_time_counts_once(spark, tmp_path):
+    add_file(tmp_path, "cafe_order_details", [(i, i, 1, "Tea", 1, Decimal(5)) for i in range(3)])
+    for landed, expected in (((0, 1), 2), ((1, 2), 3), ((2,), 3)):
+        add_file(tmp_path, "cafe_orders", [(i, None, 1, NOON, None, None, NOON, None) for i in landed])
+        assert loading.sales_incremental_refresh(spark, str(tmp_path), tmp_path / "daily").first().n_orders == expected
+
+
+def without_column(spark, source, folder, table, column):
+    read_table(spark, source, table).drop(column).write.parquet(f"{folder}/{table}.parquet")
+    for other in SCHEMAS.keys() - {table}:
+        (folder / f"{other}.parquet").symlink_to(Path(source, f"{other}.parquet"))
+    return str(folder)
+
+
+def test_capping_warns_of_a_column_that_the_files_lack(spark, awkward_source, tmp_path, caplog):
+    source = without_column(spark, awkward_source, tmp_path, "students", "tutoring_sessions")
+    assert features.cap_outliers(spark, source).columns == ["student_id", "hours_studied", "exam_score", "n_capped"]
+    assert "Skipping column tutoring_sessions" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "job, table, column",
+    [
+        (features.student_feature_table, "students", "tutoring_sessions"),
+        (customers.rfm_segmentation, "cafe_order_details", "unit_price"),
+    ],
+)
+def test_a_missing_column_leaves_the_last_release_current(spark, awkward_source, tmp_path, job, table, column):
+    job(spark, awkward_source, tmp_path / "output")
+    with pytest.raises(SchemaError, match=column):
+        job(spark, without_column(spark, awkward_source, tmp_path, table, column), tmp_path / "output")
+    assert latest_release(spark, tmp_path / "output").number == 1
+
+
+@pytest.fixture(scope="module")
+def stored_fact(spark, awkward_source, tmp_path_factory):
+    location = str(tmp_path_factory.mktemp("fact"))
+    loading.sales_fact_build(spark, awkward_source, location)
+    return location
+
+
+def only_lines(sql, condition):
+    return sql.replace("WHERE quantity IS NOT NULL", f"WHERE {condition} AND quantity IS NOT NULL")
+
+
+@pytest.mark.parametrize(
+    "report, sql",
+    [
+        (sales.sales_dashboard_refresh, sales_sql.OVERVIEW_PANELS),
+        (sales.sales_decomposition_tree, sales_sql.DECOMPOSITION_TREE),
+        (sales.channel_category_crosstab, sales_sql.CHANNEL_CATEGORY_CROSSTAB),
+        (sales.monthly_sales_change, sales_sql.MONTHLY_CHANGE),
+        (sales.city_sales_kpis, sales_sql.CITY_KPIS),
+    ],
+    ids=lambda value: getattr(value, "__name__", "sql"),
+)
+def test_filtered_reports_from_the_raw_tables_and_the_stored_fact(spark, awkward_source, stored_fact, report, sql):
+    filters = {"order_date": {"low": "2025-03-05", "high": "2025-10-20"}, "tier": ["Silver", "Gold"]}
+    sql = only_lines(sql, "order_date BETWEEN '2025-03-05' AND '2025-10-20' AND trim(c.tier) IN ('Silver', 'Gold')")
+    assert len(run_sql(awkward_source, sql)) > 1
+    for fact in (None, stored_fact):
+        assert_matches_sql(report(spark, awkward_source, filters=filters, fact=fact), awkward_source, sql)
+
+
+def test_segments_over_a_period(spark, awkward_source):
+    sql = only_lines(customers_sql.CUSTOMER_SEGMENTS, "order_date BETWEEN '2025-03-05' AND '2025-10-20'")
+    sql = sql.replace("(SELECT max(order_date) FROM lines) + 1", "DATE '2025-10-21'")
+    segments = customers.rfm_segmentation(spark, awkward_source, since="2025-03-05", as_of="2025-10-21")
+    assert_matches_sql(segments, awkward_source, sql)
+
+
 def test_a_chain_without_a_full_backup_restores_from_its_increments(spark, tmp_path):
     chain = [backup_row(*row) for row in ((1, 1, 1, "Ring"), (1, 2, 1, None), (2, 2, 1, "Bar"), (3, 2, 1, None))]
     source = write_source(tmp_path, {"gold_backups": chain})
