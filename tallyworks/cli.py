@@ -8,7 +8,8 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -18,19 +19,26 @@ from tallyworks.session import build_session
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of ``(spark, source)`` among the plans and streams, except their ``read_`` helpers."""
+    """The jobs of all plans and streams."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
-                if takes_source and not name.startswith(("_", "read_")):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The module's public functions of ``(spark, source)``, except its ``read_`` helpers."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "source"]
+        and not name.startswith(("_", "read_"))
+    }
+
+
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Callable[..., DataFrame]] | None = None) -> None:
+    options = vars(_parser(offered or jobs()).parse_args(arguments))
     job, master, export, show = (options.pop(name) for name in ("job", "master", "export", "show"))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyworks").setLevel(logging.INFO)
@@ -41,10 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
