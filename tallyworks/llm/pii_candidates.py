@@ -59,7 +59,7 @@ _CUES = {
     "iban": "iban|account|konto|compte|cuenta|transfer",
     "secret": r"passw|pwd|token|secret|key\b|bearer|auth\b",
 }
-_IMPERSONAL_CUES = r"order|invoice|version|isbn|\bsku|serial|tracking|\bref|commit|sha\d|md5|checksum|build|total|ticket"
+_IMPERSONAL_CUES = r"order|invoice|version|isbn|\bsku|serial|tracking|\bref|commit|sha\d|md5|checksum|build|total"
 _OWN_CUE = " ".join(rf"WHEN '{kind}' THEN c.before RLIKE r'(?i)({cue})\D*$'" for kind, cue in _CUES.items())
 
 

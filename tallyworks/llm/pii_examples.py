@@ -25,7 +25,10 @@ _ALPHABETS = {
 _DISTINCTIVE = {
     "email": ["????.??@?????.com", "????? [at] ???? [dot] org", "???#(at)?????.de", "?????? at ????? dot com"],
     "ip": ["1##.%#.1##.%", "2001:~~~:~~~~:~~~~:~~:~~~~:~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2a0#:~~~::~~"],
-    "card": ["4##############=", "5### #### #### ###=", "6###-####-####-###=", "4###.####.####.###=", "37############="],
+    "card": [
+        *("4##############=", "37############="),
+        *("5### #### #### ###=", "6###-####-####-###=", "4###.####.####.###="),
+    ],
     "phone": ["+1 (%##) ###-####", "(%##) ###-####", "%##-###-####", "%##.###.####", "0% ## ## ## ##", "0## #### ####"],
     "national_id": ["###-##-####"],
     "iban": ["DE## #### #### #### #### ##", "FR#########################", "GB## ^^^^ #### #### #### ##"],

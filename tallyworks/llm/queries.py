@@ -58,7 +58,9 @@ def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     return drop_template_lines(read_corpus_table(spark, source))
 
 
-def token_export(spark: SparkSession, source: str, output: str | None = None, vocabulary: str | None = None) -> DataFrame:
+def token_export(
+    spark: SparkSession, source: str, output: str | None = None, vocabulary: str | None = None
+) -> DataFrame:
     """Write all documents as token ids to ORC files, and list each one's place and checksum as read back."""
     location = output_location(spark, output)
     write_token_shards(read_corpus_table(spark, source), location, SubwordEncoder(vocabulary), END_OF_DOCUMENT)
@@ -79,7 +81,7 @@ def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, source: str, vocabulary: str | None = None) -> DataFrame:
-    """Score every document by the attention model and by word frequencies, both learned from six sevenths of the ids."""
+    """Score every document by the attention model and by word frequencies. A seventh of the ids are held out."""
     docs, held_out = read_corpus_table(spark, source), in_fold(7, 2)
     baseline = unigram_scores(docs, docs.filter(~held_out))
     corpus = EncodedCorpus.of(docs, SubwordEncoder(vocabulary))

@@ -65,7 +65,7 @@ def certain_spans(text):
         ("card", r"[0-9]([ -]?[0-9])+", is_card),
         ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    found = [(kind, *m.span()) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    found = [(kind, *m.span()) for kind, regex, valid in rules for m in re.finditer(regex, text or "") if valid(m[0])]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -57,7 +57,8 @@ def test_crowded_leaves_equal_the_plain_version(documents, as_if_large):
     rng = random.Random(0)
 
     def line():
-        return " ".join(rng.choices(["a", "b", "c", "d", "7", prose(rng.random(), 1)], [9, 3, 1, 1, 1, 2], k=rng.randint(0, 7)))
+        tokens = ["a", "b", "c", "d", "7", prose(rng.random(), 1)]
+        return " ".join(rng.choices(tokens, [9, 3, 1, 1, 1, 2], k=rng.randint(0, 7)))
 
     docs = [(number, "\n".join(line() for _ in range(6))) for number in range(150)]
     assert_rows(drop_template_lines(documents(docs), TemplateTree(leading_tokens=2)), plainly_cleaned(docs, depth=2))

@@ -28,7 +28,8 @@ def test_the_joint_estimate_is_centred_on_the_similarity_of_unequal_sets():
     starts = np.arange(400) * 10_000
     sketches = sketches_of_ranges(starts, 300), sketches_of_ranges(starts + 50, 450)
     likelihood = JointLikelihood(*sketches, np.full(400, 300), np.full(400, 450))
-    assert [likelihood.peaks_above(jaccard).mean() for jaccard in (0.35, 0.5, 0.65)] == pytest.approx([1, 0.5, 0], abs=0.1)
+    above = [likelihood.peaks_above(jaccard).mean() for jaccard in (0.35, 0.5, 0.65)]
+    assert above == pytest.approx([1, 0.5, 0], abs=0.1)
 
 
 def test_pairs_right_at_the_threshold_share_a_bucket_and_are_plausible():

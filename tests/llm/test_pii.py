@@ -21,7 +21,7 @@ REDACTIONS = {
     "from 10.0.0.255 and 2001:db8:85a3::8a2e:7334": "from <IP> and <IP>",
     "SSN 900-12-3456, IBAN DE00 1234 5678 9012 3456 78": "SSN <NATIONAL_ID>, IBAN <IBAN>",
     "set password=0123abcd4567ef89ab now": "set password=<SECRET> now",
-    "﻿a@b.c﻿ a@b.c﻿": "﻿<EMAIL>﻿ <EMAIL>﻿",
+    "\ufeffa@b.c\ufeff a@b.c\ufeff": "\ufeff<EMAIL>\ufeff <EMAIL>\ufeff",
 }
 HARMLESS = [
     "Order no. 4155550132 ships on 2025-03-14 at 09:30:15.",
@@ -48,7 +48,8 @@ def test_format_and_context_decide_what_is_redacted(documents, model):
 
 
 def test_certain_spans_equal_plain_regular_expressions_on_jumbled_text(documents, model):
-    pieces = [*"@.+-_ ()0𠀧", "a", "b.c", "a@b.c", "255", "256", "1.2.3", "007.", "+4915112345678", "4111 1111 1111 1111"]
+    pieces = [*"@.+-_ ()0𠀧", "a", "b.c", "a@b.c", "255", "256", "1.2.3", "007."]
+    pieces += ["+4915112345678", "4111 1111 1111 1111"]
     rng = random.Random(0)
     texts = ["".join(rng.choices(pieces, k=25)) for _ in range(600)]
     found = find_pii(documents(enumerate(texts)), model).collect()

@@ -27,8 +27,8 @@ ODD_DOCUMENTS = [
     (1, ""),
     (2, " \t\r\n\x0b\x0c"),
     (3, "one"),
-    (4, "É İ ß ΟΔΟΣ é ́x a b 📎𠀧 \x00 ﻿\x1c <|endoftext|> <|ENDOFTEXT|> it's"),
-    (5, "é i̇ ß οδος"),
+    (4, "É İ ß ΟΔΟΣ e\u0301 \u0301x a\u00a0b 📎𠀧 \x00 \ufeff\x1c <|endoftext|> <|ENDOFTEXT|> it's"),
+    (5, "é i\u0307 ß οδος"),
     (6, prose("twice", 30)),
     (6, prose("twice", 30)),
     (7, prose("one text", 30)),
