@@ -21,8 +21,9 @@ from tallyworks.operators.splitting import IS_TRAIN
 log = logging.getLogger(__name__)
 
 DEGREES = (2, 3, 4, 5)
-# The relative gradient at which fits are compared. A model that is put to use gets the stricter default of its fit.
-SWEEP_TOLERANCE = 1e-3
+# The relative gradient at which fits are compared. It is looser than a single fit's, because with about as many terms
+# as rows the gradient falls only in proportion to the passes.
+SWEEP_TOLERANCE = 5e-3
 
 
 def residuals(models: Mapping[str, Model], df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
