@@ -21,7 +21,7 @@ class Generator(NamedTuple):
     certain: str = "false"
 
 
-_OCTET = "0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_FOUR_BYTES = r"c.value || '.' RLIKE r'^(0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){4}'"
 
 # Possessive repeats and look-behinds keep matching linear in time and flat in stack on very long runs.
 GENERATORS = (
@@ -31,7 +31,7 @@ GENERATORS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "true",
     ),
-    Generator("ip", "has_digit", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", rf"c.value || '.' RLIKE r'^({_OCTET}\.){{4}}'"),
+    Generator("ip", "has_digit", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _FOUR_BYTES),
     Generator("card", "has_digit", r"[0-9](?:[ -]?[0-9])++", "c.luhn"),
     Generator("phone", "has_digit", r"\+[0-9][ ().0-9-]+[0-9]", "length(c.digits) BETWEEN 9 AND 15"),
     Generator(
@@ -79,6 +79,9 @@ FEATURES = {
     "colons": _count(":"),
     "brackets": _count(r"(\["),
     "passes_luhn": "c.luhn",
+    "is_four_bytes": _FOUR_BYTES,
+    "joins_words": "c.value RLIKE '[a-z]{4}[-_][a-z]{4}'",
+    "has_at_sign": "contains(c.value, '@')",
     "starts_like_a_phone": "c.value RLIKE r'^[+(0]'",
     "starts_like_a_card": "c.value RLIKE r'^[3-6]'",
     "starts_like_a_key": "c.value RLIKE r'^(AKIA|gh[pos]_|sk[_-]|xox[bp]-|AIza)'",

@@ -23,8 +23,14 @@ _ALPHABETS = {
 }
 # Formats that are personal unless the words before them say otherwise.
 _DISTINCTIVE = {
-    "email": ["????.??@?????.com", "????? [at] ???? [dot] org", "???#(at)?????.de", "?????? at ????? dot com"],
-    "ip": ["1##.%#.1##.%", "2001:~~~:~~~~:~~~~:~~:~~~~:~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2a0#:~~~::~~"],
+    "email": [
+        *("????.??@?????.com", "??@??.io", "?????.##@????#.?????.org"),
+        *("????? [at] ???? [dot] org", "???#(at)?????.de", "?????? at ????? dot com"),
+    ],
+    "ip": [
+        *("1##.%#.1##.%", "10.#.#.1##", "%#.1##.1##.1##"),
+        *("2001:~~~:~~~~:~~~~:~~:~~~~:~~~:~~~~", "fe80::~~~~:~~~:~~~~:~~~~", "2a0#:~~~::~~"),
+    ],
     "card": [
         *("4##############=", "37############="),
         *("5### #### #### ###=", "6###-####-####-###=", "4###.####.####.###="),
@@ -46,6 +52,7 @@ _IMPERSONAL = [
     *("%##.###.###", "%####.##", "%#####", "1############", "%###############", "9##.%##.#.###", "#.#.%###.##"),
     *("978-#-###-#####-#", "## ## ## ## ## ## ##", "~~~~~~~~-~~~~-~~~~-~~~~-~~~~~~~~~~~~", "AB## ^^^^ ^^^^"),
     *("????_??????_???_v#", "note: ????????", "width=????##", "https://?????.org/???", "dots at ?????.org"),
+    *("?????-1#-???????-??????????", "1#.0.1####.#"),
 ]
 _CUES = {
     "email": ["E-mail: ", "write to "],
@@ -58,7 +65,7 @@ _CUES = {
 }
 _NEUTRAL = ["", "????? ??? ", "??? ??, ????. ", "??????: ", "???? %#, ", "??? %-%# "]
 _IMPERSONAL_CUES = ["Order no. ", "invoice ", "serial: ", "commit ", "checksum=", "version "]
-_ENDINGS = ["", ".", " ???? ??", ", ???", '" ???', " %###############"]
+_ENDINGS = ["", ".", " ???? ??", ", ???", '" ???', " 1###############"]
 
 
 def synthetic_examples(spark: SparkSession, per_case: int = 8) -> DataFrame:
@@ -92,7 +99,7 @@ def _cases() -> Iterator[tuple[str, str, str]]:
             yield from ((before, mask, kind) for before in cues)
             yield from ((before, mask, "") for before in _NEUTRAL + _IMPERSONAL_CUES)
     for mask in _IMPERSONAL:
-        yield from ((before, mask, "") for before in _NEUTRAL + _IMPERSONAL_CUES[-1:])
+        yield from ((before, mask, "") for before in [*_NEUTRAL, "version ", "client IP ", "call me on "])
 
 
 def _fill(mask: str) -> str:
