@@ -82,9 +82,10 @@ def fit_toxicity_model(
 
     Document frequencies are counted over all of ``docs``. Votes are calibrated by cross-validation, with the terms
     selected anew for each fold. Copies, and most near copies, with the same label are one example; otherwise their
-    incidental words would look significant. Without a toxic example, every text scores 0.
+    incidental words would look significant. So are rows that share an id. Without a toxic example, every text scores 0.
     """
-    sample = labelled_sample(docs, labels, label, max_examples).withColumn("family", map_texts(_family, "long"))
+    sample = labelled_sample(docs, labels, label, max_examples).groupBy("doc_id", "label")
+    sample = sample.agg(F.max("text").alias("text")).withColumn("family", map_texts(_family, "long"))
     firsts = sample.groupBy("family", "label").agg(F.min(F.struct("doc_id", "text")).alias("first"))
     examples = stored(firsts.select("first.*", "label", F.pmod("family", F.lit(_FOLDS)).alias("fold")))
     hashes, mentions, totals = _candidate_terms(examples, max_terms)
