@@ -59,8 +59,10 @@ def mix_sources(
     if (top_rate or 0) > _COPIES_PER_RUN:
         runs = stored(runs.repartition(shuffle_partitions(docs.sparkSession), "draw", "run"))
     copies = runs.withColumn("copy", F.explode(F.sequence("run", F.least(last, F.col("run") + _COPIES_PER_RUN - 1))))
-    shuffle_key = F.xxhash64("draw", "copy").alias("shuffle_key")
-    return copies.select("document", "copy", "n_copies", "target_weight", "rate", shuffle_key).orderBy("shuffle_key")
+    # Identical rows share their keys, so where they were read divides any number of them among the tasks.
+    keys = {"shuffle_key": F.xxhash64("draw", "copy"), "origin": F.spark_partition_id()}
+    shuffled = copies.withColumns(keys).orderBy(*keys)
+    return shuffled.select("document", "copy", "n_copies", "target_weight", "rate", "shuffle_key")
 
 
 def source_rates(

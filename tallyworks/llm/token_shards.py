@@ -47,8 +47,9 @@ def write_token_shards(
                 yield pa.record_batch(place | {"n_tokens": ids.lengths, "ids": ids.to_arrow()})
                 written += len(ids.values)
 
-    order = [F.asc_nulls_last("doc_id"), "tie"]
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
+    # Identical rows are interchangeable, so where they were read can divide any number of them among the shards.
+    order, origin = [F.asc_nulls_last("doc_id"), "tie", "origin"], F.spark_partition_id().alias("origin")
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"), origin)
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     layout = {
         "compression": "zstd",
