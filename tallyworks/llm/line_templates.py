@@ -56,7 +56,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     document and get the same result; null ids are allowed.
     """
     dropped = _recurring_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("dropped"))
-    rows = docs.select("doc_id", *document_key(), "text").join(stored(dropped), KEY, "left")
+    # This table grows with the corpus and compresses so well that Spark would take it for small and broadcast it.
+    rows = docs.select("doc_id", *document_key(), "text").join(stored(dropped).hint("merge"), KEY, "left")
     rows = rows.select("doc_id", _lines().alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     sizes = ["bigint(size(lines)) AS n_lines", "bigint(size(dropped)) AS n_dropped"]
