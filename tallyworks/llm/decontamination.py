@@ -34,13 +34,14 @@ class LeakRule:
     A passage retrieves an item with ``min_score`` of its BM25 weight. A word of the item is covered if it lies in
     a run of ``run_words`` words that the document has too; shorter items therefore match nothing. The item has
     leaked if ``min_overlap`` of all its words are covered, or ``min_question_overlap`` of a question of two runs
-    or more.
+    or more, or if the document has every run of a stretch of ``quoted_words``.
     """
 
-    min_score: float = 0.3
+    min_score: float = 0.15
     run_words: int = 4
     min_overlap: float = 0.5
     min_question_overlap: float = 0.8
+    quoted_words: int = 13
 
 
 def find_leaks(
@@ -114,9 +115,9 @@ class _BenchmarkIndex:
         suspects, suspect_of_hit = np.unique(text_of_hit, return_inverse=True)
         runs, _ = ngrams(words.take(suspects), rule.run_words).distinct()
         overlaps = np.array([self._overlaps(item, runs[row]) for row, item in zip(suspect_of_hit, item_of_hit)])
-        whole, question, answer = overlaps.reshape(-1, 3).T
-        telling = self._question_words[item_of_hit] >= 2 * rule.run_words
-        leaked = (whole >= rule.min_overlap) | (telling & (question >= rule.min_question_overlap))
+        whole, question, answer, quoted = overlaps.reshape(-1, 4).T
+        asked = (question >= rule.min_question_overlap) & (self._question_words[item_of_hit] >= 2 * rule.run_words)
+        leaked = (whole >= rule.min_overlap) | asked | (quoted >= rule.quoted_words)
         ids = self._item_ids.take(item_of_hit[leaked])
         found = struct_of(item_id=ids, question_overlap=question[leaked], answer_overlap=answer[leaked])
         offsets = offsets_of(np.bincount(text_of_hit[leaked], minlength=len(texts)))
@@ -137,10 +138,13 @@ class _BenchmarkIndex:
         texts, items = np.unique(pairs, axis=1)
         return texts, items
 
-    def _overlaps(self, item: int, text_runs: np.ndarray) -> tuple[float, float, float]:
-        """The covered shares of the item, its question and its answer, given a text's sorted runs."""
-        runs = self._runs[item]
+    def _overlaps(self, item: int, text_runs: np.ndarray) -> tuple[float, float, float, int]:
+        """Given a text's sorted runs: the covered shares of item, question and answer, and the longest stretch."""
+        runs, run_words = self._runs[item], self._rule.run_words
         shared = np.searchsorted(text_runs, runs, "right") - np.searchsorted(text_runs, runs)
-        covered = np.convolve(shared, np.ones(self._rule.run_words, np.int64)) > 0
-        question, answer = np.split(covered, [self._question_words[item]])
-        return covered.mean(), question.sum() / max(len(question), 1), answer.sum() / max(len(answer), 1)
+        if not shared.any():
+            return 0.0, 0.0, 0.0, 0
+        covered = np.convolve(shared, np.ones(run_words, np.int64)) > 0
+        question, answer = (part.sum() / max(len(part), 1) for part in np.split(covered, [self._question_words[item]]))
+        stretches = run_offsets(shared)
+        return covered.mean(), question, answer, (np.diff(stretches) * shared[stretches[:-1]]).max() + run_words - 1

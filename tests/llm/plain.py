@@ -98,7 +98,7 @@ def unigram_scores(texts, training):
 
 
 def leaked_items(text, items):
-    """The items of which half the words lie in runs of four that the text has too."""
+    """The items of which half the words lie in runs of four that the text has too, or thirteen in a row."""
 
     def runs(text):
         tokens = re.findall(r"[^\W_]+", text.lower())
@@ -107,7 +107,8 @@ def leaked_items(text, items):
     present = set(runs(text))
     for item in items:
         own = runs(item["text"])
-        if 2 * len({i + k for i, run in enumerate(own) if run in present for k in range(4)}) >= len(own) + 3:
+        covered = {i + k for i, run in enumerate(own) if run in present for k in range(4)}
+        if 2 * len(covered) >= len(own) + 3 or any(present >= set(own[i : i + 10]) for i in range(len(own) - 9)):
             yield item["item_id"]
 
 

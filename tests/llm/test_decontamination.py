@@ -43,6 +43,7 @@ def test_quoted_reworded_and_long_items_are_found_at_any_offset(documents, frame
         **dict.fromkeys(quoting, [1]),
         f"{items[0].upper().replace(' ', '!! ')}\n{edited(items[1], 0, 6)}": [0, 1],
         edited(items[2], 0, 30): [2],
+        f"{prose('usual', 13)} {prose('other', 200)}": [1],
         " ".join(sorted(items[1].split())): [],
         f"{prose('usual', 12)} {prose('other', 200)}": [],
     }
@@ -54,7 +55,7 @@ def test_quoted_reworded_and_long_items_are_found_at_any_offset(documents, frame
 def test_question_and_answer_are_verified_apart(documents, frame):
     question, answer = prose("question", 12), prose("answer", 50)
     benchmark = frame("item_id long, text string, solution string", [(9, question, answer)])
-    docs = documents([(1, f"{question} who knows"), (2, f"{question}? Answer: {answer}"), (3, prose("answer", 20))])
+    docs = documents([(1, f"{question} who knows"), (2, f"{question}? Answer: {answer}"), (3, prose("answer", 10))])
     expected = [(1, True, [(9, 1.0, 0.0)]), (2, True, [(9, 1.0, 1.0)]), (3, False, [])]
     assert_rows(find_leaks(docs, benchmark, answer="solution"), expected)
 
