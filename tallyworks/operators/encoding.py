@@ -19,6 +19,8 @@ from tallyworks.operators.profiling import column_mode, columns_by_type
 from tallyworks.operators.quantiles import value_counts
 from tallyworks.operators.sizing import collect_if_small, freeze, local_frame
 
+_COMPARED_LEVELS = 4
+
 
 def level_counts(counted: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
     """The counted levels of the columns, sorted. As indicators, they would all be part of every single row."""
@@ -55,7 +57,7 @@ def ordinal_encode(df: DataFrame, orders: Mapping[str, Sequence[str]]) -> DataFr
     """Replace levels by their position from 0 in the given order. Any other value becomes null."""
 
     def code(column: str, levels: Sequence[str]) -> Column:
-        return F.nullifzero(_position(column, levels)) - 1
+        return F.get(F.sequence(F.lit(0), F.lit(len(levels))), _position(column, levels) - 1)
 
     return df.withColumns({column: code(column, levels) for column, levels in orders.items()})
 
@@ -106,13 +108,17 @@ class OneHotEncoder:
     def indicators(self) -> Column:
         """All indicators as one array. Unlike column names, its places keep ``Low`` and ``low`` apart.
 
-        A column's indicators are a window on one constant array, moved so that its only 1 falls on the level.
+        A column with many levels takes one lookup, which moves a window over a constant array so that its only 1
+        falls on the level. For a few levels, comparisons are shorter, and keep the code small enough to be compiled.
         """
-        windows = []
-        for column, levels in self.levels.items():
-            one_amid_zeros = F.expr(f"concat(array_repeat(0, {len(levels)}), array(1), array_repeat(0, {len(levels)}))")
-            windows.append(F.slice(one_amid_zeros, len(levels) + 2 - _position(column, levels), len(levels)))
-        return F.concat(F.array().cast("array<int>"), *windows)
+        parts = []
+        for are_few, columns in groupby(self.levels.items(), key=lambda entry: len(entry[1]) <= _COMPARED_LEVELS):
+            if are_few:
+                tests = (F.equal_null(column, F.lit(level)) for column, levels in columns for level in levels)
+                parts.append(F.array(*tests).cast("array<int>"))
+            else:
+                parts.extend(_window_on_level(column, levels) for column, levels in columns)
+        return parts[0] if len(parts) == 1 else F.concat(F.array().cast("array<int>"), *parts)
 
     def active(self) -> Column:
         """The names of the indicators that are 1."""
@@ -135,6 +141,11 @@ def one_hot(df: DataFrame, columns: Sequence[str], drop_first: bool = True) -> D
     return OneHotEncoder.fit(df, columns, drop_first).transform(df)
 
 
+def _window_on_level(column: str, levels: Sequence[str]) -> Column:
+    zeros = F.array_repeat(F.lit(0), len(levels))
+    return F.slice(F.concat(zeros, F.lit([1]), zeros), len(levels) + 2 - _position(column, levels), len(levels))
+
+
 def _position(column: str, levels: Sequence[str]) -> Column:
     """The value's place among the levels, from 1, or else 0. However many they are, the plan holds one literal."""
     listed = F.from_json(F.lit(json.dumps(list(levels))), "array<string>")

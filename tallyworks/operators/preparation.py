@@ -15,9 +15,9 @@ from tallyworks.operators.encoding import ModeImputer, OneHotEncoder
 from tallyworks.operators.outliers import OutlierCapper
 from tallyworks.operators.quantiles import value_counts
 from tallyworks.operators.scaling import StandardScaler
+from tallyworks.operators.sizing import freeze
 from tallyworks.operators.splitting import IS_TRAIN, split_dataset
 from tallyworks.session import concurrently
-from tallyworks.workspace import materialize
 
 FitOn = Literal["all", "train"]
 
@@ -77,7 +77,7 @@ class Preparation:
             return capper, StandardScaler.fit(_cap_to_whole_numbers(train, capper), roles.numeric)
 
         def fit_levels() -> dict[str, dict[str, int]]:
-            counted = materialize(value_counts(seen, roles.categorical))
+            counted = freeze(value_counts(seen, roles.categorical))
             ordinal = counted.filter(F.col("column_name").isin(list(roles.ordinal))).take(_LISTED_LEVELS + 1)
             return encoding.level_counts(counted, roles.nominal if len(ordinal) > _LISTED_LEVELS else roles.categorical)
 
