@@ -87,7 +87,7 @@ def degree_sweep(
 ) -> DataFrame:
     """Train a polynomial of each degree, however wide, and compare cost and validation error.
 
-    ``train_seconds`` covers the degree's fit and all of the one pass that scores every degree. ``n_passes`` counts
+    ``train_seconds`` covers the degree's fit and an equal part of the one pass that scores all. ``n_passes`` counts
     the solver's passes over the training rows, and ``gradient`` is the relative gradient that it left.
     """
     models, seconds, began = {}, {}, time.perf_counter()
@@ -96,7 +96,8 @@ def degree_sweep(
         began = time.perf_counter()
     errors = residuals(models, spread(df.filter("split = 'valid'")), label)
     scores = regression_metrics(errors, "actual", "predicted", ["model"]).collect()
-    validation, scoring_seconds = {row.model: (row.rmse, row.r2) for row in scores}, time.perf_counter() - began
+    validation = {row.model: (row.rmse, row.r2) for row in scores}
+    scoring_seconds = (time.perf_counter() - began) / len(models)
     rows = []
     for name, model in models.items():
         effort = (model.passes, model.gradient) if isinstance(model, WidePolynomialModel) else (1, 0.0)

@@ -95,12 +95,12 @@ class WideDesign:
             return self._blocks.reduce(per_block, np.add, 2 * basis.size)
 
         def gram_product(direction: np.ndarray) -> np.ndarray:
-            length = np.linalg.norm(direction)
-            unit, offset = (direction / length).astype(dtype), dtype(means @ direction / length)
+            length = math.sqrt(_dot(direction, direction))
+            unit, offset = (direction / length).astype(dtype), dtype(_dot(means, direction) / length)
             return length * total(lambda block: correlate(basis, block[:-1], np.full(block.shape[1], -offset), unit))
 
         def exact_gradient(weights: np.ndarray) -> np.ndarray:
-            intercept = mean_label - means @ weights
+            intercept = mean_label - _dot(means, weights)
             return total(lambda block: correlate(basis, block[:-1], block[-1] - intercept, -weights))
 
         def sums_and_gradient(block: np.ndarray) -> np.ndarray:
@@ -109,20 +109,26 @@ class WideDesign:
 
         sums, gradient = total(sums_and_gradient)
         means, weights, direction = sums / self._linear.n, np.zeros(basis.size), precondition(gradient)
-        first = steepness = gradient @ direction if self._linear.varies[-1] and self._linear.varies[:-1].any() else 0.0
+        *feature_varies, label_varies = self._linear.varies
+        first = steepness = _dot(gradient, direction) if label_varies and any(feature_varies) else 0.0
         while steepness > tolerance**2 * first:
             confirmed, goal = steepness, max(tolerance**2 * first, _GAIN_PER_RESTART**2 * steepness)
             while steepness > goal:
                 response = gram_product(direction)
-                step = steepness / (direction @ response)
+                step = steepness / _dot(direction, response)
                 weights, gradient = weights + step * direction, gradient - step * response
                 downhill = precondition(gradient)
-                earlier, steepness = steepness, gradient @ downhill
+                earlier, steepness = steepness, _dot(gradient, downhill)
                 direction = downhill + steepness / earlier * direction
             gradient = exact_gradient(weights)
             direction = precondition(gradient)
-            steepness = abs(gradient @ direction)
+            steepness = abs(_dot(gradient, direction))
             if not steepness < confirmed:
                 raise ArithmeticError(f"Rounding keeps the fit of degree {degree} from the tolerance {tolerance}")
-        intercept, left = float(mean_label - means @ weights), math.sqrt(steepness / first) if first else 0.0
+        intercept, left = float(mean_label - _dot(means, weights)), math.sqrt(steepness / first) if first else 0.0
         return WidePolynomialModel(self._features, degree, basis, intercept, weights, passes, left)
+
+
+def _dot(a: np.ndarray, b: np.ndarray) -> float:
+    """Not ``@``, which wakes BLAS threads that then spin through the next pass, on cores that tasks may need."""
+    return np.einsum("i,i", a, b)
