@@ -5,9 +5,11 @@
 3. Each other node follows the most central node of its buckets, if their sketches make a link plausible. A
    leader's followers are cut into *blocks* of bounded size, and links within a block and to its leader are
    confirmed on full sets. This settles a family of near copies in linear time, however large it is.
-4. Bucket mates that are still apart are compared by their sketches, in bounded tiles, and the plausible ones on
+4. Where a bucket is still crowded, as with pages on one template, the nodes leave it that have too many shingles of
+   their own to be linked with any mate. That too is exact, and takes linear time.
+5. Bucket mates that are still apart are compared by their sketches, in bounded tiles, and the plausible ones on
    full sets, one pair of blocks at a time. So no bucket is capped, and only this remainder costs quadratic time.
-5. Each comparison returns a spanning forest, and the forests are merged into components.
+6. Each comparison returns a spanning forest, and the forests are merged into components.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from tallyworks.operators.joins import hot_keys, salted_join
 _SKETCH = "n_shingles long, fingerprint string, registers binary"
 # When blocks are filled, a node counts once for every so many shingles, and at least once.
 _SHINGLES_PER_PLACE = 512
+_IS_CROWDED = "stray_parts > 1"
 
 
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512) -> DataFrame:
@@ -59,7 +62,10 @@ def _with_first_of_component(docs: DataFrame, similarity: Similarity, block_size
 
     nodes, hot_buckets = _nodes_in_shared_buckets(docs, rows, similarity)
     settled = _link_within_blocks(nodes, _leaders(nodes, hot_buckets, similarity), similarity, block_size)
-    meetings = _meetings(settled, hot_buckets, similarity, block_size)
+    mates = _unsettled_mates(_memberships(settled, "node", "label", "block"), hot_buckets, block_size)
+    if not mates.filter(_IS_CROWDED).isEmpty():
+        mates = _unsettled_mates(_hopeful(mates, nodes, hot_buckets, similarity), hot_buckets, block_size)
+    meetings = _meetings(mates, settled, similarity)
     visitors = meetings.join(nodes.select("node", "text"), "node")
     between_blocks = _confirm(visitors, ["low", "high"], ["label"], similarity).selectExpr("label AS a", "root AS b")
     # A leader may itself follow another, or be linked with a node of its own block.
@@ -127,13 +133,13 @@ def _link_within_blocks(nodes: DataFrame, leaders: DataFrame, similarity: Simila
     return stored(confirmed.drop("label", "guest", "follows", "centrality").withColumnRenamed("root", "label"))
 
 
-def _meetings(settled: DataFrame, hot_buckets: DataFrame | None, similarity: Similarity, block_size: int) -> DataFrame:
-    """The nodes that each pair of blocks, ``low`` and ``high``, has to compare on full sets.
+def _unsettled_mates(memberships: DataFrame, hot_buckets: DataFrame | None, block_size: int) -> DataFrame:
+    """The memberships of the buckets that span several labels and blocks.
 
-    In a bucket, the nodes without its commonest label are *strays*. Strays and the others are cut into parts, and
-    every part of strays meets every part after it, and itself, in a tile.
+    A bucket's nodes without its ``commonest`` label are *strays*. They fill ``stray_parts`` parts of the size of a
+    block, and the others ``other_parts``.
     """
-    by_label = _memberships(settled, "label", "block").groupBy("bucket", "label")
+    by_label = memberships.groupBy("bucket", "label")
     by_label = by_label.agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
     buckets = by_label.groupBy("bucket").agg(
         F.max(F.struct("n", "label"))["label"].alias("commonest"),
@@ -142,11 +148,42 @@ def _meetings(settled: DataFrame, hot_buckets: DataFrame | None, similarity: Sim
         (F.min("low") != F.max("high")).alias("spans_blocks"),
     )
     unsettled = buckets.filter("stray_parts > 0 AND spans_blocks")
-    members = salted_join(_memberships(settled, "node", "label"), unsettled, "bucket", ["node"], hot_buckets, "inner")
+    return stored(salted_join(memberships, unsettled, "bucket", ["node"], hot_buckets, "inner"))
+
+
+def _hopeful(mates: DataFrame, nodes: DataFrame, hot_buckets: DataFrame | None, similarity: Similarity) -> DataFrame:
+    """The memberships, without those in crowded buckets that can lead to no link.
+
+    A shingle that only one of those buckets' nodes has is in no intersection, and in every union with that node.
+    """
+
+    def shingle_lists(texts: pa.Array) -> pa.Array:
+        sets = similarity.shingles(texts)
+        return sets.with_values(sets.values.view(np.int64)).to_arrow()
+
+    crowded, columns = mates.filter(_IS_CROWDED), ["bucket", "node", "label", "block"]
+    texts = nodes.join(crowded.select("node").distinct(), "node")
+    shingles = texts.select("node", "n_shingles", F.explode(map_texts(shingle_lists, "array<long>")).alias("shingle"))
+    holder = [F.min(name).alias(name) for name in ("node", "n_shingles")]
+    private = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), *holder).filter("holders = 1")
+    private = private.groupBy("node", "n_shingles").agg(F.count("*").alias("private"))
+    crowded = stored(crowded.join(private, "node", "left"))
+    least = crowded.groupBy("bucket").agg(F.min(F.coalesce("private", F.lit(0))).alias("least"))
+    hopeful = salted_join(crowded, least, "bucket", ["node"], hot_buckets, "inner").filter(
+        f"private IS NULL OR 100 * (n_shingles - private) >= {similarity.percent} * (n_shingles + least)"
+    )
+    return mates.filter(f"NOT {_IS_CROWDED}").select(columns).union(hopeful.select(columns))
+
+
+def _meetings(members: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that each pair of blocks, ``low`` and ``high``, has to compare on full sets.
+
+    In a bucket, every part of strays meets itself and every part after it, each in a tile.
+    """
     part = F.when(F.col("label") != F.col("commonest"), _part("node", "stray_parts"))
     members = members.withColumn("part", part.otherwise(F.col("stray_parts") + _part("node", "other_parts")))
     met = F.expr("explode(sequence(0, stray_parts + if(part < stray_parts, other_parts, 0) - 1))")
-    sketches = settled.select("node", "block", "n_shingles", "registers")
+    sketches = settled.select("node", "n_shingles", "registers")
     seats = members.join(sketches, "node").withColumn("met", met)
     tile = ["xxhash64(bucket, least(part, met), greatest(part, met)) AS tile", "int(sign(part - met)) AS side"]
 
@@ -161,7 +198,8 @@ def _meetings(settled: DataFrame, hot_buckets: DataFrame | None, similarity: Sim
             blocks = {"low": np.minimum(own, other), "high": np.maximum(own, other)}
             yield pa.record_batch({"node": node, "label": label} | blocks)
 
-    tiles = seats.selectExpr(*sketches.columns, "label", *tile).repartition("tile").sortWithinPartitions("tile", "side")
+    seats = seats.selectExpr(*sketches.columns, "label", "block", *tile)
+    tiles = seats.repartition("tile").sortWithinPartitions("tile", "side")
     return tiles.mapInArrow(compare, "node long, label long, low long, high long").distinct()
 
 

@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from tallyworks.llm import near_duplicates
 from tallyworks.llm.arrays import Ragged, mix
 from tallyworks.llm.components import connected_components
 from tallyworks.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
@@ -59,6 +60,19 @@ def test_loose_families_and_chains_in_tiny_blocks_equal_all_pairs(documents, as_
     assert_rows(find_near_duplicates(documents(docs), block_size=8), plain.near_duplicates(docs, 5))
 
 
+def test_pages_on_one_template_are_told_apart_without_comparing_them(documents, monkeypatch):
+    template, compared, meetings = prose("template", 170), [], near_duplicates._meetings
+
+    def counted_meetings(members, *others):
+        compared.append(members.filter("stray_parts > 1").count())
+        return meetings(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_meetings", counted_meetings)
+    pages = documents((number, f"{template} {prose(number, 30)}") for number in range(600))
+    assert find_near_duplicates(pages, block_size=32).filter("kept").count() == 600
+    assert compared == [0]
+
+
 def test_odd_rows_and_the_exact_threshold(odd_documents, documents):
     at_threshold = [(20, prose(1, 103)), (21, prose(1, 83)), (22, prose(2, 103)), (23, prose(2, 82))]
     docs = odd_documents.unionByName(documents(at_threshold), allowMissingColumns=True)
