@@ -194,13 +194,18 @@ def _meetings(members: DataFrame, settled: DataFrame, similarity: Similarity) ->
             second_side = end - side.keep(side.values > 0).lengths[side.rows()]
             first = np.choose(side.values + 1, [second_side, np.arange(len(rows)) + 1, end])
             row, other = similarity.plausible_pairs(rows, first, end - first)
-            node, label, own = (rows[name].to_numpy()[row] for name in ("node", "label", "block"))
+            own = rows["block"].to_numpy()[row]
             blocks = {"low": np.minimum(own, other), "high": np.maximum(own, other)}
-            yield pa.record_batch({"node": node, "label": label} | blocks)
+            wanted = pa.table(blocks | {"node": rows["node"].take(row)})
+            yield from wanted.group_by(list(blocks), use_threads=False).aggregate([("node", "distinct")]).to_batches()
 
     seats = seats.selectExpr(*sketches.columns, "label", "block", *tile)
     tiles = seats.repartition("tile").sortWithinPartitions("tile", "side")
-    return tiles.mapInArrow(compare, "node long, label long, low long, high long").distinct()
+    requests = tiles.mapInArrow(compare, "low long, high long, node_distinct array<long>")
+    # A request lists nodes of two blocks, so what is gathered here does not grow with the input.
+    merged = requests.groupBy("low", "high").agg(F.flatten(F.collect_list("node_distinct")).alias("nodes"))
+    meetings = stored(merged.select("low", "high", F.explode(F.array_distinct("nodes")).alias("node")))
+    return meetings.join(settled.select("node", "label"), "node")
 
 
 def _confirm(members: DataFrame, group: list[str], order: list[str], similarity: Similarity) -> DataFrame:
