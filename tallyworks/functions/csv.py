@@ -14,8 +14,21 @@ from pyspark.sql import functions as F
 # The spellings of a missing value.
 MISSING = ("", "NA", "N/A", "null", "None")
 
+# The spellings of a missing value that spreadsheets and dataframe libraries write.
+NA_VALUES = (
+    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
+
+# The spellings of values whose type is not declared.
+WHOLE_NUMBER = r"\A *[-+]?[0-9]+ *\z"
+NUMBER = r"\A *[-+]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)? *\z"
+BOOLEAN = r"\A(?i:true|false)\z"
+
 # An RFC 4180 field. The quantifiers never give characters back, so a line of any length is matched in one go.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+# The same, but stray line-break characters may also stand outside quotes.
+_LENIENT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
 
 def field_of(value: str) -> str:
@@ -29,12 +42,17 @@ def is_record(line: Column, fields: Sequence[str]) -> Column:
     return line.rlike(rf"\A{','.join(fields)}\z")
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether the line is any number of fields, without a misplaced or unclosed quote."""
+    return ~line.contains('"') | line.rlike(rf"\A{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+\z")
+
+
 def record_fields(line: Column) -> Column:
-    """The unquoted fields of a line that :func:`is_record` accepts."""
+    """The unquoted fields of a line that :func:`is_record` or :func:`is_well_quoted` accepts."""
 
     def unquote(field: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({ANY_FIELD}),"))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"))
     return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions import unicode
+from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.sizing import fits_broadcast, freeze
@@ -34,16 +35,21 @@ class Gazetteer:
     @classmethod
     def of(cls, terms: DataFrame, phrase: str, label: str) -> Gazetteer:
         """Rows without a label or without tokens are ignored. A phrase with several labels takes the smallest."""
-        words = unicode.tokens(unicode.collapse_white_space(unicode.nfc(phrase)))
-        phrases = freeze(
-            with_costly_column(terms.dropna(subset=[label]), "words", words)
-            .filter("size(words) > 0")
-            .groupBy(F.expr("lower(array_join(words, ' ')) AS phrase"), F.expr("size(words) AS n_tokens"))
-            .agg(F.min(label).alias("phrase_label"))
-        )
+        known = known_phrases(terms, phrase, label)
+        phrases = freeze(known.groupBy("phrase", "n_tokens").agg(F.min("phrase_label").alias("phrase_label")))
         return cls(phrases, phrases.agg(F.max("n_tokens")).first()[0] or 0)
 
 
+def known_phrases(terms: DataFrame, phrase: str, label: str) -> DataFrame:
+    """``(phrase, n_tokens, phrase_label)`` for each term with a label and tokens, in the form that texts are matched."""
+    words = unicode.tokens(unicode.collapse_white_space(unicode.nfc(phrase)))
+    return (
+        with_costly_column(terms.dropna(subset=[label]), "words", words)
+        .filter("size(words) > 0")
+        .select(_as_phrase("words").alias("phrase"), F.size("words").alias("n_tokens"), F.col(label).alias("phrase_label"))
+    )
+
+
 def find_entities(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
     """Replace ``clean_text`` by its ``spaced`` tokens and their ``entities``: labelled runs, in order and disjoint.
 
@@ -88,6 +94,32 @@ def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
     )
 
 
+def entity_index(spans: DataFrame, key: str, known: DataFrame) -> DataFrame:
+    """Each distinct entity of the :func:`entity_spans` or :func:`known_phrases`, with its mentions and documents.
+
+    Spellings that differ only in case or spaces are one entity. ``usual_text`` is the most frequent, and of equally
+    frequent ones the smallest. Documents are counted where their spans lie, so only sums per spelling are shuffled.
+    """
+    entity = ["entity_label", "entity_key"]
+    counts = [or_zero(F.sum(count)).alias(count) for count in ("n_mentions", "n_documents")]
+    is_first = F.row_number().over(Window.partitionBy(key, *entity).orderBy("entity_text")) == 1
+    spellings = (
+        spans.groupBy(key, "entity_label", "entity_text")
+        .agg(F.count("*").alias("n_mentions"))
+        .withColumn("entity_key", _as_phrase(unicode.tokens("entity_text")))
+        .withColumn("n_documents", is_first.cast("int"))
+        .groupBy(*entity, "entity_text")
+        .agg(*counts)
+        .withColumn("rank", F.expr("struct(-n_mentions AS rarity, entity_text)"))
+    )
+    listed = known.selectExpr("phrase_label AS entity_label", "phrase AS entity_key")
+    return (
+        spellings.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*entity)
+        .agg(F.expr("bool_or(rank IS NULL) AS in_gazetteer"), *counts, F.min("rank").entity_text.alias("usual_text"))
+    )
+
+
 def bio_tags(annotated: DataFrame) -> DataFrame:
     """Replace what :func:`find_entities` adds by ``tokens``, their ``tags`` and ``n_entities``."""
     through_last_entity = f"""
@@ -163,6 +195,10 @@ def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Ga
     )
 
 
+def _as_phrase(tokens: Column | str) -> Column:
+    return F.lower(F.array_join(tokens, " "))
+
+
 def _wholly_matches(column: str, *parts: str) -> Column:
     return F.col(column).rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any, TypedDict
+from typing import Any, Literal, TypedDict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,7 +35,10 @@ class Between(TypedDict):
     high: Any
 
 
-Filters = Mapping[str, Between | Collection]
+# A filter with every value ticked. Unlike no filter at all, it leaves out nulls.
+EVERY_VALUE = "*"
+
+Filters = Mapping[str, Between | Collection | Literal["*"]]
 
 STORES = Measure("n_stores", "count(DISTINCT store_id)")
 ORDERS = Measure("n_orders", "count(DISTINCT order_id)")
@@ -58,8 +61,10 @@ def apply_filters(df: DataFrame, filters: Filters) -> DataFrame:
     """Keep the rows that have one of the listed values, or one in the range, in every filtered column."""
     for name, allowed in filters.items():
         column = F.col(name)
-        is_range = isinstance(allowed, Mapping)
-        df = df.filter(column.between(allowed["low"], allowed["high"]) if is_range else column.isin(list(allowed)))
+        if isinstance(allowed, Mapping):
+            df = df.filter(column.between(allowed["low"], allowed["high"]))
+        else:
+            df = df.filter(column.isNotNull() if allowed == EVERY_VALUE else column.isin(list(allowed)))
     return df
 
 

@@ -9,7 +9,7 @@ group carries what is needed from the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,10 +40,32 @@ def running_total(
     df: DataFrame, value: str, order_by: Sequence[Column | str], by: Sequence[str], name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the group's rows up to and including this one."""
-    sliced = _slice(df, by, order_by)
-    rows = _with_carry(sliced, by, F.sum(value), F.sum("_summary").over(_earlier_slices(by)))
+    return running_totals(df, {name: value}, order_by, by)
+
+
+def running_totals(
+    df: DataFrame, values: Mapping[str, str], order_by: Sequence[Column | str], by: Sequence[str]
+) -> DataFrame:
+    """Add several running totals with one sort. ``values`` maps the name of each to the column that it sums."""
+    sums = F.struct(*(F.sum(value).alias(name) for name, value in values.items()))
+    earlier = _earlier_slices(by)
+    carry = F.struct(*(F.sum(F.col("_summary")[name]).over(earlier).alias(name) for name in values))
+    rows = _with_carry(_slice(df, by, order_by), by, sums, F.when(F.count("*").over(earlier) > 0, carry))
+    so_far = _within_slice(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = (
+        (or_zero(F.col("_carry")[name]) + or_zero(F.sum(value).over(so_far))).alias(name)
+        for name, value in values.items()
+    )
+    return rows.select(*df.columns, *totals)
+
+
+def fill_forward(df: DataFrame, value: str, order_by: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
+    """Where ``value`` is null, take the group's last value before it, if there is one."""
+    last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_place")))
+    carry = F.last("_summary", ignorenulls=True).over(_earlier_slices(by))
+    rows = _with_carry(_slice(df, by, order_by), by, last_in_slice, carry)
     so_far = _within_slice(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.select(*df.columns, (or_zero("_carry") + or_zero(F.sum(value).over(so_far))).alias(name))
+    return rows.withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carry")).select(df.columns)
 
 
 def previous_value(

@@ -29,13 +29,13 @@ Positions = Callable[[int], Iterable[int]]
 OrderStatistics = dict[str, tuple[int, dict[int, Any]]]
 
 
-def value_counts(df: DataFrame, columns: Sequence[str], keep_nulls: bool = False) -> DataFrame:
-    """``(column_name, value, n)`` for columns of one kind, all counted in a single pass."""
-    cells = df.select(F.posexplode(F.array(*(nan_as_null(df, c) for c in columns))).alias("position", "value"))
-    counts = cells.groupBy("position", "value").agg(F.count("*").alias("n"))
+def value_counts(df: DataFrame, columns: Sequence[str], keep_nulls: bool = False, by: Sequence[str] = ()) -> DataFrame:
+    """``(column_name, value, n)`` for columns of one kind, all counted in a single pass; with ``by``, per group."""
+    cells = df.select(*by, F.posexplode(F.array(*(nan_as_null(df, c) for c in columns))).alias("position", "value"))
+    counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("n"))
     if not keep_nulls:
         counts = counts.filter("value IS NOT NULL")
-    return counts.select(F.get(F.lit(list(columns)), "position").alias("column_name"), "value", "n")
+    return counts.select(*by, F.get(F.lit(list(columns)), "position").alias("column_name"), "value", "n")
 
 
 def order_statistics(counts: DataFrame, positions: Positions) -> OrderStatistics:

@@ -23,7 +23,7 @@ from tallyworks.operators.regression.models import LinearModel, design_terms, pr
 from tallyworks.operators.regression.moments import Moments
 from tallyworks.operators.regression.normality import shapiro_wilk
 from tallyworks.operators.regression.terms import Terms, count_terms
-from tallyworks.operators.sizing import freeze, local_frame
+from tallyworks.operators.sizing import broadcast_if_fits, freeze, local_frame
 from tallyworks.session import concurrently
 from tallyworks.workspace import materialize
 
@@ -71,14 +71,14 @@ def residual_histogram(errors: DataFrame, bins: int = 30) -> DataFrame:
     return counted.fillna({"n_rows": 0})
 
 
-def durbin_watson(errors: DataFrame, order_by: str) -> DataFrame:
+def durbin_watson(errors: DataFrame, order_by: str, by: str = "model") -> DataFrame:
     """Independence: how much neighbouring residuals differ, from 0 to 4, with 2 for no autocorrelation."""
     low, high = INDEPENDENT_DW
     dw = F.col("dw")
     verdict = F.when(dw < low, "positive_autocorrelation").when(dw > high, "negative_autocorrelation")
     return (
-        previous_value(errors.select("model", order_by, "residual"), "residual", [order_by], ["model"], "previous")
-        .groupBy("model")
+        previous_value(errors.select(by, order_by, "residual"), "residual", [order_by], [by], "previous")
+        .groupBy(by)
         .agg(
             F.count("*").alias("n_rows"),
             F.expr("try_divide(sum(pow(residual - previous, 2)), sum(residual * residual)) AS dw"),
@@ -144,6 +144,30 @@ def assumption_report(models: Mapping[str, LinearModel], df: DataFrame, label: s
     )
 
 
+def cohort_report(models: Mapping[str, LinearModel], df: DataFrame, label: str, order_by: str) -> DataFrame:
+    """Errors, independence and normality of each model's residuals on each of a few ``cohort`` values.
+
+    Rows without a label or a prediction count only in ``n_skipped``. A measure that is undefined is null.
+    """
+    series = F.concat_ws("\n", "model", "cohort")
+    errors = materialize(residuals(models, df, label, ["cohort", order_by]))
+    scored = errors.dropna(subset=["residual"]).withColumn("_series", series)
+    independence, normality = concurrently(
+        df.sparkSession,
+        lambda: freeze(durbin_watson(scored, order_by, "_series").select("_series", "dw")),
+        lambda: shapiro_wilk(scored, "residual", "_series", order_by).select("_series", "w"),
+    )
+    skipped = "count_if(residual IS NULL) AS n_skipped"
+    measures = ("n_rows", "n_skipped", "mean_error AS mean_residual", "mae", "rmse", "r2", "dw", "w")
+    return (
+        regression_metrics(errors, "actual", "predicted", ["model", "cohort"], also=[skipped])
+        .withColumn("_series", series)
+        .join(broadcast_if_fits(independence), "_series", "left")
+        .join(broadcast_if_fits(normality), "_series", "left")
+        .selectExpr("model", "cohort", *measures)
+    )
+
+
 def vif(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Collinearity: how well the others explain each feature, given as name and SQL expression.
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import money, or_zero
+from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import share
 from tallyworks.operators.quantiles import order_statistics, quantiles, value_counts
+from tallyworks.operators.sizing import local_frame
 from tallyworks.workspace import materialize
 
 # The marketing segments, as conditions on scores from 1 to 5. Customers who meet none are "other".
@@ -64,7 +66,7 @@ def rfm_scores(metrics: DataFrame, levels: int = 5, approx: bool = False) -> Dat
     if approx:
         boundaries = quantiles(merits, merits.columns, [k / levels for k in range(1, levels)], approx=True)
     else:
-        boundaries = _exact_boundaries(merits, levels)
+        boundaries = _exact_boundaries(value_counts(merits, merits.columns), levels)
     return metrics.withColumns(
         {score: _score(F.expr(merit), boundaries.get(score, [])) for score, merit in _MERITS.items()}
     )
@@ -81,6 +83,40 @@ def segment_customers(fact: DataFrame, approx: bool = False, as_of: datetime.dat
     return rfm_segments(rfm_scores(rfm_metrics(purchase_history(fact), as_of=as_of), approx=approx))
 
 
+def period_start(end: Column, months: int) -> Column:
+    """The first day of the period of so many months whose last day is ``end``."""
+    return F.add_months(F.date_add(end, 1), -months)
+
+
+def segment_history(orders: DataFrame, ends: Sequence[datetime.date], months: int) -> DataFrame:
+    """From one row per order: the metrics, scores and segment of each period's customers, among themselves.
+
+    Recency runs to the day after a period's end. A customer's orders that lie in the same periods are summed before
+    they are dealt out to them, and all periods are scored in the same passes.
+    """
+    if months < 1:
+        raise ValueError(f"A period must last at least one month, not {months}")
+    periods = F.lit(sorted(set(ends))).cast("array<date>")
+    holding = F.filter(periods, lambda end: F.col("order_date").between(period_start(end, months), end))
+    metrics = (
+        orders.filter("customer_id IS NOT NULL")
+        .groupBy("customer_id", holding.alias("_ends"))
+        .agg(*map(F.expr, ("max(order_date) AS last_order_date", "count(*) AS frequency", "sum(sales) AS monetary")))
+        .withColumn("period_end", F.explode("_ends"))
+        .groupBy("period_end", "customer_id")
+        .agg(*merged_history())
+        .select(
+            period_start(F.col("period_end"), months).alias("period_start"),
+            "period_end",
+            "customer_id",
+            (F.datediff("period_end", "last_order_date") + 1).alias("recency_days"),
+            "frequency",
+            money("monetary").alias("monetary"),
+        )
+    )
+    return rfm_segments(_scores_per_period(materialize(metrics), ends))
+
+
 def rfm_summary(segments: DataFrame) -> DataFrame:
     """The customers and sales that each segment holds, and how recently and often it buys."""
     totals = segments.groupBy("segment").agg(
@@ -110,11 +146,28 @@ def segment_migration(earlier: DataFrame, later: DataFrame, customer: str = "cus
     )
 
 
-def _exact_boundaries(merits: DataFrame, levels: int) -> dict[str, list]:
+def _scores_per_period(metrics: DataFrame, ends: Sequence[datetime.date], levels: int = 5) -> DataFrame:
+    """As :func:`rfm_scores`, with one row of boundaries for each ``period_end``."""
+    merits = metrics.selectExpr("period_end", *(f"{merit} AS {score}" for score, merit in _MERITS.items()))
+    counts = value_counts(merits, list(_MERITS), by=["period_end"])
+    found = _exact_boundaries(counts.selectExpr("period_end || column_name AS column_name", "value", "n"), levels)
+    boundaries = local_frame(
+        metrics.sparkSession,
+        [(end, [found.get(f"{end}{score}", []) for score in _MERITS]) for end in set(ends)],
+        "period_end date, _boundaries array<array<decimal(38,2)>>",
+    )
+    scores = (
+        f"1 + size(filter(_boundaries[{i}], boundary -> {merit} > boundary)) AS {score}"
+        for i, (score, merit) in enumerate(_MERITS.items())
+    )
+    return lookup(metrics, boundaries, "period_end", ["customer_id"]).selectExpr(*metrics.columns, *scores)
+
+
+def _exact_boundaries(counts: DataFrame, levels: int) -> dict[str, list]:
     def positions(n: int) -> list[int]:
         return [(k * n - 1) // levels for k in range(1, levels)]
 
-    found = order_statistics(value_counts(merits, merits.columns), positions)
+    found = order_statistics(counts, positions)
     return {score: [values[at] for at in positions(n)] for score, (n, values) in found.items()}
 
 

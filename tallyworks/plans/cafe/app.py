@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import funnel
 from tallyworks.operators.rfm import segment_customers
+from tallyworks.operators.visits import visits
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.store import publish
@@ -24,6 +27,18 @@ def app_behavior_dashboard(spark: SparkSession, source: str, output: str | None
         return release.write("app_dashboard", steps.select(*steps.drop(*kpis).columns, *kpis))
 
 
+def app_visit_table(
+    spark: SparkSession, source: str, output: str | None = None, pause_minutes: float = 30
+) -> DataFrame:
+    """Store every visit to the app: how long it lasted, how far it got in the funnel, and where it ended.
+
+    A gap of more than ``pause_minutes`` ends a visit. Each run replaces the table, since a late event may join two.
+    """
+    pause = datetime.timedelta(minutes=pause_minutes)
+    with publish(spark, output) as release:
+        return release.write("app_visits", visits(read_table(spark, source, "app_events"), "customer_id", pause))
+
+
 def buyers_by_tier(spark: SparkSession, source: str) -> DataFrame:
     """The app users and buyers of each loyalty tier."""
     users = read_conformed(spark, source, "customers").filter(HAS_APP)

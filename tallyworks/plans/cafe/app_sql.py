@@ -87,3 +87,17 @@ users AS (
 ), {_FUNNEL}
 SELECT part[1] AS tier, part[2] AS segment, * EXCLUDE (part) FROM funnel
 """
+
+VISITS = f"""
+WITH events AS (
+    SELECT *, row_number() OVER in_order AS place,
+           coalesce(event_ts > lag(event_ts) OVER in_order + INTERVAL 30 MINUTE, true) AS is_start
+    FROM (SELECT DISTINCT event_id, customer_id, event_name, event_ts FROM app_events WHERE customer_id IS NOT NULL)
+    WINDOW in_order AS (PARTITION BY customer_id ORDER BY event_ts, event_id, event_name NULLS FIRST)
+)
+SELECT customer_id, visit_no, min(event_ts) AS started_at, max(event_ts) AS ended_at, count(*) AS n_events,
+       last(event_name ORDER BY place) AS exit_event, {STEPS_DONE} AS steps_done,
+       count(*) FILTER (event_name = 'Payment') > 0 AS has_payment
+FROM (SELECT *, (sum(is_start::INT) OVER (PARTITION BY customer_id ORDER BY place))::BIGINT AS visit_no FROM events)
+GROUP BY customer_id, visit_no
+"""

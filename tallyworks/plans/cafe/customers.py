@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import rfm
+from tallyworks.operators.cohorts import cohort_retention
 from tallyworks.operators.measures import QUANTITY, SALES, Between, share
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.sales import order_parts
@@ -32,6 +34,30 @@ def rfm_segmentation(
         return release.write("customer_segments", segments)
 
 
+def rfm_period_history(
+    spark: SparkSession, source: str, output: str | None = None, months: int = 6, ends: Sequence[str] | None = None
+) -> DataFrame:
+    """Store every customer's scores and segment for each analysis period of so many ``months``; return the history.
+
+    ``ends`` lists the last days of the periods to compute. Only their rows are replaced, and other periods stay as
+    stored. By default the whole history is built anew, with a period for each month that has an order, even a guest's.
+    """
+    days = [datetime.date.fromisoformat(str(end)) for end in ends or ()]
+    span = {"order_date": Between(low=rfm.period_start(F.lit(min(days)), months), high=max(days))} if days else None
+    orders = read_order_totals(spark, source, span).select("customer_id", "order_date", "sales")
+    if ends is None:
+        orders = materialize(orders)
+        days = [day for (day,) in orders.select(F.last_day("order_date")).distinct().collect()]
+    history = rfm.segment_history(orders, days, months)
+    with publish(spark, output) as release:
+        return release.write_parts("segment_history", history, "period_end", None if ends is None else days)
+
+
+def customer_cohort_retention(spark: SparkSession, source: str) -> DataFrame:
+    """How many of each month's new customers buy again in each later month, and what they spend."""
+    return cohort_retention(read_order_totals(spark, source))
+
+
 def approx_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     """The segments with score boundaries from a sketch. Only customers next to a boundary may differ."""
     return rfm.segment_customers(read_order_totals(spark, source), approx=True)

@@ -2,21 +2,23 @@
 
 from tallyworks.plans.cafe.inputs_sql import WITH_LINES
 
-_SEGMENTS_OF = """
-    SELECT *, CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 3 THEN 'vip'
+_SEGMENT = """CASE WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 3 THEN 'vip'
                    WHEN r_score >= 4 AND f_score <= 3 AND m_score <= 3 THEN 'potential'
                    WHEN r_score <= 2 AND f_score >= 3 THEN 'hibernating'
                    WHEN r_score <= 2 AND f_score <= 2 AND m_score <= 2 THEN 'at_risk'
-                   ELSE 'other' END AS segment
+                   ELSE 'other' END AS segment"""
+
+_SEGMENTS_OF = f"""
+    SELECT *, {_SEGMENT}
     FROM (
         SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS r_score,
                (1 + 5 * (rank() OVER (ORDER BY frequency) - 1) // count(*) OVER ())::INT AS f_score,
                (1 + 5 * (rank() OVER (ORDER BY monetary) - 1) // count(*) OVER ())::INT AS m_score
         FROM (
             SELECT customer_id,
-                   ((SELECT max(order_date) FROM {lines}) + 1 - max(order_date))::INT AS recency_days,
+                   ((SELECT max(order_date) FROM {{lines}}) + 1 - max(order_date))::INT AS recency_days,
                    count(DISTINCT order_id) AS frequency, sum(sales) AS monetary
-            FROM {lines} WHERE customer_id IS NOT NULL GROUP BY customer_id
+            FROM {{lines}} WHERE customer_id IS NOT NULL GROUP BY customer_id
         )
     )"""
 
@@ -60,3 +62,43 @@ SELECT customer_id, nullif(trim(customer_name, ' '), '') AS customer_name, segme
 FROM cafe_customers JOIN segments USING (customer_id) JOIN payers USING (customer_id)
 WHERE trim(tier, ' ') = 'Silver' AND app_joined_on IS NOT NULL AND segment IN ('vip', 'potential')
 """
+
+SEGMENT_HISTORY = f"""{WITH_LINES},
+periods AS (
+    SELECT DISTINCT (date_trunc('month', order_date) - INTERVAL 5 MONTH)::DATE AS period_start,
+           last_day(order_date) AS period_end
+    FROM lines
+),
+metrics AS (
+    SELECT period_start, period_end, customer_id, (period_end + 1 - max(order_date))::INT AS recency_days,
+           count(DISTINCT order_id) AS frequency, sum(sales) AS monetary, count(*) OVER (PARTITION BY period_end) AS n
+    FROM lines JOIN periods ON order_date BETWEEN period_start AND period_end
+    WHERE customer_id IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT *, {_SEGMENT}
+FROM (
+    SELECT * EXCLUDE (n),
+           (1 + 5 * (rank() OVER (PARTITION BY period_end ORDER BY recency_days DESC) - 1) // n)::INT AS r_score,
+           (1 + 5 * (rank() OVER (PARTITION BY period_end ORDER BY frequency) - 1) // n)::INT AS f_score,
+           (1 + 5 * (rank() OVER (PARTITION BY period_end ORDER BY monetary) - 1) // n)::INT AS m_score
+    FROM metrics
+)
+"""
+
+COHORT_RETENTION = f"""{WITH_LINES},
+purchases AS (
+    SELECT *, date_trunc('month', order_date)::DATE AS bought_in,
+           min(bought_in) OVER (PARTITION BY customer_id) AS cohort_month,
+           date_diff('month', cohort_month, bought_in) AS months_since
+    FROM lines WHERE customer_id IS NOT NULL
+),
+calendar AS (
+    SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size,
+           unnest(range(date_diff('month', cohort_month, (SELECT max(bought_in) FROM purchases)) + 1)) AS months_since
+    FROM purchases GROUP BY cohort_month
+)
+SELECT cohort_month, months_since::INT AS months_since, cohort_size, count(DISTINCT customer_id) AS n_active,
+       count(DISTINCT order_id) AS n_orders, coalesce(sum(sales), 0) AS sales,
+       100 * n_active / cohort_size AS retention_pct
+FROM calendar LEFT JOIN purchases USING (cohort_month, months_since) GROUP BY 1, 2, 3
+"""

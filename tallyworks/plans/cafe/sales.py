@@ -6,6 +6,7 @@ output location of ``sales_fact_build``, they read its stored table instead of j
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,11 +16,23 @@ from tallyworks.functions.numbers import or_zero, percent
 from tallyworks.operators import measures
 from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import CUSTOMERS, ORDERS, PROFIT, QUANTITY, SALES, STORES, Between, Filters
+from tallyworks.operators.panels import kpi_panels
 from tallyworks.operators.sales import order_parts
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
+from tallyworks.plans.cafe.loading import sales_fact_build
 from tallyworks.sources.store import publish
+from tallyworks.workspace import output_location
 
 TREE_LEVELS = ("store_name", "gender", "payment_method", "category", "product_name")
+DASHBOARD_PANELS = {
+    "month": ("month_start",),
+    "channel": ("channel",),
+    "product": ("product_id",),
+    **{f"tree{depth}": TREE_LEVELS[:depth] for depth in range(1, len(TREE_LEVELS) + 1)},
+    "crosstab": ("channel", "category"),
+}
+YEAR_TO_NOVEMBER = Between(low="2025-01-01", high="2025-11-30")
+COUNTER_CHANNELS = ("In-store", "Take-away")
 CHANNEL_HEADINGS = {"Delivery": "delivery", "In-store": "in_store", "Take-away": "take_away"}
 DELIVERED_TEA = "category = 'Tea' AND channel = 'Delivery'"
 AUTUMN_TOP_TIERS_TO_GO = {
@@ -41,6 +54,33 @@ def sales_dashboard_refresh(
         return release.write("sales_panels", _overview_panels(lines))
 
 
+def filtered_sales_dashboard(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    period: Between | None = YEAR_TO_NOVEMBER,
+    stores: Sequence[str] | None = measures.EVERY_VALUE,
+    channels: Sequence[str] | None = COUNTER_CHANNELS,
+    fact: str | None = None,
+) -> DataFrame:
+    """Store both dashboard pages under one selection: totals, trend, channels, products, crosstab and tree.
+
+    ``stores`` and ``channels`` list names, or are ``"*"`` for all that have one. None lifts a filter. The selection is
+    saved with the panels. Without ``fact``, the sales fact is first built at the output location.
+    """
+    if fact is None:
+        fact = output = output_location(spark, output)
+        sales_fact_build(spark, source, fact)
+    days = period and {end: str(day) for end, day in period.items()}
+    chosen = {"order_date": days, "store_name": stores, "channel": channels}
+    selection = {column: allowed for column, allowed in chosen.items() if allowed is not None}
+    lines = read_sales_fact(spark, source, filters=selection, fact=fact)
+    panels = kpi_panels(lines.withColumn("month_start", F.trunc("order_date", "month")), DASHBOARD_PANELS)
+    with publish(spark, output) as release:
+        release.state["selection"] = selection
+        return release.write("dashboard_panels", panels)
+
+
 def city_sales_kpis(
     spark: SparkSession, source: str, filters: Filters | None = None, fact: str | None = None
 ) -> DataFrame:

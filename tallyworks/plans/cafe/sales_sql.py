@@ -117,3 +117,26 @@ SELECT *, 100 * sales / nullif(sum(sales) OVER (PARTITION BY store_id), 0) AS st
        100 * sum(sales) OVER (PARTITION BY channel) / nullif(sum(sales) OVER (), 0) AS chain_pct
 FROM cells
 """
+
+SELECTED_PANELS = f"""{WITH_LINES},
+selected AS (
+    SELECT *, date_trunc('month', order_date)::DATE AS month_start FROM lines
+    WHERE order_date BETWEEN '2025-01-01' AND '2025-11-30' AND channel IN ('In-store', 'Take-away')
+      AND store_name IS NOT NULL
+),
+panels AS (
+    SELECT 'total' AS panel, {_KPIS} FROM selected
+    UNION ALL BY NAME SELECT 'month' AS panel, month_start, {_KPIS} FROM selected GROUP BY ALL
+    UNION ALL BY NAME SELECT 'channel' AS panel, channel, {_KPIS} FROM selected GROUP BY ALL
+    UNION ALL BY NAME SELECT 'product' AS panel, product_id, {_KPIS} FROM selected GROUP BY ALL
+    UNION ALL BY NAME SELECT 'crosstab' AS panel, channel, category, {_KPIS} FROM selected GROUP BY ALL
+    UNION ALL BY NAME
+    SELECT 'tree' || depth AS panel, store_name, IF(depth > 1, gender, NULL) AS gender,
+           IF(depth > 2, payment_method, NULL) AS payment_method, IF(depth > 3, category, NULL) AS category,
+           IF(depth > 4, product_name, NULL) AS product_name, {_KPIS}
+    FROM (SELECT *, unnest(range(1, 6)) AS depth FROM selected) GROUP BY ALL
+)
+SELECT panel, month_start, channel, product_id, store_name, gender, payment_method, category, product_name, n_stores,
+       n_orders, quantity, sales, profit, 100 * sales / nullif((SELECT sum(sales) FROM selected), 0) AS sales_pct
+FROM panels
+"""

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.operators import backups, inventory
+from tallyworks.operators.costing import fifo_profit
 from tallyworks.sources.catalog import read_table
+from tallyworks.sources.store import publish
 
 
 def gold_daily_stock_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -20,6 +22,15 @@ def gold_oversold_sales(spark: SparkSession, source: str) -> DataFrame:
     return inventory.oversold_sales(read_table(spark, source, "gold_movements"))
 
 
+def gold_sales_profit(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store every sale with its cost, first in, first out, and its gross profit.
+
+    Each run replaces the table, since a late booking changes the cost of all its item's later sales.
+    """
+    with publish(spark, output) as release:
+        return release.write("costed_sales", fifo_profit(read_table(spark, source, "gold_movements")))
+
+
 def gold_stock_valuation(spark: SparkSession, source: str) -> DataFrame:
     """The ledger reconciled with the restored catalogue, and the stock valued by weight and list price."""
     catalogue = backups.restore(read_table(spark, source, "gold_backups"), "item_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.functions.html import body_text
-from tallyworks.operators.entities import Gazetteer, bio_tags, entity_spans, find_entities
+from tallyworks.operators.entities import Gazetteer, bio_tags, entity_index, entity_spans, find_entities, known_phrases
 from tallyworks.operators.sizing import spread
 from tallyworks.operators.snapshots import latest_per_key
 from tallyworks.operators.text import html_to_text, normalize_text, tokenize
@@ -45,6 +45,12 @@ def legal_entity_spans(spark: SparkSession, source: str) -> DataFrame:
     return entity_spans(_annotated_documents(spark, source), "page_id")
 
 
+def legal_entity_index(spark: SparkSession, source: str) -> DataFrame:
+    """Every distinct entity with its mentions, documents and usual spelling, and the known phrases never tagged."""
+    known = known_phrases(read_table(spark, source, "legal_gazetteer"), "phrase", "entity_label")
+    return entity_index(legal_entity_spans(spark, source), "page_id", known)
+
+
 def legal_bio_dataset(
     spark: SparkSession, source: str, output: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:

@@ -14,9 +14,10 @@ from tallyworks.operators.regression import diagnostics, normality
 from tallyworks.operators.regression.evaluation import residuals
 from tallyworks.operators.sizing import local_frame
 from tallyworks.plans.students.inputs import ROLES, read_prepared, read_students
-from tallyworks.plans.students.models import MAIN_MODELS, Predictor
+from tallyworks.plans.students.intake import answer_schema, read_records
+from tallyworks.plans.students.models import MAIN_MODELS, Predictor, exam_score_study
 from tallyworks.sources.store import publish
-from tallyworks.workspace import materialize
+from tallyworks.workspace import materialize, output_location
 
 IS_VALID = "split = 'valid'"
 
@@ -31,6 +32,29 @@ def regression_assumption_report(
         return release.write("assumption_report", report)
 
 
+def saved_model_diagnostics(
+    spark: SparkSession, source: str, output: str | None = None, models: str | None = None
+) -> DataFrame:
+    """Store how the saved models fare on the validation and test students, and on each month's uploaded results.
+
+    Nothing is learned again, so errors that grow from month to month show that new students differ. Uploaded scores
+    are capped at the saved fences, and records without a score or a prediction are counted as skipped. Without
+    ``models``, the study is first run at the output location.
+    """
+    if models is None:
+        models = output = output_location(spark, output)
+        exam_score_study(spark, source, models)
+    rows, answers = usable_rows(read_students(spark, source), ROLES), answer_schema().names
+    predictor = Predictor.main_models(rows, models)
+    held_out = rows.filter("split <> 'train'").selectExpr("split AS cohort", f"{ROLES.key} AS row_id", *answers)
+    month = "date_format(date(received_at), 'yyyy-MM') AS cohort"
+    uploaded = read_records(spark, source).filter("status = 'ok'").selectExpr(month, "line_id AS row_id", *answers)
+    cohorts = predictor.preparation.transform(held_out.unionByName(uploaded))
+    report = diagnostics.cohort_report(predictor.models, cohorts, ROLES.target, "row_id")
+    with publish(spark, output) as release:
+        return release.write("model_diagnostics", report)
+
+
 def validation_residuals(spark: SparkSession, source: str, models: str | None = None) -> DataFrame:
     """Each model's prediction and residual for every validation student, numbered by student id."""
     numbered = diagnostics.residual_sequence(_residuals(spark, source, models), ROLES.key)

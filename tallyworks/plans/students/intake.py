@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.operators.csv_cells import CsvFiles
 from tallyworks.operators.csv_records import infer_columns, parse_records
 from tallyworks.operators.sizing import spread
 from tallyworks.plans.students.inputs import ROLES
@@ -53,6 +54,22 @@ def student_csv_ingest(spark: SparkSession, source: str, output: str | None = No
     )
 
 
+def untidy_csv_load(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Load CSV files that have no declared schema, each by its own header and with types from all of its records.
+
+    Stores ``typed_cells``, ``file_schemas`` and ``quarantine``, and returns the cells. Short records are padded, while
+    long or badly quoted ones are quarantined. Each run replaces the three tables, so no line is ever loaded twice.
+    """
+    files = CsvFiles.of(spread(read_table(spark, source, "student_csv_lines")))
+    with publish(spark, output) as release:
+        schemas, _ = concurrently(
+            spark,
+            lambda: release.write("file_schemas", files.schemas()),
+            lambda: release.write("quarantine", files.rejected()),
+        )
+        return release.write("typed_cells", files.cells(schemas))
+
+
 def csv_schema_inference(spark: SparkSession, source: str) -> DataFrame:
     """The names and types that the uploaded files themselves suggest, to compare with the declared ones."""
     lines = spread(read_table(spark, source, "student_csv_lines"))

@@ -1,5 +1,6 @@
 """The results of :mod:`.intake` in DuckDB SQL."""
 
+from tallyworks.functions.csv import NA_VALUES
 from tallyworks.plans.students.inputs import ROLES
 
 _FIELDS = [*ROLES.numeric, *ROLES.categorical, ROLES.target]
@@ -49,3 +50,33 @@ SELECT column_no, column_name,
        n_missing, n_integer, n_decimal, n_text
 FROM counts
 """
+
+TYPED_CELLS = f"""
+WITH sound AS (
+    SELECT line_id, file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no, line_id) AS place,
+           [IF(f[1] = '"', replace(f[2:-3], '""', '"'), f[:-2])
+            FOR f IN regexp_extract_all(raw_line || ',', '("([^"]|"")*"|[^",]*),')] AS fields
+    FROM student_csv_lines
+    WHERE trim(raw_line, ' ') <> '' AND regexp_full_match(raw_line || ',', '(("([^"]|"")*"|[^",]*),)+')
+),
+texts AS (
+    SELECT record.line_id, file_name, generate_subscripts(header.fields, 1)::INT AS column_no,
+           unnest(header.fields) AS column_name, unnest(record.fields) AS field
+    FROM sound record JOIN sound header USING (file_name)
+    WHERE header.place = 1 AND record.place > 1 AND len(record.fields) <= len(header.fields)
+),
+cells AS (SELECT *, IF(field IN {NA_VALUES}, NULL, field) AS v FROM texts),
+types AS (
+    SELECT file_name, column_no,
+           CASE WHEN bool_and(regexp_full_match(v, ' *[+-]?[0-9]+ *') AND try_cast(v AS BIGINT) IS NOT NULL)
+                THEN 'bigint'
+                WHEN bool_and(regexp_full_match(v, ' *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)? *'))
+                THEN 'double'
+                WHEN bool_and(lower(v) IN ('true', 'false')) THEN 'boolean' ELSE 'string' END AS kind
+    FROM cells WHERE v IS NOT NULL GROUP BY ALL
+)
+SELECT line_id, column_no, file_name, column_name, coalesce(kind, 'double') AS inferred_type,
+       IF(kind = 'bigint', v, NULL)::BIGINT AS bigint_value, IF(kind = 'double', v, NULL)::DOUBLE AS double_value,
+       IF(kind = 'boolean', v, NULL)::BOOLEAN AS boolean_value, IF(kind = 'string', v, NULL) AS string_value
+FROM cells LEFT JOIN types USING (file_name, column_no)
+"""

@@ -9,18 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.functions.csv import BOOLEAN, NA_VALUES, NUMBER, WHOLE_NUMBER
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.sources.catalog import SchemaError
 
-# The spellings of a missing value that spreadsheets and dataframe libraries write.
-NA_VALUES = (
-    *("", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None"),
-    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
-)
-
-_WHOLE_NUMBER = r"\A *[-+]?[0-9]+ *\z"
-_NUMBER = r"\A *[-+]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?|(?i:inf|infinity)) *\z"
-_BOOLEAN = r"\A(?i:true|false)\z"
+_INFINITY = r"\A *[-+]?(?i:inf|infinity) *\z"
 # Catches the first field that a row has beyond the headings.
 _SURPLUS = "_surplus_field"
 
@@ -120,10 +113,10 @@ def _narrowest_types(text: DataFrame) -> dict[str, str]:
     """Values are judged by their spelling. A failed ``try_cast`` costs an exception, a hundred times as much."""
     cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).dropna()
     kind = f"""
-        CASE WHEN value RLIKE r'{_WHOLE_NUMBER}' THEN
+        CASE WHEN value RLIKE r'{WHOLE_NUMBER}' THEN
                   IF(length(value) <= 18 OR try_cast(value AS BIGINT) IS NOT NULL, 'bigint', 'overlong')
-             WHEN value RLIKE r'{_NUMBER}' THEN 'double'
-             WHEN value RLIKE r'{_BOOLEAN}' THEN 'boolean'
+             WHEN value RLIKE r'{NUMBER}|{_INFINITY}' THEN 'double'
+             WHEN value RLIKE r'{BOOLEAN}' THEN 'boolean'
              ELSE 'string' END"""
     kinds = dict(cells.groupBy("position").agg(F.collect_set(F.expr(kind))).collect())
     return {name: _common_type(set(kinds.get(i, ["double"]))) for i, name in enumerate(text.columns)}

@@ -15,6 +15,10 @@ class Folder:
         self._folder = self._path(location)
         self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def names(self, pattern: str) -> list[str]:
+        """The names that match the glob pattern, in alphabetical order."""
+        return [match.getPath().getName() for match in self._files.globStatus(self._path(self._folder, pattern)) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last file name that matches the glob pattern."""
         matches = self._files.globStatus(self._path(self._folder, pattern))

@@ -12,10 +12,11 @@ or deleted. One job at a time may publish to a location.
 
 from __future__ import annotations
 
+import datetime
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 FOLDERS_PER_MERGE = 16
 
 _WRITTEN_IN = "_release_no"
+_PART = "table_part"
 
 
 @dataclass
@@ -70,6 +72,23 @@ class Release:
         """Replace the table, and return the rows as stored."""
         return self._add_folder(name, df, keep=[], partition_by=partition_by, file_format=file_format)
 
+    def write_parts(
+        self, name: str, df: DataFrame, by: str, replacing: Collection[datetime.date | int] | None = None
+    ) -> DataFrame:
+        """Write a folder for each value of the date or integer column ``by``, and return the whole table.
+
+        The stored parts that ``replacing`` lists go, even if ``df`` has no rows for them; by default all do. So do
+        those that ``df`` has rows for. The others are neither read nor rewritten.
+        """
+        earlier = [] if replacing is None else self._folders(name)
+        self._add_folder(name, df.withColumn(_PART, F.col(by)), keep=[], partition_by=[_PART])
+        (folder,) = self._folders(name)
+        written = Folder(self.spark, f"{self.location}/{folder}").names(f"{_PART}=*")
+        gone = {*written, *(f"{_PART}={value}" for value in replacing or ())}
+        kept = [part for part in earlier if part.rpartition("/")[2] not in gone]
+        self.tables[name].update(folders=kept + [f"{folder}/{part}" for part in written], schema=df.schema.jsonValue())
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame) -> DataFrame:
         """Add rows to the table, and return just those rows as stored.
 

@@ -3,7 +3,7 @@ from itertools import accumulate
 
 import pytest
 
-from tallyworks.operators.ordering import previous_value, row_numbers, running_total
+from tallyworks.operators.ordering import fill_forward, previous_value, row_numbers, running_total
 from tests.support.compare import assert_rows
 from tests.support.plans import largest_partition_share
 
@@ -48,6 +48,16 @@ def test_previous_value(rows, groups):
     assert_rows(previous_value(rows, "value", ["at"], ["name"], "previous"), expected)
 
 
+def test_fill_forward_reaches_across_slices_without_a_value(frame):
+    known = {("hot", 5): 1, ("hot", 390): 2, (None, 1): 3}
+    rows = [(name, at, known.get((name, at))) for name, size in SIZES.items() for at in range(size)]
+    expected = [
+        (name, at, max((value for (group, since), value in known.items() if group == name and since <= at), default=None))
+        for name, at, _ in rows
+    ]
+    assert_rows(fill_forward(frame("name string, at int, value int", rows), "value", ["at"], ["name"]), expected)
+
+
 def test_a_hot_group_is_divided_among_tasks(rows):
     totals = running_total(rows, "value", ["at"], ["name"], "total")
     assert largest_partition_share(totals.filter("name = 'hot'")) < 0.7

@@ -21,6 +21,7 @@ from tests.support.compare import assert_matches_sql
 CASES = {
     intake.student_csv_ingest: intake_sql.INGESTED_LINES,
     intake.csv_schema_inference: intake_sql.INFERRED_COLUMNS,
+    intake.untidy_csv_load: intake_sql.TYPED_CELLS,
     exploration.student_profile_report: exploration_sql.COLUMN_PROFILE,
     exploration.table_preview: exploration_sql.FIRST_AND_LAST_ROWS,
     exploration.duplicate_row_count: exploration_sql.DUPLICATE_ROWS,
@@ -49,6 +50,7 @@ CASES = {
     profile.order_size_summary: profile_sql.ORDER_SIZE_SUMMARY,
     profile.unusual_orders: profile_sql.UNUSUAL_ORDERS,
     sales.sales_dashboard_refresh: sales_sql.OVERVIEW_PANELS,
+    sales.filtered_sales_dashboard: sales_sql.SELECTED_PANELS,
     sales.city_sales_kpis: sales_sql.CITY_KPIS,
     sales.product_performance: sales_sql.PRODUCT_PERFORMANCE,
     sales.payment_method_shares: sales_sql.PAYMENT_METHOD_SHARES,
@@ -60,11 +62,14 @@ CASES = {
     sales.top_categories: sales_sql.TOP_CATEGORIES,
     sales.store_channel_shares: sales_sql.STORE_CHANNEL_SHARES,
     customers.rfm_segmentation: customers_sql.CUSTOMER_SEGMENTS,
+    customers.rfm_period_history: customers_sql.SEGMENT_HISTORY,
     customers.rfm_segment_summary: customers_sql.SEGMENT_SUMMARY,
     customers.rfm_segment_migration: customers_sql.SEGMENT_MIGRATION,
     customers.rfm_segment_category_mix: customers_sql.SEGMENT_CATEGORY_MIX,
     customers.tier_upsell_candidates: customers_sql.UPSELL_CANDIDATES,
+    customers.customer_cohort_retention: customers_sql.COHORT_RETENTION,
     app.app_behavior_dashboard: app_sql.APP_DASHBOARD,
+    app.app_visit_table: app_sql.VISITS,
     app.buyers_by_tier: app_sql.BUYERS_BY_TIER,
     app.ordered_funnel: app_sql.ORDERED_FUNNEL,
     app.daily_funnel: app_sql.DAILY_FUNNEL,
@@ -77,6 +82,7 @@ CASES = {
     catalogue.gold_backup_drift: catalogue_sql.BACKUP_DRIFT,
     stock.gold_daily_stock_balance: stock_sql.DAILY_STOCK_BALANCE,
     stock.gold_oversold_sales: stock_sql.OVERSOLD_SALES,
+    stock.gold_sales_profit: stock_sql.COSTED_SALES,
     stock.gold_stock_valuation: stock_sql.STOCK_VALUATION,
 }
 

@@ -1,6 +1,8 @@
 import datetime
 import json
+from collections import defaultdict
 from pathlib import Path
+from statistics import multimode
 
 from tallyworks.plans.legal import annotation
 from tallyworks.sources.store import latest_release
@@ -48,6 +50,20 @@ def test_entity_spans(spark, source):
     assert_rows(annotation.legal_entity_spans(spark, source), expected_spans(source))
 
 
+def test_entity_index(spark, source):
+    known = {(label, " ".join(words)) for words, labels in plain_text.phrase_labels(source).items() for label in labels}
+    pages, texts = defaultdict(set), defaultdict(list)
+    for page_id, _, _, label, text in expected_spans(source):
+        entity = label, " ".join(token.lower() for token, _, _ in plain_text.tokens(text))
+        pages[entity].add(page_id)
+        texts[entity].append(text)
+    expected = [
+        (*entity, entity in known, len(texts[entity]), len(pages[entity]), min(multimode(texts[entity]), default=None))
+        for entity in known | set(texts)
+    ]
+    assert_rows(annotation.legal_entity_index(spark, source), expected)
+
+
 def test_bio_dataset(spark, source):
     assert_rows(annotation.legal_bio_dataset(spark, source), expected_dataset(source))
 

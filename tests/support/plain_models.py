@@ -75,15 +75,15 @@ class PlainStudy:
         self.train, self.valid, self.test = (self.split == name for name in ("train", "valid", "test"))
         features = self.encode(students)
         self.names, self.x = list(features), features.to_numpy(float)
-        self.y = self._capped(students, "exam_score").to_numpy()
+        self.y = self.capped(students, "exam_score").to_numpy()
         x, y = self.x[self.train], self.y[self.train]
         self.fits = {name: least_squares(monomials(x, degree), y) for name, degree in DEGREES.items()}
 
     def encode(self, answers):
         features = {}
         for column in ROLES.numeric:
-            train = self._capped(self.students, column)[self.train]
-            features[column] = (self._capped(answers, column) - train.mean()) / (train.std(ddof=0) or 1)
+            train = self.capped(self.students, column)[self.train]
+            features[column] = (self.capped(answers, column) - train.mean()) / (train.std(ddof=0) or 1)
         for column in ROLES.categorical:
             levels = sorted(self.students[column].dropna().unique()) or [""]
             filled = answers[column].fillna(min(self.students[column].mode(), default=""))
@@ -108,7 +108,7 @@ class PlainStudy:
             status = "missing_number" if missing[:6].any() else "unknown_level" if missing.any() else "scored"
             yield record["line_id"], status, *(predicted if status == "scored" else [None, None])
 
-    def _capped(self, answers, column):
+    def capped(self, answers, column):
         values = answers[column].astype(float)
         if column not in ROLES.capped:
             return values
