@@ -22,7 +22,7 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "boolean": 4}
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """The ``headers``, one row per file, and the other ``lines`` with their ``fields`` or the ``reason`` against them."""
+    """The files' ``headers``, and their other ``lines`` with the ``fields`` or the ``reason`` against them."""
 
     headers: DataFrame
     lines: DataFrame
@@ -40,17 +40,16 @@ class CsvFiles:
             lines.filter(is_well_quoted(line))
             .groupBy("file_name")
             .agg(first.alias("first"))
-            .select("file_name", F.expr("first.line_id AS header_id"), record_fields(F.col("first.raw_line")).alias("names"))
-        )
-        divided = with_costly_column(
-            lookup(lines, headers.selectExpr("file_name", "header_id", "size(names) AS width"), "file_name", ["line_id"]),
-            "fields",
-            F.when(is_well_quoted(line), record_fields(line)),
+            .select("file_name", "first.*")
+            .select("file_name", F.col("line_id").alias("header_id"), record_fields(line).alias("names"))
         )
+        widths = headers.selectExpr("file_name", "header_id", "size(names) AS width")
+        fields = F.when(is_well_quoted(line), record_fields(line))
+        divided = with_costly_column(lookup(lines, widths, "file_name", ["line_id"]), "fields", fields)
         reason = F.when(F.isnull("fields"), "bad_quotes").when(F.size("fields") > F.col("width"), "too_many_fields")
         judged = divided.filter("line_id IS DISTINCT FROM header_id").withColumn("reason", reason)
-        kept = ("IF(reason IS NULL, NULL, raw_line) AS raw_line", "reason", "IF(reason IS NULL, fields, NULL) AS fields")
-        return cls(headers, materialize(judged.selectExpr("line_id", "file_name", "line_no", *kept)))
+        kept = ("IF(reason IS NULL, NULL, raw_line) AS raw_line", "IF(reason IS NULL, fields, NULL) AS fields")
+        return cls(headers, materialize(judged.selectExpr("line_id", "file_name", "line_no", *kept, "reason")))
 
     def rejected(self) -> DataFrame:
         """The lines with misplaced or unclosed quotes, or with more fields than their header."""
@@ -69,7 +68,8 @@ class CsvFiles:
         return (
             self.headers.select("file_name", F.posexplode("names").alias("position", "column_name"))
             .join(fits, ["file_name", "position"], "left")
-            .select("file_name", F.expr("position + 1 AS column_no"), "column_name", inferred_type.alias("inferred_type"))
+            .withColumn("inferred_type", inferred_type)
+            .selectExpr("file_name", "position + 1 AS column_no", "column_name", "inferred_type")
         )
 
     def cells(self, schemas: DataFrame) -> DataFrame:

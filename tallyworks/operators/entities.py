@@ -41,12 +41,13 @@ class Gazetteer:
 
 
 def known_phrases(terms: DataFrame, phrase: str, label: str) -> DataFrame:
-    """``(phrase, n_tokens, phrase_label)`` for each term with a label and tokens, in the form that texts are matched."""
+    """``(phrase, n_tokens, phrase_label)`` for each term with a label and tokens, as texts are matched with it."""
     words = unicode.tokens(unicode.collapse_white_space(unicode.nfc(phrase)))
     return (
         with_costly_column(terms.dropna(subset=[label]), "words", words)
         .filter("size(words) > 0")
-        .select(_as_phrase("words").alias("phrase"), F.size("words").alias("n_tokens"), F.col(label).alias("phrase_label"))
+        .select(_as_phrase("words"), F.size("words"), label)
+        .toDF("phrase", "n_tokens", "phrase_label")
     )
 
 

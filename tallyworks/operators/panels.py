@@ -21,7 +21,7 @@ _OF_LINE = ("category", "product_name", "product_id")
 
 
 def kpi_panels(fact: DataFrame, panels: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Stores, orders, quantity, sales, profit and share of all sales: in a panel ``total``, and per group of the others.
+    """Stores, orders, quantity, sales, profit and share of all sales, in a panel ``total`` and for each panel's groups.
 
     ``panels`` names the columns that each groups by, no two alike. Null is a group of its own, and a column that a
     panel doesn't group by is null too. The total has its row even without lines.

@@ -52,7 +52,7 @@ def test_fill_forward_reaches_across_slices_without_a_value(frame):
     known = {("hot", 5): 1, ("hot", 390): 2, (None, 1): 3}
     rows = [(name, at, known.get((name, at))) for name, size in SIZES.items() for at in range(size)]
     expected = [
-        (name, at, max((value for (group, since), value in known.items() if group == name and since <= at), default=None))
+        (name, at, max((v for (group, since), v in known.items() if group == name and since <= at), default=None))
         for name, at, _ in rows
     ]
     assert_rows(fill_forward(frame("name string, at int, value int", rows), "value", ["at"], ["name"]), expected)

@@ -18,7 +18,8 @@ def shop(folder, purchases):
         at = datetime.datetime.combine(day, datetime.time(23, 59))
         orders.append((number, customer, customer, at, "Delivery", None, at, None))
         lines.append((number, number, 1, "Tea", 1, Decimal(price)))
-    return write_source(folder, {"cafe_orders": orders, "cafe_order_details": lines, "cafe_stores": [(1, "Lake", None)]})
+    stores = [(1, "Lake", None)]
+    return write_source(folder, {"cafe_orders": orders, "cafe_order_details": lines, "cafe_stores": stores})
 
 
 def test_a_rerun_of_some_periods_leaves_the_others_as_stored(spark, tmp_path):
@@ -53,8 +54,8 @@ def test_the_dashboard_is_served_from_the_stored_fact_under_any_selection(spark,
     loading.sales_fact_build(spark, source, tmp_path / "fact")
 
     def sales_by_panel(**selection):
-        selection = dict.fromkeys(["period", "stores", "channels"]) | selection
-        panels = sales.filtered_sales_dashboard(spark, "no-such-source", tmp_path / "out", fact=tmp_path / "fact", **selection)
+        options = {"period": None, "stores": None, "channels": None, "fact": tmp_path / "fact"} | selection
+        panels = sales.filtered_sales_dashboard(spark, "no-such-source", tmp_path / "out", **options)
         return dict(panels.groupBy("panel").sum("sales").collect())
 
     every_panel = ["total", *sales.DASHBOARD_PANELS]
