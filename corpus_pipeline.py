@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder with ``labels``
 and ``benchmark``. All but the last return the columns that they were given, so extra columns pass through. Null
-texts count as empty, null and repeated ids are allowed, and no documents in means none out.
+texts count as empty, null and repeated ids are allowed, and no documents in means none out. The stages that hand
+texts to Python limit the size of the session's Arrow batches, so that all five fit in the same small executors.
 """
 
 from __future__ import annotations
@@ -16,22 +17,26 @@ from tallyworks.llm.near_duplicates import drop_near_duplicates
 from tallyworks.llm.quality import drop_low_quality, fit_quality_model
 from tallyworks.llm.queries import END_OF_DOCUMENT
 from tallyworks.llm.subwords import SubwordEncoder
+from tallyworks.llm.tasks import use_small_batches
 from tallyworks.llm.token_shards import token_manifest, write_token_shards
 from tallyworks.workspace import output_location
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on the labelled documents rejects. If none is labelled, all stay."""
+    use_small_batches(spark)
     return drop_low_quality(docs, fit_quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by sharing 80% of their five-word shingles, keep one row with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -42,6 +47,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every row's token ids to ``output`` in ``doc_id`` order, and return their places and checksums."""
+    use_small_batches(spark)
     location = output_location(spark, output)
     write_token_shards(docs, location, SubwordEncoder(), END_OF_DOCUMENT)
     return token_manifest(spark, location)

@@ -18,6 +18,19 @@ from tallyworks.llm.arrays import portions, run_offsets
 # Working arrays are some twenty times the size of their text. This much keeps them near the processor's cache.
 PORTION_BYTES = 2**19
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * PORTION_BYTES
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand Python a few portions at a time, unless it has a limit of its own.
+
+    Spark's default batch is 10,000 documents. Both the JVM and the worker hold several copies of it outside the
+    heap, and their allocators keep that memory for the stages that follow.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[pa.Array]:
     """Slices of whole texts of about ``limit`` bytes together, with nulls made empty."""

@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
@@ -8,6 +9,8 @@ import corpus_pipeline
 from tallyworks.llm.corpus import read_corpus_table, stored
 from tallyworks.llm.exact_duplicates import DigestIndex
 from tallyworks.llm.mixing import mix_sources
+from tallyworks.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
+from tallyworks.session import session_settings
 from tests.llm import plain
 from tests.support.compare import assert_rows
 
@@ -45,6 +48,21 @@ def test_odd_rows_and_no_rows_run_to_the_end(spark, frame, request, tmp_path, ro
     assert [row.start for row in manifest[1:]] == [row.start + row.n_tokens for row in manifest[:-1]]
 
 
+def test_batches_of_long_texts_are_limited_unless_the_session_has_its_own_limit(spark):
+    def measure(batches):
+        return (pa.record_batch({"n": [len(batch)]}) for batch in batches)
+
+    texts = spark.range(100, numPartitions=1).selectExpr("repeat('a', 100000) AS text")
+    with session_settings(spark, {BATCH_BYTES_SETTING: "123456"}):
+        use_small_batches(spark)
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "123456"
+        spark.conf.unset(BATCH_BYTES_SETTING)
+        use_small_batches(spark)
+        sizes = [row.n for row in texts.mapInArrow(measure, "n long").collect()]
+    assert sum(sizes) == 100
+    assert max(sizes) <= BATCH_BYTES // 100_000 + 1
+
+
 def test_results_do_not_change_when_tasks_fail_and_run_again(spark, tmp_path):
     def fail_first_attempt(batches):
         yield from batches
