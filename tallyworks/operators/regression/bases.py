@@ -1,14 +1,17 @@
-"""Products of a design matrix with vectors, computed from a block of features without forming the matrix.
+"""Products of a design matrix ``X`` with vectors, computed from a block of features without forming the matrix.
 
 For high degrees, the features are dealt into two halves. Every term is a product from one half times a product from
 the other, so a row expands into thousands of numbers where its terms would be hundreds of thousands, and the rest
-is matrix multiplication.
+is matrix multiplication. Features with few values are multiplied out only once for all rows that agree in them.
 """
 
 from __future__ import annotations
 
+import itertools
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 import numpy as np
@@ -27,31 +30,40 @@ Tile = list[np.ndarray]
 
 
 class Basis(Protocol):
+    """The terms of a design. ``X`` has a row per record and a column for each of the ``size`` terms."""
+
     size: int
 
-    def tiles(self, features: np.ndarray, dtype: np.dtype) -> Iterator[tuple[slice, list[Tile]]]:
-        """Chunks of the records, each with the tiles that make up all its terms."""
+    def combine(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """``X @ weights``."""
 
+    def correlate(self, features: np.ndarray, values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        """``X.T @ (values + X @ weights)``."""
 
-def combine(basis: Basis, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """``X @ weights``, where ``X`` has a row per record and a column per term."""
-    values = np.empty(features.shape[1])
-    for rows, tiles in basis.tiles(features, weights.dtype):
-        values[rows] = _combine(tiles, weights)
-    return values
 
+class TiledBasis(ABC):
+    size: int
+
+    @abstractmethod
+    def tiles(self, features: np.ndarray) -> Iterator[tuple[slice, list[Tile]]]:
+        """Chunks of the records, each with the tiles that make up all its terms."""
+
+    def combine(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        values = np.empty(features.shape[1])
+        for rows, tiles in self.tiles(features):
+            values[rows] = _combine(tiles, weights)
+        return values
 
-def correlate(basis: Basis, features: np.ndarray, values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-    """``X.T @ (values + X @ weights)``, multiplied in the precision of ``values`` and added up in double."""
-    total = np.zeros(basis.size)
-    for rows, tiles in basis.tiles(features, values.dtype):
-        own = values[rows] if weights is None else values[rows] + _combine(tiles, weights)
-        total += np.concatenate([((narrow * own) @ broad.T).ravel() for narrow, broad in tiles])
-    return total
+    def correlate(self, features: np.ndarray, values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        total = np.zeros(self.size)
+        for rows, tiles in self.tiles(features):
+            own = values[rows] if weights is None else values[rows] + _combine(tiles, weights)
+            total += np.concatenate([((narrow * own) @ broad.T).ravel() for narrow, broad in tiles])
+        return total
 
 
 @dataclass(frozen=True)
-class ListedBasis:
+class ListedBasis(TiledBasis):
     """Just the listed monomials, which suits many features of which few are ever set together."""
 
     terms: Terms
@@ -60,21 +72,52 @@ class ListedBasis:
     def size(self) -> int:
         return len(self.terms)
 
-    def tiles(self, features: np.ndarray, dtype: np.dtype) -> Iterator[tuple[slice, list[Tile]]]:
+    def tiles(self, features: np.ndarray) -> Iterator[tuple[slice, list[Tile]]]:
         for rows in record_chunks(features.shape[1], self.size):
-            values = self.terms.of(features[:, rows]).astype(dtype, copy=False)
-            yield rows, [[np.ones((1, values.shape[1]), dtype), values]]
+            values = self.terms.of(features[:, rows])
+            yield rows, [[np.ones((1, values.shape[1])), values]]
+
+
+@dataclass(frozen=True)
+class Polynomial:
+    """A power of one feature, less what the powers before it explain. ``recipe`` mixes it from the centred powers.
+
+    Its variance is 1, unless nothing is left and it ``vanishes`` on all rows, as ``x * x - x`` does for an indicator.
+    """
+
+    feature: int
+    degree: int
+    recipe: np.ndarray
+    vanishes: bool
+
+
+def orthonormal_polynomials(linear: Moments, powers: Moments, degree: int) -> list[list[Polynomial]]:
+    """Those of each feature or group of indicators, by Gram-Schmidt on the moments of :func:`centred_powers`."""
+    width, covariance, varies = len(linear.mean) - 1, powers.scatter / powers.n, powers.varies
+    groups = []
+    for group in _exclusive_groups(linear):
+        found: list[Polynomial] = []
+        for k, feature in itertools.product(range(degree), group):
+            power = k * width + feature
+            recipe = np.eye(1, len(covariance), power)[0]
+            for earlier in (polynomial.recipe for polynomial in found if not polynomial.vanishes):
+                recipe -= (earlier @ covariance @ recipe) * earlier
+            variance = recipe @ covariance @ recipe
+            is_new = varies[power] and variance > _DEPENDENCE_TOLERANCE * covariance[power, power]
+            found.append(Polynomial(feature, k + 1, recipe / np.sqrt(variance) if is_new else recipe, not is_new))
+        groups.append(found)
+    return groups
 
 
 @dataclass(frozen=True)
-class ProductBasis:
-    """All products of the factors' polynomials up to a total degree. ``recipes`` mix those from the powers."""
+class ProductBasis(TiledBasis):
+    """All products of the factors' polynomials, by rising total degree. ``recipes`` mix those from the powers."""
 
     degree: int
     centre: np.ndarray
     power_means: np.ndarray
     recipes: np.ndarray
-    halves: list[_Products]
+    halves: list[Products]
 
     @classmethod
     def monomials(cls, width: int, degree: int) -> ProductBasis:
@@ -82,54 +125,117 @@ class ProductBasis:
         return cls(degree, np.zeros(width), np.zeros(width * degree), np.eye(width * degree), _halves(factors, degree))
 
     @classmethod
-    def orthonormal(cls, linear: Moments, powers: Moments, degree: int) -> ProductBasis:
-        """Orthonormalise each feature's powers by Gram-Schmidt on the moments of :func:`centred_powers`.
+    def orthonormal(cls, groups: list[list[Polynomial]], linear: Moments, powers: Moments, degree: int) -> ProductBasis:
+        """Products of the :func:`orthonormal_polynomials` that don't vanish, which are numbered in their order.
 
-        The products span the same functions as the monomials, without the redundant ones, and are nearly
-        uncorrelated.
+        They span the same functions as the monomials, without the redundant ones, and are nearly uncorrelated.
         """
-        width, covariance, varies = len(linear.mean) - 1, powers.scatter / powers.n, powers.varies
-        recipes, factors = [], []
-        for group in _exclusive_groups(linear):
-            factor: Factor = []
-            for power in (k * width + feature for k in range(degree) for feature in group):
-                recipe = np.eye(1, len(covariance), power)[0]
-                for _, row in factor:
-                    recipe -= (recipes[row] @ covariance @ recipe) * recipes[row]
-                variance = recipe @ covariance @ recipe
-                if varies[power] and variance > _DEPENDENCE_TOLERANCE * covariance[power, power]:
-                    factor.append((power // width + 1, len(recipes)))
-                    recipes.append(recipe / np.sqrt(variance))
-            factors.append(factor)
-        mixtures = np.reshape(recipes, (-1, len(covariance)))
-        return cls(degree, linear.mean[:-1], powers.mean, mixtures, _halves(factors, degree))
+        kept = [[polynomial for polynomial in group if not polynomial.vanishes] for group in groups]
+        recipes = np.reshape([polynomial.recipe for group in kept for polynomial in group], (-1, len(powers.mean)))
+        return cls(degree, linear.mean[:-1], powers.mean, recipes, _halves(as_factors(kept), degree))
+
+    @cached_property
+    def sizes_up_to(self) -> list[int]:
+        """For each degree from 0, how many terms have at most that degree."""
+        left, right = ([rows.stop - rows.start for rows in half.by_degree] for half in self.halves)
+        return np.convolve(left, right)[: self.degree + 1].cumsum().tolist()
 
     @property
     def size(self) -> int:
-        left, right = ([rows.stop - rows.start for rows in half.by_degree] for half in self.halves)
-        return sum(left[i] * right[j] for i, j in self._degree_pairs())
+        return self.sizes_up_to[-1]
 
-    def tiles(self, features: np.ndarray, dtype: np.dtype) -> Iterator[tuple[slice, list[Tile]]]:
-        """The next chunk reuses the memory of the one before."""
+    def polynomials(self, features: np.ndarray) -> np.ndarray:
         powers = centred_powers(features, self.centre, len(self.power_means) // len(self.centre))
-        polynomials = (self.recipes @ (powers - self.power_means[:, None])).astype(dtype)
+        return self.recipes @ (powers - self.power_means[:, None])
+
+    def terms(self, polynomials: np.ndarray) -> np.ndarray:
+        """All terms of a few records whose polynomials have these values."""
+        chunks = (
+            np.vstack([(narrow[:, None] * broad).reshape(-1, rows.stop - rows.start) for narrow, broad in tiles])
+            for rows, tiles in self._multiplied_out(polynomials)
+        )
+        return np.hstack(list(chunks))
+
+    def tiles(self, features: np.ndarray) -> Iterator[tuple[slice, list[Tile]]]:
+        return self._multiplied_out(self.polynomials(features))
+
+    def _multiplied_out(self, polynomials: np.ndarray) -> Iterator[tuple[slice, list[Tile]]]:
+        """The next chunk reuses the memory of the one before."""
         heights = [half.by_degree[-1].stop for half in self.halves]
-        chunks = record_chunks(features.shape[1], sum(heights))
-        buffers = [np.ones((height, chunks[0].stop if chunks else 0), dtype) for height in heights]
+        chunks = record_chunks(polynomials.shape[1], sum(heights))
+        buffers = [np.ones((height, chunks[0].stop if chunks else 0), polynomials.dtype) for height in heights]
+        degrees = [(i, total - i) for total in range(self.degree + 1) for i in range(total + 1)]
         for rows in chunks:
             left, right = (half.fill(buffer, polynomials[:, rows]) for half, buffer in zip(self.halves, buffers))
-            yield rows, [sorted((left[i], right[j]), key=len) for i, j in self._degree_pairs()]
+            yield rows, [sorted((left[i], right[j]), key=len) for i, j in degrees]
+
 
-    def _degree_pairs(self) -> list[tuple[int, int]]:
-        return [(i, j) for i in range(self.degree + 1) for j in range(self.degree + 1 - i)]
+@dataclass(frozen=True)
+class GroupedBasis:
+    """Every term of ``shared`` times every term of ``rest``, up to their degree in all.
+
+    ``shared`` depends only on the ``pattern`` features, which have few values. For the records of one pattern, the
+    weights collapse into weights on ``rest``, which has a fraction of the terms.
+    """
+
+    pattern: list[int]
+    shared: ProductBasis
+    rest: ProductBasis
+
+    @cached_property
+    def size(self) -> int:
+        return sum(count * width for count, width in self._shapes())
+
+    def terms(self, polynomials: np.ndarray) -> np.ndarray:
+        """All terms of one record whose polynomials, those of ``shared`` first, have these values."""
+        shared, rest = np.split(polynomials[:, None], [len(self.shared.recipes)])
+        return self._spread(self.shared.terms(shared), self.rest.terms(rest).T)
+
+    def combine(self, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        values = np.empty(features.shape[1])
+        for members, shared in self._patterns(features):
+            for rows, own in zip(members, self._collapse(shared, weights)):
+                values[rows] = self.rest.combine(features[:, rows], own)
+        return values
+
+    def correlate(self, features: np.ndarray, values: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
+        total = np.zeros(self.size)
+        for members, shared in self._patterns(features):
+            collapsed = itertools.repeat(None) if weights is None else self._collapse(shared, weights)
+            sums = [self.rest.correlate(features[:, rows], values[rows], own) for rows, own in zip(members, collapsed)]
+            total += self._spread(shared, np.array(sums))
+        return total
+
+    def _patterns(self, features: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        """For some patterns at a time: the numbers of each one's records, and a block of their shared terms."""
+        order = np.lexsort(features[self.pattern[::-1]]) if self.pattern else np.arange(features.shape[1])
+        members = np.split(order, np.flatnonzero(np.diff(features[self.pattern][:, order]).any(axis=0)) + 1)
+        for chunk in record_chunks(len(members) if len(order) else 0, self.rest.size + self.shared.size):
+            firsts = features[:, [rows[0] for rows in members[chunk]]]
+            yield members[chunk], self.shared.terms(self.shared.polynomials(firsts))
+
+    def _shapes(self) -> Iterator[tuple[int, int]]:
+        """For each degree: how many shared terms have it, and how many terms of the rest go with them."""
+        return zip(np.diff(self.shared.sizes_up_to, prepend=0).tolist(), self.rest.sizes_up_to[::-1])
+
+    def _collapse(self, shared: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        collapsed = np.zeros((shared.shape[1], self.rest.size))
+        for own, (count, width) in zip(np.split(shared, self.shared.sizes_up_to), self._shapes()):
+            collapsed[:, :width] += own.T @ weights[: count * width].reshape(count, width)
+            weights = weights[count * width :]
+        return collapsed
+
+    def _spread(self, shared: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        by_degree = zip(np.split(shared, self.shared.sizes_up_to), self._shapes())
+        return np.concatenate([(own @ sums[:, :width]).ravel() for own, (_, width) in by_degree])
 
 
 def centred_powers(features: np.ndarray, centre: np.ndarray, degree: int) -> np.ndarray:
-    return np.concatenate(np.cumprod([features - centre[:, None]] * degree, axis=0))
+    return np.concatenate(list(itertools.accumulate([features - centre[:, None]] * degree, np.multiply)))
 
 
 @dataclass(frozen=True)
-class _Products:
+class Products:
     """How to multiply out some factors into a block whose row 0 is all ones.
 
     Each step multiplies earlier rows by one polynomial. The products of degree ``d`` end up in ``by_degree[d]``.
@@ -139,7 +245,7 @@ class _Products:
     by_degree: list[slice]
 
     @classmethod
-    def of(cls, factors: list[Factor], degree: int) -> _Products:
+    def of(cls, factors: list[Factor], degree: int) -> Products:
         # Products are ordered by their first factor, so those of degree d that have only factors after f lie
         # together, from row after[d][f] on.
         steps, by_degree, after, filled = [], [slice(0, 1)], [[0] * len(factors)], 1
@@ -162,18 +268,24 @@ class _Products:
         return [block[rows] for rows in self.by_degree]
 
 
-def _halves(factors: list[Factor], degree: int) -> list[_Products]:
-    return [_Products.of(factors[half::2], degree) for half in (0, 1)]
+def as_factors(groups: list[list[Polynomial]]) -> list[Factor]:
+    """Number the polynomials in their order."""
+    numbers = itertools.count()
+    return [[(polynomial.degree, next(numbers)) for polynomial in group] for group in groups if group]
+
+
+def _halves(factors: list[Factor], degree: int) -> list[Products]:
+    return [Products.of(factors[half::2], degree) for half in (0, 1)]
 
 
 def _exclusive_groups(linear: Moments) -> list[list[int]]:
-    """Neighbouring 0/1 features that are never 1 together form a group. Every other feature stands alone."""
+    """Neighbouring 0/1 features that are never 1 together form a group. Any other stands alone, unless it is 0."""
     mean = linear.mean
     products = linear.scatter / linear.n + np.outer(mean, mean)
     noise = min(0.25 / linear.n, 1e-9)
     is_indicator = (mean > 0) & (np.abs(np.diag(products) - mean) < noise)
     groups: list[list[int]] = []
-    for i in np.flatnonzero(linear.varies[:-1]):
+    for i in np.flatnonzero(linear.varies[:-1] | (mean[:-1] != 0)):
         if groups and is_indicator[[i, *groups[-1]]].all() and (np.abs(products[i, groups[-1]]) < noise).all():
             groups[-1].append(i)
         else:

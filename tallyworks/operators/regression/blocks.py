@@ -53,6 +53,15 @@ class Blocks:
         slots = task_slots(self.vectors.sparkSession)
         return replace(self, vectors=self.vectors.repartition(slots), partitions=slots)
 
+    def clustered(self, places: Sequence[int]) -> Blocks:
+        """Like :meth:`spread`, and within each partition, bring the records together that agree at these places."""
+        if not places:
+            return self.spread()
+        keys, vectors = [F.col("vector")[int(place)] for place in places], self.vectors
+        if leaves_slots_idle(vectors):
+            vectors = vectors.repartitionByRange(task_slots(vectors.sparkSession), *keys, F.xxhash64("vector"))
+        return replace(self, vectors=vectors.sortWithinPartitions(*keys), partitions=None)
+
     def materialized(self) -> Blocks:
         vectors = materialize(self.vectors)
         return replace(self, vectors=vectors, partitions=checkpoint_partitions(vectors))

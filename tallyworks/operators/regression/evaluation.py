@@ -14,16 +14,15 @@ from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
 from tallyworks.operators.regression.models import LinearModel, Model, fit_polynomials, predict, term_moments
 from tallyworks.operators.regression.terms import Terms, count_terms
-from tallyworks.operators.regression.wide import WidePolynomialModel
+from tallyworks.operators.regression.wide import GRADIENT_TOLERANCE, WidePolynomialModel
 from tallyworks.operators.sizing import local_frame, spread
 from tallyworks.operators.splitting import IS_TRAIN
 
 log = logging.getLogger(__name__)
 
 DEGREES = (2, 3, 4, 5)
-# The relative gradient at which fits are compared. It is looser than a single fit's, because with about as many terms
-# as rows the gradient falls only in proportion to the passes.
-SWEEP_TOLERANCE = 5e-3
+# The damping of a wide degree with about as many independent terms as rows.
+SQUARE_DAMPING = 0.01
 
 
 def residuals(models: Mapping[str, Model], df: DataFrame, label: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,15 +82,20 @@ def degree_sweep(
     features: Sequence[str],
     label: str,
     degrees: Sequence[int] = DEGREES,
-    tolerance: float = SWEEP_TOLERANCE,
+    tolerance: float = GRADIENT_TOLERANCE,
+    square_damping: float = SQUARE_DAMPING,
 ) -> DataFrame:
     """Train a polynomial of each degree, however wide, and compare cost and validation error.
 
     ``train_seconds`` covers the degree's fit and an equal part of the one pass that scores all. ``n_passes`` counts
     the solver's passes over the training rows, and ``gradient`` is the relative gradient that it left.
+
+    With about as many independent terms as rows, least squares follows directions in which the rows hardly vary: its
+    error explodes, and a wide fit takes about one pass per row to get there. Such a degree is damped by
+    ``square_damping``, which the column ``damping`` then shows. Pass 0 to wait for plain least squares.
     """
     models, seconds, began = {}, {}, time.perf_counter()
-    for model in fit_polynomials(df.filter(IS_TRAIN), features, label, degrees, tolerance):
+    for model in fit_polynomials(df.filter(IS_TRAIN), features, label, degrees, tolerance, square_damping):
         models[str(model.degree)], seconds[model.degree] = model, time.perf_counter() - began
         began = time.perf_counter()
     errors = residuals(models, spread(df.filter("split = 'valid'")), label)
@@ -100,10 +104,11 @@ def degree_sweep(
     scoring_seconds = (time.perf_counter() - began) / len(models)
     rows = []
     for name, model in models.items():
-        effort = (model.passes, model.gradient) if isinstance(model, WidePolynomialModel) else (1, 0.0)
+        is_wide = isinstance(model, WidePolynomialModel)
+        effort = (model.passes, model.gradient, float(model.damping)) if is_wide else (1, 0.0, 0.0)
         cost = (count_terms(len(features), model.degree), seconds[model.degree] + scoring_seconds, *effort)
         rows.append((model.degree, *cost, *validation.get(name, (None, None))))
-    return _ranked_degrees(df, rows, "train_seconds double, n_passes int, gradient double")
+    return _ranked_degrees(df, rows, "train_seconds double, n_passes int, gradient double, damping double")
 
 
 def exact_degree_sweep(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.regression import solvers
-from tallyworks.operators.regression.bases import ListedBasis, combine
+from tallyworks.operators.regression.bases import ListedBasis
 from tallyworks.operators.regression.blocks import Blocks, to_block, vector
 from tallyworks.operators.regression.moments import Moments, grouped_moments, pooled
 from tallyworks.operators.regression.terms import Terms, count_terms, expand
@@ -64,7 +64,7 @@ class LinearModel:
     def predict_block(self, features: np.ndarray) -> np.ndarray:
         slopes = np.asarray(self.slopes)
         used = Terms.all(len(features), self.degree).where(slopes != 0)
-        return self.intercept + combine(ListedBasis(used), features, slopes[used.places])
+        return self.intercept + ListedBasis(used).combine(features, slopes[used.places])
 
 
 def design_terms(df: DataFrame, features: Sequence[str], degree: int) -> Terms:
@@ -164,22 +164,31 @@ def fit_lasso(df: DataFrame, features: Sequence[str], label: str, alpha: float)
 def fit_polynomial(
     df: DataFrame, features: Sequence[str], label: str, degree: int = 2, tolerance: float = GRADIENT_TOLERANCE
 ) -> LinearModel | WidePolynomialModel:
-    """Least squares on all terms up to the degree, with the smallest slopes if the rows are too few to fix them."""
+    """Least squares on all terms up to the degree, with the smallest slopes wherever the rows don't fix them."""
     return next(fit_polynomials(df, features, label, [degree], tolerance))
 
 
 def fit_polynomials(
-    df: DataFrame, features: Sequence[str], label: str, degrees: Sequence[int], tolerance: float = GRADIENT_TOLERANCE
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    degrees: Sequence[int],
+    tolerance: float = GRADIENT_TOLERANCE,
+    square_damping: float = 0.0,
 ) -> Iterator[LinearModel | WidePolynomialModel]:
-    """:func:`fit_polynomial` for each degree in turn, sharing the moments and the checkpoint of the rows."""
+    """:func:`fit_polynomial` for each degree in turn, sharing the moments and the checkpoint of the rows.
+
+    With a ``square_damping``, a degree that :meth:`~WideDesign.is_nearly_square` gets a :meth:`~WideDesign.damped_fit`.
+    """
     direct = [degree for degree in degrees if degree <= 2 or count_terms(len(features), degree) <= _FEW_TERMS]
     design, wide = Design(df, features, label, max(direct, default=1)), None
     for degree in degrees:
         if degree in direct:
             yield design.ols(degree)
-        else:
-            wide = wide or design.widened(max(degrees))
-            yield wide.fit(degree, tolerance)
+            continue
+        wide = wide or design.widened(max(degrees))
+        is_damped = square_damping and wide.is_nearly_square(degree)
+        yield wide.damped_fit(degree, square_damping, tolerance) if is_damped else wide.fit(degree, tolerance)
 
 
 def predict(models: Mapping[str, Model], df: DataFrame) -> DataFrame:

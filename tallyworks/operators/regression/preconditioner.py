@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyworks.operators.regression.bases import Basis, combine, correlate
+from tallyworks.operators.regression.bases import Basis
 from tallyworks.operators.regression.blocks import Blocks
 
 _PANEL = 512
@@ -33,9 +33,9 @@ class RowPreconditioner:
 
     def __call__(self, gradient: np.ndarray) -> np.ndarray:
         """By the Woodbury identity. Multipliers that add up to zero have the effect of centring the rows."""
-        multipliers = self._solve(combine(self._basis, self._features, gradient))
+        multipliers = self._solve(self._basis.combine(self._features, gradient))
         multipliers -= multipliers.sum() / self._for_ones.sum() * self._for_ones
-        return (gradient - correlate(self._basis, self._features, multipliers)) / self._shift
+        return (gradient - self._basis.correlate(self._features, multipliers)) / self._shift
 
     def _factorise(self, degree: int) -> None:
         """The Cholesky factor of the rows' shifted inner products, by panels of rows; diagonal blocks inverted."""

@@ -1,8 +1,9 @@
 """Polynomial least squares with more terms than a matrix of moments can hold.
 
 Preconditioned conjugate gradients need only one product with that matrix per pass, which tasks compute from their
-rows. There is no limit on the passes: a fit is returned once its gradient, taken anew from all rows in double
-precision, has shrunk to ``tolerance`` times that of the empty model.
+rows. There is no limit on the passes: a fit is returned once its gradient, taken anew from all rows, has shrunk to
+``tolerance`` times that of the empty model. Where the rows don't fix the fit, it has the smallest slopes on the
+monomials, whichever basis it was found in.
 """
 
 from __future__ import annotations
@@ -10,21 +11,37 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tallyworks.operators.regression.bases import Basis, ProductBasis, centred_powers, combine, correlate
+from tallyworks.operators.regression.bases import (
+    Basis,
+    GroupedBasis,
+    Polynomial,
+    ProductBasis,
+    centred_powers,
+    orthonormal_polynomials,
+)
 from tallyworks.operators.regression.blocks import Blocks
 from tallyworks.operators.regression.moments import Moments, grouped_moments
 from tallyworks.operators.regression.preconditioner import RowPreconditioner
+from tallyworks.operators.regression.slopes import SlopeMap
+
+LinearMap = Callable[[np.ndarray], np.ndarray]
 
 GRADIENT_TOLERANCE = 1e-6
 # The preconditioner's triangular factor for this many rows takes 256 MB.
 PRECONDITIONER_ROWS = 8_192
 
-# Single-precision products can shrink the gradient about this far before it has to be taken anew.
-_GAIN_PER_RESTART = 1e-5
+# Rows are grouped by as many few-valued features as leave this many rows to a pattern, in a partition of this many.
+_ROWS_PER_PATTERN, _ROWS_PER_PARTITION = 200, 500_000
+# A random probe has about 1 in every direction. Less than this is left of it only if the rows fix all of them.
+_FAINT_PROBE = 1e-3
+# A direction is idle once it moves the gradient by less than this fraction of what a usual one does.
+_IDLE_ACCURACY = 1e-11
+_BEST_SLOPE_ACCURACY = 1e-8
 
 
 @dataclass(frozen=True)
@@ -38,9 +55,10 @@ class WidePolynomialModel:
     weights: np.ndarray
     passes: int
     gradient: float
+    damping: float
 
     def predict_block(self, features: np.ndarray) -> np.ndarray:
-        return self.intercept + combine(self.basis, features, self.weights)
+        return self.intercept + self.basis.combine(features, self.weights)
 
 
 class WideDesign:
@@ -60,75 +78,213 @@ class WideDesign:
     ):
         self._features, self._linear, self._max_degree = list(features), linear, max_degree
         self._preconditioner_rows = preconditioner_rows
-        self._blocks = Blocks.of(df, [*features, label]).spread().materialized()
-        self._powers: Moments | None = None
+        self._rows = Blocks.of(df, [*features, label])
+        self._checkpoint: Blocks | None = None
+
+    def is_nearly_square(self, degree: int) -> bool:
+        """Whether the rows are within a factor of two of the independent terms, and too many to factorise."""
+        rows, terms = self._linear.n, self._orthonormal(degree)[0].size
+        return rows > self._preconditioner_rows and terms / 2 < rows < 2 * terms
 
     def fit(self, degree: int, tolerance: float = GRADIENT_TOLERANCE) -> WidePolynomialModel:
-        """Least squares on all terms up to the degree.
+        """Least squares on all terms up to the degree. The number of rows chooses the way, and not the result.
 
-        With fewer rows than independent terms many polynomials fit, and that of the smallest slopes is chosen. With
-        more, the basis may be any, and an orthonormal one is the best preconditioner: the more rows, the fewer passes.
+        Few rows are their own best preconditioner. With many it is an orthonormal basis: the more rows, the fewer
+        passes. A random probe shares those passes, and shows whether some direction is *idle*, which is to say
+        without effect on any row, as the product of two levels that never meet is. Only then is there more to do.
         """
-        centre, highest = self._linear.mean[:-1], self._max_degree
-        if self._powers is None:
-            size = len(centre) * highest
-            self._powers = grouped_moments(self._blocks, lambda b: centred_powers(b[:-1], centre, highest), size)[0]
-        orthonormal = ProductBasis.orthonormal(self._linear, self._powers, degree)
-        if self._linear.n < orthonormal.size:
-            return self.smallest_norm_fit(ProductBasis.monomials(len(centre), degree), degree, tolerance)
-        return self._solve(orthonormal, degree, lambda gradient: gradient, np.float32, tolerance)
+        basis, groups = self._orthonormal(degree)
+        if self._linear.n < max(basis.size, min(2 * basis.size, self._preconditioner_rows + 1)):
+            return self.smallest_norm_fit(ProductBasis.monomials(len(self._features), degree), degree, tolerance)
+        equations = _NormalEquations(self._stored_rows(basis.pattern), basis, self._linear)
+        weights = np.zeros(basis.size)
+        if first := _length(equations.target):
+            probe = np.append(0.0, np.random.default_rng(0).normal(size=basis.size - 1))
+            echo = equations.times(probe)
+            scale = first / _length(echo)
+            targets = np.array([equations.target, scale * echo])
+            weights, recovered = _conjugate_gradients(equations.times, targets, tolerance * first)
+            if equations.has_idle_part(probe - recovered / scale):
+                weights = _with_smallest_slopes(weights, equations, SlopeMap(basis, groups), tolerance)
+        solution = _minimise(equations.times, equations.gradient, equations.target, weights, tolerance)
+        return self._model(degree, equations, *solution)
 
     def smallest_norm_fit(self, monomials: Basis, degree: int, tolerance: float) -> WidePolynomialModel:
         """Least squares on monomials, of which only those that are zero in every row may be left out."""
-        precondition = RowPreconditioner(self._blocks, monomials, degree, self._preconditioner_rows)
-        return self._solve(monomials, degree, precondition, np.float64, tolerance)
+        precondition = RowPreconditioner(self._stored_rows(), monomials, degree, self._preconditioner_rows)
+        equations, start = _NormalEquations(self._stored_rows(), monomials, self._linear), np.zeros(monomials.size)
+        solution = _minimise(equations.times, equations.gradient, equations.target, start, tolerance, precondition)
+        return self._model(degree, equations, *solution)
+
+    def damped_fit(self, degree: int, damping: float, tolerance: float = GRADIENT_TOLERANCE) -> WidePolynomialModel:
+        """Minimise the mean squared error plus ``damping`` times the squared weights of the orthonormal terms.
+
+        Those add up to the variance that the predictions would have if the features were independent. A direction in
+        which the rows vary as much as that shrinks by the fraction ``damping``. One in which they hardly vary, and which
+        plain least squares would blow up, fades out.
+        """
+        basis, penalty = self._orthonormal(degree)[0], damping * self._linear.n
+        equations = _NormalEquations(self._stored_rows(basis.pattern), basis, self._linear)
+        solution = _minimise(
+            lambda direction: equations.times(direction) + penalty * direction,
+            lambda weights: equations.gradient(weights) - penalty * weights,
+            equations.target,
+            np.zeros(basis.size),
+            tolerance,
+        )
+        return self._model(degree, equations, *solution, damping)
+
+    @cached_property
+    def _powers(self) -> Moments:
+        centre, highest = self._linear.mean[:-1], self._max_degree
+        return grouped_moments(self._rows, lambda b: centred_powers(b[:-1], centre, highest), len(centre) * highest)[0]
+
+    @cached_property
+    def _polynomials(self) -> tuple[list[list[Polynomial]], list[list[Polynomial]]]:
+        """Those of the features by whose patterns the rows are grouped, and those of the others."""
+        groups = orthonormal_polynomials(self._linear, self._powers, self._max_degree)
+        shared, rest, rows = [], [], min(self._linear.n, _ROWS_PER_PARTITION)
+        for group in sorted(groups, key=lambda group: math.log(_count_values(group)) / len(group)):
+            is_shared = rows / _count_values(group) >= _ROWS_PER_PATTERN
+            rows /= _count_values(group) if is_shared else 1
+            (shared if is_shared else rest).append(group)
+        return shared, rest
 
-    def _solve(
-        self, basis: Basis, degree: int, precondition: Callable[[np.ndarray], np.ndarray], dtype: type, tolerance: float
+    def _orthonormal(self, degree: int) -> tuple[GroupedBasis, list[list[Polynomial]]]:
+        shared, rest = ([[p for p in group if p.degree <= degree] for group in part] for part in self._polynomials)
+        pattern = [polynomial.feature for group in shared for polynomial in group if polynomial.degree == 1]
+        parts = (ProductBasis.orthonormal(part, self._linear, self._powers, degree) for part in (shared, rest))
+        return GroupedBasis(pattern, *parts), shared + rest
+
+    def _stored_rows(self, pattern: Sequence[int] = ()) -> Blocks:
+        self._checkpoint = self._checkpoint or self._rows.clustered(pattern).materialized()
+        return self._checkpoint
+
+    def _model(
+        self, degree: int, equations: _NormalEquations, weights: np.ndarray, left: float, damping: float = 0.0
     ) -> WidePolynomialModel:
-        """Search directions are multiplied in ``dtype``. The intercept drops out by centring the terms and label."""
-        mean_label, passes = self._linear.mean[-1], 0
+        fit = equations.basis, equations.intercept(weights), weights
+        return WidePolynomialModel(self._features, degree, *fit, equations.passes, left, damping)
 
-        def total(per_block: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-            nonlocal passes
-            passes += 1
-            return self._blocks.reduce(per_block, np.add, 2 * basis.size)
 
-        def gram_product(direction: np.ndarray) -> np.ndarray:
-            length = math.sqrt(_dot(direction, direction))
-            unit, offset = (direction / length).astype(dtype), dtype(_dot(means, direction) / length)
-            return length * total(lambda block: correlate(basis, block[:-1], np.full(block.shape[1], -offset), unit))
+class _NormalEquations:
+    """``X.T @ X @ weights = target`` for the centred terms and label, which leaves the intercept out."""
 
-        def exact_gradient(weights: np.ndarray) -> np.ndarray:
-            intercept = mean_label - _dot(means, weights)
-            return total(lambda block: correlate(basis, block[:-1], block[-1] - intercept, -weights))
+    def __init__(self, blocks: Blocks, basis: Basis, linear: Moments):
+        self.basis, self.passes = basis, 0
+        self._blocks, self._rows, self._mean_label = blocks, linear.n, linear.mean[-1]
+        mean_label = self._mean_label
 
         def sums_and_gradient(block: np.ndarray) -> np.ndarray:
             by = np.ones(block.shape[1]), block[-1] - mean_label
-            return np.array([correlate(basis, block[:-1], values) for values in by])
-
-        sums, gradient = total(sums_and_gradient)
-        means, weights, direction = sums / self._linear.n, np.zeros(basis.size), precondition(gradient)
-        *feature_varies, label_varies = self._linear.varies
-        first = steepness = _dot(gradient, direction) if label_varies and any(feature_varies) else 0.0
-        while steepness > tolerance**2 * first:
-            confirmed, goal = steepness, max(tolerance**2 * first, _GAIN_PER_RESTART**2 * steepness)
-            while steepness > goal:
-                response = gram_product(direction)
-                step = steepness / _dot(direction, response)
-                weights, gradient = weights + step * direction, gradient - step * response
-                downhill = precondition(gradient)
-                earlier, steepness = steepness, _dot(gradient, downhill)
-                direction = downhill + steepness / earlier * direction
-            gradient = exact_gradient(weights)
-            direction = precondition(gradient)
-            steepness = abs(_dot(gradient, direction))
-            if not steepness < confirmed:
-                raise ArithmeticError(f"Rounding keeps the fit of degree {degree} from the tolerance {tolerance}")
-        intercept, left = float(mean_label - _dot(means, weights)), math.sqrt(steepness / first) if first else 0.0
-        return WidePolynomialModel(self._features, degree, basis, intercept, weights, passes, left)
+            return np.array([basis.correlate(block[:-1], values) for values in by])
+
+        sums, gradient = self._total(sums_and_gradient)
+        self._means, self.target = sums / linear.n, gradient * (linear.varies[-1] and linear.varies[:-1].any())
+
+    def intercept(self, weights: np.ndarray) -> float:
+        return float(self._mean_label - _dot(self._means, weights))
+
+    def times(self, directions: np.ndarray) -> np.ndarray:
+        """The matrix times one direction, or times each of several, in one pass."""
+        basis, centred = self.basis, [(row, -_dot(self._means, row)) for row in np.atleast_2d(directions)]
+
+        def products(block: np.ndarray) -> np.ndarray:
+            return np.array([basis.correlate(block[:-1], np.full(block.shape[1], by), row) for row, by in centred])
+
+        return self._total(products).reshape(directions.shape)
+
+    def gradient(self, weights: np.ndarray) -> np.ndarray:
+        """What is left of the target, from the rows' own residuals."""
+        basis, intercept = self.basis, self.intercept(weights)
+        return self._total(lambda block: basis.correlate(block[:-1], block[-1] - intercept, -weights))
+
+    def idle_part(self, direction: np.ndarray, accuracy: float = _IDLE_ACCURACY) -> np.ndarray:
+        """The projection onto the directions that change no row's prediction."""
+        goal = accuracy * self._rows * _length(direction)
+        return direction - _conjugate_gradients(self.times, self.times(direction), goal)
+
+    def has_idle_part(self, probe: np.ndarray) -> bool:
+        for accuracy in (_FAINT_PROBE, _IDLE_ACCURACY):
+            probe = self.idle_part(probe, accuracy) if _length(probe) > _FAINT_PROBE else probe
+        return _length(probe) > _FAINT_PROBE
+
+    def _total(self, per_block: LinearMap) -> np.ndarray:
+        self.passes += 1
+        return self._blocks.reduce(per_block, np.add, 2 * self.basis.size)
+
+
+def _with_smallest_slopes(
+    weights: np.ndarray, equations: _NormalEquations, slopes: SlopeMap, tolerance: float
+) -> np.ndarray:
+    """Move along the idle directions, by projected conjugate gradients (Gould, Hribar and Nocedal 2001)."""
+    size = len(weights)
+
+    def norm_gradient(own: np.ndarray) -> np.ndarray:
+        """With the free numbers at their best for these weights."""
+        pull = slopes.norm_gradient(np.pad(own, (0, slopes.n_free)))
+        free = _conjugate_gradients(
+            lambda free: slopes.norm_gradient(np.pad(free, (size, 0)))[size:], -pull[size:], 1e-13 * _length(pull)
+        )
+        return slopes.norm_gradient(np.append(own, free))[:size]
+
+    uphill = norm_gradient(weights)
+    return weights - _conjugate_gradients(
+        lambda direction: equations.idle_part(norm_gradient(direction)),
+        equations.idle_part(uphill),
+        max(tolerance, _BEST_SLOPE_ACCURACY) * math.sqrt(_dot(weights, uphill)),
+        lambda gradient: equations.idle_part(slopes.weights_with_gradient(gradient)),
+    )
+
+
+def _minimise(
+    times: LinearMap,
+    gradient_at: LinearMap,
+    target: np.ndarray,
+    start: np.ndarray,
+    tolerance: float,
+    precondition: LinearMap = np.asarray,
+) -> tuple[np.ndarray, float]:
+    """The solution and its relative gradient. Conjugate gradients drift, so they go on until the rows confirm it."""
+
+    def steepness(gradient: np.ndarray) -> float:
+        return math.sqrt(abs(_dot(gradient, precondition(gradient))))
+
+    solution, gradient = start, gradient_at(start) if start.any() else target
+    first, earlier = steepness(target), math.inf
+    while (left := steepness(gradient)) > tolerance * first:
+        if not left < earlier:
+            raise ArithmeticError(f"Rounding keeps the fit from the tolerance {tolerance}")
+        solution = solution + _conjugate_gradients(times, gradient, tolerance * first, precondition)
+        gradient, earlier = gradient_at(solution), left
+    return solution, left / first if first else 0.0
+
+
+def _conjugate_gradients(
+    times: LinearMap, target: np.ndarray, goal: float, precondition: LinearMap = np.asarray
+) -> np.ndarray:
+    """Solve ``times(x) = target`` until what is left of it, in the preconditioner's norm, is at most ``goal``."""
+    solution, gradient, direction = np.zeros_like(target), target, precondition(target)
+    steepness = _dot(gradient, direction)
+    while steepness > goal**2:
+        response = times(direction)
+        step = steepness / _dot(direction, response)
+        solution, gradient = solution + step * direction, gradient - step * response
+        downhill = precondition(gradient)
+        earlier, steepness = steepness, _dot(gradient, downhill)
+        direction = downhill + steepness / earlier * direction
+    return solution
+
+
+def _count_values(group: list[Polynomial]) -> float:
+    """How many values a feature or group of indicators takes, if they are so few that its highest power vanishes."""
+    return 1 + sum(not polynomial.vanishes for polynomial in group) if group[-1].vanishes else math.inf
+
+
+def _length(vector: np.ndarray) -> float:
+    return math.sqrt(_dot(vector, vector))
 
 
 def _dot(a: np.ndarray, b: np.ndarray) -> float:
     """Not ``@``, which wakes BLAS threads that then spin through the next pass, on cores that tasks may need."""
-    return np.einsum("i,i", a, b)
+    return np.einsum("i,i", a.ravel(), b.ravel())

@@ -12,6 +12,7 @@ from tallyworks.operators.preparation import Preparation, prepare_features, usab
 from tallyworks.operators.regression import evaluation, tuning
 from tallyworks.operators.regression.diagnostics import vif
 from tallyworks.operators.regression.models import Design, LinearModel, predict
+from tallyworks.operators.regression.wide import GRADIENT_TOLERANCE
 from tallyworks.operators.sizing import local_frame
 from tallyworks.operators.splitting import IS_TRAIN, assign_folds
 from tallyworks.plans.students.inputs import ROLES, load_preparation, read_prepared, read_students, save_preparation
@@ -154,11 +155,16 @@ def polynomial_degree_sweep(
     spark: SparkSession,
     source: str,
     degrees: Sequence[int] = evaluation.DEGREES,
-    tolerance: float = evaluation.SWEEP_TOLERANCE,
+    tolerance: float = GRADIENT_TOLERANCE,
+    square_damping: float = evaluation.SQUARE_DAMPING,
 ) -> DataFrame:
-    """Polynomials of degree 2 to 5 in all features, compared by width, training time and validation error."""
+    """Polynomials of degree 2 to 5 in all features, compared by width, training time and validation error.
+
+    A wide degree with about as many independent terms as students is damped by ``square_damping``, as the column
+    ``damping`` shows. All others are plain least squares, with the smallest slopes.
+    """
     preparation, table = read_prepared(spark, source)
-    return evaluation.degree_sweep(table, preparation.features, "label", degrees, tolerance)
+    return evaluation.degree_sweep(table, preparation.features, "label", degrees, tolerance, square_damping)
 
 
 def numeric_degree_sweep(spark: SparkSession, source: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import itertools
+
 import numpy as np
 import pytest
 from pyspark import TaskContext
@@ -123,6 +125,41 @@ def test_iteration_with_more_terms_than_rows_finds_the_smallest_slopes(rows_of,
     assert predicted == pytest.approx(intercept + monomials(held_out, 5) @ slopes, rel=1e-3, abs=1e-3)
 
 
+@pytest.mark.parametrize("n_rows, degree", [(40, 4), (700, 3)])
+def test_levels_that_never_meet_in_training_get_the_smallest_slopes_with_any_number_of_rows(rows_of, n_rows, degree):
+    (x, y), (held_out, _) = sample(n_rows), sample(200, seed=1)
+    x[x[:, 2] == 2, 3] = 0
+    intercept, slopes, _ = least_squares(monomials(x, degree), y)
+
+    model = Design(rows_of(x, y), FEATURES, "y").widened(degree).fit(degree, tolerance=1e-8)
+
+    assert model.predict_block(held_out.T) == pytest.approx(intercept + monomials(held_out, degree) @ slopes, abs=1e-4)
+
+
+def test_damping_penalises_the_variance_over_all_combinations_of_the_features(rows_of):
+    (x, y), (held_out, _) = sample(40), sample(200, seed=1)
+    parts = [np.unique(part, axis=0, return_counts=True) for part in np.hsplit(x, [1, 2, 3])]
+    combinations = np.array([np.concatenate(row) for row in itertools.product(*(values for values, _ in parts))])
+    counts = np.prod(list(itertools.product(*(counts for _, counts in parts))), axis=1)
+    variance = np.cov(monomials(combinations, 3).T, fweights=counts, ddof=0)
+    means = monomials(x, 3).mean(axis=0)
+    terms = monomials(x, 3) - means
+    slopes = np.linalg.lstsq(terms.T @ terms + 0.05 * len(y) * variance, terms.T @ y, rcond=1e-12)[0]
+
+    model = Design(rows_of(x, y), FEATURES, "y").widened(3).damped_fit(3, damping=0.05)
+
+    expected = y.mean() + (monomials(held_out, 3) - means) @ slopes
+    assert model.predict_block(held_out.T) == pytest.approx(expected, abs=1e-3)
+
+
+def test_a_degree_counts_as_nearly_square_only_if_its_rows_are_too_many_to_factorise(rows_of):
+    rows = rows_of(*sample(100))
+    moments = Design(rows, FEATURES, "y").moments()
+    large, small = (WideDesign(rows, FEATURES, "y", moments, 9, most_rows) for most_rows in (99, 100))
+    assert [degree for degree in range(2, 10) if large.is_nearly_square(degree)] == [4, 5, 6]
+    assert not small.is_nearly_square(5)
+
+
 @pytest.mark.parametrize("moment_terms", [2_048, 100])
 def test_many_rare_levels_give_the_same_fit_by_moments_and_by_iteration(frame, monkeypatch, moment_terms):
     monkeypatch.setattr(models, "_MOMENT_TERMS", moment_terms)

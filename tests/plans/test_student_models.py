@@ -173,7 +173,7 @@ def test_numeric_degree_sweep(spark, source, study, caplog):
     assert all(f"Degree {degree} took" in caplog.text for degree in range(2, 6))
 
 
-def test_degree_sweep_on_all_features_is_close_to_the_exact_fits(spark, data_dir):
+def test_degree_sweep_on_all_features_gives_the_exact_fits(spark, data_dir):
     source = str(data_dir / "sf0.01")
     study = plain_study(source)
     swept = models.polynomial_degree_sweep(spark, source, degrees=(2, 3)).collect()
@@ -182,8 +182,8 @@ def test_degree_sweep_on_all_features_is_close_to_the_exact_fits(spark, data_dir
     for row in swept:
         x = monomials(study.x, row.degree)
         e = errors(least_squares(x[study.train], study.y[study.train]), x[study.valid], study.y[study.valid])
-        assert row.valid_rmse == pytest.approx(np.mean(e**2) ** 0.5, rel=0.005)
-        assert row.valid_r2 == pytest.approx(r2(e, study.y[study.valid]), abs=0.002)
+        assert row.valid_rmse == pytest.approx(np.mean(e**2) ** 0.5, rel=1e-5)
+        assert row.valid_r2 == pytest.approx(r2(e, study.y[study.valid]), abs=1e-5)
 
 
 def test_degree_sweep_on_few_students_gives_the_smallest_norm_fits(spark, data_dir):
@@ -220,7 +220,7 @@ def test_degree_sweep_on_awkward_students(spark, awkward_source, as_if_large):
     swept = models.polynomial_degree_sweep(spark, awkward_source).collect()
 
     assert [row.n_features for row in swept] == [math.comb(len(study.names) + d, d) - 1 for d in range(2, 6)]
-    assert all(row.gradient <= 1e-3 for row in swept)
+    assert all(row.gradient <= 1e-6 and row.damping == 0 for row in swept)
     assert swept[0].valid_rmse == pytest.approx(np.mean(study.residuals("polynomial", study.valid) ** 2) ** 0.5)
     assert [row for row in swept if row.is_best] == [max(swept, key=lambda row: row.valid_r2)]
 
