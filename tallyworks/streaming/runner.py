@@ -15,9 +15,14 @@ from tallyworks.workspace import output_location
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[DataFrame, Release], None]) -> Release:
+def run_stream(
+    stream: DataFrame, output: str | None, apply_batch: Callable[[DataFrame, Release], None], follow: str | None = None
+) -> Release:
     """Work off what has arrived, publishing one release per batch, and return the last.
 
+    With ``follow``, an interval such as ``1 minute``, it then looks for new arrivals that often, until it is
+    interrupted or its query, one of ``spark.streams.active``, is stopped.
+
     Spark repeats a batch if it stopped before noting it as done. The batch's number is published together
     with its tables, which is how a repeat is recognised. Of an aggregate, a batch holds the changed rows.
     """
@@ -36,7 +41,8 @@ def run_stream(stream: DataFrame, output: str | None, apply_batch: Callable[[Dat
             apply_batch(batch, release)
             release.state["batch"] = number
 
-    writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(availableNow=True)
+    trigger = {"processingTime": follow} if follow else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(publish_batch).outputMode("update").trigger(**trigger)
     with session_settings(spark, _state_settings(spark)):
         query = writer.start(checkpointLocation=checkpoint)
     try:
