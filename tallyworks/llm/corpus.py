@@ -21,6 +21,14 @@ def read_corpus_table(spark: SparkSession, source: str, name: str = "documents")
     return spark.read.parquet(f"{source}/{name}.parquet")
 
 
+def read_corpus_stream(spark: SparkSession, source: str, batches: int) -> DataFrame:
+    """``documents`` as a stream, in which the files that are there now make up about this many batches."""
+    table = read_corpus_table(spark, source)
+    options = {"maxFilesPerTrigger": max(-(-len(table.inputFiles()) // batches), 1), "maxFileAge": "36500d"}
+    # Spark streams a single file only if a pattern names it; the braces make a pattern of the exact name.
+    return spark.readStream.schema(table.schema).options(**options).parquet(f"{source}/{{documents.parquet}}")
+
+
 def document_key() -> list[Column]:
     """Identifies a document even where ids are null, or shared by different texts."""
     return [F.coalesce("doc_id", F.lit(0)).cast("long").alias(KEY[0]), F.xxhash64("doc_id", "text").alias(KEY[1])]

@@ -1,4 +1,4 @@
-"""Each operator applied to the ``documents`` table of a source folder, with one result row per document."""
+"""Each operator applied to the whole ``documents`` or ``pages`` table of a source folder."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.corpus import KEY, in_fold, read_corpus_table
+from tallyworks.llm.archive_reader import page_manifest, read_index, read_records
+from tallyworks.llm.archive_writer import write_archives
+from tallyworks.llm.corpus import KEY, in_fold, read_corpus_stream, read_corpus_table
 from tallyworks.llm.decontamination import find_leaks
 from tallyworks.llm.exact_duplicates import DigestIndex
+from tallyworks.llm.filter_audit import audit_filters
 from tallyworks.llm.language_model import EncodedCorpus, fit_language_model, score_texts
 from tallyworks.llm.line_templates import drop_template_lines
 from tallyworks.llm.mixing import mix_sources
@@ -116,5 +119,19 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
+    """Count, per source, what each of five filters removes in each of their 120 orders.
+
+    The files are streamed in about ``batches`` batches. A later run with the same ``output`` reads only new files.
+    """
+    return audit_filters(read_corpus_stream(spark, source, batches), read_corpus_table(spark, source, "labels"), output)
+
+
+def web_archive_export(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Pack all pages into WACZ archives, with revisits for repeated payloads, and list the records as read back."""
+    archives = write_archives(read_corpus_table(spark, source, "pages"), output_location(spark, output))
+    return page_manifest(read_records(read_index(archives)))
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

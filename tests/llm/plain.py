@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 
 _FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -112,6 +113,52 @@ def leaked_items(text, items):
             yield item["item_id"]
 
 
+def filter_report(docs, labels):
+    """For ``(doc_id, text, source)`` and ``(doc_id, quality, toxic)``, by applying the filters in every order."""
+    good, toxic = ({label[0] for label in labels if label[i] == 1} - {None} for i in (1, 2))
+    ids, parts, rows = {}, {}, []
+    for doc_id, text, _ in docs:
+        ids.setdefault(text or "", set()).add(doc_id)
+    for doc_id, text, source in docs:
+        text = text or ""
+        tokens = re.findall(r"[^\x20\x09-\x0D]+", text)
+        verdicts = [
+            len(tokens) < 50,
+            100 * len(set(tokens)) < 65 * len(tokens),
+            100 * len(re.findall("[A-Z]", text)) > 5 * len(text),
+            bool(set("#$%&*|") & set(text)),
+            doc_id is not None and any(other < doc_id for other in ids[text] - {None}),
+        ]
+        parts.setdefault(source or "", []).append((doc_id, set(itertools.compress("ABCDE", verdicts))))
+    for part, members in parts.items():
+        steps, shapley = [], Counter()
+        for order in itertools.permutations("ABCDE"):
+            left, gone = members, []
+            for step, letter in enumerate(order, 1):
+                removed = [member for member in left if letter in member[1]]
+                left = [member for member in left if letter not in member[1]]
+                overlaps = sum(letter in fails for _, fails in gone), sum(fails == {letter} for _, fails in members)
+                lost = (sum(doc_id in marked for doc_id, _ in removed) for marked in (good, toxic))
+                steps.append((letter, (part, "".join(order), step, len(left), len(removed), *overlaps, *lost)))
+                gone += removed
+                shapley[letter] += len(removed)
+        rows += [(*row, shapley[letter]) for letter, row in steps]
+    return rows
+
+
+def periodic_runs(tokens, min_words=6, min_repeats=4):
+    """The runs as ``(start, length, period)`` and the collapsed text, by trying every period."""
+    symbols, periods = np.unique(np.array(tokens, object), return_inverse=True)[1], {}
+    for period in range(1, len(tokens) // min_repeats + 1):
+        edges = np.flatnonzero(np.diff(symbols[period:] == symbols[:-period], prepend=False, append=False))
+        for start, end in edges.reshape(-1, 2).tolist():
+            if end + period - start >= max(min_words, min_repeats * period):
+                periods.setdefault((start, end + period - start), period)
+    runs = sorted(((*stretch, period) for stretch, period in periods.items()), key=lambda run: (run[0], run[2]))
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return runs, " ".join(token for i, token in enumerate(tokens) if i not in dropped)
+
+
 def f1(truth, predicted):
     return 2 * len(truth & predicted) / (len(truth) + len(predicted))
 
