@@ -5,10 +5,13 @@ A source is a folder that holds each table as ``<name>.parquet``, either one fil
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tallyworks.sources.footers import input_files, require_schema, schema_faults
+
 SCHEMAS = {
     "students": """
         student_id bigint, hours_studied bigint, attendance bigint, previous_scores bigint,
@@ -43,43 +46,38 @@ SCHEMAS = {
 }
 
 
-class SchemaError(ValueError):
-    """A stored table lacks a declared column, or holds it with another type."""
-
-
 def read_table(spark: SparkSession, source: str, name: str, allow_missing: bool = False) -> DataFrame:
-    """Read a table's declared columns, failing at once where one is mistyped or would silently read as null.
+    """Read a table's declared columns, failing at once if any file lacks one or holds it with another type.
 
-    With ``allow_missing``, a column that the files lack is left out, for jobs that can do without it.
+    With ``allow_missing``, a column that all the files lack is left out, for jobs that can do without it.
     """
-    return spark.read.schema(_checked_schema(spark, source, name, allow_missing)).parquet(f"{source}/{name}.parquet")
+    declared = StructType.fromDDL(SCHEMAS[name])
+    table = spark.read.schema(declared).parquet(f"{source}/{name}.parquet")
+    files = input_files(table)
+    if allow_missing:
+        lacking = schema_faults(spark, files, declared).filter("fault = 'missing'").groupBy("column_name").count()
+        table = table.drop(*(column for column, n_files in lacking.collect() if n_files == len(files)))
+    require_schema(spark, files, StructType([field for field in declared if field.name in table.columns]), name)
+    return table
 
 
 def read_stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table's files as a stream with its declared schema, the oldest files first."""
+    """Read a table's files as a stream, the oldest first. Those that are there now are checked like a table's."""
     # By default Spark silently skips a file that arrives with a date over a week before the newest file's.
-    reader = spark.readStream.schema(_checked_schema(spark, source, name)).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(read_table(spark, source, name).schema).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Spark streams a single file only if a pattern names it; the braces make a pattern of the exact name.
     return reader.parquet(f"{source}/{{{name}.parquet}}")
 
 
-def _checked_schema(spark: SparkSession, source: str, name: str, allow_missing: bool = False) -> StructType:
-    declared = StructType.fromDDL(SCHEMAS[name])
-    try:
-        stored = dict(spark.read.parquet(f"{source}/{name}.parquet").dtypes)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        # The folder has no files yet.
-        return declared
-    wanted = [field for field in declared if field.name in stored or not allow_missing]
-    faults = [
-        f"{field.name} should be {field.dataType.simpleString()} but is {stored.get(field.name, 'missing')}"
-        for field in wanted
-        if stored.get(field.name) != field.dataType.simpleString()
-    ]
-    if faults:
-        raise SchemaError(f"Table {name} does not match its schema: {'; '.join(faults)}")
-    return StructType(wanted)
+def with_file_uris(stream: DataFrame) -> DataFrame:
+    """For a stream that runs on, and whose batches therefore go through :func:`checked_batch`."""
+    return stream.selectExpr("*", "_metadata.file_path AS _file_uri")
+
+
+def checked_batch(batch: DataFrame, name: str) -> DataFrame:
+    """Check the files that a batch of the named table came from."""
+    files, rows = [unquote(uri) for (uri,) in batch.select("_file_uri").distinct().collect()], batch.drop("_file_uri")
+    require_schema(batch.sparkSession, files, StructType.fromDDL(SCHEMAS[name]), name)
+    return rows

@@ -1,9 +1,12 @@
-"""Small text files on whichever file system Spark itself reads and writes."""
+"""Small text files, and the ends of large files, on whichever file system Spark itself reads and writes."""
 
 from __future__ import annotations
 
+import re
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -42,3 +45,43 @@ class Folder:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another run")
+
+
+class FileTails:
+    """Reads the last bytes of files through the session's JVM."""
+
+    def __init__(self, spark: SparkSession):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def read(self, file: str, n_bytes: int) -> bytes:
+        path = self._path(file)
+        files = path.getFileSystem(self._settings)
+        stream = files.open(path)
+        try:
+            stream.seek(max(files.getFileStatus(path).getLen() - n_bytes, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+
+def arrow_file_system(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a location as Spark spells it. This is how a Python task reaches a file."""
+    if location.startswith("file:") or not re.match(r"\w+:/", location):
+        return fs.LocalFileSystem(), re.sub("^file:/*", "/", location)
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+
+
+def read_tail_with_arrow(file: str, n_bytes: int) -> bytes:
+    files, path = arrow_file_system(file)
+    with files.open_input_file(path) as opened:
+        opened.seek(max(opened.size() - n_bytes, 0))
+        return opened.read()
+
+
+def arrow_can_open(file: str) -> bool:
+    try:
+        read_tail_with_arrow(file, 1)
+    except (OSError, pa.ArrowException):
+        return False
+    return True

@@ -12,7 +12,8 @@ from tallyworks.operators.preparation import Preparation
 from tallyworks.plans.cafe import customers, customers_sql, loading, loading_sql, sales, sales_sql
 from tallyworks.plans.gold import catalogue
 from tallyworks.plans.students import features, intake
-from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_table
+from tallyworks.sources.catalog import SCHEMAS, read_table
+from tallyworks.sources.footers import SchemaError
 from tallyworks.sources.store import latest_release
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
