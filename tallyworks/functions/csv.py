@@ -29,6 +29,8 @@ BOOLEAN = r"\A(?i:true|false)\z"
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 # The same, but stray line-break characters may also stand outside quotes.
 _LENIENT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The same, and a field that doesn't begin with a quote may hold some, as in: 5" disk
+_LOOSE_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 
 
 def field_of(value: str) -> str:
@@ -42,9 +44,10 @@ def is_record(line: Column, fields: Sequence[str]) -> Column:
     return line.rlike(rf"\A{','.join(fields)}\z")
 
 
-def is_well_quoted(line: Column) -> Column:
+def is_well_quoted(line: Column, loosely: bool = False) -> Column:
     """Whether the line is any number of fields, without a misplaced or unclosed quote."""
-    return ~line.contains('"') | line.rlike(rf"\A{_LENIENT_FIELD}(?:,{_LENIENT_FIELD})*+\z")
+    field = _LOOSE_FIELD if loosely else _LENIENT_FIELD
+    return ~line.contains('"') | line.rlike(rf"\A{field}(?:,{field})*+\z")
 
 
 def record_fields(line: Column) -> Column:
@@ -54,5 +57,5 @@ def record_fields(line: Column) -> Column:
         inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_LENIENT_FIELD}),"))
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_LOOSE_FIELD}),"))
     return F.when(line.contains('"'), F.transform(quoted_fields, unquote)).otherwise(F.split(line, ","))

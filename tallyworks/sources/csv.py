@@ -1,21 +1,33 @@
-"""CSV files with a header row, as spreadsheets and other systems export them."""
+"""CSV files with a header row, as spreadsheets and other systems export them.
+
+Every file is read by its own header, and all fields of a record are counted, so that exports whose columns have
+drifted never swap or lose a value.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Mapping, Sequence
+import logging
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.functions.csv import BOOLEAN, NA_VALUES, NUMBER, WHOLE_NUMBER
+from tallyworks.operators.columns import with_costly_column
 from tallyworks.operators.ordering import row_numbers
-from tallyworks.sources.catalog import SchemaError
+from tallyworks.session import concurrently
+from tallyworks.sources.csv_scan import CsvScan
+from tallyworks.sources.footers import NAMED_FAULTS, SchemaError
+from tallyworks.sources.store import Release, publish
+from tallyworks.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 _INFINITY = r"\A *[-+]?(?i:inf|infinity) *\z"
-# Catches the first field that a row has beyond the headings.
-_SURPLUS = "_surplus_field"
+# A blank heading is named after its place, and the second ``a`` becomes ``a.1``.
+_UNIQUE_HEADINGS = """transform(headings, (heading, i) -> IF(heading = '', 'Unnamed: ' || i, concat_ws('.', heading,
+    nullif(size(filter(slice(headings, 1, i), earlier -> lower(earlier) = lower(heading))), 0))))"""
 
 
 def read_csv(
@@ -27,53 +39,77 @@ def read_csv(
 ) -> DataFrame:
     """Read CSV files in which a missing value has several spellings; Spark's own reader takes only one.
 
-    Short rows are padded with nulls, while a row with more values than headings is an error. Without a schema,
-    one more pass makes each column ``boolean``, ``bigint`` or ``double`` if all its values allow it. Whole numbers
-    too long for a ``bigint`` stay text, so that no id loses digits. ``multi_line`` allows line breaks in quoted
-    fields, at the price that each file is read by a single task.
+    Short rows are padded with nulls. A badly quoted row, one with more fields than headings, and a file that lacks a
+    column of the ``schema`` are errors that name the file. Without a schema, the files' columns are united by name, and
+    one more pass makes each ``boolean``, ``bigint`` or ``double`` if all its values allow it. Whole numbers too long
+    for a ``bigint`` stay text, so that no id loses digits. ``multi_line`` allows line breaks in quoted fields.
     """
-    text = _read_as_text(spark, path, multi_line)
-    fits = F.assert_true(F.isnull(_SURPLUS), F.concat(F.lit("A row has a value beyond its last heading: "), _SURPLUS))
-    text = text.filter(fits.isNull()).drop(_SURPLUS)
-    text = text.select(*(_or_missing(_column(name), na_values).alias(name) for name in text.columns))
-    if schema is None:
-        types = _narrowest_types(text)
-    else:
-        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        types = {field.name: field.dataType for field in fields}
-    return text.select(*(_column(name).cast(data_type) for name, data_type in types.items()))
+    scan = CsvScan.of(spark, path, multi_line)
+    headers = scan.headers.withColumn("headings", F.expr(_UNIQUE_HEADINGS))
+    names = _all_headings(headers) if schema is None else _fields(schema).names
+    headers = _bound(headers, names, F.lower)
+    if schema is not None:
+        _require_all_columns(headers)
+    fits = """assert_true(size(fields) <= size(headings), file_name || ': ' || IF(
+        fields IS NULL OR headings IS NULL, 'A row or its header has a misplaced quote: ' || raw_record,
+        'A row has a value beyond its last heading: ' || array_join(slice(fields, size(headings) + 1, 9), ',')))"""
+    rows = scan.rows(headers).filter(F.expr(fits).isNull())
+    text = rows.select(*(_or_missing(_cell(i), na_values).alias(name) for i, name in enumerate(names)))
+    types = _narrowest_types(text) if schema is None else [field.dataType for field in _fields(schema)]
+    return text.select(*(_column(name).cast(data_type) for name, data_type in zip(names, types)))
 
 
 def load_tables(
     spark: SparkSession, folder: str, schemas: Mapping[str, str], multi_line: bool = False
 ) -> dict[str, DataFrame]:
-    """Read ``<name>.csv`` for each named schema, and conform it: rename, trim and cast.
+    """Read ``<name>.csv``, a file or folder, for each named schema, and conform it: rename, trim and cast.
 
-    Headings match whatever their case and separators, so ``Store Name`` and ``StoreName`` give ``store_name``.
-    A row with a value that is not of its type, or with too many values, goes to ``<name>_rejected``, as text and
-    with the ``reject_reason``.
+    Headings match whatever their case and separators, so ``Store Name`` and ``StoreName`` give ``store_name``. A file
+    that lacks one is an error. A row with a value that is not of its type, a misplaced quote or too many values goes
+    to ``<name>_rejected``, as text and with its ``reject_reason``, ``file_name`` and ``raw_record``.
     """
     tables = {}
     for name, schema in schemas.items():
-        text = _read_as_text(spark, f"{folder}/{name}.csv", multi_line)
-        headings = {_plain(heading): _column(heading) for heading in text.columns}
-        fields = StructType.fromDDL(schema)
-        absent = [column for column in fields.names if _plain(column) not in headings]
-        if absent:
-            raise SchemaError(f"{name}.csv has no heading for {', '.join(absent)}")
-        cells = [_or_missing(F.trim(headings[_plain(column)]), NA_VALUES) for column in fields.names]
-        values = [cell.try_cast(field.dataType) for cell, field in zip(cells, fields)]
-        faults = (
-            F.when(cell.isNotNull() & value.isNull(), f"{field.name} is not a valid {field.dataType.simpleString()}")
-            for cell, value, field in zip(cells, values, fields)
-        )
-        reason = F.coalesce(F.when(F.isnotnull(_SURPLUS), "too many values"), *faults)
-        tables[name] = text.filter(reason.isNull()).select(*values).toDF(*fields.names)
-        rejected = text.filter(reason.isNotNull()).select(*cells, reason)
-        tables[f"{name}_rejected"] = rejected.toDF(*fields.names, "reject_reason")
+        scan, fields = CsvScan.of(spark, f"{folder}/{name}.csv", multi_line), _fields(schema)
+        headers = _bound(scan.headers, fields.names, _plain)
+        _require_all_columns(headers)
+        rows = _judged(scan.rows(headers), fields, lambda cell: _or_missing(F.trim(cell), NA_VALUES), pad=True)
+        tables[name] = rows.filter("fault IS NULL").select("values.*")
+        details = "fault.reason AS reject_reason", "file_name", "raw_record"
+        tables[f"{name}_rejected"] = rows.filter("fault IS NOT NULL").selectExpr("cells.*", *details)
     return tables
 
 
+def load_folder(
+    spark: SparkSession, folder: str, schema: StructType | str, location: str | None, key: Sequence[str] = ()
+) -> Release:
+    """Load all RFC 4180 files of a folder with their values exactly as they are, and publish three tables.
+
+    * ``records``: the accepted ones. Only empty fields are null, and undeclared columns are ignored.
+    * ``quarantine``: the others, with their ``key`` columns where those can be read, ``file_name``, ``raw_record``,
+      ``reason``, and the ``status`` ``missing_column``, ``bad_quotes``, ``bad_shape`` or ``bad_value``.
+    * ``refused_files``: each file that has no heading, or more than one, for its ``missing_columns``.
+
+    A run replaces all three at once, so no record is loaded twice, and a stopped run changes nothing.
+    """
+    scan, fields = CsvScan.of(spark, folder, multi_line=True), _fields(schema)
+    headers = _bound(scan.headers, fields.names, _plain)
+    rows = _judged(scan.rows(headers), fields, lambda cell: _or_missing(cell, [""]), pad=False)
+    rejection = "IF(fault IS NULL, NULL, struct(fault.status, fault.reason, file_name, raw_record)) AS rejection"
+    rows = materialize(rows.selectExpr("values", rejection))
+    rejected = rows.filter("rejection IS NOT NULL").select(*(F.col("values")[c].alias(c) for c in key), "rejection.*")
+    with publish(spark, location) as release:
+        *_, refused = concurrently(
+            spark,
+            lambda: release.write("records", rows.filter("rejection IS NULL").select("values.*")),
+            lambda: release.write("quarantine", rejected),
+            lambda: release.write("refused_files", _refused(headers)),
+        )
+    for complaint in _complaints(refused):
+        log.warning("Refused: %s", complaint)
+    return release
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Uploaded files line by line, in the shape of ``student_csv_lines``, so that even damaged lines are kept.
 
@@ -91,10 +127,73 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_as_text(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
-    options = {"header": True, "escape": '"', "multiLine": multi_line}
-    headings = spark.read.csv(path, **options).schema
-    return spark.read.csv(path, headings.add(_SURPLUS, "string"), **options)
+def _fields(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _all_headings(headers: DataFrame) -> list[str]:
+    """In the order and spelling in which they first appear."""
+    listed = headers.select("file_name", F.posexplode("headings").alias("position", "heading"))
+    firsts = listed.groupBy(F.lower("heading")).agg(F.min(F.struct(*listed.columns)))
+    return [first.heading for first in sorted(first for _, first in firsts.collect())]
+
+
+def _bound(headers: DataFrame, names: Sequence[str], spelling: Callable[[Column], Column]) -> DataFrame:
+    """Add the ``positions`` of the names among each file's headings, and as ``missing_columns`` those without one."""
+    headings, wanted = F.col("spelled"), F.lit(list(names)).cast("array<string>")
+
+    def position(name: Column) -> Column:
+        is_unique = F.size(F.array_remove(headings, spelling(name))) == F.size(headings) - 1
+        return F.when(is_unique, F.array_position(headings, spelling(name)).cast("int") - 1)
+
+    return (
+        headers.withColumn("spelled", F.transform("headings", lambda heading: spelling(heading)))
+        .withColumn("positions", F.transform(wanted, position))
+        .withColumn("missing_columns", F.filter(wanted, lambda _, i: F.get("positions", i).isNull()))
+        .drop("spelled")
+    )
+
+
+def _refused(headers: DataFrame) -> DataFrame:
+    return headers.filter("size(missing_columns) > 0").select("file_name", "missing_columns")
+
+
+def _complaints(refused: DataFrame) -> list[str]:
+    examples = refused.take(NAMED_FAULTS)
+    return [f"{file} has no heading for {', '.join(columns)}, or more than one" for file, columns in examples]
+
+
+def _require_all_columns(headers: DataFrame) -> None:
+    if complaints := _complaints(_refused(headers)):
+        raise SchemaError("; ".join(complaints))
+
+
+def _judged(rows: DataFrame, fields: StructType, clean: Callable[[Column], Column], pad: bool) -> DataFrame:
+    """Add the declared columns as text ``cells`` and typed ``values``, and the record's first ``fault``, if any."""
+
+    def fault(condition: Column, status: str, reason: Column | str) -> Column:
+        return F.when(condition, F.struct(F.lit(status).alias("status"), F.lit(reason).alias("reason")))
+
+    cells, values, spare = F.col("cells"), F.col("values"), F.size("fields") - F.size("headings")
+    lacking = F.expr("'no heading for ' || coalesce(array_join(missing_columns, ', '), 'any column')")
+    faults = [
+        fault(F.expr("size(missing_columns) IS DISTINCT FROM 0"), "missing_column", lacking),
+        fault(F.isnull("fields"), "bad_quotes", "a quote is misplaced"),
+        fault(spare > 0, "bad_shape", "too many values"),
+        fault((spare < 0) & (not pad), "bad_shape", "too few values"),
+    ]
+    for field in fields:
+        is_lost = cells[field.name].isNotNull() & values[field.name].isNull()
+        faults.append(fault(is_lost, "bad_value", f"{field.name} is not a valid {field.dataType.simpleString()}"))
+    texts = F.struct(*(clean(_cell(i)).alias(name) for i, name in enumerate(fields.names)))
+    typed = F.struct(*(cells[field.name].try_cast(field.dataType).alias(field.name) for field in fields))
+    for name, column in {"cells": texts, "values": typed, "fault": F.coalesce(*faults)}.items():
+        rows = with_costly_column(rows, name, column)
+    return rows
+
+
+def _cell(number: int) -> Column:
+    return F.expr(f"get(fields, positions[{number}])")
 
 
 def _column(heading: str) -> Column:
@@ -105,11 +204,11 @@ def _or_missing(cell: Column, na_values: Sequence[str]) -> Column:
     return F.when(~cell.isin(list(na_values)), cell)
 
 
-def _plain(name: str) -> str:
-    return re.sub(r"[\W_]", "", name).lower()
+def _plain(name: Column) -> Column:
+    return F.lower(F.regexp_replace(name, r"[^\p{L}\p{N}]", ""))
 
 
-def _narrowest_types(text: DataFrame) -> dict[str, str]:
+def _narrowest_types(text: DataFrame) -> list[str]:
     """Values are judged by their spelling. A failed ``try_cast`` costs an exception, a hundred times as much."""
     cells = text.select(F.posexplode(F.array("*")).alias("position", "value")).dropna()
     kind = f"""
@@ -119,7 +218,7 @@ def _narrowest_types(text: DataFrame) -> dict[str, str]:
              WHEN value RLIKE r'{BOOLEAN}' THEN 'boolean'
              ELSE 'string' END"""
     kinds = dict(cells.groupBy("position").agg(F.collect_set(F.expr(kind))).collect())
-    return {name: _common_type(set(kinds.get(i, ["double"]))) for i, name in enumerate(text.columns)}
+    return [_common_type(set(kinds.get(i, ["double"]))) for i in range(len(text.columns))]
 
 
 def _common_type(kinds: set[str]) -> str:

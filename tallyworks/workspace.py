@@ -41,3 +41,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and keep it in the shared folder, for results that are read more than once."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """The same rows in the same partitions for every reader, without storing them.
+
+    Spark otherwise divides the files anew for each action, by the number of cores that the cluster has just then.
+    """
+    spark = df.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(df._jdf.javaRDD(), df._jdf.schema()), spark)

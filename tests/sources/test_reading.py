@@ -7,8 +7,9 @@ from pyspark.errors import SparkRuntimeException
 
 from tallyworks import workspace
 from tallyworks.session import session_settings
-from tallyworks.sources.catalog import SCHEMAS, SchemaError, read_table
+from tallyworks.sources.catalog import SCHEMAS, read_table
 from tallyworks.sources.csv import load_tables, read_csv, read_lines
+from tallyworks.sources.footers import SchemaError
 from tests.support.compare import assert_rows
 
 CSV = 'whole,real,the text,empty\n1,6.5,"a, ""b""",NA\nN/A,2,85%,\n-3,null,None,""\n'
@@ -42,8 +43,8 @@ def test_rows_that_do_not_fit_their_schema_are_set_aside_with_a_reason(spark, tm
     (tmp_path / "marks.csv").write_text("id,attendance\n1, NA\n2,85%\n3, 85 \n4\n5,1,2\n")
     tables = load_tables(spark, str(tmp_path), {"marks": "id bigint, attendance int"})
     assert_rows(tables["marks"], [(1, None), (3, 85), (4, None)])
-    rejected = [("2", "85%", "attendance is not a valid int"), ("5", "1", "too many values")]
-    assert_rows(tables["marks_rejected"], rejected)
+    rejected = [("2", "85%", "attendance is not a valid int", "2,85%"), ("5", "1", "too many values", "5,1,2")]
+    assert_rows(tables["marks_rejected"].drop("file_name"), rejected)
 
 
 def test_a_csv_schema_picks_columns_by_name(spark, tmp_path):
@@ -74,7 +75,7 @@ def test_lines_keep_their_numbers_when_several_tasks_read_a_file(spark, tmp_path
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     spark.sql("SELECT '1' AS store_id, 'Lake' AS store_name").write.parquet(str(tmp_path / "cafe_stores.parquet"))
-    faults = "store_id should be bigint but is string; city should be string but is missing"
+    faults = "store_id should be bigint but is string in .*parquet; city should be string but is missing"
     with pytest.raises(SchemaError, match=faults):
         read_table(spark, str(tmp_path), "cafe_stores")
 
