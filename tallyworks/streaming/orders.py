@@ -7,13 +7,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import money
 from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.measures import ORDERS, QUANTITY, SALES, evaluate
 from tallyworks.operators.rfm import merged_history, purchase_history
 from tallyworks.operators.sales import conform_labels, order_totals
-from tallyworks.sources.catalog import read_stream, read_table
+from tallyworks.operators.sizing import local_frame
+from tallyworks.sources.catalog import checked_batch, read_stream, read_table, with_file_uris
 from tallyworks.sources.store import Release
-from tallyworks.streaming.runner import run_stream
+from tallyworks.streaming.runner import advance_clock, run_stream
+from tallyworks.streaming.windows import ClosingWindows
+
+_BOOKED_SALES = """
+    order_date date, store_id bigint, booked_on date, status string, n_orders bigint, quantity bigint,
+    sales decimal(38,2)"""
 
 
 def stream_hourly_sales(
@@ -50,6 +57,39 @@ def stream_store_sales(
     return _count_each_order_once(spark, source, output, files_per_batch, add_to_days).read("store_sales")
 
 
+def stream_sales_day_close(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    delay: str = "2 hours",
+    follow: str | None = None,
+    arrivals: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Close each store's daily sales for good ``delay`` after midnight, and book later orders as amendments.
+
+    The job ends after the backlog, or with ``follow``, such as ``1 minute``, looks for new files that often until it
+    is stopped. ``arrivals`` is the source in which the orders land, if not that of their lines. Only open days are
+    running state. A row's ``status`` is ``open``, ``closed`` or ``amendment``, and no order is ever dropped.
+    """
+    days = ClosingWindows("1 day", delay, by=["store_id"], amounts=["n_orders", "quantity", "sales"])
+
+    def apply_batch(batch: DataFrame, release: Release) -> None:
+        if release.state.setdefault("delay", delay) != delay:
+            raise ValueError(f"The days at {release.location} close after {release.state['delay']}")
+        batch = checked_batch(batch, "cafe_orders").select("order_id", "store_id", "ordered_at", "loaded_at")
+        orders = _totals_of_new_orders(batch, release, source)
+        orders = orders.withColumns({"n_orders": F.lit(1), "sales": money("sales")})
+        days.add(release, orders, "ordered_at", "loaded_at", advance_clock(release, batch, "loaded_at"))
+
+    stream = read_stream(spark, arrivals or source, "cafe_orders", files_per_batch)
+    release = run_stream(with_file_uris(stream), output, apply_batch, follow)
+    if not release.tables:
+        return local_frame(spark, [], _BOOKED_SALES)
+    dates = "date(window_start) AS order_date", "store_id", "date(booked) AS booked_on"
+    return days.read(release).selectExpr(*dates, "status", *days.amounts)
+
+
 def _add_to_windows(release: Release, table: str, orders: DataFrame, window: str, by: str) -> None:
     key = ["window_start", by]
     windowed = orders.withColumn("window_start", F.window("ordered_at", window).start)
@@ -64,18 +104,23 @@ def _count_each_order_once(
     files_per_batch: int | None,
     add: Callable[[DataFrame, Release], None],
 ) -> Release:
-    """Call ``add`` with the totals of each batch's orders that no earlier batch had.
-
-    A copy may come at any time, so no order can ever be forgotten. Rather than in streaming state, which would
-    grow without end, they are kept in a table, of which a batch reads only its own range of ids.
-    """
+    """Call ``add`` with the totals of each batch's new orders."""
 
     def apply_batch(batch: DataFrame, release: Release) -> None:
-        ids = BatchKeys(batch.select("order_id"))
-        orders = conform_labels(batch.select("order_id", "customer_id", "store_id", "ordered_at", "channel").distinct())
-        if "counted_orders" in release.tables:
-            orders = orders.join(ids.near(release.read("counted_orders")), "order_id", "left_anti")
-        details = ids.near(read_table(release.spark, source, "cafe_order_details"))
-        add(order_totals(release.append("counted_orders", orders), details), release)
+        orders = batch.select("order_id", "customer_id", "store_id", "ordered_at", "channel")
+        add(_totals_of_new_orders(orders, release, source), release)
 
     return run_stream(read_stream(spark, source, "cafe_orders", files_per_batch), output, apply_batch)
+
+
+def _totals_of_new_orders(batch: DataFrame, release: Release, source: str) -> DataFrame:
+    """The totals of the orders that no earlier batch had.
+
+    A copy may come at any time, so no order can ever be forgotten. Rather than in streaming state, which would
+    grow without end, they are kept in a table, of which a batch reads only its own range of ids.
+    """
+    ids, orders = BatchKeys(batch.select("order_id")), conform_labels(batch.distinct())
+    if "counted_orders" in release.tables:
+        orders = orders.join(ids.near(release.read("counted_orders")), "order_id", "left_anti")
+    details = ids.near(read_table(release.spark, source, "cafe_order_details"))
+    return order_totals(release.append("counted_orders", orders), details)

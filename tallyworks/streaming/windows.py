@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.measures import QUANTITY, SALES
+from tallyworks.session import concurrently
+from tallyworks.sources.store import Release
+from tallyworks.workspace import materialize
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -17,9 +21,10 @@ def stream_sales(sales: DataFrame, ts: str, window: str, delay: str | None = Non
 
     Every sale counts, however late. Only where the windows are too many to keep, give a ``delay``: a window then
     closes once any sale is that far past its end, and Spark discards what arrives for it afterwards.
+    :class:`ClosingWindows` closes windows without losing those rows.
     """
     # A watermark needs an instant. Counting from the epoch, unlike a cast, doesn't involve the session's zone.
-    instant = F.expr(f"timestamp_micros(timestampdiff(MICROSECOND, {_EPOCH}, `{ts}`))")
+    instant = F.timestamp_seconds(_seconds(F.col(ts)))
     window_start = F.expr(f"{_EPOCH} + unix_micros(window.start) * INTERVAL 1 MICROSECOND AS window_start")
     timed = sales.withColumn("_instant", instant)
     return (
@@ -28,3 +33,66 @@ def stream_sales(sales: DataFrame, ts: str, window: str, delay: str | None = Non
         .agg(F.count("*").alias("n_sales"), QUANTITY.column, SALES.column)
         .select(window_start, *by, "n_sales", "quantity", "sales")
     )
+
+
+@dataclass(frozen=True)
+class ClosingWindows:
+    """Sums of ``amounts`` per tumbling ``window`` and group, which become final ``delay`` after the window's end.
+
+    The clock is the latest time of *arrival*, so a row that is dated decades ahead closes nothing. Three tables are
+    kept. ``open_windows`` is the only running state. From there a window moves to ``closed_windows``, where it is
+    written once. What arrives for it afterwards goes to ``amendments``, under the window in which it was ``booked``.
+    """
+
+    window: str
+    delay: str
+    by: Sequence[str]
+    amounts: Sequence[str]
+
+    def add(self, release: Release, rows: DataFrame, happened: str, arrived: str, clock: tuple[Column, Column]) -> None:
+        """Apply a batch. ``clock`` is what :func:`~.runner.advance_clock` gave for it.
+
+        A row is late by its own time of arrival, so batch cuts don't matter. Should a punctual row turn up only after
+        its window was closed, it too becomes an amendment, booked at the time that the clock had reached.
+        """
+        before, now = clock
+        key = ["window_start", *self.by]
+        closing = F.col("window_start") + F.expr(f"INTERVAL '{self.window}' + INTERVAL '{self.delay}'")
+        booked_at = F.when(F.col(arrived) >= closing, F.col(arrived)).when(before >= closing, before)
+        placed = rows.withColumn("window_start", self._start(F.col(happened)))
+        sums = materialize(self._summed(placed.withColumn("booked", self._start(booked_at)), [*key, "booked"]))
+        running = sums.filter("booked IS NULL").drop("booked")
+        if "open_windows" in release.tables:
+            running = self._summed(running.unionByName(release.read("open_windows")), key)
+        concurrently(
+            release.spark,
+            lambda: release.write("open_windows", running.filter(now < closing)),
+            lambda: release.append("closed_windows", running.filter(now >= closing)),
+            lambda: release.accumulate("amendments", sums.filter("booked IS NOT NULL"), [*key, "booked"], self._sums()),
+        )
+
+    def read(self, release: Release) -> DataFrame:
+        """All three tables: ``window_start``, the groups, ``booked``, ``status`` and the amounts."""
+        booked = "coalesce(booked, window_start) AS booked"
+        return (
+            release.read("amendments")
+            .withColumn("status", F.lit("amendment"))
+            .unionByName(release.read("closed_windows").withColumn("status", F.lit("closed")), allowMissingColumns=True)
+            .unionByName(release.read("open_windows").withColumn("status", F.lit("open")), allowMissingColumns=True)
+            .selectExpr("window_start", *self.by, booked, "status", *self.amounts)
+        )
+
+    def _start(self, time: Column) -> Column:
+        length = _seconds(F.expr(f"{_EPOCH} + INTERVAL '{self.window}'"))
+        return time - F.pmod(_seconds(time), length) * F.expr("INTERVAL 1 SECOND")
+
+    def _sums(self) -> list[Column]:
+        return [F.sum(amount).alias(amount) for amount in self.amounts]
+
+    def _summed(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*key).agg(*self._sums())
+
+
+def _seconds(time: Column) -> Column:
+    """Since the epoch. ``timestampdiff`` would move a time that the session's zone skips in spring."""
+    return (time - F.expr(_EPOCH)).cast("decimal(24,6)")
