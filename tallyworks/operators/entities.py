@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import unicode
 from tallyworks.functions.numbers import or_zero
 from tallyworks.operators.columns import with_costly_column
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import hot_keys, lookup, salted_join
 from tallyworks.operators.sizing import fits_broadcast, freeze
 from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
@@ -27,17 +27,15 @@ _END_OF_PREVIOUS = "coalesce(get(entities, i - 1).first_token + get(entities, i
 
 @dataclass(frozen=True)
 class Gazetteer:
-    """Known phrases, as their lower-cased tokens joined by spaces, and the most tokens that any has."""
+    """Known phrases, as their lower-cased tokens joined by spaces."""
 
     phrases: DataFrame
-    longest: int
 
     @classmethod
     def of(cls, terms: DataFrame, phrase: str, label: str) -> Gazetteer:
         """Rows without a label or without tokens are ignored. A phrase with several labels takes the smallest."""
         known = known_phrases(terms, phrase, label)
-        phrases = freeze(known.groupBy("phrase", "n_tokens").agg(F.min("phrase_label").alias("phrase_label")))
-        return cls(phrases, phrases.agg(F.max("n_tokens")).first()[0] or 0)
+        return cls(freeze(known.groupBy("phrase", "n_tokens").agg(F.min("phrase_label").alias("phrase_label"))))
 
 
 def known_phrases(terms: DataFrame, phrase: str, label: str) -> DataFrame:
@@ -151,57 +149,83 @@ def _matches(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer
 
     Each document also has one empty run without a label, which carries the ``document`` itself.
     """
+    run = "slice(spaced, first_token + 1, n_tokens)"
+    text, phrase = F.expr(f"ltrim(array_join({run}, ''))"), f"lower(replace(ltrim(array_join({run}, ' ')), '  ', ' '))"
     pattern_labels = (
-        F.when((F.col("n_tokens") == len(parts)) & _wholly_matches("text", *parts), label)
+        F.when((F.col("n_tokens") == len(parts)) & _wholly_matches(text, *parts), label)
         for label, parts in patterns.items()
     )
-    runs = _promising_runs(docs, key, patterns, gazetteer)
-    labelled = lookup(runs, gazetteer.phrases.drop("n_tokens"), "phrase", [key, "first_token"])
-    smallest_label = F.array_min(F.array("phrase_label", *pattern_labels))
+    runs = _promising_runs(docs, key, patterns, gazetteer).select(
+        key,
+        "first_token",
+        "n_tokens",
+        F.expr("IF(n_tokens = 0, document, NULL) AS document"),
+        F.when(F.col("opens_pattern"), F.array_min(F.array(*pattern_labels))).alias("pattern_label"),
+        _digest(F.expr(phrase)),
+    )
+    phrases = gazetteer.phrases.select(_digest(F.col("phrase")), "phrase_label")
+    labelled = lookup(runs, phrases, "digest", [key, "first_token"])
+    smallest_label = F.least("phrase_label", "pattern_label")
     return with_costly_column(labelled, "label", smallest_label).filter("label IS NOT NULL OR n_tokens = 0")
 
 
 def _promising_runs(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gazetteer) -> DataFrame:
-    """The runs that begin like a phrase or pattern of their length, as ``text`` and in the form of a ``phrase``.
+    """The runs that begin like a pattern of their length, or both begin and end like such a phrase.
 
-    Most tokens begin nothing, so they are dropped before any run is spelled out.
+    The gazetteer is summed up by the hash of the first token: the lengths that occur, each with a 64-bit filter of the
+    last tokens. So neither what a token carries through the join nor the time to turn it down depends on how long the
+    phrases are.
     """
-    reach = max(gazetteer.longest, 1, *map(len, patterns.values()))
     is_first, document = F.col("first_token") == 0, F.struct(*docs.drop(key).columns)
+    opens_pattern = _wholly_matches(F.ltrim("token"), "|".join(parts[0] for parts in patterns.values()))
     tokens = (
         docs.select("*", F.posexplode_outer("spaced").alias("_place", "token"))
         .withColumn("first_token", F.coalesce("_place", F.lit(0)))
         .select(key, "spaced", "first_token", "token", F.when(is_first, document).alias("document"))
-        .withColumns({"token": F.ltrim("token"), "ahead": F.slice("spaced", F.col("first_token") + 1, reach)})
-        .withColumn("opener", F.lower("token"))
-        .drop("spaced")
-    )
-    openers = gazetteer.phrases.groupBy(F.substring_index("phrase", " ", 1).alias("opener"))
-    opens_pattern = _wholly_matches("token", "|".join(parts[0] for parts in patterns.values()))
-    pattern_lengths = F.when(opens_pattern, F.lit([len(parts) for parts in patterns.values()])).otherwise(F.array())
-    empty_run = F.when(is_first, F.lit([0])).otherwise(F.array())
-    return (
-        lookup(tokens, openers.agg(F.collect_set("n_tokens").alias("lengths")), "opener", [key, "first_token"])
-        .filter(F.isnotnull("lengths") | opens_pattern | is_first)
-        .withColumn("n_tokens", F.explode(F.concat(F.coalesce("lengths", F.array()), pattern_lengths, empty_run)))
-        .filter("n_tokens <= size(ahead)")
-        .select(
-            key,
-            "first_token",
-            "n_tokens",
-            F.expr("IF(n_tokens = 0, document, NULL) AS document"),
-            F.expr("ltrim(array_join(slice(ahead, 1, n_tokens), '')) AS text"),
-            F.expr("lower(replace(ltrim(array_join(slice(ahead, 1, n_tokens), ' ')), '  ', ' ')) AS phrase"),
-        )
+        .withColumns({"opener": F.xxhash64(F.lower(F.ltrim("token"))), "opens_pattern": opens_pattern})
+        .drop("token")
     )
+    opener, last_token = (F.substring_index("phrase", " ", end) for end in (1, -1))
+    shapes = gazetteer.phrases.groupBy(F.xxhash64(opener).alias("opener"), "n_tokens")
+    shapes = shapes.agg(F.bit_or(_filter_bit(last_token)).alias("endings"))
+    openers = shapes.groupBy("opener").agg(F.collect_list(F.struct("n_tokens", "endings")).alias("shapes"))
+    begins_something = F.isnotnull("shapes") | F.col("opens_pattern") | is_first
+    if fits_broadcast(gazetteer.phrases):
+        starts = tokens.join(F.broadcast(openers), "opener", "left").filter(begins_something)
+    else:
+        # The tokens are shuffled without their document, and the few that begin something return to it.
+        bare = tokens.drop("spaced")
+        starts = salted_join(bare, openers, "opener", [key, "first_token"], hot_keys(bare, "opener"), "left")
+        listed = F.collect_list(F.struct("first_token", "opens_pattern", "shapes")).alias("starts")
+        carried = F.any_value("document", True).alias("document")
+        starts = starts.filter(begins_something).groupBy(key).agg(carried, listed)
+        starts = starts.select(key, "document", "document.spaced", F.inline("starts"))
+
+    def with_any_ending(lengths: Sequence[int], condition: Column) -> Column:
+        listed = F.array(*(F.expr(f"struct({length} AS n_tokens, -1L AS endings)") for length in lengths))
+        return F.when(condition, listed).otherwise(F.array())
+
+    by_pattern = with_any_ending(sorted({len(parts) for parts in patterns.values()}), F.col("opens_pattern"))
+    all_shapes = F.concat(F.coalesce("shapes", F.array()), by_pattern, with_any_ending([0], is_first))
+    ending = F.expr("get(spaced, first_token + n_tokens - 1)")
+    may_end = ending.isNotNull() & (F.col("endings").bitwiseAND(_filter_bit(F.lower(F.ltrim(ending)))) != 0)
+    return starts.select("*", F.inline(all_shapes)).filter((F.col("n_tokens") == 0) | may_end)
+
+
+def _filter_bit(token: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(token), F.lit(64)))
+
+
+def _digest(phrase: Column) -> Column:
+    return F.unhex(F.sha2(phrase, 256)).alias("digest")
 
 
 def _as_phrase(tokens: Column | str) -> Column:
     return F.lower(F.array_join(tokens, " "))
 
 
-def _wholly_matches(column: str, *parts: str) -> Column:
-    return F.col(column).rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
+def _wholly_matches(text: Column, *parts: str) -> Column:
+    return text.rlike(r"\A" + "".join(f"(?:{part})" for part in parts) + r"\z")
 
 
 def _choose_disjoint(first_tokens: pa.Array, shortness: pa.Array) -> pa.Array:

@@ -61,11 +61,19 @@ def running_totals(
 
 def fill_forward(df: DataFrame, value: str, order_by: Sequence[Column | str], by: Sequence[str]) -> DataFrame:
     """Where ``value`` is null, take the group's last value before it, if there is one."""
+    filled = last_value_before(df, value, order_by, by, "_earlier")
+    return filled.withColumn(value, F.coalesce(value, "_earlier")).drop("_earlier")
+
+
+def last_value_before(
+    df: DataFrame, value: str, order_by: Sequence[Column | str], by: Sequence[str], name: str
+) -> DataFrame:
+    """Add the last ``value`` that is not null among the group's earlier rows."""
     last_in_slice = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_place")))
     carry = F.last("_summary", ignorenulls=True).over(_earlier_slices(by))
     rows = _with_carry(_slice(df, by, order_by), by, last_in_slice, carry)
-    so_far = _within_slice(by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn(value, F.coalesce(F.last(value, ignorenulls=True).over(so_far), "_carry")).select(df.columns)
+    earlier = _within_slice(by).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.select(*df.columns, F.coalesce(F.last(value, ignorenulls=True).over(earlier), "_carry").alias(name))
 
 
 def previous_value(

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyworks.functions.html import body_text
 from tallyworks.operators.entities import Gazetteer, bio_tags, entity_index, entity_spans, find_entities, known_phrases
+from tallyworks.operators.revisions import revision_history
 from tallyworks.operators.sizing import spread
 from tallyworks.operators.snapshots import latest_per_key
 from tallyworks.operators.text import html_to_text, normalize_text, tokenize
 from tallyworks.sources.catalog import read_table
 from tallyworks.sources.datasets import write_bio_dataset
+from tallyworks.sources.store import publish
 
 # Dates like 5/11/2020, document numbers like 15/2020/NĐ-CP, and articles like Điều 12.
 LEGAL_PATTERNS = {
@@ -58,6 +61,15 @@ def legal_bio_dataset(
     return write_bio_dataset(bio_tags(_annotated_documents(spark, source)), output, file_format)
 
 
+def legal_crawl_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store for every fetch whether it failed, or brought a new, unchanged or amended text, and how many tokens differ."""
+    pages = read_table(spark, source, "legal_pages")
+    good = pages.withColumn("html", F.expr("IF(http_status = 200, html, NULL)")).drop("http_status")
+    history = revision_history(clean_documents(good, keep_empty=True), "page_id", "url", FETCH_ORDER)
+    with publish(spark, output) as release:
+        return release.write("crawl_history", history)
+
+
 def successful_fetches(pages: DataFrame) -> DataFrame:
     return pages.filter("http_status = 200 AND html IS NOT NULL").drop("http_status")
 

@@ -1,14 +1,16 @@
 import datetime
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import multimode
 
 from tallyworks.plans.legal import annotation
+from tallyworks.session import session_settings
 from tallyworks.sources.store import latest_release
 from tests.support import plain_text
 from tests.support.compare import assert_rows
-from tests.support.tables import write_source
+from tests.support.plans import shuffled_bytes
+from tests.support.tables import read_rows, write_source
 
 NOON = datetime.datetime(2025, 10, 1, 12)
 
@@ -92,3 +94,29 @@ def test_patterns_work_without_a_gazetteer(spark, tmp_path):
     source = write_source(tmp_path, {"legal_pages": [(1, "u", NOON, 200, "Theo Điều 7 Điều 8.")]})
     tags = ["O", "B-ARTICLE", "I-ARTICLE", "B-ARTICLE", "I-ARTICLE", "O"]
     assert_rows(annotation.legal_bio_dataset(spark, source).select("tags", "n_entities"), [(tags, 2)])
+
+
+def test_a_phrase_of_a_thousand_tokens_is_found_and_barely_changes_the_shuffle(spark, tmp_path, as_if_large):
+    phrase, shuffled = " ".join(f"luật số {i} và" for i in range(250)), []
+    pages = [(1, "u", NOON, 200, f"Theo {phrase.upper()} bộ, {phrase.replace('số 7 ', 'số ')} và")]
+    for terms in ([(1, "luật số", "LAW")], [(1, "luật số", "LAW"), (2, phrase, "ORG")]):
+        source = write_source(tmp_path / str(len(terms)), {"legal_pages": pages, "legal_gazetteer": terms})
+        with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            spans = annotation.legal_entity_spans(spark, source)
+            shuffled.append(shuffled_bytes(spans))
+    assert_rows(spans.filter("entity_label = 'ORG'").select("start_offset", "entity_text"), [(5, phrase.upper())])
+    assert shuffled[1] < 1.25 * shuffled[0]
+
+
+def test_crawl_history(spark, source):
+    good, last, expected = {page["page_id"] for page in plain_text.fetched_pages(source)}, {}, []
+    for page in sorted(read_rows(source, "legal_pages"), key=lambda page: (page["fetched_at"], page["page_id"])):
+        (previous, old, version), outcome, changes = last.get(page["url"], (None, "", 0)), "failed", (None, None)
+        if page["page_id"] in good:
+            new = plain_text.cleaned(plain_text.title_and_body(page["html"])[1])
+            outcome = "new" if previous is None else "unchanged" if new == old else "amended"
+            before, after = (Counter(token for token, _, _ in plain_text.tokens(text)) for text in (old, new))
+            version, changes = version + (outcome != "unchanged"), ((after - before).total(), (before - after).total())
+            last[page["url"]] = page["page_id"], new, version
+        expected.append((page["page_id"], page["url"], previous, outcome, version, *changes))
+    assert_rows(annotation.legal_crawl_history(spark, source), expected)

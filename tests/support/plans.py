@@ -16,3 +16,13 @@ def physical_plan(df):
 def largest_partition_share(df):
     sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
+
+
+def shuffled_bytes(df):
+    """Run the frame, which must be planned without adaptive execution, and add up the sizes of its shuffled rows."""
+    df.collect()
+    steps, total = [df._jdf.queryExecution().executedPlan()], 0
+    for step in steps:
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        total += step.metrics().apply("dataSize").value() if step.nodeName() == "Exchange" else 0
+    return total
