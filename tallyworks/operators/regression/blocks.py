@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.sizing import checkpoint_partitions, leaves_slots_idle
+from tallyworks.operators.sizing import count_partitions, leaves_slots_idle
 from tallyworks.session import task_slots
 from tallyworks.workspace import materialize
 
@@ -64,7 +64,7 @@ class Blocks:
 
     def materialized(self) -> Blocks:
         vectors = materialize(self.vectors)
-        return replace(self, vectors=vectors, partitions=checkpoint_partitions(vectors))
+        return replace(self, vectors=vectors, partitions=count_partitions(vectors))
 
     def reduce(
         self, summarise: Callable[[np.ndarray], Summary], merge: Callable[[Summary, Summary], Summary], size: int
@@ -77,18 +77,17 @@ class Blocks:
         width = self.width
 
         def summarise_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks = (_complete_records(to_block(batch.column(0), width)) for batch in batches)
-            return _merged((summarise(block) for block in blocks if block.size), merge)
+            return _merged(map(summarise, complete_blocks(batches, width)), merge)
 
         def merge_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return _merged((pickle.loads(cell.as_py()) for batch in batches for cell in batch.column(0)), merge)
 
         summaries = self.vectors.mapInArrow(summarise_task, "summary binary")
-        count = self.partitions
-        if count is None:
+        count = self.partitions or count_partitions(summaries)
+        collectable = min(max(_MAX_COLLECTED_NUMBERS // size, 1), FAN_IN)
+        if count > collectable and self.partitions is None:
             summaries = materialize(summaries)
-            count = checkpoint_partitions(summaries)
-        while count > min(max(_MAX_COLLECTED_NUMBERS // size, 1), FAN_IN):
+        while count > collectable:
             count = -(-count // FAN_IN)
             addressed = summaries.withColumn("merger", F.spark_partition_id() % count)
             summaries = addressed.repartitionById(count, "merger").mapInArrow(merge_task, "summary binary")
@@ -96,9 +95,12 @@ class Blocks:
         return functools.reduce(merge, collected) if collected else None
 
 
-def _complete_records(block: np.ndarray) -> np.ndarray:
-    missing = np.isnan(block).any(axis=0)
-    return block[:, ~missing] if missing.any() else block
+def complete_blocks(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[np.ndarray]:
+    """A task's records that have no missing number, in blocks that are never empty."""
+    for block in (to_block(batch.column(0), width) for batch in batches):
+        missing = np.isnan(block).any(axis=0)
+        if not missing.all():
+            yield block[:, ~missing] if missing.any() else block
 
 
 def _merged(summaries: Iterator[Summary], merge: Callable[[Summary, Summary], Summary]) -> Iterator[pa.RecordBatch]:

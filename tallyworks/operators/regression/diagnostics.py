@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +18,13 @@ from tallyworks.functions.probability import chi_squared_tail, f_tail
 from tallyworks.operators.histograms import equal_width_bins
 from tallyworks.operators.ordering import previous_value, row_numbers
 from tallyworks.operators.regression import solvers
+from tallyworks.operators.regression.bases import ListedBasis
+from tallyworks.operators.regression.blocks import Blocks
 from tallyworks.operators.regression.evaluation import regression_metrics, residuals
-from tallyworks.operators.regression.models import LinearModel, design_terms, predict, term_moments
-from tallyworks.operators.regression.moments import Moments
+from tallyworks.operators.regression.models import MOMENT_TERMS, LinearModel, design_terms, predict, term_moments
 from tallyworks.operators.regression.normality import shapiro_wilk
 from tallyworks.operators.regression.terms import Terms, count_terms
+from tallyworks.operators.regression.tiled import TiledDesign
 from tallyworks.operators.sizing import broadcast_if_fits, freeze, local_frame
 from tallyworks.session import concurrently
 from tallyworks.workspace import materialize
@@ -90,25 +92,16 @@ def durbin_watson(errors: DataFrame, order_by: str, by: str = "model") -> DataFr
 def breusch_pagan(df: DataFrame, features: Sequence[str], label: str, degrees: Mapping[str, int]) -> DataFrame:
     """Constant variance: Koenker's (1981) test of whether the terms explain the squared residuals.
 
-    Each named degree is fitted anew to these rows. All of them share two passes. The chi-squared test counts
-    every term, redundant or not, while the F test uses their rank.
+    Each named degree is fitted anew to these rows. The chi-squared test counts every term, redundant or not, while
+    the F test uses their rank. Degrees whose moments are small share two passes. The cross-products of a wider one
+    stay in the cluster, as a :class:`~.tiled.TiledDesign`.
     """
-    widths = {name: count_terms(len(features), degree) for name, degree in degrees.items()}
     terms = design_terms(df, features, max(degrees.values()))
-    first = term_moments(df, features, [label], terms).get(0)
-    if first is None:
-        rows = [(name, 0, None, width, None, None, 0, -1, None) for name, width in widths.items()]
-    else:
-        refits = {
-            f"_refit_{i}": LinearModel.least_squares(first, features, degree, terms)
-            for i, degree in enumerate(degrees.values())
-        }
-        squares = [f"pow(({label}) - {refit}, 2)" for refit in refits]
-        second = term_moments(predict(refits, df), features, squares, terms)[0]
-        label_variance, rows = first.scatter[-1, -1] / first.n, []
-        for i, (name, degree) in enumerate(degrees.items()):
-            moments = second.select(range(len(terms.up_to(degree))), label=i - len(degrees))
-            rows.append((name, *_koenker_test(moments, widths[name], label_variance)))
+    narrow = {degree for degree in degrees.values() if len(terms.up_to(degree)) <= MOMENT_TERMS}
+    fits = _variance_fits(df, features, label, terms.up_to(max(narrow)), sorted(narrow)) if narrow else {}
+    for degree in set(degrees.values()) - narrow:
+        fits[degree] = _tiled_variance_fit(df, features, label, terms.up_to(degree))
+    rows = [(name, *fits[degree].test(count_terms(len(features), degree))) for name, degree in degrees.items()]
     columns = "lm double, lm_df int, lm_p double, f_value double, f_df1 int, f_df2 bigint, f_p double"
     return local_frame(df.sparkSession, rows, f"model string, n_rows bigint, {columns}")
 
@@ -174,26 +167,59 @@ def vif(df: DataFrame, features: Mapping[str, str]) -> DataFrame:
     A constant feature has no R². One that the others explain fully has no variance inflation factor.
     """
     moments = term_moments(df, list(features.values()), [], Terms.all(len(features), 1)).get(0)
-    rows = []
-    for i, name in enumerate(features):
-        others = [j for j in range(len(features)) if j != i]
-        r2, _ = _explained(moments.select(others, label=i)) if moments else (None, 0)
-        rows.append((name, r2, None if r2 is None or r2 > 1 - _PERFECT_FIT else 1 / (1 - r2)))
+    rows = [(name, None, None) for name in features]
+    if moments:
+        shares = solvers.unexplained_shares(moments.select(range(len(features)))).tolist()
+        rows = [
+            (name, 1 - share if varies else None, 1 / share if varies and share >= _PERFECT_FIT else None)
+            for name, varies, share in zip(features, moments.varies, shares)
+        ]
     return local_frame(df.sparkSession, rows, "feature string, r2 double, vif double")
 
 
-def _explained(moments: Moments) -> tuple[float | None, int]:
-    """The R² of least squares on the rows it is fitted to, and the rank of the inputs."""
-    fit = solvers.least_squares(moments)
-    r2 = moments.r2(moments.intercept(fit.slopes), fit.slopes)
-    return None if r2 is None else max(r2, 0.0), fit.rank
+@dataclass(frozen=True)
+class _VarianceFit:
+    """The regression of ``n`` squared residuals, of this ``mean`` and ``variance``, on terms of this ``rank``."""
+
+    n: int = 0
+    rank: int = 0
+    r2: float | None = None
+    mean: float = 0.0
+    variance: float = 0.0
+    label_variance: float = 0.0
 
+    def test(self, width: int) -> tuple:
+        n, rank, spare = self.n, self.rank, self.n - self.rank - 1
+        is_noise = math.sqrt(self.variance) <= _PERFECT_FIT * (self.mean + _PERFECT_FIT * self.label_variance)
+        if self.r2 is None or is_noise or rank < 1 or spare < 1:
+            return n, None, width, None, None, rank, spare, None
+        r2 = max(float(self.r2), 0.0)
+        f = r2 / rank / ((1 - r2) / spare) if r2 < 1 else math.inf
+        return n, n * r2, width, chi_squared_tail(n * r2, width), f, rank, spare, f_tail(f, rank, spare)
 
-def _koenker_test(moments: Moments, width: int, label_variance: float) -> tuple:
-    n, (r2, rank) = moments.n, _explained(moments)
-    spare = n - rank - 1
-    is_noise = np.sqrt(moments.scatter[-1, -1] / n) <= _PERFECT_FIT * (moments.mean[-1] + _PERFECT_FIT * label_variance)
-    if r2 is None or is_noise or rank < 1 or spare < 1:
-        return n, None, width, None, None, rank, spare, None
-    f = r2 / rank / ((1 - r2) / spare) if r2 < 1 else math.inf
-    return n, n * r2, width, chi_squared_tail(n * r2, width), f, rank, spare, f_tail(f, rank, spare)
+
+def _variance_fits(
+    df: DataFrame, features: Sequence[str], label: str, terms: Terms, degrees: Sequence[int]
+) -> dict[int, _VarianceFit]:
+    first = term_moments(df, features, [label], terms).get(0)
+    if first is None:
+        return dict.fromkeys(degrees, _VarianceFit())
+    refits = {f"_refit_{degree}": LinearModel.least_squares(first, features, degree, terms) for degree in degrees}
+    squares = [f"pow(({label}) - {refit}, 2)" for refit in refits]
+    second, fits = term_moments(predict(refits, df), features, squares, terms)[0], {}
+    for place, degree in enumerate(degrees, -len(degrees)):
+        moments = second.select(range(len(terms.up_to(degree))), label=place)
+        fit, variances = solvers.least_squares(moments), (own.scatter[-1, -1] / own.n for own in (moments, first))
+        r2 = moments.r2(moments.intercept(fit.slopes), fit.slopes)
+        fits[degree] = _VarianceFit(moments.n, fit.rank, r2, moments.mean[-1], *variances)
+    return fits
+
+
+def _tiled_variance_fit(df: DataFrame, features: Sequence[str], label: str, terms: Terms) -> _VarianceFit:
+    design, basis = TiledDesign(Blocks.of(df, [*features, label]), len(features), terms), ListedBasis(terms)
+    if not design.n:
+        return _VarianceFit()
+    refit = design.fit(lambda block: block[-1])
+    squares = design.fit(lambda block: (block[-1] - refit.intercept - basis.combine(block[:-1], refit.slopes)) ** 2)
+    r2 = squares.explained / squares.variance if squares.variance else None
+    return _VarianceFit(design.n, design.rank, r2, squares.mean, squares.variance, refit.variance)

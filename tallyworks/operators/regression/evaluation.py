@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 import math
 import time
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import variance
 from tallyworks.operators.regression import solvers
-from tallyworks.operators.regression.models import LinearModel, Model, fit_polynomials, predict, term_moments
+from tallyworks.operators.regression.models import Design, LinearModel, Model, fit_polynomials, predict, term_moments
 from tallyworks.operators.regression.terms import Terms, count_terms
 from tallyworks.operators.regression.wide import GRADIENT_TOLERANCE, WidePolynomialModel
 from tallyworks.operators.sizing import local_frame, spread
@@ -77,6 +78,32 @@ def holdout_eval(models: Mapping[str, Model], df: DataFrame, label: str) -> Data
     return regression_metrics(errors, "actual", "predicted", ["model"], ["count_if(predicted IS NULL) AS n_unscored"])
 
 
+def factor_importance(
+    df: DataFrame, features: Sequence[str], label: str, factors: Mapping[str, Sequence[int]], degrees: Mapping[str, int]
+) -> DataFrame:
+    """How much validation accuracy each named degree loses when it is trained anew without each factor.
+
+    ``factors`` gives the places of each one's features. One pass of moments serves all fits, and one more scores them.
+    ``importance_rank`` counts from 1, and errors that differ by 1e-6 or less share it.
+    """
+    design = Design(df.filter(IS_TRAIN), features, label, max(degrees.values()))
+    entries = [(model, factor) for model in degrees for factor in (None, *factors)]
+    fits = {str(i): design.ols(degrees[model], factors.get(factor, ())) for i, (model, factor) in enumerate(entries)}
+    errors = residuals(fits, spread(df.filter("split = 'valid'")), label)
+    measured = regression_metrics(errors, "actual", "predicted", ["model"]).collect()
+    scores = {entries[int(row.model)]: row for row in measured}
+    rows = []
+    for model, factor in itertools.product(degrees, factors):
+        measures = [None] * 4
+        if scores:
+            full, without = scores[model, None], scores[model, factor]
+            worse = sum(scores[model, other].rmse > without.rmse + 1e-6 for other in factors)
+            measures = [full.rmse, without.rmse, None if full.r2 is None else full.r2 - without.r2, 1 + worse]
+        rows.append((model, factor, *measures))
+    columns = "rmse_full double, rmse_without double, r2_loss double, importance_rank int"
+    return local_frame(df.sparkSession, rows, f"model string, factor string, {columns}")
+
+
 def degree_sweep(
     df: DataFrame,
     features: Sequence[str],

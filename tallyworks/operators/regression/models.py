@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Protocol
@@ -23,7 +24,7 @@ from tallyworks.operators.regression.wide import GRADIENT_TOLERANCE, WideDesign,
 # Up to this many terms, it does not pay to look for those that are zero in every row.
 _FEW_TERMS = 1_000
 # With more terms than this, iterating is cheaper than their moments. Both give the smallest-norm fit.
-_MOMENT_TERMS = 2_048
+MOMENT_TERMS = 2_048
 _AS_EXACT_AS_MOMENTS = 1e-8
 
 
@@ -111,7 +112,7 @@ class Design:
     def __init__(self, df: DataFrame, features: Sequence[str], label: str, degree: int = 1, folds: int = 1):
         self.rows, self.features, self.label = df, list(features), label
         self._terms = design_terms(df, features, degree)
-        self._in_moments = self._terms if len(self._terms) <= _MOMENT_TERMS else Terms.all(len(features), 1)
+        self._in_moments = self._terms if len(self._terms) <= MOMENT_TERMS else Terms.all(len(features), 1)
         self.folds = list(term_moments(df, features, [label], self._in_moments, "fold", folds).values())
         if not self.folds:
             raise ValueError("There are no complete rows to fit a model to")
@@ -127,10 +128,19 @@ class Design:
         others = (folds[:i] + folds[i + 1 :] for i in range(len(folds)))
         return [(pooled(rest), fold) for rest, fold in zip(others, folds) if rest]
 
-    def ols(self, degree: int = 1) -> LinearModel:
-        terms = self._terms.up_to(degree)
-        if len(terms) <= len(self._in_moments):
-            return LinearModel.least_squares(self.total, self.features, degree, terms)
+    def first_folds(self, count: int) -> Design:
+        """The design of just the folds before this one, which must all have rows."""
+        part = copy.copy(self)
+        part.rows, part.folds = self.rows.filter(F.col("fold") < count), self.folds[:count]
+        part.total = pooled(part.folds)
+        return part
+
+    def ols(self, degree: int = 1, without: Sequence[int] = ()) -> LinearModel:
+        """Least squares, ``without`` every term that has one of the features at those places as a factor."""
+        is_kept = ~np.isin(self._terms.up_to(degree).factors, without).any(axis=1)
+        terms = self._terms.up_to(degree).where(is_kept)
+        if len(is_kept) <= len(self._in_moments):
+            return LinearModel.least_squares(self.total.select(np.flatnonzero(is_kept)), self.features, degree, terms)
         fit = self.widened(degree).smallest_norm_fit(ListedBasis(terms), degree, _AS_EXACT_AS_MOMENTS)
         return LinearModel.on_terms(self.features, degree, terms, fit.intercept, fit.weights)
 

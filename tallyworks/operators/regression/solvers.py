@@ -50,6 +50,18 @@ def is_ill_conditioned(moments: Moments) -> bool:
     return bool(len(spreads) and spreads[-1] < _WEAK_DIRECTION * spreads[0])
 
 
+def unexplained_shares(moments: Moments) -> np.ndarray:
+    """For each feature, the share of its variance that the others don't explain, all from one decomposition.
+
+    That is 0 for a feature with a part in some idle direction, and else 1 over its entry on the diagonal of the
+    pseudo-inverse of the correlations.
+    """
+    _, spreads, directions, _ = _principal_directions(moments)
+    real, idle = np.hsplit(directions**2, [len(spreads)])
+    is_dependent = idle.sum(axis=1) > _RANK_TOLERANCE**2
+    return ~is_dependent / np.where(is_dependent, 1.0, real @ spreads**-2).clip(1)
+
+
 def ridge_inverse(moments: Moments, alpha: float) -> np.ndarray:
     """The inverse of ``scatter + alpha * I`` on the directions in which the features vary.
 

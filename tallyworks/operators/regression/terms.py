@@ -81,7 +81,7 @@ class Terms:
     def __len__(self) -> int:
         return len(self.places)
 
-    def where(self, mask: np.ndarray) -> Terms:
+    def where(self, mask: np.ndarray | slice) -> Terms:
         return Terms(self.places[mask], self.factors[mask])
 
     def up_to(self, degree: int) -> Terms:

@@ -48,8 +48,8 @@ def leaves_slots_idle(df: DataFrame) -> bool:
     return input_bytes / _SMALLEST_SPLIT_BYTES < task_slots(df.sparkSession) / 2
 
 
-def checkpoint_partitions(df: DataFrame) -> int:
-    """The number of partitions of a materialized frame. It runs no job."""
+def count_partitions(df: DataFrame) -> int:
+    """It runs only the shuffles below the frame, if there are any, and an action on this very frame reuses them."""
     return df._jdf.queryExecution().toRdd().getNumPartitions()
 
 
@@ -74,12 +74,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Compute a summary once, for repeated use: as a local frame if it is small, and else as a checkpoint."""
+    """Compute a summary once, for repeated use: as a local frame if it is small, and else as a checkpoint.
+
+    The summary of a small input is nearly always small, and cheap to compute again if not, so it is tried as it is.
+    """
     if df._jdf.queryExecution().optimizedPlan().nodeName() in ("LocalRelation", "LogicalRDD"):
         return df
-    computed, limit = materialize(df), _small_rows(df)
-    rows = computed.limit(limit + 1).toArrow()
-    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= limit else computed
+    limit = _small_rows(df)
+    stored = None if limit and leaves_slots_idle(df) else materialize(df)
+    rows = (df if stored is None else stored).limit(limit + 1).toArrow()
+    if len(rows) <= limit:
+        return df.sparkSession.createDataFrame(rows, df.schema)
+    return materialize(df) if stored is None else stored
 
 
 def _small_rows(df: DataFrame) -> int:

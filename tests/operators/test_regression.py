@@ -162,7 +162,7 @@ def test_a_degree_counts_as_nearly_square_only_if_its_rows_are_too_many_to_facto
 
 @pytest.mark.parametrize("moment_terms", [2_048, 100])
 def test_many_rare_levels_give_the_same_fit_by_moments_and_by_iteration(frame, monkeypatch, moment_terms):
-    monkeypatch.setattr(models, "_MOMENT_TERMS", moment_terms)
+    monkeypatch.setattr(models, "MOMENT_TERMS", moment_terms)
     x, y = sample(400)
     x = np.hstack([x, np.eye(400, 95, k=2)])
     rows = frame("x array<double>, y double", zip(x.tolist(), y.tolist()))
