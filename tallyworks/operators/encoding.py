@@ -90,7 +90,10 @@ def label_encode(df: DataFrame, columns: Sequence[str], key: str | None, codes:
 
 @dataclass(frozen=True)
 class OneHotEncoder:
-    """The levels of each column that get an indicator. Null and every other level give only zeros."""
+    """The levels of each column that get an indicator. Null and every other level give only zeros.
+
+    Every row holds every indicator. For more than some hundreds, use :class:`~.sparse_encoding.SparseOneHot`.
+    """
 
     levels: Mapping[str, Sequence[str]]
 
@@ -120,14 +123,6 @@ class OneHotEncoder:
                 parts.extend(_window_on_level(column, levels) for column, levels in columns)
         return parts[0] if len(parts) == 1 else F.concat(F.array().cast("array<int>"), *parts)
 
-    def active(self) -> Column:
-        """The names of the indicators that are 1."""
-        names = (
-            F.when(_position(column, levels) > 0, F.concat(F.lit(f"{column}_"), column))
-            for column, levels in self.levels.items()
-        )
-        return F.array_compact(F.array(*names).cast("array<string>"))
-
     def transform(self, df: DataFrame) -> DataFrame:
         """Replace the encoded columns by one column per indicator."""
         indicators = F.col("_indicators")

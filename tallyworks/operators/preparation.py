@@ -108,6 +108,14 @@ class Preparation:
         plain = [f"`{column}`" for column in (*self.roles.numeric, *self.roles.ordinal)]
         return plain + [f"dummies[{i}]" for i in range(len(self.one_hot.names))]
 
+    @property
+    def factors(self) -> dict[str, list[int]]:
+        """For each input column, the places of the features that come from it."""
+        owners = [*self.roles.numeric, *self.roles.ordinal]
+        owners += [column for column, levels in self.one_hot.levels.items() for _ in levels]
+        columns = [*self.roles.numeric, *self.roles.categorical]
+        return {column: [place for place, owner in enumerate(owners) if owner == column] for column in columns}
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Prepare the columns in place; the nominal ones become the array ``dummies``. Others pass through."""
         df = _cap_to_whole_numbers(self.imputer.transform(df), self.capper)

@@ -15,7 +15,9 @@ from tallyworks.operators.profiling import null_counts
 from tallyworks.operators.regression import terms
 from tallyworks.operators.scaling import StandardScaler
 from tallyworks.operators.sizing import spread
+from tallyworks.operators.sparse_encoding import SparseOneHot
 from tallyworks.plans.students.inputs import OFTEN_MISSING, ROLES, read_prepared, read_students, save_preparation
+from tallyworks.sources.encoders import save_encoder
 from tallyworks.sources.store import publish
 
 log = logging.getLogger(__name__)
@@ -73,12 +75,12 @@ def ordinal_encode(spark: SparkSession, source: str) -> DataFrame:
 def one_hot_encode(
     spark: SparkSession, source: str, output: str | None = None, columns: Sequence[str] = ROLES.nominal
 ) -> DataFrame:
-    """The nominal answers as 0/1 indicators, with the names of those that are set. The encoder is stored."""
+    """The nominal answers as 0/1 indicators, with the names of those that are set. The levels are stored."""
     students = read_students(spark, source, allow_missing=True)
-    encoder = encoding.OneHotEncoder.fit(students, columns)
     with publish(spark, output) as release:
-        release.state.update(one_hot=asdict(encoder), indicator_names=encoder.names)
-    return students.select(ROLES.key, encoder.indicators().alias("indicators"), encoder.active().alias("active_names"))
+        encoder = save_encoder(release, SparseOneHot.fit(students, columns))
+    encoded = encoder.transform(students, [ROLES.key])
+    return encoded.select(ROLES.key, encoder.indicators().alias("indicators"), "active_names")
 
 
 def exact_split_and_folds(spark: SparkSession, source: str) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.ml_stages import FeaturePreparer
 from tallyworks.operators.preparation import Preparation, prepare_features, usable_rows
 from tallyworks.operators.regression import evaluation, tuning
 from tallyworks.operators.regression.diagnostics import vif
@@ -58,7 +62,11 @@ class Predictor:
         release.state["models"] = {name: asdict(model) for name, model in self.models.items()}
 
     def score(self, records: DataFrame, names: Sequence[str]) -> DataFrame:
-        """Add ``<name>_score`` for each named model to parsed CSV records, and refine their ``status``.
+        """:meth:`prepare` the records, and add ``<name>_score`` for each named model."""
+        return predict({f"{name}_score": self.models[name] for name in names}, self.prepare(records))
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        """Prepare the columns of parsed CSV records, and refine their ``status``.
 
         An ``ok`` record becomes ``scored``, or ``missing_number`` or ``unknown_level`` if it can't be.
         """
@@ -68,8 +76,7 @@ class Predictor:
                  WHEN {" + ".join(roles.numeric)} IS NULL THEN 'missing_number'
                  WHEN {" + ".join(roles.ordinal)} IS NULL THEN 'unknown_level'
                  ELSE 'scored' END"""
-        prepared = self.preparation.transform(records).withColumn("status", F.expr(status))
-        return predict({f"{name}_score": self.models[name] for name in names}, prepared)
+        return self.preparation.transform(records).withColumn("status", F.expr(status))
 
 
 def exam_score_study(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -108,6 +115,26 @@ def exam_score_batch_scoring(
         return release.write("predictions", scored.select("line_id", "status", "linear_score", "polynomial_score"))
 
 
+def exam_score_pipeline(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store the preparation and a linear regression as one MLlib pipeline, and predict with the reloaded copy.
+
+    This is for teams that serve their models with MLlib. The release's state names the folder under ``pipeline``.
+    """
+    students = read_students(spark, source)
+    regression = LinearRegression(weightCol="weight", solver="normal", tol=1e-12, maxIter=1_000)
+    with publish(spark, output) as release:
+        release.state["pipeline"] = f"{release.location}/pipeline/{uuid.uuid4().hex}"
+        Pipeline(stages=[FeaturePreparer(ROLES), regression]).fit(students).save(release.state["pipeline"])
+    scored = PipelineModel.load(release.state["pipeline"]).transform(students)
+    return scored.select(ROLES.key, "split", "label", "prediction")
+
+
+def exam_factor_importance(spark: SparkSession, source: str) -> DataFrame:
+    """Rank the survey's questions by the validation accuracy that the main models lose when trained without each."""
+    preparation, table = read_prepared(spark, source)
+    return evaluation.factor_importance(table, preparation.features, "label", preparation.factors, MAIN_MODELS)
+
+
 def leakage_free_test_scores(spark: SparkSession, source: str) -> DataFrame:
     """The main models' errors on the test students' real, uncapped scores, with nothing learned from them.
 

@@ -5,6 +5,8 @@ import pytest
 from tallyworks.plans.cafe import (
     app,
     app_sql,
+    baskets,
+    baskets_sql,
     customers,
     customers_sql,
     loading,
@@ -68,6 +70,8 @@ CASES = {
     customers.rfm_segment_category_mix: customers_sql.SEGMENT_CATEGORY_MIX,
     customers.tier_upsell_candidates: customers_sql.UPSELL_CANDIDATES,
     customers.customer_cohort_retention: customers_sql.COHORT_RETENTION,
+    baskets.products_bought_together: baskets_sql.PRODUCT_PAIRS,
+    baskets.order_indicator_vectors: baskets_sql.ORDER_INDICATORS,
     app.app_behavior_dashboard: app_sql.APP_DASHBOARD,
     app.app_visit_table: app_sql.VISITS,
     app.buyers_by_tier: app_sql.BUYERS_BY_TIER,
