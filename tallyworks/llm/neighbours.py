@@ -4,63 +4,86 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyworks.llm.arrays import Ragged, offsets_of, run_offsets
+from tallyworks.llm.arrays import Ragged, offsets_of, ranges
 
-_EXAMPLES_PER_BLOCK = 128
+# Each block has a few numbers for every term of the vocabulary, so a larger index has larger blocks, not more.
+_BLOCKS = 8
+# A posting list with more than this share of a block's examples is kept with its zeros, for matrix multiplication.
+_DENSE_SHARE = 1 / 20
 # Similarities are rounded to this many places, so that ties do not depend on the order of additions.
 _PLACES = 10
 
 
 class CosineIndex:
-    """Posting lists of examples, cut at the same example numbers into blocks that each know their largest weight.
+    """Posting lists of examples, cut at the same examples into blocks that know each list's largest weight.
 
-    Vectors are rows of term numbers with one positive weight for each. Examples are laid out by their heaviest
-    term, which puts similar ones into the same block and so tightens the bounds.
+    Vectors are rows of term numbers with one positive weight for each. Examples are laid out by the term that adds
+    most to their cosines with the others, which puts similar ones into the same block and so tightens the bounds.
     """
 
     def __init__(self, terms: Ragged, weights: np.ndarray, n_terms: int):
-        filled, example = np.flatnonzero(terms.lengths), terms.rows()
-        heaviest = terms.values[np.lexsort((weights, example))[terms.offsets[filled + 1] - 1]]
-        self._n_blocks = len(filled) // _EXAMPLES_PER_BLOCK + 1
-        self._examples = np.full((self._n_blocks, _EXAMPLES_PER_BLOCK), -1)
-        self._examples.flat[: len(filled)] = laid_out = filled[np.argsort(heaviest, kind="stable")]
-        place = np.zeros(len(terms), np.int64)
-        place[laid_out] = np.arange(len(filled))
-
-        block, seat = np.divmod(place[example], _EXAMPLES_PER_BLOCK)
-        order = np.lexsort((block, terms.values))
-        offsets = run_offsets(terms.values[order], block[order])
-        self._seats, self._weights = Ragged(seat[order], offsets), Ragged(weights[order], offsets)
-        self._block, self._block_max = block[order][offsets[:-1]], self._weights.reduce(np.maximum)
-        per_term = np.bincount(terms.values[order][offsets[:-1]], minlength=n_terms)
-        self._lists = Ragged(np.arange(len(self._block)), offsets_of(per_term))
+        reach = terms.with_values(weights * np.bincount(terms.values, weights, n_terms)[terms.values])
+        typical = terms.keep(reach.values == reach.reduce(np.maximum)[terms.rows()]).reduce(np.maximum)
+        members = [own for own in np.array_split(np.argsort(typical, kind="stable"), _BLOCKS) if len(own)]
+        self._blocks = [_Block(own, *_rows_of(terms, weights, own), n_terms) for own in members]
 
     def nearest(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the numbers and cosines of its ``k`` nearest examples; the lower number wins a tie.
 
-        Examples that share no term are no neighbours: the rows are padded with -1 and 0. All queries visit their
-        blocks together, best bound first, and each stops once no bound reaches its ``k``-th cosine.
+        Examples that share no term are no neighbours: the rows are padded with -1 and 0. Each query first visits the
+        block with the best bound, and then only those whose bound reaches its ``k``-th cosine so far.
         """
-        lists = self._lists.take(terms.values)
-        piece, query, weight = lists.values, terms.rows()[lists.rows()], weights[lists.rows()]
-        cell = query * self._n_blocks + self._block[piece]
-        bounds = np.bincount(cell, weight * self._block_max[piece], len(terms) * self._n_blocks)
-        bounds = bounds.reshape(len(terms), self._n_blocks)
         examples, cosines = np.full((len(terms), k), -1), np.zeros((len(terms), k))
-        while True:
-            block, bound = bounds.argmax(axis=1), bounds.max(axis=1)
-            searching = (bound > 0) & (bound + 10.0**-_PLACES >= cosines[:, -1])
-            active = np.flatnonzero(searching)
-            if not len(active):
-                return examples, cosines
-            bounds[active, block[active]] = 0
-            visited = np.flatnonzero(searching[query] & (self._block[piece] == block[query]))
-            seats = self._seats.take(piece[visited])
-            products = self._weights.take(piece[visited]).values * weight[visited][seats.rows()]
-            row = np.searchsorted(active, query[visited])[seats.rows()]
-            found = np.bincount(row * _EXAMPLES_PER_BLOCK + seats.values, products, len(active) * _EXAMPLES_PER_BLOCK)
-            all_cosines = np.hstack([cosines[active], found.reshape(len(active), -1).round(_PLACES)])
-            all_examples = np.hstack([examples[active], self._examples[block[active]]])
-            best = np.lexsort((all_examples, -all_cosines))[:, :k]
-            cosines[active] = np.take_along_axis(all_cosines, best, axis=1)
-            examples[active] = np.take_along_axis(all_examples, best, axis=1)
+        bounds = [terms.with_values(weights * block.largest[terms.values]).reduce() for block in self._blocks]
+        best = np.argmax(bounds, axis=0) if bounds else None
+        for is_first_visit in (True, False):
+            for number, (block, bound) in enumerate(zip(self._blocks, bounds)):
+                may_improve = (bound > 0) & (bound + 10.0**-_PLACES >= cosines[:, -1])
+                if len(visitors := np.flatnonzero(may_improve & ((best == number) == is_first_visit))):
+                    found = block.cosines(*_rows_of(terms, weights, visitors)).round(_PLACES)
+                    met = np.hstack([examples[visitors], np.broadcast_to(block.examples, found.shape)])
+                    examples[visitors], cosines[visitors] = _best(met, np.hstack([cosines[visitors], found]), k)
+        return examples, cosines
+
+
+class _Block:
+    def __init__(self, examples: np.ndarray, terms: Ragged, weights: np.ndarray, n_terms: int):
+        self.examples, self.largest = examples, np.zeros(n_terms)
+        np.maximum.at(self.largest, terms.values, weights)
+        holders, seats = np.bincount(terms.values, minlength=n_terms), terms.rows()
+        is_dense = holders > max(_DENSE_SHARE * len(examples), 4)
+        self._dense_row = np.where(is_dense, is_dense.cumsum() - 1, -1).astype(np.int32)
+        self._dense, in_dense = np.zeros((is_dense.sum(), len(examples))), is_dense[terms.values]
+        self._dense[self._dense_row[terms.values[in_dense]], seats[in_dense]] = weights[in_dense]
+        listed = np.flatnonzero(~in_dense)[np.argsort(terms.values[~in_dense])]
+        self._starts = offsets_of(holders * ~is_dense).astype(np.int32)
+        self._seats, self._weights = seats[listed], weights[listed]
+
+    def cosines(self, terms: Ragged, weights: np.ndarray) -> np.ndarray:
+        query, row = terms.rows(), self._dense_row[terms.values]
+        # The terms without a dense list land in a spare last column.
+        dense = np.zeros((len(terms), len(self._dense) + 1))
+        dense[query, row] = weights
+        found = dense[:, :-1] @ self._dense
+        starts = self._starts[terms.values]
+        lengths = self._starts[terms.values + 1] - starts
+        postings = ranges(starts, lengths)
+        cells = np.repeat(query * len(self.examples), lengths) + self._seats[postings]
+        products = np.repeat(weights, lengths) * self._weights[postings]
+        return found + np.bincount(cells, products, found.size).reshape(found.shape)
+
+
+def _rows_of(terms: Ragged, weights: np.ndarray, rows: np.ndarray) -> tuple[Ragged, np.ndarray]:
+    places = ranges(terms.offsets[rows], terms.lengths[rows])
+    return Ragged.of_lengths(terms.values[places], terms.lengths[rows]), weights[places]
+
+
+def _best(examples: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Only what reaches a row's ``k``-th cosine is sorted."""
+    row, column = np.nonzero((cosines >= np.partition(cosines, -k, axis=1)[:, [-k]]) & (cosines > 0))
+    column = column[np.lexsort((examples[row, column], -cosines[row, column], row))]
+    rank = np.arange(len(row)) - np.searchsorted(row, row)
+    row, column, rank = row[rank < k], column[rank < k], rank[rank < k]
+    nearest, theirs = np.full((len(cosines), k), -1), np.zeros((len(cosines), k))
+    nearest[row, rank], theirs[row, rank] = examples[row, column], cosines[row, column]
+    return nearest, theirs

@@ -1,71 +1,100 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A few words make a long text toxic, and over the whole vocabulary its nearest neighbours would be texts on the same
-topic. So, as usual in nearest-neighbour text categorisation (Yang and Pedersen 1997), vectors hold only the terms
-that a significance test ties to the label. Terms are words and their first few bytes, which stand in for stems.
+Every example is indexed with all of its terms, which are words and their first few bytes, standing in for stems. A few
+words make a long text toxic, so by plain TF-IDF its neighbours would be texts on the same topic. Each term's IDF is
+therefore multiplied by a weight of at least 1, which rises with the evidence that the term is tied to the label.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import HashLookup, Ragged, offsets_of
+from tallyworks.llm.arrays import HashLookup, Ragged
 from tallyworks.llm.calibration import log_loss, platt_scaling, sigmoid
 from tallyworks.llm.corpus import labelled_sample, stored
 from tallyworks.llm.neighbours import CosineIndex
 from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
 from tallyworks.llm.words import Words, ngrams
 
-_STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6)
 _FOLDS = 5
-# A term is selected if its G statistic reaches this, and it is some times as common in toxic examples. Cross-validation
-# decides how many times.
-_MIN_G, _RATE_RATIOS = 16.0, (8, 16, 48)
-# Different words with one stem are more evidence for it than one word, but no single example can make it significant.
-_MENTIONS_PER_EXAMPLE = 3
+# A telling term multiplies the odds of toxicity by one of these. Cross-validation among the examples decides which.
+_ODDS_RATIOS = (16, 64)
+# The weight of a term that is certainly telling. It lets one such word outweigh the rest of a very long text.
+_TELLING_WEIGHT = 1_000
 # The weight of an imagined harmless neighbour, so that a few distant examples make only a weak vote.
 _ABSTENTION = 1.0
 _VERDICT = "score double, evidence array<struct<doc_id: long, similarity: double, label: int>>"
 
 
+@dataclass(frozen=True)
+class Examples:
+    """Labelled documents in order of id, as the numbers of their ``terms`` and how often each occurs."""
+
+    doc_ids: np.ndarray
+    labels: np.ndarray
+    folds: np.ndarray
+    terms: Ragged
+    counts: np.ndarray
+
+    def where(self, mask: np.ndarray) -> Examples:
+        rows = np.flatnonzero(mask)
+        counts = self.terms.with_values(self.counts).take(rows).values
+        return Examples(self.doc_ids[rows], self.labels[rows], self.folds[rows], self.terms.take(rows), counts)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The selected terms with their IDF, the index of the examples, and the line that calibrates the votes."""
+    """The examples, all their terms with the corpus's IDF, and the ``line`` that calibrates the votes.
+
+    The index is several times as large as the examples, so each process builds it when it first needs it.
+    """
 
     vocabulary: HashLookup
     idf: np.ndarray
-    index: CosineIndex
-    doc_ids: np.ndarray
-    labels: np.ndarray
+    examples: Examples
     neighbours: int
+    odds_ratio: float = _ODDS_RATIOS[0]
     line: tuple[float, ...] = (0.0, 0.0, -np.inf)
 
+    @cached_property
+    def term_weights(self) -> np.ndarray:
+        return self.idf * _TELLING_WEIGHT ** _chances_of_telling(self.examples, len(self.idf), self.odds_ratio)
+
+    @cached_property
+    def index(self) -> CosineIndex:
+        weights, _ = _unit_vectors(self.examples.terms, self.examples.counts, self.term_weights)
+        return CosineIndex(self.examples.terms, weights, len(self.idf))
+
     def poll(self, terms: Ragged, counts: np.ndarray) -> tuple[np.ndarray, Ragged, np.ndarray]:
         """Each text's votes, its neighbours, and their cosines.
 
         The votes are the toxic share of the neighbours, weighted by squared cosine, and that share times the log of
-        the vector's squared length: a cosine cannot tell one stray term from a tirade.
+        the vector's squared length in telling terms: a cosine cannot tell one stray term from a tirade.
         """
-        terms, weights, lengths = _unit_vectors(terms, counts, self.idf)
+        weights, lengths = _unit_vectors(terms, counts, self.term_weights)
         examples, cosines = self.index.nearest(terms, weights, self.neighbours)
         found = examples >= 0
         voters, cosines = Ragged.of_lengths(examples[found], found.sum(axis=1)), cosines[found]
-        toxic = voters.with_values(cosines**2 * self.labels[voters.values]).reduce()
+        toxic = voters.with_values(cosines**2 * self.examples.labels[voters.values]).reduce()
         toxic /= voters.with_values(cosines**2).reduce() + _ABSTENTION
-        return np.column_stack([toxic, toxic * np.log1p(lengths**2)]), voters, cosines
+        return np.column_stack([toxic, toxic * np.log1p((lengths / _TELLING_WEIGHT) ** 2)]), voters, cosines
 
     def log_odds(self, votes: np.ndarray) -> np.ndarray:
         return votes @ self.line[:-1] + self.line[-1]
 
     def verdicts(self, texts: pa.Array) -> pa.Array:
         votes, voters, cosines = self.poll(*_known_terms(texts, self.vocabulary))
-        evidence = struct_of(doc_id=self.doc_ids[voters.values], similarity=cosines, label=self.labels[voters.values])
+        doc_ids, labels = self.examples.doc_ids[voters.values], self.examples.labels[voters.values]
+        evidence = struct_of(doc_id=doc_ids, similarity=cosines, label=labels)
         listed = pa.ListArray.from_arrays(pa.array(voters.offsets, pa.int32()), evidence)
         return struct_of(score=sigmoid(self.log_odds(votes)), evidence=listed)
 
@@ -74,101 +103,100 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     label: str = "toxic",
-    max_examples: int = 20_000,
-    max_terms: int = 4_096,
+    max_examples: int = 4_000,
+    max_example_bytes: int = 32 * 2**20,
     neighbours: int = 15,
 ) -> ToxicityModel:
-    """Index at most ``max_examples`` labelled documents over at most ``max_terms`` terms.
+    """Index a sample of whole labelled documents: at most ``max_examples``, of ``max_example_bytes`` together.
 
     Document frequencies are counted over all of ``docs``. Votes are calibrated by cross-validation, with the terms
-    selected anew for each fold. Copies, and most near copies, with the same label are one example; otherwise their
-    incidental words would look significant. So are rows that share an id. Without a toxic example, every text scores 0.
+    weighted anew for each fold. Copies, and most near copies, with the same label are one example; otherwise their
+    incidental words would look telling. So are rows that share an id. Without a toxic example, every text scores 0.
     """
-    sample = labelled_sample(docs, labels, label, max_examples).groupBy("doc_id", "label")
-    sample = sample.agg(F.max("text").alias("text")).withColumn("family", map_texts(_family, "long"))
-    firsts = sample.groupBy("family", "label").agg(F.min(F.struct("doc_id", "text")).alias("first"))
-    examples = stored(firsts.select("first.*", "label", F.pmod("family", F.lit(_FOLDS)).alias("fold")))
-    hashes, mentions, totals = _candidate_terms(examples, max_terms)
-    vocabulary = HashLookup(hashes)
-    idf = _inverse_document_frequencies(docs, vocabulary)
-
-    def counted(texts: pa.Array) -> pa.Array:
-        terms, counts = _known_terms(texts, vocabulary)
-        return struct_of(terms=terms.to_arrow(), counts=terms.with_values(counts).to_arrow())
-
-    vectors = examples.withColumn("vector", map_texts(counted, "terms array<long>, counts array<long>"))
-    table = vectors.select("doc_id", "label", "fold", "vector.*").toArrow().sort_by("doc_id")
-    terms, counts = Ragged.from_arrow(table["terms"]), Ragged.from_arrow(table["counts"])
-    doc_ids, is_toxic, fold = (table[name].to_numpy() for name in ("doc_id", "label", "fold"))
-
-    def model_without(left_out: int, ratio: float) -> ToxicityModel:
-        folds, rows = np.arange(_FOLDS) != left_out, np.flatnonzero(fold != left_out)
-        selected = idf * _is_telling(mentions[:, folds].sum(axis=1), totals[folds].sum(axis=0), ratio)
-        known, weights, _ = _unit_vectors(terms.take(rows), counts.take(rows).values, selected)
-        index = CosineIndex(known, weights, len(hashes))
-        return ToxicityModel(vocabulary, selected, index, doc_ids[rows], is_toxic[rows], neighbours)
-
-    def calibrated(ratio: float) -> tuple[float, ToxicityModel]:
-        votes = np.zeros((len(table), 2))
-        for left_out in range(_FOLDS):
-            rows = np.flatnonzero(fold == left_out)
-            votes[rows], _, _ = model_without(left_out, ratio).poll(terms.take(rows), counts.take(rows).values)
-        model = replace(model_without(-1, ratio), line=tuple(platt_scaling(votes, is_toxic)))
-        return log_loss(model.log_odds(votes), is_toxic), model
-
-    if not is_toxic.any():
-        return model_without(-1, _RATE_RATIOS[0])
-    return min(map(calibrated, _RATE_RATIOS), key=lambda candidate: candidate[0])[1]
+    vocabulary, examples = _examples(labelled_sample(docs, labels, label, max_examples), max_example_bytes)
+    model = ToxicityModel(vocabulary, _inverse_document_frequencies(docs, vocabulary), examples, neighbours)
+    if not examples.labels.any():
+        return model
+    candidates = [
+        (replace(model, odds_ratio=ratio, line=tuple(platt_scaling(votes, examples.labels))), votes)
+        for ratio, votes in _held_out_votes(docs.sparkSession, model).items()
+    ]
+    return min(candidates, key=lambda pair: log_loss(pair[0].log_odds(pair[1]), examples.labels))[0]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id``, the probability ``score`` that it is toxic, and its nearest examples as ``evidence``.
 
-    The score depends on the text alone, so null and repeated ids pass through. A text without any selected term,
-    such as a null or empty one, has no evidence and the score of a unanimous harmless vote. Of equally near
-    examples the smaller id counts. The model is broadcast, and the documents are not shuffled.
+    The score depends on the whole text alone, however long, so null and repeated ids pass through and other columns
+    are ignored. A text that shares no term with any example, such as a null or empty one, has no evidence and the score
+    of a unanimous harmless vote. Of equally near examples the smaller id counts. No documents give no rows. The model
+    is broadcast, and the documents are not shuffled.
     """
     shared = share(docs.sparkSession, model)
     verdict = map_texts(lambda texts: shared.value.verdicts(texts), _VERDICT)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
-def _candidate_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted hashes of the terms that lean most towards toxic examples.
-
-    With them come the mentions of each term, and those of all terms together, by fold and label.
+def _examples(sample: DataFrame, max_bytes: int) -> tuple[HashLookup, Examples]:
+    def counted(texts: pa.Array) -> pa.Array:
+        terms, counts = _counted_terms(texts)
+        return struct_of(hashes=terms.to_bytes(), counts=terms.with_values(counts.astype(np.int32)).to_bytes())
+
+    sample = sample.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
+    families = sample.withColumn("family", map_texts(_family, "long")).groupBy("family", "label")
+    firsts = stored(families.agg(F.min(F.struct("doc_id", "text")).alias("first")).select("first.*", "label", "family"))
+    sizes = sorted(firsts.selectExpr("xxhash64(doc_id)", "coalesce(octet_length(text), 0)").collect())
+    fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), max_bytes, "right")
+    if fitting < len(sizes):
+        firsts = firsts.filter(F.xxhash64("doc_id") < sizes[fitting][0])
+    vectors = firsts.withColumn("vector", map_texts(counted, "hashes binary, counts binary"))
+    table = vectors.selectExpr("doc_id", "label", f"pmod(family, {_FOLDS})", "vector.*").toArrow().sort_by("doc_id")
+    terms = Ragged.from_bytes(table["hashes"], np.uint64)
+    vocabulary = HashLookup(np.unique(terms.values))
+    numbers = terms.with_values(np.searchsorted(vocabulary.hashes, terms.values).astype(np.int32))
+    counts = Ragged.from_bytes(table["counts"], np.int32).values
+    return vocabulary, Examples(*(table[i].to_numpy() for i in range(3)), numbers, counts)
+
+
+def _held_out_votes(spark: SparkSession, model: ToxicityModel) -> dict[float, np.ndarray]:
+    """For each odds ratio, every example's votes from the folds that it is not in. Each fold is a task."""
+    shared, trials = share(spark, model), list(itertools.product(_ODDS_RATIOS, range(_FOLDS)))
+
+    def poll(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trial in (trial for batch in batches for trial in batch["id"].to_pylist()):
+            (ratio, fold), examples = trials[trial], shared.value.examples
+            own, others = examples.where(examples.folds == fold), examples.where(examples.folds != fold)
+            votes, _, _ = replace(shared.value, examples=others, odds_ratio=ratio).poll(own.terms, own.counts)
+            yield pa.record_batch({"trial": [trial], "votes": [votes.tobytes()]})
+
+    votes = {ratio: np.zeros((len(model.examples.folds), 2)) for ratio in _ODDS_RATIOS}
+    polled = spark.range(len(trials), numPartitions=len(trials)).mapInArrow(poll, "trial long, votes binary")
+    for trial, packed in polled.collect():
+        ratio, fold = trials[trial]
+        votes[ratio][model.examples.folds == fold] = np.frombuffer(packed).reshape(-1, 2)
+    shared.destroy()
+    return votes
+
+
+def _chances_of_telling(examples: Examples, n_terms: int, odds_ratio: float) -> np.ndarray:
+    """Each term's posterior probability of being telling rather than indifferent to the label.
+
+    The share of telling terms is estimated from the examples too, by expectation maximisation (Efron 2008).
     """
-
-    def mentioned_terms(texts: pa.Array) -> pa.Array:
-        terms, words = _terms(Words.alphanumeric(texts).without_repeats()).distinct()
-        times = np.minimum(words, _MENTIONS_PER_EXAMPLE)
-        return Ragged(np.repeat(terms.values.view(np.int64), times), offsets_of(times)[terms.offsets]).to_arrow()
-
-    def by_cell(amount: Column) -> Column:
-        cell = 2 * F.col("fold") + F.col("label")
-        return F.array(*(F.coalesce(F.sum(F.when(cell == i, amount)), F.lit(0)) for i in range(2 * _FOLDS)))
-
-    lists = stored(examples.select("fold", "label", map_texts(mentioned_terms, "array<long>").alias("terms")))
-    totals = np.array(lists.agg(by_cell(F.size("terms"))).first()[0]).reshape(_FOLDS, 2)
-    expected = float(totals[:, 1].sum() / max(totals.sum(), 1))
-    lean = (F.sum("label") - expected * F.count("*")) / F.sqrt(F.count("*"))
-    terms = lists.withColumn("term", F.explode("terms")).groupBy("term")
-    terms = terms.agg(by_cell(F.lit(1)).alias("mentions"), lean.alias("lean"), F.sum("label").alias("toxic"))
-    best = terms.filter("lean > 0 AND toxic > 1").orderBy(F.desc("lean"), "term").limit(max_terms).toArrow()
-    hashes = best["term"].to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    return hashes[order], Ragged.from_arrow(best["mentions"]).values.reshape(-1, _FOLDS, 2)[order], totals
-
-
-def _is_telling(mentions: np.ndarray, totals: np.ndarray, ratio: float) -> np.ndarray:
-    """Which terms are tied to toxicity, given their harmless and toxic mentions and each label's total of terms."""
-    expected = mentions.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
-    g = 2 * (mentions * np.log(np.maximum(mentions, 1) / np.maximum(expected, 1e-12))).sum(axis=1)
-    return (g >= _MIN_G) & (mentions[:, 1] * totals[0] >= ratio * mentions[:, 0] * totals[1])
+    is_toxic = examples.labels[examples.terms.rows()]
+    toxic, holders = (np.bincount(examples.terms.values, weights, n_terms) for weights in (is_toxic, None))
+    usual_share = toxic.sum() / max(holders.sum(), 1)
+    evidence = toxic * np.log(odds_ratio) - holders * np.log1p(usual_share * (odds_ratio - 1))
+    values, n_terms_with = np.unique(evidence, return_counts=True)
+    prior, earlier = -np.log1p(n_terms), np.inf
+    while abs(prior - earlier) > 1e-3:
+        telling = sigmoid(prior + values) @ n_terms_with
+        prior, earlier = np.log((telling + 1) / (n_terms - telling + 1)), prior
+    return sigmoid(prior + evidence)
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: HashLookup) -> np.ndarray:
-    n_terms = len(vocabulary.hashes)
+    shared, n_terms = share(docs.sparkSession, vocabulary), len(vocabulary.hashes)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The place after the last term counts the documents.
@@ -176,33 +204,34 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: HashLookup) -> np
         for batch in batches:
             holders[-1] += len(batch)
             for texts in text_portions(batch["text"]):
-                holders[:-1] += np.bincount(_known_terms(texts, vocabulary)[0].values, minlength=n_terms)
+                holders[:-1] += np.bincount(_known_terms(texts, shared.value)[0].values, minlength=n_terms)
         yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
 
     counts = docs.select("text").mapInArrow(tally, "term long, holders long").groupBy("term").sum("holders").toArrow()
+    shared.destroy()
     holders = np.bincount(counts[0].to_numpy(), counts[1].to_numpy(), n_terms + 1)
     return 1 + np.log((1 + holders[-1]) / (1 + holders[:-1]))
 
 
-def _terms(words: Words) -> Ragged:
-    """The hashes of every word and of its stems that are shorter than itself."""
-    hashes = np.column_stack([words.hashes(length).values for length in (None, *_STEM_BYTES)])
-    is_new = words.lengths[:, None] > np.array([0, *_STEM_BYTES])
-    return Ragged(hashes.ravel(), hashes.shape[1] * words.offsets).keep(is_new.ravel())
+def _counted_terms(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+    """The distinct hashes of each text's words and of their stems that are shorter than the word, with their counts."""
+    words = Words.alphanumeric(texts)
+    hashes = np.column_stack([words.hashes(length).values for length in (None, *STEM_BYTES)])
+    is_new = words.lengths[:, None] > np.array([0, *STEM_BYTES])
+    return Ragged(hashes.ravel(), hashes.shape[1] * words.offsets).keep(is_new.ravel()).distinct()
 
 
 def _known_terms(texts: pa.Array, vocabulary: HashLookup) -> tuple[Ragged, np.ndarray]:
-    terms = _terms(Words.alphanumeric(texts))
+    terms, counts = _counted_terms(texts)
     numbers = vocabulary.positions(terms.values)
-    return terms.with_values(numbers).keep(numbers >= 0).distinct()
+    return terms.with_values(numbers).keep(numbers >= 0), counts[numbers >= 0]
 
 
-def _unit_vectors(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    """TF-IDF vectors, with logarithmic frequencies and without terms of IDF 0, and the lengths divided out of them."""
-    weights = (1 + np.log(counts)) * idf[terms.values]
-    terms, weights = terms.keep(weights > 0), weights[weights > 0]
+def _unit_vectors(terms: Ragged, counts: np.ndarray, term_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights of TF-IDF vectors with logarithmic frequencies, and the lengths divided out of them."""
+    weights = (1 + np.log(counts)) * term_weights[terms.values]
     lengths = np.sqrt(terms.with_values(weights**2).reduce())
-    return terms, weights / lengths[terms.rows()], lengths
+    return weights / lengths[terms.rows()], lengths
 
 
 def _family(texts: pa.Array) -> pa.Array:

@@ -1,10 +1,16 @@
+import math
+import re
+from collections import Counter
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.neighbours import CosineIndex
 from tallyworks.llm.queries import toxicity_scores
 from tallyworks.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallyworks.llm.words import Words
 from tests.llm import plain
 from tests.llm.texts import ODD_DOCUMENTS, VERY_LONG, prose
 
@@ -49,6 +55,42 @@ def test_insults_at_the_end_of_a_very_long_text_are_caught_with_evidence(labelle
     assert {(example.doc_id % 4, example.label) for example in rude.evidence[:5]} == {(0, 1)}
 
 
+def test_scores_and_evidence_equal_dense_vectors_over_every_term(spark, sample, sample_documents):
+    def counted(text):
+        words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+        return Counter([*words, *(word[:n] for word in words for n in (4, 5, 6) if len(word) > n)])
+
+    docs, labels = (spark.read.parquet(f"{sample}/{name}.parquet") for name in ("documents", "labels"))
+    model = fit_toxicity_model(docs, labels)
+    counts, ids = {doc_id: counted(text) for doc_id, text in sample_documents}, model.examples.doc_ids.tolist()
+    terms = sorted({term for doc_id in ids for term in counts[doc_id]})
+    numbers = model.vocabulary.positions(Words.between_spaces(pa.array(terms).view(pa.string())).hashes().values)
+    boosts, holders = (model.term_weights / model.idf)[numbers], Counter(t for own in counts.values() for t in own)
+    weights = boosts * [1 + math.log((1 + len(counts)) / (1 + holders[term])) for term in terms]
+    assert sorted(numbers) == list(range(len(model.idf))) and boosts.min() >= 1
+
+    def vector(doc_id):
+        frequencies = np.array([counts[doc_id].get(term, 0) for term in terms])
+        return weights * (frequencies > 0) * (1 + np.log(frequencies.clip(1)))
+
+    examples = np.array([own / (np.linalg.norm(own) or 1) for own in map(vector, ids)])
+    for doc_id, score, evidence in score_toxicity(docs, model).collect()[::8]:
+        length = np.linalg.norm(vector(doc_id)) or 1
+        cosines = (examples @ vector(doc_id) / length).round(10)
+        nearest = [i for i in np.argsort(-cosines, kind="stable")[:15] if cosines[i] > 0]
+        share = cosines[nearest] ** 2 @ model.examples.labels[nearest] / (1 + (cosines[nearest] ** 2).sum())
+        log_odds = np.dot(model.line, [share, share * math.log1p(length**2 / 1e6), 1])
+        assert [example.doc_id for example in evidence] == [ids[i] for i in nearest]
+        assert score == pytest.approx(1 / (1 + math.exp(-log_odds)))
+
+
+def test_held_out_labels_change_no_score(spark, sample, tmp_path):
+    (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
+    flipped = "IF(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic) AS toxic"
+    spark.read.parquet(f"{sample}/labels.parquet").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
+    assert sorted(toxicity_scores(spark, str(tmp_path)).collect()) == sorted(toxicity_scores(spark, sample).collect())
+
+
 def test_odd_rows_all_get_a_score(labelled, odd_documents, no_documents):
     docs, labels = labelled
     model = fit_toxicity_model(odd_documents.unionByName(docs, allowMissingColumns=True), labels)
@@ -68,4 +110,5 @@ def test_held_out_accuracy_and_calibration(spark, data_dir):
     scores = toxicity_scores(spark, source).collect()
     assert all(row.held_out == plain.in_fold(row.doc_id, 4, 2) for row in scores)
     assert plain.held_out_f1(scores, source, "toxic") > 0.9
+    assert np.mean([row.evidence != "" for row in scores]) > 0.99
     assert np.mean([row.score for row in scores]) == pytest.approx(np.mean([row.predicted for row in scores]), abs=0.02)
