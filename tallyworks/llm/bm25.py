@@ -16,10 +16,11 @@ class Bm25Index:
     """Indexes entries that are given as rows of term hashes.
 
     An entry's BM25 weights are divided by their sum, so that a score is the share of the entry that a query holds
-    and one threshold suits entries of all lengths.
+    and one threshold suits entries of all lengths. Where some ``stretch`` of that many consecutive terms would then
+    score less than ``stretch_score``, they are divided by less.
     """
 
-    def __init__(self, entries: Ragged):
+    def __init__(self, entries: Ragged, stretch: int = 0, stretch_score: float = 0.0):
         self._end = len(entries)
         distinct, frequency = entries.distinct()
         hashes, term, holders = np.unique(distinct.values, return_inverse=True, return_counts=True)
@@ -27,7 +28,13 @@ class Bm25Index:
         rarity = np.log1p((self._end - holders + 0.5) / (holders + 0.5))
         relative_length = entries.lengths * self._end / max(len(entries.values), 1)
         weight = rarity[term] * frequency * (_K1 + 1) / (frequency + _K1 * (1 - _B + _B * relative_length[entry]))
-        weight /= np.bincount(entry, weight)[entry]
+        totals = np.bincount(entry, weight, self._end)
+        if stretch:
+            term_at = np.searchsorted(hashes, entries.values)
+            posting_at = np.searchsorted(entry * len(hashes) + term, entries.rows() * len(hashes) + term_at)
+            lightest = _lightest_stretches(entries.with_values((weight / frequency)[posting_at]), stretch)
+            totals = np.minimum(totals, lightest / (stretch_score + _SLACK))
+        weight /= totals[entry]
 
         # Every posting list ends in an entry beyond the last, at which its cursors come to rest.
         keys = np.concatenate([self._key(term, entry), self._key(np.arange(len(hashes)), self._end)])
@@ -83,3 +90,11 @@ class Bm25Index:
         """The entry and weight of each term's first posting at or after ``entry``."""
         posting = np.searchsorted(self._keys, self._key(term, entry))
         return self._keys[posting] - self._key(term, 0), self._weights[posting]
+
+
+def _lightest_stretches(weights: Ragged, stretch: int) -> np.ndarray:
+    """The least sum of that many consecutive weights in each row; infinite for a shorter row."""
+    counts, sums = (weights.lengths - stretch + 1).clip(0), np.append(0, weights.values.cumsum())
+    starts = ranges(weights.offsets[:-1], counts)
+    lightest = Ragged.of_lengths(sums[starts + stretch] - sums[starts], counts).reduce(np.minimum)
+    return np.where(counts > 0, lightest, np.inf)

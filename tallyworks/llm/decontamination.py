@@ -8,23 +8,27 @@ pairs of adjacent words, because single words leave almost nothing for WAND to s
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import Ragged, offsets_of, ranges, run_offsets
+from tallyworks.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets
 from tallyworks.llm.bm25 import Bm25Index
 from tallyworks.llm.corpus import stored
 from tallyworks.llm.tasks import map_texts, share, struct_of
 from tallyworks.llm.words import Words, ngrams
+from tallyworks.operators.joins import lookup
 
 _LEAKS = "array<struct<item_id: long, question_overlap: double, answer_overlap: double>>"
-# Longer items are indexed in pieces of at most this many terms. Passages are twice as long and overlap by half, so
-# a quoted piece always lies wholly inside one passage.
+# Longer items are indexed in overlapping pieces of at most this many terms. Passages are twice as long and overlap by
+# half, so a quoted piece always lies wholly inside one passage.
 _PIECE_TERMS = 64
+# A Python worker holds this many indexes at once, each some ten times the size of its items.
+INDEXES_PER_SCAN = 16
 
 
 @dataclass(frozen=True)
@@ -54,11 +58,13 @@ def find_leaks(
     """For each row: ``doc_id``, ``contaminated``, and its ``leaks`` (item id, overlap of question and of answer).
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. That is the question if ``answer`` names a column;
-    otherwise the last quarter of its words stands for the answer. The documents are not shuffled: an index over about
-    ``index_bytes`` of items is broadcast, and a larger benchmark takes one pass for each such share.
+    otherwise the last quarter of its words stands for the answer. The documents are not shuffled: an index is broadcast for
+    each ``index_bytes`` of items, and one scan queries up to ``INDEXES_PER_SCAN`` of them. If that is not all, further
+    scans store only their hits, which are joined.
 
-    Null and empty texts, on either side, match nothing. Rows are judged one by one, so null and repeated ids pass
-    through; repeated items are reported once.
+    Null and empty texts, on either side, match nothing. Rows are judged one by one and whole, however long, so null
+    and repeated ids pass through; repeated items are reported once. Other columns are ignored, whatever their names.
+    No documents give no rows.
     """
     rows = _with_leaks(docs.select("doc_id", "text"), benchmark, rule, answer, index_bytes)
     leaks = F.sort_array("leaks").alias("leaks")
@@ -81,13 +87,31 @@ def _with_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, answer: s
     items = benchmark.select(F.col("item_id").cast("long"), "text", answers).distinct()
     total_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "text", "answer")) + 8)).first()[0] or 0
     shares = total_bytes // limit + 1
-    rows = docs.select(F.struct("*").alias("document"), F.array().cast(_LEAKS).alias("leaks"))
-    for number in range(shares):
-        part = items.filter(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == number).toArrow()
-        index = share(docs.sparkSession, _BenchmarkIndex(part, rule))
-        found = map_texts(lambda texts, index=index: index.value.leaks(texts), _LEAKS, "document.text")
-        rows = (stored(rows) if number else rows).withColumn("leaks", F.concat("leaks", found))
-    return rows
+    share_no = F.pmod(F.xxhash64(*items.columns), F.lit(shares))
+
+    def leaks_of_scan(first: int) -> Column:
+        parts = (items.filter(share_no == number).toArrow() for number in range(shares)[first:][:INDEXES_PER_SCAN])
+        indexes = [share(docs.sparkSession, _BenchmarkIndex(part, rule)) for part in parts]
+        return map_texts(lambda texts: _leaks([index.value for index in indexes], texts), _LEAKS, "document.text")
+
+    rows = docs.select(F.struct("*").alias("document"))
+    if shares <= INDEXES_PER_SCAN:
+        return rows.withColumn("leaks", leaks_of_scan(0))
+    rows = rows.withColumn("digest", F.sha2(F.coalesce("document.text", F.lit("")), 256))
+    later_scans = range(INDEXES_PER_SCAN, shares, INDEXES_PER_SCAN)
+    found = (rows.select("digest", leaks_of_scan(first).alias("more")) for first in later_scans)
+    hits = reduce(lambda a, b: a.union(b), (stored(scan.filter("size(more) > 0").distinct()) for scan in found))
+    hits = hits.groupBy("digest").agg(F.flatten(F.collect_list("more")).alias("more"))
+    joined = lookup(rows, hits, "digest", ["document.doc_id"]).withColumn("leaks", leaks_of_scan(0))
+    return joined.select("document", F.concat("leaks", F.coalesce("more", F.array())).alias("leaks"))
+
+
+def _leaks(indexes: list[_BenchmarkIndex], texts: pa.Array) -> pa.Array:
+    words = Words.alphanumeric(texts).hashes()
+    holders, found = zip(*(index.leaks(words) for index in indexes))
+    holders = np.concatenate(holders)
+    offsets = pa.array(offsets_of(np.bincount(holders, minlength=len(texts))), pa.int32())
+    return pa.ListArray.from_arrays(offsets, pa.concat_arrays(found).take(np.argsort(holders, kind="stable")))
 
 
 class _BenchmarkIndex:
@@ -104,24 +128,24 @@ class _BenchmarkIndex:
         whole = np.flatnonzero(self._runs.lengths > 0)
         alone = np.flatnonzero((given >= 2 * rule.run_words) & (3 * given < 2 * words.lengths))
         item, length = np.concatenate([whole, alone]), np.concatenate([terms.lengths[whole], given[alone] - 1])
-        pieces = -(-length // _PIECE_TERMS)
-        piece_lengths = (np.repeat(length, pieces) + ranges(0, pieces)) // np.repeat(pieces, pieces)
-        self._item_of_entry = np.repeat(item, pieces)
-        self._index = Bm25Index(Ragged.of_lengths(terms.values[ranges(terms.offsets[item], length)], piece_lengths))
-
-    def leaks(self, texts: pa.Array) -> pa.Array:
-        rule, words = self._rule, Words.alphanumeric(texts).hashes()
+        # Every stretch that counts as a quote lies within one piece, and is enough to retrieve it.
+        stretch = min(rule.quoted_words - 1, _PIECE_TERMS // 2)
+        step = _PIECE_TERMS - stretch + 1
+        pieces = 1 - (-(length - _PIECE_TERMS).clip(0) // step)
+        self._item_of_entry, skipped = np.repeat(item, pieces), ranges(0, pieces) * step
+        sizes = np.minimum(np.repeat(length, pieces), _PIECE_TERMS)
+        starts = terms.offsets[self._item_of_entry] + np.minimum(skipped, np.repeat(length, pieces) - sizes)
+        self._index = Bm25Index(Ragged.of_lengths(terms.values[ranges(starts, sizes)], sizes), stretch, rule.min_score)
+
+    def leaks(self, words: Ragged) -> tuple[np.ndarray, pa.StructArray]:
+        """The leaks in some texts, and the number of the text that holds each."""
+        rule = self._rule
         text_of_hit, item_of_hit = self._retrieve(ngrams(words, 2))
-        suspects, suspect_of_hit = np.unique(text_of_hit, return_inverse=True)
-        runs, _ = ngrams(words.take(suspects), rule.run_words).distinct()
-        overlaps = np.array([self._overlaps(item, runs[row]) for row, item in zip(suspect_of_hit, item_of_hit)])
-        whole, question, answer, quoted = overlaps.reshape(-1, 4).T
+        whole, question, answer, quoted = self._overlaps(words, text_of_hit, item_of_hit)
         asked = (question >= rule.min_question_overlap) & (self._question_words[item_of_hit] >= 2 * rule.run_words)
         leaked = (whole >= rule.min_overlap) | asked | (quoted >= rule.quoted_words)
-        ids = self._item_ids.take(item_of_hit[leaked])
-        found = struct_of(item_id=ids, question_overlap=question[leaked], answer_overlap=answer[leaked])
-        offsets = offsets_of(np.bincount(text_of_hit[leaked], minlength=len(texts)))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), found)
+        overlaps = {"question_overlap": question[leaked], "answer_overlap": answer[leaked]}
+        return text_of_hit[leaked], struct_of(item_id=self._item_ids.take(item_of_hit[leaked]), **overlaps)
 
     def _retrieve(self, terms: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and an item that one of its passages retrieves, ordered by text."""
@@ -138,13 +162,21 @@ class _BenchmarkIndex:
         texts, items = np.unique(pairs, axis=1)
         return texts, items
 
-    def _overlaps(self, item: int, text_runs: np.ndarray) -> tuple[float, float, float, int]:
-        """Given a text's sorted runs: the covered shares of item, question and answer, and the longest stretch."""
-        runs, run_words = self._runs[item], self._rule.run_words
-        shared = np.searchsorted(text_runs, runs, "right") - np.searchsorted(text_runs, runs)
-        if not shared.any():
-            return 0.0, 0.0, 0.0, 0
-        covered = np.convolve(shared, np.ones(run_words, np.int64)) > 0
-        question, answer = (part.sum() / max(len(part), 1) for part in np.split(covered, [self._question_words[item]]))
-        stretches = run_offsets(shared)
-        return covered.mean(), question, answer, (np.diff(stretches) * shared[stretches[:-1]]).max() + run_words - 1
+    def _overlaps(self, words: Ragged, texts: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, ...]:
+        """For each hit: the covered shares of the item, its question and its answer, and the longest stretch."""
+        run_words = self._rule.run_words
+        suspects, suspect = np.unique(texts, return_inverse=True)
+        theirs, runs = ngrams(words.take(suspects), run_words), self._runs.take(items)
+        present = np.sort(theirs.values ^ mix(theirs.rows().view(np.uint64)))
+        wanted = runs.values ^ mix(suspect[runs.rows()].view(np.uint64))
+        shared = np.flatnonzero(np.searchsorted(present, wanted, "right") > np.searchsorted(present, wanted))
+
+        n_words, hit = runs.lengths + run_words - 1, runs.rows()[shared]
+        covered = Ragged.of_lengths(np.zeros(n_words.sum(), np.int64), n_words)
+        first_word = shared + hit * (run_words - 1)
+        covered.values[first_word[:, None] + np.arange(run_words)] = 1
+        n_asked, total = self._question_words[items], covered.reduce()
+        asked = covered.keep(ranges(0, n_words) < n_asked[covered.rows()]).reduce()
+        stretches, longest = run_offsets(shared - np.arange(len(shared)), hit), np.zeros(len(items), np.int64)
+        np.maximum.at(longest, hit[stretches[:-1]], np.diff(stretches) + run_words - 1)
+        return total / n_words, asked / n_asked.clip(1), (total - asked) / (n_words - n_asked).clip(1), longest

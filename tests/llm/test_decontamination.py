@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tallyworks.llm import decontamination
 from tallyworks.llm.arrays import Ragged, mix
 from tallyworks.llm.bm25 import Bm25Index
 from tallyworks.llm.decontamination import drop_contaminated, find_leaks
@@ -12,6 +13,7 @@ from tallyworks.llm.queries import benchmark_leaks
 from tests.llm import plain
 from tests.llm.texts import ODD_DOCUMENTS, VERY_LONG, edited, prose
 from tests.support.compare import assert_rows
+from tests.support.plans import physical_plan
 
 
 @pytest.mark.parametrize("threshold", [0.2, 0.55, 0.9])
@@ -52,6 +54,26 @@ def test_quoted_reworded_and_long_items_are_found_at_any_offset(documents, frame
     assert_rows(found.select("doc_id", "leaks.item_id"), enumerate(cases.values()))
 
 
+def test_every_thirteen_words_of_a_long_item_are_a_leak(documents, frame):
+    words = prose("long", 400).split()
+    docs = documents((i, f"{prose(i, i % 90)} {' '.join(words[i : i + 13])} {prose(-i, 9)}") for i in range(388))
+    found = find_leaks(docs, frame("item_id long, text string", [(1, " ".join(words))]))
+    assert found.filter("contaminated").count() == 388
+
+
+@pytest.mark.parametrize("indexes_per_scan", [16, 4])
+def test_ten_shares_of_items_take_one_scan_and_more_scans_find_the_same(documents, frame, monkeypatch, indexes_per_scan):
+    monkeypatch.setattr(decontamination, "INDEXES_PER_SCAN", indexes_per_scan)
+    items = [prose(f"item {i}", 20) for i in range(40)]
+    docs = documents([*((i, f"{items[i]} {items[39 - i]}") for i in (0, 0, 5, 19)), (None, None)])
+    share_bytes = sum(len(item.encode()) + 8 for item in items) // 10 + 1
+
+    found = find_leaks(docs, frame("item_id long, text string", enumerate(items)), index_bytes=share_bytes)
+
+    assert ("Join" in physical_plan(found)) == (indexes_per_scan < 10)
+    assert_rows(found.select("doc_id", "leaks.item_id"), [*((i, [i, 39 - i]) for i in (0, 0, 5, 19)), (None, [])])
+
+
 def test_question_and_answer_are_verified_apart(documents, frame):
     question, answer = prose("question", 12), prose("answer", 50)
     benchmark = frame("item_id long, text string, solution string", [(9, question, answer)])
