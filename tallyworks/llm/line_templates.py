@@ -6,7 +6,7 @@ told by counting instead, so a leaf of any size is handled by aggregations and s
 
 * Tokens with a digit are masked beforehand, unless that would leave less than ``similarity`` of the line.
 * A token's *support* is the number of the leaf's lines that have it in the same place, each distinct line counted
-  once per document.
+  once per document. Here and below, all copies of a text are one document.
 * A line's *level* is the support that ``similarity`` of its tokens after the leading ones reach. Below
   ``min_documents``, the line is too unusual to belong to a recurring template.
 * A token is constant if its support is ``min_documents`` or more and above half the level. Any other is a variable
@@ -51,9 +51,9 @@ class TemplateTree:
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """For each row: ``doc_id``, its ``text`` without the lines of recurring templates, ``n_lines`` and ``n_dropped``.
 
-    Every such line goes, so remove copies of whole documents first. Other lines, blank ones included, stay exactly
-    as they are. A null text is one blank line and comes back empty. Rows with the same id and text count as one
-    document and get the same result; null ids are allowed.
+    Rows with the same text count as one document, whatever their ids, so copies keep their body. Near copies do count,
+    so remove those first. Other lines, blank ones included, stay exactly as they are, in a text of any length. A null
+    text is one blank line and comes back empty. Other columns are ignored, and no documents give no rows.
     """
     dropped = _recurring_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("dropped"))
     # This table grows with the corpus and compresses so well that Spark would take it for small and broadcast it.
@@ -77,7 +77,7 @@ def _recurring_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _recurring(occurrences: DataFrame, tree: TemplateTree) -> DataFrame:
-    counts = occurrences.groupBy("template_id").agg(F.count_distinct(*KEY).alias("n_documents"))
+    counts = occurrences.groupBy("template_id").agg(F.count_distinct("text_id").alias("n_documents"))
     return counts.filter(F.col("n_documents") >= tree.min_documents)
 
 
@@ -86,16 +86,17 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
 
     Lines travel as hashes. Text is fetched once per distinct line, and only in leaves that are full enough to matter.
     """
-    lines = docs.select(*document_key(), "text").select(*KEY, F.posexplode_outer(_lines()).alias("line_no", "line"))
+    lines = docs.select(*document_key(), F.xxhash64("text").alias("text_id"), "text")
+    lines = lines.select(*KEY, "text_id", F.posexplode_outer(_lines()).alias("line_no", "line"))
     masked = F.col("masked")
     lines = lines.withColumn("masked", tree.masked(F.col("line")))
     hashes = [tree.leaf(masked).alias("leaf"), F.when(masked != "", F.xxhash64(masked)).alias("line_id")]
-    lines = stored(lines.select(*KEY, "line_no", *hashes)).filter("line_id IS NOT NULL")
+    lines = stored(lines.select(*KEY, "text_id", "line_no", *hashes)).filter("line_id IS NOT NULL")
     full_leaves = lines.groupBy("leaf").count().filter(F.col("count") >= tree.min_documents).select("leaf")
     lines = stored(balanced_join(lines, full_leaves, "leaf", KEY).drop("leaf"))
 
-    once_per_document = lines.groupBy("line_id", *KEY).agg(F.min("line_no").alias("line_no"))
-    place, weight = F.min(F.struct(*KEY, "line_no")).alias("place"), F.count("*").alias("weight")
+    once_per_document = lines.groupBy("line_id", "text_id").agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
+    place, weight = F.min("place").alias("place"), F.count("*").alias("weight")
     distinct = once_per_document.groupBy("line_id").agg(place, weight).select("line_id", "weight", "place.*")
     wanted = distinct.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line_id", "weight")).alias("wanted"))
     sources = docs.select(*document_key(), "text").dropDuplicates(KEY).join(wanted, KEY)

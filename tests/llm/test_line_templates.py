@@ -15,7 +15,7 @@ def plainly_cleaned(docs, depth=3, similarity=0.5, min_documents=5):
         return tuple(masked if masked.count("<*>") <= (1 - similarity) * len(words) else words)
 
     supports = defaultdict(Counter)
-    for _, text in docs:
+    for text in {text for _, text in docs}:
         for line in set(map(tokens, text.split("\n"))):
             for place, token in enumerate(line):
                 supports[len(line), line[:depth], place][token] += 1
@@ -32,7 +32,8 @@ def plainly_cleaned(docs, depth=3, similarity=0.5, min_documents=5):
         return tuple(shown)
 
     parsed = [(doc_id, [(line, template(tokens(line))) for line in text.split("\n")]) for doc_id, text in docs]
-    spread = Counter(shape for _, lines in parsed for shape in {shape for _, shape in lines} - {None})
+    distinct = {tuple(lines) for _, lines in parsed}
+    spread = Counter(shape for lines in distinct for shape in {shape for _, shape in lines} - {None})
     for doc_id, lines in parsed:
         kept = [line for line, shape in lines if spread[shape] < min_documents]
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
@@ -53,6 +54,12 @@ def test_templates_with_variable_fields_go_and_all_else_stays(documents):
     assert_rows(recurring_templates(docs), [(template, 12) for template in templates])
 
 
+def test_copies_of_an_article_keep_their_body_and_lose_the_shared_footer(documents):
+    docs = documents((number, page(min(number, 6))[1]) for number in range(12))
+    expected = [(number, "\n".join(page(min(number, 6))[0])) for number in range(12)]
+    assert_rows(drop_template_lines(docs).select("doc_id", "text"), expected)
+
+
 def test_crowded_leaves_equal_the_plain_version(documents, as_if_large):
     rng = random.Random(0)
 
