@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import string
 import uuid
 
@@ -10,10 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import balanced_join, stored, whole_text
-from tallyworks.session import shuffle_partitions
-from tallyworks.sources.files import Folder
+from tallyworks.session import session_settings, shuffle_partitions
+from tallyworks.sources.store import latest_release, publish
+
+SORTED_SCANS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+RUNS_PER_MERGE = 4
 
-_LAYOUT_FILE = "layout.json"
 _ENTRIES = "text_sha256 string, keep_id bigint"
 
 
@@ -26,54 +27,97 @@ def text_digest() -> Column:
 
 
 class DigestIndex:
-    """One entry per text ever seen, in Parquet files at ``location`` that are bucketed and sorted by digest.
+    """One entry per text ever seen, in *runs* of Parquet files at ``location`` that are bucketed and sorted by digest.
 
-    New data is shuffled into the same buckets and merged with them, so the index itself is never shuffled.
-    ``buckets`` counts only when the index is created, and defaults to the session's shuffle partitions. Any later
-    session can open the location; one job at a time may add to it.
+    New data is shuffled into the same buckets and merged with each run, so the index is neither shuffled nor sorted.
+    Every batch adds a run. Runs are compacted the way a counter carries its digits, which keeps them few and rewrites
+    an entry only a few times ever. ``buckets`` counts only when the index is created, and defaults to the session's
+    shuffle partitions. Any later session can open the location; one job at a time may add to it.
     """
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
-        self._spark = spark
-        self._table = f"digest_index_{uuid.uuid5(uuid.NAMESPACE_URL, location).hex}"
-        folder, entries = Folder(spark, location), f"{location}/entries"
-        if not folder.last_name(_LAYOUT_FILE):
-            # The marker makes the folder exist, even in an object store, before it has entries.
-            Folder(spark, entries).create(f"_created_{uuid.uuid4().hex}", "")
-            folder.create(_LAYOUT_FILE, json.dumps({"buckets": buckets or shuffle_partitions(spark)}))
-        self.buckets = int(json.loads(folder.read(_LAYOUT_FILE))["buckets"])
-        quoted = entries.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._table} ({_ENTRIES}) USING parquet OPTIONS (compression 'zstd') "
-            f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
-        )
+        self._spark, self._location = spark, location
+        layout = latest_release(spark, location).state
+        self.buckets: int = layout.get("buckets", buckets or shuffle_partitions(spark))
+        self._runs: list[str] = layout.get("runs", [])
+        self._batches: int = layout.get("batches", 0)
 
     def entries(self) -> DataFrame:
         """``text_sha256``, and the ``keep_id`` of the document that stays for it."""
-        self._spark.catalog.refreshTable(self._table)
-        return self._spark.table(self._table)
+        return self._union(self._runs)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
-        """The rows whose ``text_sha256`` the index lacks, by a sort-merge anti-join, partitioned like the index."""
-        bucketed = digests.repartition(self.buckets, "text_sha256")
-        return bucketed.join(self.entries().hint("merge"), "text_sha256", "left_anti")
+        """The rows whose ``text_sha256`` the index lacks, by sort-merge anti-joins, partitioned like the index.
+
+        Spark trusts the order of the runs only under the settings ``SORTED_SCANS``.
+        """
+        rows = digests.repartition(self.buckets, "text_sha256")
+        for run in self._runs:
+            rows = rows.join(self._read(run).hint("merge"), "text_sha256", "left_anti")
+        return rows
 
-    def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Append the new texts of a batch, and say for each of its rows whether it stays.
+    def compact(self, buckets: int | None = None) -> None:
+        """Merge all runs into one; with more ``buckets`` if the index has outgrown those that it began with."""
+        entries, self.buckets = self.entries(), buckets or self.buckets
+        self._publish([self._write_run(entries)], batches=0)
+
+    def deduplicate(self, docs: DataFrame, batches: int = 1) -> DataFrame:
+        """Append the new texts, and say for each row whether it stays.
 
         A text that is already indexed stays with its earlier document. Of new equal texts the largest ``doc_id``
-        stays, a null id being the smallest; of repeated rows, one. Null and empty texts are equal. Adding a batch
+        stays, a null id being the smallest; of repeated rows, one. Null and empty texts are equal, and texts of any
+        length are compared whole. They are added in ``batches`` equal spans of ids, the highest first. Adding them
         again appends nothing and gives the same answer, so an interrupted run is simply repeated.
 
-        Returns ``doc_id``, ``keep_id``, ``group_size`` (equal texts in this batch), ``kept`` and ``text_sha256``.
+        Returns ``doc_id``, ``keep_id``, ``group_size`` (equal texts among ``docs``), ``kept`` and ``text_sha256``.
+        Other columns are ignored, whatever their names. No documents give no rows.
         """
         row = F.monotonically_increasing_id().alias("row")
         rows = stored(docs.select(F.col("doc_id").cast("long"), text_digest().alias("text_sha256"), row))
+        lowest, highest = (end or 0 for end in rows.agg(F.min("doc_id"), F.max("doc_id")).first())
+        cuts = (lowest + (highest - lowest + 1) * k // batches for k in range(1, batches))
+        span = sum((F.when(F.col("doc_id") >= cut, 1).otherwise(0) for cut in cuts), F.lit(0))
         last, size = F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
-        groups = stored(rows.groupBy("text_sha256").agg(last, size))
-        self.unseen(groups.select("text_sha256", "last.doc_id")).write.insertInto(self._table)
-
-        owners = groups.repartition(self.buckets, "text_sha256").join(self.entries().hint("merge"), "text_sha256")
+        with session_settings(self._spark, SORTED_SCANS):
+            for number in reversed(range(batches)):
+                self._append(rows.filter(span == number).groupBy("text_sha256").agg(F.max("doc_id")))
+            owners = rows.groupBy("text_sha256").agg(last, size).repartition(self.buckets, "text_sha256")
+            for run in self._runs:
+                owners = owners.join(self._read(run).toDF("text_sha256", run).hint("merge"), "text_sha256", "left")
+            owners = stored(owners.select("text_sha256", "last", "group_size", F.coalesce(*self._runs).alias("keep_id")))
         kept = (F.col("row") == F.col("last.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         decided = balanced_join(rows, owners, "text_sha256", ["row"])
         return decided.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
+
+    def _append(self, digests: DataFrame) -> None:
+        runs, carries = [*self._runs, self._write_run(self.unseen(digests))], self._batches + 1
+        while carries % RUNS_PER_MERGE == 0:
+            runs[-RUNS_PER_MERGE:] = [self._write_run(self._union(runs[-RUNS_PER_MERGE:]))]
+            carries //= RUNS_PER_MERGE
+        self._publish(runs, self._batches + 1)
+
+    def _publish(self, runs: list[str], batches: int) -> None:
+        with publish(self._spark, self._location) as release:
+            release.state.update(buckets=self.buckets, runs=runs, batches=batches)
+        self._runs, self._batches = runs, batches
+
+    def _write_run(self, entries: DataFrame) -> str:
+        """One task writes each bucket, so that it is a single sorted file."""
+        run = f"run_{uuid.uuid4().hex}"
+        entries.repartition(self.buckets, "text_sha256").write.insertInto(self._table(run))
+        return run
+
+    def _union(self, runs: list[str]) -> DataFrame:
+        return self._spark.read.schema(_ENTRIES).parquet(*(f"{self._location}/{run}" for run in runs))
+
+    def _read(self, run: str) -> DataFrame:
+        return self._spark.table(self._table(run))
+
+    def _table(self, run: str) -> str:
+        """Only a table in the catalog can tell Spark of its buckets."""
+        quoted = f"{self._location}/{run}".replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS digest_index_{run} ({_ENTRIES}) USING parquet OPTIONS (compression 'zstd') "
+            f"CLUSTERED BY (text_sha256) SORTED BY (text_sha256) INTO {self.buckets} BUCKETS LOCATION '{quoted}'"
+        )
+        return f"digest_index_{run}"

@@ -100,9 +100,12 @@ def source_mixture(spark: SparkSession, source: str, weights: Mapping[str | None
     return mixed.select("document.*", *mixed.columns[1:])
 
 
-def exact_duplicate_groups(spark: SparkSession, source: str, index: str | None = None) -> DataFrame:
-    """Add the documents to the digest index at ``index``, by default a new one, and say which of them stay."""
-    return DigestIndex(spark, output_location(spark, index)).deduplicate(read_corpus_table(spark, source))
+def exact_duplicate_groups(spark: SparkSession, source: str, index: str | None = None, batches: int = 2) -> DataFrame:
+    """Add the documents to the digest index at ``index``, by default a new one, and say which of them stay.
+
+    They go in as ``batches`` spans of ids, each published before the next is checked against the index.
+    """
+    return DigestIndex(spark, output_location(spark, index)).deduplicate(read_corpus_table(spark, source), batches)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -3,9 +3,10 @@ import re
 
 import pyarrow.parquet as pq
 
-from tallyworks.llm.exact_duplicates import DigestIndex, text_digest
+from tallyworks.llm.exact_duplicates import SORTED_SCANS, DigestIndex, text_digest
 from tallyworks.llm.queries import exact_duplicate_groups
 from tallyworks.llm.queries_sql import EXACT_DUPLICATE_GROUPS
+from tallyworks.session import session_settings
 from tests.llm import plain
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan
@@ -34,7 +35,7 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path), buckets=3)
     decided = index.deduplicate(docs)
 
-    files = [pq.read_table(file)["text_sha256"].to_pylist() for file in (tmp_path / "entries").glob("*.parquet")]
+    files = [pq.read_table(file)["text_sha256"].to_pylist() for file in tmp_path.glob("run_*/*.parquet")]
     assert [digests == sorted(digests) for digests in files] == [True] * 3
     plan = physical_plan(index.unseen(docs.select(text_digest().alias("text_sha256"))))
     assert re.search("SortMergeJoin LeftAnti.*Bucketed: true", plan, re.DOTALL)
@@ -42,6 +43,20 @@ def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     assert not re.search("Python|Arrow", physical_plan(decided))
 
 
+def test_runs_are_compacted_in_tiers_and_only_the_new_data_is_sorted(spark, tmp_path):
+    docs = spark.range(500).selectExpr("id AS doc_id", "string(id % 300) AS text")
+    index = DigestIndex(spark, str(tmp_path), buckets=2)
+    assert_rows(index.deduplicate(docs, batches=5).filter("kept").select("doc_id"), zip(range(200, 500)))
+    with session_settings(spark, SORTED_SCANS):
+        plan = physical_plan(index.unseen(docs.select(text_digest().alias("text_sha256"))))
+    assert [len(re.findall(rf"\) {step}\b", plan)) for step in ("SortMergeJoin", "Sort", "Exchange")] == [2, 1, 1]
+
+    index.compact(buckets=5)
+    reopened = DigestIndex(spark, str(tmp_path))
+    assert (reopened.buckets, reopened.entries().count()) == (5, 300)
+    assert reopened.unseen(docs.select(text_digest().alias("text_sha256"))).isEmpty()
+
+
 def test_odd_rows_and_no_rows(spark, odd_documents, no_documents, tmp_path, as_if_large):
     index = DigestIndex(spark, str(tmp_path / "it's new"))
     assert index.deduplicate(no_documents).isEmpty()
