@@ -15,7 +15,6 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ from tallyworks.llm.warc_records import GZIP_WINDOW, unpack_record
 from tallyworks.llm.zip_members import STORED, ArchiveError, read_directory
 from tallyworks.operators.joins import lookup
 from tallyworks.session import shuffle_partitions
-from tallyworks.sources.files import Folder
+from tallyworks.sources.files import Folder, arrow_file_system
 
 # The folder in which a writer lists its finished archives.
 CATALOG = "catalog"
@@ -37,13 +36,6 @@ _FIELDS = pa.map_(pa.string(), pa.string())
 _BRIDGED_BYTES = 2**16
 
 
-def file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for a location as Spark spells it."""
-    if uri.startswith("file:") or "://" not in uri:
-        return fs.LocalFileSystem(), re.sub("^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def list_archives(spark: SparkSession, location: str) -> DataFrame:
     """One ``archive`` path for each entry of the folder's catalog or, if it has none, for each ``*.wacz`` in it."""
     if Folder(spark, location).names(CATALOG):
@@ -53,8 +45,10 @@ def list_archives(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_index(archives: DataFrame) -> DataFrame:
-    """A row per record: ``archive``, ``start`` and ``length`` in it, ``url``, ``timestamp``, ``mime``, ``status``,
-    and ``digest``. Indexes may be stored, deflated or gzipped, and there may be several.
+    """Each record's ``archive``, its ``start`` and ``length`` there, and what the index says of it.
+
+    That is ``url``, ``timestamp``, ``mime``, ``status`` and ``digest``. An archive may have several indexes, stored,
+    deflated or gzipped.
     """
     spread = archives.select("archive").repartition(shuffle_partitions(archives.sparkSession), "archive")
     entries = (
@@ -122,7 +116,7 @@ def page_manifest(records: DataFrame) -> DataFrame:
 
 @contextmanager
 def _opened(archive: str) -> Iterator[pa.NativeFile]:
-    files, path = file_system(archive)
+    files, path = arrow_file_system(archive)
     try:
         with files.open_input_file(path) as file:
             yield file

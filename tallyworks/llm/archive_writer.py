@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.llm.archive_reader import CATALOG, file_system, list_archives
+from tallyworks.llm.archive_reader import CATALOG, list_archives
 from tallyworks.llm.corpus import stored
 from tallyworks.llm.warc_records import SAME_PAYLOAD_PROFILE, pack_record
 from tallyworks.operators.joins import lookup
+from tallyworks.sources.files import arrow_file_system
 
 _HTTP_HEADER = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _WARC_NAME = "data.warc.gz"
@@ -87,7 +88,7 @@ def _write_archive(
             if offset >= limit:
                 return
 
-    files, path = file_system(archive)
+    files, path = arrow_file_system(archive)
     files.create_dir(path.rpartition("/")[0])
     with files.open_output_stream(path, buffer_size=2**20) as stream, zipfile.ZipFile(stream, "w") as package:
         resources = [_add_member(package, f"archive/{_WARC_NAME}", records())]
