@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from tallyworks.workspace import shared_folder
 # Two columns, never null, that are equal for rows with the same id and text. See :func:`document_key`.
 KEY = ["key_id", "key_hash"]
 
+_SCRATCH_FOLDERS: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def read_corpus_table(spark: SparkSession, source: str, name: str = "documents") -> DataFrame:
     """``documents`` (doc_id, text, source, ...), ``labels`` (doc_id, quality, toxic) or ``benchmark``."""
@@ -50,11 +54,35 @@ def stored(df: DataFrame) -> DataFrame:
     Spark releases the shuffles behind it as soon as it is written.
     """
     folder = f"{shared_folder(df.sparkSession)}/tallyworks-scratch/{uuid.uuid4().hex}"
+    _SCRATCH_FOLDERS.get([]).append(folder)
     with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         df.write.option("parquet.block.size", 32 * 2**20).parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """Delete what :func:`stored` writes inside the block at its end. No result may read from that afterwards."""
+    made: list[str] = []
+    outer = _SCRATCH_FOLDERS.set(made)
+    try:
+        yield
+    finally:
+        _SCRATCH_FOLDERS.reset(outer)
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        for path in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            path.getFileSystem(settings).delete(path, True)
+
+
+def stored_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The :func:`stored` result of a computation, without the tables that it stored on the way."""
+    outer = _SCRATCH_FOLDERS.get([])
+    with scratch_released(spark):
+        result = stored(compute())
+        outer.append(_SCRATCH_FOLDERS.get().pop())
+    return result
+
+
 def balanced_join(
     rows: DataFrame,
     table: DataFrame,

@@ -1,4 +1,4 @@
-"""Token ids in ORC files, in ascending ``doc_id`` order.
+"""Token ids in ORC files, in ascending ``doc_id`` order or in the order of the input.
 
 ORC packs the ids with its integer run-length encoding. A file is a series of stripes that tasks read in
 parallel, and each stripe has a row index and a Bloom filter on ``doc_id``, by which a search for some documents
@@ -15,31 +15,41 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyworks.llm.arrays import Ragged
+from tallyworks.llm.arrays import Ragged, run_offsets
 from tallyworks.llm.subwords import SubwordEncoder
 from tallyworks.llm.tasks import share, text_portions
 
-_DOCUMENTS = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
-_SHARDS = "shard int, shard_start long"
+_DOCUMENTS = "doc_id long, shard string, offset long, n_tokens long, ids array<int>"
+_SHARDS = "shard string, shard_start long"
 # The finest row index that ORC allows, because a row here is a whole document.
 _ROWS_PER_INDEX_ENTRY = 1_000
 
 
 def write_token_shards(
-    docs: DataFrame, location: str, encoder: SubwordEncoder, end_id: int, stripe_bytes: int = 16 * 2**20
+    docs: DataFrame,
+    location: str,
+    encoder: SubwordEncoder,
+    end_id: int,
+    stripe_bytes: int = 16 * 2**20,
+    keep_order: bool = False,
 ) -> None:
     """Encode every row, append ``end_id``, and write one file per range of ids to a new ``location``.
 
     A null or empty text is just the end id. Repeated rows are all written, rows that share an id are ordered by a
     hash of their text, and null ids come last. The small table of where each shard starts is written last, so a
-    location whose writing was interrupted can't be read.
+    location whose writing was interrupted can't be read. Texts of any length are encoded whole, other columns are
+    ignored, and no documents give an empty export.
+
+    With ``keep_order``, nothing is sorted or shuffled. Rows keep the order of their partitions or, if they come from
+    files, the order of those by name.
     """
     spark = docs.sparkSession
     shared = share(spark, encoder)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
-        for batch in batches:
+        shard, written = None, 0
+        for batch in _by_shard(batches):
+            shard, written = batch["shard"][0], written if batch["shard"][0] == shard else 0
             for texts in text_portions(batch["text"]):
                 ids = shared.value.encode(texts, end_id)
                 rows, batch = batch[: len(texts)], batch[len(texts) :]
@@ -47,10 +57,7 @@ def write_token_shards(
                 yield pa.record_batch(place | {"n_tokens": ids.lengths, "ids": ids.to_arrow()})
                 written += len(ids.values)
 
-    # Identical rows are interchangeable, so where they were read can divide any number of them among the shards.
-    order, origin = [F.asc_nulls_last("doc_id"), "tie", "origin"], F.spark_partition_id().alias("origin")
-    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"), origin)
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = docs.select(F.col("doc_id").cast("long"), "text")
     layout = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
@@ -58,7 +65,7 @@ def write_token_shards(
         "orc.row.index.stride": _ROWS_PER_INDEX_ENTRY,
         "orc.bloom.filter.columns": "doc_id",
     }
-    encoded = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, _DOCUMENTS)
+    encoded = (_as_they_come(rows) if keep_order else _in_id_order(rows)).mapInArrow(encode, _DOCUMENTS)
     encoded.write.options(**layout).orc(f"{location}/documents")
 
     sizes = _read_documents(spark, location).groupBy("shard").agg(F.sum("n_tokens").alias("size"))
@@ -82,6 +89,30 @@ def token_manifest(spark: SparkSession, location: str) -> DataFrame:
     return read_token_shards(spark, location).select("doc_id", "start", "n_tokens", _crc32("ids").alias("ids_crc32"))
 
 
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    # Identical rows are interchangeable, so where they were read can divide any number of them among the shards.
+    order = [F.asc_nulls_last("doc_id"), "tie", "origin"]
+    rows = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.withColumn("shard", _sortable(F.spark_partition_id()))
+
+
+def _as_they_come(rows: DataFrame) -> DataFrame:
+    """Spark reads files in order of size, so a shard is named after its file and where it begins there."""
+    place = F.input_file_name(), _sortable(F.input_file_block_start()), _sortable(F.spark_partition_id())
+    return rows.withColumn("shard", F.concat_ws(" ", *place))
+
+
+def _sortable(number: Column) -> Column:
+    return F.lpad(number.cast("string"), 15, "0")
+
+
+def _by_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bounds = run_offsets(batch["shard"].dictionary_encode().indices.to_numpy())
+        yield from (batch[start:end] for start, end in zip(bounds[:-1], bounds[1:]))
+
+
 def _read_documents(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(_DOCUMENTS).orc(f"{location}/documents")
 

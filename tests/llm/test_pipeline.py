@@ -1,4 +1,5 @@
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,14 +12,16 @@ from tallyworks.llm.exact_duplicates import DigestIndex
 from tallyworks.llm.mixing import mix_sources
 from tallyworks.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
 from tallyworks.session import session_settings
+from tallyworks.workspace import shared_folder
 from tests.llm import plain
+from tests.llm.texts import prose
 from tests.support.compare import assert_rows
 
 
 def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, data_dir):
     source = str(data_dir / "sf0.001")
     docs, kept = read_corpus_table(spark, source), {}
-    columns = docs.dtypes
+    columns, schema = docs.dtypes, docs.schema
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = stored(stage(spark, docs, source))
@@ -33,18 +36,24 @@ def test_each_stage_takes_effect_on_what_the_one_before_it_kept(spark, data_dir)
     assert ids["near_dedup"] > ids["decontamination"] == clean
     assert set(kept["mixing"]) < set(kept["decontamination"])
     assert ids["token_ids"] == ids["mixing"]
+    shuffled = mix_sources(spark.createDataFrame(kept["decontamination"], schema)).select("document.doc_id").collect()
+    assert [(row.doc_id,) for row in sorted(kept["token_ids"], key=lambda row: row.start)] == shuffled
 
 
 @pytest.mark.parametrize("rows", ["odd_documents", "no_documents"])
-def test_odd_rows_and_no_rows_run_to_the_end(spark, frame, request, tmp_path, rows):
+def test_odd_rows_and_no_rows_run_to_the_end_and_leave_nothing_behind(spark, frame, request, tmp_path, rows):
     docs = request.getfixturevalue(rows)
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    frame("doc_id long, quality int", []).write.parquet(f"{tmp_path}/labels.parquet")
-    frame("item_id long, text string", []).write.parquet(f"{tmp_path}/benchmark.parquet")
+    frame("doc_id long, quality int", [(6, 1), (8, 1), (1, 0), (None, 0)]).write.parquet(f"{tmp_path}/labels.parquet")
+    frame("item_id long, text string", [(1, prose("twice", 30))]).write.parquet(f"{tmp_path}/benchmark.parquet")
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "tallyworks-scratch")
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    before = set(scratch.glob("*"))
 
     manifest = sorted(corpus_pipeline.run(spark, str(tmp_path)).collect(), key=lambda row: row.start)
 
-    assert bool(manifest) != docs.isEmpty()
+    assert (set(scratch.glob("*")), spark.conf.get(BATCH_BYTES_SETTING, None)) == (before, None)
+    assert bool(manifest) != docs.isEmpty() and 6 not in {row.doc_id for row in manifest}
     assert [row.start for row in manifest[1:]] == [row.start + row.n_tokens for row in manifest[:-1]]
 
 
