@@ -2,23 +2,27 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the source folder with ``labels``
 and ``benchmark``. All but the last return the columns that they were given, so extra columns pass through. Null
-texts count as empty, null and repeated ids are allowed, and no documents in means none out. The stages that hand
-texts to Python limit the size of the session's Arrow batches, so that all five fit in the same small executors.
+texts count as empty, texts of any length are taken whole, null and repeated ids are allowed, and no documents in means
+none out. The stages that hand texts to Python limit the size of the session's Arrow batches, so that all five fit in
+the same small executors; :func:`run` puts that setting back.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.llm.corpus import read_corpus_table, stored
+from tallyworks.llm.corpus import read_corpus_table, scratch_released, stored_alone
 from tallyworks.llm.decontamination import drop_contaminated
 from tallyworks.llm.mixing import mix_sources
 from tallyworks.llm.near_duplicates import drop_near_duplicates
 from tallyworks.llm.quality import drop_low_quality, fit_quality_model
 from tallyworks.llm.queries import END_OF_DOCUMENT
 from tallyworks.llm.subwords import SubwordEncoder
-from tallyworks.llm.tasks import use_small_batches
+from tallyworks.llm.tasks import BATCH_BYTES, BATCH_BYTES_SETTING, use_small_batches
 from tallyworks.llm.token_shards import token_manifest, write_token_shards
+from tallyworks.session import session_settings
 from tallyworks.workspace import output_location
 
 
@@ -46,10 +50,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Write every row's token ids to ``output`` in ``doc_id`` order, and return their places and checksums."""
+    """Write every row's token ids to ``output`` in the order of the mix, and return their places and checksums."""
     use_small_batches(spark)
     location = output_location(spark, output)
-    write_token_shards(docs, location, SubwordEncoder(), END_OF_DOCUMENT)
+    write_token_shards(docs, location, SubwordEncoder(), END_OF_DOCUMENT, keep_order=True)
     return token_manifest(spark, location)
 
 
@@ -63,9 +67,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, each reading the Parquet files that the one before it left."""
+    """Apply the stages to ``documents``, each reading the Parquet files that the one before it left.
+
+    A stage's own intermediate tables are deleted when it ends, and the stages' results when the token ids are written.
+    """
     docs = read_corpus_table(spark, sf_dir)
     *filters, (_, export) = STAGES
-    for _, stage in filters:
-        docs = stored(stage(spark, docs, sf_dir))
-    return export(spark, docs, sf_dir, output)
+    batch_limit = {BATCH_BYTES_SETTING: spark.conf.get(BATCH_BYTES_SETTING, str(BATCH_BYTES))}
+    with session_settings(spark, batch_limit), scratch_released(spark):
+        for _, stage in filters:
+            docs = stored_alone(spark, partial(stage, spark, docs, sf_dir))
+        return export(spark, docs, sf_dir, output)
