@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyworks.llm.arrays import Ragged, offsets_of, ranges
+from tallyworks.llm.arrays import Ragged, offsets_of, portions, ranges
 
-# Each block has a few numbers for every term of the vocabulary, so a larger index has larger blocks, not more.
-_BLOCKS = 8
+# A visit to a block looks up all of a query's terms, which smaller blocks would not repay.
+EXAMPLES_PER_BLOCK = 1_024
 # A posting list with more than this share of a block's examples is kept with its zeros, for matrix multiplication.
-_DENSE_SHARE = 1 / 20
+_DENSE_SHARE = 1 / 12
+# The working arrays of this many postings stay in the processor's cache.
+_POSTINGS_AT_A_TIME = 2**14
 # Similarities are rounded to this many places, so that ties do not depend on the order of additions.
 _PLACES = 10
 
@@ -24,8 +26,8 @@ class CosineIndex:
     def __init__(self, terms: Ragged, weights: np.ndarray, n_terms: int):
         reach = terms.with_values(weights * np.bincount(terms.values, weights, n_terms)[terms.values])
         typical = terms.keep(reach.values == reach.reduce(np.maximum)[terms.rows()]).reduce(np.maximum)
-        members = [own for own in np.array_split(np.argsort(typical, kind="stable"), _BLOCKS) if len(own)]
-        self._blocks = [_Block(own, *_rows_of(terms, weights, own), n_terms) for own in members]
+        members = np.array_split(np.argsort(typical, kind="stable"), len(terms) // EXAMPLES_PER_BLOCK + 1)
+        self._blocks = [_Block(own, *_rows_of(terms, weights, own), n_terms) for own in members if len(own)]
 
     def nearest(self, terms: Ragged, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """For each query, the numbers and cosines of its ``k`` nearest examples; the lower number wins a tie.
@@ -56,21 +58,25 @@ class _Block:
         self._dense, in_dense = np.zeros((is_dense.sum(), len(examples))), is_dense[terms.values]
         self._dense[self._dense_row[terms.values[in_dense]], seats[in_dense]] = weights[in_dense]
         listed = np.flatnonzero(~in_dense)[np.argsort(terms.values[~in_dense])]
-        self._starts = offsets_of(holders * ~is_dense).astype(np.int32)
+        self._lengths = (holders * ~is_dense).astype(np.int32)
+        self._starts = offsets_of(self._lengths).astype(np.int32)
         self._seats, self._weights = seats[listed], weights[listed]
 
     def cosines(self, terms: Ragged, weights: np.ndarray) -> np.ndarray:
-        query, row = terms.rows(), self._dense_row[terms.values]
-        # The terms without a dense list land in a spare last column.
-        dense = np.zeros((len(terms), len(self._dense) + 1))
-        dense[query, row] = weights
-        found = dense[:, :-1] @ self._dense
-        starts = self._starts[terms.values]
-        lengths = self._starts[terms.values + 1] - starts
-        postings = ranges(starts, lengths)
-        cells = np.repeat(query * len(self.examples), lengths) + self._seats[postings]
-        products = np.repeat(weights, lengths) * self._weights[postings]
-        return found + np.bincount(cells, products, found.size).reshape(found.shape)
+        query, row, lengths = terms.rows(), self._dense_row.take(terms.values), self._lengths.take(terms.values)
+        dense, in_dense = np.zeros((len(terms), len(self._dense))), np.flatnonzero(row >= 0)
+        dense.ravel()[query[in_dense] * len(self._dense) + row[in_dense]] = weights[in_dense]
+        found = dense @ self._dense
+        listed = np.flatnonzero(lengths)
+        first_cell, starts = query[listed] * len(self.examples), self._starts.take(terms.values[listed])
+        lengths, weights = lengths[listed], weights[listed]
+        for part in portions(lengths, _POSTINGS_AT_A_TIME):
+            postings = ranges(starts[part], lengths[part])
+            cells, products = self._seats.take(postings), self._weights.take(postings)
+            cells += np.repeat(first_cell[part], lengths[part])
+            products *= np.repeat(weights[part], lengths[part])
+            np.add.at(found.ravel(), cells, products)
+        return found
 
 
 def _rows_of(terms: Ragged, weights: np.ndarray, rows: np.ndarray) -> tuple[Ragged, np.ndarray]:

@@ -21,7 +21,7 @@ from tallyworks.llm.arrays import HashLookup, Ragged
 from tallyworks.llm.calibration import log_loss, platt_scaling, sigmoid
 from tallyworks.llm.corpus import labelled_sample, stored
 from tallyworks.llm.neighbours import CosineIndex
-from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
+from tallyworks.llm.tasks import BATCH_BYTES, map_texts, share, struct_of, text_portions
 from tallyworks.llm.words import Words, ngrams
 
 STEM_BYTES = (4, 5, 6)
@@ -133,7 +133,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     is broadcast, and the documents are not shuffled.
     """
     shared = share(docs.sparkSession, model)
-    verdict = map_texts(lambda texts: shared.value.verdicts(texts), _VERDICT)
+    verdict = map_texts(lambda texts: shared.value.verdicts(texts), _VERDICT, limit=BATCH_BYTES)
     return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tallyworks.llm import neighbours
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.neighbours import CosineIndex
 from tallyworks.llm.queries import toxicity_scores
@@ -28,7 +29,8 @@ def listed(vectors):
 
 
 @pytest.mark.parametrize("k", [1, 15])
-def test_the_index_finds_exactly_the_nearest_examples_with_their_ties(k):
+def test_the_index_finds_exactly_the_nearest_examples_with_their_ties(k, monkeypatch):
+    monkeypatch.setattr(neighbours, "EXAMPLES_PER_BLOCK", 128)
     rng = np.random.default_rng(0)
     examples, queries = sparse_unit_vectors(rng, 1_500), sparse_unit_vectors(rng, 300)
     cosines = (queries @ examples.T).round(10)
