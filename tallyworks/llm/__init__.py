@@ -2,7 +2,7 @@
 
 They take a DataFrame with ``doc_id`` and ``text`` and share these rules:
 
-* A null text counts as empty, and a text is always processed whole.
+* A null text counts as empty, and a text is always processed whole, however long it is.
 * ``doc_id`` may be null or repeated. Reports return one row per input row.
 * Reports ignore all other columns and filters hand them back unchanged, whatever their names.
 * An empty table gives an empty result with the usual columns.

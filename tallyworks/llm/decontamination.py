@@ -58,9 +58,9 @@ def find_leaks(
     """For each row: ``doc_id``, ``contaminated``, and its ``leaks`` (item id, overlap of question and of answer).
 
     ``benchmark`` has an integer ``item_id`` and a ``text``. That is the question if ``answer`` names a column;
-    otherwise the last quarter of its words stands for the answer. The documents are not shuffled: an index is broadcast for
-    each ``index_bytes`` of items, and one scan queries up to ``INDEXES_PER_SCAN`` of them. If that is not all, further
-    scans store only their hits, which are joined.
+    otherwise the last quarter of its words stands for the answer. The documents are not shuffled: an index is
+    broadcast for each ``index_bytes`` of items, and one scan queries up to ``INDEXES_PER_SCAN`` of them. If that is
+    not all, further scans store only their hits, which are joined.
 
     Null and empty texts, on either side, match nothing. Rows are judged one by one and whole, however long, so null
     and repeated ids pass through; repeated items are reported once. Other columns are ignored, whatever their names.

@@ -84,7 +84,7 @@ class DigestIndex:
             owners = rows.groupBy("text_sha256").agg(last, size).repartition(self.buckets, "text_sha256")
             for run in self._runs:
                 owners = owners.join(self._read(run).toDF("text_sha256", run).hint("merge"), "text_sha256", "left")
-            owners = stored(owners.select("text_sha256", "last", "group_size", F.coalesce(*self._runs).alias("keep_id")))
+            owners = stored(owners.withColumn("keep_id", F.coalesce(*self._runs)).drop(*self._runs))
         kept = (F.col("row") == F.col("last.row")) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
         decided = balanced_join(rows, owners, "text_sha256", ["row"])
         return decided.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")

@@ -62,7 +62,7 @@ def test_every_thirteen_words_of_a_long_item_are_a_leak(documents, frame):
 
 
 @pytest.mark.parametrize("indexes_per_scan", [16, 4])
-def test_ten_shares_of_items_take_one_scan_and_more_scans_find_the_same(documents, frame, monkeypatch, indexes_per_scan):
+def test_ten_shares_take_one_scan_and_more_scans_find_the_same(documents, frame, monkeypatch, indexes_per_scan):
     monkeypatch.setattr(decontamination, "INDEXES_PER_SCAN", indexes_per_scan)
     items = [prose(f"item {i}", 20) for i in range(40)]
     docs = documents([*((i, f"{items[i]} {items[39 - i]}") for i in (0, 0, 5, 19)), (None, None)])

@@ -69,5 +69,6 @@ def test_own_filters_pass_where_they_are_null_and_cannot_change_in_an_audit(spar
 
 def test_the_sample_corpus_equals_applying_every_order(spark, sample):
     docs = pq.read_table(f"{sample}/documents.parquet", columns=["doc_id", "text", "source"])
-    docs, labels = (list(zip(*table.to_pydict().values())) for table in (docs, pq.read_table(f"{sample}/labels.parquet")))
+    labels = pq.read_table(f"{sample}/labels.parquet")
+    docs, labels = (list(zip(*table.to_pydict().values())) for table in (docs, labels))
     assert_rows(filter_interactions(spark, sample), plain.filter_report(docs, labels))

@@ -89,7 +89,8 @@ def test_scores_and_evidence_equal_dense_vectors_over_every_term(spark, sample,
 def test_held_out_labels_change_no_score(spark, sample, tmp_path):
     (tmp_path / "documents.parquet").symlink_to(f"{sample}/documents.parquet")
     flipped = "IF(crc32(binary(string(doc_id))) % 4 = 2, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{sample}/labels.parquet").selectExpr("doc_id", flipped).write.save(f"{tmp_path}/labels.parquet")
+    labels = spark.read.parquet(f"{sample}/labels.parquet")
+    labels.selectExpr("doc_id", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert sorted(toxicity_scores(spark, str(tmp_path)).collect()) == sorted(toxicity_scores(spark, sample).collect())
 
 
