@@ -76,16 +76,14 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 def freeze(df: DataFrame) -> DataFrame:
     """Compute a summary once, for repeated use: as a local frame if it is small, and else as a checkpoint.
 
-    The summary of a small input is nearly always small, and cheap to compute again if not, so it is tried as it is.
+    Counting its rows first runs only the last stage twice, because Spark keeps the shuffles below it.
     """
-    if df._jdf.queryExecution().optimizedPlan().nodeName() in ("LocalRelation", "LogicalRDD"):
+    execution = df._jdf.queryExecution()
+    if execution.optimizedPlan().nodeName() in ("LocalRelation", "LogicalRDD"):
         return df
-    limit = _small_rows(df)
-    stored = None if limit and leaves_slots_idle(df) else materialize(df)
-    rows = (df if stored is None else stored).limit(limit + 1).toArrow()
-    if len(rows) <= limit:
-        return df.sparkSession.createDataFrame(rows, df.schema)
-    return materialize(df) if stored is None else stored
+    if execution.toRdd().count() > _small_rows(df):
+        return materialize(df)
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
 def _small_rows(df: DataFrame) -> int:
