@@ -134,7 +134,7 @@ class TiledDesign:
         return self._blocks.vectors.mapInArrow(correlate, _TILES)
 
     def _explained_by_earlier(self, number: int) -> DataFrame:
-        """For each earlier column of the factor: minus its tiles from this panel's row down, times the first of them."""
+        """For each earlier column: minus its tiles from this panel's row down, times the first of them."""
 
         def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row, tile in _tiles(batches):

@@ -120,8 +120,8 @@ class WideDesign:
         """Minimise the mean squared error plus ``damping`` times the squared weights of the orthonormal terms.
 
         Those add up to the variance that the predictions would have if the features were independent. A direction in
-        which the rows vary as much as that shrinks by the fraction ``damping``. One in which they hardly vary, and which
-        plain least squares would blow up, fades out.
+        which the rows vary as much as that shrinks by the fraction ``damping``. One in which they hardly vary, and
+        which plain least squares would blow up, fades out.
         """
         basis, penalty = self._orthonormal(degree)[0], damping * self._linear.n
         equations = _NormalEquations(self._stored_rows(basis.pattern), basis, self._linear)

@@ -54,7 +54,8 @@ class SparseOneHot:
         encoded, ones = df, []
         for number, (column, n_bytes) in enumerate(self.level_bytes.items()):
             level, position = F.col(column).cast("string").alias("_level"), f"_position_{number}"
-            own = self.levels.filter(F.col("column_name") == column).select("level", "position").toDF("_level", position)
+            own = self.levels.filter(F.col("column_name") == column)
+            own = own.selectExpr("level AS _level", f"position AS {position}")
             if n_bytes <= broadcast_limit(df.sparkSession):
                 encoded = encoded.select("*", level).join(F.broadcast(own), "_level", "left").drop("_level")
             else:

@@ -5,7 +5,8 @@ from tallyworks.plans.cafe.inputs_sql import WITH_LINES
 PRODUCT_PAIRS = f"""{WITH_LINES},
 bought AS (SELECT order_id, product_id FROM lines WHERE product_id IS NOT NULL GROUP BY ALL HAVING sum(quantity) > 0),
 counted AS (
-    SELECT *, count(*) OVER (PARTITION BY product_id) AS holding, count(DISTINCT order_id) OVER () AS baskets FROM bought
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS holding, count(DISTINCT order_id) OVER () AS baskets
+    FROM bought
 )
 SELECT a.product_id, b.product_id AS partner_id, count(*) AS n_together, count(*) / a.baskets AS support,
        count(*) / a.holding AS confidence, count(*) / a.holding / (b.holding / a.baskets) AS lift,

@@ -62,7 +62,7 @@ def legal_bio_dataset(
 
 
 def legal_crawl_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store for every fetch whether it failed, or brought a new, unchanged or amended text, and how many tokens differ."""
+    """Store for every fetch whether it failed, or brought a new, unchanged or amended text, and by how much."""
     pages = read_table(spark, source, "legal_pages")
     good = pages.withColumn("html", F.expr("IF(http_status = 200, html, NULL)")).drop("http_status")
     history = revision_history(clean_documents(good, keep_empty=True), "page_id", "url", FETCH_ORDER)

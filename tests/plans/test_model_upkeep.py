@@ -33,7 +33,8 @@ def expected_versions(source):
             labels = np.append(study.y[study.train], y[so_far])
             fit = least_squares(np.vstack([base[study.train], new[so_far]]), labels)
             e = errors(fit, base[study.valid], study.y[study.valid])
-            rows.append((model, month or "base", int(own.sum()), len(labels), before, rmse(e), r2(e, study.y[study.valid])))
+            measures = before, rmse(e), r2(e, study.y[study.valid])
+            rows.append((model, month or "base", int(own.sum()), len(labels), *measures))
     return rows
 
 
@@ -64,7 +65,8 @@ def test_factor_importance(spark, source):
         return rmse(errors(least_squares(x[study.train], study.y[study.train]), x, study.y)[study.valid])
 
     for model, degree in DEGREES.items():
-        full, without = valid_rmse(degree, None), {f: valid_rmse(degree, f) for f in (*ROLES.numeric, *ROLES.categorical)}
+        full = valid_rmse(degree, None)
+        without = {factor: valid_rmse(degree, factor) for factor in (*ROLES.numeric, *ROLES.categorical)}
         for factor, own in without.items():
             rank = 1 + sum(other > own + 1e-6 for other in without.values())
             expected.append((model, factor, full, own, float((own**2 - full**2) / study.y[study.valid].var()), rank))

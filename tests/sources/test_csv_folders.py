@@ -66,7 +66,8 @@ def test_many_tasks_read_one_file_with_quoted_line_breaks(spark, tmp_path):
 
 
 def test_a_folder_is_published_with_its_quarantine_and_replaced_by_a_rerun(spark, folder, tmp_path, monkeypatch):
-    path = folder(a='id,note\n1," NA\r\n"\n2,""\n3\n4,x,,\nfive,x\n6,"a"b"c"\n', b='note\n"x\ny"\n', c="note,id\n", d="")
+    mixed = 'id,note\n1," NA\r\n"\n2,""\n3\n4,x,,\nfive,x\n6,"a"b"c"\n'
+    path = folder(a=mixed, b='note\n"x\ny"\n', c="note,id\n", d="")
     for _ in range(2):
         release = load_folder(spark, path, "id int, note string", f"{tmp_path}/loaded", key=["id"])
 
