@@ -57,8 +57,8 @@ def test_the_mix_follows_the_seed_and_neither_the_partitioning_nor_the_join(docs
 
 
 def test_odd_rows_come_back_unchanged_and_repeated_rows_count_twice(odd_documents, no_documents):
-    mixed = mix_sources(odd_documents.withColumn("text", F.left("text", F.lit(99))), exponent=1, total=400).collect()
-    rows = Counter(odd_documents.withColumn("text", F.left("text", F.lit(99))).collect())
+    mixed = mix_sources(odd_documents, exponent=1, total=200).collect()
+    rows = Counter(odd_documents.collect())
     assert Counter(row.document for row in mixed) == {row.document: row.n_copies * rows[row.document] for row in mixed}
     assert {row.document for row in mixed} == set(rows)
     assert mix_sources(no_documents).isEmpty()
@@ -74,3 +74,18 @@ def test_the_sample_corpus_keeps_its_size_and_texts(spark, sample, sample_docume
     mixed = source_mixture(spark, sample).collect()
     assert len(mixed) == pytest.approx(len(sample_documents), rel=0.1)
     assert {(row.doc_id, row.text) for row in mixed} <= set(sample_documents)
+
+
+def test_each_sample_document_gets_the_poisson_quantile_of_its_hash(spark, sample):
+    docs = spark.read.parquet(f"{sample}/documents.parquet").selectExpr("doc_id", "source", "xxhash64(0, doc_id, text)")
+    docs, expected = docs.collect(), Counter()
+    n_docs = Counter(source for _, source, _ in docs)
+    for doc_id, source, draw in docs:
+        rate = len(docs) / math.sqrt(n_docs[source]) / sum(map(math.sqrt, n_docs.values()))
+        cdf = np.cumsum([math.exp(-rate) * rate**k / math.factorial(k) for k in range(60)])
+        expected[doc_id] = int((cdf <= draw % 2**64 / 2**64).sum())
+
+    mixed = source_mixture(spark, sample).select("doc_id", "shuffle_key").collect()
+
+    assert Counter(row.doc_id for row in mixed) == expected and max(expected.values()) > 2
+    assert [row.shuffle_key for row in mixed] == sorted(row.shuffle_key for row in mixed)
