@@ -1,26 +1,31 @@
 """A small causal self-attention network in NumPy, with its gradients.
 
 A text is cut into stretches of ``stride`` tokens. Each is predicted in a window that also holds the stretch before
-it, so windows overlap by half and every token is predicted exactly once. The network predicts a token's class.
+it, so windows overlap by half and every token is predicted exactly once. The output is a hierarchical softmax (Morin
+and Bengio 2005): the context makes every choice on the way to a subword, and all subwords' probabilities add up to 1.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 from tallyworks.llm.arrays import Ragged, offsets_of, ranges
+from tallyworks.llm.code_tree import Choices, CodeTree
 
 TOKENS_PER_BATCH = 2_048
 # Logits are clipped here, which is cheaper than subtracting each row's maximum and as safe in float32.
 _LOGIT_LIMIT = 30.0
+# Until a weight's squared gradients add up to about this, its steps stay below the learning rate.
+_FIRST_SQUARES = 1e-7
 
 
 @dataclass(frozen=True)
 class Windows:
-    """Per window: the input symbols, the classes to predict, which of those are real, and if a text starts there."""
+    """Per window: the input symbols, the subword ids to predict, which of those are real, and if a text starts."""
 
     inputs: np.ndarray
     targets: np.ndarray
@@ -28,14 +33,14 @@ class Windows:
     first: np.ndarray
 
     @classmethod
-    def over(cls, symbols: Ragged, classes: np.ndarray, start_symbol: int, stride: int) -> Windows:
+    def over(cls, symbols: Ragged, ids: np.ndarray, start_symbol: int, stride: int) -> Windows:
         """Windows over texts of at least one token. The input at each place is the token before it."""
         stretches = offsets_of(-(-symbols.lengths // stride))
         place = ranges(stretches[:-1] * stride, symbols.lengths)
         previous = np.roll(symbols.values, 1)
         previous[symbols.offsets[:-1]] = start_symbol
-        own, targets, real = (np.zeros(stretches[-1] * stride, kind) for kind in (previous.dtype, classes.dtype, bool))
-        own[place], targets[place], real[place] = previous, classes, True
+        own, targets, real = (np.zeros(stretches[-1] * stride, kind) for kind in (previous.dtype, ids.dtype, bool))
+        own[place], targets[place], real[place] = previous, ids, True
         first = np.zeros(stretches[-1], bool)
         first[stretches[:-1]] = True
         own, targets, real = (values.reshape(-1, stride) for values in (own, targets, real))
@@ -52,125 +57,181 @@ class Windows:
 
 @dataclass(frozen=True)
 class Architecture:
-    """The numbers of input symbols and output classes, the widths of the layers, and half the window's length.
+    """The number of input symbols, the sizes of the layers, half the window's length, and the branches of a choice."""
 
-    The defaults let one core train on some 600,000 tokens a second, so that a whole corpus is affordable.
-    """
-
-    symbols: int = 1024
-    classes: int = 48
-    width: int = 8
-    hidden: int = 16
+    symbols: int = 2048
+    width: int = 16
+    heads: int = 2
+    hidden: int = 32
     stride: int = 8
+    branches: int = 32
 
-    def shapes(self) -> dict[str, tuple[int, int]]:
-        """With one head, the key projection is folded into ``query`` and the value projection into ``context``."""
+    def shapes(self, nodes: int) -> dict[str, tuple[int, ...]]:
+        """Each head's key projection is folded into ``query``, and its value projection into ``context``."""
         return {
             "embedding": (self.symbols, self.width),
-            "query": (self.width, self.width),
-            "position_bias": (self.stride, 2 * self.stride),
+            "query": (self.width, self.heads * self.width),
+            "position_bias": (self.heads, 2 * self.stride),
             "own": (self.width, self.hidden),
-            "context": (self.width, self.hidden),
-            "output": (self.hidden, self.classes),
-            "class_bias": (1, self.classes),
+            "context": (self.heads * self.width, self.hidden),
+            "output": (nodes, self.hidden, self.branches),
         }
 
+    def unpack(self, flat: np.ndarray, nodes: int) -> dict[str, np.ndarray]:
+        """Views of a flat vector as the weights of the layers, with this many nodes in the last."""
+        views, start = {}, 0
+        for name, shape in self.shapes(nodes).items():
+            views[name] = flat[start : start + math.prod(shape)].reshape(shape)
+            start += math.prod(shape)
+        return views
+
+    def size(self, nodes: int) -> int:
+        return sum(map(math.prod, self.shapes(nodes).values()))
+
+    def distances(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each predicted place and head, and each input: its cell of ``position_bias``, and if it may be seen."""
+        span = 2 * self.stride
+        back = np.repeat(np.arange(self.stride, span), self.heads)[:, None] - np.arange(span)
+        return np.tile(np.arange(self.heads), self.stride)[:, None] * span + np.maximum(back, 0), back >= 0
+
 
+@dataclass(frozen=True)
 class Network:
-    """One masked attention layer and a feed-forward layer, with all parameters in one flat vector."""
+    """One masked attention layer, a feed-forward layer and the tree of choices, with all parameters in a flat vector.
+
+    ``squares`` is the sum of each parameter's squared gradients so far, by which its steps shrink.
+    """
 
-    def __init__(self, architecture: Architecture, parameters: np.ndarray):
-        self.architecture, self.parameters = architecture, parameters
+    architecture: Architecture
+    tree: CodeTree
+    parameters: np.ndarray
+    squares: np.ndarray
 
     @classmethod
-    def initial(cls, architecture: Architecture, class_shares: np.ndarray) -> Network:
-        """Random weights that predict the classes' shares, and attend most to the nearest tokens."""
-        random, stride = np.random.default_rng(0), architecture.stride
-        weights = {name: random.normal(0, 0.2, shape) for name, shape in architecture.shapes().items()}
-        weights["position_bias"] = -0.3 * np.abs(np.arange(stride, 2 * stride)[:, None] - np.arange(2 * stride) - 1)
-        weights["output"] *= 0.05
-        weights["class_bias"] = np.log(np.maximum(class_shares, 1e-12))
-        return cls(architecture, np.concatenate([part.ravel() for part in weights.values()], dtype=np.float32))
+    def initial(cls, architecture: Architecture, counts: np.ndarray) -> Network:
+        """Predicts each subword by its share of the counts. The first head looks at near tokens, others further."""
+        tree, random = CodeTree.over(counts, architecture.branches), np.random.default_rng(0)
+        network = cls(architecture, tree, *np.zeros((2, architecture.size(len(tree.shares))), np.float32))
+        weights = network.weights
+        for name, deviation in {"embedding": 0.2, "query": 0.02, "own": 0.2, "context": 0.2}.items():
+            weights[name][:] = random.normal(0, deviation, weights[name].shape)
+        slopes = 3 / 16 ** np.arange(architecture.heads)
+        weights["position_bias"][:] = -np.outer(slopes, np.abs(np.arange(2 * architecture.stride) - 1))
+        weights["output"][:, -1] = np.log(np.maximum(tree.shares, 1e-10))
+        return network
+
+    @property
+    def weights(self) -> dict[str, np.ndarray]:
+        return self.architecture.unpack(self.parameters, len(self.tree.shares))
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in order."""
-        weights, chances = self._unpack(self.parameters), []
+        weights, logs = self.weights, []
         for batch in windows.batches():
-            *_, odds = _forward(weights, batch)
-            chances.append(odds[np.arange(len(odds)), batch.targets.ravel()] / _row_sums(odds))
-        return np.log(np.concatenate(chances)[windows.real.ravel()])
-
-    def gradient(self, batch: Windows) -> np.ndarray:
-        """The gradient of the mean cross-entropy over the real targets."""
-        weights, flat = self._unpack(self.parameters), np.empty_like(self.parameters)
-        gradient, width, stride = self._unpack(flat), self.architecture.width, self.architecture.stride
-        seen, own, query, attention, context, hidden, d_logits = _forward(weights, batch)
-        share = batch.real.ravel().astype(flat.dtype) / int(batch.real.sum())
+            choices = self.tree.choices(batch.targets.ravel())
+            _, odds = _branch_odds(weights["output"], self._forward(weights, batch)[-1], choices)
+            logs.append(choices.summed_by_token(np.log(odds[np.arange(len(odds)), choices.branch] / _row_sums(odds))))
+        return np.concatenate(logs)[windows.real.ravel()]
+
+    def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the real targets' mean cross-entropy, and the nodes that it covers. It is 0 for others."""
+        weights, shape, choices = self.weights, self.architecture, self.tree.choices(batch.targets.ravel())
+        flat = np.empty(shape.size(len(choices.nodes)), self.parameters.dtype)
+        gradient = shape.unpack(flat, len(choices.nodes))
+        seen, own, query, attention, context, hidden = self._forward(weights, batch)
+        asked, d_logits = _branch_odds(weights["output"], hidden, choices)
+        share = (batch.real.ravel().astype(flat.dtype) / int(batch.real.sum())).take(choices.token)
         d_logits *= (share / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(share)), batch.targets.ravel()] -= share
-        gradient["class_bias"][:], gradient["output"][:] = _row_sums(d_logits.T), hidden.T @ d_logits
-        d_hidden = d_logits @ weights["output"].T
+        d_logits[np.arange(len(share)), choices.branch] -= share
+        backward = weights["output"].take(choices.nodes, axis=0).transpose(0, 2, 1).copy()
+        for run, d_node, node in zip(choices.runs, gradient["output"], backward):
+            np.dot(asked[run].T, d_logits[run], out=d_node)
+            np.dot(d_logits[run], node, out=asked[run])
+        d_hidden = choices.summed_by_token(asked)
         d_hidden *= hidden > 0
+        d_hidden[:, -1] = 0
         gradient["own"][:], gradient["context"][:] = own.T @ d_hidden, context.T @ d_hidden
 
-        d_context = d_hidden @ weights["context"].T
-        d_scores = d_context.reshape(query.shape) @ seen.transpose(0, 2, 1)
-        d_scores -= _row_sums(d_context * context).reshape(-1, stride, 1)
+        d_context = (d_hidden @ weights["context"].T).reshape(query.shape)
+        d_scores = d_context @ seen.transpose(0, 2, 1).copy()
+        d_scores -= _row_sums(d_scores * attention)[..., None]
         d_scores *= attention
-        d_query = (d_scores @ seen).reshape(-1, width)
-        gradient["position_bias"][:], gradient["query"][:] = d_scores.sum(axis=0), own.T @ d_query
-        d_seen = attention.transpose(0, 2, 1) @ d_context.reshape(query.shape)
+        d_query = (d_scores @ seen).reshape(context.shape)
+        gradient["query"][:] = own.T @ d_query
+        gradient["position_bias"].flat = np.bincount(shape.distances()[0].ravel(), d_scores.sum(axis=0).ravel())
+        d_seen = attention.transpose(0, 2, 1) @ d_context
         d_seen += d_scores.transpose(0, 2, 1) @ query
-        d_seen[:, stride:] += (d_hidden @ weights["own"].T + d_query @ weights["query"].T).reshape(query.shape)
-        cells = np.arange(gradient["embedding"].size).reshape(-1, width)
+        d_own = d_hidden @ weights["own"].T + d_query @ weights["query"].T
+        d_seen[:, shape.stride :] += d_own.reshape(-1, shape.stride, shape.width)
+        cells = np.arange(gradient["embedding"].size).reshape(-1, shape.width)
         totals = np.bincount(cells.take(batch.inputs.ravel(), axis=0).ravel(), d_seen.ravel(), cells.size)
         gradient["embedding"][:] = totals.reshape(cells.shape)
-        return flat
+        return flat, choices.nodes
 
     def trained(self, batches: Iterable[Windows], learning_rate: float) -> tuple[Network, int]:
-        """A copy after one step of Adam (Kingma and Ba 2015) per batch, and the number of tokens that it saw."""
-        network, tokens = Network(self.architecture, self.parameters.copy()), 0
-        mean, square = np.zeros_like(self.parameters), np.zeros_like(self.parameters)
-        for step, batch in enumerate(batches, 1):
-            # The small addend keeps the averages for unused symbols from decaying into slow subnormal numbers.
-            gradient = network.gradient(batch) + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            rate = learning_rate * min(step / 10, 1) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            network.parameters -= rate * mean / (np.sqrt(square) + 1e-7)
+        """A copy after one step of Adagrad (Duchi et al. 2011) per batch, and the number of tokens that it saw.
+
+        A step touches only the nodes that its targets pass, so its cost does not follow the size of the vocabulary.
+        """
+        network, tokens = replace(self, parameters=self.parameters.copy(), squares=self.squares.copy()), 0
+        body, n_nodes = self.architecture.size(0), len(self.tree.shares)
+        by_node = [flat[body:].reshape(n_nodes, -1) for flat in (network.parameters, network.squares)]
+        for batch in batches:
+            gradient, nodes = network.gradient(batch)
+            # A short batch counts for as little as its tokens do.
+            gradient *= int(batch.real.sum()) / TOKENS_PER_BATCH
+            _descend(network.parameters, network.squares, slice(body), gradient[:body], learning_rate)
+            _descend(*by_node, nodes, gradient[body:].reshape(len(nodes), -1), learning_rate)
             tokens += int(batch.real.sum())
         return network, tokens
 
-    def _unpack(self, flat: np.ndarray) -> dict[str, np.ndarray]:
-        views, start = {}, 0
-        for name, (rows, columns) in self.architecture.shapes().items():
-            views[name], start = flat[start : start + rows * columns].reshape(rows, columns), start + rows * columns
-        return views
-
-
-def _forward(weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
-    """The activations of every layer, ending with each class's unnormalised probability."""
-    seen, stride = weights["embedding"].take(batch.inputs, axis=0), batch.targets.shape[1]
-    own = seen[:, stride:].reshape(-1, seen.shape[2])
-    query = (own @ weights["query"]).reshape(len(seen), stride, -1)
-    attention = _exponential(query @ seen.transpose(0, 2, 1), weights["position_bias"])
-    attention *= np.tri(stride, 2 * stride, stride, attention.dtype)
-    attention[batch.first, :, :stride] = 0
-    attention *= 1 / _row_sums(attention.reshape(len(own), -1)).reshape(-1, stride, 1)
-    context = (attention @ seen).reshape(own.shape)
-    hidden = own @ weights["own"]
-    hidden += context @ weights["context"]
-    hidden *= hidden > 0
-    return seen, own, query, attention, context, hidden, _exponential(hidden @ weights["output"], weights["class_bias"])
-
-
-def _exponential(logits: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    logits += bias
+    def _forward(self, weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
+        """The activations up to the hidden layer, whose last unit is always 1 and so carries the output's bias."""
+        shape, seen = self.architecture, weights["embedding"].take(batch.inputs, axis=0)
+        own = seen[:, shape.stride :].reshape(-1, shape.width)
+        query = (own @ weights["query"]).reshape(len(seen), -1, shape.width)
+        cells, visible = shape.distances()
+        attention = query @ seen.transpose(0, 2, 1).copy()
+        attention += weights["position_bias"].take(cells)
+        _exponentiate(attention)
+        attention *= visible.astype(attention.dtype)
+        attention[batch.first, :, : shape.stride] = 0
+        attention *= (1 / _row_sums(attention))[..., None]
+        context = (attention @ seen).reshape(len(own), -1)
+        hidden = own @ weights["own"]
+        hidden += context @ weights["context"]
+        hidden *= hidden > 0
+        hidden[:, -1] = 1
+        return seen, own, query, attention, context, hidden
+
+
+def _branch_odds(output: np.ndarray, hidden: np.ndarray, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
+    """Per choice: the hidden layer of its token, and the unnormalised probability of each branch."""
+    asked = hidden.take(choices.token, axis=0)
+    odds = np.empty((len(asked), output.shape[2]), asked.dtype)
+    for node, run in zip(choices.nodes.tolist(), choices.runs):
+        np.dot(asked[run], output[node], out=odds[run])
+    _exponentiate(odds)
+    return asked, odds
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, at: np.ndarray | slice, step: np.ndarray, rate: float) -> None:
+    scale = step * step
+    scale += squares[at]
+    squares[at] = scale
+    scale += _FIRST_SQUARES
+    step /= np.sqrt(scale, out=scale)
+    step *= rate
+    weights[at] -= step
+
+
+def _exponentiate(logits: np.ndarray) -> None:
     if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
         logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    return np.exp(logits, out=logits)
+    np.exp(logits, out=logits)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """As a matrix product, which for short rows is many times faster than ``sum``."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _row_sums(values: np.ndarray) -> np.ndarray:
+    """Along the last axis, as a matrix product, which for short rows is many times faster than ``sum``."""
+    *rows, length = values.shape
+    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(rows)

@@ -1,8 +1,7 @@
 """Scoring texts with a causal self-attention language model that is trained on the corpus itself.
 
-A softmax over all subwords would cost a thousand times more than the rest of the network. So, as in class-based
-models (Goodman 2001), subwords are binned into classes of about equal frequency, the commonest having a class
-each. A token's probability is that of its class given the context, times its smoothed share of the class.
+A softmax over all subwords would cost some hundred times more than the rest of the network. So a subword is predicted
+as a path through a Huffman tree, in about two choices. The model's size follows the vocabulary, never the corpus.
 """
 
 from __future__ import annotations
@@ -19,10 +18,10 @@ from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.attention import Architecture, Network, Windows
 from tallyworks.llm.corpus import KEY, document_key, stored
 from tallyworks.llm.subwords import SubwordEncoder
-from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
+from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions, whole_groups
 
-# Each phase of training has this many times the shards of the phase before.
-_PHASE_GROWTH = 16
+# What a task has learned travels in pieces of this many numbers. Pieces that it left unchanged are not sent.
+_PIECE = 1_024
 
 
 @dataclass(frozen=True)
@@ -50,30 +49,17 @@ class EncodedCorpus:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The network and, for each subword id, its input symbol, its class and the log of its share of that class."""
+    """The network, and the input symbol of each subword id."""
 
     network: Network
     symbol: np.ndarray
-    token_class: np.ndarray
-    log_share: np.ndarray
 
     @classmethod
     def untrained(cls, counts: np.ndarray, architecture: Architecture) -> LanguageModel:
         """The model that predicts add-one smoothed frequencies. Rare subwords share a quarter of the symbols."""
-        shares = (counts + 1) / (counts + 1).sum()
-        by_frequency = np.argsort(-counts, kind="stable")
-        rank, mass_up_to = np.argsort(by_frequency), np.append(0, shares[by_frequency].cumsum())
-        starts = [0]
-        for classes_left in range(architecture.classes, 1, -1):
-            goal = mass_up_to[starts[-1]] + (1 - mass_up_to[starts[-1]]) / classes_left
-            starts.append(min(max(np.searchsorted(mass_up_to, goal) - 1, starts[-1] + 1), len(counts)))
-        token_class = (np.searchsorted(starts, rank, "right") - 1).astype(np.min_scalar_type(architecture.classes))
-        class_shares = np.bincount(token_class, shares, architecture.classes)
-        pooled = architecture.symbols // 4
+        rank, pooled = np.argsort(np.argsort(-counts, kind="stable")), architecture.symbols // 4
         symbol = np.where(rank < architecture.symbols - pooled, rank, architecture.symbols - 1 - rank % pooled)
-        symbol = symbol.astype(np.min_scalar_type(architecture.symbols))
-        log_share = np.log(shares / class_shares[token_class])
-        return cls(Network.initial(architecture, class_shares), symbol, token_class, log_share)
+        return cls(Network.initial(architecture, counts + 1), symbol.astype(np.min_scalar_type(architecture.symbols)))
 
     def unpack(self, packed: pa.Array) -> Ragged:
         return Ragged.from_bytes(packed, np.min_scalar_type(len(self.symbol) - 1))
@@ -81,41 +67,41 @@ class LanguageModel:
     def windows(self, ids: Ragged) -> Windows:
         """The end of a text also stands before its first token."""
         symbols, stride = ids.with_values(self.symbol.take(ids.values)), self.network.architecture.stride
-        return Windows.over(symbols, self.token_class.take(ids.values), self.symbol[-1], stride)
+        return Windows.over(symbols, ids.values, self.symbol[-1], stride)
 
     def log10_probabilities(self, ids: Ragged) -> np.ndarray:
-        per_token = self.network.log_probabilities(self.windows(ids)) + self.log_share.take(ids.values)
-        return ids.with_values(per_token).reduce() / np.log(10)
+        return ids.with_values(self.network.log_probabilities(self.windows(ids))).reduce(dtype=np.float64) / np.log(10)
 
 
 def fit_language_model(
     corpus: EncodedCorpus,
     architecture: Architecture = Architecture(),
-    tokens_per_shard: int = 2_000_000,
-    learning_rate: float = 0.01,
+    tokens_per_shard: int = 4_000_000,
+    learning_rate: float = 0.15,
+    max_tasks: int = 8_192,
 ) -> LanguageModel:
     """Count all subwords, and then train on every token once, by local SGD with parameter averaging.
 
-    A hash deals the documents into shards, and one task trains on each. The first phase has a single shard and
-    each later one many more, because averaging works best once the tasks start from a good model. The result does
-    not depend on how the input is partitioned. Without documents, all subwords are equally likely.
+    A hash deals the documents into shards. One task trains on the first, because averaging works only from a common
+    good start. From there at most ``max_tasks`` tasks share all other shards, and their results are averaged. So a
+    corpus of any size takes these two phases, and the result does not depend on how it is partitioned. Texts of any
+    length count whole, and repeated rows as often as they occur. Without documents, all subwords are equally likely.
     """
     counts = _subword_counts(corpus)
     model = LanguageModel.untrained(counts, architecture)
     n_shards = -(-int(counts.sum()) // tokens_per_shard)
-    shard, first, count = F.pmod(F.col(KEY[1]), F.lit(n_shards)), 0, 1
-    while first < n_shards:
-        count = min(count, n_shards - first)
-        rows = corpus.rows.filter(shard.between(first, first + count - 1)).select(*KEY, "ids")
-        model = _train_phase(model, rows.repartition(count, *KEY).sortWithinPartitions(KEY[::-1]), learning_rate)
-        first, count = first + count, count * _PHASE_GROWTH
+    in_first_shard = F.pmod(F.col(KEY[1]), F.lit(n_shards)) == 0
+    for documents, tasks in [(in_first_shard, 1), (~in_first_shard, min(n_shards - 1, max_tasks))][:n_shards]:
+        rows = corpus.rows.filter(documents).select(*KEY, "ids")
+        model = _train_phase(model, rows.repartition(tasks, *KEY).sortWithinPartitions(KEY[::-1]), learning_rate)
     return model
 
 
 def score_texts(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, the document key, ``n_subwords`` with the end, and the log10 probability ``score``.
 
-    A score depends on the text alone, so null and repeated ids pass through. An empty text scores its end token.
+    A score depends on the text alone, so null and repeated ids pass through. An empty text scores its end token, and a
+    long one every token. The documents' other columns are ignored, whatever their names; no documents give no rows.
     """
     shared = share(corpus.rows.sparkSession, model)
 
@@ -141,7 +127,7 @@ def _subword_counts(corpus: EncodedCorpus) -> np.ndarray:
 
 
 def _train_phase(model: LanguageModel, shards: DataFrame, learning_rate: float) -> LanguageModel:
-    """Train a copy on each partition, and let Spark average the copies by the tokens that they saw."""
+    """Train a copy on each partition, and average the copies' changes in the cluster, by the tokens that they saw."""
     shared = share(shards.sparkSession, model)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,17 +135,43 @@ def _train_phase(model: LanguageModel, shards: DataFrame, learning_rate: float)
         windows = (start.windows(start.unpack(packed)) for packed in _id_portions(batches))
         steps = (batch for portion in windows for batch in portion.batches(interleaved=True))
         network, tokens = start.network.trained(steps, learning_rate)
-        if tokens:
-            parameters = Ragged.of_lengths(network.parameters, np.array([len(network.parameters)]))
-            yield pa.record_batch({"tokens": [tokens], "parameters": parameters.to_arrow()})
-
-    copies = shards.mapInArrow(train, "tokens long, parameters array<float>")
-    values = copies.select("tokens", F.posexplode("parameters").alias("place", "value"))
-    mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
-    averaged = values.groupBy("place").agg(mean).toArrow()
-    parameters = model.network.parameters.copy()
-    parameters[averaged[0].to_numpy()] = averaged[1].to_numpy()
-    return replace(model, network=Network(model.network.architecture, parameters))
+        changes = _as_pieces(network)
+        changes -= _as_pieces(start.network)
+        changed = np.flatnonzero(changes.any(axis=1))
+        yield _piece_rows(changed, np.full(len(changed), tokens), tokens * changes[changed])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, offsets in whole_groups(batches, ["piece"]):
+            firsts = offsets[:-1]
+            tokens = np.add.reduceat(rows["tokens"].to_numpy(), firsts)
+            changes = np.add.reduceat(_changes_in(rows), firsts, dtype=np.float64)
+            yield _piece_rows(rows["piece"].to_numpy()[firsts], tokens, changes)
+
+    schema = "piece long, tokens long, change binary"
+    by_piece = shards.mapInArrow(train, schema).repartition("piece").sortWithinPartitions("piece", "tokens")
+    totals = by_piece.mapInArrow(add_up, schema).toArrow()
+    shared.destroy()
+    if not len(totals):
+        return model
+    pieces, size = _as_pieces(model.network), len(model.network.parameters)
+    # Every task changes the root of the tree, so its pieces have the tokens of all.
+    pieces[totals["piece"].to_numpy()] += _changes_in(totals) / totals["tokens"].to_numpy().max()
+    parameters, squares = pieces.ravel()[: 2 * size].reshape(2, size)
+    return replace(model, network=replace(model.network, parameters=parameters, squares=squares))
+
+
+def _as_pieces(network: Network) -> np.ndarray:
+    padding = np.zeros(-2 * len(network.parameters) % _PIECE, np.float32)
+    return np.concatenate([network.parameters, network.squares, padding]).reshape(-1, _PIECE)
+
+
+def _piece_rows(pieces: np.ndarray, tokens: np.ndarray, changes: np.ndarray) -> pa.RecordBatch:
+    packed = Ragged.of_lengths(changes.astype(np.float32).ravel(), np.full(len(pieces), _PIECE)).to_bytes()
+    return pa.record_batch({"piece": pieces, "tokens": tokens, "change": packed})
+
+
+def _changes_in(rows: pa.Table) -> np.ndarray:
+    return Ragged.from_bytes(rows["change"], np.float32).values.reshape(-1, _PIECE)
 
 
 def _id_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:

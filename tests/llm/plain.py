@@ -98,6 +98,88 @@ def unigram_scores(texts, training):
     return rows
 
 
+def bigram_score(texts, training, end_id, discount=0.75):
+    """The log10 probability of lists of ids under absolute discounting, interpolated with add-one frequencies."""
+    pairs = Counter(pair for text in training for pair in zip([end_id, *text], text))
+    counts, followers = Counter(itertools.chain(*training)), Counter(before for before, _ in pairs)
+    total, score = counts.total() + end_id + 1, 0
+    for before, token in (pair for text in texts for pair in zip([end_id, *text], text)):
+        chance = (counts[token] + 1) / total
+        if counts[before]:
+            chance = (max(pairs[before, token] - discount, 0) + discount * followers[before] * chance) / counts[before]
+        score += math.log10(chance)
+    return score
+
+
+def attention_score(model, ids):
+    """The log10 probability of a text, one token, head and choice at a time."""
+
+    def softmax(logits):
+        return np.exp(logits - np.logaddexp.reduce(logits))
+
+    weights, shape, score = model.network.weights, model.network.architecture, 0
+    inputs = weights["embedding"][model.symbol[[-1, *ids]]]
+    for place, token in enumerate(ids):
+        nearest_first = inputs[max(place // shape.stride - 1, 0) * shape.stride : place + 1][::-1]
+        heads = zip(np.split(inputs[place] @ weights["query"], shape.heads), weights["position_bias"])
+        context = [softmax(nearest_first @ query + bias[: len(nearest_first)]) @ nearest_first for query, bias in heads]
+        hidden = np.maximum(inputs[place] @ weights["own"] + np.concatenate(context) @ weights["context"], 0)
+        for node, branch in zip(*divmod(model.network.tree.paths[token], shape.branches)):
+            score += math.log10(softmax(np.append(hidden[:-1], 1) @ weights["output"][node])[branch])
+    return score
+
+
+def tree_log_odds(model, features):
+    total = model.prior
+    for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf):
+        node = 0
+        while node < len(feature):
+            node = 2 * node + (2 if features[feature[node]] > threshold[node] else 1)
+        total += leaf[node - len(feature)]
+    return total
+
+
+def document_statistics(text):
+    """Sizes are in UTF-8 bytes, and a text counts as ending in one more space."""
+    classes = {
+        "lower_case": string.ascii_lowercase,
+        "upper_case": string.ascii_uppercase,
+        "digit": string.digits,
+        "non_ascii": "".join(map(chr, range(128, 256))),
+        "space": " \t\r",
+        "line_break": "\n",
+        "full_stop": ".",
+        "pause": ",;:",
+        "exclamation": "!?",
+    }
+    class_of = {ord(character): name for name, members in classes.items() for character in members}
+    utf8 = (text or "").encode() + b" "
+    tokens, by_class = utf8.split(), Counter(class_of.get(byte, "symbol") for byte in utf8)
+    counts = Counter(tokens)
+
+    def repeated(n):
+        grams = [tuple(tokens[i : i + n]) for i in range(len(tokens) - n + 1)]
+        return (len(grams) - len(set(grams))) / max(len(grams), 1)
+
+    totals = {
+        "mean_word_bytes": sum(map(len, tokens)),
+        "short_words": sum(len(token) in (2, 3) for token in tokens),
+        "one_byte_words": sum(len(token) == 1 for token in tokens),
+        "long_words": sum(len(token) > 15 for token in tokens),
+        "words_ending_in_symbol": sum(token[-1] not in class_of for token in tokens),
+        "distinct_words": len(counts),
+        "words_used_once": sum(count == 1 for count in counts.values()),
+        "commonest_word": max(counts.values(), default=0),
+    }
+    return {
+        "words": len(tokens),
+        **{name: total / max(len(tokens), 1) for name, total in totals.items()},
+        "repeated_bigrams": repeated(2),
+        "repeated_five_grams": repeated(5),
+        **{f"{name}_bytes": by_class[name] / len(utf8) for name in ("symbol", *classes)},
+    }
+
+
 def leaked_items(text, items):
     """The items of which half the words lie in runs of four that the text has too, or thirteen in a row."""
 

@@ -1,15 +1,19 @@
 import math
 import random
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyworks.llm import language_model
 from tallyworks.llm.arrays import Ragged
-from tallyworks.llm.attention import Architecture, Network
+from tallyworks.llm.attention import Architecture
 from tallyworks.llm.corpus import KEY, document_key
 from tallyworks.llm.language_model import EncodedCorpus, LanguageModel, fit_language_model, score_texts
 from tallyworks.llm.queries import language_model_scores
 from tallyworks.llm.unigram import unigram_scores
+from tallyworks.operators.sizing import count_partitions
 from tests.llm import plain
 from tests.llm.texts import ODD_DOCUMENTS
 from tests.support.compare import assert_rows
@@ -17,11 +21,10 @@ from tests.support.compare import assert_rows
 
 @pytest.fixture
 def random_model():
-    """A model over 30 subwords, in double precision and with weights large enough for context to matter."""
-    rng, architecture = np.random.default_rng(0), Architecture(symbols=20, classes=6, width=4, hidden=8)
-    model = LanguageModel.untrained(rng.integers(0, 100, 30), architecture)
-    model.network.parameters = rng.normal(0, 0.7, len(model.network.parameters))
-    return model
+    """A model over 31 subwords, in double precision and with weights large enough for context to matter."""
+    rng, architecture = np.random.default_rng(0), Architecture(symbols=20, width=4, hidden=8, branches=4)
+    model = LanguageModel.untrained(rng.integers(0, 100, 31), architecture)
+    return replace(model, network=replace(model.network, parameters=rng.normal(0, 0.7, len(model.network.parameters))))
 
 
 def ids_of(*texts):
@@ -33,10 +36,30 @@ def test_the_gradient_equals_finite_differences(random_model):
     windows = random_model.windows(ids_of(rng.integers(0, 30, 45), [3], rng.integers(0, 30, 16)))
 
     def loss(shift):
-        return -Network(network.architecture, network.parameters + shift).log_probabilities(windows).mean()
+        return -replace(network, parameters=network.parameters + shift).log_probabilities(windows).mean()
 
     expected = [(loss(step) - loss(-step)) / 2e-6 for step in 1e-6 * np.eye(len(network.parameters))]
-    assert network.gradient(windows) == pytest.approx(expected, abs=1e-7)
+    gradient, nodes = network.gradient(windows)
+    assert nodes.tolist() == list(range(len(network.tree.shares)))
+    assert gradient == pytest.approx(expected, abs=1e-7)
+
+
+def test_batched_windows_score_like_one_token_after_another(random_model):
+    texts = [np.random.default_rng(length).integers(0, 31, length) for length in (1, 8, 9, 16, 2_500, 43)]
+    expected = [plain.attention_score(random_model, text) for text in texts]
+    assert random_model.log10_probabilities(ids_of(*texts)) == pytest.approx(expected, rel=1e-4)
+
+
+def test_the_context_changes_the_odds_between_any_two_subwords(random_model):
+    contexts = ([1, 2, 3], [4, 5, 3])
+    first, second = (random_model.log10_probabilities(ids_of(*([*own, i] for i in range(31)))) for own in contexts)
+    assert np.diff(np.sort(first - second)).min() > 1e-6
+
+
+def test_an_untrained_model_predicts_the_smoothed_frequencies():
+    counts = np.append(10**9 // np.arange(1, 900) ** 3, np.zeros(4_000, int))
+    scores = LanguageModel.untrained(counts, Architecture()).log10_probabilities(ids_of(*np.c_[: len(counts)]))
+    assert scores == pytest.approx(np.log10((counts + 1) / (counts + 1).sum()), abs=1e-4)
 
 
 def test_a_token_depends_only_on_earlier_tokens_of_its_own_window_and_text(random_model):
@@ -46,7 +69,7 @@ def test_a_token_depends_only_on_earlier_tokens_of_its_own_window_and_text(rando
     stride = random_model.network.architecture.stride
     text = np.random.default_rng(1).integers(0, 15, 5 * stride + 3)
     changed, place = text.copy(), stride + 4
-    changed[place] = np.flatnonzero(random_model.token_class != random_model.token_class[text[place]])[0]
+    changed[place] = np.flatnonzero(random_model.symbol != random_model.symbol[text[place]])[0]
 
     assert np.flatnonzero(per_token(text) != per_token(changed))[[0, -1]].tolist() == [place, 3 * stride - 1]
     assert per_token(changed, text)[len(text) :] == pytest.approx(per_token(text))
@@ -54,7 +77,7 @@ def test_a_token_depends_only_on_earlier_tokens_of_its_own_window_and_text(rando
 
 def test_the_probabilities_of_all_next_tokens_add_up_to_one(random_model):
     start = list(range(20))
-    scores = random_model.log10_probabilities(ids_of(start, *([*start, token] for token in range(30))))
+    scores = random_model.log10_probabilities(ids_of(start, *([*start, token] for token in range(31))))
     assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1)
 
 
@@ -73,6 +96,36 @@ def test_training_learns_word_order_whatever_the_partitioning(documents, encoder
     assert model.network.parameters == pytest.approx(again.network.parameters, abs=1e-5)
 
 
+def test_many_shards_take_two_phases_of_bounded_tasks_that_cover_every_document(documents, encoder, monkeypatch):
+    corpus, phases = EncodedCorpus.of(documents((i, "some words " * 5) for i in range(600)), encoder), []
+    monkeypatch.setattr(language_model, "_train_phase", lambda model, shards, _: phases.append(shards) or model)
+    fit_language_model(corpus, tokens_per_shard=100, max_tasks=5)
+
+    assert [count_partitions(shards) for shards in phases] == [1, 5]
+    assert sorted(row.key_id for shards in phases for row in shards.collect()) == list(range(600))
+
+
+def test_a_phase_averages_the_tasks_by_their_tokens(spark):
+    start = LanguageModel.untrained(np.arange(200), Architecture())
+    shards = spark.range(3, numPartitions=3).selectExpr("binary(repeat(char(40 * id + 1), 100 * int(id + 1))) AS ids")
+    texts = [[40 * task + 1] * 100 * (task + 1) for task in range(3)]
+    copies = [start.network.trained(start.windows(ids_of(text)).batches(), 0.1)[0] for text in texts]
+
+    averaged = language_model._train_phase(start, shards, 0.1).network
+    for name in ("parameters", "squares"):
+        expected = np.average([getattr(copy, name) for copy in copies], axis=0, weights=[1, 2, 3])
+        np.testing.assert_allclose(getattr(averaged, name), expected, atol=1e-5)
+
+
+def test_odd_rows_are_trained_on_and_scored_whole(odd_documents, encoder):
+    corpus = EncodedCorpus.of(odd_documents, encoder)
+    scores = score_texts(corpus, fit_language_model(corpus, tokens_per_shard=200_000)).collect()
+    lengths = encoder.encode(pa.array([text or "" for _, text in ODD_DOCUMENTS]), corpus.end_id).lengths
+
+    assert sorted(row.n_subwords for row in scores) == sorted(lengths)
+    assert all(-math.inf < row.score < 0 for row in scores)
+
+
 @pytest.mark.parametrize("frequent_words", [0, 50, 10**6])
 def test_word_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(odd_documents, frequent_words):
     scores = unigram_scores(odd_documents, odd_documents.filter("doc_id BETWEEN 0 AND 8"), frequent_words)
@@ -92,7 +145,7 @@ def test_without_training_documents_all_subwords_are_about_equally_likely(odd_do
     assert {row[3:] for row in unigram_scores(odd_documents, no_documents).collect()} == {(0, 0, 0.0)}
 
 
-def test_the_sample_corpus(spark, sample, sample_documents):
+def test_the_sample_corpus(spark, sample, sample_documents, encoder):
     scores = sorted(language_model_scores(spark, sample).collect())
     training = [text for doc_id, text in sample_documents if not plain.in_fold(doc_id, 7, 2)]
     expected = plain.unigram_scores([text for _, text in sample_documents], training)
@@ -100,3 +153,7 @@ def test_the_sample_corpus(spark, sample, sample_documents):
     assert [row[:2] for row in scores] == [(i, plain.in_fold(i, 7, 2)) for i, _ in sample_documents]
     assert np.array([row[2:6] for row in scores]) == pytest.approx(np.array(expected), rel=1e-9)
     assert np.median([row.perplexity for row in scores if row.held_out]) < 200
+
+    ids = encoder.encode(pa.array([text or "" for _, text in sample_documents]), encoder.vocabulary_size)
+    seen, unseen = ([ids[i].tolist() for i, row in enumerate(scores) if row.held_out == out] for out in (False, True))
+    assert sum(row.score for row in scores if row.held_out) > plain.bigram_score(unseen, seen, encoder.vocabulary_size)
