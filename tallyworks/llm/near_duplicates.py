@@ -28,6 +28,7 @@ from tallyworks.llm.corpus import KEY, balanced_join, document_key, stored
 from tallyworks.llm.similarity import Similarity
 from tallyworks.llm.tasks import PORTION_BYTES, map_texts, whole_groups
 from tallyworks.operators.joins import hot_keys, salted_join
+from tallyworks.operators.key_filter import KeyFilter
 
 _SKETCH = "n_shingles long, fingerprint string, registers binary"
 # When blocks are filled, a node counts once for every so many shingles, and at least once.
@@ -40,7 +41,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
     ``kept`` says that the row has that smallest id, which holds for all repeats of such a row. A text that is null
     or has no words is linked with nothing. A null id counts as the largest, and rows that share an id but not a
-    text are separate documents. ``block_size`` bounds what one task compares at a time, and not the result.
+    text are separate documents. Texts of any length are shingled whole, other columns are ignored whatever their
+    names, and no documents give no rows. ``block_size`` bounds what one task compares at a time, and not the result.
     """
     rows = _with_first_of_component(docs, similarity, block_size)
     component = F.when(~F.col("first.unnamed"), F.col("first.key_id"))
@@ -49,10 +51,18 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512) -> DataFrame:
-    """Exactly one row, unchanged, of each component of :func:`find_near_duplicates`: one with the smallest id."""
-    firsts = _with_first_of_component(docs, similarity, block_size).filter("node = first.node").select(*KEY)
-    rows = docs.select(F.struct("*").alias("document"), *document_key()).dropDuplicates(KEY)
-    return rows.join(firsts, KEY, "left_semi").select("document.*")
+    """Exactly one row, unchanged, of each component of :func:`find_near_duplicates`: one with the smallest id.
+
+    All columns stay, whatever their names. Only the rows that a filter takes for possible duplicates are shuffled.
+    """
+    verdicts = _with_first_of_component(docs, similarity, block_size).selectExpr(*KEY, "node = first.node AS stays")
+    # Of a repeated row, one may stay while the others go.
+    contested = verdicts.groupBy(*KEY).agg(F.bool_or("stays").alias("one_stays"), F.bool_and("stays").alias("alone"))
+    contested = stored(contested.filter("NOT alone"))
+    rows, suspects = docs.select(F.struct("*").alias("document"), *document_key()), KeyFilter(contested.select(*KEY))
+    losers = contested.filter("NOT one_stays").select(*KEY)
+    cleared = suspects.passing(rows).dropDuplicates(KEY).join(losers, KEY, "left_anti")
+    return suspects.rejected(rows).unionByName(cleared).select("document.*")
 
 
 def _with_first_of_component(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -95,8 +105,8 @@ def _nodes_in_shared_buckets(
     sizes = memberships.groupBy("bucket").count().filter("count > 1")
     shared = salted_join(memberships, sizes, "bucket", ["node"], hot_buckets, "inner")
     sharing = shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
-    nodes = sets.drop("buckets").join(sharing, "node").select("*", *(f"own.{name}" for name in KEY))
-    texts = docs.select(*document_key(), "text").dropDuplicates(KEY)
+    nodes = stored(sets.drop("buckets").join(sharing, "node").select("*", *(f"own.{name}" for name in KEY)))
+    texts = KeyFilter(nodes.select(*KEY)).passing(docs.select(*document_key(), "text")).dropDuplicates(KEY)
     return stored(nodes.join(texts, KEY).drop(*KEY)), hot_buckets
 
 
