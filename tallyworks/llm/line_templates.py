@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.corpus import KEY, balanced_join, document_key, stored, whole_text
+from tallyworks.operators.key_filter import KeyFilter
 
 WILDCARD = "<*>"
 
@@ -53,11 +54,14 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
     Rows with the same text count as one document, whatever their ids, so copies keep their body. Near copies do count,
     so remove those first. Other lines, blank ones included, stay exactly as they are, in a text of any length. A null
-    text is one blank line and comes back empty. Other columns are ignored, and no documents give no rows.
+    text is one blank line and comes back empty. Other columns, whatever their names, are ignored, and no documents
+    give no rows. Documents that a filter shows to be untouched are never shuffled.
     """
-    dropped = _recurring_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("dropped"))
+    dropped = stored(_recurring_lines(docs, tree).groupBy(*KEY).agg(F.collect_set("line_no").alias("dropped")))
+    rows, touched = docs.select("doc_id", *document_key(), "text"), KeyFilter(dropped.select(*KEY))
     # This table grows with the corpus and compresses so well that Spark would take it for small and broadcast it.
-    rows = docs.select("doc_id", *document_key(), "text").join(stored(dropped).hint("merge"), KEY, "left")
+    edited = touched.passing(rows).join(dropped.hint("merge"), KEY, "left")
+    rows = edited.unionByName(touched.rejected(rows), allowMissingColumns=True)
     rows = rows.select("doc_id", _lines().alias("lines"), F.coalesce("dropped", F.array()).alias("dropped"))
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped), line_no -> lines[line_no])"
     sizes = ["bigint(size(lines)) AS n_lines", "bigint(size(dropped)) AS n_dropped"]
@@ -98,10 +102,9 @@ def _parse(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     once_per_document = lines.groupBy("line_id", "text_id").agg(F.min(F.struct(*KEY, "line_no")).alias("place"))
     place, weight = F.min("place").alias("place"), F.count("*").alias("weight")
     distinct = once_per_document.groupBy("line_id").agg(place, weight).select("line_id", "weight", "place.*")
-    wanted = distinct.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", "line_id", "weight")).alias("wanted"))
-    sources = docs.select(*document_key(), "text").dropDuplicates(KEY).join(wanted, KEY)
-    fetched = sources.select(_lines().alias("lines"), "wanted").select("lines", F.inline("wanted"))
-    fetched = fetched.selectExpr("line_id", "weight", "lines[line_no] AS line")
+    wanted, address = stored(distinct), [*KEY, "line_no"]
+    sources = docs.select(*document_key(), "text").select(*KEY, F.posexplode_outer(_lines()).alias("line_no", "line"))
+    fetched = KeyFilter(wanted.select(address)).passing(sources).dropDuplicates(address).join(wanted, address)
     distinct = stored(fetched.select("line_id", "weight", tree.masked(F.col("line")).alias("masked")))
     templates = stored(_templates(distinct, tree).withColumn("template_id", F.xxhash64("template")))
     return stored(balanced_join(lines, templates.drop("template"), "line_id", KEY)), templates
