@@ -66,6 +66,7 @@ def find_pii(docs: DataFrame, model: PiiModel) -> DataFrame:
     ordered by start and then as in ``KINDS``; where two overlap, the union is redacted.
 
     Rows are treated one by one, so null and repeated ids pass through. A null text has no spans and becomes empty.
+    Texts of any length are searched whole. Other columns are ignored whatever their names, and no rows give none.
     """
     kinds = ", ".join(f"'{kind}'" for kind in KINDS)
     threshold = " ".join(f"WHEN '{kind}' THEN {value}D" for kind, value in model.thresholds.items())

@@ -57,7 +57,11 @@ def quality_score(model: BoostedTrees) -> Column:
 
 
 def drop_low_quality(docs: DataFrame, model: BoostedTrees, min_score: float = MIN_QUALITY) -> DataFrame:
-    """The rows that score at least ``min_score``, unchanged. Each row is judged alone, and nothing is shuffled."""
+    """The rows that score at least ``min_score``, unchanged, whatever the names of their other columns.
+
+    Each row is judged alone on its whole text, however long, so nothing is shuffled and repeated rows and null ids
+    need no care. A null text counts as empty, and no documents give no rows.
+    """
     return docs.filter(quality_score(model) >= min_score)
 
 

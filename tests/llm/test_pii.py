@@ -4,8 +4,11 @@ import random
 import re
 
 import pytest
+import regex
 
+from tallyworks.llm.calibration import sigmoid
 from tallyworks.llm.pii import find_pii, fit_pii_model
+from tallyworks.llm.pii_candidates import GENERATORS, KINDS, with_candidates
 from tallyworks.llm.pii_examples import synthetic_examples
 from tallyworks.llm.queries import personal_data_report
 from tests.llm import plain
@@ -76,3 +79,25 @@ def test_the_report_is_right_and_needs_neither_python_nor_a_shuffle(spark, sampl
     report = personal_data_report(spark, sample)
     assert_rows(report.drop("spans"), [plain.personal_data_report(*document) for document in sample_documents])
     assert not re.search("Python|Arrow|Exchange", physical_plan(report))
+
+
+def test_all_spans_equal_a_plain_selection_from_plain_matches(spark, documents, model, sample, sample_documents):
+    def doubt(candidate):
+        return 1 - sigmoid(model.slope * plain.tree_log_odds(model.trees, candidate.features) + model.intercept)
+
+    expected, learned = [], 0
+    for doc_id, text, candidates in with_candidates(documents(sample_documents).fillna("")).collect():
+        # Disguised addresses are sought only in texts that spell out one of their signs.
+        generators = [g for g in GENERATORS if "dot" not in g.pattern or re.search(r"at[\])]|dot", text)]
+        matches = [(g.kind, *m.span()) for g in generators for m in regex.finditer(g.pattern, text, regex.ASCII)]
+        assert [candidate[:3] for candidate in candidates] == matches
+        chosen = []
+        for c in sorted(candidates, key=lambda c: (c.start, -c.end, not c.certain, doubt(c), c.kind)):
+            if c.certain or (1 - doubt(c) > model.thresholds[c.kind] and all(c.end > other.end for other in chosen)):
+                chosen.append(c)
+        learned += sum(not c.certain for c in chosen)
+        chosen.sort(key=lambda c: (c.start, KINDS.index(c.kind), c.end))
+        expected.append((doc_id, ",".join(f"{c.kind}:{c.start}:{c.end}" for c in chosen)))
+
+    assert learned
+    assert_rows(personal_data_report(spark, sample).select("doc_id", "spans"), expected)

@@ -1,11 +1,12 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm.boosting import fit_boosted_trees
 from tallyworks.llm.calibration import best_threshold, platt_scaling, sigmoid
-from tallyworks.llm.corpus import labelled_sample
-from tallyworks.llm.quality import drop_low_quality, fit_quality_model, quality_score
+from tallyworks.llm.corpus import in_fold, labelled_sample, read_corpus_table
+from tallyworks.llm.quality import document_statistics, drop_low_quality, fit_quality_model, quality_score
 from tallyworks.llm.queries import quality_scores
 from tests.llm import plain
 from tests.llm.texts import ODD_DOCUMENTS, prose
@@ -40,6 +41,25 @@ def test_held_out_accuracy(spark, sample, sample_documents):
     assert plain.held_out_f1(scores, sample, "quality") > 0.98
 
 
+def test_every_statistic_equals_a_plain_count():
+    texts = [text or "" for _, text in ODD_DOCUMENTS] + ["BUY NOW!! " * 9, "a, b; c:\n\n12.5% (x)\tsupercalifragilistic"]
+    statistics = document_statistics(pa.array(texts))
+    for row, text in enumerate(texts):
+        assert {name: values[row] for name, values in statistics.items()} == plain.document_statistics(text)
+
+
+def test_scores_equal_a_plain_tree_walk_whatever_the_held_out_labels(spark, sample, sample_documents, tmp_path):
+    docs, labels = read_corpus_table(spark, sample), read_corpus_table(spark, sample, "labels")
+    model = fit_quality_model(docs, labels.filter(~in_fold(5, 0)))
+    flipped = F.when(in_fold(5, 0), 1 - F.col("quality")).otherwise(F.col("quality"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
+
+    described = [(i, list(plain.document_statistics(text).values())) for i, text in sample_documents]
+    expected = [(i, float(sigmoid(plain.tree_log_odds(model, features)))) for i, features in described]
+    assert_rows(quality_scores(spark, str(tmp_path)).select("doc_id", "score"), expected)
+
+
 def test_junk_goes_and_the_rest_keeps_its_columns(documents, frame):
     docs = documents((i, prose(i, 80) if i % 3 else "BUY NOW!! " * (20 + i)) for i in range(90))
     docs = docs.withColumn("score", F.lit("mine"))
