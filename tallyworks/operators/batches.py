@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.operators.joins import join_null_safe
+from tallyworks.operators.key_filter import KeyFilter
 from tallyworks.operators.sizing import broadcast_limit
 
 _BYTES_PER_ROW_BESIDES_VALUES = 16
@@ -15,7 +18,8 @@ class BatchKeys:
     """The key columns of a batch, measured once.
 
     Their range reaches a table's Parquet scan, which skips the row groups outside it, such as those of older
-    orders or times. If the keys are few, they are broadcast as well.
+    orders or times. If the keys are few, they are broadcast as well. Otherwise a Bloom filter of them is, so that one
+    old key in a large batch does not send the whole history through a shuffle.
     """
 
     def __init__(self, keys: DataFrame):
@@ -28,12 +32,17 @@ class BatchKeys:
 
     def matching(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys, from a table with few rows per key."""
-        keys = F.broadcast(self._keys) if self._are_few else self._keys.distinct()
-        return join_null_safe(self._in_range(table), keys, keys.columns, "left_semi")
+        if self._are_few:
+            return join_null_safe(self._in_range(table), F.broadcast(self._keys), self._keys.columns, "left_semi")
+        return join_null_safe(self.near(table), self._keys.distinct(), self._keys.columns, "left_semi")
 
     def near(self, table: DataFrame) -> DataFrame:
         """At least the rows that have one of the keys. It never shuffles, so the table may have hot keys."""
-        return self.matching(table) if self._are_few else self._in_range(table)
+        return self.matching(table) if self._are_few else self._filter.passing(self._in_range(table))
+
+    @cached_property
+    def _filter(self) -> KeyFilter:
+        return KeyFilter(self._keys)
 
     def _in_range(self, table: DataFrame) -> DataFrame:
         for field, ends in zip(self._keys.schema, self._ranges):

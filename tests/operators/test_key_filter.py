@@ -1,5 +1,6 @@
 import pytest
 
+from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.key_filter import KeyFilter
 from tallyworks.operators.sizing import BROADCAST_BYTES_SETTING
 from tallyworks.session import session_settings
@@ -30,3 +31,12 @@ def test_null_and_repeated_keys_match_across_integer_types(frame):
 def test_without_keys_nothing_passes(spark):
     keys = KeyFilter(spark.range(0))
     assert keys.passing(spark.range(5)).isEmpty() and keys.rejected(spark.range(5)).count() == 5
+
+
+def test_one_old_key_in_a_batch_too_large_to_broadcast_does_not_fetch_the_history(spark):
+    history = spark.range(200_000)
+    batch = history.filter("id = 0 OR id >= 190000")
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "65536"}):
+        keys = BatchKeys(batch)
+        assert keys.near(history).count() < 12_000
+        assert sorted(keys.matching(history).collect()) == batch.collect()
