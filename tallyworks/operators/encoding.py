@@ -20,11 +20,17 @@ from tallyworks.operators.quantiles import value_counts
 from tallyworks.operators.sizing import collect_if_small, freeze, local_frame
 
 _COMPARED_LEVELS = 4
+# With this many indicators, every dense row takes 4 MB.
+MAX_DENSE_LEVELS = 2**20
 
 
 def level_counts(counted: DataFrame, columns: Sequence[str]) -> dict[str, dict[str, int]]:
-    """The counted levels of the columns, sorted. As indicators, they would all be part of every single row."""
-    rows = counted.filter(F.col("column_name").isin(list(columns))).collect()
+    """The counted levels of the columns, sorted. More than a dense row can hold are an error, and are not fetched."""
+    levels = counted.filter(F.col("column_name").isin(list(columns)))
+    rows = levels.take(MAX_DENSE_LEVELS + 1)
+    if len(rows) > MAX_DENSE_LEVELS:
+        widest, n_levels = levels.groupBy("column_name").count().orderBy(F.desc("count"), "column_name").first()
+        raise ValueError(f"Too many levels for dense indicators, {n_levels} of them in {widest}; use SparseOneHot")
     counts: dict[str, dict[str, int]] = {column: {} for column in columns}
     for column, level, n in sorted(rows):
         counts[column][level] = n
