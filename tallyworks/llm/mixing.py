@@ -36,7 +36,8 @@ def mix_sources(
     by default that of the input.
 
     A row's number of copies is the Poisson quantile, at its source's rate, of a hash of the seed, id and text. So
-    the mix is the same under any partitioning or retry, and repeated rows each get the same number.
+    the mix is the same under any partitioning or retry, and repeated rows each get the same number. Null ids and
+    texts are hashed like any other, and long texts whole. Columns of any name are kept; no documents give no rows.
 
     Returns one row per copy, ordered by ``shuffle_key``: the input row as the struct ``document``, ``copy`` (from
     0), ``n_copies``, and the source's ``target_weight`` and ``rate``.
