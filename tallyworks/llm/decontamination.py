@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import Ragged, mix, offsets_of, ranges, run_offsets
 from tallyworks.llm.bm25 import Bm25Index
 from tallyworks.llm.corpus import stored
-from tallyworks.llm.tasks import map_texts, share, struct_of
+from tallyworks.llm.tasks import map_texts, struct_of
 from tallyworks.llm.words import Words, ngrams
 from tallyworks.operators.joins import lookup
+from tallyworks.session import share
 
 _LEAKS = "array<struct<item_id: long, question_overlap: double, answer_overlap: double>>"
 # Longer items are indexed in overlapping pieces of at most this many terms. Passages are twice as long and overlap by

@@ -18,7 +18,8 @@ from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.attention import Architecture, Network, Windows
 from tallyworks.llm.corpus import KEY, document_key, stored
 from tallyworks.llm.subwords import SubwordEncoder
-from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions, whole_groups
+from tallyworks.llm.tasks import map_texts, struct_of, text_portions, whole_groups
+from tallyworks.session import share
 
 # What a task has learned travels in pieces of this many numbers. Pieces that it left unchanged are not sent.
 _PIECE = 1_024

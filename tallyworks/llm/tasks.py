@@ -1,15 +1,13 @@
-"""Handing batches of texts, sorted groups and fitted models to Python tasks, with bounded memory."""
+"""Handing batches of texts and sorted groups to Python tasks, with bounded memory."""
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,16 +65,3 @@ def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iter
     if unfinished:
         rows = pa.Table.from_batches(unfinished)
         yield rows, np.array([0, len(rows)])
-
-
-def share(spark: SparkSession, model: Any) -> Broadcast:
-    """Broadcast an object of bounded size along with its code. A Python worker loads it once for all its tasks."""
-    return spark.sparkContext.broadcast(_WithCode(model))
-
-
-class _WithCode:
-    def __init__(self, value: Any):
-        self._pickled = cloudpickle.dumps(value)
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (self._pickled,)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import Ragged, run_offsets
 from tallyworks.llm.subwords import SubwordEncoder
-from tallyworks.llm.tasks import share, text_portions
+from tallyworks.llm.tasks import text_portions
+from tallyworks.session import share
 
 _DOCUMENTS = "doc_id long, shard string, offset long, n_tokens long, ids array<int>"
 _SHARDS = "shard string, shard_start long"

@@ -21,8 +21,9 @@ from tallyworks.llm.arrays import HashLookup, Ragged
 from tallyworks.llm.calibration import log_loss, platt_scaling, sigmoid
 from tallyworks.llm.corpus import labelled_sample, stored
 from tallyworks.llm.neighbours import CosineIndex
-from tallyworks.llm.tasks import BATCH_BYTES, map_texts, share, struct_of, text_portions
+from tallyworks.llm.tasks import BATCH_BYTES, map_texts, struct_of, text_portions
 from tallyworks.llm.words import Words, ngrams
+from tallyworks.session import share
 
 STEM_BYTES = (4, 5, 6)
 _FOLDS = 5

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.corpus import KEY, balanced_join, document_key, stored
-from tallyworks.llm.tasks import map_texts, share, struct_of, text_portions
+from tallyworks.llm.tasks import map_texts, struct_of, text_portions
 from tallyworks.llm.words import Words
+from tallyworks.session import share
 
 # Large portions leave few partial counts to shuffle, and index the frequent words seldom.
 _PORTION_BYTES = 8 * 2**20
