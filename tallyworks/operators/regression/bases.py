@@ -163,7 +163,7 @@ class ProductBasis(TiledBasis):
         """The next chunk reuses the memory of the one before."""
         heights = [half.by_degree[-1].stop for half in self.halves]
         chunks = record_chunks(polynomials.shape[1], sum(heights))
-        buffers = [np.ones((height, chunks[0].stop if chunks else 0), polynomials.dtype) for height in heights]
+        buffers = [np.empty((height, chunks[0].stop if chunks else 0), polynomials.dtype) for height in heights]
         degrees = [(i, total - i) for total in range(self.degree + 1) for i in range(total + 1)]
         for rows in chunks:
             left, right = (half.fill(buffer, polynomials[:, rows]) for half, buffer in zip(self.halves, buffers))
@@ -263,6 +263,7 @@ class Products:
     def fill(self, buffer: np.ndarray, polynomials: np.ndarray) -> list[np.ndarray]:
         """The records' products by degree."""
         block = buffer[:, : polynomials.shape[1]]
+        block[0] = 1
         for lower, polynomial, target in self.steps:
             np.multiply(block[lower], polynomials[polynomial], out=block[target])
         return [block[rows] for rows in self.by_degree]

@@ -91,7 +91,7 @@ class Blocks:
             count = -(-count // FAN_IN)
             addressed = summaries.withColumn("merger", F.spark_partition_id() % count)
             summaries = addressed.repartitionById(count, "merger").mapInArrow(merge_task, "summary binary")
-        collected = [pickle.loads(row.summary) for row in summaries.collect()]
+        collected = [pickle.loads(cell.as_buffer()) for cell in summaries.toArrow()["summary"]]
         return functools.reduce(merge, collected) if collected else None
 
 

@@ -28,6 +28,7 @@ from tallyworks.operators.regression.blocks import Blocks
 from tallyworks.operators.regression.moments import Moments, grouped_moments
 from tallyworks.operators.regression.preconditioner import RowPreconditioner
 from tallyworks.operators.regression.slopes import SlopeMap
+from tallyworks.session import share
 
 LinearMap = Callable[[np.ndarray], np.ndarray]
 
@@ -168,16 +169,20 @@ class WideDesign:
 
 
 class _NormalEquations:
-    """``X.T @ X @ weights = target`` for the centred terms and label, which leaves the intercept out."""
+    """``X.T @ X @ weights = target`` for the centred terms and label, which leaves the intercept out.
+
+    The basis, whose size follows the terms and never the rows, reaches the workers once. A pass sends only a vector.
+    """
 
     def __init__(self, blocks: Blocks, basis: Basis, linear: Moments):
         self.basis, self.passes = basis, 0
         self._blocks, self._rows, self._mean_label = blocks, linear.n, linear.mean[-1]
-        mean_label = self._mean_label
+        self._shared = share(blocks.vectors.sparkSession, basis)
+        shared, mean_label = self._shared, self._mean_label
 
         def sums_and_gradient(block: np.ndarray) -> np.ndarray:
             by = np.ones(block.shape[1]), block[-1] - mean_label
-            return np.array([basis.correlate(block[:-1], values) for values in by])
+            return np.array([shared.value.correlate(block[:-1], values) for values in by])
 
         sums, gradient = self._total(sums_and_gradient)
         self._means, self.target = sums / linear.n, gradient * (linear.varies[-1] and linear.varies[:-1].any())
@@ -187,17 +192,18 @@ class _NormalEquations:
 
     def times(self, directions: np.ndarray) -> np.ndarray:
         """The matrix times one direction, or times each of several, in one pass."""
-        basis, centred = self.basis, [(row, -_dot(self._means, row)) for row in np.atleast_2d(directions)]
+        shared, centred = self._shared, [(row, -_dot(self._means, row)) for row in np.atleast_2d(directions)]
 
         def products(block: np.ndarray) -> np.ndarray:
+            basis = shared.value
             return np.array([basis.correlate(block[:-1], np.full(block.shape[1], by), row) for row, by in centred])
 
         return self._total(products).reshape(directions.shape)
 
     def gradient(self, weights: np.ndarray) -> np.ndarray:
         """What is left of the target, from the rows' own residuals."""
-        basis, intercept = self.basis, self.intercept(weights)
-        return self._total(lambda block: basis.correlate(block[:-1], block[-1] - intercept, -weights))
+        shared, intercept = self._shared, self.intercept(weights)
+        return self._total(lambda block: shared.value.correlate(block[:-1], block[-1] - intercept, -weights))
 
     def idle_part(self, direction: np.ndarray, accuracy: float = _IDLE_ACCURACY) -> np.ndarray:
         """The projection onto the directions that change no row's prediction."""
