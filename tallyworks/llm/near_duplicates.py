@@ -7,8 +7,9 @@
    confirmed on full sets. This settles a family of near copies in linear time, however large it is.
 4. Where a bucket is still crowded, as with pages on one template, the nodes leave it that have too many shingles of
    their own to be linked with any mate. That too is exact, and takes linear time.
-5. Bucket mates that are still apart are compared by their sketches, in bounded tiles, and the plausible ones on
-   full sets, one pair of blocks at a time. So no bucket is capped, and only this remainder costs quadratic time.
+5. Bucket mates that are still apart are compared by their sketches, in bounded tiles. The plausible ones are
+   verified: by parity bitmaps, which refute near misses exactly without moving a text, and the rest on full sets,
+   one pair of blocks at a time. So no bucket is capped, and only this remainder costs quadratic time.
 6. Each comparison returns a spanning forest, and the forests are merged into components.
 """
 
@@ -75,7 +76,7 @@ def _with_first_of_component(docs: DataFrame, similarity: Similarity, block_size
     mates = _unsettled_mates(_memberships(settled, "node", "label", "block"), hot_buckets, block_size)
     if not mates.filter(_IS_CROWDED).isEmpty():
         mates = _unsettled_mates(_hopeful(mates, nodes, hot_buckets, similarity), hot_buckets, block_size)
-    meetings = _meetings(mates, settled, similarity)
+    meetings = _meetings(mates, nodes, settled, similarity)
     visitors = meetings.join(nodes.select("node", "text"), "node")
     between_blocks = _confirm(visitors, ["low", "high"], ["label"], similarity).selectExpr("label AS a", "root AS b")
     # A leader may itself follow another, or be linked with a node of its own block.
@@ -185,7 +186,7 @@ def _hopeful(mates: DataFrame, nodes: DataFrame, hot_buckets: DataFrame | None,
     return mates.filter(f"NOT {_IS_CROWDED}").select(columns).union(hopeful.select(columns))
 
 
-def _meetings(members: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
+def _meetings(members: DataFrame, nodes: DataFrame, settled: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that each pair of blocks, ``low`` and ``high``, has to compare on full sets.
 
     In a bucket, every part of strays meets itself and every part after it, each in a tile.
@@ -193,7 +194,8 @@ def _meetings(members: DataFrame, settled: DataFrame, similarity: Similarity) ->
     part = F.when(F.col("label") != F.col("commonest"), _part("node", "stray_parts"))
     members = members.withColumn("part", part.otherwise(F.col("stray_parts") + _part("node", "other_parts")))
     met = F.expr("explode(sequence(0, stray_parts + if(part < stray_parts, other_parts, 0) - 1))")
-    sketches = settled.select("node", "n_shingles", "registers")
+    parities = map_texts(similarity.parities, "binary").alias("parities")
+    sketches = nodes.select("node", "n_shingles", "registers", parities)
     seats = members.join(sketches, "node").withColumn("met", met)
     tile = ["xxhash64(bucket, least(part, met), greatest(part, met)) AS tile", "int(sign(part - met)) AS side"]
 

@@ -17,6 +17,7 @@ from tallyworks.llm.words import Words, ngrams
 
 _PAIRS_AT_ONCE = 2**12
 _MATRIX_CELLS = 2**21
+_PARITY_BITS = 2**11
 
 
 @dataclass(frozen=True)
@@ -48,6 +49,14 @@ class Similarity:
     def buckets(self, registers: pa.Array) -> pa.Array:
         return _by_row(band_keys(self.unpack(registers), self.band_width)).to_arrow()
 
+    def parities(self, texts: pa.Array) -> pa.Array:
+        """A bitmap of each text, in which every shingle of its set flips one bit (Sandes, Teodoro and Melo 2020)."""
+        sets = self.shingles(texts)
+        bits = sets.rows() * _PARITY_BITS + (sets.values % _PARITY_BITS).astype(np.int64)
+        bitmaps = np.zeros((len(sets), _PARITY_BITS // 8), np.uint8)
+        np.bitwise_xor.at(bitmaps.ravel(), bits // 8, (1 << bits % 8).astype(np.uint8))
+        return _by_row(bitmaps).to_bytes()
+
     def unpack(self, registers: pa.Array | pa.ChunkedArray) -> np.ndarray:
         return Ragged.from_bytes(registers, REGISTER_TYPE).values.reshape(-1, self.bands * self.band_width)
 
@@ -58,8 +67,17 @@ class Similarity:
         likelihood = JointLikelihood(left, right, n_left, n_right)
         return (likelihood.highest_possible >= threshold) & likelihood.peaks_above(max(threshold - margin, 0))
 
+    def possible(self, left: np.ndarray, right: np.ndarray, n_left: np.ndarray, n_right: np.ndarray) -> np.ndarray:
+        """Whether two sets' :meth:`parities` leave room for a link. This never rules out a true one.
+
+        Shared shingles cancel, so each bit that differs proves a shingle that only one set has. For texts of some
+        hundred words that finds nearly all such shingles; for those of many thousands it rules nothing out.
+        """
+        unshared = np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)
+        return (100 + self.percent) * unshared <= (100 - self.percent) * (n_left + n_right)
+
     def plausible_pairs(self, rows: pa.Table, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Compare each row's sketch with those of the ``count`` rows from ``first`` on.
+        """Compare each row's sketch, and then its ``parities``, with those of the ``count`` rows from ``first`` on.
 
         Pairs that share a ``block`` or a ``label`` are passed over. Instead of pairs, the result has each row once
         for every other block in which it has a plausible partner: row numbers, and those blocks.
@@ -67,11 +85,14 @@ class Similarity:
         blocks, block = np.unique(rows["block"].to_numpy(), return_inverse=True)
         label, sizes = rows["label"].to_numpy(), rows["n_shingles"].to_numpy()
         registers, found = self.unpack(rows["registers"]), set()
+        parities = Ragged.from_bytes(rows["parities"], np.uint64).values.reshape(-1, _PARITY_BITS // 64)
         for part in portions(count, _PAIRS_AT_ONCE):
             i, j = np.repeat(np.arange(part.start, part.stop), count[part]), ranges(first[part], count[part])
             unsettled = (block[i] != block[j]) & (label[i] != label[j])
             i, j = i[unsettled], j[unsettled]
             close = self.plausible(registers[i], registers[j], sizes[i], sizes[j])
+            i, j = i[close], j[close]
+            close = self.possible(parities[i], parities[j], sizes[i], sizes[j])
             for own, other in ((i[close], j[close]), (j[close], i[close])):
                 found.update((own * len(blocks) + block[other]).tolist())
         row, other_block = np.divmod(np.fromiter(found, np.int64, len(found)), len(blocks))

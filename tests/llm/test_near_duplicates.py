@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyworks.llm import near_duplicates
@@ -41,6 +42,22 @@ def test_pairs_right_at_the_threshold_share_a_bucket_and_are_plausible():
     assert not Similarity().plausible(left, sketches_of_ranges(starts + 45, 90), sizes, sizes).any()
 
 
+@pytest.mark.parametrize("n_words", [3, 40, 150, 400, 20_000])
+def test_parities_keep_every_link_and_refute_the_near_misses_of_short_texts(n_words):
+    texts = [edited(prose("family", n_words), seed, seed * n_words // 1_000) for seed in range(40)]
+    similarity, (i, j) = Similarity(), np.triu_indices(len(texts))
+    shingles = similarity.shingles(pa.array(texts))
+    sets, sizes = [set(shingles[row].tolist()) for row in range(len(texts))], shingles.lengths
+    common = np.array([len(sets[a] & sets[b]) for a, b in zip(i, j)])
+    percent = 100 * common / (sizes[i] + sizes[j] - common)
+
+    bitmaps = Ragged.from_bytes(similarity.parities(pa.array(texts)), np.uint64).values.reshape(len(texts), -1)
+    possible = similarity.possible(bitmaps[i], bitmaps[j], sizes[i], sizes[j])
+
+    assert possible[percent >= 80].all()
+    assert n_words > 400 or not possible[percent < 77].any()
+
+
 def test_components_of_a_long_chain_a_hub_and_a_pair(frame):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(201, 200), (200, 201), (7, 7)]
     found = dict(connected_components(frame("a long, b long", edges)).collect())
@@ -73,6 +90,15 @@ def test_pages_on_one_template_are_told_apart_without_comparing_them(documents,
     assert compared == [0]
 
 
+def test_a_family_of_near_misses_sends_few_texts_between_its_blocks(documents, monkeypatch):
+    sent, meetings = [], near_duplicates._meetings
+    monkeypatch.setattr(near_duplicates, "_meetings", lambda *inputs: sent.append(meetings(*inputs)) or sent[0])
+    docs = [(seed, edited(prose("family", 150), seed, 3)) for seed in range(200)]
+
+    assert_rows(find_near_duplicates(documents(docs), block_size=32), plain.near_duplicates(docs, 5))
+    assert sent[0].count() < 2 * len(docs)
+
+
 def test_odd_rows_and_the_exact_threshold(odd_documents, documents):
     at_threshold = [(20, prose(1, 103)), (21, prose(1, 83)), (22, prose(2, 103)), (23, prose(2, 82))]
     docs = odd_documents.unionByName(documents(at_threshold), allowMissingColumns=True)
