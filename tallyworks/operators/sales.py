@@ -6,14 +6,14 @@ and a known order. Refunds are lines with a negative quantity.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.labels import clean_label
-from tallyworks.operators.joins import hot_keys, salted_join, star_join
-from tallyworks.operators.sizing import fits_broadcast
+from tallyworks.operators.joins import hot_keys, partition_unless_hot, salted_join, star_join
+from tallyworks.operators.sizing import fits_broadcast, tasks_for
 
 
 def conform_labels(df: DataFrame) -> DataFrame:
@@ -55,8 +55,7 @@ def sales_fact(
     by_order = {"customer_id": customers, "store_id": stores}
     large = {key: table for key, table in by_order.items() if table is not None and not fits_broadcast(table)}
     last = {key: table for key, table in by_order.items() if key not in large} | {"product_id": products}
-    heads = star_join(distinct_orders(orders.drop("note")), large, ["order_id"], key_source=orders)
-    fact = star_join(_lines_with_orders(details, heads), last, ["detail_id"], key_source=details)
+    fact = star_join(_lines_with_orders(details, orders.drop("note"), large), last, ["detail_id"], key_source=details)
     fact = fact.withColumn("sales", F.expr("quantity * unit_price"))
     if products is None:
         return fact
@@ -73,11 +72,15 @@ def order_parts(fact: DataFrame, part: str, order_columns: Sequence[str], amount
     return parts.withColumn("is_first", F.row_number().over(Window.partitionBy("order_id").orderBy(part)) == 1)
 
 
-def _lines_with_orders(details: DataFrame, heads: DataFrame) -> DataFrame:
-    if fits_broadcast(heads):
+def _lines_with_orders(details: DataFrame, orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    if not dimensions and fits_broadcast(heads := distinct_orders(orders)):
         return priced_lines(details).join(F.broadcast(heads), "order_id")
+    tasks = tasks_for(details.sparkSession, max(details.count(), orders.count()))
+    heads = distinct_orders(partition_unless_hot(orders, "order_id", tasks))
+    heads = star_join(heads, dimensions, ["order_id"], key_source=orders)
     hot = hot_keys(details, "order_id")
     if hot is None:
         # Without a hot order there is no hot group of copies either, so one shuffle can drop copies and join.
-        return priced_lines(details.repartition("order_id")).join(heads, "order_id")
+        lines = priced_lines(details.repartition(tasks, "order_id"))
+        return lines.join(heads.repartition(tasks, "order_id"), "order_id")
     return salted_join(priced_lines(details), heads, "order_id", ["detail_id"], hot, "inner")
