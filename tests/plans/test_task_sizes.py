@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.plans.cafe import sales
+from tallyworks.plans.cafe import customers, sales
 from tallyworks.session import session_settings
 from tests.support.tables import write_source
 
@@ -57,3 +57,9 @@ def test_the_overview_sums_a_bounded_number_of_lines_per_task(spark, cafe, input
     lines = input_of(sales, "order_parts")
     sales.sales_dashboard_refresh(spark, cafe)
     assert_bounded(*lines)
+
+
+def test_the_category_mix_sums_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
+    lines = input_of(customers, "order_parts")
+    customers.rfm_segment_category_mix(spark, cafe)
+    assert_bounded(*lines)
