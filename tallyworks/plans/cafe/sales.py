@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import or_zero, percent
 from tallyworks.operators import measures
-from tallyworks.operators.joins import lookup
+from tallyworks.operators.joins import lookup, partition_unless_hot
 from tallyworks.operators.measures import CUSTOMERS, ORDERS, PROFIT, QUANTITY, SALES, STORES, Between, Filters
 from tallyworks.operators.panels import kpi_panels
 from tallyworks.operators.sales import order_parts
+from tallyworks.operators.sizing import tasks_for
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
 from tallyworks.plans.cafe.loading import sales_fact_build
 from tallyworks.sources.store import publish
@@ -75,6 +76,7 @@ def filtered_sales_dashboard(
     chosen = {"order_date": days, "store_name": stores, "channel": channels}
     selection = {column: allowed for column, allowed in chosen.items() if allowed is not None}
     lines = read_sales_fact(spark, source, filters=selection, fact=fact)
+    lines = partition_unless_hot(lines, "order_id", tasks_for(spark, lines.count()))
     panels = kpi_panels(lines.withColumn("month_start", F.trunc("order_date", "month")), DASHBOARD_PANELS)
     with publish(spark, output) as release:
         release.state["selection"] = selection

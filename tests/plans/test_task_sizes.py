@@ -63,3 +63,9 @@ def test_the_category_mix_sums_a_bounded_number_of_lines_per_task(spark, cafe, i
     lines = input_of(customers, "order_parts")
     customers.rfm_segment_category_mix(spark, cafe)
     assert_bounded(*lines)
+
+
+def test_panels_from_the_stored_fact_sum_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
+    lines = input_of(sales, "kpi_panels")
+    sales.filtered_sales_dashboard(spark, cafe)
+    assert_bounded(*lines)
