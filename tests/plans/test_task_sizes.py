@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.plans.cafe import customers, loading, sales
+from tallyworks.plans.cafe import baskets, customers, loading, sales
 from tallyworks.session import session_settings
 from tests.support.tables import write_source
 
@@ -73,3 +73,9 @@ def test_panels_from_the_stored_fact_sum_a_bounded_number_of_lines_per_task(spar
 
 def test_the_fact_is_written_by_tasks_of_bounded_size(spark, cafe):
     assert_bounded(loading.sales_fact_build(spark, cafe), F.input_file_name)
+
+
+def test_baskets_are_gathered_from_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
+    items = input_of(baskets, "item_pairs")
+    baskets.products_bought_together(spark, cafe)
+    assert_bounded(*items)
