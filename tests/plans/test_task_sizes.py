@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators import measures
 from tallyworks.plans.cafe import baskets, customers, loading, sales
 from tallyworks.session import session_settings
 from tests.support.tables import write_source
@@ -79,3 +80,9 @@ def test_baskets_are_gathered_from_a_bounded_number_of_lines_per_task(spark, caf
     items = input_of(baskets, "item_pairs")
     baskets.products_bought_together(spark, cafe)
     assert_bounded(*items)
+
+
+def test_city_kpis_sum_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
+    lines = input_of(measures, "sales_kpis")
+    sales.city_sales_kpis(spark, cafe)
+    assert_bounded(*lines)
