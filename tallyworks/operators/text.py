@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions import html as markup
 from tallyworks.functions import unicode
 from tallyworks.operators.columns import with_costly_column
-from tallyworks.session import shuffle_partitions
+from tallyworks.session import limit_python_batches, shuffle_partitions
 
 
 def html_to_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -21,6 +21,8 @@ def normalize_text(docs: DataFrame, text: str, nfc: bool = True, keep_empty: boo
 
     Case and accents are kept. Documents of which nothing is left are dropped, unless ``keep_empty``.
     """
+    if nfc:
+        limit_python_batches(docs.sparkSession)
     visible = unicode.drop_invisible(text)
     clean = unicode.collapse_white_space(unicode.nfc(visible) if nfc else visible)
     cleaned = with_costly_column(docs, "_clean", clean).drop(text).withColumnRenamed("_clean", "clean_text")
