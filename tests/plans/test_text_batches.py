@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.operators.entities import entity_spans, find_entities
 from tallyworks.plans.legal import annotation
 from tallyworks.session import session_settings
 from tallyworks.streaming import annotation as annotation_stream
@@ -44,3 +45,10 @@ def test_streamed_pages_reach_python_in_small_batches(spark, crawl, monkeypatch)
     monkeypatch.setattr(annotation_stream, "clean_documents", clean_and_measure)
     assert annotation_stream.stream_legal_annotation(spark, crawl).first().tags == ["B-ARTICLE", "I-ARTICLE"]
     assert max(sizes) < 2.5
+
+
+def test_matches_of_clean_documents_reach_python_in_small_batches(spark, frame, crawl):
+    documents, gazetteer = frame("id int, clean_text string", [(1, "Điều 1")]), annotation.read_gazetteer(spark, crawl)
+    spans = entity_spans(find_entities(documents, "id", annotation.LEGAL_PATTERNS, gazetteer), "id")
+    assert [span.entity_text for span in spans.collect()] == ["Điều 1"]
+    assert largest_batch_mb(spark) < 2.5
