@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 # A run of letters, marks and numbers, or any other single character but the space.
 _TOKEN = r"(?:[\p{L}\p{M}\p{N}]++|[^ ])"
+# As Python strings, texts take several times their size, so only this many are converted at once.
+_TEXTS_AT_A_TIME = 64
 
 
 def collapse_white_space(text: Column | str) -> Column:
@@ -28,7 +31,7 @@ def nfc(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def compose(texts: pa.Array) -> pa.Array:
-        return pa.array([value and unicodedata.normalize("NFC", value) for value in texts.to_pylist()], texts.type)
+        return pa.concat_arrays(list(_composed_slices(texts)))
 
     return compose(text)
 
@@ -41,3 +44,9 @@ def tokens(text: Column | str) -> Column:
 def spaced_tokens(text: Column | str) -> Column:
     """The :func:`tokens`, each with the space before it if there is one, so that together they spell the text."""
     return F.regexp_extract_all(text, F.lit(f" ?{_TOKEN}"), 0)
+
+
+def _composed_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    for start in range(0, max(len(texts), 1), _TEXTS_AT_A_TIME):
+        values = texts.slice(start, _TEXTS_AT_A_TIME).to_pylist()
+        yield pa.array([value and unicodedata.normalize("NFC", value) for value in values], texts.type)

@@ -1,11 +1,13 @@
 """What a Python worker holds must not follow the number of documents in its task."""
 
 import datetime
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.functions import unicode
 from tallyworks.operators.entities import entity_spans, find_entities
 from tallyworks.plans.legal import annotation
 from tallyworks.session import session_settings
@@ -52,3 +54,17 @@ def test_matches_of_clean_documents_reach_python_in_small_batches(spark, frame,
     spans = entity_spans(find_entities(documents, "id", annotation.LEGAL_PATTERNS, gazetteer), "id")
     assert [span.entity_text for span in spans.collect()] == ["Điều 1"]
     assert largest_batch_mb(spark) < 2.5
+
+
+def test_accents_are_composed_without_making_python_strings_of_a_whole_batch(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda returns: lambda function: function)
+    texts = pa.array(["e\N{COMBINING ACUTE ACCENT} " * 500, None, ""] * 1_000)
+    tracemalloc.start()
+    try:
+        composed = unicode.nfc(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert composed.to_pylist() == ["\N{LATIN SMALL LETTER E WITH ACUTE} " * 500, None, ""] * 1_000
+    assert peak < texts.nbytes / 4
+    assert len(unicode.nfc(texts[:0])) == 0
