@@ -8,6 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+_CACHE_LINE = 64
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -118,6 +120,13 @@ def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
+def aligned_arrays(count: int, size: int, dtype: np.dtype) -> list[np.ndarray]:
+    """Unfilled arrays that each start on a cache line, so that no vector instruction reads across two."""
+    step = (size * dtype.itemsize // _CACHE_LINE + 1) * _CACHE_LINE
+    memory = np.empty(count * step + _CACHE_LINE, np.uint8)
+    return [np.ndarray(size, dtype, memory, -memory.ctypes.data % _CACHE_LINE + i * step) for i in range(count)]
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers one to one, with the finaliser of SplitMix64."""
     mixed = values ^ (values >> 30)

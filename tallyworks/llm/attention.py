@@ -13,12 +13,13 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-from tallyworks.llm.arrays import Ragged, offsets_of, ranges
-from tallyworks.llm.code_tree import Choices, CodeTree
+from tallyworks.llm.arrays import Ragged, aligned_arrays, offsets_of, ranges
+from tallyworks.llm.code_tree import CodeTree
+from tallyworks.llm.layers import Layers
 
 TOKENS_PER_BATCH = 2_048
-# Logits are clipped here, which is cheaper than subtracting each row's maximum and as safe in float32.
-_LOGIT_LIMIT = 30.0
+# Scores do not depend on their batch, and in a larger one more tokens share each node's matrix product.
+_TOKENS_SCORED_TOGETHER = 8_192
 # Until a weight's squared gradients add up to about this, its steps stay below the learning rate.
 _FIRST_SQUARES = 1e-7
 
@@ -36,19 +37,20 @@ class Windows:
     def over(cls, symbols: Ragged, ids: np.ndarray, start_symbol: int, stride: int) -> Windows:
         """Windows over texts of at least one token. The input at each place is the token before it."""
         stretches = offsets_of(-(-symbols.lengths // stride))
-        place = ranges(stretches[:-1] * stride, symbols.lengths)
+        real = np.ones(stretches[-1] * stride, bool)
+        real[ranges(stretches[:-1] * stride + symbols.lengths, -symbols.lengths % stride)] = False
         previous = np.roll(symbols.values, 1)
         previous[symbols.offsets[:-1]] = start_symbol
-        own, targets, real = (np.zeros(stretches[-1] * stride, kind) for kind in (previous.dtype, ids.dtype, bool))
-        own[place], targets[place], real[place] = previous, ids, True
+        own, targets = np.zeros(len(real), previous.dtype), np.zeros(len(real), ids.dtype)
+        own[real], targets[real] = previous, ids
         first = np.zeros(stretches[-1], bool)
         first[stretches[:-1]] = True
         own, targets, real = (values.reshape(-1, stride) for values in (own, targets, real))
         return cls(np.hstack([np.roll(own, 1, axis=0), own]), targets, real, first)
 
-    def batches(self, interleaved: bool = False) -> Iterator[Windows]:
+    def batches(self, interleaved: bool = False, tokens: int = TOKENS_PER_BATCH) -> Iterator[Windows]:
         """Consecutive batches or, for training, batches that each draw from all the texts."""
-        size = TOKENS_PER_BATCH // self.targets.shape[1]
+        size = tokens // self.targets.shape[1]
         count = -(-len(self.first) // size)
         for number in range(count):
             rows = slice(number, None, count) if interleaved else slice(number * size, (number + 1) * size)
@@ -126,112 +128,41 @@ class Network:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural logarithm of the probability of each real target, in order."""
-        weights, logs = self.weights, []
-        for batch in windows.batches():
-            choices = self.tree.choices(batch.targets.ravel())
-            _, odds = _branch_odds(weights["output"], self._forward(weights, batch)[-1], choices)
-            logs.append(choices.summed_by_token(np.log(odds[np.arange(len(odds)), choices.branch] / _row_sums(odds))))
-        return np.concatenate(logs)[windows.real.ravel()]
+        layers = Layers(self, _TOKENS_SCORED_TOGETHER // self.architecture.stride)
+        steps = layers.steps(windows.batches(tokens=_TOKENS_SCORED_TOGETHER))
+        return np.concatenate([layers.log_probabilities(step) for step in steps])
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the real targets' mean cross-entropy, and the nodes that it covers. It is 0 for others."""
-        weights, shape, choices = self.weights, self.architecture, self.tree.choices(batch.targets.ravel())
-        flat = np.empty(shape.size(len(choices.nodes)), self.parameters.dtype)
-        gradient = shape.unpack(flat, len(choices.nodes))
-        seen, own, query, attention, context, hidden = self._forward(weights, batch)
-        asked, d_logits = _branch_odds(weights["output"], hidden, choices)
-        share = (batch.real.ravel().astype(flat.dtype) / int(batch.real.sum())).take(choices.token)
-        d_logits *= (share / _row_sums(d_logits))[:, None]
-        d_logits[np.arange(len(share)), choices.branch] -= share
-        backward = weights["output"].take(choices.nodes, axis=0).transpose(0, 2, 1).copy()
-        for run, d_node, node in zip(choices.runs, gradient["output"], backward):
-            np.dot(asked[run].T, d_logits[run], out=d_node)
-            np.dot(d_logits[run], node, out=asked[run])
-        d_hidden = choices.summed_by_token(asked)
-        d_hidden *= hidden > 0
-        d_hidden[:, -1] = 0
-        gradient["own"][:], gradient["context"][:] = own.T @ d_hidden, context.T @ d_hidden
-
-        d_context = (d_hidden @ weights["context"].T).reshape(query.shape)
-        d_scores = d_context @ seen.transpose(0, 2, 1).copy()
-        d_scores -= _row_sums(d_scores * attention)[..., None]
-        d_scores *= attention
-        d_query = (d_scores @ seen).reshape(context.shape)
-        gradient["query"][:] = own.T @ d_query
-        gradient["position_bias"].flat = np.bincount(shape.distances()[0].ravel(), d_scores.sum(axis=0).ravel())
-        d_seen = attention.transpose(0, 2, 1) @ d_context
-        d_seen += d_scores.transpose(0, 2, 1) @ query
-        d_own = d_hidden @ weights["own"].T + d_query @ weights["query"].T
-        d_seen[:, shape.stride :] += d_own.reshape(-1, shape.stride, shape.width)
-        cells = np.arange(gradient["embedding"].size).reshape(-1, shape.width)
-        totals = np.bincount(cells.take(batch.inputs.ravel(), axis=0).ravel(), d_seen.ravel(), cells.size)
-        gradient["embedding"][:] = totals.reshape(cells.shape)
-        return flat, choices.nodes
+        layers = Layers(self, len(batch.first))
+        (step,) = layers.steps([batch])
+        (up_to_root, by_node, _), nodes = layers.gradient(step, int(batch.real.sum())), step.choices.nodes
+        return np.append(up_to_root, by_node[nodes.argsort()]), np.append(0, np.sort(nodes))
 
     def trained(self, batches: Iterable[Windows], learning_rate: float) -> tuple[Network, int]:
         """A copy after one step of Adagrad (Duchi et al. 2011) per batch, and the number of tokens that it saw.
 
         A step touches only the nodes that its targets pass, so its cost does not follow the size of the vocabulary.
+        A batch holds at most ``TOKENS_PER_BATCH`` tokens.
         """
-        network, tokens = replace(self, parameters=self.parameters.copy(), squares=self.squares.copy()), 0
-        body, n_nodes = self.architecture.size(0), len(self.tree.shares)
-        by_node = [flat[body:].reshape(n_nodes, -1) for flat in (network.parameters, network.squares)]
-        for batch in batches:
-            gradient, nodes = network.gradient(batch)
+        parameters, squares = aligned_arrays(2, len(self.parameters), self.parameters.dtype)
+        parameters[:], squares[:] = self.parameters, self.squares
+        network, tokens = replace(self, parameters=parameters, squares=squares), 0
+        layers, dense = Layers(network, TOKENS_PER_BATCH // self.architecture.stride), slice(self.architecture.size(1))
+        output, output_squares = network.weights["output"], replace(self, parameters=squares).weights["output"]
+        for step in layers.steps(batches):
             # A short batch counts for as little as its tokens do.
-            gradient *= int(batch.real.sum()) / TOKENS_PER_BATCH
-            _descend(network.parameters, network.squares, slice(body), gradient[:body], learning_rate)
-            _descend(*by_node, nodes, gradient[body:].reshape(len(nodes), -1), learning_rate)
-            tokens += int(batch.real.sum())
+            (up_to_root, by_node, node_weights), nodes = layers.gradient(step, TOKENS_PER_BATCH), step.choices.nodes
+            _descend(parameters[dense], squares[dense], up_to_root, learning_rate, layers.room(0, up_to_root.shape))
+            node_squares = output_squares.take(nodes, 0, layers.room(1, by_node.shape), "clip")
+            _descend(node_weights, node_squares, by_node, learning_rate, layers.room(0, by_node.shape))
+            output[nodes], output_squares[nodes] = node_weights, node_squares
+            tokens += int(np.count_nonzero(step.real))
         return network, tokens
 
-    def _forward(self, weights: dict[str, np.ndarray], batch: Windows) -> tuple[np.ndarray, ...]:
-        """The activations up to the hidden layer, whose last unit is always 1 and so carries the output's bias."""
-        shape, seen = self.architecture, weights["embedding"].take(batch.inputs, axis=0)
-        own = seen[:, shape.stride :].reshape(-1, shape.width)
-        query = (own @ weights["query"]).reshape(len(seen), -1, shape.width)
-        cells, visible = shape.distances()
-        attention = query @ seen.transpose(0, 2, 1).copy()
-        attention += weights["position_bias"].take(cells)
-        _exponentiate(attention)
-        attention *= visible.astype(attention.dtype)
-        attention[batch.first, :, : shape.stride] = 0
-        attention *= (1 / _row_sums(attention))[..., None]
-        context = (attention @ seen).reshape(len(own), -1)
-        hidden = own @ weights["own"]
-        hidden += context @ weights["context"]
-        hidden *= hidden > 0
-        hidden[:, -1] = 1
-        return seen, own, query, attention, context, hidden
-
-
-def _branch_odds(output: np.ndarray, hidden: np.ndarray, choices: Choices) -> tuple[np.ndarray, np.ndarray]:
-    """Per choice: the hidden layer of its token, and the unnormalised probability of each branch."""
-    asked = hidden.take(choices.token, axis=0)
-    odds = np.empty((len(asked), output.shape[2]), asked.dtype)
-    for node, run in zip(choices.nodes.tolist(), choices.runs):
-        np.dot(asked[run], output[node], out=odds[run])
-    _exponentiate(odds)
-    return asked, odds
-
-
-def _descend(weights: np.ndarray, squares: np.ndarray, at: np.ndarray | slice, step: np.ndarray, rate: float) -> None:
-    scale = step * step
-    scale += squares[at]
-    squares[at] = scale
-    scale += _FIRST_SQUARES
-    step /= np.sqrt(scale, out=scale)
-    step *= rate
-    weights[at] -= step
-
-
-def _exponentiate(logits: np.ndarray) -> None:
-    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
-        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
-    np.exp(logits, out=logits)
 
-
-def _row_sums(values: np.ndarray) -> np.ndarray:
-    """Along the last axis, as a matrix product, which for short rows is many times faster than ``sum``."""
-    *rows, length = values.shape
-    return (values.reshape(-1, length) @ np.ones(length, values.dtype)).reshape(rows)
+def _descend(weights: np.ndarray, squares: np.ndarray, step: np.ndarray, rate: float, spare: np.ndarray) -> None:
+    squares += np.multiply(step, step, out=spare)
+    step /= np.sqrt(np.add(squares, _FIRST_SQUARES, out=spare), out=spare)
+    step *= rate
+    weights -= step

@@ -3,35 +3,39 @@
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from tallyworks.llm.arrays import Ragged, run_offsets
+from tallyworks.llm.arrays import Ragged, offsets_of, ranges, run_offsets
+
+# The number of places that a node gets for so many choices. One with more gets just what it needs.
+_FILLED_UP = np.repeat([4, 12, 32, 0], [5, 8, 20, 1])
 
 
 @dataclass(frozen=True)
 class Choices:
-    """The choices that spell some tokens, sorted by node so that each node takes one matrix product.
+    """The choices that spell some tokens. Those below the root lie by node, and nodes with as many form a group.
+
+    A group takes one stacked matrix product. To make few groups, a rare node's choices are filled up with blanks,
+    whose ``token`` is one past the last. One more blank ends the list.
 
-    Per choice, ``token`` is the place of its token and ``branch`` the right answer. ``runs`` are the slices of the
-    distinct ``nodes``, and ``of_token`` lists the places of each token's choices, from the root down.
+    Per token, ``at_root`` is its first answer, and ``second`` the place of its next choice or else of the last blank.
+    Per choice below the root, ``token`` is the place of its token and ``right`` its answer. Answers are flat positions
+    in a table with a row per choice and a column per branch. ``later`` lists the places of all third and further
+    choices, and ``second_of_later`` their tokens' ``second``. A group is a slice of the distinct ``nodes``, the slice
+    of their choices, and the number of those per node.
     """
 
+    at_root: np.ndarray
+    second: np.ndarray
     token: np.ndarray
-    branch: np.ndarray
+    right: np.ndarray
+    later: np.ndarray
+    second_of_later: np.ndarray
     nodes: np.ndarray
-    runs: list[slice]
-    of_token: Ragged
-
-    def summed_by_token(self, values: np.ndarray) -> np.ndarray:
-        """Every token starts at the root, so the first run is in the tokens' order."""
-        places, starts, depths = self.of_token.values, self.of_token.offsets, self.of_token.lengths
-        sums = values[: len(depths)]
-        for depth in range(1, depths.max()):
-            deeper = np.flatnonzero(depths > depth)
-            sums[deeper] += values.take(places[starts[deeper] + depth], axis=0)
-        return sums
+    groups: list[tuple[slice, slice, int]]
 
 
 @dataclass(frozen=True)
@@ -61,12 +65,49 @@ class CodeTree:
         steps = np.array([choice for path in paths for choice in path], np.int32)
         return cls(Ragged.of_lengths(steps, np.array(list(map(len, paths)))), mass / mass.sum(axis=1, keepdims=True))
 
-    def choices(self, ids: np.ndarray) -> Choices:
-        paths = self.paths.take(ids.astype(np.intp))
-        node, branch = np.divmod(paths.values, self.shares.shape[1])
-        order = np.argsort(node.astype(np.min_scalar_type(len(self.shares))), kind="stable")
-        node, place = node[order], np.empty_like(order)
-        place[order] = np.arange(len(order))
-        bounds = run_offsets(node).tolist()
-        runs = list(map(slice, bounds, bounds[1:]))
-        return Choices(paths.rows()[order], branch[order], node[bounds[:-1]], runs, paths.with_values(place))
+    def choices(self, ids: np.ndarray) -> Iterator[Choices]:
+        """The choices of each batch, which is a row of ``ids``."""
+        (n_batches, size), (n_nodes, branches) = ids.shape, self.shares.shape
+        ids = ids.ravel().astype(np.intp)
+        starts = self.paths.offsets[ids]
+        depths = self.paths.offsets[1:][ids] - starts
+        deep, deeper = np.flatnonzero(depths > 1), np.flatnonzero(depths > 2)
+        of_later = deeper.repeat(depths[deeper] - 2)
+        steps = self.paths.values[np.concatenate([starts[deep] + 1, ranges(starts[deeper] + 2, depths[deeper] - 2)])]
+        of_token, node = np.concatenate([deep, of_later], dtype=np.int32), steps // branches
+        batch = of_token // size
+
+        # A visit is a node in a batch. Visits are laid out by batch and then by the room that they get.
+        counts = np.bincount(node * n_batches + batch)
+        visits = np.flatnonzero(counts > 0)
+        counts, (visited, visitor) = counts[visits], np.divmod(visits, n_batches)
+        room = np.maximum(counts, _FILLED_UP.take(counts, mode="clip"))
+        order = np.lexsort((room, visitor))
+        visited, visitor, room = visited[order], visitor[order], room[order]
+        first_visits, offsets = np.searchsorted(visitor, np.arange(n_batches + 1)), offsets_of(room)
+        bounds, first_places = offsets[first_visits] + np.arange(n_batches + 1), offsets[:-1] + visitor
+        place, by_node = np.empty(len(node), np.intp), node.astype(np.min_scalar_type(n_nodes)).argsort(kind="stable")
+        place[by_node] = ranges(first_places[order.argsort()], counts)
+
+        token, branch = np.full(bounds[-1], size, np.int32), np.zeros(bounds[-1], steps.dtype)
+        token[place], branch[place] = of_token - batch * size, steps - node * branches
+        second = (bounds[1:] - 1).repeat(size)
+        second[deep] = place[: len(deep)]
+        rows = branches * np.arange(max(size, np.diff(bounds).max()))
+        at_root = self.paths.values[starts].reshape(n_batches, size) + rows[:size]
+        later = np.stack([place[len(deep) :], second[of_later]]) - bounds[of_later // size]
+        first_later = np.searchsorted(of_later, size * np.arange(n_batches + 1))
+        second, token = second.reshape(n_batches, size) - bounds[:-1, None], token.astype(np.intp)
+
+        groups: list[list] = [[] for _ in range(n_batches)]
+        runs = run_offsets(visitor, room)
+        local = np.stack([visitor, np.arange(len(room)) - first_visits[visitor], first_places - bounds[visitor], room])
+        for number, first, start, each, count in zip(*local[:, runs[:-1]].tolist(), np.diff(runs).tolist()):
+            groups[number].append((slice(first, first + count), slice(start, start + count * each), each))
+        for i, (own, further, nodes) in enumerate(zip(_slices(bounds), _slices(first_later), _slices(first_visits))):
+            right = rows[: own.stop - own.start] + branch[own]
+            yield Choices(at_root[i], second[i], token[own], right, *later[:, further], visited[nodes], groups[i])
+
+
+def _slices(bounds: np.ndarray) -> Iterator[slice]:
+    return map(slice, bounds.tolist(), bounds[1:].tolist())

@@ -20,6 +20,7 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _SLOTS, _REMEMBERED_IDS = 2**22, 2**24
 _SLOT_SEED = 2**64 - 1
 _WORDS_PER_CALL = 500
+_END_OF_LATIN = 0x250
 _PROBE = " It's  TWO\twords,\n\nor 12 3 ' s . . We'll. end.\r\n"
 
 
@@ -40,6 +41,7 @@ class SubwordEncoder:
         self._special_tokens = [token.content.lower() for token in self._tokenizer.get_added_tokens_decoder().values()]
         pieces = _pieces(pc.ascii_lower(pa.array([_PROBE]))).strings().to_pylist()
         self._by_word = self._ids(_PROBE) == [token for piece in pieces for token in self._ids(piece)]
+        self._spelling = _letter_spellings(self._tokenizer)
         self._memory: _WordMemory | None = None
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -67,10 +69,13 @@ class SubwordEncoder:
         entries = memory.table.take(slots)
         unknown = np.flatnonzero(entries["check"] != checks)
         coded = words.only(unknown).strings().dictionary_encode()
-        bounds = [np.array([memory.used])]
-        for start in range(0, len(coded.dictionary), _WORDS_PER_CALL):
-            bounds.append(memory.append(self._encode_words(coded.dictionary[start : start + _WORDS_PER_CALL])))
-        offsets, word = np.concatenate(bounds), coded.indices.to_numpy()
+        bounds, letters = [np.array([memory.used])], "".join(map(chr, self._spelling))
+        is_plain = pc.binary_length(pc.utf8_ltrim(coded.dictionary, letters)).to_numpy() == 0
+        for encode, chosen in [(self._encode_words, ~is_plain), (self._encode_plain_words, is_plain)]:
+            new = coded.dictionary.filter(chosen)
+            for start in range(0, len(new), _WORDS_PER_CALL):
+                bounds.append(memory.append(encode(new[start : start + _WORDS_PER_CALL])))
+        offsets, word = np.concatenate(bounds), is_plain.argsort(kind="stable").argsort()[coded.indices.to_numpy()]
         learned = np.rec.fromarrays([checks[unknown], offsets[word], np.diff(offsets)[word]], dtype=entries.dtype)
         memory.table[slots[unknown]] = entries[unknown] = learned
         ids = memory.ids[ranges(entries["start"], entries["length"])]
@@ -83,6 +88,27 @@ class SubwordEncoder:
         word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
         return Ragged(np.array(encoding.ids, np.int32), np.searchsorted(token_starts, word_starts))
 
+    def _encode_plain_words(self, words: pa.Array) -> Ragged:
+        """Words of Latin letters alone go straight to the library's model, which takes half the time."""
+        spelled = " ".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling).split(" ")
+        tokens = list(map(self._tokenizer.model.tokenize, spelled))
+        ids = np.array([token.id for word in tokens for token in word], np.int32)
+        return Ragged.of_lengths(ids, np.fromiter(map(len, tokens), np.int64))
+
+
+def _letter_spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """How the library's model is given each Latin letter that stays within its word, by code point."""
+    normalizer, splitter, spellings = tokenizer.normalizer, tokenizer.pre_tokenizer, {}
+    added = tokenizer.get_added_tokens_decoder().values()
+    if normalizer is None or splitter is None or any(token.content.isalpha() for token in added):
+        return spellings
+    for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+        word = normalizer.normalize_str(f"a{letter}a")
+        pieces = [piece for piece, _ in splitter.pre_tokenize_str(word)]
+        if word.isalpha() and len(pieces) == 1 and pieces[0][0] == pieces[0][-1] == "a":
+            spellings[ord(letter)] = pieces[0][1:-1]
+    return spellings
+
 
 def _pieces(texts: pa.Array) -> Words:
     return Words.between_spaces(texts).with_stops_apart()

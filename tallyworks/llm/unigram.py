@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.corpus import KEY, balanced_join, document_key, stored
 from tallyworks.llm.tasks import map_texts, struct_of, text_portions
-from tallyworks.llm.words import Words
+from tallyworks.llm.words import split_at_spaces
 from tallyworks.session import share
 
 # Large portions leave few partial counts to shuffle, and index the frequent words seldom.
@@ -43,7 +43,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 2
     looked_up = map_texts(lambda texts: _look_up(texts, frequent.value), _LOOKED_UP, limit=_PORTION_BYTES)
     rows = docs.select(*document_key(), looked_up.alias("words"))
     rows = stored(rows.select(*KEY, "words.*", F.monotonically_increasing_id().alias("row")))
-    rare = balanced_join(rows.select("row", F.explode("rare").alias("word")), counts, "word", ["row"])
+    rare = _with_counts(rows.select("row", F.explode("rare").alias("word")), counts)
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("log_rare"))
     n_tokens = F.col("n_words") + 1
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0)) + math.log10(n_ends + 1)
@@ -57,6 +57,15 @@ def unigram_scores(docs: DataFrame, training: DataFrame, frequent_words: int = 2
     return stored(scores.dropDuplicates(KEY))
 
 
+def _with_counts(words: DataFrame, counts: DataFrame) -> DataFrame:
+    """The words that were counted, with their ``n``. They meet by a hash, which sorts faster, and are then compared."""
+    by_hash = F.xxhash64("word").alias("hash")
+    counted = counts.select(by_hash, F.col("word").alias("counted"), "n")
+    joined = balanced_join(words.select("*", by_hash), counted, "hash", ["row"])
+    # Spark would make a plain equality part of the join's key, and sort by it after all.
+    return joined.filter("word BETWEEN counted AND counted")
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts, in which the empty word is the end token."""
     for batch in batches:
@@ -80,5 +89,4 @@ def _look_up(texts: pa.Array, frequent: pa.Table) -> pa.Array:
 
 
 def _words(texts: pa.Array) -> pa.ListArray:
-    parts = (Words.between_spaces(pc.ascii_lower(part)) for part in text_portions(texts))
-    return pa.concat_arrays([pa.ListArray.from_arrays(words.offsets, words.strings()) for words in parts])
+    return pa.concat_arrays([split_at_spaces(pc.ascii_lower(part)) for part in text_portions(texts)])

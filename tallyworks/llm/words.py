@@ -28,7 +28,7 @@ class Words:
     def between_spaces(cls, texts: pa.Array) -> Words:
         """Runs of anything but ASCII white space, as written."""
         utf8 = _spaced_bytes(texts)
-        return cls._of_mask(utf8, (utf8.values != ord(" ")) & ~_between(utf8.values, "\t", "\r"))
+        return cls._of_mask(utf8, _not_space(utf8.values))
 
     @classmethod
     def alphanumeric(cls, texts: pa.Array) -> Words:
@@ -85,6 +85,13 @@ class Words:
         return self.per_text(hashes)
 
 
+def split_at_spaces(texts: pa.Array) -> pa.ListArray:
+    """Each text's :meth:`Words.between_spaces` as strings. Dropping the spaces is faster than gathering the words."""
+    words = Words.between_spaces(texts)
+    utf8 = np.frombuffer(words.texts.values.tobytes().translate(None, b" \t\n\v\f\r"), np.uint8)
+    return pa.ListArray.from_arrays(words.offsets, Ragged.of_lengths(utf8, words.lengths).to_bytes().view(pa.string()))
+
+
 def ngrams(words: Ragged, n: int, whole_if_shorter: bool = False) -> Ragged:
     """A hash of every ``n`` consecutive word hashes. A shorter row has none or, on request, one of all its words."""
     lengths = words.lengths
@@ -112,5 +119,9 @@ def _spaced_bytes(texts: pa.Array) -> Ragged:
     return Ragged.from_bytes(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " "), np.uint8)
 
 
+def _not_space(data: np.ndarray) -> np.ndarray:
+    return (data != ord(" ")) & ~_between(data, "\t", "\r")
+
+
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return (data >= ord(first)) & (data <= ord(last))

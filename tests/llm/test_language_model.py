@@ -1,12 +1,14 @@
 import math
 import random
+import sys
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from tallyworks.llm import language_model
+from tallyworks.llm import language_model, unigram
 from tallyworks.llm.arrays import Ragged
 from tallyworks.llm.attention import Architecture
 from tallyworks.llm.corpus import KEY, document_key
@@ -81,6 +83,44 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(random_model):
     assert (10 ** (scores[1:] - scores[0])).sum() == pytest.approx(1)
 
 
+def test_huge_weights_still_give_probabilities_that_add_up_to_one(random_model):
+    network = replace(random_model.network, parameters=(20 * random_model.network.parameters).astype(np.float32))
+    logs = network.log_probabilities(random_model.windows(ids_of(*([*range(20), token] for token in range(31)))))
+    assert np.isfinite(logs).all()
+    assert np.exp(logs[20::21]).sum() == pytest.approx(1, rel=1e-4)
+
+
+@pytest.mark.parametrize("subwords", [3, 400])
+def test_layers_of_odd_sizes_score_like_one_token_after_another(subwords):
+    rng, architecture = np.random.default_rng(0), Architecture(20, width=3, heads=3, hidden=5, stride=7, branches=3)
+    model = LanguageModel.untrained(rng.integers(0, 100, subwords), architecture)
+    model = replace(model, network=replace(model.network, parameters=rng.normal(0, 0.7, len(model.network.parameters))))
+    texts = [rng.integers(0, subwords, length) for length in (1, 200, 14)]
+    expected = [plain.attention_score(model, text) for text in texts]
+    assert model.log10_probabilities(ids_of(*texts * 200)) == pytest.approx(expected * 200)
+
+
+def test_the_python_lines_of_a_step_do_not_follow_the_number_of_rare_subwords():
+    model = LanguageModel.untrained(np.zeros(30_000, int), Architecture())
+
+    def lines_run(text):
+        windows, events, earlier = model.windows(ids_of(text)), [], sys.gettrace()
+
+        def record(frame, event, _):
+            events.append(event)
+            return record
+
+        sys.settrace(record)
+        try:
+            model.network.trained(windows.batches(), 0.1)[0].log_probabilities(windows)
+        finally:
+            sys.settrace(earlier)
+        return events.count("line")
+
+    lines_run([7])
+    assert lines_run(np.arange(2_048) * 14) < 2 * lines_run([7] * 2_048)
+
+
 def test_training_learns_word_order_whatever_the_partitioning(documents, encoder):
     rng = random.Random(0)
     # The word after "and" is known only from the word before that, which takes attention.
@@ -134,6 +174,13 @@ def test_word_scores_of_odd_rows_do_not_depend_on_what_is_broadcast(odd_document
     assert_rows(odd_documents.select(*document_key()).join(scores, KEY).drop(*KEY), expected)
 
 
+def test_rare_words_with_equal_hashes_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *_: F.length(first).cast("long"))
+    words = spark.sql("VALUES (1L, 'cat'), (2L, 'dog'), (3L, 'owl')").toDF("row", "word")
+    counts = spark.sql("VALUES ('cat', 4L), ('dog', 5L)").toDF("word", "n")
+    assert_rows(unigram._with_counts(words, counts).select("row", "n"), [(1, 4), (2, 5)])
+
+
 def test_without_training_documents_all_subwords_are_about_equally_likely(odd_documents, no_documents, encoder):
     nothing = EncodedCorpus.of(no_documents, encoder)
     model = fit_language_model(nothing)

@@ -34,6 +34,17 @@ def test_the_encoder_agrees_with_the_library_even_when_it_forgets_words(monkeypa
         assert encoder.encode(pa.array(batch), 2).to_arrow().to_pylist() == expected
 
 
+def test_words_of_latin_letters_get_the_ids_of_the_library_from_its_model_alone(monkeypatch):
+    encoder, tokenizer = subwords.SubwordEncoder(vocabulary()), Tokenizer.from_file(vocabulary())
+    in_full, encode_words = [], encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: in_full.extend(words.tolist()) or encode_words(words))
+    texts = [f"{c} {c}{c}s the{c} Straße Été it's e\u0301" for c in map(chr, range(0x300))]
+    expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 2] for text in texts]
+
+    assert encoder.encode(pa.array(texts), 2).to_arrow().to_pylist() == expected
+    assert set(in_full) & {"them", "straße", "Été", "it's", "e\u0301"} == {"it's", "e\u0301"}
+
+
 def test_the_sample_corpus_makes_the_round_trip_through_several_shards(spark, sample, sample_documents, as_if_large):
     assert_rows(token_export(spark, sample), plain.token_manifest(sample_documents, Tokenizer.from_file(vocabulary())))
 
