@@ -77,10 +77,10 @@ def _lines_with_orders(details: DataFrame, orders: DataFrame, dimensions: Mappin
         return priced_lines(details).join(F.broadcast(heads), "order_id")
     tasks = tasks_for(details.sparkSession, max(details.count(), orders.count()))
     heads = distinct_orders(partition_unless_hot(orders, "order_id", tasks))
-    heads = star_join(heads, dimensions, ["order_id"], key_source=orders)
+    heads = star_join(heads, dimensions, ["order_id"], key_source=orders, tasks=tasks)
     hot = hot_keys(details, "order_id")
     if hot is None:
         # Without a hot order there is no hot group of copies either, so one shuffle can drop copies and join.
         lines = priced_lines(details.repartition(tasks, "order_id"))
         return lines.join(heads.repartition(tasks, "order_id"), "order_id")
-    return salted_join(priced_lines(details), heads, "order_id", ["detail_id"], hot, "inner")
+    return salted_join(priced_lines(details), heads, "order_id", ["detail_id"], hot, "inner", tasks)

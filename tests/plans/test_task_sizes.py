@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.operators import measures
+from tallyworks.operators import sales as facts
 from tallyworks.plans.cafe import baskets, customers, loading, sales
 from tallyworks.session import session_settings
 from tests.support.tables import write_source
@@ -76,6 +77,27 @@ def test_the_fact_is_written_by_tasks_of_bounded_size(spark, cafe):
     assert_bounded(loading.sales_fact_build(spark, cafe), F.input_file_name)
 
 
+def test_orders_meet_a_large_customer_table_in_tasks_of_bounded_size(spark, monkeypatch):
+    joined, join = [], facts.star_join
+    monkeypatch.setattr(facts, "star_join", lambda *args, **named: joined.append(join(*args, **named)) or joined[-1])
+    rows = spark.range(N_ORDERS * LINES_PER_ORDER)
+    orders = rows.selectExpr("id AS order_id", "id % 1200 AS customer_id", "timestamp_ntz'2025-10-01' AS ordered_at")
+    details = rows.selectExpr("id AS detail_id", "id AS order_id", "1 AS quantity", "2 AS unit_price")
+    facts.sales_fact(orders, details, customers=rows.selectExpr("-id AS customer_id", "'Gold' AS tier"))
+    assert_bounded(joined[0])
+
+
+def test_lines_are_joined_in_more_tasks_also_beside_a_huge_order(spark):
+    orders = spark.range(N_ORDERS).selectExpr("id AS order_id", "timestamp_ntz'2025-10-01' AS ordered_at")
+    details = spark.range(20 * TASK_ROWS).selectExpr(
+        "id AS detail_id", f"IF(id % 10 = 0, 0, id % {N_ORDERS}) AS order_id", "1 AS quantity", "2 AS unit_price"
+    )
+    tasks = facts.sales_fact(orders, details).select(F.spark_partition_id().alias("task"))
+    sizes = [size for _, size in tasks.groupBy("task").count().collect()]
+    assert sum(sizes) == 20 * TASK_ROWS
+    assert max(sizes) < 3 * TASK_ROWS
+
+
 def test_baskets_are_gathered_from_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
     items = input_of(baskets, "item_pairs")
     baskets.products_bought_together(spark, cafe)
