order_export_folder_load: read the CSV files twice instead of four times

Symptom: load_folder scanned every CSV file four times, three of them through Python.
Evidence: Four stages each read all 1,116,221 lines: to count quotes, to find records cut by a split, to find the headers, and to parse.
Fix: The pass that counts quotes also notes each file's header line, and cut records are kept by the parsing pass and mended from its checkpoint. Headers that span lines still take the two extra passes.
Effect: at 1 GB of input CPU 545 -> 448 s, shuffle 0.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.05 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 1969 -> 1646 s, shuffle 4.96 -> 4.96 GB, spill 0.00 -> 0.00 GB, read 23.00 -> 12.58 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 520 -> 521 s, shuffle 0.81 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.03 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 218 -> 168 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,6 @@ from tallyworks.session import concurrently
 from tallyworks.sources.csv_scan import CsvScan
 from tallyworks.sources.footers import NAMED_FAULTS, SchemaError
 from tallyworks.sources.store import Release, publish
-from tallyworks.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -94,9 +94,9 @@ def load_folder(
     """
     scan, fields = CsvScan.of(spark, folder, multi_line=True), _fields(schema)
     headers = _bound(scan.headers, fields.names, _plain)
-    rows = _judged(scan.rows(headers), fields, lambda cell: _or_missing(cell, [""]), pad=False)
+    judge = partial(_judged, fields=fields, clean=lambda cell: _or_missing(cell, [""]), pad=False)
     rejection = "IF(fault IS NULL, NULL, struct(fault.status, fault.reason, file_name, raw_record)) AS rejection"
-    rows = materialize(rows.selectExpr("values", rejection))
+    rows = scan.materialize_rows(headers, judge, ["values", rejection])
     rejected = rows.filter("rejection IS NOT NULL").select(*(F.col("values")[c].alias(c) for c in key), "rejection.*")
     with publish(spark, location) as release:
         *_, refused = concurrently(

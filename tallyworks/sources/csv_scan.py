@@ -2,14 +2,15 @@
 
 A line break inside quotes doesn't end a record, so a task that begins in the middle of a file must know whether it
 begins inside quotes. That is so if an odd number of earlier lines have an odd number of quotes. One pass counts such
-lines per split, and a prefix sum over the splits tells each where it stands. Tasks then join their own lines, and
-only the pieces of records that cross the edge of a split are shuffled.
+lines per split and notes each file's first line, and a prefix sum over the splits tells each where it stands. Tasks
+then join their own lines, and only the fragments of records that cross the edge of a split are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,17 +28,20 @@ from tallyworks.workspace import materialize, pinned
 # A record that runs on for longer than this has lost a quote, and would swallow the rest of its file.
 MAX_RECORD_BYTES = 64 * 2**20
 
+_WITHOUT_RETURN = r"IF(endswith(raw_record, '\r'), left(raw_record, length(raw_record) - 1), raw_record)"
+
 
 @dataclass(frozen=True)
 class CsvScan:
-    """``records`` has the ``file_name``, ``block``, ``place`` and ``raw_record`` of all but blank lines.
+    """``pieces`` has the ``file_name``, ``block``, ``place`` and ``raw_record`` of all but blank lines.
 
-    ``headers`` has one row for each file with records: its ``file_name``, and the first record as ``headings``.
+    With ``multi_line``, a piece that is only part of a record has a ``fragment`` in place of its ``raw_record``.
+    ``header_lines`` then has each file's first line, unless some header runs on beyond that.
     """
 
-    records: DataFrame
-    headers: DataFrame
+    pieces: DataFrame
     multi_line: bool
+    header_lines: DataFrame | None = None
 
     @classmethod
     def of(cls, spark: SparkSession, path: str, multi_line: bool) -> CsvScan:
@@ -49,12 +53,33 @@ class CsvScan:
         text = spark.read.text(path, lineSep="\n" if multi_line else None, recursiveFileLookup=True)
         where = "_metadata.file_path AS file_name", "_metadata.file_block_start AS block"
         lines = pinned(text.selectExpr(*where, "monotonically_increasing_id() AS place", "value AS raw_record"))
-        records = (_whole_records(lines) if multi_line else lines).filter("trim(raw_record) <> ''")
-        first = F.min(F.struct("place", "raw_record")).alias("first")
-        headers = records.filter("block = 0").groupBy("file_name").agg(first).select("file_name", "first.*")
-        headings = F.when(is_well_quoted(F.col("raw_record"), not multi_line), record_fields(F.col("raw_record")))
-        headers = headers.select("file_name", F.col("place").alias("header_place"), headings.alias("headings"))
-        return cls(records, freeze(headers), multi_line)
+        if not multi_line:
+            return cls(lines.filter("trim(raw_record) <> ''"), multi_line)
+        is_odd = F.expr("""(octet_length(raw_record) - octet_length(replace(raw_record, '"'))) % 2""")
+        lines = lines.withColumns({"split": F.xxhash64("file_name", "block"), "odd": is_odd})
+        splits = _splits(lines)
+        first_lines = splits.filter("raw_record IS NOT NULL")
+        are_headers = first_lines.filter("odd = 1").isEmpty()
+        return cls(_joined_lines(lines, splits), multi_line, first_lines if are_headers else None)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """The pieces as whole records. Finding the fragments among them takes a pass over the files."""
+        if not self.multi_line:
+            return self.pieces
+        whole, mended = self.pieces.filter("fragment IS NULL").drop("fragment"), _mended(self.pieces)
+        return whole if mended is None else whole.union(mended)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """One row for each file with records: its ``file_name``, and the first record as ``headings``."""
+        headers = self.header_lines
+        if headers is None:
+            first = F.min(F.struct("place", "raw_record")).alias("first")
+            headers = self.records.filter("block = 0").groupBy("file_name").agg(first).select("file_name", "first.*")
+        raw = F.col("raw_record")
+        headings = F.when(is_well_quoted(raw, not self.multi_line), record_fields(raw))
+        return freeze(headers.select("file_name", F.col("place").alias("header_place"), headings.alias("headings")))
 
     def rows(self, headers: DataFrame) -> DataFrame:
         """The records below the headers, with their ``fields`` and the columns of ``headers``.
@@ -62,28 +87,75 @@ class CsvScan:
         That frame is :attr:`headers` with whatever the caller has worked out per file. ``fields`` is null for a badly
         quoted record, and ``headings`` for a badly quoted header.
         """
-        below = lookup(self.records, headers, "file_name", ["place"]).filter("place IS DISTINCT FROM header_place")
+        return self._below(headers, self.records)
+
+    def materialize_rows(
+        self, headers: DataFrame, extend: Callable[[DataFrame], DataFrame], columns: Sequence[str]
+    ) -> DataFrame:
+        """Compute and keep some ``columns`` of the :meth:`rows`, to each of which ``extend`` adds more.
+
+        The fragments are kept in the same pass and mended from there, so the files are not read again to find them.
+        """
+
+        def keep(pieces: DataFrame, *more: str) -> DataFrame:
+            return materialize(extend(self._below(headers, pieces)).selectExpr(*columns, *more))
+
+        if self.header_lines is None:
+            return keep(self.records)
+        kept = keep(self.pieces, "fragment")
+        whole, mended = kept.filter("fragment IS NULL").drop("fragment"), _mended(kept)
+        return whole if mended is None else whole.union(keep(mended))
+
+    def _below(self, headers: DataFrame, pieces: DataFrame) -> DataFrame:
+        below = lookup(pieces, headers, "file_name", ["place"]).filter("place IS DISTINCT FROM header_place")
         raw = F.col("raw_record")
         return with_costly_column(below, "fields", F.when(is_well_quoted(raw, not self.multi_line), record_fields(raw)))
 
 
-def _whole_records(lines: DataFrame) -> DataFrame:
-    is_odd = F.expr("""(octet_length(raw_record) - octet_length(replace(raw_record, '"'))) % 2""")
-    lines = lines.withColumns({"split": F.xxhash64("file_name", "block"), "odd": is_odd})
-    splits = lines.groupBy("file_name", "block", "split").agg(F.sum("odd").alias("odd"))
-    before = F.sum("odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("odd")
+def _splits(lines: DataFrame) -> DataFrame:
+    """Each split's ``odd_before``. A file's first split also has its first line that is not blank."""
+    lines = lines.withColumn("raw_record", F.expr(f"IF(block = 0, {_WITHOUT_RETURN}, '')"))
+    lines = lines.withColumn("blank", F.expr("trim(raw_record) = ''"))
+    outlines = lines.mapInArrow(_outline_splits, f"{lines.schema.toDDL()}, n_odd long")
+    first = F.expr("min(IF(blank, NULL, struct(place, raw_record, odd))) AS first")
+    splits = outlines.groupBy("file_name", "block", "split").agg(F.sum("n_odd").alias("n_odd"), first)
+    before = F.sum("n_odd").over(Window.partitionBy("file_name").orderBy("block")) - F.col("n_odd")
+    return freeze(splits.select("file_name", "split", before.alias("odd_before"), "first.*"))
+
+
+def _outline_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each split in a batch: its first line, one that is not blank if possible, and how many lines are odd.
+
+    To keep the text of one line, an aggregate would sort them all.
+    """
+    for batch in batches:
+        split, odd, blank = (batch[name].to_numpy(zero_copy_only=False) for name in ("split", "odd", "blank"))
+        starts = np.flatnonzero(np.r_[True, split[1:] != split[:-1]])
+        firsts = starts + [part.argmin() for part in np.split(blank, starts[1:])]
+        yield batch.take(firsts).append_column("n_odd", np.add.reduceat(odd, starts, dtype=np.int64))
+
+
+def _joined_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     # Sixteen bytes for each split, which is less than Spark itself keeps of them. The join keeps the lines' order.
-    placed = lines.join(F.broadcast(freeze(splits.select("split", before.alias("odd_before")))), "split")
+    placed = lines.join(F.broadcast(splits.select("split", "odd_before")), "split")
     pieces = placed.mapInArrow(_join_lines, "file_name string, block long, place long, raw_record string, pair long")
+    record, fragment = f"IF(pair IS NULL, {_WITHOUT_RETURN}, NULL)", "IF(pair IS NULL, NULL, struct(*))"
+    pieces = pieces.selectExpr("file_name", "block", "place", f"{record} AS raw_record", f"{fragment} AS fragment")
+    return pieces.filter("trim(raw_record) IS DISTINCT FROM ''")
+
 
-    fragments = materialize(pieces.filter("pair IS NOT NULL")).groupBy("file_name", "pair")
+def _mended(pieces: DataFrame) -> DataFrame | None:
+    """The records that the fragments among the pieces add up to; None if there are no fragments."""
+    fragments = materialize(pieces.filter("fragment IS NOT NULL").select("fragment.*")).groupBy("file_name", "pair")
     sizes = fragments.agg(F.min("block").alias("after_byte"), F.sum(F.octet_length("raw_record")).alias("n_bytes"))
+    sizes = freeze(sizes)
+    if sizes.isEmpty():
+        return None
     require_none(sizes.filter(F.col("n_bytes") > MAX_RECORD_BYTES).drop("pair"), "A quote is never closed")
     mended = fragments.agg(F.expr("sort_array(collect_list(struct(block, place, raw_record))) AS parts")).selectExpr(
         "file_name", "parts[0].block", "parts[0].place", r"array_join(parts.raw_record, '\n')"
     )
-    without_return = r"IF(endswith(raw_record, '\r'), left(raw_record, length(raw_record) - 1), raw_record)"
-    return pieces.filter("pair IS NULL").drop("pair").union(mended).withColumn("raw_record", F.expr(without_return))
+    return mended.toDF("file_name", "block", "place", "raw_record").withColumn("raw_record", F.expr(_WITHOUT_RETURN))
 
 
 def _join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

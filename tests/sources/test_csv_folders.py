@@ -12,6 +12,7 @@ from tallyworks.sources import csv_scan
 from tallyworks.sources.csv import load_folder, load_tables, read_csv
 from tallyworks.sources.footers import SchemaError
 from tallyworks.sources.store import latest_release
+from tallyworks.workspace import pinned
 from tests.support.compare import assert_rows
 from tests.support.plans import largest_partition_share
 
@@ -80,3 +81,36 @@ def test_a_folder_is_published_with_its_quarantine_and_replaced_by_a_rerun(spark
     with pytest.raises(DataQualityError, match="never closed.*sales.csv/e"):
         load_folder(spark, folder(e='id,note\n7,"x\n' + "8,y\n" * 50), "id int, note string", f"{tmp_path}/loaded")
     assert_rows(latest_release(spark, f"{tmp_path}/loaded").read("records"), [(1, " NA\r\n"), (2, None)])
+
+
+@pytest.mark.parametrize("split_bytes", ["150", "1000000"])
+def test_a_folder_is_loaded_in_two_passes_wherever_it_is_split(spark, folder, monkeypatch, split_bytes):
+    lines_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            lines_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(csv_scan, "pinned", lambda lines: pinned(lines.mapInArrow(count, lines.schema)))
+    rows = [(i, "two\r\n\nparagraphs" * (i % 4) or None) for i in range(30)] + [(30, "\n" * 400)]
+    text = "id,note\r\n" + "".join(f'{i},"{note or ""}"\r\n' for i, note in rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        release = load_folder(spark, folder(a=text, b="note,id\n"), "id int, note string", None)
+
+    assert_rows(release.read("records"), rows)
+    assert release.read("quarantine").isEmpty()
+    assert lines_read.value == 2 * (text.count("\n") + 1)
+
+
+@pytest.mark.parametrize("heading", ["note", '"no' + "\n" * 60 + 'te"'], ids=["on one line", "across splits"])
+def test_blank_repeated_and_cut_lines_are_loaded_below_any_header(spark, folder, tmp_path, at_any_size, heading):
+    path = folder(a=f'\n \r\n\r\nid,{heading}\r\n1,x\n\n1,x\n,\n2,"cut\r\n\noff\r\n', b=" \n\r\n", c="")
+    (tmp_path / "sales.csv" / "d").write_bytes("id,café,note\r\n3,,y\r\n".encode("latin-1"))
+    small = {"spark.sql.files.maxPartitionBytes": "32", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"}
+    with session_settings(spark, small):
+        release = load_folder(spark, path, "id int, note string", None)
+
+    assert_rows(release.read("records"), [(1, "x"), (1, "x"), (None, None), (3, "y")])
+    assert_rows(release.read("quarantine").select("status", "raw_record"), [("bad_quotes", '2,"cut\r\n\noff')])
+    assert release.read("refused_files").isEmpty()
