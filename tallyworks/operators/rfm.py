@@ -13,6 +13,7 @@ from tallyworks.operators.joins import lookup
 from tallyworks.operators.measures import share
 from tallyworks.operators.quantiles import order_statistics, quantiles, value_counts
 from tallyworks.operators.sizing import local_frame
+from tallyworks.session import shuffle_partitions
 from tallyworks.workspace import materialize
 
 # The marketing segments, as conditions on scores from 1 to 5. Customers who meet none are "other".
@@ -88,11 +89,14 @@ def period_start(end: Column, months: int) -> Column:
     return F.add_months(F.date_add(end, 1), -months)
 
 
-def segment_history(orders: DataFrame, ends: Sequence[datetime.date], months: int) -> DataFrame:
+def segment_history(
+    orders: DataFrame, ends: Sequence[datetime.date], months: int, tasks: int | None = None
+) -> DataFrame:
     """From one row per order: the metrics, scores and segment of each period's customers, among themselves.
 
-    Recency runs to the day after a period's end. A customer's orders that lie in the same periods are summed before
-    they are dealt out to them, and all periods are scored in the same passes.
+    Recency runs to the day after a period's end. A customer's orders that lie in the same periods are summed first,
+    which leaves even the busiest customer a few rows. Those meet in one of so many ``tasks`` before they are dealt
+    out to the periods, so the copies are never shuffled. All periods are scored in the same passes.
     """
     if months < 1:
         raise ValueError(f"A period must last at least one month, not {months}")
@@ -102,6 +106,7 @@ def segment_history(orders: DataFrame, ends: Sequence[datetime.date], months: in
         orders.filter("customer_id IS NOT NULL")
         .groupBy("customer_id", holding.alias("_ends"))
         .agg(*map(F.expr, ("max(order_date) AS last_order_date", "count(*) AS frequency", "sum(sales) AS monetary")))
+        .repartition(tasks or shuffle_partitions(orders.sparkSession), "customer_id")
         .withColumn("period_end", F.explode("_ends"))
         .groupBy("period_end", "customer_id")
         .agg(*merged_history())

@@ -14,6 +14,7 @@ from tallyworks.operators.cohorts import cohort_retention
 from tallyworks.operators.measures import QUANTITY, SALES, Between, share
 from tallyworks.operators.ordering import row_numbers
 from tallyworks.operators.sales import order_parts
+from tallyworks.operators.sizing import tasks_for
 from tallyworks.plans.cafe.inputs import read_conformed, read_order_totals, read_sales_fact
 from tallyworks.session import concurrently
 from tallyworks.sources.catalog import read_table
@@ -45,10 +46,13 @@ def rfm_period_history(
     days = [datetime.date.fromisoformat(str(end)) for end in ends or ()]
     span = {"order_date": Between(low=rfm.period_start(F.lit(min(days)), months), high=max(days))} if days else None
     orders = read_order_totals(spark, source, span).select("customer_id", "order_date", "sales")
+    tasks = None
     if ends is None:
         orders = materialize(orders)
-        days = [day for (day,) in orders.select(F.last_day("order_date")).distinct().collect()]
-    history = rfm.segment_history(orders, days, months)
+        buyers = dict(orders.groupBy(F.last_day("order_date")).agg(F.approx_count_distinct("customer_id")).collect())
+        # Each month's buyers count in up to ``months`` periods.
+        days, tasks = list(buyers), tasks_for(spark, sum(buyers.values()) * months)
+    history = rfm.segment_history(orders, days, months, tasks)
     with publish(spark, output) as release:
         return release.write_parts("segment_history", history, "period_end", None if ends is None else days)
 

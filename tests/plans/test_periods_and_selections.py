@@ -3,6 +3,7 @@
 import datetime
 from decimal import Decimal
 
+from tallyworks.operators.rfm import segment_history
 from tallyworks.plans.cafe import customers, loading, sales
 from tallyworks.sources.store import latest_release
 from tests.support.compare import assert_rows
@@ -43,6 +44,14 @@ def test_a_period_may_end_within_a_month(spark, tmp_path):
     assert_rows(history.select("period_start", "recency_days", "frequency", "monetary"), [(days[1], 1, 2, 110)])
 
 
+def test_guests_undated_orders_and_repeated_ends_add_nothing_to_a_history(frame):
+    rows = [(1, JANUARY, 1), (1, JANUARY, 1), (1, FEBRUARY, -5), (1, None, 70), (None, FEBRUARY, 80), (2, MARCH, 90)]
+    orders = frame("customer_id long, order_date date, sales long", [*rows, (3, FEBRUARY, None)])
+    history = segment_history(orders, [FEBRUARY, JANUARY, FEBRUARY], months=2)
+    expected = [(JANUARY, 1, 2, 2), (FEBRUARY, 1, 3, -3), (FEBRUARY, 3, 1, None)]
+    assert_rows(history.select("period_end", "customer_id", "frequency", "monetary"), expected)
+
+
 def test_without_orders_there_are_no_periods_and_no_cohorts(spark, tmp_path):
     source = shop(tmp_path, [])
     assert customers.rfm_period_history(spark, source).isEmpty()

@@ -4,15 +4,17 @@ import re
 
 import pytest
 
+from tallyworks.operators import rfm
 from tallyworks.operators.backups import restore
 from tallyworks.operators.batches import BatchKeys
 from tallyworks.operators.entities import bio_tags, find_entities
-from tallyworks.plans.cafe import app, sales
+from tallyworks.plans.cafe import app, customers, sales
 from tallyworks.plans.cafe.inputs import read_order_totals, read_sales_fact
 from tallyworks.plans.cafe.sales_sql import OVERVIEW_PANELS
 from tallyworks.plans.legal import annotation
 from tallyworks.plans.students.inputs import read_prepared
 from tallyworks.sources.catalog import read_table
+from tallyworks.workspace import materialize
 from tests.support.compare import assert_matches_sql
 from tests.support.plans import physical_plan
 
@@ -46,6 +48,15 @@ def test_lines_of_even_orders_are_shuffled_once(spark, tables, as_if_large):
     assert_matches_sql(sales.sales_dashboard_refresh(spark, tables), tables, OVERVIEW_PANELS)
 
 
+@pytest.mark.parametrize("ends", [None, ["2025-10-31", "2025-11-30"]])
+def test_purchases_are_not_shuffled_once_they_are_copied_to_their_periods(spark, tables, monkeypatch, ends):
+    plans = []
+    monkeypatch.setattr(rfm, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    customers.rfm_period_history(spark, tables, ends=ends)
+    (plan,) = plans
+    assert steps(plan[plan.index("explode") :], "Exchange") == 0
+
+
 def test_a_batch_reads_only_its_range_of_order_lines(spark, tables):
     batch = BatchKeys(spark.range(100, 200).toDF("order_id"))
     plan = physical_plan(batch.near(read_table(spark, tables, "cafe_order_details")))

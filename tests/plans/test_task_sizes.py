@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tallyworks.operators import measures
+from tallyworks.operators import measures, rfm
 from tallyworks.operators import sales as facts
 from tallyworks.plans.cafe import baskets, customers, loading, sales
 from tallyworks.session import session_settings
@@ -104,6 +104,17 @@ def test_baskets_are_gathered_from_a_bounded_number_of_lines_per_task(spark, caf
     assert_bounded(*items)
 
 
+def test_more_buyers_are_summed_per_period_by_more_tasks(spark, tmp_path, input_of):
+    days = [datetime.datetime(2025, month, 1) for month in range(1, 7)]
+    orders = [(i, i if i % 5 else -1, 1, days[i % 6], "In-store", "Cash", days[-1], None) for i in range(N_ORDERS)]
+    lines = [(i, i, 1, "Tea", 1, Decimal(i)) for i in range(N_ORDERS)]
+    metrics = input_of(rfm, "_scores_per_period")
+    customers.rfm_period_history(spark, write_source(tmp_path, {"cafe_orders": orders, "cafe_order_details": lines}))
+    sizes = [size for _, size in metrics[0].groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) > 10 * TASK_ROWS
+    assert max(sizes) < 1.5 * TASK_ROWS
+
+
 def test_city_kpis_sum_a_bounded_number_of_lines_per_task(spark, cafe, input_of):
     lines = input_of(measures, "sales_kpis")
     sales.city_sales_kpis(spark, cafe)
