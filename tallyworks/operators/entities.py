@@ -76,19 +76,17 @@ def find_entities(docs: DataFrame, key: str, patterns: Patterns, gazetteer: Gaze
 def entity_spans(annotated: DataFrame, key: str) -> DataFrame:
     """One row per entity of :func:`find_entities`, with its text and its offsets in code points.
 
-    ``advance`` is how far an entity ends after the one before, so each token is measured just once.
+    The tokens' lengths are summed within each document's row, so the spans are neither shuffled nor sorted.
     """
-    spans = f"""
-        inline(transform(entities, (entity, i) -> named_struct(
-            'first_token', entity.first_token,
+    lengths = F.expr("array_prepend(transform(spaced, token -> length(token)), 0)")
+    spans = """
+        inline(transform(entities, entity -> named_struct(
+            'end_offset', get(offsets, least(entity.first_token + entity.n_tokens, size(spaced))),
             'entity_label', entity.label,
-            'entity_text', ltrim(array_join(slice(spaced, entity.first_token + 1, entity.n_tokens), '')),
-            'advance', length(array_join(slice(
-                spaced, {_END_OF_PREVIOUS} + 1, entity.first_token + entity.n_tokens - {_END_OF_PREVIOUS}), '')))))"""
-    so_far = Window.partitionBy(key).orderBy("first_token").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            'entity_text', ltrim(array_join(slice(spaced, entity.first_token + 1, entity.n_tokens), '')))))"""
     return (
-        annotated.select(key, F.expr(spans))
-        .withColumn("end_offset", F.sum("advance").over(so_far).cast("int"))
+        annotated.withColumn("offsets", F.arrow_udf(_running_sums, "array<int>")(lengths))
+        .select(key, F.expr(spans))
         .withColumn("start_offset", F.expr("end_offset - length(entity_text)"))
         .select(key, "start_offset", "end_offset", "entity_label", "entity_text")
     )
@@ -245,3 +243,10 @@ def _choose_disjoint(first_tokens: pa.Array, shortness: pa.Array) -> pa.Array:
     places = np.flatnonzero(stays) - np.searchsorted(document, document[stays])
     offsets = np.searchsorted(document[stays], np.arange(len(first_tokens) + 1))
     return pa.ListArray.from_arrays(offsets, places.astype(np.int32))
+
+
+def _running_sums(lists: pa.Array) -> pa.Array:
+    """Each list's sums up to and including each place. Spark's ``aggregate`` would copy the list at every step."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    bounds, sums = np.r_[0, sizes.cumsum()], np.r_[0, lists.flatten().to_numpy().cumsum()]
+    return pa.ListArray.from_arrays(bounds, (sums[1:] - sums[bounds[:-1]].repeat(sizes)).astype(np.int32))

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 from statistics import multimode
 
+from tallyworks.operators.entities import Gazetteer, entity_spans, find_entities
 from tallyworks.plans.legal import annotation
 from tallyworks.session import session_settings
 from tallyworks.sources.store import latest_release
@@ -96,6 +97,16 @@ def test_patterns_work_without_a_gazetteer(spark, tmp_path):
     assert_rows(annotation.legal_bio_dataset(spark, source).select("tags", "n_entities"), [(tags, 2)])
 
 
+def test_offsets_start_anew_beside_missing_empty_and_repeated_documents(spark, frame, at_any_size):
+    # Made-up texts. The first has a character above U+FFFF, which counts once.
+    texts = [(1, "\U00020000 Điều 7, Huế"), (2, None), (3, ""), (4, "không"), (None, "ở Huế"), *[(5, "Điều 8")] * 2]
+    gazetteer = Gazetteer.of(frame("phrase string, label string", [("huế", "LOC")]), "phrase", "label")
+    expected = [(1, 2, 8, "ARTICLE", "Điều 7"), (1, 10, 13, "LOC", "Huế"), (5, 0, 6, "ARTICLE", "Điều 8")]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        annotated = find_entities(frame("id int, clean_text string", texts), "id", annotation.LEGAL_PATTERNS, gazetteer)
+        assert_rows(entity_spans(annotated, "id"), [*expected, (None, 2, 5, "LOC", "Huế")])
+
+
 def test_a_phrase_of_a_thousand_tokens_is_found_and_barely_changes_the_shuffle(spark, tmp_path, as_if_large):
     phrase, shuffled = " ".join(f"luật số {i} và" for i in range(250)), []
     pages = [(1, "u", NOON, 200, f"Theo {phrase.upper()} bộ, {phrase.replace('số 7 ', 'số ')} và")]

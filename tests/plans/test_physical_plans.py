@@ -87,6 +87,11 @@ def test_documents_are_tokenised_and_shuffled_once_for_their_entities(spark, tab
     assert (steps(plan, "SortMergeJoin"), plan.count("hashpartitioning(page_id")) == (0, 1)
 
 
+def test_spans_get_their_offsets_without_a_shuffle_or_another_python_step(spark, tables):
+    plan = physical_plan(annotation.legal_entity_spans(spark, tables))
+    assert (plan.count("hashpartitioning(page_id"), steps(plan, "Window"), steps(plan, "ArrowEvalPython")) == (1, 0, 2)
+
+
 @pytest.mark.parametrize("job", [app.buyers_by_tier, app.ordered_funnel])
 def test_only_the_needed_events_are_read(spark, tables, job):
     assert re.search(r"(EqualTo|In)\(event_name", scans(physical_plan(job(spark, tables)), "PushedFilters"))
